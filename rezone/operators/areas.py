@@ -1,0 +1,74 @@
+"""The exact area that the zones of two layers share, without clipping any polygon.
+
+Along a vertical line, a polygon is a sum of signed steps: one up at each lower edge and one down at
+each upper edge. The length that two polygons share on that line is then minus half the sum, over
+pairs of their edges, of the two signs times the edges' distance. Integrating over x turns the shared
+area into a plain sum over pairs of edges, which a join on narrow vertical strips provides.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rezone.functions.geometry import bounds_sql, cell_range_sql, edges_sql, signed_area_sql
+from rezone.operators.outlines import explode_polygons
+from rezone.operators.overlay import typical_extent
+
+STRIPS_PER_ZONE = 3
+
+
+def _strip_pieces(zones: DataFrame, width: float, height: float) -> DataFrame:
+    """The edges of each polygon per vertical strip, repeated for each band of the strip they reach."""
+    upright = f"if(i = 0, 1, -1) * sign({signed_area_sql('ring')})"
+    step = """(least(e.x1, e.x2) AS west, greatest(e.x1, e.x2) AS east, least(e.y1, e.y2) AS south,
+               greatest(e.y1, e.y2) AS north, if(e.x1 < e.x2, e.y1, e.y2) AS west_y,
+               (e.y2 - e.y1) / (e.x2 - e.x1) AS slope, upright * sign(e.x2 - e.x1) AS step)"""
+    steps = f"transform(filter({edges_sql('ring')}, e -> e.x1 != e.x2), e -> {step})"
+    edges = f"flatten(zip_with(rings, transform(rings, (ring, i) -> {upright}), (ring, upright) -> {steps}))"
+    strips = cell_range_sql("array_min(all_edges.west)", "array_max(all_edges.east)", width)
+    in_strip = f"filter(all_edges, e -> e.east > strip * {width}D AND e.west < (strip + 1) * {width}D)"
+    return (
+        explode_polygons(zones)
+        .selectExpr("* EXCEPT (rings, polygon_no)", f"{edges} AS all_edges")
+        .selectExpr("* EXCEPT (all_edges)", f"inline(transform({strips}, strip -> (strip, {in_strip} AS edges)))")
+        .selectExpr("*", "array_min(edges.south) AS south", "array_max(edges.north) AS north")
+        .selectExpr("*", f"explode({cell_range_sql('south', 'north', height)}) AS band")
+    )
+
+
+def shared_areas(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The ``shared_area`` of each pair of nearby rows, which is 0 up to rounding if they are apart.
+
+    Both tables hold a ``geometry`` in the same planar system. Their other columns, whose names must
+    differ, identify a row and are passed on.
+    """
+    keys = [name for table in (left, right) for name in table.columns if name != "geometry"]
+    boxes = explode_polygons(right).selectExpr(f"{bounds_sql('flatten(rings)')} AS box")
+    extent = typical_extent(boxes) or 1.0
+    width, height = extent / STRIPS_PER_ZONE, 2 * extent
+
+    a, b = _strip_pieces(left, width, height).alias("a"), _strip_pieces(right, width, height).alias("b")
+    # Two pieces may share several bands. They count in the one where their overlap begins.
+    first_shared_band = f"band = floor(greatest(a.south, b.south) / {height}D)"
+
+    def gap_at(x: str) -> str:
+        return f"(e.west_y - f.west_y) + e.slope * ({x} - e.west) - f.slope * ({x} - f.west)"
+
+    mean_gap = """if(west_gap * east_gap >= 0, abs(west_gap + east_gap),
+                     (west_gap * west_gap + east_gap * east_gap) / abs(west_gap - east_gap)) / 2"""
+    return (
+        a.join(b.hint("merge"), ["strip", "band"])
+        .where(f"a.south < b.north AND b.south < a.north AND {first_shared_band}")
+        .selectExpr(*keys, "strip", "b.edges AS others", "explode(a.edges) AS e")
+        .selectExpr(*keys, "strip", "e", "explode(others) AS f")
+        .selectExpr(
+            "*",
+            f"greatest(e.west, f.west, strip * {width}D) AS west",
+            f"least(e.east, f.east, (strip + 1) * {width}D) AS east",
+        )
+        .where("west < east")
+        .selectExpr("*", f"{gap_at('west')} AS west_gap", f"{gap_at('east')} AS east_gap")
+        .groupBy(*keys)
+        .agg(F.expr(f"-sum(e.step * f.step * (east - west) * {mean_gap}) / 2 AS shared_area"))
+    )

@@ -1,0 +1,95 @@
+"""Repeatable k-means.
+
+The starting centres come from several restarts on a small sample that is chosen by hash (Bradley and
+Fayyad, "Refining Initial Points for K-Means Clustering", 1998), and Lloyd's steps then run over all
+rows. Unlike MLlib's seeding, this does not depend on how the rows are partitioned.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rezone.functions.literals import sql_literal
+from rezone.functions.vectors import squared_distance_sql, squared_distances
+
+SEEDING_SAMPLE = 500
+RESTARTS = 20
+MAX_STEPS = 50
+
+# Lloyd's steps end once they lower the sum of squared distances by less than this fraction.
+MIN_GAIN = 0.005
+
+
+def _seed_once(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+    """One weighted k-means++ run on the sample: its cost and its centres."""
+    centres = sample[random.choice(len(sample), 1, p=weights / weights.sum())]
+    while len(centres) < k:
+        pull = weights * ((sample[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+        centres = np.vstack([centres, sample[random.choice(len(sample), p=pull / pull.sum())]])
+    for _ in range(MAX_STEPS):
+        nearest, before = squared_distances(sample, centres).argmin(axis=1), centres.copy()
+        for cluster in np.unique(nearest):
+            centres[cluster] = np.average(sample[nearest == cluster], axis=0, weights=weights[nearest == cluster])
+        if np.array_equal(before, centres):
+            break
+    return weights @ squared_distances(sample, centres).min(axis=1), centres
+
+
+def _starting_centres(rows: DataFrame, vector: str, k: int) -> np.ndarray:
+    """Centres from a priority sample of the distinct vectors (Duffield, Lund and Thorup, 2007).
+
+    A vector is the likelier to be drawn the more often it occurs and the farther out it lies, so a
+    small but distant group is not missed.
+    """
+    moments = rows.selectExpr(f"posexplode({vector}) AS (axis, value)").groupBy("axis")
+    axes = sorted(moments.agg(F.expr("avg(value) AS mean"), F.expr("var_pop(value) AS variance")).collect())
+    if not axes:
+        return np.empty((0, 0))
+    mean, variance = [round(axis.mean, 6) for axis in axes], round(sum(axis.variance for axis in axes), 6) + 1e-6
+    drawn = (
+        rows.groupBy(vector)
+        .agg(F.expr("count(*) AS copies"))
+        .selectExpr("*", f"copies * ({variance}D + {squared_distance_sql(vector, sql_literal(mean))}) AS importance")
+        .selectExpr("*", f"importance * {2**40} / (pmod(xxhash64({vector}), {2**40}) + 1) AS priority")
+        .orderBy(F.desc("priority"), vector)
+        .take(SEEDING_SAMPLE + 1)
+    )
+    threshold = drawn.pop().priority if len(drawn) > SEEDING_SAMPLE else 0
+    sample = np.array([row[vector] for row in drawn])
+    weights = np.array([row.copies * max(1, threshold / row.importance) for row in drawn])
+    random = np.random.default_rng(0)
+    runs = (_seed_once(sample, weights, min(k, len(sample)), random) for _ in range(RESTARTS))
+    return min(runs, key=lambda run: run[0])[1]
+
+
+def _assign(rows: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
+    costs = f"transform({sql_literal(centres)}, (centre, i) -> ({squared_distance_sql(vector, 'centre')} AS cost, i AS cluster))"
+    return rows.selectExpr("*", f"inline(array(array_min({costs})))")
+
+
+def k_means(rows: DataFrame, vector: str, k: int) -> DataFrame:
+    """Add each row's ``cluster``, from 0, and its ``distance`` from the mean of that cluster.
+
+    ``rows`` is read once per step, so it should be materialized.
+    """
+    centres = _starting_centres(rows, vector, k)
+    if not centres.size:
+        return rows.selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS distance")
+
+    mean = f"array({', '.join(f'avg({vector}[{axis}])' for axis in range(centres.shape[1]))}) AS mean"
+    assigned, previous_cost = None, np.inf
+    for _ in range(MAX_STEPS):
+        candidate = _assign(rows, vector, centres)
+        clusters = candidate.groupBy("cluster").agg(F.expr(mean), F.expr("sum(cost) AS cost")).collect()
+        if assigned is not None and len(clusters) < len(centres):
+            break
+        assigned, cost = candidate, sum(cluster.cost for cluster in clusters)
+        for cluster in clusters:
+            centres[cluster.cluster] = cluster.mean
+        if cost >= (1 - MIN_GAIN) * previous_cost:
+            break
+        previous_cost = cost
+    distance = squared_distance_sql(vector, f"{sql_literal(centres)}[cluster]")
+    return assigned.selectExpr("* EXCEPT (cost)", f"sqrt({distance}) AS distance")

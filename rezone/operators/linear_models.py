@@ -1,0 +1,121 @@
+"""Linear models fitted from cross-product matrices.
+
+Least squares needs only the sums of products of its variables. One distributed pass adds these up,
+and what is solved afterwards has the size of a profile, whatever the number of zones.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rezone.functions.vectors import as_matrix
+from rezone.runtime import collect_bounded
+
+MAX_MATRIX_ENTRIES = 1_000_000
+
+# Ridge penalties to choose from, in squared percentage points per zone.
+RIDGE_PENALTIES = (0.01, 0.1, 0.3, 1.0, 3.0, 10.0, 30.0, 100.0, 1000.0)
+
+
+def _batch_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups, vectors = batch["group"].to_numpy(), as_matrix(batch["vector"])
+        keys = np.unique(groups)
+        products = [(rows.T @ rows).ravel() for rows in (vectors[groups == key] for key in keys)]
+        yield pa.record_batch({"group": keys, "products": products})
+
+
+def cross_products(df: DataFrame, vector: str, group: str = "0") -> dict[int, np.ndarray]:
+    """For each value of the integer ``group``, the sum of ``z zᵀ`` where ``z`` is 1 followed by ``vector``.
+
+    The first row of a matrix thus holds the number of rows and the sums of the variables.
+    """
+    entries = (
+        df.selectExpr(f"bigint({group}) AS group", f"concat(array(1D), {vector}) AS vector")
+        .mapInArrow(_batch_products, "group bigint, products array<double>")
+        .selectExpr("group", "posexplode(products) AS (place, product)")
+        .groupBy("group", "place")
+        .agg(F.expr("sum(product) AS product"))
+    )
+    flat = defaultdict(list)
+    for key, _, product in sorted(collect_bounded(entries, MAX_MATRIX_ENTRIES, "matrix entries")):
+        flat[key].append(product)
+    return {key: np.reshape(values, (math.isqrt(len(values)), -1)) for key, values in flat.items()}
+
+
+def _mean_and_covariance(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    mean = products[0, 1:] / products[0, 0]
+    return mean, products[1:, 1:] / products[0, 0] - np.outer(mean, mean)
+
+
+def principal_axes(products: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean, and as rows the ``count`` unit directions of greatest variance.
+
+    A direction's largest entry is positive. One without variance is all zeros.
+    """
+    mean, covariance = _mean_and_covariance(products)
+    variances, directions = np.linalg.eigh(covariance)
+    variances, directions = variances[::-1][:count], directions.T[::-1][:count]
+    signs = np.sign(np.take_along_axis(directions, np.abs(directions).argmax(axis=1, keepdims=True), axis=1))
+    return mean, directions * signs * (variances > 1e-9)[:, None]
+
+
+def _ridge(products: np.ndarray, inputs: int, penalty: float) -> np.ndarray:
+    mean, covariance = _mean_and_covariance(products)
+    slopes = np.linalg.solve(covariance[:inputs, :inputs] + penalty * np.eye(inputs), covariance[:inputs, inputs:])
+    return np.vstack([mean[inputs:] - mean[:inputs] @ slopes, slopes])
+
+
+def _squared_error(products: np.ndarray, coefficients: np.ndarray) -> float:
+    residual = np.vstack([coefficients, -np.eye(coefficients.shape[1])])
+    return np.trace(residual.T @ products @ residual)
+
+
+def fit_ridge(folds: Sequence[np.ndarray], inputs: int) -> np.ndarray:
+    """Regress the last variables on the first ``inputs``: one column each, with the intercept first.
+
+    The penalty is the one that predicts best when each of the given folds is left out in turn.
+    """
+    total = sum(folds)
+
+    def validation_error(penalty: float) -> float:
+        return sum(_squared_error(fold, _ridge(total - fold, inputs, penalty)) for fold in folds)
+
+    penalty = min(RIDGE_PENALTIES, key=validation_error) if len(folds) > 1 else max(RIDGE_PENALTIES)
+    return _ridge(total, inputs, penalty)
+
+
+def _onto_simplex(rows: np.ndarray) -> np.ndarray:
+    """The nearest rows that are non-negative and sum to 1."""
+    descending = -np.sort(-rows, axis=1)
+    shifts = (np.cumsum(descending, axis=1) - 1) / np.arange(1, rows.shape[1] + 1)
+    return np.clip(rows - shifts.max(axis=1, keepdims=True), 0, 1)
+
+
+def fit_transition_rates(products: np.ndarray, inputs: int, max_steps: int = 100_000) -> np.ndarray:
+    """Least squares of the last variables on the first ``inputs``, each input's rates being proportions.
+
+    ``products`` has no constant term. The method is accelerated projected gradient descent with
+    restarts. It stops when the duality gap proves the error to be within 0.1% of the least possible.
+    """
+    own, mixed = products[:inputs, :inputs], products[:inputs, inputs:]
+    scale = np.sqrt(np.diag(own))
+    step = 1 / (np.linalg.eigvalsh(own / np.outer(scale, scale))[-1] * scale[:, None] ** 2)
+    rates = ahead = mixed / np.maximum(mixed.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+    momentum_steps = 0
+    for _ in range(max_steps):
+        previous, rates = rates, _onto_simplex(ahead - step * (own @ ahead - mixed))
+        gradient = 2 * (own @ rates - mixed)
+        gap = (gradient * rates).sum() - gradient.min(axis=1).sum()
+        if gap <= 1e-3 * _squared_error(products, rates) + 1e-7:
+            break
+        momentum_steps = 0 if ((ahead - rates) * (rates - previous) / step).sum() > 0 else momentum_steps + 1
+        ahead = rates + momentum_steps / (momentum_steps + 3) * (rates - previous)
+    return rates

@@ -1,0 +1,106 @@
+"""Nearest neighbours among profiles, without comparing all pairs.
+
+Profiles are divided into the cells of pivots, as in Lu et al., "Efficient Processing of k Nearest
+Neighbor Joins using MapReduce" (2012). A search of a profile's own cell gives a radius within which
+its neighbours lie. It then visits only the cells whose side of the dividing plane comes close enough.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from rezone.functions.vectors import as_matrix, squared_distances
+from rezone.operators.blocks import Side, cogroup_in_blocks
+from rezone.runtime import materialize
+
+# The pivots are broadcast, so their number has a ceiling. Cells that outgrow a block are split.
+MAX_PIVOTS = 16_384
+PROFILES_PER_BLOCK = 2_048
+_ROWS_PER_PRODUCT = 512
+
+_FOUND = "searcher_id bigint, neighbour_id bigint, distance double"
+
+
+def _with_cells(rows: DataFrame, pivots: Broadcast, radius: str | None = None) -> DataFrame:
+    """Add each row's own ``cell`` or, given a ``radius`` column, a row for every other cell within it."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS_PER_PRODUCT):
+                part = batch.slice(start, _ROWS_PER_PRODUCT)
+                distances = squared_distances(as_matrix(part["profile"]), pivots.value)
+                row = np.arange(part.num_rows)
+                if radius is None:
+                    cell = distances.argmin(axis=1)
+                else:
+                    home = part["home"].to_numpy()
+                    apart = np.sqrt(squared_distances(pivots.value[home], pivots.value))
+                    near = distances - distances[row, home, None] <= 2 * apart * part[radius].to_numpy()[:, None]
+                    near[row, home] = False
+                    row, cell = np.nonzero(near)
+                yield part.take(row).append_column("cell", pa.array(cell, pa.int32()))
+
+    return rows.mapInArrow(place, f"{rows.schema.toDDL()}, cell int")
+
+
+def _search_cells(searchers: DataFrame, members: DataFrame, count: int, block_size: int) -> DataFrame:
+    """For each searcher and block of its cell, the ``count`` nearest members."""
+
+    def search(seeking: pa.Table, offered: pa.Table) -> pa.Table:
+        row = other = np.empty(0, np.int64)
+        distance = np.empty(0)
+        if seeking.num_rows and offered.num_rows:
+            offered = offered.sort_by("target_id")
+            own, others = as_matrix(seeking["profile"]), as_matrix(offered["profile"])
+            nearest = np.argsort(squared_distances(own, others), axis=1, kind="stable")[:, :count]
+            row, other = np.repeat(np.arange(len(own)), nearest.shape[1]), nearest.ravel()
+            distance = np.linalg.norm(own[row] - others[other], axis=1)
+        ids = {"searcher_id": seeking["searcher_id"].take(row), "neighbour_id": offered["target_id"].take(other)}
+        return pa.table({**ids, "distance": distance})
+
+    sides = Side(searchers, "searcher_id", block_size), Side(members, "target_id", block_size)
+    return cogroup_in_blocks(*sides, "cell", search, _FOUND)
+
+
+def _nearest(found: DataFrame, key: str, count: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(key).orderBy("distance", "neighbour_id"))
+    return found.withColumn("place", place).where(f"place <= {count}")
+
+
+def nearest_profiles(
+    profiles: DataFrame, k: int, thoroughness: float = 1.0, block_size: int = PROFILES_PER_BLOCK
+) -> DataFrame:
+    """For each ``target_id``, the ``k`` others with the nearest ``profile``, by ``place`` and ``distance``.
+
+    With a ``thoroughness`` of 1 the search is exact. A lower value shrinks the radius in which other
+    cells are visited. That loses little in many dimensions, where a neighbour hardly ever lies
+    straight across a dividing plane.
+    """
+    profiles = materialize(profiles.select("target_id", "profile"))
+
+    # Equal profiles search once, and no more than k + 1 of them can be anybody's neighbour.
+    copy_no = F.row_number().over(Window.partitionBy("profile").orderBy("target_id"))
+    members = profiles.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}")
+    wanted = min(math.isqrt(profiles.count()), MAX_PIVOTS)
+    chosen = members.where("copy_no = 1").orderBy(F.xxhash64("target_id")).take(wanted)
+    pivots = profiles.sparkSession.sparkContext.broadcast(np.array([row.profile for row in chosen]))
+
+    members = materialize(_with_cells(members, pivots))
+    searchers = members.where("copy_no = 1").selectExpr("target_id AS searcher_id", "profile AS profile", "cell AS cell")
+    at_home = materialize(_nearest(_search_cells(searchers, members, k + 1, block_size), "searcher_id", k + 1))
+    radii = at_home.groupBy("searcher_id").agg(
+        F.expr(f"if(count(*) > {k}, {thoroughness} * max(distance), 1e100) AS radius")
+    )
+    visits = _with_cells(searchers.withColumnRenamed("cell", "home").join(radii, "searcher_id"), pivots, "radius")
+    elsewhere = _search_cells(materialize(visits.drop("home", "radius")), members, k + 1, block_size)
+    found = _nearest(at_home.drop("place").union(elsewhere), "searcher_id", k + 1)
+
+    per_target = profiles.join(searchers, "profile").join(found, "searcher_id").where("target_id != neighbour_id")
+    return _nearest(per_target, "target_id", k).selectExpr("target_id", "place", "neighbour_id", "distance")

@@ -1,0 +1,100 @@
+"""Take zone outlines apart into polygons, rings, vertices and edges, and relate the edges."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rezone.functions.geometry import cell_range_sql, edges_sql, length_sql, turn_sql, typical_edge_sql
+from rezone.functions.projection import METRES, geometry_in_metres, path_in_metres_sql
+
+
+def reproject(zones: DataFrame) -> DataFrame:
+    """Bring the ``geometry`` of every row into metres, keeping all other columns."""
+    return zones.withColumns({"geometry": geometry_in_metres(), "srid": F.lit(METRES)})
+
+
+def _explode_numbered(df: DataFrame, whole: str, number: str, part: str) -> DataFrame:
+    # With a plain posexplode, Spark would evaluate a computed array again to test it for emptiness.
+    return (
+        df.selectExpr(f"* EXCEPT ({whole})", f"posexplode_outer({whole}) AS ({number}, {part})")
+        .where(f"{number} IS NOT NULL")
+        .withColumn(number, F.expr(f"{number} + 1"))
+    )
+
+
+def explode_polygons(zones: DataFrame) -> DataFrame:
+    """Replace ``geometry`` by one row per polygon, with ``polygon_no`` and its ``rings``."""
+    return _explode_numbered(zones, "geometry", "polygon_no", "rings")
+
+
+def explode_rings(zones: DataFrame) -> DataFrame:
+    """Replace ``geometry`` by one row per ``ring``, with ``polygon_no`` and ``ring_no``."""
+    return _explode_numbered(explode_polygons(zones), "rings", "ring_no", "ring")
+
+
+def explode_vertices(zones: DataFrame) -> DataFrame:
+    """Replace ``geometry`` by one row per ``vertex``, numbered within its ring."""
+    return _explode_numbered(explode_rings(zones), "ring", "vertex_no", "vertex")
+
+
+def explode_edges(rings: DataFrame) -> DataFrame:
+    """Replace ``ring`` by one row per edge that has a length."""
+    return rings.selectExpr("* EXCEPT (ring)", f"inline({edges_sql('ring')})").where("x1 != x2 OR y1 != y2")
+
+
+def edges_by_cell(edges: DataFrame, size: str | float, reach: float = 0) -> DataFrame:
+    """Repeat each edge for every ``cell_x``, ``cell_y`` that its bounds, widened by ``reach``, touch."""
+    for axis in "xy":
+        ends = f"{axis}1, {axis}2"
+        cells = cell_range_sql(f"least({ends}) - {reach}", f"greatest({ends}) + {reach}", size)
+        edges = edges.selectExpr("*", f"explode({cells}) AS cell_{axis}")
+    return edges
+
+
+def edges_cross_sql(a: str, b: str) -> str:
+    """SQL for whether each of two edges has its ends strictly on opposite sides of the other."""
+    return " AND ".join(
+        f"sign({turn_sql(line, f'{edge}.x1', f'{edge}.y1')}) * sign({turn_sql(line, f'{edge}.x2', f'{edge}.y2')}) < 0"
+        for line, edge in ((a, b), (b, a))
+    )
+
+
+def self_crossings(zones: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rings that cross themselves, with their number of ``crossings`` and the ``first_edge``.
+
+    Only edges that share a grid cell are compared. Each ring has its own grid, as fine as its edges
+    are long.
+    """
+    ring_key = [*keys, "polygon_no", "ring_no"]
+    rings = explode_rings(zones.select(*keys, "geometry"))
+    rings = rings.selectExpr("*", f"{typical_edge_sql('ring')} AS cell_size")
+    edges = edges_by_cell(explode_edges(rings), "cell_size")
+    return (
+        edges.alias("a")
+        .join(edges.alias("b").hint("merge"), [*ring_key, "cell_x", "cell_y"])
+        .where(f"a.edge_no < b.edge_no AND {edges_cross_sql('a', 'b')}")
+        .groupBy(*ring_key)
+        .agg(F.expr("count(DISTINCT a.edge_no, b.edge_no) AS crossings"), F.expr("min(a.edge_no) AS first_edge"))
+    )
+
+
+def shared_borders(targets: DataFrame) -> DataFrame:
+    """The pairs of today's zones that share edges, lower id first, with the border's length in metres.
+
+    Neighbours have the same vertices along their border, so this is a join on equal edges. Zones do
+    not overlap, and so an edge belongs to at most two of them.
+    """
+    edges = explode_edges(explode_rings(targets.select("target_id", "srid", "geometry")))
+    edges = edges.selectExpr("target_id", "srid", "sort_array(array(array(x1, y1), array(x2, y2))) AS ends").distinct()
+    length = f"if(srid = {METRES}, {length_sql('ends')}, {length_sql('ends_in_metres')})"
+    return (
+        edges.join(edges.withColumnRenamed("target_id", "neighbour_id"), ["srid", "ends"])
+        .where("target_id < neighbour_id")
+        .selectExpr("*", f"{path_in_metres_sql('ends')} AS ends_in_metres")
+        .selectExpr("target_id", "neighbour_id", f"{length} AS length")
+        .groupBy("target_id", "neighbour_id")
+        .agg(F.expr("count(*) AS edges"), F.expr("sum(length) AS border_length"))
+    )

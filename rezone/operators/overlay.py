@@ -1,0 +1,171 @@
+"""The spatial join of census points with any number of boundary layers at once.
+
+Boundaries grow with the data just as the points do, so neither side is broadcast. The land is cut
+into square tiles a few zones wide. A point goes to its tile and a polygon to every tile that its
+bounds touch, and crowded tiles are split into blocks. All layers meet a point in the same block, so
+the points are shuffled once however many vintages there are.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rezone.functions.geometry import bounds_sql, cell_range_sql
+from rezone.functions.projection import METRES, box_in_degrees_sql
+from rezone.operators.blocks import Side, cogroup_in_blocks
+from rezone.operators.outlines import explode_polygons
+from rezone.operators.ray_casting import PointBlock, polygon_edges
+
+# Old layers are numbered by their vintage; today's boundaries take numbers that no year has.
+TARGET_LAYER = -1
+WEST_LAYER = -2
+
+ZONES_PER_TILE_SIDE = 3
+MIN_TILE_DEGREES = 1e-4
+
+
+@dataclass(frozen=True)
+class TiledZones:
+    """Polygons spread over tiles of ``tile_size`` degrees, and the limits of one block of work."""
+
+    polygons: DataFrame
+    tile_size: float
+    points_per_block: int = 25_000
+    vertices_per_block: int = 1_000_000
+
+    def sides(self, points: DataFrame, keep: Sequence[str]) -> tuple[Side, Side]:
+        """The two inputs of a cogroup on ``tile``."""
+        tile = _tile_sql(f"floor(lon / {self.tile_size}D)", f"floor(lat / {self.tile_size}D)")
+        tiled = points.selectExpr(*dict.fromkeys(("point_id", "lon", "lat", *keep)), f"{tile} AS tile")
+        return (
+            Side(tiled, "point_id", self.points_per_block),
+            Side(self.polygons, "zone_id", self.vertices_per_block, weight="vertices"),
+        )
+
+
+def _tile_sql(column: str, row: str) -> str:
+    return f"shiftleft({column}, 32) + {row}"
+
+
+def source_layers(sources: DataFrame) -> DataFrame:
+    """The numbered old zones, with one layer per vintage."""
+    numbered = sources.where("source_id IS NOT NULL")
+    return numbered.selectExpr("vintage AS layer", "source_id AS zone_id", "srid", "geometry")
+
+
+def target_layer(targets: DataFrame, layer: int = TARGET_LAYER) -> DataFrame:
+    """Today's zones as one layer."""
+    return targets.selectExpr(f"{layer} AS layer", "target_id AS zone_id", "srid", "geometry")
+
+
+def typical_extent(polygons: DataFrame) -> float:
+    """The root mean square of the longer side of each ``box``; 0 without polygons.
+
+    On a grid of about this size the polygons touch a few cells each on average, whatever mix of
+    huge and tiny ones they are.
+    """
+    longer_side = "greatest(box.max_x - box.min_x, box.max_y - box.min_y)"
+    return polygons.selectExpr(f"coalesce(sqrt(avg(pow({longer_side}, 2))), 0)").first()[0]
+
+
+def tile_zones(layers: DataFrame, tile_size: float | None = None) -> TiledZones:
+    """Spread rows of ``layer``, ``zone_id``, ``srid`` and ``geometry`` over tiles.
+
+    Without a ``tile_size``, one pass over the polygons chooses it from their extent.
+    """
+    polygons = (
+        explode_polygons(layers)
+        .where("size(get(rings, 0)) > 1")
+        .selectExpr("*", f"{bounds_sql('rings[0]')} AS own_box")
+        .selectExpr("*", f"if(srid = {METRES}, {box_in_degrees_sql('own_box')}, NULL) AS corners")
+        .selectExpr("layer", "zone_id", "srid", "rings", f"if(corners IS NULL, own_box, {bounds_sql('corners')}) AS box")
+    )
+    size = tile_size or max(ZONES_PER_TILE_SIDE * typical_extent(polygons), MIN_TILE_DEGREES)
+    columns, rows = (cell_range_sql(f"box.min_{axis}", f"box.max_{axis}", size) for axis in "xy")
+    tiles = f"flatten(transform({columns}, x -> transform({rows}, y -> {_tile_sql('x', 'y')})))"
+    vertices = "aggregate(rings, 0, (total, ring) -> total + size(ring))"
+    return TiledZones(polygons.selectExpr("* EXCEPT (box)", f"{vertices} AS vertices", f"explode({tiles}) AS tile"), size)
+
+
+def _zones_of_points(points: pa.Table, polygons: pa.Table) -> pa.MapArray:
+    layers, layer_of = np.unique(polygons["layer"].to_numpy(), return_inverse=True)
+    lowest = np.zeros((len(layers), points.num_rows), np.int64)
+    candidates = np.zeros(lowest.shape, np.int32)
+    if lowest.size:
+        block, edges = PointBlock(points), polygon_edges(polygons["rings"])
+        ids, srids = polygons["zone_id"].to_numpy(), polygons["srid"].to_pylist()
+        # Going down the ids leaves the lowest in place, and brings the features of one zone together.
+        for polygon in np.argsort(ids)[::-1]:
+            inside = block.inside(edges[polygon], srids[polygon])
+            zone, count = lowest[layer_of[polygon]], candidates[layer_of[polygon]]
+            count[inside] += (count[inside] == 0) | (zone[inside] != ids[polygon])
+            zone[inside] = ids[polygon]
+    point, layer = np.nonzero(candidates.T)
+    hits = pa.StructArray.from_arrays([lowest[layer, point], candidates[layer, point]], ["zone_id", "candidates"])
+    offsets = np.searchsorted(point, np.arange(points.num_rows + 1)).astype(np.int32)
+    return pa.MapArray.from_arrays(offsets, pa.array(layers[layer], pa.int32()), hits)
+
+
+def join_points_in_zones(points: DataFrame, zones: TiledZones, keep: Sequence[str]) -> DataFrame:
+    """One row per point with its ``keep`` columns and ``zones``, a map from layer to what holds it.
+
+    An entry gives the lowest ``zone_id`` that contains the point, and the number of distinct ids
+    that do as ``candidates``. Layers that miss the point have no entry. Each polygon is tested in
+    its own coordinate system. ``points`` needs a unique ``point_id``, ``lon`` and ``lat``.
+    """
+    carried = list(dict.fromkeys(("point_id", *keep)))
+
+    def locate(block: pa.Table, polygons: pa.Table) -> pa.Table:
+        return block.select(carried).append_column("zones", _zones_of_points(block, polygons))
+
+    def merge(partial: DataFrame) -> DataFrame:
+        hit = "(least(a.zone_id, b.zone_id) AS zone_id, nvl(a.candidates, 0) + nvl(b.candidates, 0) AS candidates)"
+        combined = f"(so_far, part) -> map_zip_with(so_far, part, (layer, a, b) -> {hit})"
+        parts = partial.groupBy(*carried).agg(F.expr("collect_list(zones) AS parts"))
+        return parts.selectExpr(*carried, f"aggregate(slice(parts, 2, size(parts)), parts[0], {combined}) AS zones")
+
+    schema = f"{points.select(*carried).schema.toDDL()}, zones map<int, struct<zone_id: bigint, candidates: int>>"
+    located = cogroup_in_blocks(*zones.sides(points, keep), "tile", locate, schema, merge)
+    return located.select(*keep, "zones")
+
+
+def zone_in_sql(layer: str | int) -> str:
+    """SQL for the zone that holds a located point in one layer; null if none does."""
+    return f"try_element_at(zones, {layer}).zone_id"
+
+
+def with_target(points: DataFrame, targets: TiledZones, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of every point and its ``target_id``, null outside today's zones."""
+    return join_points_in_zones(points, targets, keep).selectExpr(*keep, f"{zone_in_sql(TARGET_LAYER)} AS target_id")
+
+
+def explode_vintages(located: DataFrame) -> DataFrame:
+    """One row per located point and ``vintage`` that holds it, with ``source_id`` and ``candidates``."""
+    hits = located.selectExpr("*", "explode(zones) AS (vintage, hit)").where("vintage >= 0")
+    return hits.selectExpr("* EXCEPT (hit)", "hit.zone_id AS source_id", "hit.candidates")
+
+
+def border_distances(points: DataFrame, zones: TiledZones, keep: Sequence[str]) -> DataFrame:
+    """One row per point and zone that contains it, with the ``distance`` to that zone's border in metres."""
+
+    def measure(points_in_block: pa.Table, polygons: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if points_in_block.num_rows and polygons.num_rows:
+            block = PointBlock(points_in_block)
+            ids, srids = polygons["zone_id"].to_numpy(), polygons["srid"].to_pylist()
+            for zone_id, srid, edges in zip(ids, srids, polygon_edges(polygons["rings"])):
+                inside = block.inside(edges, srid)
+                if len(inside):
+                    found.append((inside, np.full(len(inside), zone_id), block.distances(inside, edges, srid)))
+        rows, zone_ids, distances = map(np.concatenate, zip(*found))
+        contained = points_in_block.select(keep).take(rows)
+        return contained.append_column("zone_id", [zone_ids]).append_column("distance", [distances])
+
+    schema = f"{points.select(*keep).schema.toDDL()}, zone_id bigint, distance double"
+    return cogroup_in_blocks(*zones.sides(points, keep), "tile", measure, schema)

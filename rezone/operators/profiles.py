@@ -1,0 +1,45 @@
+"""Voting profiles: a zone's results as a vector of percentages, within one election or across several."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rezone.functions.calendar import Calendar
+from rezone.functions.literals import sql_literal
+
+# The elections of one zone, in order.
+OVER_TIME = "OVER (PARTITION BY target_id ORDER BY period)"
+
+
+def with_previous(zones: DataFrame, calendar: Calendar, column: str) -> DataFrame:
+    """Add ``previous_period`` and ``previous_<column>`` to one row per period and target.
+
+    The value is null if the zone has no row in the election just before; gaps are not bridged.
+    """
+    value = f"if(lag(period) {OVER_TIME} = previous_period, lag({column}) {OVER_TIME}, NULL)"
+    return zones.withColumn("previous_period", calendar.predecessor()).selectExpr("*", f"{value} AS previous_{column}")
+
+
+def election_profiles(votes: DataFrame, parties: Sequence[str]) -> DataFrame:
+    """Per period and target, the ``parties``' percentages of all votes as ``profile``, and the ``rest``."""
+
+    def percentage(condition: str) -> str:
+        return f"100D * sum(if({condition}, votes, 0)) / sum(votes)"
+
+    listed = ", ".join(percentage(f"party = {sql_literal(party)}") for party in parties)
+    rest = percentage(f"NOT array_contains({sql_literal(parties)}, party)")
+    return votes.groupBy("period", "target_id").agg(F.expr(f"array({listed}) AS profile"), F.expr(f"{rest} AS rest"))
+
+
+def history_profiles(elections: DataFrame, periods: Sequence[int]) -> DataFrame:
+    """Per target that has all of ``periods``, its election profiles joined into one, oldest first."""
+    return (
+        elections.where(F.col("period").isin(list(periods)))
+        .groupBy("target_id")
+        .agg(F.expr("sort_array(collect_list((period, profile))) AS history"))
+        .where(f"size(history) = {len(periods)}")
+        .selectExpr("target_id", "flatten(history.profile) AS profile")
+    )

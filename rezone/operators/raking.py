@@ -1,0 +1,46 @@
+"""Iterative proportional fitting of votes to party and zone goals."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rezone.runtime import materialize
+
+PARTY_KEY = ["period", "party"]
+
+# The factors, one per period and party, are broadcast up to this many rows and joined beyond it.
+MAX_BROADCAST_FACTORS = 100_000
+
+# The plan grows with every sweep, so it is cut after this many.
+SWEEPS_PER_CHECKPOINT = 4
+
+_PER_ZONE = "OVER (PARTITION BY period, target_id)"
+
+
+def rake(votes: DataFrame, goals: DataFrame, sweeps: int) -> DataFrame:
+    """Add ``raked_votes`` to the positive ``votes`` per period, target and party.
+
+    A sweep scales every party to its ``goal`` and then every zone back to its starting sum. The zone
+    step follows from the party factors, so these are all that passes from sweep to sweep. The votes
+    are shuffled once, by zone, and stay in place. ``votes`` is read again at the end, so it should
+    be materialized.
+    """
+    cells = votes.selectExpr("*", f"sum(votes) {_PER_ZONE} AS zone_goal").persist()
+    try:
+        starts = cells.groupBy(*PARTY_KEY).agg(F.expr("sum(votes) AS start"))
+        factors = materialize(goals.join(starts, PARTY_KEY).selectExpr(*PARTY_KEY, "goal", "goal / start AS factor"))
+        few_factors = factors.count() <= MAX_BROADCAST_FACTORS
+
+        def scaled(by: DataFrame) -> DataFrame:
+            raked = f"votes * factor * zone_goal / sum(votes * factor) {_PER_ZONE} AS raked_votes"
+            return cells.join(F.broadcast(by) if few_factors else by, PARTY_KEY).selectExpr("*", raked)
+
+        corrected = F.expr("max(goal) AS goal"), F.expr("max(factor) * max(goal) / sum(raked_votes) AS factor")
+        for sweep in range(2, sweeps + 1):
+            factors = scaled(factors).groupBy(*PARTY_KEY).agg(*corrected)
+            if sweep % SWEEPS_PER_CHECKPOINT == 0 or sweep == sweeps:
+                factors = materialize(factors)
+        return scaled(factors).select(*votes.columns, "raked_votes")
+    finally:
+        cells.unpersist()

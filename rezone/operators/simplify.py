@@ -1,0 +1,91 @@
+"""Thin the outlines of a layer without opening gaps between neighbours.
+
+Rings are cut into arcs at their anchors: the spots where a ring starts or where borders meet. The
+two zones along a border hold the same arc, so it is thinned once, by Douglas-Peucker, and both keep
+the same spots.
+"""
+
+from __future__ import annotations
+
+import heapq
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rezone.functions.geometry import length_sql
+from rezone.functions.projection import to_metres
+from rezone.operators.outlines import explode_edges, explode_rings, explode_vertices
+from rezone.operators.ray_casting import distances_to_segment
+
+RING_KEY = ["target_id", "polygon_no", "ring_no"]
+
+
+def _kept_positions(spots: np.ndarray, tolerance: float, min_inner: int) -> list[int]:
+    """Douglas-Peucker, worst stretch first, going on until ``min_inner`` inner spots are kept."""
+    kept, stretches = [0, len(spots) - 1], []
+
+    def measure(start: int, end: int) -> None:
+        if end - start > 1:
+            distances = distances_to_segment(spots[start + 1 : end], spots[start], spots[end])
+            heapq.heappush(stretches, (-distances.max(), start, start + 1 + int(distances.argmax()), end))
+
+    measure(*kept)
+    while stretches and (-stretches[0][0] > tolerance or len(kept) < 2 + min_inner):
+        _, start, farthest, end = heapq.heappop(stretches)
+        kept.append(farthest)
+        measure(start, farthest)
+        measure(farthest, end)
+    return kept
+
+
+def _anchors(rings: DataFrame) -> DataFrame:
+    ends = "stack(2, array(x1, y1), x2, y2, array(x2, y2), x1, y1) AS (vertex, other_x, other_y)"
+    junctions = explode_edges(rings).selectExpr(ends).distinct().groupBy("vertex").count().where("count > 2")
+    return junctions.select("vertex").union(rings.selectExpr("get(ring, 0)"))
+
+
+def _arcs(rings: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Each distinct ``arc`` between anchors, with the inner spots it must keep for its rings to stay rings."""
+    cuts = (
+        vertices.join(_anchors(rings), "vertex", "left_semi")
+        .groupBy(*RING_KEY)
+        .agg(F.expr("sort_array(collect_list(vertex_no)) AS cuts"))
+    )
+    stretches = "transform(slice(cuts, 2, size(cuts)), (cut, i) -> slice(ring, cuts[i], cut - cuts[i] + 1))"
+    without_repeats = "filter(stretch, (spot, i) -> NOT spot <=> get(stretch, i - 1))"
+    arcs = f"filter(transform({stretches}, stretch -> {without_repeats}), arc -> size(arc) > 1)"
+    longest = f"array_max(transform(arcs, other -> ({length_sql('other')} AS length, other))).other"
+    min_inner = f"CASE size(arcs) WHEN 1 THEN 2 WHEN 2 THEN int(arc = {longest}) ELSE 0 END"
+    return (
+        rings.join(cuts, RING_KEY)
+        .selectExpr(f"{arcs} AS arcs")
+        .selectExpr(f"inline(transform(arcs, arc -> (least(arc, reverse(arc)) AS arc, {min_inner} AS min_inner)))")
+        .groupBy("arc")
+        .agg(F.expr("max(min_inner) AS min_inner"))
+    )
+
+
+def simplify_outlines(targets: DataFrame, tolerance: float) -> DataFrame:
+    """The vertices to keep, with their original numbers, so that none lies ``tolerance`` metres off.
+
+    ``targets`` holds geometries in degrees whose neighbours share their border vertices.
+    """
+
+    @F.pandas_udf("array<int>")
+    def kept_positions(lons: pd.Series, lats: pd.Series, min_inners: pd.Series) -> pd.Series:
+        return pd.Series(
+            _kept_positions(np.column_stack(to_metres(lon, lat)), tolerance, min_inner)
+            for lon, lat, min_inner in zip(lons, lats, min_inners)
+        )
+
+    outlines = targets.select("target_id", "geometry")
+    vertices = explode_vertices(outlines)
+    coordinates = (F.expr(f"transform(arc, spot -> spot[{axis}])") for axis in (0, 1))
+    kept = (
+        _arcs(explode_rings(outlines), vertices)
+        .withColumn("positions", kept_positions(*coordinates, "min_inner"))
+        .selectExpr("explode(transform(positions, position -> arc[position])) AS vertex")
+    )
+    return vertices.join(kept, "vertex", "left_semi")
