@@ -1 +1,4 @@
-"""Column expressions for numbers, text, encodings and geometry. All of them run in the JVM."""
+"""Column expressions and small array helpers for numbers, text, encodings and geometry.
+
+A function whose name ends in ``_sql`` returns SQL text, so that it can stand inside a lambda.
+"""

@@ -25,16 +25,6 @@ def _years(years: list[int]) -> str:
     return f"CAST({sql_literal(years)} AS array<int>)"
 
 
-def each_year(years: list[int], name: str) -> Column:
-    """A generator that repeats a row for each of ``years``, in a column ``name``."""
-    return F.expr(f"explode({_years(years)}) AS {name}")
-
-
-def following_year(years: list[int], year: str) -> Column:
-    """The entry after ``year`` in an ascending list; null for the last and for unlisted years."""
-    return F.expr(_lookup(dict(pairwise(years)), year))
-
-
 def latest_year_until(years: list[int], year: str) -> Column:
     """The highest of ``years`` that is not after ``year``; null if there is none."""
     return F.expr(f"array_max(filter({_years(years)}, listed -> listed <= {year}))")
@@ -53,7 +43,7 @@ class Calendar:
 
     def each_period(self) -> Column:
         """A generator that repeats a row for every ``period``."""
-        return each_year(self.periods, "period")
+        return F.expr(f"explode({_years(self.periods)}) AS period")
 
     def lists(self, period: str = "period") -> Column:
         """Whether the period is one of the calendar's."""
@@ -79,7 +69,7 @@ class Calendar:
 
     def successor(self, period: str = "period") -> Column:
         """The election after a period; null for the last."""
-        return following_year(self.periods, period)
+        return F.expr(_lookup(dict(pairwise(self.periods)), period))
 
 
 def state_voted(period: str = "period", state: str = "state_code", coverage: Coverage = COVERAGE) -> Column:

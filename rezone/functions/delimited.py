@@ -15,7 +15,8 @@ from rezone.functions.literals import sql_literal
 _WINDOWS_BYTES = bytes(range(0x80, 0xA0))
 
 # One cell and its closing separator: either quoted, with quotes doubled inside, or bare.
-_CELL = r'("(?:[^"]++|"")*+"|[^;]*+);'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_CELL = rf"({_QUOTED}|[^;]*+);"
 
 
 def decode_text(content: str, encoding: str) -> Column:
@@ -43,19 +44,25 @@ def split_lines(text: Column | str) -> Column:
 
 def split_cells_sql(line: str) -> str:
     """SQL for the cells of a line, unquoted. Empty cells stay empty strings here."""
+    is_quoted = f"""startswith(raw, '"') AND raw RLIKE {sql_literal(f"^{_QUOTED}$")}"""
     return f"""if(
         contains({line}, '"'),
         transform(
             regexp_extract_all(concat({line}, ';'), {sql_literal(_CELL)}),
-            raw -> if(raw LIKE '"%"', replace(substring(raw, 2, length(raw) - 2), '""', '"'), raw)),
+            raw -> if({is_quoted}, replace(substring(raw, 2, length(raw) - 2), '""', '"'), raw)),
         split({line}, ';'))"""
 
 
-def cell_sql(cells: str, position: str | int) -> str:
-    """SQL for the cell at a position that counts from 1; null if it is empty or missing."""
-    return f"nullif(try_element_at({cells}, {position}), '')"
+def cell_sql(position: str | int) -> str:
+    """SQL for the one of a line's ``cells`` at a position that counts from 1; null if it is empty or missing."""
+    return f"nullif(try_element_at(cells, {position}), '')"
 
 
 def integer_sql(cell: str) -> str:
     """SQL for a cell's value if it is an optional minus and 1 to 9 digits, otherwise null."""
     return rf"if({cell} RLIKE r'\A *-?[0-9]{{1,9}} *\z', bigint({cell}), NULL)"
+
+
+def count_sql(position: str | int) -> str:
+    """SQL for the integer at a position of a line's ``cells``; null if it is missing or bad."""
+    return integer_sql(f"try_element_at(cells, {position})")

@@ -1,4 +1,4 @@
-"""Planar measures of rings, polygons and geometries, as SQL text.
+"""Planar measures of rings, polygons and geometries.
 
 A geometry is an array of polygons, a polygon an array of closed rings with the outer one first, and
 a ring an array of [x, y] positions.
@@ -6,15 +6,7 @@ a ring an array of [x, y] positions.
 
 from __future__ import annotations
 
-
-def _sum_over(items: str, name: str, term: str) -> str:
-    return f"aggregate({items}, 0D, (total, {name}) -> total + {term})"
-
-
-def _sum_over_edges(path: str, term: str) -> str:
-    """Add up a term in ``a`` and ``b``, the ends of each edge."""
-    terms = f"zip_with({path}, slice({path}, 2, size({path})), (a, b) -> {term})"
-    return _sum_over(terms, "term", "coalesce(term, 0)")
+GEOMETRY = "array<array<array<array<double>>>>"
 
 
 def signed_area_sql(ring: str) -> str:
@@ -22,33 +14,34 @@ def signed_area_sql(ring: str) -> str:
 
     Heights are taken from the first vertex, so that large coordinates cost no precision.
     """
-    return f"({_sum_over_edges(ring, f'(a[0] - b[0]) * ((a[1] - {ring}[0][1]) + (b[1] - {ring}[0][1]))')} / 2)"
+    return f"""aggregate(
+        zip_with({ring}, slice({ring}, 2, size({ring})),
+                 (a, b) -> (a[0] - b[0]) * (a[1] - {ring}[0][1] + (b[1] - {ring}[0][1]))),
+        0D, (total, strip) -> total + coalesce(strip / 2, 0))"""
 
 
 def polygon_area_sql(rings: str) -> str:
     """The area of a polygon's outer ring less that of its holes."""
-    areas = f"transform({rings}, (ring, i) -> if(i = 0, 1, -1) * abs({signed_area_sql('ring')}))"
-    return _sum_over(areas, "part", "part")
+    return f"""aggregate(
+        transform({rings}, (ring, i) -> if(i = 0, 1, -1) * abs({signed_area_sql("ring")})),
+        0D, (total, part) -> total + part)"""
 
 
 def area_sql(geometry: str) -> str:
     """The area of all polygons of a geometry."""
-    return _sum_over(geometry, "rings", polygon_area_sql("rings"))
+    return f"aggregate({geometry}, 0D, (total, rings) -> total + {polygon_area_sql('rings')})"
 
 
 def length_sql(path: str) -> str:
     """The length of a ring or of any other array of positions."""
-    return _sum_over_edges(path, "hypot(b[0] - a[0], b[1] - a[1])")
-
-
-def typical_edge_sql(ring: str) -> str:
-    """The root mean square of a ring's edge lengths."""
-    return f"sqrt({_sum_over_edges(ring, 'pow(b[0] - a[0], 2) + pow(b[1] - a[1], 2)')} / size({ring}))"
+    return f"""aggregate(
+        zip_with({path}, slice({path}, 2, size({path})), (a, b) -> hypot(b[0] - a[0], b[1] - a[1])),
+        0D, (total, edge) -> total + coalesce(edge, 0))"""
 
 
 def perimeter_sql(geometry: str) -> str:
     """The length of all rings of a geometry, holes included."""
-    return _sum_over(f"flatten({geometry})", "ring", length_sql("ring"))
+    return f"aggregate(flatten({geometry}), 0D, (total, ring) -> total + {length_sql('ring')})"
 
 
 def vertices_sql(geometry: str) -> str:
@@ -61,27 +54,6 @@ def vertex_count_sql(geometry: str) -> str:
     return f"coalesce(array_size({vertices_sql(geometry)}), 0)"
 
 
-def bounds_sql(positions: str) -> str:
-    """A struct of ``min_x``, ``min_y``, ``max_x`` and ``max_y``, which are null without positions."""
-    fields = (
-        f"array_{end}(transform({positions}, spot -> spot[{axis}])) AS {end}_{name}"
-        for end in ("min", "max")
-        for axis, name in enumerate("xy")
-    )
-    return f"struct({', '.join(fields)})"
-
-
-def edges_sql(ring: str) -> str:
-    """A ring's edges from (``x1``, ``y1``) to (``x2``, ``y2``), with ``edge_no`` counting from 1."""
-    edge = f"(i + 1 AS edge_no, {ring}[i][0] AS x1, {ring}[i][1] AS y1, spot[0] AS x2, spot[1] AS y2)"
-    return f"transform(slice({ring}, 2, size({ring})), (spot, i) -> {edge})"
-
-
-def turn_sql(edge: str, x: str, y: str) -> str:
-    """Positive if the point lies left of the line through an edge, negative if right, 0 if on it."""
-    return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
-
-
 def cell_range_sql(low: str, high: str, size: str | float) -> str:
     """The numbers of the grid cells that an interval touches along one axis."""
     return f"sequence(floor(({low}) / double({size})), floor(({high}) / double({size})))"

@@ -47,5 +47,6 @@ def estimated_share(votes: str, valid: str) -> Column:
 
 def weight_list(weights: str) -> Column:
     """An array of weights as text, with two decimals and no trailing zeros: ``1, 0.5, 0``."""
-    printed = f"format_number({_two_decimals('weight')}, '0.##')"
-    return F.expr(f"array_join(transform({weights}, weight -> {printed}), ', ')")
+    rounded = f"transform({weights}, weight -> {_two_decimals('weight')})"
+    printed = f"transform({rounded}, weight -> if(weight = floor(weight), string(floor(weight)), string(weight)))"
+    return F.expr(f"array_join({printed}, ', ')")

@@ -10,9 +10,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rezone.functions.geometry import GEOMETRY
+
 DEGREES = 4326
 METRES = 25832
 
@@ -35,65 +39,83 @@ _SERIES = {
     8: 49561 * _N**4 / 161280 - 179 * _N**5 / 168,
 }
 
-# About 100 m: far more than the error of the shortened inverse series below.
-_BOX_MARGIN_DEGREES = 1e-3
 
+def with_metres(
+    points: DataFrame, degrees: tuple[str, str] = ("lon", "lat"), metres: tuple[str, str] = ("x", "y")
+) -> DataFrame:
+    """Add the two columns ``metres``: easting and northing of the position in the columns ``degrees``."""
+    (lon, lat), (x, y) = degrees, metres
+    east = " + ".join(f"{factor}D * cos({k} * xi) * sinh({k} * eta)" for k, factor in _SERIES.items())
+    north = " + ".join(f"{factor}D * sin({k} * xi) * cosh({k} * eta)" for k, factor in _SERIES.items())
+    return (
+        points.selectExpr("*", f"radians({lon} - {CENTRAL_MERIDIAN}) AS turn", f"sin(radians({lat})) AS sine")
+        .selectExpr("*", f"atanh(sine) - {_ECCENTRICITY}D * atanh({_ECCENTRICITY}D * sine) AS psi")
+        .selectExpr("*", "atan2(sinh(psi), cos(turn)) AS xi", "atanh(sin(turn) / cosh(psi)) AS eta")
+        .selectExpr(
+            "* EXCEPT (turn, sine, psi, xi, eta)",
+            f"{FALSE_EASTING} + {_RADIUS}D * (eta + {east}) AS {x}",
+            f"{_RADIUS}D * (xi + {north}) AS {y}",
+        )
+    )
 
-def conformal_angles_sql(lon: str, lat: str) -> tuple[str, str]:
-    """SQL for the first step: a position's angles ``xi`` and ``eta`` on the conformal sphere."""
-    offset, sine = f"radians({lon} - {CENTRAL_MERIDIAN})", f"sin(radians({lat}))"
-    isometric = f"(atanh({sine}) - {_ECCENTRICITY}D * atanh({_ECCENTRICITY}D * {sine}))"
-    return f"atan2(sinh({isometric}), cos({offset}))", f"atanh(sin({offset}) / cosh({isometric}))"
 
+def to_metres(lon: np.ndarray, lat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same conversion for arrays inside a task."""
+    turn, sine = np.radians(lon - CENTRAL_MERIDIAN), np.sin(np.radians(lat))
+    psi = np.arctanh(sine) - _ECCENTRICITY * np.arctanh(_ECCENTRICITY * sine)
+    xi, eta = np.arctan2(np.sinh(psi), np.cos(turn)), np.arctanh(np.sin(turn) / np.cosh(psi))
+    east = sum(factor * np.cos(k * xi) * np.sinh(k * eta) for k, factor in _SERIES.items())
+    north = sum(factor * np.sin(k * xi) * np.cosh(k * eta) for k, factor in _SERIES.items())
+    return FALSE_EASTING + _RADIUS * (eta + east), _RADIUS * (xi + north)
 
-def metres_sql(xi: str, eta: str) -> tuple[str, str]:
-    """SQL for the second step: easting and northing from the conformal angles."""
-    east = " + ".join(f"{factor}D * cos({k} * {xi}) * sinh({k} * {eta})" for k, factor in _SERIES.items())
-    north = " + ".join(f"{factor}D * sin({k} * {xi}) * cosh({k} * {eta})" for k, factor in _SERIES.items())
-    return f"{FALSE_EASTING} + {_RADIUS}D * ({eta} + {east})", f"{_RADIUS}D * ({xi} + {north})"
 
+def _nested_in_metres(lists: pa.Array, srids: pa.Array) -> pa.Array:
+    """Convert the [x, y] positions at the bottom of nested lists, each row from its own srid."""
+    if pa.types.is_list(lists.type.value_type):
+        parts = _nested_in_metres(lists.flatten(), srids.take(lists.value_parent_indices()))
+        return pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), parts, mask=lists.is_null())
+    spots = np.column_stack([pc.list_element(lists, axis).to_numpy() for axis in (0, 1)])
+    in_degrees = srids.to_numpy() != METRES
+    spots[in_degrees] = np.column_stack(to_metres(spots[in_degrees, 0], spots[in_degrees, 1]))
+    return pa.ListArray.from_arrays(np.arange(0, spots.size + 1, 2, dtype=np.int32), spots.ravel())
 
-def path_in_metres_sql(positions: str) -> str:
-    """SQL that converts an array of [lon, lat] positions."""
-    xi, eta = conformal_angles_sql("spot[0]", "spot[1]")
-    x, y = metres_sql("angles.xi", "angles.eta")
-    return f"transform(transform({positions}, spot -> ({xi} AS xi, {eta} AS eta)), angles -> array({x}, {y}))"
 
+def reproject(zones: DataFrame) -> DataFrame:
+    """Bring the ``geometry`` of every row into metres, keeping its nesting and all other columns.
 
-def geometry_in_metres(geometry: str = "geometry", srid: str = "srid") -> Column:
-    """A geometry of either system in metres, with its nesting kept."""
-    converted = f"transform({geometry}, rings -> transform(rings, ring -> {path_in_metres_sql('ring')}))"
-    return F.expr(f"if({srid} = {METRES}, {geometry}, {converted})")
+    Spark would interpret the series vertex by vertex in nested lambdas. Converting the vertices of
+    a whole Arrow batch at once is several times faster.
+    """
+    in_metres = F.arrow_udf(_nested_in_metres, GEOMETRY)
+    return zones.withColumns({"geometry": in_metres("geometry", "srid"), "srid": F.lit(METRES)})
 
 
-def box_in_degrees_sql(box: str) -> str:
-    """SQL for [lon, lat] positions whose bounds are sure to enclose a box given in metres.
+def bounds_in_degrees(boxes: DataFrame) -> DataFrame:
+    """Replace ``min_x``, ``min_y``, ``max_x`` and ``max_y`` in metres by degrees that enclose them.
 
-    Parallels curve on the map, so besides the corners the box's northernmost latitude may lie
-    where its upper side comes closest to the central meridian.
+    Only the centre is converted, by the first term of the inverse series. The circle around it is
+    widened by 1% for the map's scale and by about 100 m for the terms left out.
     """
-    nearest = f"least(greatest({FALSE_EASTING}D, {box}.min_x), {box}.max_x)"
-    margin = _BOX_MARGIN_DEGREES
-    probes = ", ".join(
-        f"(({x} - {FALSE_EASTING}) / {_RADIUS}D AS eta, {y} / {_RADIUS}D AS xi, {dx}D AS dx, {dy}D AS dy)"
-        for x, dx in ((f"{box}.min_x", -margin), (nearest, 0), (f"{box}.max_x", margin))
-        for y, dy in ((f"{box}.min_y", -margin), (f"{box}.max_y", margin))
+    first = f"{_SERIES[2]}D"
+    circles = boxes.selectExpr(
+        "*",
+        f"(min_y + max_y) / 2 / {_RADIUS}D AS map_xi",
+        f"((min_x + max_x) / 2 - {FALSE_EASTING}) / {_RADIUS}D AS map_eta",
+        f"map_xi - {first} * sin(2 * map_xi) * cosh(2 * map_eta) AS xi",
+        f"map_eta - {first} * cos(2 * map_xi) * sinh(2 * map_eta) AS eta",
+        "asin(sin(xi) / cosh(eta)) AS chi",
+        f"degrees(chi + {2 * _N}D * sin(2 * chi) + {7 * _N**2 / 3}D * sin(4 * chi)) AS lat",
+        f"{CENTRAL_MERIDIAN} + degrees(atan2(sinh(eta), cos(xi))) AS lon",
+        f"1.01D * degrees(hypot(max_x - min_x, max_y - min_y) / 2 / {_RADIUS}D) + 0.001D AS lat_reach",
+        "lat_reach / cos(radians(least(abs(lat) + lat_reach, 89.9D))) AS lon_reach",
+    )
+    in_degrees = {
+        "min_x": "lon - lon_reach",
+        "min_y": "lat - lat_reach",
+        "max_x": "lon + lon_reach",
+        "max_y": "lat + lat_reach",
+    }
+    return circles.selectExpr(
+        *(name for name in boxes.columns if name not in in_degrees),
+        *(f"if(srid = {METRES}, {bound}, {name}) AS {name}" for name, bound in in_degrees.items()),
     )
-    first = _SERIES[2]
-    on_sphere = f"""(p.xi - {first}D * sin(2 * p.xi) * cosh(2 * p.eta) AS xi,
-                     p.eta - {first}D * cos(2 * p.xi) * sinh(2 * p.eta) AS eta, p.dx, p.dy)"""
-    conformal = "asin(sin(p.xi) / cosh(p.eta))"
-    lat = f"degrees({conformal} + {2 * _N - 2 * _N**2 / 3}D * sin(2 * {conformal})"
-    lat += f" + {7 * _N**2 / 3}D * sin(4 * {conformal})) + p.dy"
-    lon = f"{CENTRAL_MERIDIAN} + degrees(atan2(sinh(p.eta), cos(p.xi))) + p.dx"
-    return f"transform(transform(array({probes}), p -> {on_sphere}), p -> array({lon}, {lat}))"
-
-
-def to_metres(lon: np.ndarray, lat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The same conversion for arrays inside a task, which spares shuffling both coordinate pairs."""
-    offset, sine = np.radians(lon - CENTRAL_MERIDIAN), np.sin(np.radians(lat))
-    isometric = np.arctanh(sine) - _ECCENTRICITY * np.arctanh(_ECCENTRICITY * sine)
-    xi, eta = np.arctan2(np.sinh(isometric), np.cos(offset)), np.arctanh(np.sin(offset) / np.cosh(isometric))
-    east = sum(factor * np.cos(k * xi) * np.sinh(k * eta) for k, factor in _SERIES.items())
-    north = sum(factor * np.sin(k * xi) * np.cosh(k * eta) for k, factor in _SERIES.items())
-    return FALSE_EASTING + _RADIUS * (eta + east), _RADIUS * (xi + north)

@@ -3,72 +3,92 @@
 Along a vertical line, a polygon is a sum of signed steps: one up at each lower edge and one down at
 each upper edge. The length that two polygons share on that line is then minus half the sum, over
 pairs of their edges, of the two signs times the edges' distance. Integrating over x turns the shared
-area into a plain sum over pairs of edges, which a join on narrow vertical strips provides.
+area into a plain sum over the pairs of edges that lie above one another.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rezone.functions.geometry import bounds_sql, cell_range_sql, edges_sql, signed_area_sql
-from rezone.operators.outlines import explode_polygons
-from rezone.operators.overlay import typical_extent
+from rezone.functions.edges import Edges, expand_ranges, polygon_edges
+from rezone.operators.blocks import Side, divide_into_blocks
+from rezone.operators.tiles import bounded_polygons, spread_over_tiles, tile_position, typical_extent
 
-STRIPS_PER_ZONE = 3
+ZONES_PER_TILE_SIDE = 5
+VERTICES_PER_BLOCK = 30_000
 
 
-def _strip_pieces(zones: DataFrame, width: float, height: float) -> DataFrame:
-    """The edges of each polygon per vertical strip, repeated for each band of the strip they reach."""
-    upright = f"if(i = 0, 1, -1) * sign({signed_area_sql('ring')})"
-    step = """(least(e.x1, e.x2) AS west, greatest(e.x1, e.x2) AS east, least(e.y1, e.y2) AS south,
-               greatest(e.y1, e.y2) AS north, if(e.x1 < e.x2, e.y1, e.y2) AS west_y,
-               (e.y2 - e.y1) / (e.x2 - e.x1) AS slope, upright * sign(e.x2 - e.x1) AS step)"""
-    steps = f"transform(filter({edges_sql('ring')}, e -> e.x1 != e.x2), e -> {step})"
-    edges = f"flatten(zip_with(rings, transform(rings, (ring, i) -> {upright}), (ring, upright) -> {steps}))"
-    strips = cell_range_sql("array_min(all_edges.west)", "array_max(all_edges.east)", width)
-    in_strip = f"filter(all_edges, e -> e.east > strip * {width}D AND e.west < (strip + 1) * {width}D)"
-    return (
-        explode_polygons(zones)
-        .selectExpr("* EXCEPT (rings, polygon_no)", f"{edges} AS all_edges")
-        .selectExpr("* EXCEPT (all_edges)", f"inline(transform({strips}, strip -> (strip, {in_strip} AS edges)))")
-        .selectExpr("*", "array_min(edges.south) AS south", "array_max(edges.north) AS north")
-        .selectExpr("*", f"explode({cell_range_sql('south', 'north', height)}) AS band")
-    )
+def _steps(edges: Edges) -> tuple[Edges, np.ndarray]:
+    """The edges running eastwards, sorted by polygon and western end, with 1 for a lower and -1 for an upper one."""
+    ring_areas = np.bincount(edges.ring, (edges.x1 - edges.x2) * (edges.y1 + edges.y2 - 2 * edges.y1[0]))
+    is_outer = edges.ring == edges.ring[np.searchsorted(edges.polygon, edges.polygon)]
+    steps = np.sign(edges.x2 - edges.x1) * np.sign(ring_areas)[edges.ring] * np.where(is_outer, 1, -1)
+    eastwards = edges.reversed_where(edges.x1 > edges.x2)
+    order = np.lexsort((eastwards.x1, eastwards.polygon))
+    order = order[steps[order] != 0]
+    return eastwards.take(order), steps[order]
 
 
-def shared_areas(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The ``shared_area`` of each pair of nearby rows, which is 0 up to rounding if they are apart.
+def _stacked_edges(edges: Edges, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each pair of polygons ``a`` and ``b`` with each pair of their edges of which one starts above the other."""
+    starts = np.sort(edges.x1)
+    west, east, stride = np.searchsorted(starts, edges.x1), np.searchsorted(starts, edges.x2), len(starts) + 1
+    keys = edges.polygon * stride + west
+    for own, other, skips_tie in ((a, b, 0), (b, a, 1)):
+        for pair, edge in expand_ranges(np.searchsorted(edges.polygon, own), np.searchsorted(edges.polygon, own + 1)):
+            base = other[pair] * stride
+            first, stop = np.searchsorted(keys, base + west[edge] + skips_tie), np.searchsorted(keys, base + east[edge])
+            for found, other_edge in expand_ranges(first, stop):
+                yield pair[found], edge[found], other_edge
 
-    Both tables hold a ``geometry`` in the same planar system. Their other columns, whose names must
-    differ, identify a row and are passed on.
-    """
-    keys = [name for table in (left, right) for name in table.columns if name != "geometry"]
-    boxes = explode_polygons(right).selectExpr(f"{bounds_sql('flatten(rings)')} AS box")
-    extent = typical_extent(boxes) or 1.0
-    width, height = extent / STRIPS_PER_ZONE, 2 * extent
 
-    a, b = _strip_pieces(left, width, height).alias("a"), _strip_pieces(right, width, height).alias("b")
-    # Two pieces may share several bands. They count in the one where their overlap begins.
-    first_shared_band = f"band = floor(greatest(a.south, b.south) / {height}D)"
+def _pair_areas(edges: Edges, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    edges, steps = _steps(edges)
+    _, _, x1, y1, x2, y2 = edges
+    slopes, areas = (y2 - y1) / (x2 - x1), np.zeros(len(a))
+    for pair, e, f in _stacked_edges(edges, a, b):
+        width = np.minimum(x2[e], x2[f]) - x1[f]
+        west_gap = y1[e] - y1[f] + slopes[e] * (x1[f] - x1[e])
+        east_gap = west_gap + (slopes[e] - slopes[f]) * width
+        span = np.abs(west_gap) + np.abs(east_gap)
+        # Edges that cross enclose two triangles instead of a trapezoid.
+        mean_gap = span / 2 + np.minimum(west_gap * east_gap, 0) / np.maximum(span, np.finfo(float).tiny)
+        areas -= np.bincount(pair, steps[e] * steps[f] * width * mean_gap / 2, len(a))
+    return areas
+
+
+def shared_areas(left: DataFrame, right: DataFrame, vertices_per_block: int = VERTICES_PER_BLOCK) -> DataFrame:
+    """The ``shared_area`` of each ``left_id`` and nearby ``right_id``; 0 up to rounding if they are apart.
+
+    Both tables hold a ``zone_id`` and a ``geometry`` in the same planar system. They are read
+    several times, so they should be materialized.
+    """
+    layers = bounded_polygons(left), bounded_polygons(right)
+    size = ZONES_PER_TILE_SIDE * layers[0].unionByName(layers[1]).agg(typical_extent()).first()[0] or 1.0
 
-    def gap_at(x: str) -> str:
-        return f"(e.west_y - f.west_y) + e.slope * ({x} - e.west) - f.slope * ({x} - f.west)"
+    def measure(lefts: pa.Table, rights: pa.Table) -> pa.Table:
+        a = b = np.empty(0, np.int64)
+        areas = np.empty(0)
+        if lefts.num_rows and rights.num_rows:
+            edges = polygon_edges(pa.chunked_array(lefts["rings"].chunks + rights["rings"].chunks))
+            own, others = np.split(np.column_stack(edges.bounds()), [lefts.num_rows])
+            low, high = np.maximum(own[:, None, :2], others[:, :2]), np.minimum(own[:, None, 2:], others[:, 2:])
+            # Two polygons may share several tiles. They count in the one where their bounds begin to overlap.
+            begins_here = np.floor(low / size) == tile_position(lefts["tile"][0].as_py())
+            a, b = np.nonzero(((low < high) & begins_here).all(axis=2))
+            areas = _pair_areas(edges, a, lefts.num_rows + b)
+        return pa.table({"left_id": lefts["zone_id"].take(a), "right_id": rights["zone_id"].take(b), "area": areas})
 
-    mean_gap = """if(west_gap * east_gap >= 0, abs(west_gap + east_gap),
-                     (west_gap * west_gap + east_gap * east_gap) / abs(west_gap - east_gap)) / 2"""
+    sides = (Side(spread_over_tiles(layer, size), "zone_id", vertices_per_block, "vertices") for layer in layers)
+    columns = ["zone_id", "rings"]
     return (
-        a.join(b.hint("merge"), ["strip", "band"])
-        .where(f"a.south < b.north AND b.south < a.north AND {first_shared_band}")
-        .selectExpr(*keys, "strip", "b.edges AS others", "explode(a.edges) AS e")
-        .selectExpr(*keys, "strip", "e", "explode(others) AS f")
-        .selectExpr(
-            "*",
-            f"greatest(e.west, f.west, strip * {width}D) AS west",
-            f"least(e.east, f.east, (strip + 1) * {width}D) AS east",
-        )
-        .where("west < east")
-        .selectExpr("*", f"{gap_at('west')} AS west_gap", f"{gap_at('east')} AS east_gap")
-        .groupBy(*keys)
-        .agg(F.expr(f"-sum(e.step * f.step * (east - west) * {mean_gap}) / 2 AS shared_area"))
+        divide_into_blocks(*sides, "tile")
+        .apply(measure, "left_id bigint, right_id bigint, area double", columns, columns)
+        .groupBy("left_id", "right_id")
+        .agg(F.sum("area").alias("shared_area"))
     )

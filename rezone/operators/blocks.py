@@ -7,13 +7,15 @@ and the other side's rows of that key are repeated for each part. All other keys
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rezone.runtime import materialize
+
 # The list of crowded keys is broadcast up to this length (a few megabytes) and joined beyond it.
 MAX_BROADCAST_KEYS = 200_000
 
@@ -32,6 +34,29 @@ class Side:
     weight: str = "1"
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """Two tables in blocks by ``keys``, in which every left row meets every right row of its key once.
+
+    If ``right_is_split``, some left rows stand in several blocks and are marked ``is_partial``.
+    """
+
+    left: DataFrame
+    right: DataFrame
+    keys: tuple[str, ...]
+    right_is_split: bool = False
+
+    def where(self, condition: str) -> Blocks:
+        """The blocks that satisfy a condition."""
+        return replace(self, left=self.left.where(condition), right=self.right.where(condition))
+
+    def apply(self, function: Callable[..., pa.Table], schema: str, left: list[str], right: list[str]) -> DataFrame:
+        """Call ``function`` on each block's two Arrow tables, shuffling only the named columns."""
+        lefts = self.left.selectExpr(*self.keys, *dict.fromkeys(left)).groupBy(*self.keys)
+        rights = self.right.selectExpr(*self.keys, *dict.fromkeys(right)).groupBy(*self.keys)
+        return lefts.cogroup(rights).applyInArrow(function, schema)
+
+
 def _crowded_keys(left: Side, right: Side, key: str) -> DataFrame:
     loads = left.rows.selectExpr(key, f"{left.weight} AS left_load", "0 AS right_load").union(
         right.rows.selectExpr(key, "0", right.weight)
@@ -48,44 +73,29 @@ def _crowded_keys(left: Side, right: Side, key: str) -> DataFrame:
 
 def _salted(side: Side, crowded: DataFrame, key: str, own: str, other: str) -> DataFrame:
     return side.rows.join(crowded, key, "left").selectExpr(
-        "* EXCEPT (left_parts, right_parts)",
+        "*",
         "coalesce(right_parts > 1, false) AS is_partial",
         f"int(pmod(xxhash64({side.split_by}), coalesce({own}_parts, 1))) AS {own}_part",
         f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_part",
     )
 
 
-def cogroup_in_blocks(
-    left: Side,
-    right: Side,
-    key: str,
-    function: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    merge: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Apply ``function`` to blocks in which every left row meets every right row of its key once.
-
-    Where the right side is split, a left row is answered once per part. If ``merge`` is given, it
-    receives those partial answers, and only those, to combine them.
-    """
-
-    def apply(left_rows: DataFrame, right_rows: DataFrame, *block: str) -> DataFrame:
-        return left_rows.groupBy(*block).cogroup(right_rows.groupBy(*block)).applyInArrow(function, schema)
-
+def divide_into_blocks(left: Side, right: Side, key: str) -> Blocks:
+    """Measure both sides per ``key`` and split the keys under which either is too large."""
     crowded = _crowded_keys(left, right, key)
     listed = crowded.limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if not listed.num_rows:
-        return apply(left.rows, right.rows, key)
+        return Blocks(left.rows, right.rows, (key,))
 
-    right_is_split = True
     if listed.num_rows <= MAX_BROADCAST_KEYS:
         crowded = F.broadcast(crowded.sparkSession.createDataFrame(listed))
         right_is_split = pc.max(listed["right_parts"]).as_py() > 1
-
-    sides = _salted(left, crowded, key, "left", "right"), _salted(right, crowded, key, "right", "left")
-    block = (key, "left_part", "right_part")
-    if merge is None or not right_is_split:
-        return apply(*sides, *block)
-    whole = apply(*(side.where("NOT is_partial") for side in sides), *block)
-    partial = apply(*(side.where("is_partial") for side in sides), *block)
-    return whole.unionByName(merge(partial))
+    else:
+        crowded = materialize(crowded)
+        right_is_split = not crowded.where("right_parts > 1").isEmpty()
+    return Blocks(
+        _salted(left, crowded, key, "left", "right"),
+        _salted(right, crowded, key, "right", "left"),
+        (key, "left_part", "right_part"),
+        right_is_split,
+    )

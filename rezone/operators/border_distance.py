@@ -1,0 +1,65 @@
+"""How near the people of each zone live to its border."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rezone.functions.edges import Edges, polygon_edges, squared_gaps
+from rezone.functions.projection import METRES, to_metres
+from rezone.operators.overlay import TiledZones
+from rezone.operators.ray_casting import PointBlock
+
+# Long rings are searched in runs of this many edges, each skipped where its bounds are too far away.
+EDGES_PER_RUN = 48
+
+
+def _in_metres(edges: Edges, srids: np.ndarray) -> Edges:
+    ends = np.stack([edges.x1, edges.y1, edges.x2, edges.y2])
+    in_degrees = srids[edges.polygon] != METRES
+    ends[:, in_degrees] = *to_metres(*ends[:2, in_degrees]), *to_metres(*ends[2:, in_degrees])
+    return Edges(edges.polygon, edges.ring, *ends)
+
+
+def _distances(x: np.ndarray, y: np.ndarray, edges: Edges) -> np.ndarray:
+    """The distance from each point to the nearest edge."""
+    runs = [edges.take(slice(start, start + EDGES_PER_RUN)) for start in range(0, len(edges.x1), EDGES_PER_RUN)]
+    best = np.full(len(x), np.inf)
+    for run in runs:
+        np.minimum(best, (x - run.x1[0]) ** 2 + (y - run.y1[0]) ** 2, out=best)
+    for run in runs:
+        west, south, east, north = run.bounds()
+        near = np.flatnonzero((x - x.clip(west, east)) ** 2 + (y - y.clip(south, north)) ** 2 < best)
+        x1, y1, x2, y2 = (end[:, None] for end in (run.x1, run.y1, run.x2, run.y2))
+        best[near] = np.minimum(best[near], squared_gaps(x[near] - x1, y[near] - y1, x2 - x1, y2 - y1).min(axis=0))
+    return np.sqrt(best)
+
+
+def population_near_borders(points: DataFrame, zones: TiledZones, limits: Sequence[int]) -> DataFrame:
+    """Per ``zone_id`` with a point, its ``population`` and the part ``within_<limit>`` metres of its border.
+
+    Each zone is judged alone, so a point inside several counts for each.
+    """
+    sums = ["population", *(f"within_{limit}" for limit in limits)]
+
+    def measure(points_in_block: pa.Table, polygons: pa.Table) -> pa.Table:
+        rows = []
+        if points_in_block.num_rows and polygons.num_rows:
+            block, people = PointBlock(points_in_block), points_in_block["population"].to_numpy()
+            edges, srids = polygon_edges(polygons["rings"]), polygons["srid"].to_numpy()
+            borders, (x, y), ids = _in_metres(edges, srids), block.coordinates(METRES), polygons["zone_id"].to_numpy()
+            for polygon, point in block.contained(edges, srids):
+                for start, stop in pairwise([*np.flatnonzero(np.diff(polygon, prepend=-1)), len(polygon)]):
+                    own, inside = polygon[start], point[start:stop]
+                    distance = _distances(x[inside], y[inside], borders.of_polygons(own, own))
+                    rows.append([ids[own], *(people[inside] @ (distance[:, None] <= [np.inf, *limits]))])
+        return pa.table(list(np.array(rows, np.int64).reshape(-1, 1 + len(sums)).T), ["zone_id", *sums])
+
+    schema = ", ".join(f"{name} bigint" for name in ("zone_id", *sums))
+    parts = zones.blocks_with(points).apply(measure, schema, ["lon", "lat", "population"], ["zone_id", "srid", "rings"])
+    return parts.groupBy("zone_id").agg(*(F.sum(name).alias(name) for name in sums))

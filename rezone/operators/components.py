@@ -4,7 +4,7 @@ Each task joins up a bounded range of the links. Nodes that several tasks saw th
 results in a smaller graph, which is treated the same way. Representatives are chosen by hash, so
 long chains shrink by a constant factor per pass in expectation (Łącki, Mirrokni and Włodarczyk,
 "Connected Components at Scale via Local Contractions", 2018). Where nearby ids lie near each other,
-as zones and grid cells do, the first pass leaves little. No component has to fit into a task.
+as zones do, the first pass leaves little. No component has to fit into a task.
 """
 
 from __future__ import annotations
@@ -19,28 +19,31 @@ from pyspark.sql import functions as F
 
 from rezone.runtime import materialize
 
-LINKS_PER_TASK = 500_000
+LINKS_PER_TASK = 200_000
 
 
-def _local_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    batches = list(batches)
-    if not batches:
-        return
-    links = pd.concat(batches)
-    scope = list(links.columns.drop(["node", "other"]))
-    ends = pd.concat([links[scope].assign(node=links[end]) for end in ("node", "other")], ignore_index=True)
-    numbers = ends.groupby([pd.util.hash_array(ends["node"].to_numpy()), *scope, "node"]).ngroup().to_numpy()
-    nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
-
-    parent = np.arange(len(nodes))
-    a, b = numbers.reshape(2, -1)
+def lowest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task: for each of ``count`` numbered nodes, the lowest one that the links a-b lead to."""
+    parent = np.arange(count)
     while len(a):
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(grandparent := parent[parent], parent):
             parent = grandparent
         apart = parent[a] != parent[b]
         a, b = parent[a[apart]], parent[b[apart]]
-    yield nodes.assign(component=nodes["node"].to_numpy()[parent])
+    return parent
+
+
+def _local_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    frames = list(batches)
+    if not frames:
+        return
+    links = pd.concat(frames)
+    scope = list(links.columns.drop(["node", "other"]))
+    ends = pd.concat([links[scope].assign(node=links[end]) for end in ("node", "other")], ignore_index=True)
+    numbers = ends.groupby([pd.util.hash_array(ends["node"].to_numpy()), *scope, "node"]).ngroup().to_numpy()
+    nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
+    yield nodes.assign(component=nodes["node"].to_numpy()[lowest_linked(len(nodes), *numbers.reshape(2, -1))])
 
 
 def connected_components(
@@ -59,7 +62,7 @@ def connected_components(
 
     ranges = links.repartitionByRange(tasks, *scope, "node", "other")
     local = materialize(ranges.mapInPandas(_local_components, schema))
-    chosen = local.groupBy(*scope, "node").agg(F.expr("min(component) AS chosen"))
+    chosen = local.groupBy(*scope, "node").agg(F.min("component").alias("chosen"))
     remaining = (
         local.join(chosen, [*scope, "node"])
         .where("component != chosen")
@@ -67,8 +70,5 @@ def connected_components(
         .distinct()
     )
     joined_up = connected_components(remaining, scope, links_per_task).withColumnRenamed("node", "chosen")
-    return materialize(
-        chosen.join(joined_up, [*scope, "chosen"], "left").selectExpr(
-            *scope, "node", "coalesce(component, chosen) AS component"
-        )
-    )
+    merged = chosen.join(joined_up, [*scope, "chosen"], "left")
+    return materialize(merged.selectExpr(*scope, "node", "coalesce(component, chosen) AS component"))

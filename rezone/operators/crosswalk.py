@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rezone.functions.calendar import following_year
 from rezone.operators import overlay
 from rezone.operators.groups import with_group_fractions, with_group_sums
-from rezone.operators.overlay import TARGET_LAYER, WEST_LAYER, zone_in_sql
+from rezone.operators.overlay import TARGET_LAYER, WEST_LAYER
 from rezone.rules import COVERAGE, Coverage
 from rezone.runtime import materialize
 
@@ -30,20 +29,20 @@ def overlay_pairs(
     imprecise borders hand nobody to the east. Points that lack either zone are left out.
     """
     western = targets.where(F.col("state_code").isin(*coverage.western_states))
-    layers = (
+    zones = overlay.tile_zones(
         overlay.source_layers(sources)
         .union(overlay.target_layer(targets))
         .union(overlay.target_layer(western, WEST_LAYER))
     )
-    located = overlay.join_points_in_zones(points, overlay.tile_zones(layers), measures).selectExpr(
-        "*", f"{zone_in_sql(TARGET_LAYER)} AS any_target", f"{zone_in_sql(WEST_LAYER)} AS western_target"
-    )
+    is_western = F.col("vintage") < coverage.everyone_from
     return (
-        overlay.explode_vintages(located)
-        .selectExpr("*", f"if(vintage < {coverage.everyone_from}, western_target, any_target) AS target_id")
-        .where("target_id IS NOT NULL")
+        overlay.join_points_in_zones(points, zones, sums=measures)
+        .withColumns({"any_target": zones.zone_in(TARGET_LAYER), "western_target": zones.zone_in(WEST_LAYER)})
+        .transform(overlay.explode_vintages)
+        .withColumn("target_id", F.when(is_western, F.col("western_target")).otherwise(F.col("any_target")))
+        .where("source_id IS NOT NULL AND target_id IS NOT NULL")
         .groupBy(*SOURCE_KEY, "target_id")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
 
 
@@ -52,23 +51,31 @@ def overlap_fractions(pairs: DataFrame, **more: str) -> DataFrame:
     return with_group_fractions(materialize(pairs), SOURCE_KEY, fraction="population", **more)
 
 
-def locate_in_vintages(points: DataFrame, sources: DataFrame, keep: Sequence[str]) -> DataFrame:
+def locate_in_vintages(
+    points: DataFrame, sources: DataFrame, keep: Sequence[str], sums: Sequence[str] = ()
+) -> DataFrame:
     """One row per point and vintage in which a numbered old zone contains it."""
-    zones = overlay.tile_zones(overlay.source_layers(sources))
-    return overlay.explode_vintages(overlay.join_points_in_zones(points, zones, keep))
+    located = overlay.join_points_in_zones(points, overlay.tile_zones(overlay.source_layers(sources)), keep, sums)
+    return overlay.explode_vintages(located).where("source_id IS NOT NULL")
 
 
-def redistricting_moves(points: DataFrame, sources: DataFrame, vintages: list[int]) -> DataFrame:
-    """The people that each old zone shares with each zone of the next of the ascending ``vintages``.
+def redistricting_moves(points: DataFrame, sources: DataFrame) -> DataFrame:
+    """The people that each old zone shares with each zone of the next vintage.
 
     ``from_total`` is their number over all pairs of the earlier zone.
     """
     moves = (
-        locate_in_vintages(points, sources, ["population"])
-        .withColumn("next_vintage", following_year(vintages, "vintage"))
-        .selectExpr("*", f"{zone_in_sql('next_vintage')} AS next_source_id")
-        .where("next_source_id IS NOT NULL")
+        overlay.join_points_in_zones(points, overlay.tile_zones(overlay.source_layers(sources)), sums=["population"])
+        .selectExpr("*", "posexplode(zones) AS (place, zone)")
+        .selectExpr(
+            "zone.layer AS vintage",
+            "get(zones, place + 1).layer AS next_vintage",
+            "zone.zone_id AS source_id",
+            "get(zones, place + 1).zone_id AS next_source_id",
+            "population",
+        )
+        .where("source_id IS NOT NULL AND next_source_id IS NOT NULL")
         .groupBy("vintage", "next_vintage", "source_id", "next_source_id")
-        .agg(F.expr("sum(population) AS population"))
+        .agg(F.sum("population").alias("population"))
     )
     return with_group_sums(materialize(moves), SOURCE_KEY, from_total="population")

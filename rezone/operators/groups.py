@@ -4,28 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rezone.runtime import materialize
 
 
+def summarize_for_join(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate per ``keys``, for a result that is then joined on these keys.
+
+    Adaptive execution splits a crowded key only if both sides of the join come straight from a
+    shuffle. Grouping by one more, redundant value keeps Spark from fusing aggregate and join.
+    """
+    return df.groupBy(*keys, F.expr(f"hash({', '.join(keys)}) AS key_hash")).agg(*aggregates).drop("key_hash")
+
+
 def with_group_sums(df: DataFrame, keys: Sequence[str], **sums: str) -> DataFrame:
-    """Add, for each ``name=expression``, its sum over the rows with the same non-null ``keys``.
+    """Add, for each ``name=column``, its sum over the rows with the same non-null ``keys``.
 
     A window would send each group to one task. This sums on the map side and joins the sums back,
     which adaptive execution broadcasts when they are few and splits when a group is large.
     ``df`` is read twice, so materialize it first if it is costly.
     """
-    totals = df.groupBy(*keys).agg(*(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()))
+    totals = summarize_for_join(df, keys, *(F.sum(column).alias(name) for name, column in sums.items()))
     return df.join(totals, list(keys))
 
 
 def with_group_fractions(df: DataFrame, keys: Sequence[str], **values: str) -> DataFrame:
     """Add, for each ``name=column``, the value divided by its group's sum; null if that is 0."""
-    summed = with_group_sums(df, keys, **values)
-    fractions = (f"try_divide({value}, {name}) AS {name}" for name, value in values.items())
-    return summed.selectExpr(*df.columns, *fractions)
+    fractions = (f"try_divide({column}, {name}) AS {name}" for name, column in values.items())
+    return with_group_sums(df, keys, **values).selectExpr(*df.columns, *fractions)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -42,16 +50,14 @@ def with_rank(df: DataFrame, keys: Sequence[str], value: str, name: str) -> Data
     per range is accumulated across a whole group, so a group may be of any size.
     """
     ties = df.dropna(subset=[value]).groupBy(*keys, value).count()
-    ranges = materialize(
-        ties.repartitionByRange(*keys, F.desc(value)).withColumn("range_no", F.spark_partition_id())
-    )
+    ranges = materialize(ties.repartitionByRange(*keys, F.desc(value)).withColumn("range_no", F.spark_partition_id()))
     earlier_ranges = Window.partitionBy(*keys).orderBy("range_no")
     offsets = (
         ranges.groupBy(*keys, "range_no")
-        .agg(F.expr("sum(count) AS size"))
+        .agg(F.sum("count").alias("size"))
         .select(*keys, "range_no", (F.sum("size").over(earlier_ranges) - F.col("size")).alias("ahead"))
     )
     higher_in_range = Window.partitionBy(*keys, "range_no").orderBy(F.desc(value))
     rank = F.sum("count").over(higher_in_range) + F.expr("ahead - count + 1")
     ranks = ranges.join(offsets, [*keys, "range_no"]).select(*keys, value, rank.alias(name))
-    return df.join(ranks, [*keys, value], "left").select(*df.columns, name)
+    return df.join(ranks, [*keys, value], "left").selectExpr(*df.columns, name)

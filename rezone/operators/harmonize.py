@@ -7,38 +7,37 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rezone.functions.delimited import cell_sql, integer_sql
+from rezone.functions.delimited import cell_sql, count_sql
 from rezone.functions.literals import sql_literal
 from rezone.functions.numeric import share_percent
 from rezone.functions.text import AliasRules, canonical_party_sql, clean_zone_name
 from rezone.operators.headers import keep_count_columns, name_official_columns, name_yearly_columns
 from rezone.operators.tallies import TALLY_KEY, unpivot_votes
 from rezone.rules import BALLOTS, NUMBERING, OFFICIAL_ROLES, TOTALS, YEARLY_ROLES, ColumnRoles, Numbering
-from rezone.sources.sheets import scan_body, scan_official_sheets, scan_yearly_sheets
+from rezone.runtime import materialize
+from rezone.sources.sheets import scan_official_sheets, scan_typed_body, scan_yearly_sheets
 
 
-def count_at(position: str | int) -> str:
-    """SQL for the integer at a position of a line's ``cells``; null if it is missing or bad."""
-    return integer_sql(f"try_element_at(cells, {position})")
+def recode_subtotal_ids(lines: DataFrame, numbering: Numbering = NUMBERING) -> DataFrame:
+    """Add a ``zone_no`` in which the subtotals of the newer numbering have their older, high numbers.
 
-
-def classify_lines(body: DataFrame, numbering: Numbering = NUMBERING) -> DataFrame:
-    """Keep the numbered lines of yearly sheets and tell zones from subtotals.
-
-    Adds ``zone_name``, ``zone_no``, ``kind`` and, for zones, ``source_id``. Subtotals of the newer
-    numbering are moved back to the older one. A line that lacks the cells to decide is an orphan.
+    It is null for a line of the newer numbering that lacks the ``parent`` or ``zone_name`` to decide.
     """
-    number, parent = count_at(1), cell_sql("cells", 3)
-    subtotal = (
-        f"({parent} = {sql_literal(numbering.parent_of_states)}"
-        f" OR zone_name = {sql_literal(numbering.overall_name)})"
+    is_subtotal = (F.col("parent") == numbering.parent_of_states) | (F.col("zone_name") == numbering.overall_name)
+    shift = (
+        F.when(F.col("period") < numbering.restarted_in, 0)
+        .when(is_subtotal, numbering.first_subtotal)
+        .when(~is_subtotal, 0)
     )
-    shift = f"if(period >= {numbering.restarted_in}, {numbering.first_subtotal} * int({subtotal}), 0)"
+    return lines.withColumn("zone_no", F.col("number") + shift)
+
+
+def classify_lines(body: DataFrame, numbering: Numbering = NUMBERING) -> DataFrame:
+    """Add ``zone_name``, ``zone_no``, ``kind`` and, for zones, ``source_id`` to the lines of yearly sheets."""
     is_zone = f"zone_no < {numbering.first_subtotal}"
     return (
-        body.where(f"{number} IS NOT NULL")
-        .withColumn("zone_name", clean_zone_name(F.expr(cell_sql("cells", 2))))
-        .selectExpr("*", f"int({number} + {shift}) AS zone_no")
+        body.withColumns({"zone_name": clean_zone_name(F.expr(cell_sql(2))), "parent": F.expr(cell_sql(3))})
+        .transform(recode_subtotal_ids, numbering)
         .selectExpr(
             "*",
             f"CASE WHEN {is_zone} THEN 'zone' WHEN zone_no IS NULL THEN 'orphan' ELSE 'subtotal' END AS kind",
@@ -47,20 +46,26 @@ def classify_lines(body: DataFrame, numbering: Numbering = NUMBERING) -> DataFra
     )
 
 
+def filter_leaf_zones(lines: DataFrame, below: int = NUMBERING.first_subtotal) -> DataFrame:
+    """Keep the lines whose ``zone_no`` is that of a zone, without subtotals and orphans."""
+    return lines.where(F.col("zone_no") < below)
+
+
 def zone_lines(sheets: DataFrame, numbering: Numbering = NUMBERING) -> DataFrame:
-    """The lines of yearly sheets that describe a zone, without subtotals, orphans and footnotes."""
-    return classify_lines(scan_body(sheets), numbering).where(f"zone_no < {numbering.first_subtotal}")
+    """The lines of yearly sheets that describe a zone."""
+    return filter_leaf_zones(classify_lines(scan_typed_body(sheets), numbering), numbering.first_subtotal)
 
 
 def with_vote_columns(sheets: DataFrame, roles: ColumnRoles, aliases: AliasRules) -> DataFrame:
     """Add ``vote_columns``: position, printed label, ballot and canonical party of each."""
     pattern = sql_literal(rf"(?s)\A(.*){re.escape(roles.separator)}({'|'.join(BALLOTS)})\z")
-    code, ballot = (f"regexp_extract(c.column_name, {pattern}, {group})" for group in (1, 2))
-    holds_votes = f"c.column_name RLIKE {pattern} AND {code} NOT RLIKE {sql_literal(roles.not_a_party)}"
-    column = f"(c.col_pos, c.label, {ballot} AS ballot, {canonical_party_sql(code, aliases)} AS party)"
-    return keep_count_columns(sheets).withColumn(
-        "vote_columns", F.expr(f"transform(filter(header, c -> {holds_votes}), c -> {column})")
-    )
+    split_names = f"""transform(header, c -> (
+        c.col_pos, c.label, regexp_extract(c.column_name, {pattern}, 1) AS code,
+        regexp_extract(c.column_name, {pattern}, 2) AS ballot))"""
+    vote_columns = f"""transform(
+        filter({split_names}, c -> c.ballot != '' AND c.code NOT RLIKE {sql_literal(roles.not_a_party)}),
+        c -> (c.col_pos, c.label, c.ballot, {canonical_party_sql("c.code", aliases)} AS party))"""
+    return keep_count_columns(sheets).withColumn("vote_columns", F.expr(vote_columns))
 
 
 def with_ballot_columns(sheets: DataFrame, roles: ColumnRoles, aliases: AliasRules) -> DataFrame:
@@ -69,46 +74,31 @@ def with_ballot_columns(sheets: DataFrame, roles: ColumnRoles, aliases: AliasRul
     Names are resolved once per sheet here, so that reading a line is only lookups by position.
     """
 
-    def positions(names: tuple[str, ...], ballot: str) -> str:
-        wanted = sql_literal([name.format(ballot=ballot) for name in names])
-        return f"flatten(transform({wanted}, wanted -> filter(header, c -> c.column_name = wanted).col_pos))"
+    def positions(total: str, ballot: str) -> str:
+        wanted = sql_literal(roles.columns_for(total, ballot))
+        return f"array_remove(transform({wanted}, wanted -> get(places, int(array_position(names, wanted)))), 0)"
 
     def columns_of(ballot: str) -> str:
-        totals = ", ".join(f"{positions(roles.totals[total], ballot)} AS {total}" for total in TOTALS)
+        totals = ", ".join(f"{positions(total, ballot)} AS {total}" for total in TOTALS)
         votes = f"transform(filter(vote_columns, c -> c.ballot = '{ballot}'), c -> (c.col_pos, c.party))"
         return f"('{ballot}' AS ballot, {totals}, {votes} AS party_votes)"
 
-    return with_vote_columns(sheets, roles, aliases).selectExpr(
-        "* EXCEPT (header, vote_columns)", f"array({', '.join(map(columns_of, BALLOTS))}) AS ballots"
+    return (
+        with_vote_columns(sheets, roles, aliases)
+        .selectExpr("* EXCEPT (header)", "header.column_name AS names", "array_prepend(header.col_pos, 0) AS places")
+        .selectExpr("* EXCEPT (names, places, vote_columns)", f"array({', '.join(map(columns_of, BALLOTS))}) AS ballots")
     )
 
 
 def unpivot_ballots(lines: DataFrame) -> DataFrame:
     """One tally per line and ballot. A total is the first of its columns that holds an integer."""
-    totals = ", ".join(
-        f"aggregate(b.{total}, bigint(NULL), (found, col_pos) -> coalesce(found, {count_at('col_pos')})) AS {total}"
-        for total in TOTALS
-    )
-    entries = f"transform(b.party_votes, c -> (c.party, {count_at('c.col_pos')} AS votes))"
-    tally = f"(b.ballot, {totals}, filter({entries}, entry -> entry.votes > 0) AS party_votes)"
-    return lines.selectExpr("* EXCEPT (ballots, cells)", f"inline(transform(ballots, b -> {tally}))")
-
-
-def merge_lines(line_tallies: DataFrame, keys: tuple[str, ...] = TALLY_KEY) -> DataFrame:
-    """One tally per ``keys``: votes add up per party, while name and totals are the first line's.
-
-    Votes are summed per party before a zone's list is gathered, so the list holds one entry per
-    party however often the zone is repeated.
-    """
-    line = f"struct(file_id, line_no, zone_name, {', '.join(TOTALS)})"
-    entries = line_tallies.selectExpr(*keys, f"{line} AS line", "posexplode_outer(party_votes) AS (place, entry)")
-    per_party = entries.groupBy(*keys, F.expr("entry.party AS party")).agg(
-        F.expr("sum(entry.votes) AS votes"), F.expr("min(if(place > 0, NULL, line)) AS line")
-    )
-    merged = per_party.groupBy(*keys).agg(
-        F.expr("min(line) AS line"), F.expr("collect_list(if(votes > 0, (party, votes), NULL)) AS party_votes")
-    )
-    return merged.selectExpr(*keys, *(f"line.{name}" for name in ("zone_name", *TOTALS)), "party_votes")
+    first_count = f"bigint(NULL), (found, col_pos) -> coalesce(found, {count_sql('col_pos')})"
+    entries = f"transform(party_votes, c -> (c.party, {count_sql('c.col_pos')} AS votes))"
+    values = {
+        **{total: F.expr(f"aggregate({total}, {first_count})") for total in TOTALS},
+        "party_votes": F.expr(f"filter({entries}, entry -> entry.votes > 0)"),
+    }
+    return lines.selectExpr("* EXCEPT (ballots)", "inline_outer(ballots)").withColumns(values).drop("cells")
 
 
 def yearly_line_tallies(files: DataFrame, aliases: AliasRules) -> DataFrame:
@@ -119,26 +109,45 @@ def yearly_line_tallies(files: DataFrame, aliases: AliasRules) -> DataFrame:
         .transform(with_ballot_columns, YEARLY_ROLES, aliases)
         .transform(zone_lines)
         .transform(unpivot_ballots)
+        .selectExpr("file_id", "line_no", *TALLY_KEY, "zone_name", *TOTALS, "party_votes")
     )
 
 
-def long_facts(tallies: DataFrame, *zone_key: str) -> DataFrame:
-    """One row per tally and party, with the tally's totals and the party's share."""
-    facts = unpivot_votes(tallies).withColumn("share", share_percent("votes", "valid"))
-    return facts.selectExpr(*zone_key, "zone_name", "ballot", "party", "votes", *TOTALS, "share")
+def first_line_totals(lines: DataFrame) -> DataFrame:
+    """Name and totals of every zone and ballot with votes. Of repeated lines the first one counts."""
+    first = f"min_by(struct(zone_name, {', '.join(TOTALS)}), (file_id, line_no)) AS first_line"
+    zones = lines.groupBy(*TALLY_KEY).agg(F.expr(first), F.expr("bool_or(size(party_votes) > 0) AS has_votes"))
+    return zones.where("has_votes").selectExpr(*TALLY_KEY, "first_line.*")
+
+
+def merge_parties(votes: DataFrame) -> DataFrame:
+    """Add up the long rows that agree in zone, ballot and party, such as those of parties that share an alias."""
+    return votes.groupBy(*TALLY_KEY, "party").agg(F.sum("votes").alias("votes"))
+
+
+def as_facts(rows: DataFrame, *zone_key: str) -> DataFrame:
+    """Long rows of votes and totals in their fixed order of columns, with each party's share."""
+    with_share = rows.withColumn("share", share_percent("votes", "valid"))
+    return with_share.selectExpr(*zone_key, "zone_name", "ballot", "party", "votes", *TOTALS, "share")
 
 
 def harmonize_results(files: DataFrame, aliases: AliasRules) -> DataFrame:
     """Yearly sheets as one row per period, source zone, ballot and party."""
-    return long_facts(merge_lines(yearly_line_tallies(files, aliases)), "period", "source_id")
+    lines = materialize(yearly_line_tallies(files, aliases))
+    rows = merge_parties(unpivot_votes(lines)).join(first_line_totals(lines), list(TALLY_KEY))
+    return as_facts(rows, "period", "source_id")
 
 
-def harmonize_official(files: DataFrame, aliases: AliasRules, numbering: Numbering = NUMBERING) -> DataFrame:
+def harmonize_official(files: DataFrame, aliases: AliasRules) -> DataFrame:
     """Official sheets as one row per party cell with votes. Nothing is merged or renamed."""
-    sheets = with_ballot_columns(name_official_columns(scan_official_sheets(files)), OFFICIAL_ROLES, aliases)
-    lines = (
-        scan_body(sheets)
-        .where(f"{count_at(1)} < {numbering.first_subtotal}")
-        .selectExpr("*", f"first_target_id + {count_at(1)} - 1 AS target_id", f"{cell_sql('cells', 3)} AS zone_name")
+    return (
+        files.transform(scan_official_sheets)
+        .transform(name_official_columns)
+        .transform(with_ballot_columns, OFFICIAL_ROLES, aliases)
+        .transform(scan_typed_body)
+        .selectExpr("*", "number AS zone_no", "first_target_id + number - 1 AS target_id", f"{cell_sql(3)} AS zone_name")
+        .transform(filter_leaf_zones)
+        .transform(unpivot_ballots)
+        .transform(unpivot_votes)
+        .transform(as_facts, "period", "target_id")
     )
-    return long_facts(unpivot_ballots(lines), "period", "target_id")

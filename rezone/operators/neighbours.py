@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rezone.functions.vectors import as_matrix, squared_distances
-from rezone.operators.blocks import Side, cogroup_in_blocks
+from rezone.operators.blocks import Side, divide_into_blocks
 from rezone.runtime import materialize
 
 # The pivots are broadcast, so their number has a ceiling. Cells that outgrow a block are split.
@@ -66,7 +66,8 @@ def _search_cells(searchers: DataFrame, members: DataFrame, count: int, block_si
         return pa.table({**ids, "distance": distance})
 
     sides = Side(searchers, "searcher_id", block_size), Side(members, "target_id", block_size)
-    return cogroup_in_blocks(*sides, "cell", search, _FOUND)
+    blocks = divide_into_blocks(*sides, "cell")
+    return blocks.apply(search, _FOUND, ["searcher_id", "profile"], ["target_id", "profile"])
 
 
 def _nearest(found: DataFrame, key: str, count: int) -> DataFrame:

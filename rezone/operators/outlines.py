@@ -7,13 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rezone.functions.geometry import cell_range_sql, edges_sql, length_sql, turn_sql, typical_edge_sql
-from rezone.functions.projection import METRES, geometry_in_metres, path_in_metres_sql
+from rezone.functions.geometry import cell_range_sql, polygon_area_sql
+from rezone.functions.projection import METRES, reproject, with_metres
 
+# The edges of a ring, counted from 1.
+_EDGES = """transform(
+    slice(ring, 2, size(ring)),
+    (spot, i) -> (i + 1 AS edge_no, ring[i][0] AS x1, ring[i][1] AS y1, spot[0] AS x2, spot[1] AS y2))"""
 
-def reproject(zones: DataFrame) -> DataFrame:
-    """Bring the ``geometry`` of every row into metres, keeping all other columns."""
-    return zones.withColumns({"geometry": geometry_in_metres(), "srid": F.lit(METRES)})
+# The root mean square of their lengths.
+_TYPICAL_EDGE = f"""sqrt(
+    aggregate({_EDGES}, 0D, (total, e) -> total + pow(e.x2 - e.x1, 2) + pow(e.y2 - e.y1, 2)) / size(ring))"""
+
+# Whether the edges a and b each have their ends strictly on opposite sides of the other's line.
+_EDGES_CROSS = """
+        sign((a.x2 - a.x1) * (b.y1 - a.y1) - (a.y2 - a.y1) * (b.x1 - a.x1))
+      * sign((a.x2 - a.x1) * (b.y2 - a.y1) - (a.y2 - a.y1) * (b.x2 - a.x1)) < 0
+    AND sign((b.x2 - b.x1) * (a.y1 - b.y1) - (b.y2 - b.y1) * (a.x1 - b.x1))
+      * sign((b.x2 - b.x1) * (a.y2 - b.y1) - (b.y2 - b.y1) * (a.x2 - b.x1)) < 0"""
 
 
 def _explode_numbered(df: DataFrame, whole: str, number: str, part: str) -> DataFrame:
@@ -21,7 +32,7 @@ def _explode_numbered(df: DataFrame, whole: str, number: str, part: str) -> Data
     return (
         df.selectExpr(f"* EXCEPT ({whole})", f"posexplode_outer({whole}) AS ({number}, {part})")
         .where(f"{number} IS NOT NULL")
-        .withColumn(number, F.expr(f"{number} + 1"))
+        .withColumn(number, F.col(number) + 1)
     )
 
 
@@ -36,29 +47,29 @@ def explode_rings(zones: DataFrame) -> DataFrame:
 
 
 def explode_vertices(zones: DataFrame) -> DataFrame:
-    """Replace ``geometry`` by one row per ``vertex``, numbered within its ring."""
-    return _explode_numbered(explode_rings(zones), "ring", "vertex_no", "vertex")
+    """Replace ``geometry`` by one row per vertex, with ``x``, ``y`` and its ``vertex_no`` in the ring."""
+    vertices = _explode_numbered(explode_rings(zones), "ring", "vertex_no", "vertex")
+    return vertices.selectExpr("* EXCEPT (vertex)", "vertex[0] AS x", "vertex[1] AS y")
 
 
 def explode_edges(rings: DataFrame) -> DataFrame:
-    """Replace ``ring`` by one row per edge that has a length."""
-    return rings.selectExpr("* EXCEPT (ring)", f"inline({edges_sql('ring')})").where("x1 != x2 OR y1 != y2")
+    """Replace ``ring`` by one row per edge that has a length, from ``x1``, ``y1`` to ``x2``, ``y2``."""
+    return rings.selectExpr("* EXCEPT (ring)", f"inline({_EDGES})").where("x1 != x2 OR y1 != y2")
 
 
 def edges_by_cell(edges: DataFrame, size: str | float, reach: float = 0) -> DataFrame:
     """Repeat each edge for every ``cell_x``, ``cell_y`` that its bounds, widened by ``reach``, touch."""
-    for axis in "xy":
-        ends = f"{axis}1, {axis}2"
-        cells = cell_range_sql(f"least({ends}) - {reach}", f"greatest({ends}) + {reach}", size)
-        edges = edges.selectExpr("*", f"explode({cells}) AS cell_{axis}")
-    return edges
-
-
-def edges_cross_sql(a: str, b: str) -> str:
-    """SQL for whether each of two edges has its ends strictly on opposite sides of the other."""
-    return " AND ".join(
-        f"sign({turn_sql(line, f'{edge}.x1', f'{edge}.y1')}) * sign({turn_sql(line, f'{edge}.x2', f'{edge}.y2')}) < 0"
-        for line, edge in ((a, b), (b, a))
+    columns = cell_range_sql(f"least(x1, x2) - {reach}", f"greatest(x1, x2) + {reach}", size)
+    rows = cell_range_sql(f"least(y1, y2) - {reach}", f"greatest(y1, y2) + {reach}", size)
+    return edges.selectExpr("*", f"explode({columns}) AS cell_x").selectExpr("*", f"explode({rows}) AS cell_y")
+
+
+def find_slivers(zones: DataFrame, min_area: float) -> DataFrame:
+    """The polygons below ``min_area`` square metres, with ``polygon_no``, ``area`` and ``only_polygon``."""
+    return (
+        explode_polygons(reproject(zones.selectExpr("*", "size(geometry) = 1 AS only_polygon")))
+        .selectExpr("* EXCEPT (rings)", f"{polygon_area_sql('rings')} AS area")
+        .where(F.col("area") < min_area)
     )
 
 
@@ -69,15 +80,15 @@ def self_crossings(zones: DataFrame, keys: Sequence[str]) -> DataFrame:
     are long.
     """
     ring_key = [*keys, "polygon_no", "ring_no"]
-    rings = explode_rings(zones.select(*keys, "geometry"))
-    rings = rings.selectExpr("*", f"{typical_edge_sql('ring')} AS cell_size")
+    rings = explode_rings(zones.select(*keys, "geometry")).selectExpr("*", f"{_TYPICAL_EDGE} AS cell_size")
     edges = edges_by_cell(explode_edges(rings), "cell_size")
+    # Spark's size estimate ignores the explosion into edges, so it must not choose a broadcast.
     return (
         edges.alias("a")
         .join(edges.alias("b").hint("merge"), [*ring_key, "cell_x", "cell_y"])
-        .where(f"a.edge_no < b.edge_no AND {edges_cross_sql('a', 'b')}")
+        .where(f"a.edge_no < b.edge_no AND {_EDGES_CROSS}")
         .groupBy(*ring_key)
-        .agg(F.expr("count(DISTINCT a.edge_no, b.edge_no) AS crossings"), F.expr("min(a.edge_no) AS first_edge"))
+        .agg(F.count_distinct("a.edge_no", "b.edge_no").alias("crossings"), F.min("a.edge_no").alias("first_edge"))
     )
 
 
@@ -87,14 +98,22 @@ def shared_borders(targets: DataFrame) -> DataFrame:
     Neighbours have the same vertices along their border, so this is a join on equal edges. Zones do
     not overlap, and so an edge belongs to at most two of them.
     """
-    edges = explode_edges(explode_rings(targets.select("target_id", "srid", "geometry")))
-    edges = edges.selectExpr("target_id", "srid", "sort_array(array(array(x1, y1), array(x2, y2))) AS ends").distinct()
-    length = f"if(srid = {METRES}, {length_sql('ends')}, {length_sql('ends_in_metres')})"
+    edges = explode_edges(explode_rings(targets.select("target_id", "srid", "geometry"))).selectExpr(
+        "target_id",
+        "srid",
+        "least(x1, x2) AS from_x",
+        "if((x1, y1) < (x2, y2), y1, y2) AS from_y",
+        "greatest(x1, x2) AS to_x",
+        "if((x1, y1) < (x2, y2), y2, y1) AS to_y",
+    )
+    others = edges.withColumnRenamed("target_id", "neighbour_id").hint("merge")
+    length = f"if(srid = {METRES}, hypot(to_x - from_x, to_y - from_y), hypot(x2 - x1, y2 - y1))"
     return (
-        edges.join(edges.withColumnRenamed("target_id", "neighbour_id"), ["srid", "ends"])
+        edges.join(others, ["srid", "from_x", "from_y", "to_x", "to_y"])
         .where("target_id < neighbour_id")
-        .selectExpr("*", f"{path_in_metres_sql('ends')} AS ends_in_metres")
-        .selectExpr("target_id", "neighbour_id", f"{length} AS length")
+        .distinct()
+        .transform(with_metres, ("from_x", "from_y"), ("x1", "y1"))
+        .transform(with_metres, ("to_x", "to_y"), ("x2", "y2"))
         .groupBy("target_id", "neighbour_id")
-        .agg(F.expr("count(*) AS edges"), F.expr("sum(length) AS border_length"))
+        .agg(F.count("*").alias("edges"), F.sum(F.expr(length)).alias("border_length"))
     )

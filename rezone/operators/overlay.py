@@ -13,50 +13,55 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rezone.functions.geometry import bounds_sql, cell_range_sql
-from rezone.functions.projection import METRES, box_in_degrees_sql
-from rezone.operators.blocks import Side, cogroup_in_blocks
-from rezone.operators.outlines import explode_polygons
-from rezone.operators.ray_casting import PointBlock, polygon_edges
+from rezone.functions.edges import polygon_edges
+from rezone.functions.projection import bounds_in_degrees
+from rezone.operators.blocks import Blocks, Side, divide_into_blocks
+from rezone.operators.ray_casting import PointBlock
+from rezone.operators.tiles import bounded_polygons, spread_over_tiles, tile_sql, typical_extent
 
 # Old layers are numbered by their vintage; today's boundaries take numbers that no year has.
 TARGET_LAYER = -1
 WEST_LAYER = -2
 
-ZONES_PER_TILE_SIDE = 3
-MIN_TILE_DEGREES = 1e-4
+ZONES_PER_TILE_SIDE = 4
+MIN_TILE_DEGREES = 1e-3
+
+_ZONES = "array<struct<layer: int, zone_id: bigint, candidates: int>>"
 
 
 @dataclass(frozen=True)
 class TiledZones:
-    """Polygons spread over tiles of ``tile_size`` degrees, and the limits of one block of work."""
+    """The polygons of ascending ``layers`` on tiles of ``tile_size`` degrees, and the limits of a block."""
 
     polygons: DataFrame
+    layers: list[int]
     tile_size: float
-    points_per_block: int = 25_000
-    vertices_per_block: int = 1_000_000
+    points_per_block: int = 50_000
+    vertices_per_block: int = 200_000
+
+    def blocks_with(self, points: DataFrame) -> Blocks:
+        """Bring together points, which need a ``point_id``, ``lon`` and ``lat``, and nearby polygons."""
+        tile = tile_sql(f"floor(lon / {self.tile_size}D)", f"floor(lat / {self.tile_size}D)")
+        tiled = Side(points.selectExpr("*", f"{tile} AS tile"), "point_id", self.points_per_block)
 
-    def sides(self, points: DataFrame, keep: Sequence[str]) -> tuple[Side, Side]:
-        """The two inputs of a cogroup on ``tile``."""
-        tile = _tile_sql(f"floor(lon / {self.tile_size}D)", f"floor(lat / {self.tile_size}D)")
-        tiled = points.selectExpr(*dict.fromkeys(("point_id", "lon", "lat", *keep)), f"{tile} AS tile")
-        return (
-            Side(tiled, "point_id", self.points_per_block),
-            Side(self.polygons, "zone_id", self.vertices_per_block, weight="vertices"),
-        )
+        def divide(polygons: DataFrame) -> Blocks:
+            return divide_into_blocks(tiled, Side(polygons, "zone_id", self.vertices_per_block, "vertices"), "tile")
 
+        # Copies of a polygon change no answer, but removing them is only worth a shuffle if they crowd a tile.
+        blocks = divide(self.polygons)
+        return divide(self.polygons.distinct()) if blocks.right_is_split else blocks
 
-def _tile_sql(column: str, row: str) -> str:
-    return f"shiftleft({column}, 32) + {row}"
+    def zone_in(self, layer: int) -> Column:
+        """The zone that holds a located point in one layer; null if none does."""
+        return F.expr(f"zones[{self.layers.index(layer)}].zone_id" if layer in self.layers else "bigint(NULL)")
 
 
 def source_layers(sources: DataFrame) -> DataFrame:
-    """The numbered old zones, with one layer per vintage."""
-    numbered = sources.where("source_id IS NOT NULL")
-    return numbered.selectExpr("vintage AS layer", "source_id AS zone_id", "srid", "geometry")
+    """The old zones, with one layer per vintage."""
+    return sources.selectExpr("vintage AS layer", "source_id AS zone_id", "srid", "geometry")
 
 
 def target_layer(targets: DataFrame, layer: int = TARGET_LAYER) -> DataFrame:
@@ -64,108 +69,106 @@ def target_layer(targets: DataFrame, layer: int = TARGET_LAYER) -> DataFrame:
     return targets.selectExpr(f"{layer} AS layer", "target_id AS zone_id", "srid", "geometry")
 
 
-def typical_extent(polygons: DataFrame) -> float:
-    """The root mean square of the longer side of each ``box``; 0 without polygons.
-
-    On a grid of about this size the polygons touch a few cells each on average, whatever mix of
-    huge and tiny ones they are.
-    """
-    longer_side = "greatest(box.max_x - box.min_x, box.max_y - box.min_y)"
-    return polygons.selectExpr(f"coalesce(sqrt(avg(pow({longer_side}, 2))), 0)").first()[0]
-
-
-def tile_zones(layers: DataFrame, tile_size: float | None = None) -> TiledZones:
-    """Spread rows of ``layer``, ``zone_id``, ``srid`` and ``geometry`` over tiles.
+def tile_zones(layers: DataFrame) -> TiledZones:
+    """Spread rows of ``layer``, ``zone_id``, ``srid`` and ``geometry`` over tiles that suit their size.
 
-    Without a ``tile_size``, one pass over the polygons chooses it from their extent.
+    Zones without an id contain nothing, but their layer still counts.
     """
-    polygons = (
-        explode_polygons(layers)
-        .where("size(get(rings, 0)) > 1")
-        .selectExpr("*", f"{bounds_sql('rings[0]')} AS own_box")
-        .selectExpr("*", f"if(srid = {METRES}, {box_in_degrees_sql('own_box')}, NULL) AS corners")
-        .selectExpr("layer", "zone_id", "srid", "rings", f"if(corners IS NULL, own_box, {bounds_sql('corners')}) AS box")
+    polygons = bounds_in_degrees(bounded_polygons(layers))
+    extent, numbers = polygons.agg(typical_extent(), F.collect_set("layer")).first()
+    size = max(ZONES_PER_TILE_SIDE * extent, MIN_TILE_DEGREES)
+    return TiledZones(spread_over_tiles(polygons.where("zone_id IS NOT NULL"), size), sorted(numbers), size)
+
+
+def _find_zones(points: pa.Table, polygons: pa.Table, layers: list[int]) -> np.ndarray:
+    """For each point and layer, the lowest zone id that contains the point and how many ids do."""
+    slots = points.num_rows * len(layers)
+    lowest, candidates = np.full(slots, np.iinfo(np.int64).max), np.zeros(slots, np.int64)
+    if points.num_rows and polygons.num_rows:
+        polygons = polygons.sort_by([("layer", "ascending"), ("zone_id", "ascending")])
+        layer_of, id_of = np.searchsorted(layers, polygons["layer"].to_numpy()), polygons["zone_id"].to_numpy()
+        edges, highest = polygon_edges(polygons["rings"]), np.full(slots, np.iinfo(np.int64).min)
+        for polygon, point in PointBlock(points).contained(edges, polygons["srid"].to_numpy()):
+            slot, zone_id = layer_of[polygon] * points.num_rows + point, id_of[polygon]
+            np.minimum.at(lowest, slot, zone_id)
+            # Ids ascend from step to step, so a zone is new to a slot if it exceeds all counted there.
+            is_new = zone_id > highest[slot]
+            np.maximum.at(highest, slot, zone_id)
+            _count_distinct(candidates, slot[is_new], zone_id[is_new], highest)
+    return np.stack([lowest, candidates]).reshape(2, len(layers), points.num_rows).T
+
+
+def _count_distinct(counts: np.ndarray, slot: np.ndarray, zone_id: np.ndarray, highest: np.ndarray) -> None:
+    """Add each slot's number of distinct ids. Only those below its highest, which are rare, need a sort."""
+    counts[slot] += 1
+    below = zone_id < highest[slot]
+    if below.any():
+        np.add.at(counts, np.unique(np.stack([slot[below], zone_id[below]]), axis=1)[0], 1)
+
+
+def _add_up_alike(points: pa.Table, found: np.ndarray, by: list[str], sums: list[str]) -> tuple[pa.Table, np.ndarray]:
+    """Merge the points that agree in the ``by`` columns and in all their zones."""
+    packed = pa.py_buffer(found.tobytes())
+    signature = pa.Array.from_buffers(pa.binary(found[0].nbytes), len(found), [None, packed])
+    groups = (
+        points.append_column("signature", signature)
+        .append_column("row", [np.arange(len(found))])
+        .group_by(["signature", *by], use_threads=False)
+        .aggregate([("row", "min"), *((name, "sum") for name in sums)])
     )
-    size = tile_size or max(ZONES_PER_TILE_SIDE * typical_extent(polygons), MIN_TILE_DEGREES)
-    columns, rows = (cell_range_sql(f"box.min_{axis}", f"box.max_{axis}", size) for axis in "xy")
-    tiles = f"flatten(transform({columns}, x -> transform({rows}, y -> {_tile_sql('x', 'y')})))"
-    vertices = "aggregate(rings, 0, (total, ring) -> total + size(ring))"
-    return TiledZones(polygons.selectExpr("* EXCEPT (box)", f"{vertices} AS vertices", f"explode({tiles}) AS tile"), size)
-
-
-def _zones_of_points(points: pa.Table, polygons: pa.Table) -> pa.MapArray:
-    layers, layer_of = np.unique(polygons["layer"].to_numpy(), return_inverse=True)
-    lowest = np.zeros((len(layers), points.num_rows), np.int64)
-    candidates = np.zeros(lowest.shape, np.int32)
-    if lowest.size:
-        block, edges = PointBlock(points), polygon_edges(polygons["rings"])
-        ids, srids = polygons["zone_id"].to_numpy(), polygons["srid"].to_pylist()
-        # Going down the ids leaves the lowest in place, and brings the features of one zone together.
-        for polygon in np.argsort(ids)[::-1]:
-            inside = block.inside(edges[polygon], srids[polygon])
-            zone, count = lowest[layer_of[polygon]], candidates[layer_of[polygon]]
-            count[inside] += (count[inside] == 0) | (zone[inside] != ids[polygon])
-            zone[inside] = ids[polygon]
-    point, layer = np.nonzero(candidates.T)
-    hits = pa.StructArray.from_arrays([lowest[layer, point], candidates[layer, point]], ["zone_id", "candidates"])
-    offsets = np.searchsorted(point, np.arange(points.num_rows + 1)).astype(np.int32)
-    return pa.MapArray.from_arrays(offsets, pa.array(layers[layer], pa.int32()), hits)
-
-
-def join_points_in_zones(points: DataFrame, zones: TiledZones, keep: Sequence[str]) -> DataFrame:
-    """One row per point with its ``keep`` columns and ``zones``, a map from layer to what holds it.
-
-    An entry gives the lowest ``zone_id`` that contains the point, and the number of distinct ids
-    that do as ``candidates``. Layers that miss the point have no entry. Each polygon is tested in
-    its own coordinate system. ``points`` needs a unique ``point_id``, ``lon`` and ``lat``.
+    return groups.rename_columns({f"{name}_sum": name for name in sums}), found[groups["row_min"].to_numpy()]
+
+
+def _locate(blocks: Blocks, layers: list[int], keep: list[str], sums: list[str]) -> DataFrame:
+    def locate(points: pa.Table, polygons: pa.Table) -> pa.Table:
+        found = _find_zones(points, polygons, layers)
+        if sums and found.size:
+            points, found = _add_up_alike(points, found, keep, sums)
+        zone_id, candidates = found.reshape(-1, 2).T
+        entries = {
+            "layer": np.tile(np.array(layers, np.int32), len(found)),
+            "zone_id": pa.array(zone_id, mask=candidates == 0),
+            "candidates": candidates.astype(np.int32),
+        }
+        offsets = np.arange(len(found) + 1, dtype=np.int32) * len(layers)
+        zones = pa.ListArray.from_arrays(offsets, pa.record_batch(entries).to_struct_array())
+        return points.select([*keep, *sums]).append_column("zones", zones)
+
+    schema = f"{blocks.left.selectExpr(*keep, *sums).schema.toDDL()}, zones {_ZONES}"
+    return blocks.apply(locate, schema, ["lon", "lat", *keep, *sums], ["layer", "zone_id", "srid", "rings"])
+
+
+def join_points_in_zones(
+    points: DataFrame, zones: TiledZones, keep: Sequence[str] = (), sums: Sequence[str] = ()
+) -> DataFrame:
+    """One row per point, with its ``keep`` columns and ``zones``: a list with an entry for each layer.
+
+    An entry gives the ``layer``, the lowest ``zone_id`` that contains the point or else null, and
+    the number of distinct ids that do as ``candidates``.
+
+    Columns that the caller only wants to add up are passed as ``sums``. Neighbouring points that
+    agree in everything else then come back as one row, which shrinks the result many times over.
     """
-    carried = list(dict.fromkeys(("point_id", *keep)))
-
-    def locate(block: pa.Table, polygons: pa.Table) -> pa.Table:
-        return block.select(carried).append_column("zones", _zones_of_points(block, polygons))
-
-    def merge(partial: DataFrame) -> DataFrame:
-        hit = "(least(a.zone_id, b.zone_id) AS zone_id, nvl(a.candidates, 0) + nvl(b.candidates, 0) AS candidates)"
-        combined = f"(so_far, part) -> map_zip_with(so_far, part, (layer, a, b) -> {hit})"
-        parts = partial.groupBy(*carried).agg(F.expr("collect_list(zones) AS parts"))
-        return parts.selectExpr(*carried, f"aggregate(slice(parts, 2, size(parts)), parts[0], {combined}) AS zones")
-
-    schema = f"{points.select(*carried).schema.toDDL()}, zones map<int, struct<zone_id: bigint, candidates: int>>"
-    located = cogroup_in_blocks(*zones.sides(points, keep), "tile", locate, schema, merge)
-    return located.select(*keep, "zones")
-
-
-def zone_in_sql(layer: str | int) -> str:
-    """SQL for the zone that holds a located point in one layer; null if none does."""
-    return f"try_element_at(zones, {layer}).zone_id"
+    blocks, keep, sums = zones.blocks_with(points), list(keep), list(sums)
+    if not blocks.right_is_split:
+        return _locate(blocks, zones.layers, keep, sums)
+
+    # Where a tile's polygons were divided, each of its points has an answer from every part.
+    point = list(dict.fromkeys(["point_id", *keep, *sums]))
+    entries = ", ".join(
+        f"({layer} AS layer, min(zones[{i}].zone_id) AS zone_id, int(sum(zones[{i}].candidates)) AS candidates)"
+        for i, layer in enumerate(zones.layers)
+    )
+    parts = _locate(blocks.where("is_partial"), zones.layers, point, [])
+    merged = parts.groupBy(*point).agg(F.expr(f"array({entries}) AS zones")).select(*keep, *sums, "zones")
+    return _locate(blocks.where("NOT is_partial"), zones.layers, keep, sums).union(merged)
 
 
-def with_target(points: DataFrame, targets: TiledZones, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of every point and its ``target_id``, null outside today's zones."""
-    return join_points_in_zones(points, targets, keep).selectExpr(*keep, f"{zone_in_sql(TARGET_LAYER)} AS target_id")
+def with_target(points: DataFrame, zones: TiledZones, keep: Sequence[str] = (), sums: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`join_points_in_zones`, adding the ``target_id``, which is null outside today's zones."""
+    return join_points_in_zones(points, zones, keep, sums).withColumn("target_id", zones.zone_in(TARGET_LAYER))
 
 
 def explode_vintages(located: DataFrame) -> DataFrame:
-    """One row per located point and ``vintage`` that holds it, with ``source_id`` and ``candidates``."""
-    hits = located.selectExpr("*", "explode(zones) AS (vintage, hit)").where("vintage >= 0")
-    return hits.selectExpr("* EXCEPT (hit)", "hit.zone_id AS source_id", "hit.candidates")
-
-
-def border_distances(points: DataFrame, zones: TiledZones, keep: Sequence[str]) -> DataFrame:
-    """One row per point and zone that contains it, with the ``distance`` to that zone's border in metres."""
-
-    def measure(points_in_block: pa.Table, polygons: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if points_in_block.num_rows and polygons.num_rows:
-            block = PointBlock(points_in_block)
-            ids, srids = polygons["zone_id"].to_numpy(), polygons["srid"].to_pylist()
-            for zone_id, srid, edges in zip(ids, srids, polygon_edges(polygons["rings"])):
-                inside = block.inside(edges, srid)
-                if len(inside):
-                    found.append((inside, np.full(len(inside), zone_id), block.distances(inside, edges, srid)))
-        rows, zone_ids, distances = map(np.concatenate, zip(*found))
-        contained = points_in_block.select(keep).take(rows)
-        return contained.append_column("zone_id", [zone_ids]).append_column("distance", [distances])
-
-    schema = f"{points.select(*keep).schema.toDDL()}, zone_id bigint, distance double"
-    return cogroup_in_blocks(*zones.sides(points, keep), "tile", measure, schema)
+    """One row per located point and ``vintage``, with ``source_id``, perhaps null, and ``candidates``."""
+    return located.selectExpr("*", "inline(zones) AS (vintage, source_id, candidates)").where("vintage >= 0")

@@ -1,12 +1,12 @@
-"""Validate census points, convert them to metres and relate them to grids and borders."""
+"""Validate census points, sample them and relate them to grids and borders."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rezone.functions.projection import conformal_angles_sql, metres_sql
-from rezone.operators.outlines import edges_by_cell, explode_edges, explode_rings, reproject
+from rezone.functions.projection import reproject, with_metres
+from rezone.operators.outlines import edges_by_cell, explode_edges, explode_rings
 
 # Positions outside this window are data errors, such as zeros or swapped coordinates.
 IN_RANGE = "lon BETWEEN -20 AND 40 AND lat BETWEEN 5 AND 80"
@@ -28,17 +28,9 @@ def filter_usable(points: DataFrame) -> DataFrame:
     return points.where(f"{IN_RANGE} AND population > 0")
 
 
-def sample_points(points: DataFrame, one_in: int, seed: int = 0) -> DataFrame:
-    """A random sample of about one point in ``one_in``, the same however the table is partitioned."""
-    return points.where(f"pmod(xxhash64(point_id, {seed}), {one_in}) = 0")
-
-
-def with_metres(points: DataFrame) -> DataFrame:
-    """Add ``x`` and ``y``, the position of ``lon`` and ``lat`` in metres."""
-    xi, eta = conformal_angles_sql("lon", "lat")
-    x, y = metres_sql("xi", "eta")
-    angles = points.selectExpr("*", f"{xi} AS xi", f"{eta} AS eta")
-    return angles.selectExpr("* EXCEPT (xi, eta)", f"{x} AS x", f"{y} AS y")
+def sample_points(points: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
+    """A random sample of about a ``fraction`` of the points, the same however the table is partitioned."""
+    return points.where(F.xxhash64("point_id", F.lit(seed)) / 2.0**64 + 0.5 < fraction)
 
 
 def with_grid_cell(points: DataFrame, size: int) -> DataFrame:
@@ -52,7 +44,7 @@ def nearest_target(points: DataFrame, targets: DataFrame, reach: int) -> DataFra
     Each point meets only the edges that come within reach of its grid cell. On a tie the lowest id
     wins. The points must be distinct, as they are with their ``point_id``.
     """
-    kept = [name for name in points.columns if name not in ("lon", "lat")]
+    point = [name for name in points.columns if name not in ("lon", "lat")]
     edges = explode_edges(explode_rings(reproject(targets.select("target_id", "srid", "geometry"))))
     nearby = edges_by_cell(edges, reach, reach + DISTANCE_TIE).hint("merge")
     along = "((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)) / (pow(x2 - x1, 2) + pow(y2 - y1, 2))"
@@ -60,11 +52,12 @@ def nearest_target(points: DataFrame, targets: DataFrame, reach: int) -> DataFra
         with_grid_cell(points, reach)
         .join(nearby, ["cell_x", "cell_y"], "left")
         .selectExpr("*", f"least(greatest({along}, 0), 1) AS along")
-        .groupBy(*kept, "target_id")
+        .groupBy(*point, "target_id")
         .agg(F.expr("min(hypot(x - x1 - along * (x2 - x1), y - y1 - along * (y2 - y1))) AS distance"))
-        .withColumn("least", F.min("distance").over(Window.partitionBy(*kept)))
+        .withColumn("shortest", F.min("distance").over(Window.partitionBy(*point)))
     )
-    nearest = f"FILTER (WHERE least <= {reach} AND distance <= least + {DISTANCE_TIE})"
-    return distances.groupBy(*kept).agg(
-        F.expr(f"min(target_id) {nearest} AS target_id"), F.expr(f"min(distance) {nearest} AS distance")
+    is_nearest = f"shortest <= {reach} AND distance <= shortest + {DISTANCE_TIE}"
+    return distances.groupBy(*point).agg(
+        F.expr(f"min(target_id) FILTER (WHERE {is_nearest}) AS target_id"),
+        F.expr(f"min(distance) FILTER (WHERE {is_nearest}) AS distance"),
     )

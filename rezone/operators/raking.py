@@ -2,45 +2,75 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rezone.operators.groups import with_group_sums
 from rezone.runtime import materialize
 
 PARTY_KEY = ["period", "party"]
+ZONE_KEY = ["period", "target_id"]
 
-# The factors, one per period and party, are broadcast up to this many rows and joined beyond it.
-MAX_BROADCAST_FACTORS = 100_000
+# Up to this many goals, their scaling factors travel in the plan. Beyond it they are joined.
+MAX_LISTED_GOALS = 100_000
 
-# The plan grows with every sweep, so it is cut after this many.
-SWEEPS_PER_CHECKPOINT = 4
 
-_PER_ZONE = "OVER (PARTITION BY period, target_id)"
+def _rake_with_listed_factors(votes: DataFrame, goals: pa.Table, sweeps: int) -> DataFrame:
+    """The zone step follows from the party factors, so only these pass from sweep to sweep.
+
+    The votes are shuffled once, by zone. Each sweep reads them and adds up one number per goal.
+    """
+    numbers = votes.sparkSession.createDataFrame(goals.append_column("goal_no", [np.arange(len(goals), dtype="int32")]))
+    zones = materialize(
+        votes.join(F.broadcast(numbers), PARTY_KEY)
+        .groupBy(*ZONE_KEY)
+        .agg(F.sum("votes").alias("zone_goal"), F.expr("collect_list((goal_no, party, votes)) AS cells"))
+    )
+
+    def scaled(factors: np.ndarray) -> DataFrame:
+        factor = f"CAST(split('{' '.join(map(str, factors))}', ' ') AS array<double>)"
+        zone_sum = f"aggregate(cells, 0D, (total, cell) -> total + cell.votes * {factor}[cell.goal_no])"
+        return (
+            zones.selectExpr("*", f"zone_goal / {zone_sum} AS zone_factor")
+            .selectExpr("*", "inline(cells)")
+            .selectExpr("*", f"votes * {factor}[goal_no] * zone_factor AS raked_votes")
+        )
+
+    def corrections(cells: DataFrame) -> np.ndarray:
+        sums = cells.groupBy("goal_no").agg(F.sum("raked_votes").alias("reached")).toArrow()
+        return goals["goal"].to_numpy() / sums.sort_by("goal_no")["reached"].to_numpy()
+
+    factors = corrections(zones.selectExpr("inline(cells)").withColumnRenamed("votes", "raked_votes"))
+    for _ in range(sweeps - 1):
+        factors = factors * corrections(scaled(factors))
+    return scaled(factors)
+
+
+def _rake_with_joins(votes: DataFrame, goals: DataFrame, sweeps: int) -> DataFrame:
+    per_zone = f"OVER (PARTITION BY {', '.join(ZONE_KEY)})"
+    cells = votes.join(goals, PARTY_KEY).selectExpr("*", "double(votes) AS raked_votes")
+    for _ in range(sweeps):
+        cells = materialize(
+            with_group_sums(cells, PARTY_KEY, reached="raked_votes")
+            .selectExpr("* EXCEPT (raked_votes, reached)", "raked_votes * goal / reached AS scaled")
+            .selectExpr("* EXCEPT (scaled)", f"scaled * sum(votes) {per_zone} / sum(scaled) {per_zone} AS raked_votes")
+        )
+    return cells
 
 
-def rake(votes: DataFrame, goals: DataFrame, sweeps: int) -> DataFrame:
+def rake(votes: DataFrame, goals: DataFrame, sweeps: int, max_listed: int = MAX_LISTED_GOALS) -> DataFrame:
     """Add ``raked_votes`` to the positive ``votes`` per period, target and party.
 
-    A sweep scales every party to its ``goal`` and then every zone back to its starting sum. The zone
-    step follows from the party factors, so these are all that passes from sweep to sweep. The votes
-    are shuffled once, by zone, and stay in place. ``votes`` is read again at the end, so it should
-    be materialized.
+    A sweep scales every party to its ``goal`` and then every zone back to its starting sum. ``goals``
+    has a row for each period and party that has votes.
     """
-    cells = votes.selectExpr("*", f"sum(votes) {_PER_ZONE} AS zone_goal").persist()
-    try:
-        starts = cells.groupBy(*PARTY_KEY).agg(F.expr("sum(votes) AS start"))
-        factors = materialize(goals.join(starts, PARTY_KEY).selectExpr(*PARTY_KEY, "goal", "goal / start AS factor"))
-        few_factors = factors.count() <= MAX_BROADCAST_FACTORS
-
-        def scaled(by: DataFrame) -> DataFrame:
-            raked = f"votes * factor * zone_goal / sum(votes * factor) {_PER_ZONE} AS raked_votes"
-            return cells.join(F.broadcast(by) if few_factors else by, PARTY_KEY).selectExpr("*", raked)
-
-        corrected = F.expr("max(goal) AS goal"), F.expr("max(factor) * max(goal) / sum(raked_votes) AS factor")
-        for sweep in range(2, sweeps + 1):
-            factors = scaled(factors).groupBy(*PARTY_KEY).agg(*corrected)
-            if sweep % SWEEPS_PER_CHECKPOINT == 0 or sweep == sweeps:
-                factors = materialize(factors)
-        return scaled(factors).select(*votes.columns, "raked_votes")
-    finally:
-        cells.unpersist()
+    if sweeps < 1:
+        raise ValueError("Raking takes at least one sweep.")
+    listed = goals.limit(max_listed + 1).toArrow()
+    if 0 < len(listed) <= max_listed:
+        raked = _rake_with_listed_factors(votes, listed, sweeps)
+    else:
+        raked = _rake_with_joins(votes, goals, sweeps if len(listed) else 0)
+    return raked.selectExpr(*ZONE_KEY, "party", "votes", "raked_votes")

@@ -1,96 +1,67 @@
-"""The point-in-polygon test for one block of an overlay, on NumPy arrays."""
+"""The point-in-polygon test for one block of an overlay."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-from rezone.functions.projection import METRES, to_metres
-
-# Long rings are searched in runs of this many edges, each skipped where its bounds are too far away.
-_EDGES_PER_RUN = 32
 
-
-def polygon_edges(polygons: pa.ChunkedArray) -> list[np.ndarray]:
-    """For each polygon, the edges of all its rings as rows of x1, y1, x2, y2."""
-    polygons = polygons.combine_chunks()
-    rings = pc.list_flatten(polygons)
-    vertices = pc.list_flatten(rings)
-    spots = np.column_stack([pc.list_element(vertices, axis).to_numpy() for axis in (0, 1)])
-    ring_of = pc.list_parent_indices(rings).to_numpy()
-    starts = np.flatnonzero(ring_of[:-1] == ring_of[1:])
-    polygon_of = pc.list_parent_indices(polygons).to_numpy()[ring_of[starts]]
-    edges = np.hstack([spots[starts], spots[starts + 1]])
-    return np.split(edges, np.searchsorted(polygon_of, np.arange(1, len(polygons))))
+from rezone.functions.edges import Edges, expand_ranges
+from rezone.functions.projection import DEGREES, METRES, to_metres
 
 
 class PointBlock:
-    """The points of a block, sorted from south to north in whichever system a polygon asks for."""
+    """The points of a block, converted and sorted once for each system that a polygon asks for."""
 
     def __init__(self, points: pa.Table):
-        self._degrees = points["lon"].to_numpy(), points["lat"].to_numpy()
-        self._metres = None
-        self._sorted = {}
+        self._coordinates = {DEGREES: (points["lon"].to_numpy(), points["lat"].to_numpy())}
+        self._northwards: dict[int, np.ndarray] = {}
 
     def coordinates(self, srid: int) -> tuple[np.ndarray, np.ndarray]:
         """The x and y of all points, in their original order."""
-        if srid != METRES:
-            return self._degrees
-        if self._metres is None:
-            self._metres = to_metres(*self._degrees)
-        return self._metres
+        if srid == METRES and srid not in self._coordinates:
+            self._coordinates[srid] = to_metres(*self._coordinates[DEGREES])
+        return self._coordinates[srid]
 
-    def inside(self, edges: np.ndarray, srid: int) -> np.ndarray:
-        """The row numbers of the points from which a ray to the east crosses an odd number of edges.
+    def contained(self, edges: Edges, srids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pair each polygon with the row numbers of its points, in bounded steps and in polygon order.
 
-        An edge includes its lower end but not its upper one, and a point on it does not cross it.
-        A point on a shared border thus belongs to exactly one side: the east, or else the north.
+        ``srids`` gives the system of each polygon, in which its edges count as straight.
         """
-        if srid not in self._sorted:
+        for first, stop in pairwise([0, *np.flatnonzero(np.diff(srids)) + 1, len(srids)]):
+            srid = int(srids[first])
             x, y = self.coordinates(srid)
-            order = np.argsort(y)
-            self._sorted[srid] = order, x[order], y[order]
-        order, x, y = self._sorted[srid]
-
-        x1, y1, x2, y2 = np.where(edges[:, 1:2] <= edges[:, 3:4], edges, edges[:, [2, 3, 0, 1]]).T
-        low, high = np.searchsorted(y, (y1.min(), y2.max()))
-        band = x[low:high]
-        near = low + np.flatnonzero((band >= edges[:, 0].min()) & (band <= edges[:, 0].max()))
-        x, y = x[near], y[near]
-
-        # Each edge is paired only with the run of points that lie at its own latitudes.
-        first = np.searchsorted(y, y1)
-        counts = np.searchsorted(y, y2) - first
-        edge = np.repeat(np.arange(len(edges)), counts)
-        point = np.arange(len(edge)) + (first - np.cumsum(counts) + counts)[edge]
-        crosses = (x2 - x1)[edge] * (y[point] - y1[edge]) > (y2 - y1)[edge] * (x[point] - x1[edge])
-        return order[near[np.bincount(point[crosses], minlength=len(near)) % 2 == 1]]
-
-    def distances(self, rows: np.ndarray, edges: np.ndarray, srid: int) -> np.ndarray:
-        """The distance in metres from each of the given points to the nearest edge."""
-        x, y = (values[rows] for values in self.coordinates(METRES))
-        if srid != METRES:
-            edges = np.column_stack(to_metres(*edges.reshape(-1, 2).T)).reshape(-1, 4)
-        runs = np.split(edges, range(_EDGES_PER_RUN, len(edges), _EDGES_PER_RUN))
-        best = np.full(len(rows), np.inf)
-        for run in runs:
-            np.minimum(best, (x - run[0, 0]) ** 2 + (y - run[0, 1]) ** 2, out=best)
-        for run in runs:
-            gap_x = x - np.clip(x, run[:, 0::2].min(), run[:, 0::2].max())
-            gap_y = y - np.clip(y, run[:, 1::2].min(), run[:, 1::2].max())
-            near = np.flatnonzero(gap_x**2 + gap_y**2 < best)
-            best[near] = np.minimum(best[near], _squared_distances(x[near], y[near], run).min(axis=0))
-        return np.sqrt(best)
-
-
-def _squared_distances(x: np.ndarray, y: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    x1, y1, x2, y2 = edges.T[:, :, None]
-    dx, dy, to_x, to_y = x2 - x1, y2 - y1, x - x1, y - y1
-    along = np.clip((to_x * dx + to_y * dy) / np.maximum(dx * dx + dy * dy, np.finfo(float).tiny), 0, 1)
-    return (to_x - along * dx) ** 2 + (to_y - along * dy) ** 2
-
-
-def distances_to_segment(spots: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The distance of each [x, y] row from the segment between two positions."""
-    return np.sqrt(_squared_distances(*spots.T, np.concatenate([start, end])[None])[0])
+            if srid not in self._northwards:
+                self._northwards[srid] = np.argsort(y)
+            order = self._northwards[srid]
+            x, y = x[order], y[order]
+
+            west, south, east, north = edges.of_polygons(first, stop - 1).bounds()
+            for box, point in expand_ranges(np.searchsorted(y, south), np.searchsorted(y, north)):
+                in_band = x[point]
+                in_box = np.flatnonzero((in_band >= west[box]) & (in_band < east[box]))
+                if len(in_box):
+                    polygon, point = first + box[in_box], point[in_box]
+                    inside = _crosses_oddly(edges.of_polygons(polygon[0], polygon[-1]), polygon, point, x, y)
+                    yield polygon[inside], order[point[inside]]
+
+
+def _crosses_oddly(edges: Edges, polygon: np.ndarray, point: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For sorted pairs of polygon and point, whether a ray to the east crosses an odd number of edges.
+
+    ``y`` ascends, so each edge meets only the run of pairs that lie at its own latitudes. An edge
+    includes its lower end but not its upper one, and a point on it does not cross it. A point on a
+    shared border thus belongs to exactly one side: the east, or else the north.
+    """
+    own, _, x1, y1, x2, y2 = edges.reversed_where(edges.y1 > edges.y2)
+    pair_keys = polygon * len(y) + point
+    first, stop = (np.searchsorted(pair_keys, own * len(y) + np.searchsorted(y, end)) for end in (y1, y2))
+    x, y, dx, dy = x[point], y[point], x2 - x1, y2 - y1
+
+    crossings = np.zeros(len(point), np.int64)
+    for edge, pair in expand_ranges(first, stop):
+        crosses = dx[edge] * (y[pair] - y1[edge]) > dy[edge] * (x[pair] - x1[edge])
+        crossings += np.bincount(pair.compress(crosses), minlength=len(point))
+    return crossings & 1 == 1

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rezone.functions.numeric import estimated_share, percent, snap, weight_list
-from rezone.operators.tallies import TALLY_KEY, filter_observed, unpivot_votes
+from rezone.operators.tallies import TALLY_KEY, filter_observed
 from rezone.operators.weights import join_zone_attributes
 from rezone.rules import TOTALS
 
@@ -31,30 +31,36 @@ MIN_VOTES = 1
 MAX_SHARE_SUM = 100.1
 
 
-def join_crosswalk(tallies: DataFrame, weights: DataFrame) -> DataFrame:
-    """Repeat every tally that has votes for each zone it has a weight in.
+def join_crosswalk(counts: DataFrame, weights: DataFrame) -> DataFrame:
+    """The contributions of old zones: every row of ``counts``, once for each zone it has a weight in.
 
     Weights apply to both ballots, unless they have a ``ballot`` column.
     """
-    key = [name for name in TALLY_KEY if name in weights.columns]
-    return filter_observed(tallies).join(weights.where("weight IS NOT NULL"), key)
+    return counts.join(weights.where("weight IS NOT NULL"), [name for name in TALLY_KEY if name in weights.columns])
 
 
-def weighted_votes(contributions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The unrounded sum of weight times votes, per ``keys`` and party."""
-    return unpivot_votes(contributions).groupBy(*keys, "party").agg(F.expr("sum(weight * votes) AS votes"))
+def weighted_votes(contributions: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """The unrounded sum of weight times votes per ``keys`` and party, and any ``more`` aggregates."""
+    entries = contributions.selectExpr("*", "inline(party_votes)")
+    return entries.groupBy(*keys, "party").agg(F.expr("sum(weight * votes) AS votes"), *more)
 
 
-def weighted_totals(contributions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The unrounded totals per ``keys``, with the ``reported_weight`` and sorted ``lineage`` behind them.
+def weighted_totals(contributions: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """The unrounded totals per ``keys``, with null counting as 0, and any ``more`` aggregates."""
+    sums = (F.expr(f"sum(weight * coalesce({name}, 0)) AS {name}") for name in TOTALS)
+    return contributions.groupBy(*keys).agg(*sums, *more)
 
-    The lineage is only gathered when a later step reads it.
-    """
-    return contributions.groupBy(*keys).agg(
-        *(F.expr(f"sum(weight * coalesce({name}, 0)) AS {name}") for name in TOTALS),
-        F.expr("sum(weight) AS reported_weight"),
-        F.expr("sort_array(collect_list(struct(source_id, weight))) AS lineage"),
-    )
+
+def collect_lineage() -> tuple[Column, Column]:
+    """Aggregates that list the contributing ``source_ids`` in ascending order, and their ``weights``."""
+    lineage = "sort_array(collect_list((source_id, weight)))"
+    source_ids = F.expr(f"array_join(CAST({lineage}.source_id AS array<string>), ', ') AS source_ids")
+    return source_ids, weight_list(f"{lineage}.weight").alias("weights")
+
+
+def filter_min_estimate(votes: DataFrame, minimum: float = MIN_VOTES) -> DataFrame:
+    """Drop the weighted ``votes`` below a minimum, ignoring floating-point noise."""
+    return votes.withColumn("votes", snap("votes")).where(f"votes >= {minimum}")
 
 
 def truncate_counts(df: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -62,41 +68,28 @@ def truncate_counts(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.withColumns({name: F.expr(f"bigint({name})") for name in names})
 
 
-def _votes_above_minimum(contributions: DataFrame) -> DataFrame:
-    votes = weighted_votes(contributions, ZONE_KEY)
-    return votes.withColumn("votes", snap("votes")).where(f"votes >= {MIN_VOTES}")
-
-
-def estimate_votes(contributions: DataFrame) -> DataFrame:
-    """Only the ``votes`` of :func:`estimate_results`, which saves a join."""
-    return truncate_counts(_votes_above_minimum(contributions), ["votes"])
+def combine_estimates(votes: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join weighted votes and totals into whole counts. The ``share`` is taken before they are truncated."""
+    estimates = filter_min_estimate(votes).join(totals.withColumns({name: snap(name) for name in TOTALS}), list(keys))
+    return truncate_counts(estimates.withColumn("share", estimated_share("votes", "valid")), ["votes", *TOTALS])
 
 
-def estimate_results(contributions: DataFrame) -> DataFrame:
-    """Whole votes and totals, shares and lineage per period, target, ballot and party.
+def reallocate(
+    tallies: DataFrame, weights: DataFrame, targets: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
+    """The tallies restated on today's named zones, in ``ESTIMATE_COLUMNS``.
 
-    Shares are taken before the counts are truncated.
+    An old zone may have several tallies, whose votes add up, if ``totals`` gives its one row of totals.
     """
-    zones = weighted_totals(contributions, ZONE_KEY).withColumns(
-        {
-            **{name: snap(name) for name in TOTALS},
-            "source_ids": F.expr("array_join(CAST(lineage.source_id AS array<string>), ', ')"),
-            "weights": weight_list("lineage.weight"),
-        }
-    )
-    estimates = _votes_above_minimum(contributions).join(zones.drop("lineage"), list(ZONE_KEY))
-    return truncate_counts(estimates.withColumn("share", estimated_share("votes", "valid")), ["votes", *TOTALS])
-
-
-def reallocate(tallies: DataFrame, weights: DataFrame, targets: DataFrame) -> DataFrame:
-    """The tallies restated on today's named zones, in ``ESTIMATE_COLUMNS``."""
-    estimates = estimate_results(join_crosswalk(tallies, weights))
-    return join_zone_attributes(estimates, targets, "zone_name").selectExpr(*ESTIMATE_COLUMNS)
+    contributions = join_crosswalk(filter_observed(tallies), weights)
+    of_zones = contributions if totals is None else join_crosswalk(totals, weights)
+    zones = join_zone_attributes(weighted_totals(of_zones, ZONE_KEY, *collect_lineage()), targets, "zone_name")
+    return combine_estimates(weighted_votes(contributions, ZONE_KEY), zones, ZONE_KEY).selectExpr(*ESTIMATE_COLUMNS)
 
 
 def apportion(tallies: DataFrame, weights: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Unrounded ``votes``, ``valid`` and ``share`` per ``keys`` and party, with no threshold."""
-    contributions = join_crosswalk(tallies, weights)
+    contributions = join_crosswalk(filter_observed(tallies), weights)
     return (
         weighted_votes(contributions, keys)
         .join(weighted_totals(contributions, keys), list(keys))
@@ -108,7 +101,7 @@ def excessive_share_sums(estimates: DataFrame, limit: float = MAX_SHARE_SUM) ->
     """The zones and ballots whose rounded shares, added exactly, exceed ``limit``."""
     return (
         estimates.groupBy(*ZONE_KEY, "zone_name")
-        .agg(F.expr("count(*) AS parties"), F.expr("sum(rint(share * 100)) / 100 AS share_sum"))
+        .agg(F.count("*").alias("parties"), F.expr("sum(rint(share * 100)) / 100 AS share_sum"))
         .where(F.col("share_sum") > limit)
     )
 

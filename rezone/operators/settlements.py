@@ -1,0 +1,81 @@
+"""Settlements: sets of densely inhabited grid cells that touch at a side or a corner.
+
+The grid is cut into square patches that share their outermost cells with their neighbours, so any
+two touching cells lie together in some patch. Each patch is labelled by itself, and only the shared
+cells enter the search for settlements that span several patches.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rezone.operators.components import connected_components, lowest_linked
+from rezone.runtime import materialize
+
+CELLS_PER_PATCH_SIDE = 256
+
+_LABELLED = "fragment bigint, shared_cell bigint, target_id bigint, cells bigint, population bigint"
+
+
+def _label_patch(pieces: pa.Table, side: int, min_population: int) -> pa.Table:
+    """Name each dense cell by its lowest point, and each ``fragment`` of touching cells by its lowest cell."""
+    pieces = pieces.sort_by("first_point")
+    x, y, people = (pieces[name].to_numpy() for name in ("x", "y", "population"))
+    width = side + 2
+    spot = x * width + y
+    dense = np.flatnonzero(np.bincount(spot, people)[spot] >= min_population)
+
+    first_piece = np.full(width * width + 1, len(spot))
+    np.minimum.at(first_piece, spot[dense], dense)
+    cell = first_piece[spot[dense]]
+    # Looking north, and east in three directions, finds each pair of touching cells.
+    neighbours = first_piece[spot[dense, None] + [1, width - 1, width, width + 1]]
+    touching, direction = np.nonzero(neighbours < len(spot))
+    fragment = lowest_linked(len(spot), cell[touching], neighbours[touching, direction])[cell]
+
+    names, x, y = pieces["first_point"].to_numpy(), x[dense], y[dense]
+    is_own = (x < side) & (y < side)
+    return pa.table(
+        {
+            "fragment": names[fragment],
+            "shared_cell": pa.array(names[cell], mask=(x % side > 0) & (y % side > 0)),
+            "target_id": pieces["target_id"].take(dense),
+            "cells": (is_own & (cell == dense)).astype(np.int64),
+            "population": is_own * people[dense],
+        }
+    )
+
+
+def find_settlements(points: DataFrame, min_population: int, side: int = CELLS_PER_PATCH_SIDE) -> DataFrame:
+    """One row per settlement: its lowest point as id, its ``cells``, ``population`` and ``targets``.
+
+    ``points`` have a ``point_id``, ``population``, ``target_id``, ``cell_x`` and ``cell_y``. A cell
+    is dense if it has ``min_population`` inhabitants.
+    """
+    pieces = points.groupBy("cell_x", "cell_y", "target_id").agg(
+        F.sum("population").alias("population"), F.min("point_id").alias("first_point")
+    )
+    fragments = materialize(
+        pieces.selectExpr("*", f"explode(sequence(floor((cell_x - 1) / {side}), floor(cell_x / {side}))) AS patch_x")
+        .selectExpr("*", f"explode(sequence(floor((cell_y - 1) / {side}), floor(cell_y / {side}))) AS patch_y")
+        .selectExpr("* EXCEPT (cell_x, cell_y)", f"cell_x - {side} * patch_x AS x", f"cell_y - {side} * patch_y AS y")
+        .groupBy("patch_x", "patch_y")
+        .applyInArrow(lambda patch: _label_patch(patch, side, min_population), _LABELLED)
+        .groupBy("fragment", "shared_cell", "target_id")
+        .agg(F.sum("cells").alias("cells"), F.sum("population").alias("population"))
+    )
+    links = fragments.where("shared_cell != fragment").selectExpr("fragment AS node", "shared_cell AS other")
+    return (
+        fragments.join(connected_components(links).withColumnRenamed("node", "fragment"), "fragment", "left")
+        .groupBy(F.coalesce("component", "fragment").alias("settlement"))
+        .agg(
+            F.min("fragment").alias("settlement_id"),
+            F.sum("cells").alias("cells"),
+            F.sum("population").alias("population"),
+            F.count_distinct("target_id").alias("targets"),
+        )
+        .drop("settlement")
+    )

@@ -7,64 +7,59 @@ the same spots.
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rezone.functions.geometry import length_sql
+from rezone.functions.edges import squared_gaps
 from rezone.functions.projection import to_metres
 from rezone.operators.outlines import explode_edges, explode_rings, explode_vertices
-from rezone.operators.ray_casting import distances_to_segment
 
 RING_KEY = ["target_id", "polygon_no", "ring_no"]
 
-
-def _kept_positions(spots: np.ndarray, tolerance: float, min_inner: int) -> list[int]:
-    """Douglas-Peucker, worst stretch first, going on until ``min_inner`` inner spots are kept."""
-    kept, stretches = [0, len(spots) - 1], []
-
-    def measure(start: int, end: int) -> None:
-        if end - start > 1:
-            distances = distances_to_segment(spots[start + 1 : end], spots[start], spots[end])
-            heapq.heappush(stretches, (-distances.max(), start, start + 1 + int(distances.argmax()), end))
-
-    measure(*kept)
-    while stretches and (-stretches[0][0] > tolerance or len(kept) < 2 + min_inner):
-        _, start, farthest, end = heapq.heappop(stretches)
-        kept.append(farthest)
-        measure(start, farthest)
-        measure(farthest, end)
-    return kept
+# A ring's stretches between the vertex numbers in ``cuts``, without repeated spots.
+_ARCS = """filter(
+    transform(slice(cuts, 2, size(cuts)), (cut, i) ->
+        filter(slice(ring, cuts[i], cut - cuts[i] + 1), (spot, j) -> j = 0 OR spot != ring[cuts[i] + j - 2])),
+    arc -> size(arc) > 1)"""
+
+# A ring needs three corners. What its anchors leave missing, its most detailed arc has to keep.
+_ARCS_WITH_MINIMUM = """transform(arcs, arc -> (
+    least(arc, reverse(arc)) AS arc,
+    if(size(arcs) < 3 AND arc = array_max(transform(arcs, a -> (size(a), a))).a, 3 - size(arcs), 0) AS min_inner))"""
+
+
+def _first_maxima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The position of the first greatest value in each of the runs that begin at ``starts``."""
+    greatest = np.repeat(np.maximum.reduceat(values, starts), np.diff(starts, append=len(values)))
+    peaks = np.flatnonzero(values == greatest)
+    return peaks[np.searchsorted(peaks, starts)]
+
+
+def _thin(arcs: pa.ListArray, min_inner: np.ndarray, tolerance: float) -> pa.ListArray:
+    """Douglas-Peucker on a whole batch of arcs, splitting all stretches that are too far off at once."""
+    spots, offsets = arcs.flatten(), arcs.offsets.to_numpy() - arcs.offsets[0].as_py()
+    x, y = to_metres(*spots.flatten().to_numpy().reshape(-1, 2).T)
+    kept = np.zeros(len(spots), bool)
+    kept[offsets[:-1]] = kept[offsets[1:] - 1] = True
+    while True:
+        corners, stretch = np.flatnonzero(kept), np.cumsum(kept) - 1
+        start, end = corners[stretch], corners[stretch + ~kept]
+        gaps = squared_gaps(x - x[start], y - y[start], x[end] - x[start], y[end] - y[start])
+        gaps[kept] = -1
+        farthest = _first_maxima(gaps, corners)
+        kept[farthest[gaps[farthest] > tolerance**2]] = True
+        is_short = np.add.reduceat(kept, offsets[:-1], dtype=int) < 2 + min_inner
+        kept[_first_maxima(gaps, offsets[:-1])[is_short]] = True
+        if kept.sum() == len(corners):
+            return pa.ListArray.from_arrays(np.searchsorted(corners, offsets).astype(np.int32), spots.take(corners))
 
 
 def _anchors(rings: DataFrame) -> DataFrame:
-    ends = "stack(2, array(x1, y1), x2, y2, array(x2, y2), x1, y1) AS (vertex, other_x, other_y)"
-    junctions = explode_edges(rings).selectExpr(ends).distinct().groupBy("vertex").count().where("count > 2")
-    return junctions.select("vertex").union(rings.selectExpr("get(ring, 0)"))
-
-
-def _arcs(rings: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Each distinct ``arc`` between anchors, with the inner spots it must keep for its rings to stay rings."""
-    cuts = (
-        vertices.join(_anchors(rings), "vertex", "left_semi")
-        .groupBy(*RING_KEY)
-        .agg(F.expr("sort_array(collect_list(vertex_no)) AS cuts"))
-    )
-    stretches = "transform(slice(cuts, 2, size(cuts)), (cut, i) -> slice(ring, cuts[i], cut - cuts[i] + 1))"
-    without_repeats = "filter(stretch, (spot, i) -> NOT spot <=> get(stretch, i - 1))"
-    arcs = f"filter(transform({stretches}, stretch -> {without_repeats}), arc -> size(arc) > 1)"
-    longest = f"array_max(transform(arcs, other -> ({length_sql('other')} AS length, other))).other"
-    min_inner = f"CASE size(arcs) WHEN 1 THEN 2 WHEN 2 THEN int(arc = {longest}) ELSE 0 END"
-    return (
-        rings.join(cuts, RING_KEY)
-        .selectExpr(f"{arcs} AS arcs")
-        .selectExpr(f"inline(transform(arcs, arc -> (least(arc, reverse(arc)) AS arc, {min_inner} AS min_inner)))")
-        .groupBy("arc")
-        .agg(F.expr("max(min_inner) AS min_inner"))
-    )
+    ends = explode_edges(rings).selectExpr("stack(2, x1, y1, x2, y2, x2, y2, x1, y1) AS (x, y, other_x, other_y)")
+    junctions = ends.distinct().groupBy("x", "y").count().where("count > 2")
+    return junctions.select("x", "y").union(rings.selectExpr("get(ring, 0)[0]", "get(ring, 0)[1]"))
 
 
 def simplify_outlines(targets: DataFrame, tolerance: float) -> DataFrame:
@@ -73,19 +68,24 @@ def simplify_outlines(targets: DataFrame, tolerance: float) -> DataFrame:
     ``targets`` holds geometries in degrees whose neighbours share their border vertices.
     """
 
-    @F.pandas_udf("array<int>")
-    def kept_positions(lons: pd.Series, lats: pd.Series, min_inners: pd.Series) -> pd.Series:
-        return pd.Series(
-            _kept_positions(np.column_stack(to_metres(lon, lat)), tolerance, min_inner)
-            for lon, lat, min_inner in zip(lons, lats, min_inners)
-        )
+    @F.arrow_udf("array<array<double>>")
+    def thin(arcs: pa.Array, min_inner: pa.Array) -> pa.Array:
+        return _thin(arcs, min_inner.to_numpy(), tolerance)
 
     outlines = targets.select("target_id", "geometry")
-    vertices = explode_vertices(outlines)
-    coordinates = (F.expr(f"transform(arc, spot -> spot[{axis}])") for axis in (0, 1))
+    rings, vertices = explode_rings(outlines), explode_vertices(outlines)
+    cuts = (
+        vertices.join(_anchors(rings), ["x", "y"], "left_semi")
+        .groupBy(*RING_KEY)
+        .agg(F.sort_array(F.collect_list("vertex_no")).alias("cuts"))
+    )
     kept = (
-        _arcs(explode_rings(outlines), vertices)
-        .withColumn("positions", kept_positions(*coordinates, "min_inner"))
-        .selectExpr("explode(transform(positions, position -> arc[position])) AS vertex")
+        rings.join(cuts, RING_KEY)
+        .selectExpr(f"{_ARCS} AS arcs")
+        .selectExpr(f"inline({_ARCS_WITH_MINIMUM})")
+        .groupBy("arc")
+        .agg(F.max("min_inner").alias("min_inner"))
+        .select(F.explode_outer(thin("arc", "min_inner")).alias("spot"))
+        .selectExpr("spot[0] AS x", "spot[1] AS y")
     )
-    return vertices.join(kept, "vertex", "left_semi")
+    return vertices.join(kept, ["x", "y"], "left_semi")

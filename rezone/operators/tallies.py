@@ -46,31 +46,36 @@ def filter_observed(tallies: DataFrame) -> DataFrame:
     return tallies.where("size(party_votes) > 0")
 
 
-def unpivot_votes(tallies: DataFrame) -> DataFrame:
-    """One row per entry, with ``party`` and ``votes`` in place of the list."""
-    return tallies.selectExpr("*", "inline(party_votes)").drop("party_votes")
+def filter_slice(df: DataFrame, periods: Sequence[int], ballot: str | None = None) -> DataFrame:
+    """Keep the given periods, and one ballot or both. The filter reaches the scan."""
+    in_periods = df.where(f"period IN ({', '.join(map(str, periods))})" if periods else "false")
+    return in_periods.where(f"ballot = {sql_literal(ballot)}") if ballot else in_periods
 
 
-def votes_by_party() -> Column:
-    """``party_votes`` as a map, in which a party that is listed twice is added up."""
-    own_votes = votes_sum_sql("filter(party_votes, entry -> entry.party = code)")
-    return F.expr(f"map_from_entries(transform(array_distinct(party_votes.party), code -> (code, {own_votes})))")
+def unpivot_votes(tallies: DataFrame) -> DataFrame:
+    """One row per entry, with its fields in place of the list."""
+    return tallies.selectExpr("* EXCEPT (party_votes)", "inline_outer(party_votes)").where("party IS NOT NULL")
 
 
-def merge_parties(tallies: DataFrame, aliases: AliasRules) -> DataFrame:
-    """One row per tally and canonical party, with its ``votes`` and its number of ``spellings``.
+def sum_repeated_parties(tallies: DataFrame, count_as: str | None = None) -> DataFrame:
+    """Leave one entry per party in each list. ``count_as`` names a field for how many there were.
 
-    A tally's parties share a row, so merging them needs no shuffle.
+    A tally's parties share a row, so this needs no shuffle.
     """
-    renamed = f"""transform(party_votes, entry -> struct(
-        {canonical_party_sql("entry.party", aliases)} AS party, entry.party AS spelling, entry.votes))"""
-    return (
-        tallies.withColumn("party_votes", F.expr(renamed))
-        .withColumn("party", F.expr("explode(array_distinct(party_votes.party))"))
-        .withColumn("party_votes", F.expr("filter(party_votes, entry -> entry.party = party)"))
-        .selectExpr("*", f"{votes_sum_sql()} AS votes", "size(array_distinct(party_votes.spelling)) AS spellings")
-        .drop("party_votes")
-    )
+    own = "filter(party_votes, entry -> entry.party = code)"
+    alone, counted = (f", {count} AS {count_as}" if count_as else "" for count in (1, f"size({own})"))
+    entries = f"""if(
+        size(array_distinct(party_votes.party)) = size(party_votes),
+        transform(party_votes, entry -> (entry.party, entry.votes {alone})),
+        transform(array_distinct(party_votes.party), code -> (code AS party, {votes_sum_sql(own)} AS votes {counted}))
+    )"""
+    return tallies.withColumn("party_votes", F.expr(entries))
+
+
+def apply_aliases(tallies: DataFrame, aliases: AliasRules) -> DataFrame:
+    """Rewrite the party of every entry by the alias rules."""
+    entry = f"({canonical_party_sql('entry.party', aliases)} AS party, entry.votes)"
+    return tallies.withColumn("party_votes", F.expr(f"transform(party_votes, entry -> {entry})"))
 
 
 def pivot_zero_fill(tallies: DataFrame, parties: Sequence[str], rest: str) -> DataFrame:
@@ -84,20 +89,24 @@ def pivot_zero_fill(tallies: DataFrame, parties: Sequence[str], rest: str) -> Da
     return tallies.withColumns(columns).drop("party_votes")
 
 
-def densify_parties(tallies: DataFrame, buckets: int = 64) -> DataFrame:
+def densify_parties(tallies: DataFrame) -> DataFrame:
     """Give every tally a row for each party of its period; ``filled`` marks the added zeros.
 
-    There are only a few periods, so the join is salted: each period is spread over ``buckets`` keys.
+    There are only a few periods, so the join is salted: each period is spread over a key per core.
     """
+    buckets = tallies.sparkSession.sparkContext.defaultParallelism
     parties = (
         tallies.selectExpr("period", "explode(party_votes.party) AS party")
         .distinct()
-        .withColumn("bucket", F.expr(f"explode(sequence(0, {buckets - 1}))"))
+        .selectExpr("*", f"explode(sequence(0, {buckets - 1})) AS bucket")
     )
     return (
-        tallies.withColumns({"own": votes_by_party(), "bucket": F.expr(f"pmod(hash(source_id), {buckets})")})
+        sum_repeated_parties(tallies)
+        .selectExpr(
+            "* EXCEPT (party_votes)",
+            "map_from_entries(party_votes) AS own",
+            f"pmod(hash(source_id), {buckets}) AS bucket",
+        )
         .join(parties, ["period", "bucket"])
-        .withColumn("votes", F.expr("coalesce(try_element_at(own, party), 0)"))
-        .withColumn("filled", F.expr("votes = 0"))
-        .drop("party_votes", "own", "bucket")
+        .selectExpr("* EXCEPT (own, bucket)", "coalesce(try_element_at(own, party), 0) AS votes", "votes = 0 AS filled")
     )

@@ -1,0 +1,56 @@
+"""Square tiles, the equi-join key that stands in for a spatial predicate."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rezone.functions.geometry import cell_range_sql
+
+
+def tile_sql(column: str, row: str) -> str:
+    """SQL for the single key of the tile in a column and row."""
+    return f"shiftleft({column}, 32) + {row}"
+
+
+def tile_position(tile: int) -> tuple[int, int]:
+    """The column and row of a tile."""
+    column = (tile + 2**31) >> 32
+    return column, tile - (column << 32)
+
+
+def with_bounds(df: DataFrame, positions: str) -> DataFrame:
+    """Add ``min_x``, ``min_y``, ``max_x`` and ``max_y`` of an array of positions; null if it is empty."""
+    axes = df.selectExpr(
+        "*", f"transform({positions}, spot -> spot[0]) AS xs", f"transform({positions}, spot -> spot[1]) AS ys"
+    )
+    return axes.selectExpr(
+        "* EXCEPT (xs, ys)",
+        "array_min(xs) AS min_x",
+        "array_min(ys) AS min_y",
+        "array_max(xs) AS max_x",
+        "array_max(ys) AS max_y",
+    )
+
+
+def bounded_polygons(zones: DataFrame) -> DataFrame:
+    """Replace ``geometry`` by one row per polygon with its ``rings`` and bounds, or by one row of nulls."""
+    return with_bounds(zones.selectExpr("* EXCEPT (geometry)", "explode_outer(geometry) AS rings"), "get(rings, 0)")
+
+
+def typical_extent() -> Column:
+    """An aggregate: the root mean square of the longer side of the polygons' bounds; 0 without any.
+
+    On a grid of about this size the polygons touch a few cells each on average, whatever mix of
+    huge and tiny ones they are.
+    """
+    return F.expr("coalesce(sqrt(avg(pow(greatest(max_x - min_x, max_y - min_y), 2))), 0)")
+
+
+def spread_over_tiles(polygons: DataFrame, size: float, margin: float = 0) -> DataFrame:
+    """Repeat each polygon, with its number of ``vertices``, for every ``tile`` within ``margin`` of its bounds."""
+    columns, rows = (cell_range_sql(f"min_{axis} - {margin}", f"max_{axis} + {margin}", size) for axis in "xy")
+    tiles = f"flatten(transform({columns}, x -> transform({rows}, y -> {tile_sql('x', 'y')})))"
+    return polygons.where("size(get(rings, 0)) > 1").selectExpr(
+        "*", "aggregate(rings, 0, (total, ring) -> total + size(ring)) AS vertices", f"explode({tiles}) AS tile"
+    )

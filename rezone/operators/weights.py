@@ -14,6 +14,7 @@ PAIR_KEY = ("vintage", "source_id", "target_id")
 
 def sum_pieces(overlaps: DataFrame) -> DataFrame:
     """One ``fraction`` per vintage, source and target. Repeated rows are pieces, and add up."""
+    # Stating this for all keys at once lets every later join reuse the same shuffle.
     keyed = overlaps.where(" AND ".join(f"{key} IS NOT NULL" for key in PAIR_KEY))
     return keyed.groupBy(*PAIR_KEY).agg(F.expr("sum(fraction) AS fraction"))
 
@@ -37,18 +38,23 @@ def join_zone_attributes(df: DataFrame, targets: DataFrame, *attributes: str) ->
     return df.join(targets.select("target_id", *attributes), "target_id", "left")
 
 
-def filter_coverage(df: DataFrame, targets: DataFrame, coverage: Coverage = COVERAGE) -> DataFrame:
-    """Drop targets in states that did not vote, which imprecise old borders may still touch."""
-    with_state = join_zone_attributes(df, targets, "state_code")
-    return with_state.where(state_voted(coverage=coverage)).drop("state_code")
+def filter_coverage(df: DataFrame, coverage: Coverage = COVERAGE) -> DataFrame:
+    """Drop the rows whose state did not vote in their period, which imprecise old borders may still touch."""
+    return df.where(state_voted(coverage=coverage))
 
 
 def averaging_weights(
     overlaps: DataFrame, calendar: Calendar, targets: DataFrame, coverage: Coverage = COVERAGE
 ) -> DataFrame:
     """Weights per period that sum to 1 for each target that took part."""
-    weights = expand_vintage_periods(normalize_weights(sum_pieces(overlaps), by="target_id"), calendar)
-    return filter_coverage(weights, targets, coverage).selectExpr("period", "source_id", "target_id", "weight")
+    return (
+        sum_pieces(overlaps)
+        .transform(normalize_weights, by="target_id")
+        .transform(join_zone_attributes, targets, "state_code")
+        .transform(expand_vintage_periods, calendar)
+        .transform(filter_coverage, coverage)
+        .selectExpr("period", "source_id", "target_id", "weight")
+    )
 
 
 def splitting_weights(overlaps: DataFrame, calendar: Calendar) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rezone.functions.geometry import bounds_sql, polygon_area_sql, vertex_count_sql, vertices_sql
+from rezone.functions.geometry import vertex_count_sql, vertices_sql
+from rezone.functions.projection import reproject
 from rezone.operators import outlines
 from rezone.operators.groups import latest_per_key
 from rezone.operators.simplify import RING_KEY, simplify_outlines
+from rezone.operators.tiles import with_bounds
 from rezone.rules import COVERAGE, TARGET_VINTAGE
 from rezone.runtime import materialize, output_folder, spread
 from rezone.sources.geojson import scan_boundaries, scan_boundary_layers, sink_boundaries
@@ -94,12 +96,10 @@ def export_boundary_layers(spark: SparkSession, data_dir: str, output_dir: str |
 
     folder = output_folder(spark, output_dir)
     sink_boundaries(targets.unionByName(sources, allowMissingColumns=True), folder, "boundary_layers")
-    return scan_boundary_layers(spark, folder, "boundary_layers").selectExpr(
-        "* EXCEPT (geometry)",
-        "coalesce(array_size(geometry), 0) AS polygons",
-        f"{vertex_count_sql('geometry')} AS vertices",
-        f"inline(array({bounds_sql(vertices_sql('geometry'))}))",
+    written = scan_boundary_layers(spark, folder, "boundary_layers").selectExpr(
+        "*", "coalesce(array_size(geometry), 0) AS polygons", f"{vertex_count_sql('geometry')} AS vertices"
     )
+    return with_bounds(written, vertices_sql("geometry")).drop("geometry")
 
 
 def reproject_boundaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,23 +107,18 @@ def reproject_boundaries(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = output_folder(spark, output_dir)
 
     def stored_in_metres(layer: str, id_column: str) -> DataFrame:
-        zones = outlines.reproject(spread(read_table(spark, data_dir, f"{layer}_zones")))
+        zones = reproject(spread(read_table(spark, data_dir, f"{layer}_zones")))
         stored = sink_typed_table(zones, folder, f"{layer}_zones_in_metres")
         return stored.selectExpr(f"'{layer}' AS layer", f"{id_column} AS feature_id", "geometry")
 
     zones = stored_in_metres("source", "feature_id").union(stored_in_metres("target", "target_id"))
-    return outlines.explode_vertices(zones).selectExpr("* EXCEPT (vertex)", "vertex[0] AS x", "vertex[1] AS y")
+    return outlines.explode_vertices(zones)
 
 
 def flag_slivers(spark: SparkSession, data_dir: str, min_area: float = SLIVER_AREA) -> DataFrame:
     """Find the tiny polygons that tracing left in the old layers."""
-    zones = outlines.reproject(spread(read_table(spark, data_dir, "source_zones")))
-    polygons = f"transform(geometry, (rings, p) -> (p + 1 AS polygon_no, {polygon_area_sql('rings')} AS area))"
-    return (
-        zones.selectExpr("* EXCEPT (geometry)", "size(geometry) = 1 AS only_polygon", f"inline({polygons})")
-        .where(F.col("area") < min_area)
-        .selectExpr("feature_id", "polygon_no", "vintage", "source_id", "area", "only_polygon")
-    )
+    slivers = outlines.find_slivers(spread(read_table(spark, data_dir, "source_zones")), min_area)
+    return slivers.select("feature_id", "polygon_no", "vintage", "source_id", "area", "only_polygon")
 
 
 def target_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,4 +135,4 @@ def target_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 def simplify_target_boundaries(spark: SparkSession, data_dir: str, tolerance: float = WEB_MAP_TOLERANCE) -> DataFrame:
     """Thin today's outlines for web maps to within ``tolerance`` metres, keeping neighbours joined."""
     kept = simplify_outlines(read_table(spark, data_dir, "target_zones"), tolerance)
-    return kept.selectExpr(*RING_KEY, "vertex_no", "vertex[0] AS lon", "vertex[1] AS lat")
+    return kept.selectExpr(*RING_KEY, "vertex_no", "x AS lon", "y AS lat")

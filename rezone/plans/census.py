@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from rezone.functions.geometry import area_sql, perimeter_sql
 from rezone.functions.literals import sql_literal
-from rezone.operators import overlay
-from rezone.operators.components import connected_components
+from rezone.functions.projection import reproject, with_metres
 from rezone.operators.crosswalk import locate_in_vintages
-from rezone.operators.outlines import reproject
-from rezone.operators.points import POINT_STATUS, filter_usable, nearest_target, with_grid_cell, with_metres
+from rezone.operators.overlay import with_target
+from rezone.operators.points import POINT_STATUS, filter_usable, nearest_target, with_grid_cell
+from rezone.operators.settlements import find_settlements
 from rezone.operators.weights import join_zone_attributes
-from rezone.plans.inputs import read_usable_points
-from rezone.runtime import materialize, output_folder, spread
+from rezone.plans.inputs import read_tiled_targets, read_usable_points
+from rezone.runtime import output_folder, spread
 from rezone.sources.sinks import sink_typed_table
 from rezone.sources.tables import read_table
 
@@ -28,8 +28,7 @@ DENSE_POPULATION = 10
 
 
 def _points_with_target(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    targets = overlay.tile_zones(overlay.target_layer(read_table(spark, data_dir, "target_zones")))
-    return overlay.with_target(read_usable_points(spark, data_dir), targets, keep)
+    return with_target(read_usable_points(spark, data_dir), read_tiled_targets(spark, data_dir), keep).drop("zones")
 
 
 def load_population_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,14 +46,14 @@ def assign_points_to_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find today's zone and state for every usable point; null in a lake or off the coast."""
     assigned = _points_with_target(spark, data_dir, "point_id", "population")
     with_state = join_zone_attributes(assigned, read_table(spark, data_dir, "target_zones"), "state_code")
-    return with_state.selectExpr("point_id", "population", "target_id", "state_code")
+    return with_state.select("point_id", "population", "target_id", "state_code")
 
 
 def assign_points_to_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every usable point its history: the old zone it lay in under each vintage."""
     sources = read_table(spark, data_dir, "source_zones")
     assigned = locate_in_vintages(read_usable_points(spark, data_dir), sources, ["point_id"])
-    return assigned.selectExpr("point_id", "vintage", "source_id", "candidates")
+    return assigned.select("point_id", "vintage", "source_id", "candidates")
 
 
 def snap_stray_points(spark: SparkSession, data_dir: str, reach: int = SNAP_REACH) -> DataFrame:
@@ -73,8 +72,8 @@ def target_zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         with_metres(_points_with_target(spark, data_dir, "population", "lon", "lat"))
         .groupBy("target_id")
         .agg(
-            F.expr("count(*) AS points"),
-            F.expr("sum(population) AS population"),
+            F.count("*").alias("points"),
+            F.sum("population").alias("population"),
             F.expr("sum(population * x) / sum(population) AS centre_x"),
             F.expr("sum(population * y) / sum(population) AS centre_y"),
         )
@@ -82,7 +81,8 @@ def target_zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         shapes.join(people, "target_id", "left")
         .fillna(0, ["points", "population"])
-        .selectExpr("* EXCEPT (centre_x, centre_y)", "try_divide(population, area_km2) AS density", "centre_x", "centre_y")
+        .withColumn("density", F.try_divide("population", "area_km2"))
+        .select(*shapes.columns, "points", "population", "density", "centre_x", "centre_y")
     )
 
 
@@ -93,44 +93,14 @@ def population_grid_levels(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("x", "y", "population", "adult_citizens", f"explode({sql_literal(GRID_LEVELS)}) AS cell_size")
         .groupBy("cell_size", F.expr("floor(x / cell_size) AS cell_x"), F.expr("floor(y / cell_size) AS cell_y"))
         .agg(
-            F.expr("count(*) AS points"),
-            F.expr("sum(population) AS population"),
+            F.count("*").alias("points"),
+            F.sum("population").alias("population"),
             F.expr("sum(adult_citizens) FILTER (WHERE adult_citizens >= 0) AS adult_citizens"),
         )
     )
 
 
-def settlement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_clusters(spark: SparkSession, data_dir: str, min_population: int = DENSE_POPULATION) -> DataFrame:
     """Find the continuous settlements of the census grid, and how many zones cut through each."""
-    points = with_grid_cell(_points_with_target(spark, data_dir, "point_id", "population", "lon", "lat"), CENSUS_CELL)
-    column_step = 1 << 32
-    pieces = points.groupBy(F.expr(f"cell_x * {column_step} + cell_y AS node"), "target_id").agg(
-        F.expr("sum(population) AS population"), F.expr("min(point_id) AS first_point")
-    )
-    cells = materialize(
-        pieces.groupBy("node")
-        .agg(
-            F.expr("sum(population) AS population"),
-            F.expr("min(first_point) AS first_point"),
-            F.expr("collect_list(target_id) AS target_ids"),
-        )
-        .where(f"population >= {DENSE_POPULATION}")
-    )
-
-    # Looking north, and east in three directions, finds each pair of touching cells once.
-    steps = (1, column_step - 1, column_step, column_step + 1)
-    links = cells.selectExpr("node", f"explode(array({', '.join(f'node + {step}' for step in steps)})) AS other")
-    links = links.join(cells.selectExpr("node AS other"), "other", "left_semi")
-    is_first = "FILTER (WHERE coalesce(place, 0) = 0)"
-    return (
-        cells.join(connected_components(links), "node", "left")
-        .selectExpr("*", "posexplode_outer(target_ids) AS (place, target_id)")
-        .groupBy(F.expr("coalesce(component, node) AS component"))
-        .agg(
-            F.expr("min(first_point) AS settlement_id"),
-            F.expr(f"count(*) {is_first} AS cells"),
-            F.expr(f"sum(population) {is_first} AS population"),
-            F.expr("count(DISTINCT target_id) AS targets"),
-        )
-        .drop("component")
-    )
+    points = _points_with_target(spark, data_dir, "point_id", "population", "lon", "lat")
+    return find_settlements(with_grid_cell(points, CENSUS_CELL), min_population)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rezone.functions.geometry import area_sql
+from rezone.functions.projection import reproject
 from rezone.operators.areas import shared_areas
 from rezone.operators.components import connected_components
-from rezone.operators.crosswalk import overlap_fractions, overlay_pairs, redistricting_moves
-from rezone.operators.groups import with_group_sums
-from rezone.operators.outlines import reproject
+from rezone.operators.crosswalk import SOURCE_KEY, overlap_fractions, overlay_pairs, redistricting_moves
+from rezone.operators.groups import summarize_for_join, with_group_sums
 from rezone.operators.points import sample_points
 from rezone.operators.weights import PAIR_KEY, averaging_weights, sum_pieces
 from rezone.plans.inputs import read_usable_points
@@ -73,23 +73,26 @@ def electorate_weighted_crosswalk(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def sampled_crosswalk(spark: SparkSession, data_dir: str, one_in: int = 5) -> DataFrame:
+def sampled_crosswalk(spark: SparkSession, data_dir: str, fraction: float = 0.2) -> DataFrame:
     """Preview the crosswalks from a repeatable sample of the census, after boundaries are redrawn."""
-    sample = sample_points(read_usable_points(spark, data_dir), one_in).selectExpr("*", "1 AS sampled_points")
+    sample = sample_points(read_usable_points(spark, data_dir), fraction).selectExpr("*", "1L AS sampled_points")
     pairs = overlap_fractions(_overlay(spark, data_dir, sample, ["sampled_points", "population"]))
-    return pairs.selectExpr(*PAIR_KEY, "sampled_points", f"double(population * {one_in}) AS population", "fraction")
+    return pairs.select(*PAIR_KEY, "sampled_points", (F.col("population") / fraction).alias("population"), "fraction")
 
 
 def area_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build crosswalks from shared area alone, as a check where today's population misleads."""
-    features = reproject(spread(read_table(spark, data_dir, "source_zones").where("source_id IS NOT NULL")))
-    features = features.selectExpr("* EXCEPT (srid)", f"{area_sql('geometry')} AS area")
-    targets = reproject(read_table(spark, data_dir, "target_zones")).select("target_id", "geometry")
+    numbered = spread(read_table(spark, data_dir, "source_zones").where("source_id IS NOT NULL"))
+    features = materialize(reproject(numbered).selectExpr("*", f"{area_sql('geometry')} AS area"))
+    targets = materialize(reproject(read_table(spark, data_dir, "target_zones")))
+    pairs = shared_areas(
+        features.selectExpr("feature_id AS zone_id", "geometry"), targets.selectExpr("target_id AS zone_id", "geometry")
+    )
     return (
-        shared_areas(features, targets)
-        .selectExpr("feature_id", "target_id", "vintage", "source_id", "if(area > 0, shared_area / area, 0) AS fraction")
-        .where(f"fraction > {NEGLIGIBLE_FRACTION}")
-        .withColumn("fraction", F.expr("least(fraction, 1)"))
+        pairs.withColumnsRenamed({"left_id": "feature_id", "right_id": "target_id"})
+        .join(features.where("area > 0"), "feature_id")
+        .where(f"shared_area > {NEGLIGIBLE_FRACTION} * area")
+        .selectExpr("feature_id", "target_id", "vintage", "source_id", "least(shared_area / area, 1) AS fraction")
     )
 
 
@@ -99,7 +102,7 @@ def successive_vintage_crosswalk(spark: SparkSession, data_dir: str) -> DataFram
     A zone is wholly in another if at least 19 of every 20 of its people are.
     """
     sources = read_table(spark, data_dir, "source_zones")
-    moves = redistricting_moves(read_usable_points(spark, data_dir), sources, read_vintages(spark, data_dir))
+    moves = redistricting_moves(read_usable_points(spark, data_dir), sources)
     whole_from, whole_to = (f"20 * population >= 19 * {total}" for total in ("from_total", "to_total"))
     return with_group_sums(moves, ["vintage", "next_source_id"], to_total="population").selectExpr(
         *("vintage", "next_vintage", "source_id", "next_source_id", "population"),
@@ -121,8 +124,8 @@ def stable_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = pairs.selectExpr(*PAIR_KEY, f"round(fraction, 6) >= {LINK_FRACTION} AS linked")
 
     # A source is stood in for by its lowest linked target, which leaves a graph of targets only.
-    sources = pairs.groupBy("vintage", "source_id").agg(F.expr("min(target_id) FILTER (WHERE linked) AS node"))
-    links = pairs.where("linked").join(sources, ["vintage", "source_id"]).where("node != target_id")
+    sources = summarize_for_join(pairs, SOURCE_KEY, F.expr("min(target_id) FILTER (WHERE linked) AS node"))
+    links = pairs.where("linked").join(sources, list(SOURCE_KEY)).where("node != target_id")
     components = connected_components(links.withColumnRenamed("target_id", "other"), scope=["vintage"])
 
     targets = pairs.selectExpr("vintage", "'target' AS side", "target_id AS zone_id", "target_id AS node").distinct()
@@ -133,7 +136,9 @@ def stable_regions(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("vintage", "side", "zone_id", "node IS NULL AS alone", "coalesce(component, node, zone_id) AS region")
     )
     region = ["vintage", "alone", "region"]
-    sizes = zones.groupBy(*region).agg(
+    sizes = summarize_for_join(
+        zones,
+        region,
         F.expr("min(zone_id) FILTER (WHERE side = 'target') AS region_id"),
         F.expr("count_if(side = 'source') AS sources"),
         F.expr("count_if(side = 'target') AS targets"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from rezone.functions.calendar import state_voted
 from rezone.functions.numeric import percent, two_decimals
 from rezone.operators.groups import with_group_sums
-from rezone.operators.restate import MAX_SHARE_SUM, excessive_share_sums
-from rezone.operators.tallies import filter_observed, unpivot_votes, votes_by_party, votes_sum_sql
+from rezone.operators.restate import MAX_SHARE_SUM, combine_estimates, excessive_share_sums
+from rezone.operators.tallies import sum_repeated_parties, unpivot_votes, votes_sum_sql
 from rezone.operators.weights import expand_vintage_periods, join_zone_attributes, sum_pieces
 from rezone.plans.inputs import Restatement, read_official_facts
 from rezone.rules import OFFICIAL_PERIOD, SECOND_BALLOT
@@ -102,7 +103,7 @@ def _problems(zones: DataFrame, zone_id: str, **problems: tuple[str, str]) -> Da
 def crosswalk_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what restating loses silently: counts without weights, weights without counts, empty zones."""
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
-    counted = filter_observed(inputs.tallies).selectExpr("period", "source_id", f"{votes_sum_sql()} AS votes")
+    counted = inputs.tallies.selectExpr("period", "source_id", f"{votes_sum_sql()} AS votes")
     links = materialize(inputs.weights.where("weight > 0").join(counted, ["period", "source_id"], "full"))
 
     sources = links.groupBy("period", "source_id").agg(F.expr("max(votes) AS votes"), F.expr("sum(weight) AS weight"))
@@ -149,28 +150,24 @@ def amplified_sliver_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_share_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each restated share depends on the weights, by the range of its old zones' shares."""
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
-    zone = ["period", "target_id"]
-    contributing = inputs.contributions().where("weight > 0 AND valid > 0")
-    zones = contributing.groupBy(*zone).agg(
-        F.expr("count(*) AS sources"),
-        F.expr("min((-rint(weight * 1e9) AS lightness, source_id, weight)) AS main"),
+    inputs = replace(inputs, tallies=sum_repeated_parties(inputs.tallies))
+    has_a_say = "FILTER (WHERE weight > 0 AND valid > 0)"
+    parties = inputs.weighted_votes(
+        F.expr(f"count(*) {has_a_say} AS stood_in"),
+        F.expr(f"min(try_divide(100D * votes, valid)) {has_a_say} AS lowest"),
+        F.expr(f"max(try_divide(100D * votes, valid)) {has_a_say} AS highest"),
     )
-    parties = (
-        contributing.select(*zone, "valid", F.explode(votes_by_party()).alias("party", "votes"))
-        .withColumn("own_share", percent("votes", "valid"))
-        .groupBy(*zone, "party")
-        .agg(F.expr("count(*) AS stood_in"), F.expr("min(own_share) AS lowest"), F.expr("max(own_share) AS highest"))
+    zones = inputs.weighted_totals(
+        F.expr(f"count(*) {has_a_say} AS sources"),
+        F.expr(f"min((-rint(weight * 1e9) AS lightness, source_id, weight)) {has_a_say} AS main"),
     )
-    return (
-        inputs.results()
-        .join(zones, zone, "left")
-        .join(parties, [*zone, "party"], "left")
-        .selectExpr(
-            *(*zone, "party", "share"),
-            "coalesce(sources, 0) AS sources",
-            "CASE WHEN stood_in = sources THEN lowest WHEN sources > 0 THEN 0 END AS min_share",
-            "CASE WHEN sources > 0 THEN coalesce(highest, 0) END AS max_share",
-            "main.source_id AS main_source_id",
-            "main.weight AS main_weight",
-        )
+    return combine_estimates(parties, zones, inputs.zone_key).selectExpr(
+        *inputs.zone_key,
+        "party",
+        "share",
+        "sources",
+        "CASE WHEN stood_in = sources THEN lowest ELSE 0 END AS min_share",
+        "CASE WHEN sources > 0 THEN coalesce(highest, 0) END AS max_share",
+        "main.source_id AS main_source_id",
+        "main.weight AS main_weight",
     )

@@ -39,7 +39,7 @@ def restate_on_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar = read_calendar(spark, data_dir)
     points, sources = read_usable_points(spark, data_dir), read_table(spark, data_dir, "source_zones")
     people = (
-        locate_in_vintages(points, sources, ["municipality_id", "population"])
+        locate_in_vintages(points, sources, ["municipality_id"], sums=["population"])
         .groupBy("vintage", "source_id", "municipality_id")
         .agg(F.expr("sum(population) AS population"))
     )
@@ -72,11 +72,11 @@ def rake_estimates(spark: SparkSession, data_dir: str, sweeps: int = 20) -> Data
     Every zone keeps its number of votes.
     """
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
-    votes = materialize(inputs.votes().drop("ballot"))
+    votes = materialize(inputs.votes())
     parties = (
         votes.groupBy(*PARTY_KEY)
         .agg(F.expr("sum(votes) AS restated"))
         .join(unpivot_votes(inputs.tallies).groupBy(*PARTY_KEY).agg(F.expr("sum(votes) AS counted")), PARTY_KEY)
     )
-    goals = with_group_sums(parties, ["period"], all_restated="restated", all_counted="counted")
+    goals = with_group_sums(materialize(parties), ["period"], all_restated="restated", all_counted="counted")
     return rake(votes, goals.selectExpr(*PARTY_KEY, "counted / all_counted * all_restated AS goal"), sweeps)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rezone.functions.calendar import Calendar
-from rezone.operators import restate
+from rezone.operators import overlay, restate
 from rezone.operators.harmonize import harmonize_official
 from rezone.operators.points import filter_usable
-from rezone.operators.tallies import current_tallies
+from rezone.operators.tallies import current_tallies, filter_observed, filter_slice
 from rezone.operators.weights import averaging_weights
 from rezone.runtime import spread
 from rezone.sources.tables import read_aliases, read_calendar, read_table
@@ -32,40 +32,63 @@ def read_usable_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_usable(read_table(spark, data_dir, "population_points"))
 
 
+def read_tiled_targets(spark: SparkSession, data_dir: str) -> overlay.TiledZones:
+    """Today's zones, ready for an overlay."""
+    return overlay.tile_zones(overlay.target_layer(read_table(spark, data_dir, "target_zones")))
+
+
 def read_tallies(spark: SparkSession, data_dir: str, calendar: Calendar, ballot: str | None = None) -> DataFrame:
-    """The current tallies of the calendar periods, for one ballot or for both."""
-    reports = read_table(spark, data_dir, "zone_reports").where(calendar.lists())
-    return current_tallies(reports.where(F.col("ballot") == ballot) if ballot else reports)
+    """The current tallies of the calendar periods that have votes, for one ballot or for both."""
+    reports = filter_slice(read_table(spark, data_dir, "zone_reports"), calendar.periods, ballot)
+    return filter_observed(current_tallies(reports))
 
 
 @dataclass(frozen=True)
 class Restatement:
-    """What it takes to restate the report feed: its tallies, the weights and today's zones."""
+    """What it takes to restate the report feed: its tallies, the weights and today's zones.
+
+    Results have a row per ``zone_key``, which includes the ballot only if both were loaded.
+    """
 
     calendar: Calendar
     tallies: DataFrame
     weights: DataFrame
     targets: DataFrame
+    zone_key: list[str]
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, ballot: str | None = None) -> Restatement:
         """Prepare the calendar periods of a data folder, for one ballot or for both."""
-        calendar = read_calendar(spark, data_dir)
-        targets = read_table(spark, data_dir, "target_zones")
+        calendar, targets = read_calendar(spark, data_dir), read_table(spark, data_dir, "target_zones")
         weights = averaging_weights(read_table(spark, data_dir, "zone_overlaps"), calendar, targets)
-        return cls(calendar, read_tallies(spark, data_dir, calendar, ballot), weights.where(calendar.lists()), targets)
-
+        return cls(
+            calendar,
+            read_tallies(spark, data_dir, calendar, ballot),
+            filter_slice(weights, calendar.periods),
+            targets,
+            ["period", "target_id"] if ballot else list(restate.ZONE_KEY),
+        )
+
+    @cached_property
     def contributions(self) -> DataFrame:
         """Each tally with its weight in each of today's zones."""
         return restate.join_crosswalk(self.tallies, self.weights)
 
+    def weighted_votes(self, *more: Column) -> DataFrame:
+        """Unrounded votes per zone and party, and any ``more`` aggregates."""
+        return restate.weighted_votes(self.contributions, self.zone_key, *more)
+
+    def weighted_totals(self, *more: Column) -> DataFrame:
+        """Unrounded totals per zone, and any ``more`` aggregates."""
+        return restate.weighted_totals(self.contributions, self.zone_key, *more)
+
     def votes(self) -> DataFrame:
-        """Restated votes per period, target, ballot and party."""
-        return restate.estimate_votes(self.contributions())
+        """Only the ``votes`` of :meth:`results`, which saves a join."""
+        return restate.truncate_counts(restate.filter_min_estimate(self.weighted_votes()), ["votes"])
 
     def results(self) -> DataFrame:
-        """Restated votes with their shares and their zones' totals."""
-        return restate.estimate_results(self.contributions())
+        """Restated votes per zone and party, with their shares and their zones' totals."""
+        return restate.combine_estimates(self.weighted_votes(), self.weighted_totals(), self.zone_key)
 
     def estimates(self) -> DataFrame:
         """The full table of estimates, with zone names and lineage."""

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rezone.functions.calendar import each_year
 from rezone.operators import overlay
+from rezone.operators.border_distance import population_near_borders
 from rezone.operators.crosswalk import redistricting_moves
 from rezone.plans.inputs import read_usable_points
-from rezone.sources.tables import read_table, read_vintages
+from rezone.sources.tables import read_table
 
 # Earlier vintages were traced from printed maps.
 FIRST_DIGITAL_VINTAGE = 1990
@@ -23,11 +23,9 @@ def layer_gaps_and_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     sources, targets = (read_table(spark, data_dir, name) for name in ("source_zones", "target_zones"))
     zones = overlay.tile_zones(overlay.source_layers(sources).union(overlay.target_layer(targets)))
     return (
-        overlay.join_points_in_zones(read_usable_points(spark, data_dir), zones, ["population"])
-        .selectExpr("*", f"{overlay.zone_in_sql(overlay.TARGET_LAYER)} AS target_id")
+        overlay.with_target(read_usable_points(spark, data_dir), zones, sums=["population"])
         .where("target_id IS NOT NULL")
-        .select("*", each_year(read_vintages(spark, data_dir), "vintage"))
-        .selectExpr("*", "coalesce(try_element_at(zones, vintage).candidates, 0) AS candidates")
+        .transform(overlay.explode_vintages)
         .groupBy("vintage", "target_id")
         .agg(
             F.expr("sum(population) AS population"),
@@ -41,15 +39,8 @@ def border_population_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the people who live so near a traced border that they may be in the wrong zone."""
     traced = read_table(spark, data_dir, "source_zones").where(f"vintage < {FIRST_DIGITAL_VINTAGE}")
     features = overlay.tile_zones(traced.selectExpr("vintage AS layer", "feature_id AS zone_id", "srid", "geometry"))
-    people = (
-        overlay.border_distances(read_usable_points(spark, data_dir), features, ["population"])
-        .groupBy(F.expr("zone_id AS feature_id"))
-        .agg(
-            F.expr("sum(population) AS population"),
-            *(F.expr(f"sum(if(distance <= {error}, population, 0)) AS within_{error}") for error in TRACING_ERRORS),
-        )
-    )
-    return traced.select("feature_id", "vintage", "source_id").join(people, "feature_id")
+    people = population_near_borders(read_usable_points(spark, data_dir), features, TRACING_ERRORS)
+    return traced.drop("srid", "geometry").join(people.withColumnRenamed("zone_id", "feature_id"), "feature_id")
 
 
 def suspect_zone_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +50,7 @@ def suspect_zone_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     are each other's heir have probably had their numbers exchanged.
     """
     sources = read_table(spark, data_dir, "source_zones")
-    moves = redistricting_moves(read_usable_points(spark, data_dir), sources, read_vintages(spark, data_dir))
+    moves = redistricting_moves(read_usable_points(spark, data_dir), sources)
     return (
         moves.where("2 * population > from_total AND source_id != next_source_id")
         .groupBy(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rezone.operators.harmonize import merge_lines, yearly_line_tallies
+from rezone.operators.harmonize import first_line_totals, yearly_line_tallies
 from rezone.operators.restate import ESTIMATE_SCHEMA, ZONE_KEY, override_periods, reallocate
 from rezone.operators.weights import averaging_weights, join_zone_attributes
 from rezone.plans.crosswalks import open_crosswalk_files, write_crosswalks
@@ -32,8 +32,9 @@ def _second_ballots_with_official(spark: SparkSession, data_dir: str, estimates:
 def _publish(spark: SparkSession, data_dir: str, overlaps: DataFrame, folder: str) -> DataFrame:
     calendar, targets = read_calendar(spark, data_dir), read_table(spark, data_dir, "target_zones")
     lines = yearly_line_tallies(read_sheet_files(spark, data_dir), read_aliases(spark, data_dir))
-    tallies = materialize(merge_lines(lines.where(calendar.lists())))
-    estimates = materialize(reallocate(tallies, averaging_weights(overlaps, calendar, targets), targets))
+    lines = materialize(lines.where(calendar.lists()))
+    weights = averaging_weights(overlaps, calendar, targets)
+    estimates = materialize(reallocate(lines, weights, targets, totals=first_line_totals(lines)))
     report_share_sums(estimates)
 
     series = sink_typed_table(_second_ballots_with_official(spark, data_dir, estimates), folder, "series")
@@ -90,7 +91,7 @@ def export_zone_chart_series(spark: SparkSession, data_dir: str, output_dir: str
     """Write the data behind each zone's line chart, every main party's share over time, as JSON."""
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
     lines = (
-        _second_ballots_with_official(spark, data_dir, inputs.results())
+        _second_ballots_with_official(spark, data_dir, inputs.results().withColumn("ballot", F.lit(SECOND_BALLOT)))
         .where(F.col("party").isin(*MAIN_PARTIES) & F.col("share").isNotNull())
         .groupBy("target_id", "party", "period")
         .agg(F.expr("max(share) AS share"))

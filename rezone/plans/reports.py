@@ -45,9 +45,14 @@ def normalize_zone_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_party_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite party codes by the alias rules and add up the parties that end with the same code."""
-    merged = tallies.merge_parties(_current_tallies(spark, data_dir), read_aliases(spark, data_dir))
-    return merged.selectExpr(*TALLY_KEY, "party", "votes", "spellings", "valid").withColumn(
-        "share", share_percent("votes", "valid")
+    return (
+        _current_tallies(spark, data_dir)
+        .transform(tallies.sum_repeated_parties)
+        .transform(tallies.apply_aliases, read_aliases(spark, data_dir))
+        .transform(tallies.sum_repeated_parties, count_as="spellings")
+        .transform(tallies.unpivot_votes)
+        .selectExpr(*TALLY_KEY, "party", "votes", "spellings", "valid")
+        .withColumn("share", share_percent("votes", "valid"))
     )
 
 
@@ -122,7 +127,7 @@ def labelled_party_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = current.groupBy("period", "ballot").agg(F.expr("sum(valid) AS valid"))
     labels = read_table(spark, data_dir, "party_glossary").groupBy("party").agg(F.expr("min(label) AS label"))
     return (
-        current.select("period", "ballot", F.explode(tallies.votes_by_party()).alias("party", "votes"))
+        tallies.unpivot_votes(tallies.sum_repeated_parties(current))
         .groupBy("period", "ballot", "party")
         .agg(F.expr("sum(votes) AS votes"), F.expr("count(*) AS zones"))
         .join(valid, ["period", "ballot"])
@@ -139,7 +144,8 @@ def split_ticket_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     usable = tallies.filter_observed(_current_tallies(spark, data_dir)).where("valid > 0")
     ballots = (
-        usable.withColumn("votes", tallies.votes_by_party())
+        tallies.sum_repeated_parties(usable)
+        .withColumn("votes", F.map_from_entries("party_votes"))
         .groupBy("period", "source_id")
         .agg(
             F.expr(f"any_value((valid, votes)) FILTER (WHERE ballot = '{FIRST_BALLOT}') AS first"),

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rezone.functions.delimited import integer_sql
-from rezone.operators.harmonize import classify_lines, count_at, with_vote_columns, zone_lines
+from rezone.functions.delimited import count_sql, integer_sql
+from rezone.operators.harmonize import classify_lines, with_vote_columns, zone_lines
 from rezone.operators.headers import keep_count_columns, name_yearly_columns
 from rezone.plans.inputs import read_sheet_files
 from rezone.rules import NUMBERING, YEARLY_ROLES
 from rezone.runtime import materialize, output_folder
-from rezone.sources.sheets import scan_body, scan_yearly_sheets, with_period
+from rezone.sources.sheets import scan_typed_body, scan_yearly_sheets, with_period
 from rezone.sources.sinks import sink_tsv, sink_typed_table
 from rezone.sources.tables import read_aliases, read_calendar, read_table
 
@@ -69,9 +69,9 @@ def reconcile_sheet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns in which a sheet's printed total differs from the sum of its zone lines."""
     is_total = f"zone_no = {NUMBERING.overall_total}"
     return (
-        classify_lines(scan_body(keep_count_columns(_named_sheets(spark, data_dir))))
+        classify_lines(scan_typed_body(keep_count_columns(_named_sheets(spark, data_dir))))
         .selectExpr("file_id", "period", "line_no", "zone_no", "cells", "inline_outer(header)")
-        .selectExpr("*", f"coalesce({count_at('col_pos')}, 0) AS value")
+        .selectExpr("*", f"coalesce({count_sql('col_pos')}, 0) AS value")
         .groupBy("file_id", "col_pos", "period", "column_name")
         .agg(
             F.expr(f"min_by(value, line_no) FILTER (WHERE {is_total}) AS printed"),

@@ -8,7 +8,7 @@ from rezone.operators.harmonize import classify_lines, harmonize_results
 from rezone.operators.headers import name_yearly_columns
 from rezone.plans.inputs import read_official_facts, read_sheet_files
 from rezone.runtime import output_folder
-from rezone.sources.sheets import scan_body, scan_yearly_sheets
+from rezone.sources.sheets import scan_typed_body, scan_yearly_sheets
 from rezone.sources.sinks import sink_json_lines, sink_typed_table
 from rezone.sources.tables import read_aliases
 
@@ -35,7 +35,7 @@ def sheet_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_zone_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell zone lines from subtotals in every yearly sheet, across both numbering schemes."""
-    lines = classify_lines(scan_body(scan_yearly_sheets(read_sheet_files(spark, data_dir))))
+    lines = classify_lines(scan_typed_body(scan_yearly_sheets(read_sheet_files(spark, data_dir))))
     return lines.selectExpr("file_id", "line_no", "period", "zone_no", "zone_name", "kind", "source_id")
 
 

@@ -108,7 +108,7 @@ def state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the restated results up to today's states and to the whole land."""
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
     # A zone's valid votes stand on each of its rows, and are counted on the first only.
-    is_first = "row_number() OVER (PARTITION BY period, target_id, ballot ORDER BY party) = 1"
+    is_first = "row_number() OVER (PARTITION BY period, target_id ORDER BY party) = 1"
     rows = inputs.results().selectExpr("period", "target_id", "party", "votes", f"if({is_first}, valid, 0) AS once")
     parties = materialize(
         join_zone_attributes(rows, inputs.targets, "state_code")

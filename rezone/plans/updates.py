@@ -12,14 +12,17 @@ from rezone.operators.restate import ESTIMATE_SCHEMA, ZONE_KEY, reallocate
 from rezone.operators.tallies import TALLY_KEY, current_tallies, votes_sum_sql
 from rezone.plans.inputs import Restatement
 from rezone.rules import TOTALS
-from rezone.runtime import collect_bounded, output_folder
-from rezone.sources.tables import MAX_RULES, read_table
+from rezone.runtime import collect_bounded, distinct_years, output_folder
+from rezone.sources.tables import read_table
 from rezone.sources.versioned import VersionedTable
 
 FIRST_ESTIMATES_AT = datetime(2025, 2, 10, tzinfo=UTC)
 
 _DAY = 86_400
 
+# The table keeps a count for each day of the feed, for up to a century.
+MAX_DAYS = 36_525
+
 
 def upsert_current_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
@@ -37,7 +40,7 @@ def upsert_current_reports(
     days = reports.groupBy(F.expr(f"floor(unix_seconds(received_at) / {_DAY}) AS number")).agg(
         F.expr("count(*) AS reports"), F.expr("collect_set(period) AS periods")
     )
-    pending = sorted(day for day in collect_bounded(days, MAX_RULES, "days") if merged.get(day.number) != day.reports)
+    pending = sorted(day for day in collect_bounded(days, MAX_DAYS, "days") if merged.get(day.number) != day.reports)
     for n in range(batches):
         batch = pending[n * len(pending) // batches : (n + 1) * len(pending) // batches]
         if not batch:
@@ -71,7 +74,7 @@ def refresh_corrected_estimates(
         stored.commit(reallocate(current_tallies(reports.where(~is_late)), inputs.weights, inputs.targets))
 
     weights = incremental.weights_of_touched_zones(reports.where(is_late), inputs.weights)
-    periods = incremental.periods_in(weights)
+    periods = distinct_years(weights, "period")
     needed = reports.where(F.col("period").isin(periods)).join(weights, list(TALLY_KEY), "left_semi")
     before = stored.read(periods)
     incremental.replace_zones(stored, reallocate(current_tallies(needed), weights, inputs.targets), weights, periods)

@@ -108,6 +108,10 @@ class ColumnRoles:
     totals: Mapping[str, tuple[str, ...]]
     not_a_party: str
 
+    def columns_for(self, total: str, ballot: str) -> list[str]:
+        """The columns that may hold a total of one ballot, in order of preference."""
+        return [name.format(ballot=ballot) for name in self.totals[total]]
+
 
 YEARLY_ROLES = ColumnRoles(
     separator="|",

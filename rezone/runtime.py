@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Years have four digits, which bounds every list of periods or vintages.
+MAX_YEARS = 10_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's own folder on storage that every executor can reach.
@@ -18,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="rezone-"))
     return context.getCheckpointDir()
@@ -45,6 +48,11 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def distinct_years(df: DataFrame, column: str) -> list[int]:
+    """The periods or vintages in a column, in ascending order."""
+    return sorted(year for (year,) in collect_bounded(df.select(column).distinct(), MAX_YEARS, "years"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan whose rows are costly. Large scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

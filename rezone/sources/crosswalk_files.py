@@ -2,59 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rezone.runtime import materialize
 from rezone.sources.folders import Folder, Journal
-from rezone.sources.sinks import DELIMITED_OPTIONS
+from rezone.sources.sinks import DELIMITED_OPTIONS, sink_tsv
 
 CROSSWALK_COLUMNS = ("vintage", "source_id", "target_id", "population", "fraction")
-_FILE_SCHEMA = "source_id bigint, target_id bigint, population bigint, fraction double, vintage int"
+_FILE_SCHEMA = "source_id bigint, target_id bigint, population bigint, fraction double"
 
 
 class CrosswalkFiles:
     """The crosswalks in an output folder, with a record of which vintages are finished.
 
-    ``inputs`` describes the data they are built from. Vintages that were built from other data do
-    not count as finished.
+    ``inputs`` describes the data they are built from. Vintages that were built from other data, or
+    whose files are no longer the recorded ones, do not count as finished.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inputs: list):
         self._spark, self._path, self._inputs = spark, f"{folder}/crosswalks", inputs
         self._journal = Journal(spark, f"{self._path}/_progress")
         record = self._journal.latest
-        stored = self._stored_vintages()
-        finished = record["finished"] if record.get("inputs") == inputs else []
-        self._has_rows = {vintage: has_rows for vintage, has_rows in finished if vintage in stored or not has_rows}
+        recorded = record["finished"] if record.get("inputs") == inputs else []
+        self._finished = {vintage: files for vintage, files in recorded if files == self._files_of(vintage)}
 
-    def _stored_vintages(self) -> set[int]:
-        names = Folder(self._spark, self._path).names()
-        return {int(name.removeprefix("vintage=")) for name in names if name.startswith("vintage=")}
+    def _files_of(self, vintage: int) -> list[str]:
+        return Folder(self._spark, f"{self._path}/vintage={vintage}").names()
 
-    def _record(self) -> None:
-        self._journal.append({"inputs": self._inputs, "finished": sorted(self._has_rows.items())})
+    def _record(self, finished: Iterable[tuple[int, list[str]]]) -> None:
+        self._finished = dict(finished)
+        self._journal.append({"inputs": self._inputs, "finished": sorted(self._finished.items())})
 
     def unfinished(self, vintages: Sequence[int]) -> list[int]:
         """Those of ``vintages`` that still have to be built."""
-        return [vintage for vintage in vintages if vintage not in self._has_rows]
+        return [vintage for vintage in vintages if vintage not in self._finished]
 
     def sink_crosswalk(self, crosswalks: DataFrame, vintages: Sequence[int]) -> None:
-        """Replace the files of ``vintages``. They count as unfinished until all are written."""
-        crosswalks = materialize(crosswalks.selectExpr(*CROSSWALK_COLUMNS))
-        filled = {row.vintage for row in crosswalks.select("vintage").distinct().take(len(vintages))}
-        if self._journal.latest:
-            self._has_rows = {vintage: rows for vintage, rows in self._has_rows.items() if vintage not in vintages}
-            self._record()
-        writer = crosswalks.orderBy("vintage", "source_id", "target_id").write.partitionBy("vintage")
-        writer.options(**DELIMITED_OPTIONS, partitionOverwriteMode="dynamic").csv(self._path, "overwrite", sep="\t")
-        self._has_rows |= {vintage: vintage in filled for vintage in vintages}
-        self._record()
+        """Replace the files of ``vintages``. They count as unfinished until all are written.
+
+        A vintage gets a single file unless it is too large for one task, and a header even without rows.
+        """
+        self._record(entry for entry in self._finished.items() if entry[0] not in vintages)
+        earlier_files = {vintage: self._files_of(vintage) for vintage in vintages}
+        (
+            crosswalks.selectExpr(*CROSSWALK_COLUMNS)
+            .hint("rebalance", "vintage")
+            .sortWithinPartitions("vintage", "source_id", "target_id")
+            .write.partitionBy("vintage")
+            .options(**DELIMITED_OPTIONS, partitionOverwriteMode="dynamic", extension="tsv")
+            .csv(self._path, mode="overwrite", sep="\t")
+        )
+        files = {vintage: self._files_of(vintage) for vintage in vintages}
+        for vintage in vintages:
+            if files[vintage] == earlier_files[vintage]:
+                sink_tsv(self._spark.createDataFrame([], _FILE_SCHEMA).coalesce(1), self._path, f"vintage={vintage}")
+                files[vintage] = self._files_of(vintage)
+        self._record((self._finished | files).items())
 
     def scan_crosswalk(self) -> DataFrame:
         """The rows of all finished vintages."""
-        reader = self._spark.read.schema(_FILE_SCHEMA).options(header=True, sep="\t", mode="FAILFAST")
-        finished = [vintage for vintage, has_rows in self._has_rows.items() if has_rows]
-        return reader.csv(self._path).where(F.col("vintage").isin(finished)).selectExpr(*CROSSWALK_COLUMNS)
+        schema = f"{_FILE_SCHEMA}, vintage int"
+        if not self._finished:
+            return self._spark.createDataFrame([], schema).selectExpr(*CROSSWALK_COLUMNS)
+        rows = self._spark.read.csv(self._path, schema, sep="\t", header=True, mode="FAILFAST")
+        return rows.where(F.col("vintage").isin(*self._finished)).selectExpr(*CROSSWALK_COLUMNS)

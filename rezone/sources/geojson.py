@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rezone.functions.geometry import GEOMETRY
 from rezone.functions.projection import DEGREES, METRES
 from rezone.sources.sinks import sink_json_lines
-from rezone.sources.tables import GEOMETRY
 
 LAYER_PROPERTIES = {
     "feature_id": "bigint",

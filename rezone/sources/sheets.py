@@ -12,7 +12,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rezone.functions.delimited import decode_text, split_cells_sql, split_lines
+from rezone.functions.delimited import count_sql, decode_text, split_cells_sql, split_lines
 from rezone.functions.literals import sql_literal
 from rezone.rules import OFFICIAL_LAYOUT, OFFICIAL_PERIOD, YEARLY_LAYOUTS, YEARLY_SHEET_NAME, SheetLayout
 
@@ -52,9 +52,16 @@ def scan_header_block(sheets: DataFrame) -> DataFrame:
     return sheets.withColumn("header", F.expr(f"transform({rows}, line -> {split_cells_sql('line')})"))
 
 
-def scan_body(sheets: DataFrame) -> DataFrame:
-    """One row per line below the header, with its ``cells`` and its ``line_no`` in the file."""
+def scan_typed_body(sheets: DataFrame) -> DataFrame:
+    """One row per numbered line below the header, with its ``line_no`` in the file, ``number`` and ``cells``.
+
+    Separator and footnote lines do not start with an integer, and are left out.
+    """
     first = "(layout.preamble_lines + layout.header_rows + 1)"
-    line = f"struct({first} + below AS line_no, {split_cells_sql('line')} AS cells)"
+    line = f"({first} + below AS line_no, {split_cells_sql('line')} AS cells)"
     body = f"transform(slice(lines, {first}, size(lines)), (line, below) -> {line})"
-    return sheets.selectExpr("* EXCEPT (lines, layout)", f"inline({body})")
+    return (
+        sheets.selectExpr("* EXCEPT (lines, layout)", f"inline({body})")
+        .selectExpr("*", f"int({count_sql(1)}) AS number")
+        .where("number IS NOT NULL")
+    )

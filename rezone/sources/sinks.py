@@ -31,7 +31,7 @@ def sink_csv(df: DataFrame, folder: str, name: str) -> None:
 
 def sink_tsv(df: DataFrame, folder: str, name: str) -> None:
     """Write tab-separated UTF-8 with a header."""
-    df.write.mode("overwrite").options(**DELIMITED_OPTIONS).csv(f"{folder}/{name}", sep="\t")
+    df.write.mode("overwrite").options(**DELIMITED_OPTIONS, extension="tsv").csv(f"{folder}/{name}", sep="\t")
 
 
 def sink_json_lines(df: DataFrame, folder: str, name: str, partition_by: str | None = None) -> None:

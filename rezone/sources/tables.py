@@ -8,11 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rezone.functions.calendar import Calendar
+from rezone.functions.geometry import GEOMETRY
 from rezone.functions.text import AliasRules
-from rezone.runtime import collect_bounded
-
-# Polygons, their rings (the outer one first), the rings' vertices, and [x, y].
-GEOMETRY = "array<array<array<array<double>>>>"
+from rezone.runtime import MAX_YEARS, collect_bounded, distinct_years
 
 SCHEMAS = {
     "population_points": (
@@ -40,7 +38,7 @@ SCHEMAS = {
     "party_glossary": "party string, label string",
 }
 
-# Hand-kept rule tables and lists of years become literals in the plan, up to this many rows.
+# The hand-kept alias rules become a literal in the plan, up to this many.
 MAX_RULES = 10_000
 
 
@@ -56,7 +54,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_calendar(spark: SparkSession, data_dir: str) -> Calendar:
     """The election years and the boundaries in force in each."""
-    rows = collect_bounded(read_table(spark, data_dir, "election_calendar"), MAX_RULES, "elections")
+    rows = collect_bounded(read_table(spark, data_dir, "election_calendar"), MAX_YEARS, "elections")
     return Calendar({row.period: row.vintage for row in rows})
 
 
@@ -68,5 +66,4 @@ def read_aliases(spark: SparkSession, data_dir: str) -> AliasRules:
 
 def read_vintages(spark: SparkSession, data_dir: str) -> list[int]:
     """The years for which old boundaries exist, in ascending order."""
-    vintages = read_table(spark, data_dir, "source_zones").select("vintage").distinct()
-    return sorted(row.vintage for row in collect_bounded(vintages, MAX_RULES, "vintages"))
+    return distinct_years(read_table(spark, data_dir, "source_zones"), "vintage")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from rezone.sources.tables import SCHEMAS, read_table, table_path
 from rezone.sources.versioned import VersionedTable
 
 DEFAULT_BATCHES = 3
+MIN_FILES_PER_BATCH = 4
 
 
 def read_table_stream(
@@ -28,7 +28,7 @@ def read_table_stream(
     is_copied = "_SUCCESS" in Folder(spark, replay).names()
     if is_copied or files < batches:
         if not is_copied:
-            parts = batches * math.ceil(max(table.rdd.getNumPartitions(), 1) / batches)
+            parts = batches * max(table.rdd.getNumPartitions() // batches, MIN_FILES_PER_BATCH)
             table.repartitionByRange(parts, *arrival).write.parquet(replay, mode="overwrite")
         path, files = replay, sum(entry.endswith(".parquet") for entry in Folder(spark, replay).names())
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max(files // batches, 1)).parquet(path)
@@ -40,6 +40,13 @@ def run_to_end(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int]
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def append_rows(stream: DataFrame, folder: str) -> DataFrame:
+    """Store the new rows of a stream as Parquet, exactly once, and return all that is stored."""
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{folder}/progress")
+    writer.trigger(availableNow=True).start(f"{folder}/table").awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/table")
+
+
 def append_batches(
     stream: DataFrame, folder: str, summarize: Callable[[DataFrame], DataFrame], schema: str
 ) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rezone.operators import incremental
-from rezone.operators.restate import estimate_results, join_crosswalk
+from rezone.operators import incremental, restate
+from rezone.operators.restate import ZONE_KEY
+from rezone.operators.tallies import filter_observed
 from rezone.plans.inputs import Restatement
 from rezone.rules import SECOND_BALLOT
-from rezone.runtime import materialize, output_folder
+from rezone.runtime import distinct_years, materialize, output_folder
 from rezone.sources.versioned import VersionedTable
 from rezone.streaming.feed import DEFAULT_BATCHES, append_batches, read_table_stream, run_to_end
 
@@ -45,10 +46,12 @@ def stream_restated_results(
     results = VersionedTable(spark, f"{folder}/table", LIVE_RESULT_SCHEMA, "period")
 
     def update(reports: DataFrame, batch_no: int) -> None:
-        periods = incremental.periods_in(reports)
+        periods = distinct_years(reports, "period")
         incremental.merge_reports(tallies, reports, periods, batch_no=batch_no)
         weights = incremental.weights_of_touched_zones(reports, all_weights.where(F.col("period").isin(periods)))
-        fresh = estimate_results(join_crosswalk(tallies.read(periods), weights))
+        contributions = restate.join_crosswalk(filter_observed(tallies.read(periods)), weights)
+        totals = restate.weighted_totals(contributions, ZONE_KEY, F.sum("weight").alias("reported_weight"))
+        fresh = restate.combine_estimates(restate.weighted_votes(contributions, ZONE_KEY), totals, ZONE_KEY)
         incremental.replace_zones(results, fresh, weights, periods, batch_no=batch_no)
 
     reports = _report_stream(spark, data_dir, folder, batches)

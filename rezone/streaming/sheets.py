@@ -5,35 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rezone.operators.harmonize import long_facts, merge_lines, yearly_line_tallies
-from rezone.operators.tallies import TALLY_KEY
-from rezone.runtime import output_folder, spread
+from rezone.functions.text import AliasRules
+from rezone.operators.harmonize import as_facts, yearly_line_tallies
+from rezone.operators.tallies import sum_repeated_parties, unpivot_votes
+from rezone.runtime import output_folder
 from rezone.sources.tables import read_aliases
-from rezone.streaming.feed import DEFAULT_BATCHES, append_batches, read_table_stream
+from rezone.streaming.feed import DEFAULT_BATCHES, append_rows, read_table_stream
 
-FACT_SCHEMA = (
-    "file_id bigint, period int, source_id bigint, zone_name string, ballot string, party string, votes bigint, "
-    "eligible bigint, voters bigint, valid bigint, invalid bigint, share double"
-)
+
+def ingest_sheets(files: DataFrame, aliases: AliasRules, folder: str) -> DataFrame:
+    """Add the votes of a stream of result files to the long table in ``folder``, and return that table.
+
+    It has one row per zone line, ballot and party. Each row thus follows from one file alone, and
+    the stream needs neither a shuffle nor state.
+    """
+    votes = unpivot_votes(sum_repeated_parties(yearly_line_tallies(files, aliases)))
+    return append_rows(as_facts(votes, "file_id", "line_no", "period", "source_id"), folder)
 
 
 def stream_sheet_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Add each arriving sheet's votes to a long table, and sum that table up per period and party.
-
-    Rows are stored per file, so they do not depend on which files share a batch.
-    """
+    """Add each arriving sheet's votes to a long table, and sum that table up per period and party."""
     folder = f"{output_folder(spark, output_dir)}/sheet_ingest"
-    aliases = read_aliases(spark, data_dir)
-
-    def harmonize(files: DataFrame) -> DataFrame:
-        tallies = merge_lines(yearly_line_tallies(spread(files), aliases), keys=("file_id", *TALLY_KEY))
-        return long_facts(tallies, "file_id", "period", "source_id")
-
     files = read_table_stream(spark, data_dir, "result_sheets", folder, ["received_at", "file_id"], batches)
     return (
-        append_batches(files, folder, harmonize, FACT_SCHEMA)
+        ingest_sheets(files, read_aliases(spark, data_dir), folder)
         .groupBy("period", "ballot", "party")
-        .agg(F.expr("sum(votes) AS votes"), F.expr("count(DISTINCT source_id) AS zones"))
+        .agg(F.sum("votes").alias("votes"), F.count_distinct("source_id").alias("zones"))
     )
