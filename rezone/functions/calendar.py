@@ -67,10 +67,6 @@ class Calendar:
         """The election before a period; null for the first."""
         return F.expr(_lookup({later: earlier for earlier, later in pairwise(self.periods)}, period))
 
-    def successor(self, period: str = "period") -> Column:
-        """The election after a period; null for the last."""
-        return F.expr(_lookup(dict(pairwise(self.periods)), period))
-
 
 def state_voted(period: str = "period", state: str = "state_code", coverage: Coverage = COVERAGE) -> Column:
     """Whether a state took part in an election. An unknown state counts only once all states vote."""

@@ -47,11 +47,16 @@ class Edges(NamedTuple):
         return [extreme.reduceat(extreme(*pair), firsts) for extreme in (np.minimum, np.maximum) for pair in ends]
 
 
+def coordinates(spots: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The x and y of an Arrow array of positions."""
+    return pc.list_element(spots, 0).to_numpy(), pc.list_element(spots, 1).to_numpy()
+
+
 def polygon_edges(polygons: pa.ChunkedArray) -> Edges:
     """The edges of a column of polygons in stored order. Every polygon must have one."""
     polygons = polygons.combine_chunks()
     rings = polygons.flatten()
-    x, y = (pc.list_element(rings.flatten(), axis).to_numpy() for axis in (0, 1))
+    x, y = coordinates(rings.flatten())
     ring_of = rings.value_parent_indices().to_numpy()
     starts = np.flatnonzero(ring_of[:-1] == ring_of[1:])
     ring = ring_of[starts]

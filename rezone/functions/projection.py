@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rezone.functions.edges import coordinates
 from rezone.functions.geometry import GEOMETRY
 
 DEGREES = 4326
@@ -74,7 +75,7 @@ def _nested_in_metres(lists: pa.Array, srids: pa.Array) -> pa.Array:
     if pa.types.is_list(lists.type.value_type):
         parts = _nested_in_metres(lists.flatten(), srids.take(lists.value_parent_indices()))
         return pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), parts, mask=lists.is_null())
-    spots = np.column_stack([pc.list_element(lists, axis).to_numpy() for axis in (0, 1)])
+    spots = np.column_stack(coordinates(lists))
     in_degrees = srids.to_numpy() != METRES
     spots[in_degrees] = np.column_stack(to_metres(spots[in_degrees, 0], spots[in_degrees, 1]))
     return pa.ListArray.from_arrays(np.arange(0, spots.size + 1, 2, dtype=np.int32), spots.ravel())
@@ -104,16 +105,16 @@ def bounds_in_degrees(boxes: DataFrame) -> DataFrame:
         f"map_xi - {first} * sin(2 * map_xi) * cosh(2 * map_eta) AS xi",
         f"map_eta - {first} * cos(2 * map_xi) * sinh(2 * map_eta) AS eta",
         "asin(sin(xi) / cosh(eta)) AS chi",
-        f"degrees(chi + {2 * _N}D * sin(2 * chi) + {7 * _N**2 / 3}D * sin(4 * chi)) AS lat",
-        f"{CENTRAL_MERIDIAN} + degrees(atan2(sinh(eta), cos(xi))) AS lon",
+        f"degrees(chi + {2 * _N}D * sin(2 * chi) + {7 * _N**2 / 3}D * sin(4 * chi)) AS centre_lat",
+        f"{CENTRAL_MERIDIAN} + degrees(atan2(sinh(eta), cos(xi))) AS centre_lon",
         f"1.01D * degrees(hypot(max_x - min_x, max_y - min_y) / 2 / {_RADIUS}D) + 0.001D AS lat_reach",
-        "lat_reach / cos(radians(least(abs(lat) + lat_reach, 89.9D))) AS lon_reach",
+        "lat_reach / cos(radians(least(abs(centre_lat) + lat_reach, 89.9D))) AS lon_reach",
     )
     in_degrees = {
-        "min_x": "lon - lon_reach",
-        "min_y": "lat - lat_reach",
-        "max_x": "lon + lon_reach",
-        "max_y": "lat + lat_reach",
+        "min_x": "centre_lon - lon_reach",
+        "min_y": "centre_lat - lat_reach",
+        "max_x": "centre_lon + lon_reach",
+        "max_y": "centre_lat + lat_reach",
     }
     return circles.selectExpr(
         *(name for name in boxes.columns if name not in in_degrees),

@@ -22,7 +22,9 @@ MAX_STEPS = 50
 MIN_GAIN = 0.005
 
 
-def _seed_once(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _seed_once(
+    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """One weighted k-means++ run on the sample: its cost and its centres."""
     centres = sample[random.choice(len(sample), 1, p=weights / weights.sum())]
     while len(centres) < k:
@@ -44,13 +46,13 @@ def _starting_centres(rows: DataFrame, vector: str, k: int) -> np.ndarray:
     small but distant group is not missed.
     """
     moments = rows.selectExpr(f"posexplode({vector}) AS (axis, value)").groupBy("axis")
-    axes = sorted(moments.agg(F.expr("avg(value) AS mean"), F.expr("var_pop(value) AS variance")).collect())
+    axes = sorted(moments.agg(F.avg("value").alias("mean"), F.var_pop("value").alias("variance")).collect())
     if not axes:
         return np.empty((0, 0))
     mean, variance = [round(axis.mean, 6) for axis in axes], round(sum(axis.variance for axis in axes), 6) + 1e-6
     drawn = (
         rows.groupBy(vector)
-        .agg(F.expr("count(*) AS copies"))
+        .agg(F.count("*").alias("copies"))
         .selectExpr("*", f"copies * ({variance}D + {squared_distance_sql(vector, sql_literal(mean))}) AS importance")
         .selectExpr("*", f"importance * {2**40} / (pmod(xxhash64({vector}), {2**40}) + 1) AS priority")
         .orderBy(F.desc("priority"), vector)
@@ -65,7 +67,8 @@ def _starting_centres(rows: DataFrame, vector: str, k: int) -> np.ndarray:
 
 
 def _assign(rows: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
-    costs = f"transform({sql_literal(centres)}, (centre, i) -> ({squared_distance_sql(vector, 'centre')} AS cost, i AS cluster))"
+    cost = squared_distance_sql(vector, "centre")
+    costs = f"transform({sql_literal(centres)}, (centre, i) -> ({cost} AS cost, i AS cluster))"
     return rows.selectExpr("*", f"inline(array(array_min({costs})))")
 
 
@@ -82,7 +85,7 @@ def k_means(rows: DataFrame, vector: str, k: int) -> DataFrame:
     assigned, previous_cost = None, np.inf
     for _ in range(MAX_STEPS):
         candidate = _assign(rows, vector, centres)
-        clusters = candidate.groupBy("cluster").agg(F.expr(mean), F.expr("sum(cost) AS cost")).collect()
+        clusters = candidate.groupBy("cluster").agg(F.expr(mean), F.sum("cost").alias("cost")).collect()
         if assigned is not None and len(clusters) < len(centres):
             break
         assigned, cost = candidate, sum(cluster.cost for cluster in clusters)

@@ -32,7 +32,7 @@ def overlay_pairs(
     zones = overlay.tile_zones(
         overlay.source_layers(sources)
         .union(overlay.target_layer(targets))
-        .union(overlay.target_layer(western, WEST_LAYER))
+        .union(overlay.target_layer(western, layer=WEST_LAYER))
     )
     is_western = F.col("vintage") < coverage.everyone_from
     return (

@@ -1,0 +1,128 @@
+"""Divide one square tile into faces, each covered by a single feature or by none.
+
+Coordinates are whole centimetres from the tile's corner. The outlines and the tile's frame are cut
+wherever they meet by snap rounding (Hobby, "Practical segment intersection with finite precision
+output", 1999), which is exact and leaves no crossing behind. The faces therefore always tile the
+square, and neighbouring tiles cut their common side at the same nodes.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from rezone.functions.edges import Edges, expand_ranges
+from rezone.operators.components import lowest_linked
+from rezone.operators.ray_casting import contained_points
+
+NOBODY = np.iinfo(np.int64).max
+OUTSIDE = -1
+
+# How far beside an edge a face is probed for what covers it.
+_PROBE_DISTANCE = 1e-4
+
+
+def _cross(u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    return u[:, 0] * v[:, 1] - u[:, 1] * v[:, 0]
+
+
+def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct rows, and the place of each given row among them."""
+    order = np.lexsort(rows.T[::-1])
+    is_new = np.r_[True, np.diff(rows[order], axis=0).any(axis=1)]
+    places = np.empty(len(rows), np.int64)
+    places[order] = np.cumsum(is_new) - 1
+    return rows[order[is_new]], places
+
+
+def _crossings(start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+    """The rounded points where lines cross. The lines run eastwards and are sorted by their start."""
+    south, north = np.minimum(start, end)[:, 1], np.maximum(start, end)[:, 1]
+    points, step = [], end - start
+    for a, b in expand_ranges(np.arange(1, len(start) + 1), np.searchsorted(start[:, 0], end[:, 0], "right")):
+        level = (south[a] <= north[b]) & (south[b] <= north[a])
+        a, b = a[level], b[level]
+        before, after = _cross(step[b], start[a] - start[b]), _cross(step[b], end[a] - start[b])
+        straddled = np.sign(_cross(step[a], start[b] - start[a])) * np.sign(_cross(step[a], end[b] - start[a])) < 0
+        cross = straddled & (np.sign(before) * np.sign(after) < 0)
+        # Python's integers keep the product exact, so every tile rounds a crossing alike.
+        part, whole = (value[cross, None].astype(object) for value in (before, before - after))
+        points.append(start[a[cross]] + ((2 * part * step[a[cross]] + whole) // (2 * whole)).astype(np.int64))
+    return points
+
+
+def _snap_round(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Route every line through the nodes whose unit square it passes: the nodes, the pieces, and their lines."""
+    nodes, _ = _distinct_rows(np.concatenate([start, end, *_crossings(start, end)]))
+    south, north = np.minimum(start, end)[:, 1], np.maximum(start, end)[:, 1]
+    first, stop = np.searchsorted(nodes[:, 0], start[:, 0]), np.searchsorted(nodes[:, 0], end[:, 0], "right")
+    visits = []
+    for line, node in expand_ranges(first, stop):
+        level = (south[line] <= nodes[node, 1]) & (nodes[node, 1] <= north[line])
+        line, node = line[level], node[level]
+        step, offset = end[line] - start[line], nodes[node] - start[line]
+        height, span = 2 * _cross(step, offset), np.abs(step).sum(axis=1)
+        # Of its corners, a unit square includes only the lower left one.
+        passes = np.flatnonzero((np.abs(height) < span) | ((height == span) & (step[:, 1] < 0)))
+        passes = passes[np.lexsort(((step * offset).sum(axis=1)[passes], line[passes]))]
+        visits.append(np.column_stack([line[passes], node[passes]]))
+    line, node = np.concatenate(visits).T
+    goes_on = np.flatnonzero(line[:-1] == line[1:])
+    return nodes, np.column_stack([node[goes_on], node[goes_on + 1]]), line[goes_on]
+
+
+def _first_containing(polygon: np.ndarray, ends: np.ndarray, probes: np.ndarray) -> np.ndarray:
+    """For each probe the lowest ``polygon`` whose edges, rows of x1, y1, x2, y2, enclose it; else ``NOBODY``."""
+    order = np.argsort(polygon, kind="stable")
+    names, numbers = np.unique(polygon[order], return_inverse=True)
+    lowest = np.full(len(probes), NOBODY)
+    for number, probe in contained_points(Edges(numbers, numbers, *ends[order].T.astype(float)), *probes.T):
+        np.minimum.at(lowest, probe, names[number])
+    return lowest
+
+
+def _cycles(origin: np.ndarray, step: np.ndarray, twin: np.ndarray) -> np.ndarray:
+    """Number the closed walks that always take the sharpest left turn. Each runs around one face."""
+    around = np.lexsort((np.arctan2(step[:, 1], step[:, 0]), origin))
+    firsts = np.flatnonzero(np.diff(origin[around], prepend=-1))
+    clockwise = np.arange(len(around)) - 1
+    clockwise[firsts] = np.r_[firsts[1:], len(around)] - 1
+    return np.unique(lowest_linked(len(around), twin[around], around[clockwise]), return_inverse=True)[1]
+
+
+def trace_faces(polygon: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The sides of all faces within a tile, given the edges of the polygons in order of precedence.
+
+    Returns each side's ends, running with its face on the left, that face, the face across it or
+    ``OUTSIDE``, and the first polygon that covers the face or ``NOBODY``.
+    """
+    low, high = np.minimum(ends[:, :2], ends[:, 2:]), np.maximum(ends[:, :2], ends[:, 2:])
+    is_near = ((low <= size + 1) & (high >= -1)).all(axis=1)
+    frame = size * np.array([[0, 0, 1, 0], [1, 0, 1, 1], [0, 1, 1, 1], [0, 0, 0, 1]])
+    near = np.concatenate([ends[is_near], frame])
+    westwards = np.where(near[:, 0] == near[:, 2], near[:, 1] > near[:, 3], near[:, 0] > near[:, 2])
+    lines, line_of = _distinct_rows(np.where(westwards[:, None], near[:, [2, 3, 0, 1]], near))
+    nodes, pieces, piece_line = _snap_round(lines[:, :2], lines[:, 2:])
+
+    inner, _ = _distinct_rows(np.sort(pieces[((nodes[pieces] >= 0) & (nodes[pieces] <= size)).all(axis=(1, 2))]))
+    sides = np.concatenate([inner, inner[:, ::-1]])
+    twin = np.roll(np.arange(len(sides)), len(inner))
+    start, step = nodes[sides[:, 0]], nodes[sides[:, 1]] - nodes[sides[:, 0]]
+    side_ends, cycle = nodes[sides].reshape(-1, 4), _cycles(sides[:, 0], step, twin)
+    one = np.unique(cycle, return_index=True)[1]
+    left = step[one, ::-1] * [-1, 1] / np.hypot(*step[one].T)[:, None]
+    probes = start[one] + step[one] / 2 + _PROBE_DISTANCE * left
+
+    # A face is the smallest counter-clockwise cycle around its probe, which joins holes to their faces.
+    areas = np.bincount(cycle, _cross(start - start[one][cycle], step))
+    by_area, encloses = np.argsort(np.argsort(areas, kind="stable")), areas[cycle] > 0
+    face = _first_containing(by_area[cycle[encloses]], side_ends[encloses], probes)
+    face[face == NOBODY] = OUTSIDE
+
+    outlines = [(polygon[~is_near], ends[~is_near])]
+    own_lines = line_of[: -len(frame)]
+    for edge, piece in expand_ranges(*(np.searchsorted(piece_line, own_lines, side) for side in ("left", "right"))):
+        outlines.append((polygon[is_near][edge], nodes[pieces[piece]].reshape(-1, 4)))
+    owner = _first_containing(*map(np.concatenate, zip(*outlines)), probes)
+
+    kept = np.flatnonzero((face[cycle] != OUTSIDE) & (face[cycle] != face[cycle[twin]]))
+    return side_ends[kept], face[cycle[kept]], face[cycle[twin[kept]]], owner[cycle[kept]]

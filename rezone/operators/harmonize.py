@@ -75,8 +75,9 @@ def with_ballot_columns(sheets: DataFrame, roles: ColumnRoles, aliases: AliasRul
     """
 
     def positions(total: str, ballot: str) -> str:
-        wanted = sql_literal(roles.columns_for(total, ballot))
-        return f"array_remove(transform({wanted}, wanted -> get(places, int(array_position(names, wanted)))), 0)"
+        names = sql_literal(roles.columns_for(total, ballot))
+        places = f"transform({names}, name -> int(array_position(column_names, name)))"
+        return f"transform(array_remove({places}, 0), place -> header[place - 1].col_pos)"
 
     def columns_of(ballot: str) -> str:
         totals = ", ".join(f"{positions(total, ballot)} AS {total}" for total in TOTALS)
@@ -85,8 +86,9 @@ def with_ballot_columns(sheets: DataFrame, roles: ColumnRoles, aliases: AliasRul
 
     return (
         with_vote_columns(sheets, roles, aliases)
-        .selectExpr("* EXCEPT (header)", "header.column_name AS names", "array_prepend(header.col_pos, 0) AS places")
-        .selectExpr("* EXCEPT (names, places, vote_columns)", f"array({', '.join(map(columns_of, BALLOTS))}) AS ballots")
+        .selectExpr("*", "header.column_name AS column_names")
+        .selectExpr("*", f"array({', '.join(map(columns_of, BALLOTS))}) AS ballots")
+        .drop("header", "column_names", "vote_columns")
     )
 
 
@@ -145,8 +147,9 @@ def harmonize_official(files: DataFrame, aliases: AliasRules) -> DataFrame:
         .transform(name_official_columns)
         .transform(with_ballot_columns, OFFICIAL_ROLES, aliases)
         .transform(scan_typed_body)
-        .selectExpr("*", "number AS zone_no", "first_target_id + number - 1 AS target_id", f"{cell_sql(3)} AS zone_name")
+        .selectExpr("*", "number AS zone_no", "first_target_id + number - 1 AS target_id")
         .transform(filter_leaf_zones)
+        .withColumn("zone_name", F.expr(cell_sql(3)))
         .transform(unpivot_ballots)
         .transform(unpivot_votes)
         .transform(as_facts, "period", "target_id")

@@ -42,7 +42,7 @@ def cross_products(df: DataFrame, vector: str, group: str = "0") -> dict[int, np
         .mapInArrow(_batch_products, "group bigint, products array<double>")
         .selectExpr("group", "posexplode(products) AS (place, product)")
         .groupBy("group", "place")
-        .agg(F.expr("sum(product) AS product"))
+        .agg(F.sum("product").alias("product"))
     )
     flat = defaultdict(list)
     for key, _, product in sorted(collect_bounded(entries, MAX_MATRIX_ENTRIES, "matrix entries")):

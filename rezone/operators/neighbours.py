@@ -94,7 +94,7 @@ def nearest_profiles(
     pivots = profiles.sparkSession.sparkContext.broadcast(np.array([row.profile for row in chosen]))
 
     members = materialize(_with_cells(members, pivots))
-    searchers = members.where("copy_no = 1").selectExpr("target_id AS searcher_id", "profile AS profile", "cell AS cell")
+    searchers = members.where("copy_no = 1").drop("copy_no").toDF("searcher_id", "profile", "cell")
     at_home = materialize(_nearest(_search_cells(searchers, members, k + 1, block_size), "searcher_id", k + 1))
     radii = at_home.groupBy("searcher_id").agg(
         F.expr(f"if(count(*) > {k}, {thoroughness} * max(distance), 1e100) AS radius")

@@ -29,14 +29,16 @@ WEST_LAYER = -2
 ZONES_PER_TILE_SIDE = 4
 MIN_TILE_DEGREES = 1e-3
 
-_ZONES = "array<struct<layer: int, zone_id: bigint, candidates: int>>"
-
 
 @dataclass(frozen=True)
 class TiledZones:
-    """The polygons of ascending ``layers`` on tiles of ``tile_size`` degrees, and the limits of a block."""
+    """The polygons of ascending ``layers`` on tiles of ``tile_size`` degrees, and the limits of a block.
+
+    ``fields`` are the columns that a point takes over from its zone.
+    """
 
     polygons: DataFrame
+    fields: list[str]
     layers: list[int]
     tile_size: float
     points_per_block: int = 50_000
@@ -64,46 +66,46 @@ def source_layers(sources: DataFrame) -> DataFrame:
     return sources.selectExpr("vintage AS layer", "source_id AS zone_id", "srid", "geometry")
 
 
-def target_layer(targets: DataFrame, layer: int = TARGET_LAYER) -> DataFrame:
+def target_layer(targets: DataFrame, *attributes: str, layer: int = TARGET_LAYER) -> DataFrame:
     """Today's zones as one layer."""
-    return targets.selectExpr(f"{layer} AS layer", "target_id AS zone_id", "srid", "geometry")
+    return targets.selectExpr(f"{layer} AS layer", "target_id AS zone_id", "srid", "geometry", *attributes)
 
 
 def tile_zones(layers: DataFrame) -> TiledZones:
     """Spread rows of ``layer``, ``zone_id``, ``srid`` and ``geometry`` over tiles that suit their size.
 
-    Zones without an id contain nothing, but their layer still counts.
+    Further columns describe a zone. Zones without an id contain nothing, but their layer still counts.
     """
     polygons = bounds_in_degrees(bounded_polygons(layers))
     extent, numbers = polygons.agg(typical_extent(), F.collect_set("layer")).first()
     size = max(ZONES_PER_TILE_SIDE * extent, MIN_TILE_DEGREES)
-    return TiledZones(spread_over_tiles(polygons.where("zone_id IS NOT NULL"), size), sorted(numbers), size)
+    fields = [name for name in layers.columns if name not in ("layer", "srid", "geometry")]
+    return TiledZones(spread_over_tiles(polygons.where("zone_id IS NOT NULL"), size), fields, sorted(numbers), size)
 
 
 def _find_zones(points: pa.Table, polygons: pa.Table, layers: list[int]) -> np.ndarray:
-    """For each point and layer, the lowest zone id that contains the point and how many ids do."""
-    slots = points.num_rows * len(layers)
-    lowest, candidates = np.full(slots, np.iinfo(np.int64).max), np.zeros(slots, np.int64)
+    """For each point and layer, the row of the first zone that contains the point, and how many zones do.
+
+    ``polygons`` is sorted by layer and zone id, and a zone is known by the first of its rows.
+    """
+    slots = len(layers) * points.num_rows
+    first, last, candidates = np.full(slots, polygons.num_rows), np.full(slots, -1), np.zeros(slots, np.int64)
     if points.num_rows and polygons.num_rows:
-        polygons = polygons.sort_by([("layer", "ascending"), ("zone_id", "ascending")])
-        layer_of, id_of = np.searchsorted(layers, polygons["layer"].to_numpy()), polygons["zone_id"].to_numpy()
-        edges, highest = polygon_edges(polygons["rings"]), np.full(slots, np.iinfo(np.int64).min)
-        for polygon, point in PointBlock(points).contained(edges, polygons["srid"].to_numpy()):
-            slot, zone_id = layer_of[polygon] * points.num_rows + point, id_of[polygon]
-            np.minimum.at(lowest, slot, zone_id)
-            # Ids ascend from step to step, so a zone is new to a slot if it exceeds all counted there.
-            is_new = zone_id > highest[slot]
-            np.maximum.at(highest, slot, zone_id)
-            _count_distinct(candidates, slot[is_new], zone_id[is_new], highest)
-    return np.stack([lowest, candidates]).reshape(2, len(layers), points.num_rows).T
-
-
-def _count_distinct(counts: np.ndarray, slot: np.ndarray, zone_id: np.ndarray, highest: np.ndarray) -> None:
-    """Add each slot's number of distinct ids. Only those below its highest, which are rare, need a sort."""
-    counts[slot] += 1
-    below = zone_id < highest[slot]
-    if below.any():
-        np.add.at(counts, np.unique(np.stack([slot[below], zone_id[below]]), axis=1)[0], 1)
+        layer_of = np.searchsorted(layers, polygons["layer"].to_numpy())
+        starts_zone = np.r_[True, (np.diff(layer_of) != 0) | (np.diff(polygons["zone_id"].to_numpy()) != 0)]
+        zone_of = np.flatnonzero(starts_zone)[np.cumsum(starts_zone) - 1]
+        edges, srids = polygon_edges(polygons["rings"]), polygons["srid"].to_numpy()
+        for polygon, point in PointBlock(points).contained(edges, srids):
+            slot, zone = layer_of[polygon] * points.num_rows + point, zone_of[polygon]
+            is_new = zone > last[slot]
+            slot, zone = slot[is_new], zone[is_new]
+            np.minimum.at(first, slot, zone)
+            np.maximum.at(last, slot, zone)
+            # This counts each slot's last zone. Only the rare zones before it need a sort to be counted once.
+            candidates[slot] += 1
+            before = zone < last[slot]
+            np.add.at(candidates, np.unique(zone[before] * slots + slot[before]) % slots, 1)
+    return np.stack([first, candidates], dtype=np.int32).reshape(2, len(layers), points.num_rows).T
 
 
 def _add_up_alike(points: pa.Table, found: np.ndarray, by: list[str], sums: list[str]) -> tuple[pa.Table, np.ndarray]:
@@ -119,23 +121,24 @@ def _add_up_alike(points: pa.Table, found: np.ndarray, by: list[str], sums: list
     return groups.rename_columns({f"{name}_sum": name for name in sums}), found[groups["row_min"].to_numpy()]
 
 
-def _locate(blocks: Blocks, layers: list[int], keep: list[str], sums: list[str]) -> DataFrame:
+def _locate(blocks: Blocks, layers: list[int], fields: list[str], keep: list[str], sums: list[str]) -> DataFrame:
     def locate(points: pa.Table, polygons: pa.Table) -> pa.Table:
+        polygons = polygons.sort_by([("layer", "ascending"), ("zone_id", "ascending")])
         found = _find_zones(points, polygons, layers)
         if sums and found.size:
             points, found = _add_up_alike(points, found, keep, sums)
-        zone_id, candidates = found.reshape(-1, 2).T
-        entries = {
-            "layer": np.tile(np.array(layers, np.int32), len(found)),
-            "zone_id": pa.array(zone_id, mask=candidates == 0),
-            "candidates": candidates.astype(np.int32),
-        }
+        row, candidates = found.reshape(-1, 2).T
+        zones = polygons.select(fields).take(pa.array(row, mask=candidates == 0))
+        entries = pa.StructArray.from_arrays(
+            [np.tile(np.int32(layers), len(found)), *(zones[name].combine_chunks() for name in fields), candidates],
+            ["layer", *fields, "candidates"],
+        )
         offsets = np.arange(len(found) + 1, dtype=np.int32) * len(layers)
-        zones = pa.ListArray.from_arrays(offsets, pa.record_batch(entries).to_struct_array())
-        return points.select([*keep, *sums]).append_column("zones", zones)
+        return points.select([*keep, *sums]).append_column("zones", pa.ListArray.from_arrays(offsets, entries))
 
-    schema = f"{blocks.left.selectExpr(*keep, *sums).schema.toDDL()}, zones {_ZONES}"
-    return blocks.apply(locate, schema, ["lon", "lat", *keep, *sums], ["layer", "zone_id", "srid", "rings"])
+    entry = blocks.right.selectExpr("layer", *fields, "0 AS candidates").schema.simpleString()
+    schema = f"{blocks.left.selectExpr(*keep, *sums).schema.toDDL()}, zones array<{entry}>"
+    return blocks.apply(locate, schema, ["lon", "lat", *keep, *sums], ["layer", *fields, "srid", "rings"])
 
 
 def join_points_in_zones(
@@ -151,17 +154,21 @@ def join_points_in_zones(
     """
     blocks, keep, sums = zones.blocks_with(points), list(keep), list(sums)
     if not blocks.right_is_split:
-        return _locate(blocks, zones.layers, keep, sums)
+        return _locate(blocks, zones.layers, zones.fields, keep, sums)
 
     # Where a tile's polygons were divided, each of its points has an answer from every part.
+    def merged_entry(i: int) -> str:
+        fields = ", ".join(f"min_by(zones[{i}].{name}, zones[{i}].zone_id) AS {name}" for name in zones.fields)
+        return f"({zones.layers[i]} AS layer, {fields}, int(sum(zones[{i}].candidates)) AS candidates)"
+
     point = list(dict.fromkeys(["point_id", *keep, *sums]))
-    entries = ", ".join(
-        f"({layer} AS layer, min(zones[{i}].zone_id) AS zone_id, int(sum(zones[{i}].candidates)) AS candidates)"
-        for i, layer in enumerate(zones.layers)
+    merged = (
+        _locate(blocks.where("is_partial"), zones.layers, zones.fields, point, [])
+        .groupBy(*point)
+        .agg(F.expr(f"array({', '.join(map(merged_entry, range(len(zones.layers))))}) AS zones"))
     )
-    parts = _locate(blocks.where("is_partial"), zones.layers, point, [])
-    merged = parts.groupBy(*point).agg(F.expr(f"array({entries}) AS zones")).select(*keep, *sums, "zones")
-    return _locate(blocks.where("NOT is_partial"), zones.layers, keep, sums).union(merged)
+    whole = _locate(blocks.where("NOT is_partial"), zones.layers, zones.fields, keep, sums)
+    return whole.union(merged.select(whole.columns))
 
 
 def with_target(points: DataFrame, zones: TiledZones, keep: Sequence[str] = (), sums: Sequence[str] = ()) -> DataFrame:

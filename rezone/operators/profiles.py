@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rezone.functions.calendar import Calendar
 from rezone.functions.literals import sql_literal
+from rezone.operators.tallies import filter_slice
 
 # The elections of one zone, in order.
 OVER_TIME = "OVER (PARTITION BY target_id ORDER BY period)"
@@ -34,12 +35,23 @@ def election_profiles(votes: DataFrame, parties: Sequence[str]) -> DataFrame:
     return votes.groupBy("period", "target_id").agg(F.expr(f"array({listed}) AS profile"), F.expr(f"{rest} AS rest"))
 
 
+def _in_order(elections: DataFrame) -> DataFrame:
+    return elections.groupBy("target_id").agg(F.expr("sort_array(collect_list((period, profile))).profile AS history"))
+
+
 def history_profiles(elections: DataFrame, periods: Sequence[int]) -> DataFrame:
     """Per target that has all of ``periods``, its election profiles joined into one, oldest first."""
-    return (
-        elections.where(F.col("period").isin(list(periods)))
-        .groupBy("target_id")
-        .agg(F.expr("sort_array(collect_list((period, profile))) AS history"))
-        .where(f"size(history) = {len(periods)}")
-        .selectExpr("target_id", "flatten(history.profile) AS profile")
-    )
+    complete = _in_order(filter_slice(elections, periods)).where(f"size(history) = {len(periods)}")
+    return complete.selectExpr("target_id", "flatten(history) AS profile")
+
+
+def mean_profiles(elections: DataFrame) -> DataFrame:
+    """Per target, its number of ``periods`` and its mean ``profile`` over them.
+
+    The sum runs in the order of the elections, so that equal histories give exactly equal means.
+    """
+    mean = """aggregate(
+        history, array_repeat(0D, size(history[0])),
+        (sums, profile) -> zip_with(sums, profile, (total, part) -> total + part),
+        sums -> transform(sums, total -> total / size(history)))"""
+    return _in_order(elections).selectExpr("target_id", "bigint(size(history)) AS periods", f"{mean} AS profile")

@@ -35,17 +35,23 @@ class PointBlock:
             x, y = self.coordinates(srid)
             if srid not in self._northwards:
                 self._northwards[srid] = np.argsort(y)
-            order = self._northwards[srid]
-            x, y = x[order], y[order]
-
-            west, south, east, north = edges.of_polygons(first, stop - 1).bounds()
-            for box, point in expand_ranges(np.searchsorted(y, south), np.searchsorted(y, north)):
-                in_band = x[point]
-                in_box = np.flatnonzero((in_band >= west[box]) & (in_band < east[box]))
-                if len(in_box):
-                    polygon, point = first + box[in_box], point[in_box]
-                    inside = _crosses_oddly(edges.of_polygons(polygon[0], polygon[-1]), polygon, point, x, y)
-                    yield polygon[inside], order[point[inside]]
+            yield from contained_points(edges.of_polygons(first, stop - 1), x, y, self._northwards[srid])
+
+
+def contained_points(
+    edges: Edges, x: np.ndarray, y: np.ndarray, northwards: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair consecutively numbered polygons with the points inside them. ``northwards`` sorts the points by y."""
+    order = np.argsort(y) if northwards is None else northwards
+    x, y = x[order], y[order]
+    west, south, east, north = edges.bounds()
+    for box, point in expand_ranges(np.searchsorted(y, south), np.searchsorted(y, north)):
+        in_band = x[point]
+        in_box = np.flatnonzero((in_band >= west[box]) & (in_band < east[box]))
+        if len(in_box):
+            polygon, point = edges.polygon[0] + box[in_box], point[in_box]
+            inside = _crosses_oddly(edges.of_polygons(polygon[0], polygon[-1]), polygon, point, x, y)
+            yield polygon[inside], order[point[inside]]
 
 
 def _crosses_oddly(edges: Edges, polygon: np.ndarray, point: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:

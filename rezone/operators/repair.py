@@ -1,0 +1,236 @@
+"""Make each boundary layer tile its land: cut overlaps, absorb slivers and close gaps.
+
+Every tile is divided into faces by the outlines that cross it. A face goes to the lowest zone number
+that covers it, as census points do. Faces of one owner that touch form a region, whatever tiles they
+lie in. Regions that are too small or too narrow join the neighbour with the longest common border,
+and the borders that remain are strung into rings again.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rezone.functions.edges import polygon_edges
+from rezone.operators.components import connected_components, lowest_linked
+from rezone.operators.faces import NOBODY, OUTSIDE, trace_faces
+from rezone.operators.groups import summarize_for_join
+from rezone.operators.tiles import bounded_polygons, typical_extent
+from rezone.runtime import materialize
+
+ZONES_PER_TILE_SIDE = 6
+POLYGONS_PER_TILE = 2_000
+
+# Repaired outlines lie on a grid of centimetres, and tile sides are powers of two of them.
+UNITS_PER_METRE = 100
+MIN_TILE_SIZE = 1_024
+
+_TILE = ["vintage", "west", "south", "size"]
+_CONTACTS = (
+    "vintage int, face bigint, across bigint, feature_id bigint, length double, area double, sides array<bigint>"
+)
+_TOUCHES_TILE = f"""
+    {UNITS_PER_METRE} * min_x <= west + size + 2 AND {UNITS_PER_METRE} * max_x >= west - 2
+    AND {UNITS_PER_METRE} * min_y <= south + size + 2 AND {UNITS_PER_METRE} * max_y >= south - 2"""
+
+Spot = tuple[int, int]
+
+
+def _on_tiles(polygons: DataFrame, size: int) -> DataFrame:
+    def corners(axis: str) -> str:
+        low, high = f"{UNITS_PER_METRE} * min_{axis} - 2", f"{UNITS_PER_METRE} * max_{axis} + 2"
+        return f"explode(sequence(floor(({low}) / {size}) * {size}, floor(({high}) / {size}) * {size}, {size}))"
+
+    columns = polygons.selectExpr("*", f"{size}L AS size", f"{corners('x')} AS west")
+    return columns.selectExpr("*", f"{corners('y')} AS south")
+
+
+def _quarter(tiled: DataFrame, crowded: DataFrame) -> DataFrame:
+    quarters = (
+        tiled.join(crowded, _TILE, "left_semi")
+        .selectExpr("*", "size DIV 2 AS half", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (east, north)")
+        .selectExpr("* EXCEPT (west, south, size)", "west + east * half AS west", "south + north * half AS south")
+        .withColumnRenamed("half", "size")
+        .where(_TOUCHES_TILE)
+    )
+    return tiled.join(crowded, _TILE, "left_anti").unionByName(quarters.drop("east", "north"))
+
+
+def _on_bounded_tiles(polygons: DataFrame, size: int, limit: int) -> DataFrame:
+    """Spread polygons over tiles, and quarter the tiles that hold more than ``limit`` small ones."""
+    tiled, quartered = _on_tiles(polygons, size), []
+    separable = f"size > {MIN_TILE_SIZE} AND {UNITS_PER_METRE} * greatest(max_x - min_x, max_y - min_y) < size / 2"
+    while True:
+        crowded = tiled.where(separable).groupBy(*_TILE).count().where(F.col("count") > limit)
+        if crowded.isEmpty():
+            break
+        quartered.append(materialize(crowded))
+        tiled = materialize(_quarter(tiled, quartered[-1]))
+    if not quartered:
+        return tiled
+
+    # A larger tile must cut its side where two quarters meet. A polygon of no extent marks the spot.
+    pins = reduce(DataFrame.union, quartered).selectExpr("*", "stack(4, 1, 0, 0, 1, 2, 1, 1, 2) AS (east, north)")
+    spot = f"array((west + east * size / 2) / {UNITS_PER_METRE}, (south + north * size / 2) / {UNITS_PER_METRE})"
+    pins = bounded_polygons(pins.selectExpr("vintage", f"array(array(array_repeat({spot}, 2))) AS geometry"))
+    pins = reduce(lambda rows, crowded: materialize(_quarter(rows, crowded)), quartered, _on_tiles(pins, size))
+    return tiled.unionByName(pins, allowMissingColumns=True)
+
+
+def _contacts_in_tile(key: tuple, polygons: pa.Table) -> pa.Table:
+    """One row per face and face ``across`` from it. Each side on the tile's frame has a row of its own."""
+    vintage, west, south, size = (part.as_py() for part in key)
+    polygons = polygons.sort_by([("source_id", "ascending"), ("feature_id", "ascending")])
+    edges, corner = polygon_edges(polygons["rings"]), np.array([west, south, west, south])
+    ends = np.rint(UNITS_PER_METRE * np.column_stack(edges[2:])).astype(np.int64) - corner
+    sides, face, across, owner = trace_faces(edges.polygon, ends, size)
+
+    # Faces of one polygon that only a covered outline separates are one face.
+    owner_of = np.full(face.max() + 2, OUTSIDE)
+    owner_of[face] = owner
+    within = owner == owner_of[across]
+    merged = np.append(lowest_linked(face.max() + 1, face[within], across[within]), OUTSIDE)
+    order = np.lexsort((merged[across], merged[face]))
+    order = order[~within[order]]
+    sides, face, across, owner = sides[order] + corner, merged[face[order]], merged[across[order]], owner[order]
+
+    firsts = np.flatnonzero((np.diff(face, prepend=-1) != 0) | (np.diff(across, prepend=-1) != 0) | (across == OUTSIDE))
+    x1, y1, x2, y2 = sides.T / UNITS_PER_METRE
+    first_id = ((west // MIN_TILE_SIZE << 21) + south // MIN_TILE_SIZE) << 21
+    return pa.table(
+        {
+            "vintage": np.full(len(firsts), vintage, np.int32),
+            "face": first_id + face[firsts],
+            "across": pa.array(first_id + across[firsts], mask=across[firsts] == OUTSIDE),
+            "feature_id": polygons["feature_id"].take(pa.array(owner[firsts], mask=owner[firsts] == NOBODY)),
+            "length": np.add.reduceat(np.hypot(x2 - x1, y2 - y1), firsts),
+            "area": np.add.reduceat((x1 - x2) * (y1 + y2) / 2, firsts),
+            "sides": pa.ListArray.from_arrays(4 * np.append(firsts, len(sides)).astype(np.int32), sides.ravel()),
+        }
+    )
+
+
+def _relabel(borders: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rename the ``face`` on either side from ``old`` to ``new``, and drop the borders within one."""
+    for side in ("face", "across"):
+        borders = borders.join(labels.selectExpr("vintage", f"old AS {side}", "new"), ["vintage", side], "left")
+        borders = borders.withColumn(side, F.coalesce("new", side)).drop("new")
+    return borders.where("NOT face <=> across")
+
+
+def _region_borders(contacts: DataFrame) -> DataFrame:
+    """Join the tiles up, so that ``face`` and ``across`` name whole regions. The open sea has a null ``across``."""
+    on_frame = contacts.where("across IS NULL").drop("across")
+    opposite = on_frame.selectExpr(
+        "vintage", "array(sides[2], sides[3], sides[0], sides[1]) AS sides", "face AS across", "feature_id AS other_id"
+    )
+    seams = materialize(on_frame.join(opposite, ["vintage", "sides"], "left"))
+    links = seams.where("face < across AND feature_id <=> other_id").selectExpr("*", "face AS node", "across AS other")
+    regions = connected_components(links, ["vintage"]).selectExpr("vintage", "node AS old", "component AS new")
+    return _relabel(contacts.where("across IS NOT NULL").unionByName(seams.drop("other_id")), materialize(regions))
+
+
+def _judge_regions(borders: DataFrame, min_area: float, max_gap_width: float) -> DataFrame:
+    """Per region its ``feature_id``, the ``heir`` that absorbs it, if any, and whether it ``is_land``."""
+    regions = materialize(
+        borders.groupBy("vintage", "face", "feature_id").agg(
+            F.expr(f"sum(area) < {min_area} AS is_tiny"),
+            F.expr(f"2 * sum(area) < {max_gap_width} * sum(length) AS is_narrow"),
+            F.expr("bool_or(across IS NULL) AS is_open"),
+        )
+    )
+    sound = regions.where("feature_id IS NOT NULL AND NOT is_tiny").selectExpr("vintage", "face AS across")
+    neighbours = borders.groupBy("vintage", "face", "across").agg(F.round(F.sum("length"), 3).alias("length"))
+    surroundings = summarize_for_join(
+        neighbours.join(sound, ["vintage", "across"], "left_semi"),
+        ["vintage", "face"],
+        F.count("*").alias("neighbours"),
+        F.expr("max((length, across)).across AS closest"),
+    )
+    # An empty region within a single zone was drawn on purpose, as a lake.
+    return regions.join(surroundings, ["vintage", "face"], "left").selectExpr(
+        "vintage",
+        "face",
+        "feature_id",
+        "feature_id IS NULL AND NOT is_open AND neighbours > 1 AS is_gap",
+        "if(is_tiny AND NOT is_open OR is_gap AND is_narrow, closest, NULL) AS heir",
+        "feature_id IS NOT NULL OR is_gap AS is_land",
+    )
+
+
+def _without_tile_cuts(ring: list[Spot]) -> list[Spot]:
+    """Drop the vertices that were only added where a straight edge left a tile."""
+
+    def is_cut(before: Spot, spot: Spot, after: Spot) -> bool:
+        if spot[0] % MIN_TILE_SIZE and spot[1] % MIN_TILE_SIZE:
+            return False
+        dx, dy = after[0] - before[0], after[1] - before[1]
+        return abs(dx * (spot[1] - before[1]) - dy * (spot[0] - before[0])) <= math.hypot(dx, dy)
+
+    kept = [spot for i, spot in enumerate(ring) if not is_cut(ring[i - 1], spot, ring[i + 1 - len(ring)])]
+    return kept if len(kept) >= 3 else ring
+
+
+def _string_rings(sides: list[list[int]]) -> list[list[list[float]]]:
+    """The rings of one region. Its westernmost vertex lies on the outer ring, so sorting puts that first."""
+    onward, rings = defaultdict(list), []
+    for x1, y1, x2, y2 in sides:
+        onward[x1, y1].append((x2, y2))
+    for spot in onward:
+        path = {}
+        while onward[spot]:
+            path[spot] = len(path)
+            spot = onward[spot].pop()
+            if spot in path:
+                ring = _without_tile_cuts([path.popitem()[0] for _ in range(len(path) - path[spot])][::-1])
+                first = ring.index(min(ring))
+                rings.append(ring[first:] + ring[: first + 1])
+    rings.sort(key=lambda ring: (ring[0], math.atan2(ring[1][1] - ring[0][1], ring[1][0] - ring[0][0])))
+    return [[[x / UNITS_PER_METRE, y / UNITS_PER_METRE] for x, y in ring] for ring in rings]
+
+
+def repair_layers(
+    features: DataFrame, min_area: float, max_gap_width: float, polygons_per_tile: int = POLYGONS_PER_TILE
+) -> DataFrame:
+    """The repaired ``geometry`` per ``vintage`` and ``feature_id``, from materialized features in metres.
+
+    Regions below ``min_area`` and enclosed gaps of a mean width below ``max_gap_width`` are absorbed.
+    A wider gap between zones, as a lost zone leaves it, becomes a row without a ``feature_id``.
+    Lakes, islands and inlets of the sea stay. A feature of which nothing is left has no row.
+    """
+
+    @F.arrow_udf("array<array<array<double>>>")
+    def string_rings(regions: pa.Array) -> pa.Array:
+        rings = [_string_rings(sides.values.to_numpy().reshape(-1, 4).tolist()) for sides in regions]
+        return pa.array(rings, pa.list_(pa.list_(pa.list_(pa.float64()))))
+
+    drawn = bounded_polygons(features.select("vintage", "feature_id", "source_id", "geometry"))
+    extent = ZONES_PER_TILE_SIDE * UNITS_PER_METRE * drawn.agg(typical_extent()).first()[0]
+    distinct = materialize(
+        drawn.where("size(get(rings, 0)) > 1")
+        .groupBy("vintage", "min_x", "min_y", "max_x", "max_y", "rings")
+        .agg(F.expr("min((source_id IS NULL, source_id, feature_id)) AS first"))
+        .selectExpr("* EXCEPT (first)", "first.source_id", "first.feature_id")
+    )
+    tiled = _on_bounded_tiles(distinct, 2 ** round(math.log2(max(extent, MIN_TILE_SIZE))), polygons_per_tile)
+    contacts = materialize(tiled.groupBy(*_TILE).applyInArrow(_contacts_in_tile, _CONTACTS))
+
+    borders = materialize(_region_borders(contacts))
+    regions = materialize(_judge_regions(borders, min_area, max_gap_width))
+    absorbed = regions.where("heir IS NOT NULL").selectExpr("vintage", "face AS old", "heir AS new")
+    return (
+        _relabel(borders.drop("feature_id"), absorbed)
+        .join(regions.where("is_land"), ["vintage", "face"])
+        .groupBy("vintage", "face", "feature_id")
+        .agg(F.flatten(F.collect_list("sides")).alias("sides"))
+        .withColumn("rings", string_rings("sides"))
+        .groupBy("vintage", "feature_id", F.expr("if(feature_id IS NULL, face, NULL) AS gap"))
+        .agg(F.sort_array(F.collect_list("rings")).alias("geometry"))
+        .drop("gap")
+    )

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rezone.functions.edges import squared_gaps
+from rezone.functions.edges import coordinates, squared_gaps
 from rezone.functions.projection import to_metres
 from rezone.operators.outlines import explode_edges, explode_rings, explode_vertices
 
@@ -40,7 +40,7 @@ def _first_maxima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _thin(arcs: pa.ListArray, min_inner: np.ndarray, tolerance: float) -> pa.ListArray:
     """Douglas-Peucker on a whole batch of arcs, splitting all stretches that are too far off at once."""
     spots, offsets = arcs.flatten(), arcs.offsets.to_numpy() - arcs.offsets[0].as_py()
-    x, y = to_metres(*spots.flatten().to_numpy().reshape(-1, 2).T)
+    x, y = to_metres(*coordinates(spots))
     kept = np.zeros(len(spots), bool)
     kept[offsets[:-1]] = kept[offsets[1:] - 1] = True
     while True:

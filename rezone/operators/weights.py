@@ -16,7 +16,7 @@ def sum_pieces(overlaps: DataFrame) -> DataFrame:
     """One ``fraction`` per vintage, source and target. Repeated rows are pieces, and add up."""
     # Stating this for all keys at once lets every later join reuse the same shuffle.
     keyed = overlaps.where(" AND ".join(f"{key} IS NOT NULL" for key in PAIR_KEY))
-    return keyed.groupBy(*PAIR_KEY).agg(F.expr("sum(fraction) AS fraction"))
+    return keyed.groupBy(*PAIR_KEY).agg(F.sum("fraction").alias("fraction"))
 
 
 def normalize_weights(pairs: DataFrame, by: str) -> DataFrame:

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rezone.functions.geometry import vertex_count_sql, vertices_sql
-from rezone.functions.projection import reproject
+from rezone.functions.geometry import area_sql, perimeter_sql, vertex_count_sql, vertices_sql
+from rezone.functions.projection import METRES, reproject
 from rezone.operators import outlines
-from rezone.operators.groups import latest_per_key
+from rezone.operators.groups import latest_per_key, summarize_for_join
+from rezone.operators.repair import repair_layers
 from rezone.operators.simplify import RING_KEY, simplify_outlines
 from rezone.operators.tiles import with_bounds
 from rezone.rules import COVERAGE, TARGET_VINTAGE
 from rezone.runtime import materialize, output_folder, spread
+from rezone.sources.archive import vintage_in
 from rezone.sources.geojson import scan_boundaries, scan_boundary_layers, sink_boundaries
 from rezone.sources.sinks import sink_typed_table
 from rezone.sources.tables import read_table
@@ -20,24 +22,32 @@ from rezone.sources.tables import read_table
 # A polygon below the area of one census cell, in square metres, is a sliver.
 SLIVER_AREA = 10_000
 
+# In metres: the widest gap that imprecise tracing explains, and the error that a web map hides.
+TRACING_GAP = 500
 WEB_MAP_TOLERANCE = 50
 
 
 def _redrawn_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_boundaries(spread(read_table(spark, data_dir, "boundary_files"))).selectExpr(
+    return scan_boundaries(spread(read_table(spark, data_dir, "boundary_files"))).select(
         "file_id",
         "feature_no",
         "received_at",
-        "int(regexp_substr(file_name, '[0-9]{4}')) AS vintage",
-        "first_source_id + zone_no - 1 AS source_id",
+        vintage_in("file_name").alias("vintage"),
+        F.expr("first_source_id + zone_no - 1 AS source_id"),
         "srid",
         "status",
-        "if(status = 'ok', geometry, NULL) AS geometry",
+        F.expr("if(status = 'ok', geometry, NULL) AS geometry"),
+        F.expr(f"{_new_feature_id('file_id, feature_no')} AS feature_id"),
     )
 
 
+def _new_feature_id(origin: str) -> str:
+    """SQL for a repeatable id of a feature that a job adds. It is negative, to stand apart from the given ones."""
+    return f"-1 - shiftrightunsigned(xxhash64({origin}), 1)"
+
+
 def _quarantine(features: DataFrame, folder: str) -> None:
-    sink_typed_table(features.where("status != 'ok'").drop("geometry"), folder, "quarantined_features")
+    sink_typed_table(features.where("status != 'ok'").drop("geometry", "feature_id"), folder, "quarantined_features")
 
 
 def import_boundary_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,7 +57,7 @@ def import_boundary_files(spark: SparkSession, data_dir: str, output_dir: str |
     sink_typed_table(features.where("status = 'ok'").drop("status"), folder, "imported_zones")
     _quarantine(features, folder)
     return features.selectExpr(
-        *("file_id", "feature_no", "vintage", "source_id", "srid", "status"),
+        "* EXCEPT (received_at, geometry, feature_id)",
         "array_size(geometry) AS polygons",
         "array_size(flatten(geometry)) AS rings",
         f"array_size({vertices_sql('geometry')}) AS vertices",
@@ -63,17 +73,20 @@ def apply_boundary_revisions(spark: SparkSession, data_dir: str, output_dir: str
     zone = ["vintage", "source_id"]
     sources = read_table(spark, data_dir, "source_zones")
     revisions = features.where("status = 'ok'")
+    drawn_before = sources.selectExpr(*zone, "'replaced' AS action").distinct()
     winners = (
         latest_per_key(revisions, zone, ("received_at", "file_id", "feature_no"))
-        .join(sources.selectExpr(*zone, "'replaced' AS action").distinct(), zone, "left")
-        .selectExpr(*zone, "srid", "geometry", "file_id", "feature_no", "coalesce(action, 'inserted') AS action")
+        .join(drawn_before, zone, "left")
+        .fillna("inserted", "action")
+        .select("feature_id", *zone, "srid", "geometry", "action", "file_id")
     )
-    kept = sources.join(revisions.select(*zone).distinct(), zone, "left_anti").selectExpr("*", "'kept' AS action")
+    redrawn = summarize_for_join(revisions, zone, F.count("*"))
+    kept = sources.join(redrawn, zone, "left_anti").select(*sources.columns, F.lit("kept").alias("action"))
     merged = sink_typed_table(kept.unionByName(winners, allowMissingColumns=True), folder, "revised_zones")
     return (
         merged.where("source_id IS NOT NULL")
         .groupBy(*zone, "action", "file_id")
-        .agg(F.expr("count(*) AS features"), F.expr(f"sum({vertex_count_sql('geometry')}) AS vertices"))
+        .agg(F.count("*").alias("features"), F.expr(f"sum({vertex_count_sql('geometry')}) AS vertices"))
     )
 
 
@@ -121,6 +134,49 @@ def flag_slivers(spark: SparkSession, data_dir: str, min_area: float = SLIVER_AR
     return slivers.select("feature_id", "polygon_no", "vintage", "source_id", "area", "only_polygon")
 
 
+def repair_boundary_layers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_area: float = SLIVER_AREA,
+    max_gap_width: float = TRACING_GAP,
+) -> DataFrame:
+    """Absorb slivers, close gaps and cut overlaps, so that each old layer tiles its land.
+
+    The stored table can stand in for ``source_zones``. It has every feature, in metres, with an
+    ``action``: ``kept``, ``reshaped``, ``removed`` (a copy or a sliver), or ``empty`` as it was. Land
+    that no zone covered and that is too wide to share out is ``added`` without a zone number, under
+    a negative id.
+    """
+    zones = reproject(spread(read_table(spark, data_dir, "source_zones")))
+    features = materialize(zones.selectExpr("*", f"coalesce({area_sql('geometry')}, 0) AS area_before"))
+    drawn = features.selectExpr("* EXCEPT (srid, geometry)", "coalesce(array_size(geometry), 0) AS polygons_before")
+    # Rounding to centimetres alone may change an area by a thin strip along the border.
+    action = f"""CASE
+        WHEN feature_id IS NULL THEN 'added'
+        WHEN polygons_before = 0 THEN 'empty'
+        WHEN geometry IS NULL THEN 'removed'
+        WHEN size(geometry) = polygons_before
+            AND abs(area_after - area_before) < 0.01 * {perimeter_sql("geometry")} THEN 'kept'
+        ELSE 'reshaped'
+    END"""
+    repaired = (
+        drawn.join(repair_layers(features, min_area, max_gap_width), ["vintage", "feature_id"], "full")
+        .selectExpr("*", f"coalesce({area_sql('geometry')}, 0) AS area_after")
+        .selectExpr(
+            f"coalesce(feature_id, {_new_feature_id('vintage, geometry')}) AS feature_id",
+            "vintage",
+            "source_id",
+            f"{METRES} AS srid",
+            "geometry",
+            f"{action} AS action",
+            "coalesce(area_before, 0) AS area_before",
+            "area_after",
+        )
+    )
+    return sink_typed_table(repaired, output_folder(spark, output_dir), "repaired_zones")
+
+
 def target_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which of today's zones are neighbours, and how long their common border is."""
     targets = read_table(spark, data_dir, "target_zones")

@@ -12,7 +12,6 @@ from rezone.operators.crosswalk import locate_in_vintages
 from rezone.operators.overlay import with_target
 from rezone.operators.points import POINT_STATUS, filter_usable, nearest_target, with_grid_cell
 from rezone.operators.settlements import find_settlements
-from rezone.operators.weights import join_zone_attributes
 from rezone.plans.inputs import read_tiled_targets, read_usable_points
 from rezone.runtime import output_folder, spread
 from rezone.sources.sinks import sink_typed_table
@@ -44,9 +43,9 @@ def load_population_points(spark: SparkSession, data_dir: str, output_dir: str |
 
 def assign_points_to_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find today's zone and state for every usable point; null in a lake or off the coast."""
-    assigned = _points_with_target(spark, data_dir, "point_id", "population")
-    with_state = join_zone_attributes(assigned, read_table(spark, data_dir, "target_zones"), "state_code")
-    return with_state.select("point_id", "population", "target_id", "state_code")
+    targets = read_tiled_targets(spark, data_dir, "state_code")
+    assigned = with_target(read_usable_points(spark, data_dir), targets, ["point_id", "population"])
+    return assigned.selectExpr("point_id", "population", "target_id", "get(zones, 0).state_code AS state_code")
 
 
 def assign_points_to_sources(spark: SparkSession, data_dir: str) -> DataFrame:

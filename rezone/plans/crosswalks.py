@@ -133,7 +133,7 @@ def stable_regions(spark: SparkSession, data_dir: str) -> DataFrame:
         sources.selectExpr("vintage", "'source' AS side", "source_id AS zone_id", "node")
         .union(targets)
         .join(components, ["vintage", "node"], "left")
-        .selectExpr("vintage", "side", "zone_id", "node IS NULL AS alone", "coalesce(component, node, zone_id) AS region")
+        .selectExpr("*", "node IS NULL AS alone", "coalesce(component, node, zone_id) AS region")
     )
     region = ["vintage", "alone", "region"]
     sizes = summarize_for_join(
@@ -143,4 +143,4 @@ def stable_regions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count_if(side = 'source') AS sources"),
         F.expr("count_if(side = 'target') AS targets"),
     )
-    return zones.join(sizes, region).drop("alone", "region")
+    return zones.join(sizes, region).select("vintage", "side", "zone_id", "region_id", "sources", "targets")

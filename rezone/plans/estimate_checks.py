@@ -74,8 +74,8 @@ def overall_total_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each party's restated votes drift from its real total, as averages don't conserve it."""
     inputs = Restatement.load(spark, data_dir)
     key = ["period", "ballot", "party"]
-    counted = unpivot_votes(inputs.tallies).groupBy(*key).agg(F.expr("sum(votes) AS source_votes"))
-    restated = inputs.votes().groupBy(*key).agg(F.expr("sum(votes) AS restated_votes"))
+    counted = unpivot_votes(inputs.tallies).groupBy(*key).agg(F.sum("votes").alias("source_votes"))
+    restated = inputs.votes().groupBy(*key).agg(F.sum("votes").alias("restated_votes"))
     parties = materialize(counted.join(restated, key, "left").fillna(0, ["restated_votes"]))
     return (
         with_group_sums(parties, ["period", "ballot"], all_source="source_votes", all_restated="restated_votes")
@@ -104,14 +104,14 @@ def crosswalk_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what restating loses silently: counts without weights, weights without counts, empty zones."""
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
     counted = inputs.tallies.selectExpr("period", "source_id", f"{votes_sum_sql()} AS votes")
-    links = materialize(inputs.weights.where("weight > 0").join(counted, ["period", "source_id"], "full"))
+    weights, source = inputs.weights.where("weight > 0"), ["period", "source_id"]
 
-    sources = links.groupBy("period", "source_id").agg(F.expr("max(votes) AS votes"), F.expr("sum(weight) AS weight"))
+    sources = weights.groupBy(*source).agg(F.sum("weight").alias("weight")).join(counted, source, "full")
     known = inputs.targets.select("target_id", "state_code", inputs.calendar.each_period())
     targets = (
-        links.where("weight IS NOT NULL")
+        weights.join(counted, source, "left")
         .groupBy("period", "target_id")
-        .agg(F.expr("count(*) AS weights"), F.expr("sum(weight) FILTER (WHERE votes IS NULL) AS uncounted"))
+        .agg(F.count("*").alias("weights"), F.expr("sum(weight) FILTER (WHERE votes IS NULL) AS uncounted"))
         .join(known.withColumn("covered", state_voted()), ["period", "target_id"], "full")
     )
     return _problems(

@@ -41,7 +41,7 @@ def restate_on_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     people = (
         locate_in_vintages(points, sources, ["municipality_id"], sums=["population"])
         .groupBy("vintage", "source_id", "municipality_id")
-        .agg(F.expr("sum(population) AS population"))
+        .agg(F.sum("population").alias("population"))
     )
     portions = overlap_fractions(people).where("municipality_id IS NOT NULL").withColumnRenamed("fraction", "weight")
     tallies = read_tallies(spark, data_dir, calendar, SECOND_BALLOT)
@@ -75,8 +75,8 @@ def rake_estimates(spark: SparkSession, data_dir: str, sweeps: int = 20) -> Data
     votes = materialize(inputs.votes())
     parties = (
         votes.groupBy(*PARTY_KEY)
-        .agg(F.expr("sum(votes) AS restated"))
-        .join(unpivot_votes(inputs.tallies).groupBy(*PARTY_KEY).agg(F.expr("sum(votes) AS counted")), PARTY_KEY)
+        .agg(F.sum("votes").alias("restated"))
+        .join(unpivot_votes(inputs.tallies).groupBy(*PARTY_KEY).agg(F.sum("votes").alias("counted")), PARTY_KEY)
     )
     goals = with_group_sums(materialize(parties), ["period"], all_restated="restated", all_counted="counted")
     return rake(votes, goals.selectExpr(*PARTY_KEY, "counted / all_counted * all_restated AS goal"), sweeps)

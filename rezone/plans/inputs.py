@@ -32,9 +32,9 @@ def read_usable_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_usable(read_table(spark, data_dir, "population_points"))
 
 
-def read_tiled_targets(spark: SparkSession, data_dir: str) -> overlay.TiledZones:
+def read_tiled_targets(spark: SparkSession, data_dir: str, *attributes: str) -> overlay.TiledZones:
     """Today's zones, ready for an overlay."""
-    return overlay.tile_zones(overlay.target_layer(read_table(spark, data_dir, "target_zones")))
+    return overlay.tile_zones(overlay.target_layer(read_table(spark, data_dir, "target_zones"), *attributes))
 
 
 def read_tallies(spark: SparkSession, data_dir: str, calendar: Calendar, ballot: str | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ def layer_gaps_and_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .transform(overlay.explode_vintages)
         .groupBy("vintage", "target_id")
         .agg(
-            F.expr("sum(population) AS population"),
+            F.sum("population").alias("population"),
             F.expr("sum(if(candidates = 0, population, 0)) AS gap_population"),
             F.expr("sum(if(candidates > 1, population, 0)) AS overlap_population"),
         )
@@ -59,7 +59,7 @@ def suspect_zone_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("greatest(source_id, next_source_id) AS other_source_id"),
             "next_vintage",
         )
-        .agg(F.expr("sum(population) AS population"), F.expr("count(*) AS directions"))
+        .agg(F.sum("population").alias("population"), F.count("*").alias("directions"))
         .where("directions = 2")
         .drop("directions")
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rezone.functions.calendar import Calendar
 from rezone.functions.literals import sql_literal
@@ -13,7 +13,7 @@ from rezone.functions.vectors import dot_sql
 from rezone.operators.clustering import k_means
 from rezone.operators.linear_models import cross_products, fit_ridge, fit_transition_rates, principal_axes
 from rezone.operators.neighbours import nearest_profiles
-from rezone.operators.profiles import election_profiles, history_profiles, with_previous
+from rezone.operators.profiles import election_profiles, history_profiles, mean_profiles, with_previous
 from rezone.plans.inputs import Restatement
 from rezone.rules import COVERAGE, MAIN_PARTIES, SECOND_BALLOT
 from rezone.runtime import materialize
@@ -22,47 +22,44 @@ from rezone.runtime import materialize
 PREDICTION_PERIODS = (2013, 2017, 2021)
 FOLDS = 5
 
-_TRANSITIONS = pa.schema(
-    {"period": pa.int32(), "from_party": pa.string(), "to_party": pa.string(), "zones": pa.int64(), "rate": pa.float64()}
-)
-
 
-def _elections(spark: SparkSession, data_dir: str) -> tuple[Calendar, DataFrame]:
+def _elections(spark: SparkSession, data_dir: str, parties: Sequence[str]) -> tuple[Calendar, DataFrame]:
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
-    return inputs.calendar, election_profiles(inputs.votes(), MAIN_PARTIES)
+    return inputs.calendar, election_profiles(inputs.votes(), parties)
 
 
-def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
+def _histories(spark: SparkSession, data_dir: str, parties: Sequence[str]) -> DataFrame:
     """The profiles over all elections in which every state voted."""
-    calendar, elections = _elections(spark, data_dir)
+    calendar, elections = _elections(spark, data_dir, parties)
     return history_profiles(elections, [period for period in calendar.periods if period >= COVERAGE.everyone_from])
 
 
-def similar_zones(spark: SparkSession, data_dir: str, neighbours: int = 5, thoroughness: float = 0.35) -> DataFrame:
+def similar_zones(
+    spark: SparkSession,
+    data_dir: str,
+    neighbours: int = 5,
+    thoroughness: float = 0.35,
+    parties: Sequence[str] = MAIN_PARTIES,
+) -> DataFrame:
     """Find for each of today's zones the others that have voted most like it since 1990.
 
     The default ``thoroughness`` misses a true neighbour now and then; 1 makes the search exact.
     """
-    return nearest_profiles(_histories(spark, data_dir), neighbours, thoroughness)
+    return nearest_profiles(_histories(spark, data_dir, parties), neighbours, thoroughness)
 
 
-def cluster_zone_profiles(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
+def cluster_zone_profiles(
+    spark: SparkSession, data_dir: str, clusters: int = 5, parties: Sequence[str] = MAIN_PARTIES
+) -> DataFrame:
     """Group today's zones into types by the main parties' mean results since 1990."""
-    _, elections = _elections(spark, data_dir)
-    # Summed in the order of the elections, so that equal histories give exactly equal profiles.
-    total = f"aggregate(history.profile, array_repeat(0D, {len(MAIN_PARTIES)}), (a, b) -> zip_with(a, b, (u, v) -> u + v))"
-    means = (
-        elections.where(f"period >= {COVERAGE.everyone_from}")
-        .groupBy("target_id")
-        .agg(F.expr("count(*) AS periods"), F.expr("sort_array(collect_list((period, profile))) AS history"))
-        .selectExpr("target_id", "periods", f"transform({total}, summed -> summed / periods) AS profile")
-    )
+    _, elections = _elections(spark, data_dir, parties)
+    means = mean_profiles(elections.where(f"period >= {COVERAGE.everyone_from}"))
     return k_means(materialize(means), "profile", clusters).drop("profile")
 
 
-def political_axes(spark: SparkSession, data_dir: str) -> DataFrame:
+def political_axes(spark: SparkSession, data_dir: str, parties: Sequence[str] = MAIN_PARTIES) -> DataFrame:
     """Place today's zones on the two principal axes along which their voting has differed since 1990."""
-    histories = materialize(_histories(spark, data_dir))
+    histories = materialize(_histories(spark, data_dir, parties))
     scores = ["0D", "0D"]
     for products in cross_products(histories, "profile").values():
         mean, axes = principal_axes(products, count=2)
@@ -70,15 +67,15 @@ def political_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.selectExpr("target_id", *(f"{score} AS axis_{n}" for n, score in enumerate(scores, 1)))
 
 
-def voter_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def voter_transitions(spark: SparkSession, data_dir: str, parties: Sequence[str] = MAIN_PARTIES) -> DataFrame:
     """Estimate how votes moved between parties from one election to the next.
 
     This is an ecological regression over the zones, with rates held between 0 and 1. It describes
     areas, not persons.
     """
-    calendar, elections = _elections(spark, data_dir)
-    groups = (*MAIN_PARTIES, "other")
-    proportions = elections.selectExpr("period", "target_id", "transform(array_append(profile, rest), p -> p / 100) AS parts")
+    calendar, elections = _elections(spark, data_dir, parties)
+    groups = (*parties, "other")
+    proportions = elections.selectExpr("*", "transform(array_append(profile, rest), p -> p / 100) AS parts")
     pairs = with_previous(proportions, calendar, "parts").where("previous_parts IS NOT NULL")
 
     rows = []
@@ -87,21 +84,21 @@ def voter_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         before, after = present[present < len(groups)], present[present >= len(groups)] - len(groups)
         rates = fit_transition_rates(products[np.ix_(present + 1, present + 1)], len(before))
         rows += [
-            (period, groups[before[i]], groups[after[j]], round(products[0, 0]), rate)
+            (period, groups[before[i]], groups[after[j]], round(products[0, 0]), float(rate))
             for (i, j), rate in np.ndenumerate(rates)
         ]
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(_TRANSITIONS.names, row)) for row in rows], _TRANSITIONS))
+    return spark.createDataFrame(rows, "period int, from_party string, to_party string, zones bigint, rate double")
 
 
-def predict_party_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_party_shares(spark: SparkSession, data_dir: str, parties: Sequence[str] = MAIN_PARTIES) -> DataFrame:
     """Predict each zone's latest result from its earlier ones, by a model that has not seen the zone.
 
     Zones are divided into folds by id. Each fold is predicted by a ridge regression on the others.
     """
-    _, elections = _elections(spark, data_dir)
+    _, elections = _elections(spark, data_dir, parties)
     zones = history_profiles(elections, PREDICTION_PERIODS)
     zones = materialize(zones.selectExpr("*", f"int(pmod(target_id, {FOLDS})) AS fold"))
-    inputs = len(MAIN_PARTIES) * (len(PREDICTION_PERIODS) - 1)
+    inputs = len(parties) * (len(PREDICTION_PERIODS) - 1)
 
     products = cross_products(zones, "profile", group="fold")
     models = []
@@ -111,10 +108,13 @@ def predict_party_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
     model = f"CAST({sql_literal(models)} AS array<array<array<double>>>)[fold][party_no]"
     return (
-        zones.selectExpr("*", f"posexplode({sql_literal(MAIN_PARTIES)}) AS (party_no, party)")
-        .selectExpr("*", f"{dot_sql(f'concat(array(1D), slice(profile, 1, {inputs}))', model)} AS raw")
+        zones.selectExpr("*", f"concat(array(1D), slice(profile, 1, {inputs})) AS known")
+        .selectExpr("*", f"posexplode({sql_literal(parties)}) AS (party_no, party)")
+        .selectExpr("*", f"{dot_sql('known', model)} AS raw")
         .selectExpr(
-            *("target_id", "party", "fold"),
+            "target_id",
+            "party",
+            "fold",
             f"profile[{inputs} + party_no] AS actual",
             "CASE WHEN raw < 0 THEN 0 WHEN raw > 100 THEN 100 ELSE round(raw, 6) END AS predicted",
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ def sort_results(series: DataFrame) -> DataFrame:
     return series.orderBy("period", "target_id", F.desc("votes"), *(c for c in series.columns if c not in leading))
 
 
-def _second_ballots_with_official(spark: SparkSession, data_dir: str, estimates: DataFrame) -> DataFrame:
-    rows = override_periods(estimates, read_official_facts(spark, data_dir), [OFFICIAL_PERIOD])
-    return rows.where(F.col("ballot") == SECOND_BALLOT).drop("ballot")
+def _with_official(spark: SparkSession, data_dir: str, second_ballots: DataFrame) -> DataFrame:
+    official = read_official_facts(spark, data_dir).where(F.col("ballot") == SECOND_BALLOT)
+    return override_periods(second_ballots, official, [OFFICIAL_PERIOD]).drop("ballot")
 
 
 def _publish(spark: SparkSession, data_dir: str, overlaps: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +39,8 @@ def _publish(spark: SparkSession, data_dir: str, overlaps: DataFrame, folder: st
     estimates = materialize(reallocate(lines, weights, targets, totals=first_line_totals(lines)))
     report_share_sums(estimates)
 
-    series = sink_typed_table(_second_ballots_with_official(spark, data_dir, estimates), folder, "series")
+    second_ballots = estimates.where(F.col("ballot") == SECOND_BALLOT)
+    series = sink_typed_table(_with_official(spark, data_dir, second_ballots), folder, "series")
     sink_csv(sort_results(series), folder, "series_csv")
     return series
 
@@ -73,28 +76,27 @@ def override_official_periods(spark: SparkSession, data_dir: str, output_dir: st
     estimates = Restatement.load(spark, data_dir).estimates()
     stored = VersionedTable(spark, f"{folder}/results_by_period", ESTIMATE_SCHEMA, partition_by="period")
     stored.commit(estimates, replaces=stored.partitions)
-    official = read_official_facts(spark, data_dir).selectExpr("*", "string(NULL) AS source_ids", "string(NULL) AS weights")
-    stored.commit(official.select(*estimates.columns), replaces=[OFFICIAL_PERIOD])
+    no_lineage = dict.fromkeys(("source_ids", "weights"), F.lit(None).cast("string"))
+    stored.commit(read_official_facts(spark, data_dir).withColumns(no_lineage), replaces=[OFFICIAL_PERIOD])
     return (
         stored.read()
         .groupBy(*ZONE_KEY, "source_ids")
-        .agg(F.expr("count(*) AS party_rows"), F.expr("sum(votes) AS votes"))
-        .selectExpr(
-            *ZONE_KEY,
-            f"if(period = {OFFICIAL_PERIOD}, 'official', 'estimate') AS origin",
-            *("party_rows", "votes", "source_ids"),
-        )
+        .agg(F.count("*").alias("party_rows"), F.sum("votes").alias("votes"))
+        .withColumn("origin", F.when(F.col("period") == OFFICIAL_PERIOD, "official").otherwise("estimate"))
+        .select(*ZONE_KEY, "origin", "party_rows", "votes", "source_ids")
     )
 
 
-def export_zone_chart_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_zone_chart_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, parties: Sequence[str] = MAIN_PARTIES
+) -> DataFrame:
     """Write the data behind each zone's line chart, every main party's share over time, as JSON."""
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
     lines = (
-        _second_ballots_with_official(spark, data_dir, inputs.results().withColumn("ballot", F.lit(SECOND_BALLOT)))
-        .where(F.col("party").isin(*MAIN_PARTIES) & F.col("share").isNotNull())
+        _with_official(spark, data_dir, inputs.results())
+        .where(F.col("party").isin(*parties) & F.col("share").isNotNull())
         .groupBy("target_id", "party", "period")
-        .agg(F.expr("max(share) AS share"))
+        .agg(F.max("share").alias("share"))
         .groupBy("target_id", "party")
         .agg(F.expr("sort_array(collect_list((period, share))) AS points"))
     )

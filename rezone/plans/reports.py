@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +64,7 @@ def audit_alias_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         tallies.unpivot_votes(_current_tallies(spark, data_dir))
         .groupBy("party")
-        .agg(F.expr("sum(votes) AS votes"))
+        .agg(F.sum("votes").alias("votes"))
         .withColumns(
             {
                 "sequential_party": canonical_party("party", aliases),
@@ -87,10 +89,10 @@ def validate_zone_reports(spark: SparkSession, data_dir: str, output_dir: str |
     return sink_typed_table(findings, output_folder(spark, output_dir), "report_findings")
 
 
-def pivot_party_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_party_votes(spark: SparkSession, data_dir: str, parties: Sequence[str] = MAIN_PARTIES) -> DataFrame:
     """Make a wide table with one line per zone and ballot and one column per main party."""
     current = _current_tallies(spark, data_dir).selectExpr(*TALLY_KEY, "valid", "party_votes")
-    return tallies.pivot_zero_fill(current, MAIN_PARTIES, rest="other_parties")
+    return tallies.pivot_zero_fill(current, parties, rest="other_parties")
 
 
 def densify_party_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,7 @@ def vintage_for_period(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "source_zones")
         .where("size(geometry) > 0")
         .groupBy("vintage", "source_id")
-        .agg(F.expr("count(*) AS features"))
+        .agg(F.count("*").alias("features"))
     )
     vintages = {
         "vintage": read_calendar(spark, data_dir).vintage_of(),
@@ -124,12 +126,12 @@ def vintage_for_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_party_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each party's overall result per period and ballot, with one printed name per party."""
     current = _current_tallies(spark, data_dir)
-    valid = current.groupBy("period", "ballot").agg(F.expr("sum(valid) AS valid"))
-    labels = read_table(spark, data_dir, "party_glossary").groupBy("party").agg(F.expr("min(label) AS label"))
+    valid = current.groupBy("period", "ballot").agg(F.sum("valid").alias("valid"))
+    labels = read_table(spark, data_dir, "party_glossary").groupBy("party").agg(F.min("label").alias("label"))
     return (
         tallies.unpivot_votes(tallies.sum_repeated_parties(current))
         .groupBy("period", "ballot", "party")
-        .agg(F.expr("sum(votes) AS votes"), F.expr("count(*) AS zones"))
+        .agg(F.sum("votes").alias("votes"), F.count("*").alias("zones"))
         .join(valid, ["period", "ballot"])
         .join(labels, "party", "left")
         .withColumn("share", percent("votes", "valid"))

@@ -34,9 +34,9 @@ def check_sheet_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(lines, allowMissingColumns=True)
         .groupBy(*key)
         .agg(
-            F.expr("count(received_at) AS sheets"),
-            F.expr("count(line_no) AS zone_lines"),
-            F.expr("max(received_at) AS last_received_at"),
+            F.count("received_at").alias("sheets"),
+            F.count("line_no").alias("zone_lines"),
+            F.max("received_at").alias("last_received_at"),
         )
     )
     status = (
@@ -57,10 +57,8 @@ def quarantine_bad_cells(spark: SparkSession, data_dir: str, output_dir: str | N
         .selectExpr("*", "inline_outer(header)")
         .selectExpr("*", "try_element_at(cells, col_pos) AS cell")
         .where(f"trim(cell) != '' AND coalesce({value} < 0, true)")
-        .selectExpr(
-            *("file_id", "line_no", "col_pos", "period", "source_id", "column_name", "cell"),
-            f"if({value} IS NULL, 'not_integer', 'negative') AS reason",
-        )
+        .withColumn("reason", F.expr(f"if({value} IS NULL, 'not_integer', 'negative')"))
+        .selectExpr("file_id", "line_no", "col_pos", "period", "source_id", "column_name", "cell", "reason")
     )
     return sink_typed_table(bad_cells, output_folder(spark, output_dir), "quarantined_cells")
 
@@ -92,9 +90,9 @@ def extend_party_glossary(spark: SparkSession, data_dir: str, output_dir: str |
         .where(~F.col("party").isin(sorted({replacement for _, replacement in aliases})))
         .groupBy("party", "label")
         .agg(
-            F.expr("min(period) AS first_period"),
-            F.expr("max(period) AS last_period"),
-            F.expr("count(*) AS sheets"),
+            F.min("period").alias("first_period"),
+            F.max("period").alias("last_period"),
+            F.count("*").alias("sheets"),
         )
         .join(glossary, "party", "left_anti")
     )

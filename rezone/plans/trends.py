@@ -6,6 +6,8 @@ zones of an election is an aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from rezone.functions.numeric import percent, two_decimals
 from rezone.operators.groups import with_group_sums, with_rank
 from rezone.operators.outlines import shared_borders
 from rezone.operators.profiles import OVER_TIME, with_previous
+from rezone.operators.restate import combine_estimates
 from rezone.operators.weights import join_zone_attributes
 from rezone.plans.inputs import Restatement
 from rezone.rules import MAIN_PARTIES, SECOND_BALLOT
@@ -95,12 +98,14 @@ def turnout_series(spark: SparkSession, data_dir: str) -> DataFrame:
         results.select("period", "target_id", "eligible", "voters", "invalid")
         .distinct()
         .withColumns({"turnout": percent("voters", "eligible"), "invalid_rate": percent("invalid", "voters")})
+        .drop("invalid")
     )
+    # One row per calendar period, of which reading the calendar allows only a bounded number.
     overall = zones.groupBy("period").agg(percent("sum(voters)", "sum(eligible)").alias("overall_turnout"))
     return (
         with_rank(zones, ["period"], "turnout", "turnout_rank")
-        .join(overall, "period")
-        .selectExpr("period", "target_id", "eligible", "voters", "turnout", "invalid_rate", "overall_turnout", "turnout_rank")
+        .join(F.broadcast(overall), "period")
+        .select(*zones.columns, "overall_turnout", "turnout_rank")
     )
 
 
@@ -109,12 +114,13 @@ def state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
     # A zone's valid votes stand on each of its rows, and are counted on the first only.
     is_first = "row_number() OVER (PARTITION BY period, target_id ORDER BY party) = 1"
-    rows = inputs.results().selectExpr("period", "target_id", "party", "votes", f"if({is_first}, valid, 0) AS once")
+    zones = join_zone_attributes(inputs.weighted_totals(), inputs.targets, "state_code")
     parties = materialize(
-        join_zone_attributes(rows, inputs.targets, "state_code")
+        combine_estimates(inputs.weighted_votes(), zones, inputs.zone_key)
+        .selectExpr("*", f"if({is_first}, valid, 0) AS once")
         .selectExpr("*", "explode(array('all', coalesce(state_code, 'unknown'))) AS area")
         .groupBy("period", "area", "party")
-        .agg(F.expr("sum(votes) AS votes"), F.expr("count(*) AS targets"), F.expr("sum(once) AS once"))
+        .agg(F.sum("votes").alias("votes"), F.count("*").alias("targets"), F.sum("once").alias("once"))
     )
     areas = with_group_sums(parties, ["period", "area"], valid="once")
     return areas.drop("once").withColumn("share", percent("votes", "valid"))
@@ -139,19 +145,19 @@ def approx_share_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("share IS NOT NULL")
         .groupBy("period", "party")
         .agg(
-            F.expr("count(*) AS zones"),
-            F.expr("min(share) AS min_share"),
-            F.expr("max(share) AS max_share"),
+            F.count("*").alias("zones"),
+            F.min("share").alias("min_share"),
+            F.max("share").alias("max_share"),
             F.expr(f"percentile_approx(share, {levels}, {QUANTILE_ACCURACY}) AS breaks"),
         )
         .selectExpr("* EXCEPT (breaks)", *(f"breaks[{i}] AS q{level}" for i, level in enumerate(QUINTILES)))
     )
 
 
-def spatial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+def spatial_autocorrelation(spark: SparkSession, data_dir: str, parties: Sequence[str] = MAIN_PARTIES) -> DataFrame:
     """Measure by Moran's I how strongly each main party's support clusters among neighbouring zones."""
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
-    shares = ", ".join(f"max(share) FILTER (WHERE party = {sql_literal(party)})" for party in MAIN_PARTIES)
+    shares = ", ".join(f"max(share) FILTER (WHERE party = {sql_literal(party)})" for party in parties)
     with_shares = inputs.results().where("share IS NOT NULL")
     zones = materialize(
         with_shares.groupBy("period", "target_id")
@@ -162,8 +168,8 @@ def spatial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
         zones.selectExpr("period", "posexplode(shares) AS (party_no, share)")
         .groupBy("period", "party_no")
         .agg(
-            F.expr("count(*) AS zones"),
-            F.expr("count(share) AS stood_in"),
+            F.count("*").alias("zones"),
+            F.count("share").alias("stood_in"),
             F.expr("avg(nvl(share, 0)) AS mean"),
             F.expr("if(min(nvl(share, 0)) < max(nvl(share, 0)), var_pop(nvl(share, 0)), NULL) AS variance"),
         )
@@ -177,15 +183,15 @@ def spatial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("period", "party_no", "nvl(share, 0) AS a", "nvl(others[party_no], 0) AS b")
         .groupBy("period", "party_no")
         .agg(
-            F.expr("count(*) AS pairs"),
+            F.count("*").alias("pairs"),
             F.expr("covar_pop(a, b) AS covariance"),
-            F.expr("avg(a) AS mean_a"),
-            F.expr("avg(b) AS mean_b"),
+            F.avg("a").alias("mean_a"),
+            F.avg("b").alias("mean_b"),
         )
     )
     return spread.join(neighbours, ["period", "party_no"], "left").selectExpr(
         "period",
-        f"{sql_literal(MAIN_PARTIES)}[party_no] AS party",
+        f"{sql_literal(parties)}[party_no] AS party",
         "zones",
         "coalesce(pairs, 0) AS pairs",
         "(covariance + (mean_a - mean) * (mean_b - mean)) / variance AS morans_i",

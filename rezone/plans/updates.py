@@ -38,7 +38,7 @@ def upsert_current_reports(
     merged = dict(stored.progress.get("reports_by_day", []))
 
     days = reports.groupBy(F.expr(f"floor(unix_seconds(received_at) / {_DAY}) AS number")).agg(
-        F.expr("count(*) AS reports"), F.expr("collect_set(period) AS periods")
+        F.count("*").alias("reports"), F.expr("collect_set(period) AS periods")
     )
     pending = sorted(day for day in collect_bounded(days, MAX_DAYS, "days") if merged.get(day.number) != day.reports)
     for n in range(batches):
@@ -53,7 +53,10 @@ def upsert_current_reports(
             stored, arrived.where(F.col("period").isin(periods)), periods, reports_by_day=sorted(merged.items())
         )
     return stored.read().selectExpr(
-        *(*TALLY_KEY, "report_id", "reported_at", *TOTALS),
+        *TALLY_KEY,
+        "report_id",
+        "reported_at",
+        *TOTALS,
         "size(array_distinct(party_votes.party)) AS parties",
         f"{votes_sum_sql()} AS votes",
     )
@@ -80,13 +83,15 @@ def refresh_corrected_estimates(
     incremental.replace_zones(stored, reallocate(current_tallies(needed), weights, inputs.targets), weights, periods)
 
     key = [*ZONE_KEY, "party"]
-    old, new = (
-        version.join(weights, list(ZONE_KEY), "left_semi").selectExpr(*key, f"votes AS {side}_votes", f"share AS {side}_share")
-        for side, version in (("old", before), ("new", stored.read(periods)))
-    )
+
+    def touched_rows(version: DataFrame, side: str) -> DataFrame:
+        rows = version.join(weights, list(ZONE_KEY), "left_semi")
+        return rows.selectExpr(*key, f"votes AS {side}_votes", f"share AS {side}_share")
+
     change = "CASE WHEN old_votes IS NULL THEN 'insert' WHEN new_votes IS NULL THEN 'delete' ELSE 'update' END"
     return (
-        old.join(new, key, "full")
+        touched_rows(before, "old")
+        .join(touched_rows(stored.read(periods), "new"), key, "full")
         .where("NOT (old_votes <=> new_votes AND old_share <=> new_share)")
         .selectExpr(*key, f"{change} AS change", "old_votes", "new_votes", "old_share", "new_share")
     )

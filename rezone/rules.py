@@ -16,6 +16,7 @@ BALLOTS = (FIRST_BALLOT, SECOND_BALLOT)
 # Figures that describe a whole zone rather than one party.
 TOTALS = ("eligible", "voters", "valid", "invalid")
 
+# The parties that charts, wide tables and models are about, unless a job is given others.
 MAIN_PARTIES = ("anker", "brise", "eiche", "funke", "kompass", "lerche")
 
 # The year of today's boundaries, and the election for which official figures on them exist.
@@ -131,7 +132,7 @@ YEARLY_ROLES = ColumnRoles(
         "valid": ("gueltige|{ballot}",),
         "invalid": ("ungueltige|{ballot}",),
     },
-    not_a_party=r"\A(wahlberechtigte|waehlende|gueltige|ungueltige)\z",
+    not_a_party="^(wahlberechtigte|waehlende|gueltige|ungueltige)$",
 )
 
 OFFICIAL_ROLES = ColumnRoles(
@@ -142,7 +143,7 @@ OFFICIAL_ROLES = ColumnRoles(
         "valid": ("gueltig_{ballot}",),
         "invalid": ("ungueltig_{ballot}",),
     },
-    not_a_party=r"\A(wahlberechtigte|waehlende|gueltig\z|ungueltig\z)",
+    not_a_party="^(wahlberechtigte|waehlende|gueltig$|ungueltig$)",
 )
 
 # Header spellings of the yearly sheets and their canonical forms. Each rule rewrites its first

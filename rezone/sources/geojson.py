@@ -55,9 +55,11 @@ def scan_boundaries(files: DataFrame, id_field: str = "id") -> DataFrame:
     JSON text, the ``geometry`` and a ``status``, which is ``ok`` or names the first fault. A file
     that cannot be read gives a single row with feature number 0.
     """
+    # Passing through a generator keeps later filters from parsing the file again.
+    parsed = f"from_json({_WRAPPED}, '{_WRAPPER}', {_STRICT})"
     crs_name = "get_json_object(parsed.document.crs, '$.properties.name')"
     return (
-        files.selectExpr("* EXCEPT (content)", f"explode(array(from_json({_WRAPPED}, '{_WRAPPER}', {_STRICT}))) AS parsed")
+        files.selectExpr("* EXCEPT (content)", f"explode(array({parsed})) AS parsed")
         .selectExpr(
             "* EXCEPT (parsed)",
             "if(parsed.complete, parsed.document.features, NULL) AS features",

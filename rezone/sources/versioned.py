@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rezone.sources.folders import Folder, Journal
 
@@ -19,7 +20,8 @@ class VersionedTable:
     """A table with a fixed ``schema``, divided by the integer column ``partition_by``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str):
-        self._spark, self._path, self._schema, self._partition_by = spark, path, schema, partition_by
+        self._spark, self._path, self._partition_by = spark, path, partition_by
+        self._schema = StructType.fromDDL(schema)
         self._journal = Journal(spark, f"{path}/_versions")
 
     @property
@@ -52,7 +54,7 @@ class VersionedTable:
     def commit(self, rows: DataFrame, replaces: Iterable[int] = (), **progress) -> None:
         """Let ``rows`` replace the partitions they fall in, and also those listed in ``replaces``."""
         folder = f"data-{uuid.uuid4().hex}"
-        divided = rows.selectExpr("*", f"{self._partition_by} AS part").hint("rebalance", "part")
+        divided = rows.selectExpr(*self._schema.names, f"{self._partition_by} AS part").hint("rebalance", "part")
         divided.write.parquet(f"{self._path}/{folder}", partitionBy="part")
 
         names = [name for name in Folder(self._spark, f"{self._path}/{folder}").names() if name.startswith("part=")]

@@ -10,30 +10,35 @@ from pyspark.sql import functions as F
 from rezone.operators import overlay
 from rezone.operators.groups import with_group_fractions
 from rezone.operators.points import filter_usable
+from rezone.plans.inputs import read_tiled_targets
 from rezone.runtime import materialize, output_folder
-from rezone.sources.tables import read_table
 from rezone.streaming.feed import DEFAULT_BATCHES, append_batches, read_table_stream
 
 OVERLAP_SCHEMA = "target_id bigint, municipality_id bigint, points bigint, population bigint"
 
 
+def _sum_per_pair(counts: DataFrame) -> DataFrame:
+    pairs = counts.groupBy("target_id", "municipality_id")
+    return pairs.agg(F.sum("points").alias("points"), F.sum("population").alias("population"))
+
+
+def count_overlaps(points: DataFrame, targets: overlay.TiledZones, folder: str) -> DataFrame:
+    """Count a stream of points per zone and municipality, and return the sums over all runs in ``folder``."""
+    targets = replace(targets, polygons=materialize(targets.polygons))
+
+    def count(batch: DataFrame) -> DataFrame:
+        placed = overlay.with_target(batch, targets, ["municipality_id"], sums=["points", "population"])
+        return _sum_per_pair(placed.where("target_id IS NOT NULL"))
+
+    usable = filter_usable(points).selectExpr("*", "1L AS points")
+    return _sum_per_pair(append_batches(usable, folder, count, OVERLAP_SCHEMA))
+
+
 def stream_municipality_overlaps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """While census points arrive, build the table of which municipalities make up each of today's zones."""
     folder = f"{output_folder(spark, output_dir)}/municipality_overlaps"
-    targets = overlay.tile_zones(overlay.target_layer(read_table(spark, data_dir, "target_zones")))
-    targets = replace(targets, polygons=materialize(targets.polygons))
-    pair = ("target_id", "municipality_id")
-
-    def count_per_pair(points: DataFrame) -> DataFrame:
-        placed = overlay.with_target(points, targets, ["municipality_id", "population"]).where("target_id IS NOT NULL")
-        return placed.groupBy(*pair).agg(F.expr("count(*) AS points"), F.expr("sum(population) AS population"))
-
-    points = filter_usable(read_table_stream(spark, data_dir, "population_points", folder, ["point_id"], batches))
-    overlaps = (
-        append_batches(points, folder, count_per_pair, OVERLAP_SCHEMA)
-        .groupBy(*pair)
-        .agg(F.expr("sum(points) AS points"), F.expr("sum(population) AS population"))
-    )
+    points = read_table_stream(spark, data_dir, "population_points", folder, ["point_id"], batches)
+    overlaps = count_overlaps(points, read_tiled_targets(spark, data_dir), folder)
     return with_group_fractions(overlaps, ["target_id"], target_fraction="population")

@@ -70,7 +70,9 @@ def stream_reporting_progress(
     reports = (
         _report_stream(spark, data_dir, folder, batches)
         .selectExpr(
-            *("report_id", "period", "source_id"),
+            "report_id",
+            "period",
+            "source_id",
             "timestamp_seconds(floor(unix_seconds(reported_at) / 3600) * 3600) AS hour_start",
             "(unix_micros(received_at) - unix_micros(reported_at)) / 1e6 AS delay",
         )
@@ -79,7 +81,7 @@ def stream_reporting_progress(
 
     def count_per_zone(batch: DataFrame) -> DataFrame:
         return batch.groupBy("period", "hour_start", "source_id").agg(
-            F.expr("count(*) AS reports"),
+            F.count("*").alias("reports"),
             F.expr(f"count_if(delay > {LATE_AFTER}) AS late_reports"),
             F.expr("floor(max(delay)) AS max_delay_seconds"),
         )
@@ -88,9 +90,9 @@ def stream_reporting_progress(
         append_batches(reports, folder, count_per_zone, ZONE_HOUR_SCHEMA)
         .groupBy("period", "hour_start")
         .agg(
-            F.expr("sum(reports) AS reports"),
-            F.expr("count(DISTINCT source_id) AS zones"),
-            F.expr("sum(late_reports) AS late_reports"),
-            F.expr("max(max_delay_seconds) AS max_delay_seconds"),
+            F.sum("reports").alias("reports"),
+            F.count_distinct("source_id").alias("zones"),
+            F.sum("late_reports").alias("late_reports"),
+            F.max("max_delay_seconds").alias("max_delay_seconds"),
         )
     )
