@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rezone.functions.vectors import as_matrix, squared_distances
@@ -23,56 +23,72 @@ from rezone.runtime import materialize
 # The pivots are broadcast, so their number has a ceiling. Cells that outgrow a block are split.
 MAX_PIVOTS = 16_384
 PROFILES_PER_BLOCK = 2_048
+SEARCHERS_PER_TASK = 5_000
+
 _ROWS_PER_PRODUCT = 512
 
-_FOUND = "searcher_id bigint, neighbour_id bigint, distance double"
+# Squared distances from a matrix product are a little inexact, so candidates this close to a limit are kept.
+_SLACK = 1e-7
+
+
+def _pivot_distances(profiles: pa.Array, pivots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers and their squared distances from all pivots, a few hundred rows at a time."""
+    matrix = as_matrix(profiles)
+    for rows in np.array_split(np.arange(len(matrix)), math.ceil(len(matrix) / _ROWS_PER_PRODUCT)):
+        yield rows, squared_distances(matrix[rows], pivots)
 
 
-def _with_cells(rows: DataFrame, pivots: Broadcast, radius: str | None = None) -> DataFrame:
-    """Add each row's own ``cell`` or, given a ``radius`` column, a row for every other cell within it."""
+def _own_cell(pivots: Broadcast) -> Column:
+    @F.arrow_udf("bigint")
+    def nearest_pivot(profiles: pa.Array) -> pa.Array:
+        steps = _pivot_distances(profiles, pivots.value)
+        return pa.array(np.concatenate([distances.argmin(axis=1) for _, distances in steps]))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_PER_PRODUCT):
-                part = batch.slice(start, _ROWS_PER_PRODUCT)
-                distances = squared_distances(as_matrix(part["profile"]), pivots.value)
-                row = np.arange(part.num_rows)
-                if radius is None:
-                    cell = distances.argmin(axis=1)
-                else:
-                    home = part["home"].to_numpy()
-                    apart = np.sqrt(squared_distances(pivots.value[home], pivots.value))
-                    near = distances - distances[row, home, None] <= 2 * apart * part[radius].to_numpy()[:, None]
-                    near[row, home] = False
-                    row, cell = np.nonzero(near)
-                yield part.take(row).append_column("cell", pa.array(cell, pa.int32()))
+    return nearest_pivot("profile")
 
-    return rows.mapInArrow(place, f"{rows.schema.toDDL()}, cell int")
+
+def _other_cells(pivots: Broadcast, reach: Column) -> Column:
+    @F.arrow_udf("array<bigint>")
+    def cells_within(profiles: pa.Array, homes: pa.Array, reaches: pa.Array) -> pa.Array:
+        cells = []
+        for rows, distances in _pivot_distances(profiles, pivots.value):
+            own = np.arange(len(rows)), homes.to_numpy()[rows]
+            apart = np.sqrt(squared_distances(pivots.value[own[1]], pivots.value))
+            near = distances - distances[own][:, None] <= 2 * apart * reaches.to_numpy()[rows, None] + _SLACK
+            near[own] = False
+            cells += map(np.flatnonzero, near)
+        return pa.array(cells, pa.list_(pa.int64()))
+
+    return cells_within("profile", "cell", reach)
 
 
 def _search_cells(searchers: DataFrame, members: DataFrame, count: int, block_size: int) -> DataFrame:
-    """For each searcher and block of its cell, the ``count`` nearest members."""
+    """For each searcher and block of its cell, the ``count`` nearest members within its ``radius``, with ties."""
 
     def search(seeking: pa.Table, offered: pa.Table) -> pa.Table:
         row = other = np.empty(0, np.int64)
         distance = np.empty(0)
         if seeking.num_rows and offered.num_rows:
-            offered = offered.sort_by("target_id")
             own, others = as_matrix(seeking["profile"]), as_matrix(offered["profile"])
-            nearest = np.argsort(squared_distances(own, others), axis=1, kind="stable")[:, :count]
-            row, other = np.repeat(np.arange(len(own)), nearest.shape[1]), nearest.ravel()
+            squares, last = squared_distances(own, others), min(count, len(others)) - 1
+            limits = np.minimum(np.partition(squares, last, axis=1)[:, last], seeking["radius"].to_numpy() ** 2)
+            row, other = np.nonzero(squares <= limits[:, None] + _SLACK)
             distance = np.linalg.norm(own[row] - others[other], axis=1)
         ids = {"searcher_id": seeking["searcher_id"].take(row), "neighbour_id": offered["target_id"].take(other)}
         return pa.table({**ids, "distance": distance})
 
     sides = Side(searchers, "searcher_id", block_size), Side(members, "target_id", block_size)
-    blocks = divide_into_blocks(*sides, "cell")
-    return blocks.apply(search, _FOUND, ["searcher_id", "profile"], ["target_id", "profile"])
+    return divide_into_blocks(*sides, "cell").apply(
+        search,
+        "searcher_id bigint, neighbour_id bigint, distance double",
+        left=["searcher_id", "profile", "radius"],
+        right=["target_id", "profile"],
+    )
 
 
 def _nearest(found: DataFrame, key: str, count: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(key).orderBy("distance", "neighbour_id"))
-    return found.withColumn("place", place).where(f"place <= {count}")
+    return found.withColumn("place", place).where(F.col("place") <= count)
 
 
 def nearest_profiles(
@@ -85,23 +101,29 @@ def nearest_profiles(
     straight across a dividing plane.
     """
     profiles = materialize(profiles.select("target_id", "profile"))
+    count = profiles.count()
+    tasks = max(math.ceil(count / SEARCHERS_PER_TASK), 1)
 
     # Equal profiles search once, and no more than k + 1 of them can be anybody's neighbour.
     copy_no = F.row_number().over(Window.partitionBy("profile").orderBy("target_id"))
-    members = profiles.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}")
-    wanted = min(math.isqrt(profiles.count()), MAX_PIVOTS)
-    chosen = members.where("copy_no = 1").orderBy(F.xxhash64("target_id")).take(wanted)
+    members = profiles.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
+    chosen = members.where("copy_no = 1").orderBy(F.xxhash64("target_id")).take(min(math.isqrt(count), MAX_PIVOTS))
     pivots = profiles.sparkSession.sparkContext.broadcast(np.array([row.profile for row in chosen]))
 
-    members = materialize(_with_cells(members, pivots))
+    members = materialize(members.repartition(tasks, "target_id").withColumn("cell", _own_cell(pivots)))
     searchers = members.where("copy_no = 1").drop("copy_no").toDF("searcher_id", "profile", "cell")
-    at_home = materialize(_nearest(_search_cells(searchers, members, k + 1, block_size), "searcher_id", k + 1))
-    radii = at_home.groupBy("searcher_id").agg(
-        F.expr(f"if(count(*) > {k}, {thoroughness} * max(distance), 1e100) AS radius")
+    unbounded = F.lit(1e100)
+    at_home = _search_cells(searchers.withColumn("radius", unbounded), members, k + 1, block_size)
+    at_home = materialize(_nearest(at_home, "searcher_id", k + 1))
+    radii = at_home.where(F.col("place") == k + 1).select("searcher_id", "distance")
+    visits = materialize(
+        searchers.join(radii, "searcher_id", "left")
+        .repartition(tasks, "profile")
+        .withColumn("radius", F.coalesce("distance", unbounded))
+        .withColumn("cell", _other_cells(pivots, thoroughness * F.col("radius")))
     )
-    visits = _with_cells(searchers.withColumnRenamed("cell", "home").join(radii, "searcher_id"), pivots, "radius")
-    elsewhere = _search_cells(materialize(visits.drop("home", "radius")), members, k + 1, block_size)
+    elsewhere = _search_cells(visits.withColumn("cell", F.explode("cell")), members, k + 1, block_size)
     found = _nearest(at_home.drop("place").union(elsewhere), "searcher_id", k + 1)
 
-    per_target = profiles.join(searchers, "profile").join(found, "searcher_id").where("target_id != neighbour_id")
-    return _nearest(per_target, "target_id", k).selectExpr("target_id", "place", "neighbour_id", "distance")
+    per_target = profiles.join(searchers.join(found, "searcher_id"), "profile").where("target_id != neighbour_id")
+    return _nearest(per_target, "target_id", k).select("target_id", "place", "neighbour_id", "distance")

@@ -96,7 +96,7 @@ def _find_zones(points: pa.Table, polygons: pa.Table, layers: list[int]) -> np.n
         zone_of = np.flatnonzero(starts_zone)[np.cumsum(starts_zone) - 1]
         edges, srids = polygon_edges(polygons["rings"]), polygons["srid"].to_numpy()
         for polygon, point in PointBlock(points).contained(edges, srids):
-            slot, zone = layer_of[polygon] * points.num_rows + point, zone_of[polygon]
+            slot, zone = point * len(layers) + layer_of[polygon], zone_of[polygon]
             is_new = zone > last[slot]
             slot, zone = slot[is_new], zone[is_new]
             np.minimum.at(first, slot, zone)
@@ -105,7 +105,7 @@ def _find_zones(points: pa.Table, polygons: pa.Table, layers: list[int]) -> np.n
             candidates[slot] += 1
             before = zone < last[slot]
             np.add.at(candidates, np.unique(zone[before] * slots + slot[before]) % slots, 1)
-    return np.stack([first, candidates], dtype=np.int32).reshape(2, len(layers), points.num_rows).T
+    return np.stack([first, candidates], axis=1, dtype=np.int32).reshape(points.num_rows, len(layers), 2)
 
 
 def _add_up_alike(points: pa.Table, found: np.ndarray, by: list[str], sums: list[str]) -> tuple[pa.Table, np.ndarray]:

@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rezone.operators.harmonize import first_line_totals, yearly_line_tallies
-from rezone.operators.restate import ESTIMATE_SCHEMA, ZONE_KEY, override_periods, reallocate
+from rezone.operators.restate import ZONE_KEY, override_periods, reallocate
 from rezone.operators.weights import averaging_weights, join_zone_attributes
 from rezone.plans.crosswalks import open_crosswalk_files, write_crosswalks
 from rezone.plans.estimate_checks import report_share_sums
 from rezone.plans.inputs import Restatement, read_official_facts, read_sheet_files
 from rezone.rules import MAIN_PARTIES, OFFICIAL_PERIOD, SECOND_BALLOT
 from rezone.runtime import materialize, output_folder
-from rezone.sources.sinks import sink_csv, sink_json_lines, sink_typed_table
+from rezone.sources.sinks import replace_period, sink_by_period, sink_csv, sink_json_lines, sink_typed_table
 from rezone.sources.tables import read_aliases, read_calendar, read_table, read_vintages
-from rezone.sources.versioned import VersionedTable
 
 
 def sort_results(series: DataFrame) -> DataFrame:
@@ -74,12 +73,13 @@ def override_official_periods(spark: SparkSession, data_dir: str, output_dir: st
     """Store the estimates by period, swap the official period in whole, and sum up what is stored."""
     folder = output_folder(spark, output_dir)
     estimates = Restatement.load(spark, data_dir).estimates()
-    stored = VersionedTable(spark, f"{folder}/results_by_period", ESTIMATE_SCHEMA, partition_by="period")
-    stored.commit(estimates, replaces=stored.partitions)
+    sink_by_period(estimates, folder, "results_by_period")
     no_lineage = dict.fromkeys(("source_ids", "weights"), F.lit(None).cast("string"))
-    stored.commit(read_official_facts(spark, data_dir).withColumns(no_lineage), replaces=[OFFICIAL_PERIOD])
+    official = read_official_facts(spark, data_dir).withColumns(no_lineage).select(estimates.columns)
+    replace_period(official, folder, "results_by_period", OFFICIAL_PERIOD)
     return (
-        stored.read()
+        spark.read.schema(estimates.schema)
+        .parquet(f"{folder}/results_by_period")
         .groupBy(*ZONE_KEY, "source_ids")
         .agg(F.count("*").alias("party_rows"), F.sum("votes").alias("votes"))
         .withColumn("origin", F.when(F.col("period") == OFFICIAL_PERIOD, "official").otherwise("estimate"))

@@ -24,6 +24,17 @@ def sink_typed_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
+def sink_by_period(df: DataFrame, folder: str, name: str) -> None:
+    """Write ``df`` as Parquet with a folder per ``period``, in files of a sensible size."""
+    writer = df.hint("rebalance", "period").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(f"{folder}/{name}", partitionBy="period")
+
+
+def replace_period(df: DataFrame, folder: str, name: str, period: int) -> None:
+    """Let the rows of ``df``, even if it has none, replace one period of what :func:`sink_by_period` wrote."""
+    df.where(df["period"] == period).drop("period").write.mode("overwrite").parquet(f"{folder}/{name}/period={period}")
+
+
 def sink_csv(df: DataFrame, folder: str, name: str) -> None:
     """Write CSV with a header and ``NA`` for null. Read in name order, the files keep a sort order."""
     df.write.mode("overwrite").options(**DELIMITED_OPTIONS).csv(f"{folder}/{name}", nullValue="NA")

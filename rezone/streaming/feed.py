@@ -12,7 +12,6 @@ from rezone.sources.tables import SCHEMAS, read_table, table_path
 from rezone.sources.versioned import VersionedTable
 
 DEFAULT_BATCHES = 3
-MIN_FILES_PER_BATCH = 4
 
 
 def read_table_stream(
@@ -28,7 +27,7 @@ def read_table_stream(
     is_copied = "_SUCCESS" in Folder(spark, replay).names()
     if is_copied or files < batches:
         if not is_copied:
-            parts = batches * max(table.rdd.getNumPartitions() // batches, MIN_FILES_PER_BATCH)
+            parts = batches * max(table.rdd.getNumPartitions() // batches, spark.sparkContext.defaultParallelism)
             table.repartitionByRange(parts, *arrival).write.parquet(replay, mode="overwrite")
         path, files = replay, sum(entry.endswith(".parquet") for entry in Folder(spark, replay).names())
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max(files // batches, 1)).parquet(path)
@@ -37,7 +36,7 @@ def read_table_stream(
 def run_to_end(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass each new batch and its number to ``handle``. After a stop, the last one may come again."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/progress")
-    writer.trigger(availableNow=True).start().awaitTermination()
+    writer.outputMode("update").trigger(availableNow=True).start().awaitTermination()
 
 
 def append_rows(stream: DataFrame, folder: str) -> DataFrame:

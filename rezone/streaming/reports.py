@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rezone.operators import incremental, restate
 from rezone.operators.restate import ZONE_KEY
-from rezone.operators.tallies import filter_observed
+from rezone.operators.tallies import filter_observed, filter_slice
 from rezone.plans.inputs import Restatement
 from rezone.rules import SECOND_BALLOT
 from rezone.runtime import distinct_years, materialize, output_folder
@@ -30,64 +30,78 @@ def _report_stream(spark: SparkSession, data_dir: str, folder: str, batches: int
     return read_table_stream(spark, data_dir, "zone_reports", folder, ["received_at", "report_id"], batches)
 
 
-def stream_restated_results(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
-) -> DataFrame:
-    """Keep the second-ballot results on today's zones current while reports and corrections stream in.
+def keep_results_current(reports: DataFrame, weights: DataFrame, folder: str) -> DataFrame:
+    """Update the results stored in ``folder`` from a stream of reports, and return them.
 
     Each batch is merged into a table of current reports, and the zones it touches are computed
     afresh from that table. A correction thus withdraws all that its forerunner contributed, and a
     batch that is handled twice does no harm.
     """
-    folder = f"{output_folder(spark, output_dir)}/restated_results"
-    inputs = Restatement.load(spark, data_dir)
-    all_weights = materialize(inputs.weights)
+    spark, weights = reports.sparkSession, materialize(weights)
     tallies = VersionedTable(spark, f"{folder}/current_reports", incremental.TALLY_SCHEMA, "period")
     results = VersionedTable(spark, f"{folder}/table", LIVE_RESULT_SCHEMA, "period")
 
-    def update(reports: DataFrame, batch_no: int) -> None:
-        periods = distinct_years(reports, "period")
-        incremental.merge_reports(tallies, reports, periods, batch_no=batch_no)
-        weights = incremental.weights_of_touched_zones(reports, all_weights.where(F.col("period").isin(periods)))
-        contributions = restate.join_crosswalk(filter_observed(tallies.read(periods)), weights)
+    def update(batch: DataFrame, batch_no: int) -> None:
+        periods = distinct_years(batch, "period")
+        incremental.merge_reports(tallies, batch, periods, batch_no=batch_no)
+        touched = incremental.weights_of_touched_zones(batch, filter_slice(weights, periods))
+        contributions = restate.join_crosswalk(filter_observed(tallies.read(periods)), touched)
         totals = restate.weighted_totals(contributions, ZONE_KEY, F.sum("weight").alias("reported_weight"))
         fresh = restate.combine_estimates(restate.weighted_votes(contributions, ZONE_KEY), totals, ZONE_KEY)
-        incremental.replace_zones(results, fresh, weights, periods, batch_no=batch_no)
+        incremental.replace_zones(results, fresh, touched, periods, batch_no=batch_no)
 
-    reports = _report_stream(spark, data_dir, folder, batches)
-    run_to_end(reports.where(inputs.calendar.lists() & (F.col("ballot") == SECOND_BALLOT)), folder, update)
-    return results.read().drop("ballot")
+    run_to_end(reports, folder, update)
+    return results.read()
 
 
-def stream_reporting_progress(
+def stream_restated_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Watch the report feed hour by hour: how many counts came in, and how many came late.
+    """Keep the second-ballot results on today's zones current while reports and corrections stream in."""
+    folder = f"{output_folder(spark, output_dir)}/restated_results"
+    inputs = Restatement.load(spark, data_dir)
+    reports = filter_slice(_report_stream(spark, data_dir, folder, batches), inputs.calendar.periods, SECOND_BALLOT)
+    return keep_results_current(reports, inputs.weights, folder).drop("ballot")
+
 
-    Copies of a report may arrive any time apart, so the ids seen are kept without a watermark.
+def count_reports(reports: DataFrame, folder: str) -> DataFrame:
+    """Count a stream's reports per zone and hour, each once, and return the counts of all batches in ``folder``.
+
+    Copies may arrive any time apart, so there is no watermark. ``dropDuplicates`` would send all
+    copies of a report to one task, whereas an aggregate merges them before the shuffle. A report is
+    new in the batch that is both the first and the last to have seen it.
     """
-    folder = f"{output_folder(spark, output_dir)}/reporting_progress"
-    reports = (
-        _report_stream(spark, data_dir, folder, batches)
-        .selectExpr(
-            "report_id",
-            "period",
-            "source_id",
-            "timestamp_seconds(floor(unix_seconds(reported_at) / 3600) * 3600) AS hour_start",
-            "(unix_micros(received_at) - unix_micros(reported_at)) / 1e6 AS delay",
-        )
-        .dropDuplicates(["report_id"])
+    timed = reports.selectExpr(
+        "report_id",
+        "period",
+        "source_id",
+        "timestamp_seconds(floor(unix_seconds(reported_at) / 3600) * 3600) AS hour_start",
+        "(unix_micros(received_at) - unix_micros(reported_at)) / 1e6 AS delay",
+    )
+    sightings = (
+        timed.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*timed.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
 
     def count_per_zone(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("period", "hour_start", "source_id").agg(
+        zone_hours = batch.where("is_new").groupBy("period", "hour_start", "source_id")
+        return zone_hours.agg(
             F.count("*").alias("reports"),
-            F.expr(f"count_if(delay > {LATE_AFTER}) AS late_reports"),
-            F.expr("floor(max(delay)) AS max_delay_seconds"),
+            F.count_if(F.col("delay") > LATE_AFTER).alias("late_reports"),
+            F.floor(F.max("delay")).alias("max_delay_seconds"),
         )
 
+    return append_batches(sightings, folder, count_per_zone, ZONE_HOUR_SCHEMA)
+
+
+def stream_reporting_progress(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Watch the report feed hour by hour: how many counts came in, and how many came late."""
+    folder = f"{output_folder(spark, output_dir)}/reporting_progress"
     return (
-        append_batches(reports, folder, count_per_zone, ZONE_HOUR_SCHEMA)
+        count_reports(_report_stream(spark, data_dir, folder, batches), folder)
         .groupBy("period", "hour_start")
         .agg(
             F.sum("reports").alias("reports"),

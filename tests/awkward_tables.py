@@ -126,7 +126,7 @@ def _yearly_sheet(random, period):
             header += [(label, "")] if period == 1949 else [(label, "Erststimmen"), ("", "Zweitstimmen")]
     keys = [(str(n), random.choice(NAMES) or "", random.choice(("1", "1", "1", ""))) for n in (1, 2, 3, 4, 5, 6, 2)]
     keys += [(" 7 ", "Sieben", "1"), ("0", "Null", "1"), ("x8", "Acht", "1")]
-    keys += [("1", "Land", "99"), ("99", "BUNDESGEBIET ", "")] if period >= 2017 else [("900", "L", ""), ("999", "", "")]
+    keys += [("1", "L", "99"), ("99", "BUNDESGEBIET ", "")] if period >= 2017 else [("900", "L", ""), ("999", "", "")]
     preamble = ["# Zählung €–", "", ";", '"offen', ""][: 2 if period == 2021 else 5]
     lines = [*preamble, *map(_line, zip(*header)), *_body(random, len(header) - 2, keys + keys[-1:])]
     end = random.choice(("\n", "\r\n"))
@@ -147,7 +147,7 @@ def _result_sheets(random):
 
 
 def _official_sheets(random):
-    labels = ["Wkr-Nr.", "Land", "Wahlkreisname", "Wahlberechtigte (alle)", "Wahlberechtigte mit Schein", "", "Wählende"]
+    labels = ["Wkr-Nr.", "Land", "Wahlkreisname", "Wahlberechtigte (alle)", "Wahlberechtigte Ost", "", "Wählende"]
     per_ballot = ["Wählende per Brief", "Ungültig", "Gültig", "AKV", "S A K R", "Funke", "Café für 1 €", "Liste (neu)"]
     header = [(label, "") for label in labels] + list(product(per_ballot, ("Erststimmen", "Zweitstimmen")))
     keys = [(str(number), "01", random.choice(NAMES) or "") for number in (1, 2, 3, 3, 5, 30, 900)]
@@ -166,7 +166,8 @@ def _boundary_files():
     features += [feature(1, "MultiPolygon", [[square, bow], [pentagram], [touching]]), feature(3, "Polygon", [])]
     features += [feature(3, "Polygon", [square[:4]]), feature(3, "Polygon", [square[:4], square[:3]])]
     features += [feature(3, "LineString", square), feature(3, "MultiPolygon", [[]]), feature(3, "Polygon", [[]])]
-    features += [feature(4, "Polygon", [[[1, 1]] * 4]), {"properties": {"id": 3}, "geometry": None}, {"properties": None}]
+    features += [feature(4, "Polygon", [[[1, 1]] * 4])]
+    features += [{"properties": {"id": 3}, "geometry": None}, {"properties": None}]
     whole = json.dumps({"type": "FeatureCollection", "features": features})
     metric = json.dumps({"features": features[:3], "crs": {"properties": {"name": "EPSG::25832"}}}, indent=1)
     contents = [whole, metric, whole[:-1], whole[:200], "", "[]", '{"features": []}', '{"features": 3}', "{}", whole]

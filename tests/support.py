@@ -35,7 +35,8 @@ COLUMNS = {
 
 
 def arrow_table(name, tuples):
-    return pa.Table.from_pylist([dict(zip(COLUMNS[name], row, strict=True)) for row in tuples], pa.schema(COLUMNS[name]))
+    records = [dict(zip(COLUMNS[name], row, strict=True)) for row in tuples]
+    return pa.Table.from_pylist(records, pa.schema(COLUMNS[name]))
 
 
 def write_tables(folder, **tables):

@@ -7,8 +7,10 @@ import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from rezone.plans import boundaries, census, crosswalks, estimate_checks, publishing, sheet_checks
+from rezone.sources.sinks import replace_period, sink_by_period
 from rezone.sources.tables import read_table
 from tests.support import defined_result, rows
 
@@ -93,6 +95,17 @@ def test_each_zone_has_one_chart_record_with_all_its_series(spark, awkward_dir,
     assert len(records) == len({zone["target_id"] for zone in records})
 
 
+@pytest.mark.parametrize("new_ids", [[7, 8], []])
+def test_replacing_a_period_twice_leaves_the_files_of_the_others_alone(spark, tmp_path, new_ids):
+    sink_by_period(spark.range(4).selectExpr("id", "int(2020 + id % 2) AS period"), str(tmp_path), "table")
+    other_files = list(tmp_path.glob("table/period=2020/*"))
+    official = spark.createDataFrame([(n, 2021) for n in new_ids], "id bigint, period int")
+    for _ in range(2):
+        replace_period(official, str(tmp_path), "table", 2021)
+    assert rows(spark.read.parquet(f"{tmp_path}/table")) == [(0, 2020), (2, 2020), *rows(official)]
+    assert list(tmp_path.glob("table/period=2020/*")) == other_files
+
+
 def test_the_audit_reports_its_count_without_failing(spark, awkward_dir, caplog):
     with caplog.at_level(logging.WARNING, "rezone"):
         flagged = estimate_checks.audit_share_totals(spark, awkward_dir).count()

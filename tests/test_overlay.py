@@ -18,7 +18,7 @@ from rezone.operators import blocks, overlay
 from rezone.operators.areas import shared_areas
 from rezone.operators.ray_casting import contained_points
 from rezone.plans.crosswalks import area_crosswalk, sampled_crosswalk
-from tests.support import ask_duckdb, box, contains, defined_result, rows, star
+from tests.support import box, contains, defined_result, rows, star
 
 LATTICE = list(product(range(-1, 8), repeat=2))
 

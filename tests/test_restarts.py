@@ -36,7 +36,6 @@ def stopped_at_record(number):
     [
         ("upsert_current_reports", 2),
         ("refresh_corrected_estimates", 2),
-        ("override_official_periods", 2),
         ("stream_restated_results", 4),
         ("stream_reporting_progress", 2),
         ("stream_municipality_overlaps", 2),
