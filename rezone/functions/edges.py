@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Pairs are formed about this many at a time, which bounds memory and stays within the CPU's cache.
-PAIRS_PER_STEP = 100_000
+PAIRS_PER_STEP = 30_000
 
 
 class Edges(NamedTuple):

@@ -57,10 +57,10 @@ def explode_edges(rings: DataFrame) -> DataFrame:
     return rings.selectExpr("* EXCEPT (ring)", f"inline({_EDGES})").where("x1 != x2 OR y1 != y2")
 
 
-def edges_by_cell(edges: DataFrame, size: str | float, reach: float = 0) -> DataFrame:
-    """Repeat each edge for every ``cell_x``, ``cell_y`` that its bounds, widened by ``reach``, touch."""
-    columns = cell_range_sql(f"least(x1, x2) - {reach}", f"greatest(x1, x2) + {reach}", size)
-    rows = cell_range_sql(f"least(y1, y2) - {reach}", f"greatest(y1, y2) + {reach}", size)
+def edges_by_cell(edges: DataFrame, size: str | float) -> DataFrame:
+    """Repeat each edge for every ``cell_x``, ``cell_y`` that its bounds touch."""
+    columns = cell_range_sql("least(x1, x2)", "greatest(x1, x2)", size)
+    rows = cell_range_sql("least(y1, y2)", "greatest(y1, y2)", size)
     return edges.selectExpr("*", f"explode({columns}) AS cell_x").selectExpr("*", f"explode({rows}) AS cell_y")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rezone.functions.geometry import cell_range_sql
 from rezone.functions.projection import reproject, with_metres
 from rezone.operators.outlines import edges_by_cell, explode_edges, explode_rings
 
@@ -41,16 +42,19 @@ def with_grid_cell(points: DataFrame, size: int) -> DataFrame:
 def nearest_target(points: DataFrame, targets: DataFrame, reach: int) -> DataFrame:
     """Add the ``target_id`` whose border is nearest, and its ``distance``; null beyond ``reach`` metres.
 
-    Each point meets only the edges that come within reach of its grid cell. On a tie the lowest id
+    Each point meets only the edges in the four grid cells within its reach. On a tie the lowest id
     wins. The points must be distinct, as they are with their ``point_id``.
     """
     point = [name for name in points.columns if name not in ("lon", "lat")]
     edges = explode_edges(explode_rings(reproject(targets.select("target_id", "srid", "geometry"))))
-    nearby = edges_by_cell(edges, reach, reach + DISTANCE_TIE).hint("merge")
+    margin, cell_size = reach + DISTANCE_TIE, 2 * reach
+    columns, rows = (cell_range_sql(f"{axis} - {margin}", f"{axis} + {margin}", cell_size) for axis in "xy")
     along = "((x - x1) * (x2 - x1) + (y - y1) * (y2 - y1)) / (pow(x2 - x1, 2) + pow(y2 - y1, 2))"
     distances = (
-        with_grid_cell(points, reach)
-        .join(nearby, ["cell_x", "cell_y"], "left")
+        with_metres(points)
+        .selectExpr("*", f"explode_outer({columns}) AS cell_x")
+        .selectExpr("*", f"explode_outer({rows}) AS cell_y")
+        .join(edges_by_cell(edges, cell_size).hint("merge"), ["cell_x", "cell_y"], "left")
         .selectExpr("*", f"least(greatest({along}, 0), 1) AS along")
         .groupBy(*point, "target_id")
         .agg(F.expr("min(hypot(x - x1 - along * (x2 - x1), y - y1 - along * (y2 - y1))) AS distance"))

@@ -38,6 +38,10 @@ SCHEMAS = {
     "party_glossary": "party string, label string",
 }
 
+# Parquet would decode a column's whole dictionary for every pushed filter. For coordinates that costs
+# several times the scan and never skips anything. Pruning by minimum and maximum stays on.
+READ_OPTIONS = {"parquet.filter.dictionary.enabled": "false"}
+
 # The hand-kept alias rules become a literal in the plan, up to this many.
 MAX_RULES = 10_000
 
@@ -49,7 +53,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).options(**READ_OPTIONS).parquet(table_path(data_dir, name))
 
 
 def read_calendar(spark: SparkSession, data_dir: str) -> Calendar:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rezone.sources.folders import Folder
-from rezone.sources.tables import SCHEMAS, read_table, table_path
+from rezone.sources.tables import READ_OPTIONS, SCHEMAS, read_table, table_path
 from rezone.sources.versioned import VersionedTable
 
 DEFAULT_BATCHES = 3
@@ -30,7 +30,8 @@ def read_table_stream(
             parts = batches * max(table.rdd.getNumPartitions() // batches, spark.sparkContext.defaultParallelism)
             table.repartitionByRange(parts, *arrival).write.parquet(replay, mode="overwrite")
         path, files = replay, sum(entry.endswith(".parquet") for entry in Folder(spark, replay).names())
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max(files // batches, 1)).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**READ_OPTIONS)
+    return reader.option("maxFilesPerTrigger", max(files // batches, 1)).parquet(path)
 
 
 def run_to_end(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
