@@ -36,10 +36,17 @@ def decode_text(content: str, encoding: str) -> Column:
         END""")
 
 
-def split_lines(text: Column | str) -> Column:
+def line_range_sql(content: str, skipped: str, count: str) -> str:
+    """SQL for the bytes of ``count`` lines after the ``skipped`` ones. All three encodings end lines alike."""
+    start = rf"octet_length(substring_index(string({content}), '\n', {skipped}))"
+    end = rf"octet_length(substring_index(string({content}), '\n', {skipped} + {count}))"
+    return f"if({skipped} = 0, substring({content}, 1, {end} + 1), substring({content}, {start} + 2, {end} - {start}))"
+
+
+def split_lines(text: str) -> Column:
     """The lines of a text without their LF or CRLF. A final line end starts no further line."""
-    unified = F.replace(text, F.lit("\r\n"), F.lit("\n"))
-    return F.regexp_extract_all(unified, F.lit(r"(?!\z)([^\n]*)\n?"))
+    pieces = rf"split(replace({text}, '\r\n', '\n'), '\n')"
+    return F.expr(rf"slice({pieces}, 1, size({pieces}) - int({text} = '' OR endswith({text}, '\n')))")
 
 
 def split_cells_sql(line: str) -> str:

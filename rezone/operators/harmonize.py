@@ -11,10 +11,10 @@ from rezone.functions.delimited import cell_sql, count_sql
 from rezone.functions.literals import sql_literal
 from rezone.functions.numeric import share_percent
 from rezone.functions.text import AliasRules, canonical_party_sql, clean_zone_name
-from rezone.operators.headers import keep_count_columns, name_official_columns, name_yearly_columns
+from rezone.operators.headers import keep_count_columns, name_official_columns, name_yearly_columns, resolve_headers
 from rezone.operators.tallies import TALLY_KEY, unpivot_votes
 from rezone.rules import BALLOTS, NUMBERING, OFFICIAL_ROLES, TOTALS, YEARLY_ROLES, ColumnRoles, Numbering
-from rezone.runtime import materialize
+from rezone.runtime import materialize, with_costly_column
 from rezone.sources.sheets import scan_official_sheets, scan_typed_body, scan_yearly_sheets
 
 
@@ -36,7 +36,8 @@ def classify_lines(body: DataFrame, numbering: Numbering = NUMBERING) -> DataFra
     """Add ``zone_name``, ``zone_no``, ``kind`` and, for zones, ``source_id`` to the lines of yearly sheets."""
     is_zone = f"zone_no < {numbering.first_subtotal}"
     return (
-        body.withColumns({"zone_name": clean_zone_name(F.expr(cell_sql(2))), "parent": F.expr(cell_sql(3))})
+        with_costly_column(body, "zone_name", clean_zone_name(F.expr(cell_sql(2))))
+        .withColumn("parent", F.expr(cell_sql(3)))
         .transform(recode_subtotal_ids, numbering)
         .selectExpr(
             "*",
@@ -105,10 +106,12 @@ def unpivot_ballots(lines: DataFrame) -> DataFrame:
 
 def yearly_line_tallies(files: DataFrame, aliases: AliasRules) -> DataFrame:
     """One tally per zone line and ballot of the yearly sheets among ``files``."""
+
+    def locate_columns(sheets: DataFrame) -> DataFrame:
+        return with_ballot_columns(name_yearly_columns(sheets), YEARLY_ROLES, aliases)
+
     return (
-        files.transform(scan_yearly_sheets)
-        .transform(name_yearly_columns)
-        .transform(with_ballot_columns, YEARLY_ROLES, aliases)
+        resolve_headers(scan_yearly_sheets(files), locate_columns)
         .transform(zone_lines)
         .transform(unpivot_ballots)
         .selectExpr("file_id", "line_no", *TALLY_KEY, "zone_name", *TOTALS, "party_votes")
@@ -142,10 +145,12 @@ def harmonize_results(files: DataFrame, aliases: AliasRules) -> DataFrame:
 
 def harmonize_official(files: DataFrame, aliases: AliasRules) -> DataFrame:
     """Official sheets as one row per party cell with votes. Nothing is merged or renamed."""
+
+    def locate_columns(sheets: DataFrame) -> DataFrame:
+        return with_ballot_columns(name_official_columns(sheets), OFFICIAL_ROLES, aliases)
+
     return (
-        files.transform(scan_official_sheets)
-        .transform(name_official_columns)
-        .transform(with_ballot_columns, OFFICIAL_ROLES, aliases)
+        resolve_headers(scan_official_sheets(files), locate_columns)
         .transform(scan_typed_body)
         .selectExpr("*", "number AS zone_no", "first_target_id + number - 1 AS target_id")
         .transform(filter_leaf_zones)

@@ -1,8 +1,8 @@
 """Derive one canonical name per column from a sheet's stacked header rows.
 
-The header of a sheet is held as an array with one element per column, so naming needs neither a
-window nor a join back to the body. The levels of a header are the ``label`` (a total or a party),
-the ``ballot`` and the ``stage`` (final or previous-period figures).
+The header of a sheet is held as an array with one element per column, so naming needs no shuffle
+and also works on a stream. The levels of a header are the ``label`` (a total or a party), the
+``ballot`` and the ``stage`` (final or previous-period figures).
 """
 
 from __future__ import annotations
@@ -15,10 +15,29 @@ from pyspark.sql import functions as F
 from rezone import rules
 from rezone.functions.literals import sql_literal
 from rezone.functions.text import rewrite_first_matches, slugify
-from rezone.sources.sheets import scan_header_block
+from rezone.runtime import broadcast_if_small, cores_of, is_small
+from rezone.sources.sheets import LAYOUT_COLUMNS, scan_header_block
 
 LEVELS = ("label", "ballot", "stage")
 
+# At a few kilobytes each, this many resolved headers are broadcast. More are joined by a shuffle.
+MAX_BROADCAST_HEADERS = 20_000
+
+
+def resolve_headers(sheets: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add to every sheet the columns that ``resolve`` derives from its header.
+
+    Naming costs more than reading a short body, and districts mostly print the same header. In a
+    large archive each distinct header is therefore resolved once and joined back.
+    """
+    if sheets.isStreaming:
+        return resolve(sheets)
+    if is_small(sheets):
+        return resolve(sheets.repartition(cores_of(sheets)))
+    key = ["period", "header_bytes"]
+    headers = sheets.select(*key, *LAYOUT_COLUMNS).distinct().repartition(cores_of(sheets))
+    return sheets.join(broadcast_if_small(resolve(headers).drop(*LAYOUT_COLUMNS), MAX_BROADCAST_HEADERS), key)
+
 
 def _update_header(sheets: DataFrame, expression: str) -> DataFrame:
     return sheets.withColumn("header", F.expr(expression))

@@ -20,7 +20,8 @@ TALLY_SCHEMA = (
 def merge_reports(stored: VersionedTable, reports: DataFrame, periods: Sequence[int], **progress) -> None:
     """Merge ``reports`` of the given periods into stored tallies. Only a newer report replaces one."""
     known = stored.read(periods)
-    stored.commit(current_tallies(known.unionByName(reports.selectExpr(*known.columns))), **progress)
+    merged = current_tallies(known.unionByName(reports.selectExpr(*known.columns)))
+    stored.commit(merged.hint("rebalance", "period"), **progress)
 
 
 def weights_of_touched_zones(reports: DataFrame, weights: DataFrame) -> DataFrame:
@@ -36,4 +37,5 @@ def replace_zones(
     """Let ``fresh`` replace all stored rows of the ``touched`` zones, so rows that no longer hold go too."""
     known = stored.read(periods)
     untouched = known.join(touched, list(ZONE_KEY), "left_anti")
-    stored.commit(untouched.unionByName(fresh.selectExpr(*known.columns)), replaces=periods, **progress)
+    merged = untouched.unionByName(fresh.selectExpr(*known.columns))
+    stored.commit(merged.hint("rebalance", "period"), replaces=periods, **progress)

@@ -15,6 +15,7 @@ from rezone.functions.literals import sql_literal
 from rezone.functions.text import AliasRules, canonical_party_sql
 from rezone.operators.groups import latest_per_key
 from rezone.rules import TOTALS
+from rezone.runtime import cores_of
 
 TALLY_KEY = ("period", "source_id", "ballot")
 REPORT_ORDER = ("reported_at", "report_id")
@@ -94,7 +95,7 @@ def densify_parties(tallies: DataFrame) -> DataFrame:
 
     There are only a few periods, so the join is salted: each period is spread over a key per core.
     """
-    buckets = tallies.sparkSession.sparkContext.defaultParallelism
+    buckets = cores_of(tallies)
     parties = (
         tallies.selectExpr("period", "explode(party_votes.party) AS party")
         .distinct()

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rezone.operators.crosswalk import SOURCE_KEY, overlap_fractions, overlay_pairs
-from rezone.operators.harmonize import yearly_line_tallies, zone_lines
+from rezone.operators.harmonize import zone_lines
 from rezone.operators.tallies import TALLY_KEY, apply_aliases, current_tallies, unpivot_votes
 from rezone.operators.weights import PAIR_KEY, expand_vintage_periods, normalize_weights, sum_pieces
-from rezone.plans.inputs import read_sheet_files, read_usable_points
-from rezone.sources.sheets import scan_yearly_sheets
+from rezone.plans.inputs import read_line_tallies, read_usable_points, read_yearly_sheets
+from rezone.runtime import spread
 from rezone.sources.tables import read_aliases, read_calendar, read_table
 
 # A number is suggested if the two zones' people are spread alike to at least this degree.
@@ -46,7 +46,7 @@ def compare_sheets_with_reports(spark: SparkSession, data_dir: str) -> DataFrame
     Both sides pass through the alias rules. ``differing_votes`` adds up the parties' absolute differences.
     """
     aliases = read_aliases(spark, data_dir)
-    sheets = unpivot_votes(yearly_line_tallies(read_sheet_files(spark, data_dir), aliases))
+    sheets = unpivot_votes(read_line_tallies(spark, data_dir))
     reports = unpivot_votes(apply_aliases(current_tallies(read_table(spark, data_dir, "zone_reports")), aliases))
     return (
         sheets.selectExpr(*TALLY_KEY, "party", "votes AS in_sheets", "0L AS in_reports")
@@ -66,7 +66,7 @@ def compare_sheets_with_reports(spark: SparkSession, data_dir: str) -> DataFrame
 def match_sheets_to_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the zones that a rebuild would lose: in a sheet but ``not_drawn``, or drawn but ``not_in_sheets``."""
     calendar = read_calendar(spark, data_dir)
-    listed = zone_lines(scan_yearly_sheets(read_sheet_files(spark, data_dir)))
+    listed = zone_lines(spread(read_yearly_sheets(spark, data_dir)))
     drawn = read_table(spark, data_dir, "source_zones").where("source_id IS NOT NULL AND size(geometry) > 0")
     return (
         listed.selectExpr("period", "source_id", "zone_name", "true AS listed", "false AS drawn")

@@ -9,22 +9,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from rezone.functions.calendar import Calendar
 from rezone.operators import overlay, restate
-from rezone.operators.harmonize import harmonize_official
+from rezone.operators.harmonize import harmonize_official, yearly_line_tallies
 from rezone.operators.points import filter_usable
 from rezone.operators.tallies import current_tallies, filter_observed, filter_slice
 from rezone.operators.weights import averaging_weights
-from rezone.runtime import spread
+from rezone.sources.sheets import scan_yearly_sheets
 from rezone.sources.tables import read_aliases, read_calendar, read_table
 
 
-def read_sheet_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw result files, strays included."""
-    return spread(read_table(spark, data_dir, "result_sheets"))
+def read_yearly_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly result sheets, without stray files."""
+    return scan_yearly_sheets(read_table(spark, data_dir, "result_sheets"))
+
+
+def read_line_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One tally per zone line and ballot of the yearly sheets."""
+    return yearly_line_tallies(read_table(spark, data_dir, "result_sheets"), read_aliases(spark, data_dir))
 
 
 def read_official_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official figures on today's zones, as long rows."""
-    return harmonize_official(spread(read_table(spark, data_dir, "official_sheets")), read_aliases(spark, data_dir))
+    return harmonize_official(read_table(spark, data_dir, "official_sheets"), read_aliases(spark, data_dir))
 
 
 def read_usable_points(spark: SparkSession, data_dir: str) -> DataFrame:

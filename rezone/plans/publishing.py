@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rezone.operators.harmonize import first_line_totals, yearly_line_tallies
+from rezone.operators.harmonize import first_line_totals
 from rezone.operators.restate import ZONE_KEY, override_periods, reallocate
 from rezone.operators.weights import averaging_weights, join_zone_attributes
 from rezone.plans.crosswalks import open_crosswalk_files, write_crosswalks
 from rezone.plans.estimate_checks import report_share_sums
-from rezone.plans.inputs import Restatement, read_official_facts, read_sheet_files
+from rezone.plans.inputs import Restatement, read_line_tallies, read_official_facts
 from rezone.rules import MAIN_PARTIES, OFFICIAL_PERIOD, SECOND_BALLOT
 from rezone.runtime import materialize, output_folder
 from rezone.sources.sinks import replace_period, sink_by_period, sink_csv, sink_json_lines, sink_typed_table
-from rezone.sources.tables import read_aliases, read_calendar, read_table, read_vintages
+from rezone.sources.tables import read_calendar, read_table, read_vintages
 
 
 def sort_results(series: DataFrame) -> DataFrame:
@@ -32,8 +32,7 @@ def _with_official(spark: SparkSession, data_dir: str, second_ballots: DataFrame
 
 def _publish(spark: SparkSession, data_dir: str, overlaps: DataFrame, folder: str) -> DataFrame:
     calendar, targets = read_calendar(spark, data_dir), read_table(spark, data_dir, "target_zones")
-    lines = yearly_line_tallies(read_sheet_files(spark, data_dir), read_aliases(spark, data_dir))
-    lines = materialize(lines.where(calendar.lists()))
+    lines = materialize(read_line_tallies(spark, data_dir).where(calendar.lists()))
     weights = averaging_weights(overlaps, calendar, targets)
     estimates = materialize(reallocate(lines, weights, targets, totals=first_line_totals(lines)))
     report_share_sums(estimates)

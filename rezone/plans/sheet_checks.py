@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from rezone.functions.delimited import count_sql, integer_sql
 from rezone.operators.harmonize import classify_lines, with_vote_columns, zone_lines
-from rezone.operators.headers import keep_count_columns, name_yearly_columns
-from rezone.plans.inputs import read_sheet_files
+from rezone.operators.headers import keep_count_columns, name_yearly_columns, resolve_headers
+from rezone.plans.inputs import read_yearly_sheets
 from rezone.rules import NUMBERING, YEARLY_ROLES
-from rezone.runtime import materialize, output_folder
-from rezone.sources.sheets import scan_typed_body, scan_yearly_sheets, with_period
+from rezone.runtime import materialize, output_folder, spread
+from rezone.sources.sheets import scan_typed_body, with_period
 from rezone.sources.sinks import sink_tsv, sink_typed_table
 from rezone.sources.tables import read_aliases, read_calendar, read_table
 
 
-def _named_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return name_yearly_columns(scan_yearly_sheets(read_sheet_files(spark, data_dir)))
+def _sheets_with_count_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheets = read_yearly_sheets(spark, data_dir)
+    return resolve_headers(sheets, lambda headers: keep_count_columns(name_yearly_columns(headers)))
 
 
 def check_sheet_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def check_sheet_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     expected = files.select("first_source_id").distinct().select("first_source_id", calendar.each_period())
     arrived = files.where("period IS NOT NULL").select(*key, "received_at")
-    lines = zone_lines(scan_yearly_sheets(read_sheet_files(spark, data_dir))).select(*key, "line_no")
+    lines = zone_lines(spread(read_yearly_sheets(spark, data_dir))).select(*key, "line_no")
     deliveries = (
         expected.unionByName(arrived, allowMissingColumns=True)
         .unionByName(lines, allowMissingColumns=True)
@@ -53,7 +54,7 @@ def quarantine_bad_cells(spark: SparkSession, data_dir: str, output_dir: str | N
     """List the count cells that harmonizing would silently lose, so that they can be corrected."""
     value = integer_sql("cell")
     bad_cells = (
-        zone_lines(keep_count_columns(_named_sheets(spark, data_dir)))
+        zone_lines(_sheets_with_count_columns(spark, data_dir))
         .selectExpr("*", "inline_outer(header)")
         .selectExpr("*", "try_element_at(cells, col_pos) AS cell")
         .where(f"trim(cell) != '' AND coalesce({value} < 0, true)")
@@ -67,7 +68,7 @@ def reconcile_sheet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns in which a sheet's printed total differs from the sum of its zone lines."""
     is_total = f"zone_no = {NUMBERING.overall_total}"
     return (
-        classify_lines(scan_typed_body(keep_count_columns(_named_sheets(spark, data_dir))))
+        classify_lines(scan_typed_body(_sheets_with_count_columns(spark, data_dir)))
         .selectExpr("file_id", "period", "line_no", "zone_no", "cells", "inline_outer(header)")
         .selectExpr("*", f"coalesce({count_sql('col_pos')}, 0) AS value")
         .groupBy("file_id", "col_pos", "period", "column_name")
@@ -84,10 +85,16 @@ def extend_party_glossary(spark: SparkSession, data_dir: str, output_dir: str |
     """Add the small parties from the sheet headers that the glossary lacks, and return the additions."""
     aliases = read_aliases(spark, data_dir)
     glossary = read_table(spark, data_dir, "party_glossary")
+
+    def list_parties(headers: DataFrame) -> DataFrame:
+        columns = with_vote_columns(name_yearly_columns(headers), YEARLY_ROLES, aliases)
+        parties = "array_distinct(transform(vote_columns, c -> (c.party, c.label))) AS parties"
+        return columns.selectExpr("* EXCEPT (header, vote_columns)", parties)
+
     additions = materialize(
-        with_vote_columns(_named_sheets(spark, data_dir), YEARLY_ROLES, aliases)
-        .selectExpr("period", "inline(array_distinct(transform(vote_columns, c -> (c.party, c.label))))")
-        .where(~F.col("party").isin(sorted({replacement for _, replacement in aliases})))
+        resolve_headers(read_yearly_sheets(spark, data_dir), list_parties)
+        .selectExpr("period", "inline_outer(parties)")
+        .where(F.col("party").isNotNull() & ~F.col("party").isin(sorted({replacement for _, replacement in aliases})))
         .groupBy("party", "label")
         .agg(
             F.min("period").alias("first_period"),

@@ -5,22 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rezone.operators.harmonize import classify_lines, harmonize_results
-from rezone.operators.headers import name_yearly_columns
-from rezone.plans.inputs import read_official_facts, read_sheet_files
-from rezone.runtime import output_folder
-from rezone.sources.sheets import scan_typed_body, scan_yearly_sheets
+from rezone.operators.headers import name_yearly_columns, resolve_headers
+from rezone.plans.inputs import read_official_facts, read_yearly_sheets
+from rezone.runtime import output_folder, spread
+from rezone.sources.sheets import scan_lines, scan_typed_body
 from rezone.sources.sinks import sink_json_lines, sink_typed_table
-from rezone.sources.tables import read_aliases
+from rezone.sources.tables import read_aliases, read_table
 
 
 def transcode_result_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Convert the yearly sheets from their three encodings to numbered lines of UTF-8."""
-    lines = (
-        scan_yearly_sheets(read_sheet_files(spark, data_dir))
-        .selectExpr("file_id", "period", "layout.encoding", "posexplode_outer(lines) AS (above, line)")
-        .where("line IS NOT NULL")
-        .selectExpr("file_id", "above + 1 AS line_no", "period", "encoding", "line")
-    )
+    lines = scan_lines(spread(read_yearly_sheets(spark, data_dir)))
+    lines = lines.select("file_id", "line_no", "period", "encoding", "line")
     folder = output_folder(spark, output_dir)
     sink_json_lines(lines, folder, "sheet_lines")
     return spark.read.schema(lines.schema).json(f"{folder}/sheet_lines")
@@ -28,20 +24,20 @@ def transcode_result_sheets(spark: SparkSession, data_dir: str, output_dir: str
 
 def sheet_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the canonical name of every column of every yearly sheet, and whether it is used."""
-    sheets = name_yearly_columns(scan_yearly_sheets(read_sheet_files(spark, data_dir)))
+    sheets = resolve_headers(read_yearly_sheets(spark, data_dir), name_yearly_columns)
     columns = sheets.selectExpr("file_id", "period", "inline_outer(header)").where("col_pos IS NOT NULL")
-    return columns.selectExpr("file_id", "col_pos", "period", "column_name", "kept")
+    return columns.select("file_id", "col_pos", "period", "column_name", "kept")
 
 
 def sheet_zone_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell zone lines from subtotals in every yearly sheet, across both numbering schemes."""
-    lines = classify_lines(scan_typed_body(scan_yearly_sheets(read_sheet_files(spark, data_dir))))
+    lines = classify_lines(scan_typed_body(spread(read_yearly_sheets(spark, data_dir))))
     return lines.selectExpr("file_id", "line_no", "period", "zone_no", "zone_name", "kind", "source_id")
 
 
 def harmonize_result_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the wide yearly sheets into one long table of votes per old zone, ballot and party."""
-    facts = harmonize_results(read_sheet_files(spark, data_dir), read_aliases(spark, data_dir))
+    facts = harmonize_results(read_table(spark, data_dir, "result_sheets"), read_aliases(spark, data_dir))
     return sink_typed_table(facts, output_folder(spark, output_dir), "sheet_votes")
 
 

@@ -2,7 +2,8 @@
 WITH judged AS (
     SELECT *, CASE
         WHEN lon IS NULL OR lat IS NULL THEN 'no_position'
-        WHEN lon NOT BETWEEN -20 AND 40 OR lat NOT BETWEEN 5 AND 80 OR isnan(lon + lat) THEN 'out_of_range'
+        WHEN lon NOT BETWEEN -20 AND 40 OR lat NOT BETWEEN 5 AND 80 THEN 'out_of_range'
+        WHEN NOT (isfinite(lon) AND isfinite(lat)) THEN 'out_of_range'
         WHEN population IS NULL OR population < 0 THEN 'withheld'
         WHEN population = 0 THEN 'empty'
         ELSE 'usable'

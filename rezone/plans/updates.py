@@ -74,7 +74,8 @@ def refresh_corrected_estimates(
     stored = VersionedTable(spark, f"{output_folder(spark, output_dir)}/current_estimates", ESTIMATE_SCHEMA, "period")
     is_late = F.col("received_at") >= since
     if not stored.exists:
-        stored.commit(reallocate(current_tallies(reports.where(~is_late)), inputs.weights, inputs.targets))
+        early = reallocate(current_tallies(reports.where(~is_late)), inputs.weights, inputs.targets)
+        stored.commit(early.hint("rebalance", "period"))
 
     weights = incremental.weights_of_touched_zones(reports.where(is_late), inputs.weights)
     periods = distinct_years(weights, "period")

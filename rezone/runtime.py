@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -40,6 +41,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Materialize one side of a join, and have it broadcast if it has at most ``max_rows`` rows."""
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a rule table or a summary, and fail rather than fetch more than ``limit`` rows."""
     rows = df.take(limit + 1)
@@ -53,7 +60,24 @@ def distinct_years(df: DataFrame, column: str) -> list[int]:
     return sorted(year for (year,) in collect_bounded(df.select(column).distinct(), MAX_YEARS, "years"))
 
 
+def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    Spark copies a plain column's expression into every later filter on it, but not a generator's.
+    """
+    return df.withColumn(name, F.explode_outer(F.array(value)))
+
+
+def cores_of(df: DataFrame) -> int:
+    """How many tasks the session can run at once."""
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
+def is_small(scan: DataFrame) -> bool:
+    """Whether a scan has too few parts to keep every core busy."""
+    return scan.rdd.getNumPartitions() < cores_of(scan)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan whose rows are costly. Large scans stay as they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores_of(scan)) if is_small(scan) else scan

@@ -7,9 +7,11 @@ its whole file with it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rezone.functions.geometry import GEOMETRY
 from rezone.functions.projection import DEGREES, METRES
+from rezone.runtime import with_costly_column
 from rezone.sources.sinks import sink_json_lines
 
 LAYER_PROPERTIES = {
@@ -55,13 +57,12 @@ def scan_boundaries(files: DataFrame, id_field: str = "id") -> DataFrame:
     JSON text, the ``geometry`` and a ``status``, which is ``ok`` or names the first fault. A file
     that cannot be read gives a single row with feature number 0.
     """
-    # Passing through a generator keeps later filters from parsing the file again.
     parsed = f"from_json({_WRAPPED}, '{_WRAPPER}', {_STRICT})"
     crs_name = "get_json_object(parsed.document.crs, '$.properties.name')"
     return (
-        files.selectExpr("* EXCEPT (content)", f"explode(array({parsed})) AS parsed")
+        with_costly_column(files, "parsed", F.expr(parsed))
         .selectExpr(
-            "* EXCEPT (parsed)",
+            "* EXCEPT (content, parsed)",
             "if(parsed.complete, parsed.document.features, NULL) AS features",
             f"if(endswith({crs_name}, '{METRES}'), {METRES}, {DEGREES}) AS file_srid",
         )

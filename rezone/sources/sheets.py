@@ -1,67 +1,86 @@
 """Decode raw result sheets and cut them into header and body.
 
-A sheet covers one district and arrives as one row with its bytes, so every step here works within
-that row. Any number of sheets is read in parallel and without a shuffle.
+A sheet covers one district and arrives as one row with its bytes. Its lines and cells are taken
+apart within that row, so any number of sheets is read in parallel.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rezone.functions.delimited import count_sql, decode_text, split_cells_sql, split_lines
+from rezone.functions.delimited import count_sql, decode_text, line_range_sql, split_cells_sql, split_lines
 from rezone.functions.literals import sql_literal
 from rezone.rules import OFFICIAL_LAYOUT, OFFICIAL_PERIOD, YEARLY_LAYOUTS, YEARLY_SHEET_NAME, SheetLayout
 
+LAYOUT_COLUMNS = tuple(field.name for field in fields(SheetLayout))
 
-def _layout_sql(layout: SheetLayout) -> str:
-    return f"struct({', '.join(f'{sql_literal(value)} AS {name}' for name, value in asdict(layout).items())})"
 
+def _with_layout(files: DataFrame, layouts: Mapping[int, SheetLayout]) -> DataFrame:
+    """Add the fields of the layout that holds in each file's period, and the ``header_bytes`` they point to."""
 
-def with_period(files: DataFrame, name_pattern: str = YEARLY_SHEET_NAME) -> DataFrame:
-    """Add the ``period`` that the pattern's group finds in ``file_name``; null for a stray file."""
-    digits = f"regexp_extract(file_name, {sql_literal(name_pattern)})"
-    return files.withColumn("period", F.expr(f"try_cast({digits} AS int)"))
+    def by_period(name: str) -> str:
+        newest_first = sorted(layouts.items(), reverse=True)
+        cases = (f"WHEN period >= {year} THEN {sql_literal(getattr(layout, name))}" for year, layout in newest_first)
+        return f"CASE {' '.join(cases)} END AS {name}"
+
+    header = line_range_sql("content", "preamble_lines", "header_rows")
+    return files.selectExpr("*", *map(by_period, LAYOUT_COLUMNS)).selectExpr("*", f"{header} AS header_bytes")
 
 
-def scan_mixed_encoding(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by its ``lines``, decoded as its ``layout`` says."""
-    return files.withColumn("lines", split_lines(decode_text("content", "layout.encoding"))).drop("content")
+def with_period(files: DataFrame, name_pattern: str = YEARLY_SHEET_NAME) -> DataFrame:
+    """Add the ``period`` that the pattern's group finds in ``file_name``; null for a stray file."""
+    return files.withColumn("period", F.regexp_extract("file_name", name_pattern, 1).try_cast("int"))
 
 
 def scan_yearly_sheets(files: DataFrame, layouts: Mapping[int, SheetLayout] = YEARLY_LAYOUTS) -> DataFrame:
-    """The yearly sheets among ``files``, each with its ``period``, ``layout`` and decoded ``lines``."""
-    branches = (f"WHEN period >= {year} THEN {_layout_sql(layouts[year])}" for year in sorted(layouts)[::-1])
-    sheets = with_period(files).where("period IS NOT NULL")
-    return scan_mixed_encoding(sheets.selectExpr("*", f"CASE {' '.join(branches)} END AS layout"))
+    """The yearly sheets among ``files``, each with its ``period`` and layout."""
+    return _with_layout(with_period(files).where("period IS NOT NULL"), layouts)
 
 
 def scan_official_sheets(
     files: DataFrame, layout: SheetLayout = OFFICIAL_LAYOUT, period: int = OFFICIAL_PERIOD
 ) -> DataFrame:
-    """The official sheets, each with its ``period``, ``layout`` and decoded ``lines``."""
-    return scan_mixed_encoding(files.selectExpr("*", f"{period} AS period", f"{_layout_sql(layout)} AS layout"))
+    """The official sheets, each with its ``period`` and layout."""
+    return _with_layout(files.withColumn("period", F.lit(period)), {period: layout})
+
+
+def scan_mixed_encoding(sheets: DataFrame, content: str = "content") -> DataFrame:
+    """Add the ``lines`` of a binary column, decoded by each sheet's ``encoding``."""
+    texts = sheets.withColumn("lines", decode_text(content, "encoding"))
+    return texts.withColumn("lines", split_lines("lines"))
 
 
 def scan_header_block(sheets: DataFrame) -> DataFrame:
     """Add each sheet's ``header``: its header rows as arrays of cells."""
-    rows = "slice(lines, layout.preamble_lines + 1, layout.header_rows)"
-    return sheets.withColumn("header", F.expr(f"transform({rows}, line -> {split_cells_sql('line')})"))
+    rows = f"transform(lines, line -> {split_cells_sql('line')})"
+    return scan_mixed_encoding(sheets, "header_bytes").selectExpr("* EXCEPT (lines)", f"{rows} AS header")
+
+
+def scan_lines(sheets: DataFrame) -> DataFrame:
+    """One row per decoded ``line`` of each sheet, with its ``line_no``."""
+    return (
+        scan_mixed_encoding(sheets)
+        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (above, line)")
+        .where("line IS NOT NULL")
+        .selectExpr("* EXCEPT (above)", "above + 1 AS line_no")
+    )
 
 
 def scan_typed_body(sheets: DataFrame) -> DataFrame:
-    """One row per numbered line below the header, with its ``line_no`` in the file, ``number`` and ``cells``.
+    """One row per numbered line below the header, with its ``line_no``, ``number`` and ``cells``.
 
     Separator and footnote lines do not start with an integer, and are left out.
     """
-    first = "(layout.preamble_lines + layout.header_rows + 1)"
+    first = "(preamble_lines + header_rows + 1)"
     line = f"({first} + below AS line_no, {split_cells_sql('line')} AS cells)"
     body = f"transform(slice(lines, {first}, size(lines)), (line, below) -> {line})"
     return (
-        sheets.selectExpr("* EXCEPT (lines, layout)", f"inline({body})")
+        scan_mixed_encoding(sheets)
+        .selectExpr("* EXCEPT (lines)", f"inline({body})")
         .selectExpr("*", f"int({count_sql(1)}) AS number")
         .where("number IS NOT NULL")
     )

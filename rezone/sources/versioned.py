@@ -54,7 +54,7 @@ class VersionedTable:
     def commit(self, rows: DataFrame, replaces: Iterable[int] = (), **progress) -> None:
         """Let ``rows`` replace the partitions they fall in, and also those listed in ``replaces``."""
         folder = f"data-{uuid.uuid4().hex}"
-        divided = rows.selectExpr(*self._schema.names, f"{self._partition_by} AS part").hint("rebalance", "part")
+        divided = rows.selectExpr(*self._schema.names, f"{self._partition_by} AS part")
         divided.write.parquet(f"{self._path}/{folder}", partitionBy="part")
 
         names = [name for name in Folder(self._spark, f"{self._path}/{folder}").names() if name.startswith("part=")]

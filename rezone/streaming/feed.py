@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rezone.runtime import cores_of
 from rezone.sources.folders import Folder
 from rezone.sources.tables import READ_OPTIONS, SCHEMAS, read_table, table_path
 from rezone.sources.versioned import VersionedTable
@@ -27,7 +28,7 @@ def read_table_stream(
     is_copied = "_SUCCESS" in Folder(spark, replay).names()
     if is_copied or files < batches:
         if not is_copied:
-            parts = batches * max(table.rdd.getNumPartitions() // batches, spark.sparkContext.defaultParallelism)
+            parts = batches * max(table.rdd.getNumPartitions() // batches, cores_of(table))
             table.repartitionByRange(parts, *arrival).write.parquet(replay, mode="overwrite")
         path, files = replay, sum(entry.endswith(".parquet") for entry in Folder(spark, replay).names())
     reader = spark.readStream.schema(SCHEMAS[name]).options(**READ_OPTIONS)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from rezone.catalog import JOBS
+from rezone.operators import headers
 from rezone.operators.groups import with_group_sums
 from rezone.operators.harmonize import yearly_line_tallies
 from rezone.operators.restate import join_crosswalk, weighted_votes
@@ -59,8 +60,10 @@ def test_points_are_filtered_in_the_scan_and_shuffled_once(large, small_dir):
     assert plan.count("Exchange") == 2
 
 
-def test_sheets_are_taken_apart_without_a_shuffle(large, small_dir):
-    assert "Exchange" not in plan_of(yearly_line_tallies(read_table(large, small_dir, "result_sheets"), []))
+def test_a_large_archive_of_sheets_is_not_shuffled(large, small_dir, monkeypatch):
+    monkeypatch.setattr(headers, "is_small", lambda _: False)
+    plan = plan_of(yearly_line_tallies(read_table(large, small_dir, "result_sheets"), []))
+    assert " Exchange" not in plan and "BroadcastExchange" in plan
 
 
 def test_a_group_with_a_third_of_the_rows_is_split_when_its_sum_is_joined_back(large):

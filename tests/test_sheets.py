@@ -2,12 +2,14 @@
 
 import pytest
 
+from rezone.catalog import JOBS
+from rezone.operators import headers
 from rezone.operators.harmonize import harmonize_results
 from rezone.operators.headers import name_yearly_columns
 from rezone.operators.wide import harmonize_wide
 from rezone.presets import FEDERAL_ALIASES
-from rezone.sources.sheets import scan_typed_body, scan_yearly_sheets
-from tests.support import rows
+from rezone.sources.sheets import scan_mixed_encoding, scan_typed_body, scan_yearly_sheets
+from tests.support import assert_same_table, defined_result, rows
 
 THREE_LEVELS = """\n\n\n\n
 Nr;Gebiet;gehört zu;Gültige;;;;DIE LINKE;;;
@@ -38,13 +40,13 @@ def files(spark):
 
 def test_each_period_has_its_own_encoding(files):
     sheets = files(btw1990=b"\x80\x96\x81\xe4", btw1994=b"\x80\xe4", btw2017=b"\xef\xbb\xbf\xc3\xa4\xe4!", btw17=b"x")
-    decoded = rows(scan_yearly_sheets(sheets), "period", "lines")
+    decoded = rows(scan_mixed_encoding(scan_yearly_sheets(sheets)), "period", "lines")
     assert decoded == [(1990, ["€–�ä"]), (1994, ["\x80ä"]), (2017, ["ä�!"])]
 
 
 def test_empty_lines_count_but_a_final_line_end_starts_none(files):
     sheets = files(btw1949=b"", btw1953=b"\n", btw1957=b"a\r\n\r\nb", btw1961=b" a\rb \n\n")
-    assert [lines for _, lines in rows(scan_yearly_sheets(sheets), "period", "lines")] == [
+    assert [lines for _, lines in rows(scan_mixed_encoding(scan_yearly_sheets(sheets)), "period", "lines")] == [
         [],
         [""],
         ["a", "", "b"],
@@ -71,7 +73,10 @@ def test_the_single_ballot_sheet_is_patched_and_empty_columns_shift_nothing(file
     ]
 
 
-def test_only_final_counts_of_zones_survive_and_repeated_lines_add_up(files):
+@pytest.mark.parametrize("is_small, broadcast_headers", [(True, 0), (False, 10), (False, 0)])
+def test_only_final_counts_of_zones_survive_and_repeats_add_up(files, monkeypatch, is_small, broadcast_headers):
+    monkeypatch.setattr(headers, "is_small", lambda _: is_small)
+    monkeypatch.setattr(headers, "MAX_BROADCAST_HEADERS", broadcast_headers)
     sheets = files(btw1949=ONE_BALLOT.encode("cp1252"), btw2017=THREE_LEVELS.encode())
     assert rows(harmonize_results(sheets, FEDERAL_ALIASES)) == [
         (1949, 11, "Nord", "zweitstimmen", "union", 3, 1000, None, 800, None, 0.38),
@@ -80,6 +85,22 @@ def test_only_final_counts_of_zones_survive_and_repeated_lines_add_up(files):
     ]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sheet_column_names",
+        "harmonize_result_sheets",
+        "harmonize_official_sheets",
+        "quarantine_bad_cells",
+        "reconcile_sheet_totals",
+        "extend_party_glossary",
+    ],
+)
+def test_resolving_each_distinct_header_once_changes_no_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(headers, "is_small", lambda _: False)
+    assert_same_table(JOBS[name](spark, awkward_dir).toArrow(), defined_result(awkward_dir, name))
+
+
 def test_wide_tables_of_different_layouts_become_one_long_table(spark):
     keys = ["period", "wahlkreis_nr", "wahlkreis_name"]
     old = spark.createDataFrame(
