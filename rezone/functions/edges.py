@@ -53,11 +53,11 @@ def coordinates(spots: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def polygon_edges(polygons: pa.ChunkedArray) -> Edges:
-    """The edges of a column of polygons in stored order. Every polygon must have one."""
+    """The edges of a column of polygons in stored order. Rings alternate x and y, and every polygon has an edge."""
     polygons = polygons.combine_chunks()
     rings = polygons.flatten()
-    x, y = coordinates(rings.flatten())
-    ring_of = rings.value_parent_indices().to_numpy()
+    x, y = rings.flatten().to_numpy().reshape(-1, 2).T
+    ring_of = rings.value_parent_indices().to_numpy()[::2]
     starts = np.flatnonzero(ring_of[:-1] == ring_of[1:])
     ring = ring_of[starts]
     polygon = polygons.value_parent_indices().to_numpy()[ring]

@@ -8,6 +8,7 @@ the points are shuffled once however many vintages there are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,12 +22,18 @@ from rezone.functions.projection import bounds_in_degrees
 from rezone.operators.blocks import Blocks, Side, divide_into_blocks
 from rezone.operators.ray_casting import PointBlock
 from rezone.operators.tiles import bounded_polygons, spread_over_tiles, tile_sql, typical_extent
+from rezone.runtime import materialize
 
 # Old layers are numbered by their vintage; today's boundaries take numbers that no year has.
 TARGET_LAYER = -1
 WEST_LAYER = -2
 
-ZONES_PER_TILE_SIDE = 4
+POINTS_PER_BLOCK = 50_000
+VERTICES_PER_BLOCK = 1_000_000
+
+# Tiles are made to hold about this many vertices, within a range of widths that is given in zones.
+VERTICES_PER_TILE = 200_000
+ZONES_PER_TILE_SIDE = (0.5, 4)
 MIN_TILE_DEGREES = 1e-3
 
 
@@ -41,8 +48,8 @@ class TiledZones:
     fields: list[str]
     layers: list[int]
     tile_size: float
-    points_per_block: int = 50_000
-    vertices_per_block: int = 200_000
+    points_per_block: int = POINTS_PER_BLOCK
+    vertices_per_block: int = VERTICES_PER_BLOCK
 
     def blocks_with(self, points: DataFrame) -> Blocks:
         """Bring together points, which need a ``point_id``, ``lon`` and ``lat``, and nearby polygons."""
@@ -71,14 +78,23 @@ def target_layer(targets: DataFrame, *attributes: str, layer: int = TARGET_LAYER
     return targets.selectExpr(f"{layer} AS layer", "target_id AS zone_id", "srid", "geometry", *attributes)
 
 
+def _tile_size(zone_extent: float, vertices_per_zone: float, layers: int) -> float:
+    """Wide tiles repeat few polygons, but with detailed outlines they would outgrow a block.
+
+    A tile that is n zones wide touches about (n + 1)² zones of every layer.
+    """
+    zones_wide = math.sqrt(VERTICES_PER_TILE / max(vertices_per_zone * layers, 1)) - 1
+    return max(zone_extent * float(np.clip(zones_wide, *ZONES_PER_TILE_SIDE)), MIN_TILE_DEGREES)
+
+
 def tile_zones(layers: DataFrame) -> TiledZones:
-    """Spread rows of ``layer``, ``zone_id``, ``srid`` and ``geometry`` over tiles that suit their size.
+    """Spread rows of ``layer``, ``zone_id``, ``srid`` and ``geometry`` over tiles that suit their size and detail.
 
     Further columns describe a zone. Zones without an id contain nothing, but their layer still counts.
     """
-    polygons = bounds_in_degrees(bounded_polygons(layers))
-    extent, numbers = polygons.agg(typical_extent(), F.collect_set("layer")).first()
-    size = max(ZONES_PER_TILE_SIDE * extent, MIN_TILE_DEGREES)
+    polygons = materialize(bounds_in_degrees(bounded_polygons(layers)))
+    extent, vertices, numbers = polygons.agg(typical_extent(), F.avg("vertices"), F.collect_set("layer")).first()
+    size = _tile_size(extent, vertices or 0, len(numbers))
     fields = [name for name in layers.columns if name not in ("layer", "srid", "geometry")]
     return TiledZones(spread_over_tiles(polygons.where("zone_id IS NOT NULL"), size), fields, sorted(numbers), size)
 

@@ -21,7 +21,7 @@ from rezone.functions.edges import polygon_edges
 from rezone.operators.components import connected_components, lowest_linked
 from rezone.operators.faces import NOBODY, OUTSIDE, trace_faces
 from rezone.operators.groups import summarize_for_join
-from rezone.operators.tiles import bounded_polygons, typical_extent
+from rezone.operators.tiles import HAS_EDGES, bounded_polygons, typical_extent
 from rezone.runtime import materialize
 
 ZONES_PER_TILE_SIDE = 6
@@ -213,7 +213,7 @@ def repair_layers(
     drawn = bounded_polygons(features.select("vintage", "feature_id", "source_id", "geometry"))
     extent = ZONES_PER_TILE_SIDE * UNITS_PER_METRE * drawn.agg(typical_extent()).first()[0]
     distinct = materialize(
-        drawn.where("size(get(rings, 0)) > 1")
+        drawn.where(HAS_EDGES)
         .groupBy("vintage", "min_x", "min_y", "max_x", "max_y", "rings")
         .agg(F.expr("min((source_id IS NULL, source_id, feature_id)) AS first"))
         .selectExpr("* EXCEPT (first)", "first.source_id", "first.feature_id")

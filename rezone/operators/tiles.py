@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from rezone.functions.geometry import cell_range_sql
 
+# Whether a polygon's packed outer ring has more than one position.
+HAS_EDGES = "size(get(rings, 0)) > 2"
+
 
 def tile_sql(column: str, row: str) -> str:
     """SQL for the single key of the tile in a column and row."""
@@ -34,8 +37,17 @@ def with_bounds(df: DataFrame, positions: str) -> DataFrame:
 
 
 def bounded_polygons(zones: DataFrame) -> DataFrame:
-    """Replace ``geometry`` by one row per polygon with its ``rings`` and bounds, or by one row of nulls."""
-    return with_bounds(zones.selectExpr("* EXCEPT (geometry)", "explode_outer(geometry) AS rings"), "get(rings, 0)")
+    """Replace ``geometry`` by one row per polygon with its ``rings`` and bounds, or by one row of nulls.
+
+    A ring is packed as one array of alternating x and y, which takes less than half the space of
+    nested positions. ``vertices`` counts the positions of all rings.
+    """
+    polygons = with_bounds(zones.selectExpr("* EXCEPT (geometry)", "explode_outer(geometry) AS rings"), "get(rings, 0)")
+    return polygons.selectExpr(
+        "* EXCEPT (rings)",
+        "aggregate(rings, 0, (total, ring) -> total + size(ring)) AS vertices",
+        "transform(rings, ring -> flatten(ring)) AS rings",
+    )
 
 
 def typical_extent() -> Column:
@@ -48,9 +60,7 @@ def typical_extent() -> Column:
 
 
 def spread_over_tiles(polygons: DataFrame, size: float, margin: float = 0) -> DataFrame:
-    """Repeat each polygon, with its number of ``vertices``, for every ``tile`` within ``margin`` of its bounds."""
+    """Repeat each polygon for every ``tile`` within ``margin`` of its bounds."""
     columns, rows = (cell_range_sql(f"min_{axis} - {margin}", f"max_{axis} + {margin}", size) for axis in "xy")
     tiles = f"flatten(transform({columns}, x -> transform({rows}, y -> {tile_sql('x', 'y')})))"
-    return polygons.where("size(get(rings, 0)) > 1").selectExpr(
-        "*", "aggregate(rings, 0, (total, ring) -> total + size(ring)) AS vertices", f"explode({tiles}) AS tile"
-    )
+    return polygons.where(HAS_EDGES).selectExpr("*", f"explode({tiles}) AS tile")

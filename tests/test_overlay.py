@@ -24,7 +24,8 @@ LATTICE = list(product(range(-1, 8), repeat=2))
 
 
 def points_inside(polygons, spots):
-    found = contained_points(edges.polygon_edges(pa.chunked_array([polygons])), *np.array(spots, float).T)
+    packed = [[np.ravel(ring) for ring in rings] for rings in polygons]
+    found = contained_points(edges.polygon_edges(pa.chunked_array([packed])), *np.array(spots, float).T)
     return {(polygon, spots[point]) for step in found for polygon, point in zip(*step)}
 
 
@@ -95,6 +96,16 @@ def test_no_block_gets_the_whole_of_a_crowded_spot(scene):
     assert sizes.selectExpr("sum(size) = 600 AND max(size) <= 40").first()[0]
 
 
+def test_detailed_outlines_get_smaller_tiles(spark):
+    def tile_size(repeats):
+        ring = [spot for spot in box(9, 50, 10, 51) for _ in range(repeats)]
+        zones = [(layer, 1, 4326, [[ring]]) for layer in range(10)]
+        layers = spark.createDataFrame(zones, f"layer int, zone_id bigint, srid int, geometry {GEOMETRY}")
+        return overlay.tile_zones(layers).tile_size
+
+    assert (tile_size(1), tile_size(1_000)) == (4, 1)
+
+
 def scanned_area(a, b, lines=2_000):
     """The area in two polygons, from their common length on many horizontal lines."""
 
