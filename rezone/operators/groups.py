@@ -19,6 +19,11 @@ def summarize_for_join(df: DataFrame, keys: Sequence[str], *aggregates: Column)
     return df.groupBy(*keys, F.expr(f"hash({', '.join(keys)}) AS key_hash")).agg(*aggregates).drop("key_hash")
 
 
+def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each value of ``keys`` once, for the right side of a semi or anti join, which Spark cannot split."""
+    return summarize_for_join(df, keys, F.count("*")).select(*keys)
+
+
 def with_group_sums(df: DataFrame, keys: Sequence[str], **sums: str) -> DataFrame:
     """Add, for each ``name=column``, its sum over the rows with the same non-null ``keys``.
 

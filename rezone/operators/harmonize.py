@@ -11,8 +11,9 @@ from rezone.functions.delimited import cell_sql, count_sql
 from rezone.functions.literals import sql_literal
 from rezone.functions.numeric import share_percent
 from rezone.functions.text import AliasRules, canonical_party_sql, clean_zone_name
+from rezone.operators.groups import summarize_for_join
 from rezone.operators.headers import keep_count_columns, name_official_columns, name_yearly_columns, resolve_headers
-from rezone.operators.tallies import TALLY_KEY, unpivot_votes
+from rezone.operators.tallies import TALLY_KEY, filter_observed, sum_repeated_parties, unpivot_votes
 from rezone.rules import BALLOTS, NUMBERING, OFFICIAL_ROLES, TOTALS, YEARLY_ROLES, ColumnRoles, Numbering
 from rezone.runtime import materialize, with_costly_column
 from rezone.sources.sheets import scan_official_sheets, scan_typed_body, scan_yearly_sheets
@@ -119,10 +120,9 @@ def yearly_line_tallies(files: DataFrame, aliases: AliasRules) -> DataFrame:
 
 
 def first_line_totals(lines: DataFrame) -> DataFrame:
-    """Name and totals of every zone and ballot with votes. Of repeated lines the first one counts."""
+    """Name and totals of every zone and ballot. Of repeated lines the first one counts."""
     first = f"min_by(struct(zone_name, {', '.join(TOTALS)}), (file_id, line_no)) AS first_line"
-    zones = lines.groupBy(*TALLY_KEY).agg(F.expr(first), F.expr("bool_or(size(party_votes) > 0) AS has_votes"))
-    return zones.where("has_votes").selectExpr(*TALLY_KEY, "first_line.*")
+    return lines.groupBy(*TALLY_KEY).agg(F.expr(first)).selectExpr(*TALLY_KEY, "first_line.*")
 
 
 def merge_parties(votes: DataFrame) -> DataFrame:
@@ -130,6 +130,20 @@ def merge_parties(votes: DataFrame) -> DataFrame:
     return votes.groupBy(*TALLY_KEY, "party").agg(F.sum("votes").alias("votes"))
 
 
+def merge_repeated_lines(lines: DataFrame) -> DataFrame:
+    """One tally per zone and ballot with votes. Repeated lines add their votes to the first one's.
+
+    Few zones are listed twice, so only their lines are taken apart. However often one is repeated,
+    its votes are summed on the map side and it goes on as a single row.
+    """
+    lines, key = materialize(lines), list(TALLY_KEY)
+    repeated = summarize_for_join(lines, key, F.count("*").alias("lines")).where("lines > 1")
+    repeats = lines.join(repeated, key, "left_semi")
+    party_votes = F.collect_list(F.struct("party", "votes")).alias("party_votes")
+    merged = first_line_totals(repeats).join(merge_parties(unpivot_votes(repeats)).groupBy(*key).agg(party_votes), key)
+    return filter_observed(lines).join(repeated, key, "left_anti").select(merged.columns).union(merged)
+
+
 def as_facts(rows: DataFrame, *zone_key: str) -> DataFrame:
     """Long rows of votes and totals in their fixed order of columns, with each party's share."""
     with_share = rows.withColumn("share", share_percent("votes", "valid"))
@@ -138,9 +152,13 @@ def as_facts(rows: DataFrame, *zone_key: str) -> DataFrame:
 
 def harmonize_results(files: DataFrame, aliases: AliasRules) -> DataFrame:
     """Yearly sheets as one row per period, source zone, ballot and party."""
-    lines = materialize(yearly_line_tallies(files, aliases))
-    rows = merge_parties(unpivot_votes(lines)).join(first_line_totals(lines), list(TALLY_KEY))
-    return as_facts(rows, "period", "source_id")
+    return (
+        yearly_line_tallies(files, aliases)
+        .transform(merge_repeated_lines)
+        .transform(sum_repeated_parties)
+        .transform(unpivot_votes)
+        .transform(as_facts, "period", "source_id")
+    )
 
 
 def harmonize_official(files: DataFrame, aliases: AliasRules) -> DataFrame:

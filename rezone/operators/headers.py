@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rezone import rules
 from rezone.functions.literals import sql_literal
 from rezone.functions.text import rewrite_first_matches, slugify
-from rezone.runtime import broadcast_if_small, cores_of, is_small
+from rezone.runtime import broadcast_if_small, cores_of, parts_of, spread
 from rezone.sources.sheets import LAYOUT_COLUMNS, scan_header_block
 
 LEVELS = ("label", "ballot", "stage")
@@ -27,16 +27,16 @@ MAX_BROADCAST_HEADERS = 20_000
 def resolve_headers(sheets: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add to every sheet the columns that ``resolve`` derives from its header.
 
-    Naming costs more than reading a short body, and districts mostly print the same header. In a
-    large archive each distinct header is therefore resolved once and joined back.
+    Naming costs more than reading a short body, and districts mostly print the same header. Unless
+    the archive is tiny, each distinct header is therefore resolved once and joined back.
     """
     if sheets.isStreaming:
         return resolve(sheets)
-    if is_small(sheets):
+    if parts_of(sheets) <= 1:
         return resolve(sheets.repartition(cores_of(sheets)))
     key = ["period", "header_bytes"]
     headers = sheets.select(*key, *LAYOUT_COLUMNS).distinct().repartition(cores_of(sheets))
-    return sheets.join(broadcast_if_small(resolve(headers).drop(*LAYOUT_COLUMNS), MAX_BROADCAST_HEADERS), key)
+    return spread(sheets).join(broadcast_if_small(resolve(headers).drop(*LAYOUT_COLUMNS), MAX_BROADCAST_HEADERS), key)
 
 
 def _update_header(sheets: DataFrame, expression: str) -> DataFrame:

@@ -1,14 +1,19 @@
-"""Keep stored reports and estimates current, with work that follows the size of the change."""
+"""Keep stored reports and estimates current.
+
+The tables are divided by period and, once they are large, into buckets of zones. An update rewrites
+only the buckets that it touches.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import DataFrame
 
+from rezone.operators.groups import distinct_keys
 from rezone.operators.restate import ZONE_KEY
 from rezone.operators.tallies import TALLY_KEY, current_tallies
-from rezone.runtime import materialize
+from rezone.runtime import materialize, parts_of
 from rezone.sources.versioned import VersionedTable
 
 TALLY_SCHEMA = (
@@ -16,26 +21,38 @@ TALLY_SCHEMA = (
     "voters bigint, valid bigint, invalid bigint, party_votes array<struct<party: string, votes: bigint>>"
 )
 
+# With parts of 128 MB and twenty periods, a period's bucket holds some 400 MB.
+PARTS_PER_BUCKET = 64
+MAX_BUCKETS = 16_384
+
+
+def period_buckets_sql(zone_id: str, reports: DataFrame) -> str:
+    """SQL that numbers the partitions of a table: per period, as many buckets of zones as suit the ``reports``."""
+    buckets = min(max(math.ceil(parts_of(reports) / PARTS_PER_BUCKET), 1), MAX_BUCKETS)
+    return f"period * {buckets}L + pmod(xxhash64({zone_id}), {buckets})"
+
 
-def merge_reports(stored: VersionedTable, reports: DataFrame, periods: Sequence[int], **progress) -> None:
-    """Merge ``reports`` of the given periods into stored tallies. Only a newer report replaces one."""
-    known = stored.read(periods)
-    merged = current_tallies(known.unionByName(reports.selectExpr(*known.columns)))
-    stored.commit(merged.hint("rebalance", "period"), **progress)
+def merge_reports(stored: VersionedTable, reports: DataFrame, **progress) -> None:
+    """Merge ``reports`` into stored tallies. Only a newer report replaces one."""
+    known = stored.read(stored.partitions_of(reports))
+    stored.commit(current_tallies(known.unionByName(reports.selectExpr(*known.columns))), **progress)
 
 
 def weights_of_touched_zones(reports: DataFrame, weights: DataFrame) -> DataFrame:
     """All weights, by ballot, of the zones to which any of ``reports`` contributes."""
-    reporting = reports.selectExpr(*TALLY_KEY).distinct()
-    touched = weights.join(reporting, ["period", "source_id"]).selectExpr(*ZONE_KEY).distinct()
+    touched = distinct_keys(weights.join(distinct_keys(reports, TALLY_KEY), ["period", "source_id"]), ZONE_KEY)
     return materialize(weights.join(touched, ["period", "target_id"]))
 
 
 def replace_zones(
-    stored: VersionedTable, fresh: DataFrame, touched: DataFrame, periods: Sequence[int], **progress
-) -> None:
-    """Let ``fresh`` replace all stored rows of the ``touched`` zones, so rows that no longer hold go too."""
-    known = stored.read(periods)
-    untouched = known.join(touched, list(ZONE_KEY), "left_anti")
-    merged = untouched.unionByName(fresh.selectExpr(*known.columns))
-    stored.commit(merged.hint("rebalance", "period"), replaces=periods, **progress)
+    stored: VersionedTable, fresh: DataFrame, touched: DataFrame, **progress
+) -> tuple[DataFrame, DataFrame]:
+    """Let ``fresh`` replace all stored rows of the ``touched`` zones, so rows that no longer hold go too.
+
+    Returns the stored rows of these zones before and after.
+    """
+    key, partitions = list(ZONE_KEY), stored.partitions_of(touched)
+    zones, known = distinct_keys(touched, key), stored.read(partitions)
+    merged = known.join(zones, key, "left_anti").unionByName(fresh.selectExpr(*known.columns))
+    stored.commit(merged, replaces=partitions, **progress)
+    return known.join(zones, key, "left_semi"), stored.read(partitions).join(zones, key, "left_semi")

@@ -1,15 +1,19 @@
 """Push tallies through weights to state them on other zones.
 
-Votes are summed per party, but totals and lineage per zone, and the two are joined afterwards. A
-party's share is thus measured against all contributing zones, also those where it did not stand,
-without a zero row for every absent party. Both sums combine on the map side.
+Votes are summed per party, but totals and lineage per zone. A party's share is thus measured against
+all contributing zones, also those where it did not stand, without a zero row for every absent party.
+
+Usually a zone overlaps a handful of old ones. Its tallies are then shuffled to one place while their
+parties still share a row, and nothing moves again. If any zone is crowded, votes and totals are
+instead summed on the map side and joined, so that no task receives a whole zone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rezone.functions.numeric import estimated_share, percent, snap, weight_list
@@ -30,9 +34,17 @@ MIN_VOTES = 1
 # Rounded shares may add up to a little over 100; more than this points to bad input.
 MAX_SHARE_SUM = 100.1
 
+# A zone with more overlaps than this, over all vintages, is crowded.
+MAX_GATHERED_OVERLAPS = 2_000
+
+
+def has_crowded_zone(overlaps: DataFrame, zone_id: str = "target_id") -> bool:
+    """Whether some zone overlaps so many old ones that their tallies should not meet in one task."""
+    return not overlaps.groupBy(zone_id).count().where(F.col("count") > MAX_GATHERED_OVERLAPS).isEmpty()
+
 
 def join_crosswalk(counts: DataFrame, weights: DataFrame) -> DataFrame:
-    """The contributions of old zones: every row of ``counts``, once for each zone it has a weight in.
+    """Every row of ``counts``, once for each zone it has a weight in.
 
     Weights apply to both ballots, unless they have a ``ballot`` column.
     """
@@ -45,17 +57,72 @@ def weighted_votes(contributions: DataFrame, keys: Sequence[str], *more: Column)
     return entries.groupBy(*keys, "party").agg(F.expr("sum(weight * votes) AS votes"), *more)
 
 
-def weighted_totals(contributions: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    """The unrounded totals per ``keys``, with null counting as 0, and any ``more`` aggregates."""
-    sums = (F.expr(f"sum(weight * coalesce({name}, 0)) AS {name}") for name in TOTALS)
-    return contributions.groupBy(*keys).agg(*sums, *more)
+@dataclass(frozen=True)
+class Contributions:
+    """What old zones contribute to new ones: each tally with its ``weight`` in each zone.
 
+    Results have a row per ``zone_key`` and party. ``is_gathered`` says that the rows are partitioned by zone.
+    """
 
-def collect_lineage() -> tuple[Column, Column]:
-    """Aggregates that list the contributing ``source_ids`` in ascending order, and their ``weights``."""
-    lineage = "sort_array(collect_list((source_id, weight)))"
-    source_ids = F.expr(f"array_join(CAST({lineage}.source_id AS array<string>), ', ') AS source_ids")
-    return source_ids, weight_list(f"{lineage}.weight").alias("weights")
+    rows: DataFrame
+    zone_key: list[str]
+    is_gathered: bool
+
+    @classmethod
+    def of(
+        cls,
+        tallies: DataFrame,
+        weights: DataFrame,
+        zone_id: str = "target_id",
+        per: Sequence[str] = ("period", "ballot"),
+        may_be_crowded: bool = True,
+    ) -> Contributions:
+        """Weigh the tallies that have votes. :func:`has_crowded_zone` tells whether a zone ``may_be_crowded``."""
+        rows = join_crosswalk(filter_observed(tallies), weights)
+        rows = rows.select(zone_id, *per, "source_id", "weight", *TOTALS, "party_votes")
+        return cls(rows if may_be_crowded else rows.repartition(zone_id), [zone_id, *per], not may_be_crowded)
+
+    def weighted_votes(self) -> DataFrame:
+        """Unrounded ``votes`` per zone and party."""
+        return weighted_votes(self.rows, self.zone_key)
+
+    def weighted_sums(
+        self,
+        per_party: Sequence[Column] = (),
+        per_zone: Mapping[str, Column] | None = None,
+        describe_zones: Callable[[DataFrame], DataFrame] = lambda zones: zones,
+    ) -> DataFrame:
+        """Unrounded ``votes`` per zone and party, with the zone's totals. A null total counts as 0.
+
+        ``per_party`` and ``per_zone`` are further aggregates. ``describe_zones`` may derive or join
+        columns that hold for a whole zone, before they are repeated for each of its parties.
+        """
+        totals = {f"zone_{name}": F.expr(f"sum(weight * coalesce({name}, 0))") for name in TOTALS}
+        figures = {**totals, **(per_zone or {})}
+        if self.is_gathered:
+            zone = Window.partitionBy(*self.zone_key)
+            rows = describe_zones(self.rows.withColumns({name: value.over(zone) for name, value in figures.items()}))
+            descriptions = [name for name in rows.columns if name not in (*self.rows.columns, *totals)]
+            same_totals = (F.max(name).alias(name) for name in totals)
+            sums = weighted_votes(rows, [*self.zone_key, *descriptions], *same_totals, *per_party)
+        else:
+            zones = self.rows.groupBy(*self.zone_key).agg(*(value.alias(name) for name, value in figures.items()))
+            sums = weighted_votes(self.rows, self.zone_key, *per_party).join(describe_zones(zones), self.zone_key)
+        return sums.withColumnsRenamed(dict(zip(totals, TOTALS)))
+
+
+def collect_lineage() -> Column:
+    """An aggregate: the contributing old zones with their weights."""
+    return F.collect_list(F.struct("source_id", "weight"))
+
+
+def print_lineage(zones: DataFrame) -> DataFrame:
+    """Replace the ``lineage`` by two aligned lists as text: ascending ``source_ids``, and their ``weights``."""
+    lists = {
+        "source_ids": F.expr("array_join(CAST(lineage.source_id AS array<string>), ', ')"),
+        "weights": weight_list("lineage.weight"),
+    }
+    return zones.withColumn("lineage", F.sort_array("lineage")).withColumns(lists).drop("lineage")
 
 
 def filter_min_estimate(votes: DataFrame, minimum: float = MIN_VOTES) -> DataFrame:
@@ -68,39 +135,31 @@ def truncate_counts(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.withColumns({name: F.expr(f"bigint({name})") for name in names})
 
 
-def combine_estimates(votes: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join weighted votes and totals into whole counts. The ``share`` is taken before they are truncated."""
-    estimates = filter_min_estimate(votes).join(totals.withColumns({name: snap(name) for name in TOTALS}), list(keys))
+def round_estimates(sums: DataFrame) -> DataFrame:
+    """Turn weighted sums into whole counts. The ``share`` is taken before they are truncated."""
+    estimates = filter_min_estimate(sums).withColumns({name: snap(name) for name in TOTALS})
     return truncate_counts(estimates.withColumn("share", estimated_share("votes", "valid")), ["votes", *TOTALS])
 
 
-def reallocate(
-    tallies: DataFrame, weights: DataFrame, targets: DataFrame, totals: DataFrame | None = None
-) -> DataFrame:
-    """The tallies restated on today's named zones, in ``ESTIMATE_COLUMNS``.
-
-    An old zone may have several tallies, whose votes add up, if ``totals`` gives its one row of totals.
-    """
-    contributions = join_crosswalk(filter_observed(tallies), weights)
-    of_zones = contributions if totals is None else join_crosswalk(totals, weights)
-    zones = join_zone_attributes(weighted_totals(of_zones, ZONE_KEY, *collect_lineage()), targets, "zone_name")
-    return combine_estimates(weighted_votes(contributions, ZONE_KEY), zones, ZONE_KEY).selectExpr(*ESTIMATE_COLUMNS)
+def reallocate(contributions: Contributions, targets: DataFrame) -> DataFrame:
+    """The contributions of both ballots restated on today's named zones, in ``ESTIMATE_COLUMNS``."""
+    sums = contributions.weighted_sums(
+        per_zone={"lineage": collect_lineage()},
+        describe_zones=lambda zones: join_zone_attributes(print_lineage(zones), targets, "zone_name"),
+    )
+    return round_estimates(sums).selectExpr(*ESTIMATE_COLUMNS)
 
 
-def apportion(tallies: DataFrame, weights: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Unrounded ``votes``, ``valid`` and ``share`` per ``keys`` and party, with no threshold."""
-    contributions = join_crosswalk(filter_observed(tallies), weights)
-    return (
-        weighted_votes(contributions, keys)
-        .join(weighted_totals(contributions, keys), list(keys))
-        .select(*keys, "party", "votes", "valid", percent("votes", "valid").alias("share"))
-    )
+def apportion(contributions: Contributions, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` and each party with unrounded ``votes``, ``valid`` and ``share``, and no threshold."""
+    share = percent("votes", "valid").alias("share")
+    return contributions.weighted_sums().select(*keys, "party", "votes", "valid", share)
 
 
 def excessive_share_sums(estimates: DataFrame, limit: float = MAX_SHARE_SUM) -> DataFrame:
     """The zones and ballots whose rounded shares, added exactly, exceed ``limit``."""
     return (
-        estimates.groupBy(*ZONE_KEY, "zone_name")
+        estimates.groupBy(*ZONE_KEY)
         .agg(F.count("*").alias("parties"), F.expr("sum(rint(share * 100)) / 100 AS share_sum"))
         .where(F.col("share_sum") > limit)
     )

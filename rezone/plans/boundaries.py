@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rezone.functions.geometry import area_sql, perimeter_sql, vertex_count_sql, vertices_sql
 from rezone.functions.projection import METRES, reproject
 from rezone.operators import outlines
-from rezone.operators.groups import latest_per_key, summarize_for_join
+from rezone.operators.groups import distinct_keys, latest_per_key
 from rezone.operators.repair import repair_layers
 from rezone.operators.simplify import RING_KEY, simplify_outlines
 from rezone.operators.tiles import with_bounds
@@ -80,7 +80,7 @@ def apply_boundary_revisions(spark: SparkSession, data_dir: str, output_dir: str
         .fillna("inserted", "action")
         .select("feature_id", *zone, "srid", "geometry", "action", "file_id")
     )
-    redrawn = summarize_for_join(revisions, zone, F.count("*"))
+    redrawn = distinct_keys(revisions, zone)
     kept = sources.join(redrawn, zone, "left_anti").select(*sources.columns, F.lit("kept").alias("action"))
     merged = sink_typed_table(kept.unionByName(winners, allowMissingColumns=True), folder, "revised_zones")
     return (

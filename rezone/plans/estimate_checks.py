@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rezone.functions.calendar import state_voted
 from rezone.functions.numeric import percent, two_decimals
 from rezone.operators.groups import with_group_sums
-from rezone.operators.restate import MAX_SHARE_SUM, combine_estimates, excessive_share_sums
+from rezone.operators.restate import MAX_SHARE_SUM, ZONE_KEY, excessive_share_sums, round_estimates
 from rezone.operators.tallies import sum_repeated_parties, unpivot_votes, votes_sum_sql
 from rezone.operators.weights import expand_vintage_periods, join_zone_attributes, sum_pieces
 from rezone.plans.inputs import Restatement, read_official_facts
@@ -25,18 +25,19 @@ log = logging.getLogger(__name__)
 SLIVER_TOTAL = 0.25
 
 
-def report_share_sums(estimates: DataFrame) -> DataFrame:
-    """Log how many zones' shares add up to too much, and return those zones. This never fails a run."""
-    flagged = materialize(excessive_share_sums(estimates))
+def report_share_sums(flagged: DataFrame) -> None:
+    """Log how many zones were ``flagged`` because their shares add up to too much. This never fails a run."""
     count = flagged.count()
     level = logging.WARNING if count else logging.INFO
     log.log(level, "In %d zone ballots the shares add up to more than %s percent.", count, MAX_SHARE_SUM)
-    return flagged
 
 
 def audit_share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the restated zones whose party shares add up to more than 100.1 percent."""
-    return report_share_sums(Restatement.load(spark, data_dir).estimates())
+    inputs = Restatement.load(spark, data_dir)
+    flagged = materialize(join_zone_attributes(excessive_share_sums(inputs.results()), inputs.targets, "zone_name"))
+    report_share_sums(flagged)
+    return flagged.select(*ZONE_KEY, "zone_name", "parties", "share_sum")
 
 
 def compare_estimates_with_official(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,18 +152,22 @@ def estimate_share_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each restated share depends on the weights, by the range of its old zones' shares."""
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
     inputs = replace(inputs, tallies=sum_repeated_parties(inputs.tallies))
-    has_a_say = "FILTER (WHERE weight > 0 AND valid > 0)"
-    parties = inputs.weighted_votes(
-        F.expr(f"count(*) {has_a_say} AS stood_in"),
-        F.expr(f"min(try_divide(100D * votes, valid)) {has_a_say} AS lowest"),
-        F.expr(f"max(try_divide(100D * votes, valid)) {has_a_say} AS highest"),
-    )
-    zones = inputs.weighted_totals(
-        F.expr(f"count(*) {has_a_say} AS sources"),
-        F.expr(f"min((-rint(weight * 1e9) AS lightness, source_id, weight)) {has_a_say} AS main"),
+    has_a_say = "weight > 0 AND valid > 0"
+    own_share = f"if({has_a_say}, 100D * votes / valid, NULL)"
+    sums = inputs.contributions.weighted_sums(
+        per_party=[
+            F.expr(f"count({own_share}) AS stood_in"),
+            F.expr(f"min({own_share}) AS lowest"),
+            F.expr(f"max({own_share}) AS highest"),
+        ],
+        per_zone={
+            "sources": F.expr(f"sum(int(coalesce({has_a_say}, false)))"),
+            "main": F.expr(f"min(if({has_a_say}, (-rint(weight * 1e9) AS lightness, source_id, weight), NULL))"),
+        },
     )
-    return combine_estimates(parties, zones, inputs.zone_key).selectExpr(
-        *inputs.zone_key,
+    return round_estimates(sums).selectExpr(
+        "period",
+        "target_id",
         "party",
         "share",
         "sources",

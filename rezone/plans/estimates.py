@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rezone.functions.numeric import percent
-from rezone.operators import restate
-from rezone.operators.crosswalk import locate_in_vintages, overlap_fractions
-from rezone.operators.groups import with_group_sums
+from rezone.operators.crosswalk import SOURCE_KEY, locate_in_vintages
+from rezone.operators.groups import with_group_fractions, with_group_sums
 from rezone.operators.raking import PARTY_KEY, rake
+from rezone.operators.restate import ZONE_KEY, Contributions, apportion, has_crowded_zone
 from rezone.operators.tallies import unpivot_votes
 from rezone.operators.weights import expand_vintage_periods, normalize_weights, splitting_weights, sum_pieces
 from rezone.plans.inputs import Restatement, read_tallies, read_usable_points
@@ -29,23 +29,30 @@ def reallocate_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reallocate_conserving_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate every election by splitting each old zone among today's, which conserves overall totals."""
-    calendar = read_calendar(spark, data_dir)
-    weights = splitting_weights(read_table(spark, data_dir, "zone_overlaps"), calendar)
-    return restate.apportion(read_tallies(spark, data_dir, calendar), weights, restate.ZONE_KEY)
+    calendar, overlaps = read_calendar(spark, data_dir), read_table(spark, data_dir, "zone_overlaps")
+    tallies, weights = read_tallies(spark, data_dir, calendar), splitting_weights(overlaps, calendar)
+    return apportion(Contributions.of(tallies, weights, may_be_crowded=has_crowded_zone(overlaps)), ZONE_KEY)
 
 
 def restate_on_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each municipality's second ballots by spreading an old zone's votes over its people."""
     calendar = read_calendar(spark, data_dir)
     points, sources = read_usable_points(spark, data_dir), read_table(spark, data_dir, "source_zones")
-    people = (
+    people = materialize(
         locate_in_vintages(points, sources, ["municipality_id"], sums=["population"])
         .groupBy("vintage", "source_id", "municipality_id")
         .agg(F.sum("population").alias("population"))
     )
-    portions = overlap_fractions(people).where("municipality_id IS NOT NULL").withColumnRenamed("fraction", "weight")
-    tallies = read_tallies(spark, data_dir, calendar, SECOND_BALLOT)
-    return restate.apportion(tallies, expand_vintage_periods(portions, calendar), ["period", "municipality_id"])
+    is_known = F.col("municipality_id").isNotNull()
+    portions = with_group_fractions(people, SOURCE_KEY, weight="population").where(is_known)
+    contributions = Contributions.of(
+        read_tallies(spark, data_dir, calendar, SECOND_BALLOT),
+        expand_vintage_periods(portions, calendar),
+        zone_id="municipality_id",
+        per=["period"],
+        may_be_crowded=has_crowded_zone(people.where(is_known), "municipality_id"),
+    )
+    return apportion(contributions, ["period", "municipality_id"])
 
 
 def restate_on_old_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +60,13 @@ def restate_on_old_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar = read_calendar(spark, data_dir)
     overlaps = read_table(spark, data_dir, "zone_overlaps")
     tallies = read_tallies(spark, data_dir, calendar, SECOND_BALLOT)
-    contributions = restate.join_crosswalk(tallies, splitting_weights(overlaps, calendar))
+    way_there = splitting_weights(overlaps, calendar)
+    contributions = Contributions.of(tallies, way_there, per=["period"], may_be_crowded=has_crowded_zone(overlaps))
 
     oldest = overlaps.where(F.col("vintage") == min(calendar.vintages.values(), default=None))
     way_back = normalize_weights(sum_pieces(oldest).where("fraction > 0"), by="target_id")
     return (
-        restate.weighted_votes(contributions, ["period", "target_id"])
+        contributions.weighted_votes()
         .join(way_back, "target_id")
         .groupBy("period", F.expr("source_id AS base_source_id"), "party")
         .agg(F.expr("sum(weight * votes) AS votes"))

@@ -50,51 +50,51 @@ def read_tallies(spark: SparkSession, data_dir: str, calendar: Calendar, ballot:
 
 @dataclass(frozen=True)
 class Restatement:
-    """What it takes to restate the report feed: its tallies, the weights and today's zones.
+    """What it takes to restate counts on today's zones: tallies, weights and the zones themselves.
 
-    Results have a row per ``zone_key``, which includes the ballot only if both were loaded.
+    Results have a row per zone and ``per``, which includes the ballot only if both were loaded.
     """
 
     calendar: Calendar
     tallies: DataFrame
     weights: DataFrame
     targets: DataFrame
-    zone_key: list[str]
+    per: tuple[str, ...]
+    has_crowded_zone: bool
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, ballot: str | None = None) -> Restatement:
-        """Prepare the calendar periods of a data folder, for one ballot or for both."""
+    def load(
+        cls, spark: SparkSession, data_dir: str, ballot: str | None = None, overlaps: DataFrame | None = None
+    ) -> Restatement:
+        """Prepare the report feed's calendar periods, for one ballot or for both.
+
+        The weights come from ``overlaps``, or else from the data folder's own crosswalk.
+        """
         calendar, targets = read_calendar(spark, data_dir), read_table(spark, data_dir, "target_zones")
-        weights = averaging_weights(read_table(spark, data_dir, "zone_overlaps"), calendar, targets)
+        if overlaps is None:
+            overlaps = read_table(spark, data_dir, "zone_overlaps")
         return cls(
-            calendar,
-            read_tallies(spark, data_dir, calendar, ballot),
-            filter_slice(weights, calendar.periods),
-            targets,
-            ["period", "target_id"] if ballot else list(restate.ZONE_KEY),
+            calendar=calendar,
+            tallies=read_tallies(spark, data_dir, calendar, ballot),
+            weights=filter_slice(averaging_weights(overlaps, calendar, targets), calendar.periods),
+            targets=targets,
+            per=("period",) if ballot else ("period", "ballot"),
+            has_crowded_zone=restate.has_crowded_zone(overlaps),
         )
 
     @cached_property
-    def contributions(self) -> DataFrame:
+    def contributions(self) -> restate.Contributions:
         """Each tally with its weight in each of today's zones."""
-        return restate.join_crosswalk(self.tallies, self.weights)
-
-    def weighted_votes(self, *more: Column) -> DataFrame:
-        """Unrounded votes per zone and party, and any ``more`` aggregates."""
-        return restate.weighted_votes(self.contributions, self.zone_key, *more)
-
-    def weighted_totals(self, *more: Column) -> DataFrame:
-        """Unrounded totals per zone, and any ``more`` aggregates."""
-        return restate.weighted_totals(self.contributions, self.zone_key, *more)
+        return restate.Contributions.of(self.tallies, self.weights, per=self.per, may_be_crowded=self.has_crowded_zone)
 
     def votes(self) -> DataFrame:
-        """Only the ``votes`` of :meth:`results`, which saves a join."""
-        return restate.truncate_counts(restate.filter_min_estimate(self.weighted_votes()), ["votes"])
+        """Only the ``votes`` of :meth:`results`, which saves summing the totals."""
+        return restate.truncate_counts(restate.filter_min_estimate(self.contributions.weighted_votes()), ["votes"])
 
     def results(self) -> DataFrame:
         """Restated votes per zone and party, with their shares and their zones' totals."""
-        return restate.combine_estimates(self.weighted_votes(), self.weighted_totals(), self.zone_key)
+        return restate.round_estimates(self.contributions.weighted_sums())
 
     def estimates(self) -> DataFrame:
         """The full table of estimates, with zone names and lineage."""
-        return restate.reallocate(self.tallies, self.weights, self.targets)
+        return restate.reallocate(self.contributions, self.targets)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rezone.functions.calendar import Calendar
 from rezone.functions.literals import sql_literal
@@ -87,8 +89,9 @@ def voter_transitions(spark: SparkSession, data_dir: str, parties: Sequence[str]
             (period, groups[before[i]], groups[after[j]], round(products[0, 0]), float(rate))
             for (i, j), rate in np.ndenumerate(rates)
         ]
-    schema = "period int, from_party string, to_party string, zones bigint, rate double"
-    return spark.createDataFrame(rows, schema).coalesce(1)
+    schema = StructType.fromDDL("period int, from_party string, to_party string, zones bigint, rate double")
+    columns = {name: [row[i] for row in rows] for i, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(columns), schema)
 
 
 def predict_party_shares(spark: SparkSession, data_dir: str, parties: Sequence[str] = MAIN_PARTIES) -> DataFrame:

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rezone.operators.harmonize import first_line_totals
-from rezone.operators.restate import ZONE_KEY, override_periods, reallocate
-from rezone.operators.weights import averaging_weights, join_zone_attributes
+from rezone.operators.harmonize import merge_repeated_lines
+from rezone.operators.restate import ZONE_KEY, excessive_share_sums, override_periods
+from rezone.operators.weights import join_zone_attributes
 from rezone.plans.crosswalks import open_crosswalk_files, write_crosswalks
 from rezone.plans.estimate_checks import report_share_sums
 from rezone.plans.inputs import Restatement, read_line_tallies, read_official_facts
 from rezone.rules import MAIN_PARTIES, OFFICIAL_PERIOD, SECOND_BALLOT
 from rezone.runtime import materialize, output_folder
 from rezone.sources.sinks import replace_period, sink_by_period, sink_csv, sink_json_lines, sink_typed_table
-from rezone.sources.tables import read_calendar, read_table, read_vintages
+from rezone.sources.tables import read_table, read_vintages
 
 
 def sort_results(series: DataFrame) -> DataFrame:
@@ -31,11 +32,10 @@ def _with_official(spark: SparkSession, data_dir: str, second_ballots: DataFrame
 
 
 def _publish(spark: SparkSession, data_dir: str, overlaps: DataFrame, folder: str) -> DataFrame:
-    calendar, targets = read_calendar(spark, data_dir), read_table(spark, data_dir, "target_zones")
-    lines = materialize(read_line_tallies(spark, data_dir).where(calendar.lists()))
-    weights = averaging_weights(overlaps, calendar, targets)
-    estimates = materialize(reallocate(lines, weights, targets, totals=first_line_totals(lines)))
-    report_share_sums(estimates)
+    inputs = Restatement.load(spark, data_dir, overlaps=overlaps)
+    from_sheets = merge_repeated_lines(read_line_tallies(spark, data_dir).where(inputs.calendar.lists()))
+    estimates = materialize(replace(inputs, tallies=from_sheets).estimates())
+    report_share_sums(excessive_share_sums(estimates))
 
     second_ballots = estimates.where(F.col("ballot") == SECOND_BALLOT)
     series = sink_typed_table(_with_official(spark, data_dir, second_ballots), folder, "series")

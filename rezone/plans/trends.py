@@ -17,7 +17,7 @@ from rezone.functions.numeric import percent, two_decimals
 from rezone.operators.groups import with_group_sums, with_rank
 from rezone.operators.outlines import shared_borders
 from rezone.operators.profiles import OVER_TIME, with_previous
-from rezone.operators.restate import combine_estimates
+from rezone.operators.restate import round_estimates
 from rezone.operators.weights import join_zone_attributes
 from rezone.plans.inputs import Restatement
 from rezone.rules import MAIN_PARTIES, SECOND_BALLOT
@@ -40,18 +40,14 @@ def _parties_over_time(results: DataFrame, calendar: Calendar, value: str) -> Da
 def zone_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the strongest party of each zone and period, its lead, and how long it has held the zone."""
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
+    by_votes = "OVER (PARTITION BY target_id, period ORDER BY votes DESC, party)"
     winners = (
         inputs.results()
-        .groupBy("period", "target_id")
-        .agg(F.expr("sort_array(collect_list((-votes AS standing, party, votes, share))) AS ranked"))
-        .selectExpr(
-            "period",
-            "target_id",
-            "ranked[0].party AS winner",
-            "ranked[0].share AS winner_share",
-            "get(ranked, 1).party AS runner_up",
-            "ranked[0].votes - coalesce(get(ranked, 1).votes, 0) AS lead_votes",
-        )
+        .selectExpr("*", f"row_number() {by_votes} AS place")
+        .where("place <= 2")
+        .selectExpr("*", f"lead(party) {by_votes} AS runner_up", f"votes - lead(votes, 1, 0) {by_votes} AS lead_votes")
+        .where("place = 1")
+        .selectExpr("period", "target_id", "party AS winner", "share AS winner_share", "runner_up", "lead_votes")
     )
     return (
         with_previous(winners, inputs.calendar, "winner")
@@ -114,9 +110,11 @@ def state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
     # A zone's valid votes stand on each of its rows, and are counted on the first only.
     is_first = "row_number() OVER (PARTITION BY period, target_id ORDER BY party) = 1"
-    zones = join_zone_attributes(inputs.weighted_totals(), inputs.targets, "state_code")
+    sums = inputs.contributions.weighted_sums(
+        describe_zones=lambda zones: join_zone_attributes(zones, inputs.targets, "state_code")
+    )
     parties = materialize(
-        combine_estimates(inputs.weighted_votes(), zones, inputs.zone_key)
+        round_estimates(sums)
         .selectExpr("*", f"if({is_first}, valid, 0) AS once")
         .selectExpr("*", "explode(array('all', coalesce(state_code, 'unknown'))) AS area")
         .groupBy("period", "area", "party")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rezone.operators import incremental
-from rezone.operators.restate import ESTIMATE_SCHEMA, ZONE_KEY, reallocate
-from rezone.operators.tallies import TALLY_KEY, current_tallies, votes_sum_sql
+from rezone.operators.groups import distinct_keys
+from rezone.operators.restate import ESTIMATE_SCHEMA, ZONE_KEY
+from rezone.operators.tallies import TALLY_KEY, current_tallies, filter_slice, votes_sum_sql
 from rezone.plans.inputs import Restatement
 from rezone.rules import TOTALS
-from rezone.runtime import collect_bounded, distinct_years, output_folder
+from rezone.runtime import collect_bounded, distinct_years, materialize, output_folder
 from rezone.sources.tables import read_table
 from rezone.sources.versioned import VersionedTable
 
@@ -30,16 +32,15 @@ def upsert_current_reports(
     """Keep a table of each zone's current count, merging the feed in batches of whole UTC days.
 
     The table notes how many reports of each day it has merged. A later run takes up only the days
-    that are new or have grown, and a batch rewrites only the periods it has reports for.
+    that are new or have grown, and a batch rewrites only the partitions it has reports for.
     """
     reports = read_table(spark, data_dir, "zone_reports")
     path = f"{output_folder(spark, output_dir)}/current_reports"
-    stored = VersionedTable(spark, path, incremental.TALLY_SCHEMA, partition_by="period")
+    stored = VersionedTable(spark, path, incremental.TALLY_SCHEMA, incremental.period_buckets_sql("source_id", reports))
     merged = dict(stored.progress.get("reports_by_day", []))
 
-    days = reports.groupBy(F.expr(f"floor(unix_seconds(received_at) / {_DAY}) AS number")).agg(
-        F.count("*").alias("reports"), F.expr("collect_set(period) AS periods")
-    )
+    day_number = F.expr(f"floor(unix_seconds(received_at) / {_DAY}) AS number")
+    days = reports.groupBy(day_number).agg(F.count("*").alias("reports"))
     pending = sorted(day for day in collect_bounded(days, MAX_DAYS, "days") if merged.get(day.number) != day.reports)
     for n in range(batches):
         batch = pending[n * len(pending) // batches : (n + 1) * len(pending) // batches]
@@ -48,10 +49,7 @@ def upsert_current_reports(
         start, end = batch[0].number * _DAY, (batch[-1].number + 1) * _DAY
         arrived = reports.where(f"received_at >= timestamp_seconds({start}) AND received_at < timestamp_seconds({end})")
         merged |= {day.number: day.reports for day in batch}
-        periods = sorted({period for day in batch for period in day.periods})
-        incremental.merge_reports(
-            stored, arrived.where(F.col("period").isin(periods)), periods, reports_by_day=sorted(merged.items())
-        )
+        incremental.merge_reports(stored, arrived, reports_by_day=sorted(merged.items()))
     return stored.read().selectExpr(
         *TALLY_KEY,
         "report_id",
@@ -71,28 +69,24 @@ def refresh_corrected_estimates(
     which a later report contributes are computed again.
     """
     inputs, reports = Restatement.load(spark, data_dir), read_table(spark, data_dir, "zone_reports")
-    stored = VersionedTable(spark, f"{output_folder(spark, output_dir)}/current_estimates", ESTIMATE_SCHEMA, "period")
+    inputs = replace(inputs, weights=materialize(inputs.weights))
+    path = f"{output_folder(spark, output_dir)}/current_estimates"
+    stored = VersionedTable(spark, path, ESTIMATE_SCHEMA, incremental.period_buckets_sql("target_id", reports))
     is_late = F.col("received_at") >= since
     if not stored.exists:
-        early = reallocate(current_tallies(reports.where(~is_late)), inputs.weights, inputs.targets)
-        stored.commit(early.hint("rebalance", "period"))
+        stored.commit(replace(inputs, tallies=current_tallies(reports.where(~is_late))).estimates())
 
-    weights = incremental.weights_of_touched_zones(reports.where(is_late), inputs.weights)
-    periods = distinct_years(weights, "period")
-    needed = reports.where(F.col("period").isin(periods)).join(weights, list(TALLY_KEY), "left_semi")
-    before = stored.read(periods)
-    incremental.replace_zones(stored, reallocate(current_tallies(needed), weights, inputs.targets), weights, periods)
+    periods = distinct_years(reports.where(is_late), "period")
+    weights = incremental.weights_of_touched_zones(reports.where(is_late), filter_slice(inputs.weights, periods))
+    needed = filter_slice(reports, periods).join(distinct_keys(weights, TALLY_KEY), list(TALLY_KEY), "left_semi")
+    fresh = replace(inputs, tallies=current_tallies(needed), weights=weights).estimates()
+    before, after = incremental.replace_zones(stored, fresh, weights)
 
     key = [*ZONE_KEY, "party"]
-
-    def touched_rows(version: DataFrame, side: str) -> DataFrame:
-        rows = version.join(weights, list(ZONE_KEY), "left_semi")
-        return rows.selectExpr(*key, f"votes AS {side}_votes", f"share AS {side}_share")
-
     change = "CASE WHEN old_votes IS NULL THEN 'insert' WHEN new_votes IS NULL THEN 'delete' ELSE 'update' END"
     return (
-        touched_rows(before, "old")
-        .join(touched_rows(stored.read(periods), "new"), key, "full")
+        before.selectExpr(*key, "votes AS old_votes", "share AS old_share")
+        .join(after.selectExpr(*key, "votes AS new_votes", "share AS new_share"), key, "full")
         .where("NOT (old_votes <=> new_votes AND old_share <=> new_share)")
         .selectExpr(*key, f"{change} AS change", "old_votes", "new_votes", "old_share", "new_share")
     )

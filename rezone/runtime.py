@@ -73,9 +73,14 @@ def cores_of(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
+def parts_of(scan: DataFrame) -> int:
+    """Into how many tasks Spark divides a scan, which follows the size of its files."""
+    return scan.rdd.getNumPartitions()
+
+
 def is_small(scan: DataFrame) -> bool:
     """Whether a scan has too few parts to keep every core busy."""
-    return scan.rdd.getNumPartitions() < cores_of(scan)
+    return parts_of(scan) < cores_of(scan)
 
 
 def spread(scan: DataFrame) -> DataFrame:

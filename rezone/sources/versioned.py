@@ -13,16 +13,23 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rezone.runtime import collect_bounded
 from rezone.sources.folders import Folder, Journal
 
+MAX_PARTITIONS = 1_000_000
+
 
 class VersionedTable:
-    """A table with a fixed ``schema``, divided by the integer column ``partition_by``."""
+    """A table with a fixed ``schema``, divided by the integer column or SQL expression ``partition_by``.
+
+    A table that exists already keeps the division it was created with.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str):
-        self._spark, self._path, self._partition_by = spark, path, partition_by
+        self._spark, self._path = spark, path
         self._schema = StructType.fromDDL(schema)
         self._journal = Journal(spark, f"{path}/_versions")
+        self._partition_by = self._journal.latest.get("partition_by", partition_by)
 
     @property
     def exists(self) -> bool:
@@ -34,14 +41,14 @@ class VersionedTable:
         """What the last commit noted about the input that the table reflects."""
         return self._journal.latest.get("progress", {})
 
-    @property
-    def partitions(self) -> list[int]:
-        """The partition values that have rows."""
-        return list(self._locations())
-
     def _locations(self) -> dict[int, str]:
         return dict(self._journal.latest.get("partitions", []))
 
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that ``rows`` fall in. They need only the columns that the table is divided by."""
+        values = rows.selectExpr(self._partition_by).distinct()
+        return [value for (value,) in collect_bounded(values, MAX_PARTITIONS, "partitions")]
+
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current version, or some partitions of it. Later commits do not change what is returned."""
         locations = self._locations()
@@ -55,10 +62,12 @@ class VersionedTable:
         """Let ``rows`` replace the partitions they fall in, and also those listed in ``replaces``."""
         folder = f"data-{uuid.uuid4().hex}"
         divided = rows.selectExpr(*self._schema.names, f"{self._partition_by} AS part")
-        divided.write.parquet(f"{self._path}/{folder}", partitionBy="part")
+        divided.hint("rebalance", "part").write.parquet(f"{self._path}/{folder}", partitionBy="part")
 
         names = [name for name in Folder(self._spark, f"{self._path}/{folder}").names() if name.startswith("part=")]
         replaced = set(replaces)
         locations = {value: place for value, place in self._locations().items() if value not in replaced}
         locations |= {int(name.removeprefix("part=")): f"{folder}/{name}" for name in names}
-        self._journal.append({"partitions": sorted(locations.items()), "progress": progress})
+        self._journal.append(
+            {"partition_by": self._partition_by, "partitions": sorted(locations.items()), "progress": progress}
+        )

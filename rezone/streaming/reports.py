@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rezone.operators import incremental, restate
-from rezone.operators.restate import ZONE_KEY
-from rezone.operators.tallies import filter_observed, filter_slice
+from rezone.operators import incremental
+from rezone.operators.restate import round_estimates
+from rezone.operators.tallies import filter_slice
 from rezone.plans.inputs import Restatement
 from rezone.rules import SECOND_BALLOT
 from rezone.runtime import distinct_years, materialize, output_folder
+from rezone.sources.tables import read_table
 from rezone.sources.versioned import VersionedTable
 from rezone.streaming.feed import DEFAULT_BATCHES, append_batches, read_table_stream, run_to_end
 
@@ -30,28 +33,25 @@ def _report_stream(spark: SparkSession, data_dir: str, folder: str, batches: int
     return read_table_stream(spark, data_dir, "zone_reports", folder, ["received_at", "report_id"], batches)
 
 
-def keep_results_current(reports: DataFrame, weights: DataFrame, folder: str) -> DataFrame:
-    """Update the results stored in ``folder`` from a stream of reports, and return them.
+def keep_results_current(
+    reports: DataFrame, inputs: Restatement, tallies: VersionedTable, results: VersionedTable, folder: str
+) -> None:
+    """Update the stored ``results`` from a stream of reports, saving the stream's progress in ``folder``.
 
-    Each batch is merged into a table of current reports, and the zones it touches are computed
-    afresh from that table. A correction thus withdraws all that its forerunner contributed, and a
-    batch that is handled twice does no harm.
+    Each batch is merged into the stored ``tallies``, and the zones it touches are computed afresh
+    from those. A correction thus withdraws all that its forerunner contributed, and a batch that is
+    handled twice does no harm.
     """
-    spark, weights = reports.sparkSession, materialize(weights)
-    tallies = VersionedTable(spark, f"{folder}/current_reports", incremental.TALLY_SCHEMA, "period")
-    results = VersionedTable(spark, f"{folder}/table", LIVE_RESULT_SCHEMA, "period")
+    weights = materialize(inputs.weights)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        periods = distinct_years(batch, "period")
-        incremental.merge_reports(tallies, batch, periods, batch_no=batch_no)
-        touched = incremental.weights_of_touched_zones(batch, filter_slice(weights, periods))
-        contributions = restate.join_crosswalk(filter_observed(tallies.read(periods)), touched)
-        totals = restate.weighted_totals(contributions, ZONE_KEY, F.sum("weight").alias("reported_weight"))
-        fresh = restate.combine_estimates(restate.weighted_votes(contributions, ZONE_KEY), totals, ZONE_KEY)
-        incremental.replace_zones(results, fresh, touched, periods, batch_no=batch_no)
+        incremental.merge_reports(tallies, batch, batch_no=batch_no)
+        touched = incremental.weights_of_touched_zones(batch, filter_slice(weights, distinct_years(batch, "period")))
+        needed = replace(inputs, tallies=tallies.read(tallies.partitions_of(touched)), weights=touched)
+        sums = needed.contributions.weighted_sums(per_zone={"reported_weight": F.sum("weight")})
+        incremental.replace_zones(results, round_estimates(sums), touched, batch_no=batch_no)
 
     run_to_end(reports, folder, update)
-    return results.read()
 
 
 def stream_restated_results(
@@ -59,9 +59,14 @@ def stream_restated_results(
 ) -> DataFrame:
     """Keep the second-ballot results on today's zones current while reports and corrections stream in."""
     folder = f"{output_folder(spark, output_dir)}/restated_results"
-    inputs = Restatement.load(spark, data_dir)
+    inputs, feed = Restatement.load(spark, data_dir), read_table(spark, data_dir, "zone_reports")
+    by_source, by_target = (incremental.period_buckets_sql(zone_id, feed) for zone_id in ("source_id", "target_id"))
+    tallies = VersionedTable(spark, f"{folder}/current_reports", incremental.TALLY_SCHEMA, by_source)
+    results = VersionedTable(spark, f"{folder}/table", LIVE_RESULT_SCHEMA, by_target)
+
     reports = filter_slice(_report_stream(spark, data_dir, folder, batches), inputs.calendar.periods, SECOND_BALLOT)
-    return keep_results_current(reports, inputs.weights, folder).drop("ballot")
+    keep_results_current(reports, inputs, tallies, results, folder)
+    return results.read().drop("ballot")
 
 
 def count_reports(reports: DataFrame, folder: str) -> DataFrame:

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from rezone import runtime
 from rezone.catalog import JOBS
-from rezone.operators import headers
+from rezone.operators import headers, restate
 from rezone.operators.groups import with_group_sums
 from rezone.operators.harmonize import yearly_line_tallies
 from rezone.operators.restate import join_crosswalk, weighted_votes
@@ -61,11 +62,24 @@ def test_points_are_filtered_in_the_scan_and_shuffled_once(large, small_dir):
 
 
 def test_a_large_archive_of_sheets_is_not_shuffled(large, small_dir, monkeypatch):
-    monkeypatch.setattr(headers, "is_small", lambda _: False)
+    for module in (headers, runtime):
+        monkeypatch.setattr(module, "parts_of", lambda _: 1_000)
     plan = plan_of(yearly_line_tallies(read_table(large, small_dir, "result_sheets"), []))
     assert " Exchange" not in plan and "BroadcastExchange" in plan
 
 
+def test_tallies_are_weighed_once_and_never_shuffled_as_one_row_per_party(large, small_dir):
+    plan = plan_of(JOBS["zone_winners"](large, small_dir))
+    assert plan.count("zone_reports.parquet") == 1
+    assert "Exchange" not in plan.partition("Generate inline(party_votes")[0]
+
+
+def test_a_crowded_zone_is_summed_on_the_map_side(large, small_dir, monkeypatch):
+    monkeypatch.setattr(restate, "MAX_GATHERED_OVERLAPS", 1)
+    plan = plan_of(JOBS["reallocate_results"](large, small_dir))
+    assert not re.search("Window|REPARTITION", plan)
+
+
 def test_a_group_with_a_third_of_the_rows_is_split_when_its_sum_is_joined_back(large):
     numbers = large.range(90_000, numPartitions=8)
     values = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) / 7 AS value")

@@ -4,10 +4,11 @@ import pytest
 
 from rezone.catalog import JOBS
 from rezone.operators import headers
-from rezone.operators.harmonize import harmonize_results
+from rezone.operators.harmonize import harmonize_results, merge_repeated_lines
 from rezone.operators.headers import name_yearly_columns
 from rezone.operators.wide import harmonize_wide
 from rezone.presets import FEDERAL_ALIASES
+from rezone.rules import TOTALS
 from rezone.sources.sheets import scan_mixed_encoding, scan_typed_body, scan_yearly_sheets
 from tests.support import assert_same_table, defined_result, rows
 
@@ -73,9 +74,9 @@ def test_the_single_ballot_sheet_is_patched_and_empty_columns_shift_nothing(file
     ]
 
 
-@pytest.mark.parametrize("is_small, broadcast_headers", [(True, 0), (False, 10), (False, 0)])
-def test_only_final_counts_of_zones_survive_and_repeats_add_up(files, monkeypatch, is_small, broadcast_headers):
-    monkeypatch.setattr(headers, "is_small", lambda _: is_small)
+@pytest.mark.parametrize("parts, broadcast_headers", [(1, 0), (100, 10), (100, 0)])
+def test_only_final_counts_of_zones_survive_and_repeats_add_up(files, monkeypatch, parts, broadcast_headers):
+    monkeypatch.setattr(headers, "parts_of", lambda _: parts)
     monkeypatch.setattr(headers, "MAX_BROADCAST_HEADERS", broadcast_headers)
     sheets = files(btw1949=ONE_BALLOT.encode("cp1252"), btw2017=THREE_LEVELS.encode())
     assert rows(harmonize_results(sheets, FEDERAL_ALIASES)) == [
@@ -97,10 +98,20 @@ def test_only_final_counts_of_zones_survive_and_repeats_add_up(files, monkeypatc
     ],
 )
 def test_resolving_each_distinct_header_once_changes_no_result(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(headers, "is_small", lambda _: False)
+    monkeypatch.setattr(headers, "parts_of", lambda _: 100)
     assert_same_table(JOBS[name](spark, awkward_dir).toArrow(), defined_result(awkward_dir, name))
 
 
+def test_a_zone_listed_very_often_goes_on_as_one_tally(spark):
+    lines = spark.range(3_000).selectExpr(
+        *("id AS file_id", "8 AS line_no", "1990 AS period", "if(id % 3 = 0, 0, id) AS source_id", "'b' AS ballot"),
+        *(f"id AS {name}" for name in ("zone_name", *TOTALS)),
+        "slice(array(('a' AS party, 2L AS votes)), 1, int(id > 1)) AS party_votes",
+    )
+    merged = rows(merge_repeated_lines(lines), "source_id", "valid", "party_votes")
+    assert len(merged) == 2_000 and merged[:2] == [(0, 0, [("a", 1_998)]), (2, 2, [("a", 2)])]
+
+
 def test_wide_tables_of_different_layouts_become_one_long_table(spark):
     keys = ["period", "wahlkreis_nr", "wahlkreis_name"]
     old = spark.createDataFrame(
