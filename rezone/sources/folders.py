@@ -22,6 +22,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def is_file(self) -> bool:
+        """Whether a single file stands in the folder's place."""
+        return self._files.exists(self._root) and self._files.getFileStatus(self._root).isFile()
+
     def stamp(self) -> list[int]:
         """Its time of change, number of files and size, which tell when it has been rewritten."""
         summary = self._files.getContentSummary(self._root)

@@ -2,37 +2,66 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rezone.runtime import cores_of
+from rezone.runtime import cores_of, parts_of
 from rezone.sources.folders import Folder
 from rezone.sources.tables import READ_OPTIONS, SCHEMAS, read_table, table_path
 from rezone.sources.versioned import VersionedTable
 
 DEFAULT_BATCHES = 3
 
+_REPLAY_RECORD = "replayed.json"
+
+
+def _watch(spark: SparkSession, path: str, name: str, batches: int) -> DataFrame:
+    """The Parquet files of a folder as a stream, in which those present now make at least ``batches`` batches."""
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**READ_OPTIONS)
+    return reader.option("maxFilesPerTrigger", max(len(files) // batches, 1)).parquet(path)
+
+
+def _replay_once(table: DataFrame, origin: Folder, folder: str, arrival: list[str], batches: int) -> list[str]:
+    """On the first run, copy a table of too few files into many. Returns the names of the files so replaced."""
+    own = Folder(table.sparkSession, folder)
+    stamp = origin.stamp() if origin.is_file() else None
+    if _REPLAY_RECORD not in own.names():
+        files = table.inputFiles()
+        replayed = files if origin.is_file() or len(files) < batches else []
+        if replayed:
+            parts = batches * max(parts_of(table) // batches, cores_of(table))
+            table.repartitionByRange(parts, *arrival).write.parquet(f"{folder}/replay", mode="overwrite")
+        names = [unquote(uri.rpartition("/")[2]) for uri in replayed]
+        own.create(_REPLAY_RECORD, json.dumps({"files": names, "stamp": stamp}).encode())
+
+    record = json.loads(own.read(_REPLAY_RECORD))
+    if record["stamp"] != stamp:
+        raise ValueError(f"The table behind {folder} was rewritten. A stream can only follow files added to a folder.")
+    return record["files"]
+
 
 def read_table_stream(
     spark: SparkSession, data_dir: str, name: str, folder: str, arrival: list[str], batches: int
 ) -> DataFrame:
     """A table as a file stream, with its present content divided into at least ``batches`` batches.
 
-    A table of enough files is watched where it is, and files added later are picked up. One of
-    fewer files is replayed instead: it is copied once into ``folder``, cut by ``arrival`` order.
+    The table's folder is watched, so files added later are picked up. If the table is a single file
+    or starts with too few, its rows are replayed from a copy in ``folder``, cut by ``arrival`` order.
     """
-    table, path, replay = read_table(spark, data_dir, name), table_path(data_dir, name), f"{folder}/replay"
-    files = len(table.inputFiles())
-    is_copied = "_SUCCESS" in Folder(spark, replay).names()
-    if is_copied or files < batches:
-        if not is_copied:
-            parts = batches * max(table.rdd.getNumPartitions() // batches, cores_of(table))
-            table.repartitionByRange(parts, *arrival).write.parquet(replay, mode="overwrite")
-        path, files = replay, sum(entry.endswith(".parquet") for entry in Folder(spark, replay).names())
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**READ_OPTIONS)
-    return reader.option("maxFilesPerTrigger", max(files // batches, 1)).parquet(path)
+    path = table_path(data_dir, name)
+    origin = Folder(spark, path)
+    replayed = _replay_once(read_table(spark, data_dir, name), origin, folder, arrival, batches)
+    if not replayed:
+        return _watch(spark, path, name, batches)
+    replay = _watch(spark, f"{folder}/replay", name, batches)
+    if origin.is_file():
+        return replay
+    return replay.union(_watch(spark, path, name, batches).where(~F.col("_metadata.file_name").isin(replayed)))
 
 
 def run_to_end(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:

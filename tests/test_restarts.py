@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from rezone.catalog import JOBS
+from rezone.operators import incremental
 from rezone.operators.restate import ESTIMATE_SCHEMA
 from rezone.plans import publishing, updates
 from rezone.sources.folders import Journal
+from rezone.sources.tables import read_table
 from rezone.sources.versioned import VersionedTable
 from tests.awkward_tables import awkward_tables
-from tests.support import COLUMNS, arrow_table, assert_same_table, defined_result, rows
+from tests.support import COLUMNS, arrow_table, assert_same_table, defined_result, rows, write_tables
 
 
 @contextmanager
@@ -48,29 +50,61 @@ def test_a_stopped_job_resumes_to_the_same_result(spark, awkward_dir, tmp_path,
 
 
 @pytest.mark.parametrize(
-    "name, table",
+    "name, table, batches",
     [
-        ("upsert_current_reports", "zone_reports"),
-        ("stream_sheet_ingest", "result_sheets"),
-        ("stream_restated_results", "zone_reports"),
-        ("stream_reporting_progress", "zone_reports"),
-        ("stream_municipality_overlaps", "population_points"),
+        ("upsert_current_reports", "zone_reports", 1),
+        ("stream_sheet_ingest", "result_sheets", 1),
+        ("stream_sheet_ingest", "result_sheets", 3),
+        ("stream_restated_results", "zone_reports", 1),
+        ("stream_reporting_progress", "zone_reports", 1),
+        ("stream_municipality_overlaps", "population_points", 1),
     ],
 )
-def test_a_later_run_takes_up_only_the_files_that_have_arrived_since(spark, tmp_path, name, table):
+def test_a_later_run_takes_up_only_the_files_that_have_arrived_since(spark, tmp_path, name, table, batches):
     tables, data_dir = awkward_tables(), tmp_path / "tables"
     for other in COLUMNS:
         (data_dir / f"{other}.parquet").mkdir(parents=True)
         early = tables[other][1::2] if other == table else tables[other]
         pq.write_table(arrow_table(other, early), data_dir / f"{other}.parquet/early.parquet")
-    JOBS[name](spark, str(data_dir), f"{tmp_path}/output", batches=1)
+    JOBS[name](spark, str(data_dir), f"{tmp_path}/output", batches=batches)
 
     pq.write_table(arrow_table(table, tables[table][::2]), data_dir / f"{table}.parquet/late.parquet")
     for _ in range(2):
-        result = JOBS[name](spark, str(data_dir), f"{tmp_path}/output", batches=1)
+        result = JOBS[name](spark, str(data_dir), f"{tmp_path}/output", batches=batches)
         assert_same_table(result.toArrow(), defined_result(data_dir, name))
 
 
+def test_a_stream_refuses_a_single_file_that_was_rewritten(spark, tmp_path):
+    sheets = awkward_tables()["result_sheets"]
+    data_dir = write_tables(tmp_path / "tables", result_sheets=sheets[:1])
+    JOBS["stream_sheet_ingest"](spark, data_dir, f"{tmp_path}/output", batches=1)
+    write_tables(data_dir, result_sheets=sheets)
+    with pytest.raises(ValueError, match="was rewritten"):
+        JOBS["stream_sheet_ingest"](spark, data_dir, f"{tmp_path}/output", batches=1)
+
+
+@pytest.mark.parametrize("name", ["upsert_current_reports", "refresh_corrected_estimates", "stream_restated_results"])
+def test_buckets_of_zones_change_no_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(incremental, "parts_of", lambda _: 3 * incremental.PARTS_PER_BUCKET)
+    assert_same_table(JOBS[name](spark, awkward_dir).toArrow(), defined_result(awkward_dir, name))
+
+
+def test_one_report_rewrites_one_bucket_however_the_feed_has_grown(spark, small_dir, tmp_path, monkeypatch):
+    reports = read_table(spark, small_dir, "zone_reports").where("period = 2021")
+
+    def open_table(buckets):
+        monkeypatch.setattr(incremental, "parts_of", lambda _: buckets * incremental.PARTS_PER_BUCKET)
+        division = incremental.period_buckets_sql("source_id", reports)
+        return VersionedTable(spark, str(tmp_path), incremental.TALLY_SCHEMA, division)
+
+    incremental.merge_reports(open_table(4), reports)
+    before = open_table(4).read()
+    incremental.merge_reports(open_table(9), reports.orderBy("report_id").limit(1))
+    after = open_table(9).read()
+    assert rows(after) == rows(before)
+    assert len(before.inputFiles()) > 1 and len(set(before.inputFiles()) - set(after.inputFiles())) == 1
+
+
 def test_a_stopped_rebuild_redoes_only_the_unfinished_vintages(spark, awkward_dir, tmp_path):
     def rebuild():
         return publishing.rebuild_series_from_boundaries(spark, awkward_dir, str(tmp_path), vintages_per_pass=3)
