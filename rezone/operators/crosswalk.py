@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rezone.operators import overlay
 from rezone.operators.groups import with_group_fractions, with_group_sums
-from rezone.operators.overlay import TARGET_LAYER, WEST_LAYER
+from rezone.operators.spatial import overlay
+from rezone.operators.spatial.overlay import TARGET_LAYER, WEST_LAYER
 from rezone.rules import COVERAGE, Coverage
 from rezone.runtime import materialize
 

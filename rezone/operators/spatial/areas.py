@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rezone.functions.edges import Edges, expand_ranges, polygon_edges
 from rezone.operators.blocks import Side, divide_into_blocks
-from rezone.operators.tiles import bounded_polygons, spread_over_tiles, tile_position, typical_extent
+from rezone.operators.spatial.tiles import bounded_polygons, spread_over_tiles, tile_position, typical_extent
 
 ZONES_PER_TILE_SIDE = 5
 VERTICES_PER_BLOCK = 30_000

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rezone.functions.edges import Edges, polygon_edges, squared_gaps
 from rezone.functions.projection import METRES, to_metres
-from rezone.operators.overlay import TiledZones
-from rezone.operators.ray_casting import PointBlock
+from rezone.operators.spatial.overlay import TiledZones
+from rezone.operators.spatial.ray_casting import PointBlock
 
 # Long rings are searched in runs of this many edges, each skipped where its bounds are too far away.
 EDGES_PER_RUN = 48

@@ -12,7 +12,7 @@ import numpy as np
 
 from rezone.functions.edges import Edges, expand_ranges
 from rezone.operators.components import lowest_linked
-from rezone.operators.ray_casting import contained_points
+from rezone.operators.spatial.ray_casting import contained_points
 
 NOBODY = np.iinfo(np.int64).max
 OUTSIDE = -1

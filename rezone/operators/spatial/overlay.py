@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from rezone.functions.edges import polygon_edges
 from rezone.functions.projection import bounds_in_degrees
 from rezone.operators.blocks import Blocks, Side, divide_into_blocks
-from rezone.operators.ray_casting import PointBlock
-from rezone.operators.tiles import bounded_polygons, spread_over_tiles, tile_sql, typical_extent
+from rezone.operators.spatial.ray_casting import PointBlock
+from rezone.operators.spatial.tiles import bounded_polygons, spread_over_tiles, tile_sql, typical_extent
 from rezone.runtime import materialize
 
 # Old layers are numbered by their vintage; today's boundaries take numbers that no year has.

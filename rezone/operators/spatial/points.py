@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rezone.functions.geometry import cell_range_sql
 from rezone.functions.projection import reproject, with_metres
-from rezone.operators.outlines import edges_by_cell, explode_edges, explode_rings
+from rezone.operators.spatial.outlines import edges_by_cell, explode_edges, explode_rings
 
 # Positions outside this window are data errors, such as zeros or swapped coordinates.
 IN_RANGE = "lon BETWEEN -20 AND 40 AND lat BETWEEN 5 AND 80"

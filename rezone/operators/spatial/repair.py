@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from rezone.functions.edges import polygon_edges
 from rezone.operators.components import connected_components, lowest_linked
-from rezone.operators.faces import NOBODY, OUTSIDE, trace_faces
 from rezone.operators.groups import summarize_for_join
-from rezone.operators.tiles import HAS_EDGES, bounded_polygons, typical_extent
+from rezone.operators.spatial.faces import NOBODY, OUTSIDE, trace_faces
+from rezone.operators.spatial.tiles import HAS_EDGES, bounded_polygons, typical_extent
 from rezone.runtime import materialize
 
 ZONES_PER_TILE_SIDE = 6

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rezone.functions.edges import coordinates, squared_gaps
 from rezone.functions.projection import to_metres
-from rezone.operators.outlines import explode_edges, explode_rings, explode_vertices
+from rezone.operators.spatial.outlines import explode_edges, explode_rings, explode_vertices
 
 RING_KEY = ["target_id", "polygon_no", "ring_no"]
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from rezone.functions.geometry import area_sql, perimeter_sql, vertex_count_sql, vertices_sql
 from rezone.functions.projection import METRES, reproject
-from rezone.operators import outlines
 from rezone.operators.groups import distinct_keys, latest_per_key
-from rezone.operators.repair import repair_layers
-from rezone.operators.simplify import RING_KEY, simplify_outlines
-from rezone.operators.tiles import with_bounds
+from rezone.operators.spatial import outlines
+from rezone.operators.spatial.repair import repair_layers
+from rezone.operators.spatial.simplify import RING_KEY, simplify_outlines
+from rezone.operators.spatial.tiles import with_bounds
 from rezone.rules import COVERAGE, TARGET_VINTAGE
 from rezone.runtime import materialize, output_folder, spread
 from rezone.sources.archive import vintage_in

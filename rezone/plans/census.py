@@ -9,9 +9,9 @@ from rezone.functions.geometry import area_sql, perimeter_sql
 from rezone.functions.literals import sql_literal
 from rezone.functions.projection import reproject, with_metres
 from rezone.operators.crosswalk import locate_in_vintages
-from rezone.operators.overlay import with_target
-from rezone.operators.points import POINT_STATUS, filter_usable, nearest_target, with_grid_cell
-from rezone.operators.settlements import find_settlements
+from rezone.operators.spatial.overlay import with_target
+from rezone.operators.spatial.points import POINT_STATUS, filter_usable, nearest_target, with_grid_cell
+from rezone.operators.spatial.settlements import find_settlements
 from rezone.plans.inputs import read_tiled_targets, read_usable_points
 from rezone.runtime import output_folder, spread
 from rezone.sources.sinks import sink_typed_table

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from rezone.functions.geometry import area_sql
 from rezone.functions.projection import reproject
-from rezone.operators.areas import shared_areas
 from rezone.operators.components import connected_components
 from rezone.operators.crosswalk import SOURCE_KEY, overlap_fractions, overlay_pairs, redistricting_moves
 from rezone.operators.groups import summarize_for_join, with_group_sums
-from rezone.operators.points import sample_points
+from rezone.operators.spatial.areas import shared_areas
+from rezone.operators.spatial.points import sample_points
 from rezone.operators.weights import PAIR_KEY, averaging_weights, sum_pieces
 from rezone.plans.inputs import read_usable_points
 from rezone.runtime import materialize, output_folder, spread

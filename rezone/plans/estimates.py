@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rezone.functions.numeric import percent
 from rezone.operators.crosswalk import SOURCE_KEY, locate_in_vintages
 from rezone.operators.groups import with_group_fractions, with_group_sums
-from rezone.operators.raking import PARTY_KEY, rake
+from rezone.operators.models.raking import PARTY_KEY, rake
 from rezone.operators.restate import ZONE_KEY, Contributions, apportion, has_crowded_zone
 from rezone.operators.tallies import unpivot_votes
 from rezone.operators.weights import expand_vintage_periods, normalize_weights, splitting_weights, sum_pieces

@@ -8,9 +8,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from rezone.functions.calendar import Calendar
-from rezone.operators import overlay, restate
+from rezone.operators import restate
 from rezone.operators.harmonize import harmonize_official, yearly_line_tallies
-from rezone.operators.points import filter_usable
+from rezone.operators.spatial import overlay
+from rezone.operators.spatial.points import filter_usable
 from rezone.operators.tallies import current_tallies, filter_observed, filter_slice
 from rezone.operators.weights import averaging_weights
 from rezone.sources.sheets import scan_yearly_sheets

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rezone.operators import overlay
-from rezone.operators.border_distance import population_near_borders
 from rezone.operators.crosswalk import redistricting_moves
+from rezone.operators.spatial import overlay
+from rezone.operators.spatial.border_distance import population_near_borders
 from rezone.plans.inputs import read_usable_points
 from rezone.sources.tables import read_table
 

@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 from rezone.functions.calendar import Calendar
 from rezone.functions.literals import sql_literal
 from rezone.functions.vectors import dot_sql
-from rezone.operators.clustering import k_means
-from rezone.operators.linear_models import cross_products, fit_ridge, fit_transition_rates, principal_axes
-from rezone.operators.neighbours import nearest_profiles
-from rezone.operators.profiles import election_profiles, history_profiles, mean_profiles, with_previous
+from rezone.operators.models.clustering import k_means
+from rezone.operators.models.linear_models import cross_products, fit_ridge, fit_transition_rates, principal_axes
+from rezone.operators.models.neighbours import nearest_profiles
+from rezone.operators.models.profiles import election_profiles, history_profiles, mean_profiles, with_previous
 from rezone.plans.inputs import Restatement
 from rezone.rules import COVERAGE, MAIN_PARTIES, SECOND_BALLOT
 from rezone.runtime import materialize

@@ -15,9 +15,9 @@ from rezone.functions.calendar import Calendar
 from rezone.functions.literals import sql_literal
 from rezone.functions.numeric import percent, two_decimals
 from rezone.operators.groups import with_group_sums, with_rank
-from rezone.operators.outlines import shared_borders
-from rezone.operators.profiles import OVER_TIME, with_previous
+from rezone.operators.models.profiles import OVER_TIME, with_previous
 from rezone.operators.restate import round_estimates
+from rezone.operators.spatial.outlines import shared_borders
 from rezone.operators.weights import join_zone_attributes
 from rezone.plans.inputs import Restatement
 from rezone.rules import MAIN_PARTIES, SECOND_BALLOT

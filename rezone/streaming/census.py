@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rezone.operators import overlay
 from rezone.operators.groups import with_group_fractions
-from rezone.operators.points import filter_usable
+from rezone.operators.spatial import overlay
+from rezone.operators.spatial.points import filter_usable
 from rezone.plans.inputs import read_tiled_targets
 from rezone.runtime import output_folder
 from rezone.streaming.feed import DEFAULT_BATCHES, append_batches, read_table_stream

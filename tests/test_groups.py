@@ -7,8 +7,8 @@ import pytest
 
 from rezone.operators.components import connected_components
 from rezone.operators.groups import with_rank
-from rezone.operators.raking import rake
-from rezone.operators.settlements import find_settlements
+from rezone.operators.models.raking import rake
+from rezone.operators.spatial.settlements import find_settlements
 from tests.support import assert_same_table, rows
 
 

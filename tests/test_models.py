@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from rezone.operators.clustering import k_means
-from rezone.operators.neighbours import nearest_profiles
+from rezone.operators.models.clustering import k_means
+from rezone.operators.models.neighbours import nearest_profiles
 from rezone.plans import models
 from rezone.plans.trends import approx_share_quantiles
 from rezone.rules import MAIN_PARTIES

@@ -14,9 +14,10 @@ from hypothesis import strategies as st
 from rezone.functions import edges
 from rezone.functions.geometry import GEOMETRY
 from rezone.functions.projection import to_metres
-from rezone.operators import blocks, overlay
-from rezone.operators.areas import shared_areas
-from rezone.operators.ray_casting import contained_points
+from rezone.operators import blocks
+from rezone.operators.spatial import overlay
+from rezone.operators.spatial.areas import shared_areas
+from rezone.operators.spatial.ray_casting import contained_points
 from rezone.plans.crosswalks import area_crosswalk, sampled_crosswalk
 from tests.support import box, contains, defined_result, rows, star
 

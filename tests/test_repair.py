@@ -8,10 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rezone.operators.areas import shared_areas
-from rezone.operators.faces import NOBODY, trace_faces
-from rezone.operators.outlines import self_crossings
-from rezone.operators.repair import repair_layers
+from rezone.operators.spatial.areas import shared_areas
+from rezone.operators.spatial.faces import NOBODY, trace_faces
+from rezone.operators.spatial.outlines import self_crossings
+from rezone.operators.spatial.repair import repair_layers
 from rezone.plans.boundaries import repair_boundary_layers
 from rezone.sources.tables import SCHEMAS
 from tests.support import area, box, contains, rows, star, write_tables
