@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rezone.functions.geometry import cell_range_sql, polygon_area_sql
+from rezone.functions.geometry import cell_range_sql, length_sql, polygon_area_sql
 from rezone.functions.projection import METRES, reproject, with_metres
 
 # The edges of a ring, counted from 1.
@@ -15,9 +15,8 @@ _EDGES = """transform(
     slice(ring, 2, size(ring)),
     (spot, i) -> (i + 1 AS edge_no, ring[i][0] AS x1, ring[i][1] AS y1, spot[0] AS x2, spot[1] AS y2))"""
 
-# The root mean square of their lengths.
-_TYPICAL_EDGE = f"""sqrt(
-    aggregate({_EDGES}, 0D, (total, e) -> total + pow(e.x2 - e.x1, 2) + pow(e.y2 - e.y1, 2)) / size(ring))"""
+# An edge also counts in a cell that it misses by this part of the cell's size, which absorbs rounding.
+_CELL_MARGIN = 0.001
 
 # Whether the edges a and b each have their ends strictly on opposite sides of the other's line.
 _EDGES_CROSS = """
@@ -58,10 +57,24 @@ def explode_edges(rings: DataFrame) -> DataFrame:
 
 
 def edges_by_cell(edges: DataFrame, size: str | float) -> DataFrame:
-    """Repeat each edge for every ``cell_x``, ``cell_y`` that its bounds touch."""
+    """Repeat each edge for every ``cell_x``, ``cell_y`` that it passes through.
+
+    Their number grows with an edge's length, whereas its bounds would cover the square of that.
+    """
+
+    def height_at(column_side: str, if_upright: int) -> str:
+        along = f"coalesce(try_divide(({column_side}) * {size} - x1, x2 - x1), {if_upright})"
+        return f"y1 + least(greatest({along}, 0), 1) * (y2 - y1)"
+
+    margin = f"{_CELL_MARGIN}D * {size}"
     columns = cell_range_sql("least(x1, x2)", "greatest(x1, x2)", size)
-    rows = cell_range_sql("least(y1, y2)", "greatest(y1, y2)", size)
-    return edges.selectExpr("*", f"explode({columns}) AS cell_x").selectExpr("*", f"explode({rows}) AS cell_y")
+    rows = cell_range_sql(f"least(west_y, east_y) - {margin}", f"greatest(west_y, east_y) + {margin}", size)
+    return (
+        edges.selectExpr("*", f"explode({columns}) AS cell_x")
+        .withColumn("west_y", F.expr(height_at(f"cell_x - {_CELL_MARGIN}D", if_upright=0)))
+        .withColumn("east_y", F.expr(height_at(f"cell_x + 1 + {_CELL_MARGIN}D", if_upright=1)))
+        .selectExpr("* EXCEPT (west_y, east_y)", f"explode({rows}) AS cell_y")
+    )
 
 
 def find_slivers(zones: DataFrame, min_area: float) -> DataFrame:
@@ -80,7 +93,8 @@ def self_crossings(zones: DataFrame, keys: Sequence[str]) -> DataFrame:
     are long.
     """
     ring_key = [*keys, "polygon_no", "ring_no"]
-    rings = explode_rings(zones.select(*keys, "geometry")).selectExpr("*", f"{_TYPICAL_EDGE} AS cell_size")
+    mean_edge = F.expr(f"{length_sql('ring')} / size(ring)")
+    rings = explode_rings(zones.select(*keys, "geometry")).withColumn("cell_size", mean_edge)
     edges = edges_by_cell(explode_edges(rings), "cell_size")
     # Spark's size estimate ignores the explosion into edges, so it must not choose a broadcast.
     return (

@@ -15,7 +15,7 @@ from rezone.functions import edges
 from rezone.functions.geometry import GEOMETRY
 from rezone.functions.projection import to_metres
 from rezone.operators import blocks
-from rezone.operators.spatial import overlay
+from rezone.operators.spatial import outlines, overlay
 from rezone.operators.spatial.areas import shared_areas
 from rezone.operators.spatial.ray_casting import contained_points
 from rezone.plans.crosswalks import area_crosswalk, sampled_crosswalk
@@ -107,6 +107,16 @@ def test_detailed_outlines_get_smaller_tiles(spark):
     assert (tile_size(1), tile_size(1_000)) == (4, 1)
 
 
+def test_a_far_off_vertex_leaves_few_edges_per_cell_and_hides_no_crossing(spark):
+    ring = [[1_000 * np.cos(angle).item(), 1_000 * np.sin(angle).item()] for angle in np.linspace(0, 6.28, 5_000)]
+    ring[600] = [-70_000.0, -50_000.0]
+    zones = spark.createDataFrame([(1, [[[*ring, ring[0]]]])], f"id int, geometry {GEOMETRY}")
+    assert rows(outlines.self_crossings(zones, ["id"]), "crossings", "first_edge") == [(2, 600)]
+
+    cells = outlines.edges_by_cell(outlines.explode_edges(outlines.explode_rings(zones)), 35)
+    assert cells.count() < 4 * len(ring)
+
+
 def scanned_area(a, b, lines=2_000):
     """The area in two polygons, from their common length on many horizontal lines."""
 
