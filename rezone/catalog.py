@@ -91,6 +91,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
     ),
     "Restating": (
         estimates.reallocate_results,
+        estimates.zone_lineage,
         estimates.reallocate_conserving_totals,
         estimates.restate_on_municipalities,
         estimates.restate_on_old_boundaries,
@@ -104,6 +105,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         estimate_checks.amplified_sliver_targets,
         estimate_checks.estimate_share_ranges,
         cross_checks.compare_crosswalks,
+        cross_checks.compare_weighting_methods,
         cross_checks.compare_sheets_with_reports,
         cross_checks.match_sheets_to_layers,
         cross_checks.suggest_zone_numbers,

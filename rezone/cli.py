@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
@@ -28,10 +29,17 @@ def _names(text: str) -> tuple[str, ...]:
     return tuple(text.split(","))
 
 
-def _options_of(job: Job) -> dict[str, object]:
-    """The parameters that tune a job, with their defaults."""
-    parameters = inspect.signature(job).parameters.values()
-    return {p.name: p.default for p in parameters if p.default not in (inspect.Parameter.empty, None)}
+def _options_of(job: Job) -> list[inspect.Parameter]:
+    """The parameters that tune a job."""
+    parameters = inspect.signature(job, eval_str=True).parameters.values()
+    return [parameter for parameter in parameters if parameter.name not in ("spark", "data_dir", "output_dir")]
+
+
+def _parsing_of(annotation: object) -> dict[str, object]:
+    """How argparse is to read a value of the annotated type."""
+    if get_origin(annotation) is Literal:
+        return {"choices": get_args(annotation)}
+    return {"type": {datetime: _instant, Sequence[str]: _names, int | None: int}.get(annotation, annotation)}
 
 
 def _dashed(name: str) -> str:
@@ -58,9 +66,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("output_dir", help="the folder to write to")
         if _writes_files(job):
             command.add_argument("--save-result", action="store_true", help=f"also store the returned rows as {name}")
-        for option, default in _options_of(job).items():
-            convert = {datetime: _instant, tuple: _names}.get(type(default), type(default))
-            command.add_argument(f"--{_dashed(option)}", type=convert, default=default, help="default: %(default)s")
+        for option in _options_of(job):
+            flag, parsing = f"--{_dashed(option.name)}", _parsing_of(option.annotation)
+            command.add_argument(flag, default=option.default, help="default: %(default)s", **parsing)
     return parser
 
 
@@ -75,7 +83,7 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {option: getattr(args, option) for option in _options_of(args.job)}
+    options = {option.name: getattr(args, option.name) for option in _options_of(args.job)}
     if _writes_files(args.job):
         options["output_dir"] = args.output_dir
     result = args.job(spark, args.data_dir, **options)

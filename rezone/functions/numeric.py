@@ -45,8 +45,7 @@ def estimated_share(votes: str, valid: str) -> Column:
     return two_decimals(f"try_divide(100D * ({votes}), {valid})")
 
 
-def weight_list(weights: str) -> Column:
-    """An array of weights as text, with two decimals and no trailing zeros: ``1, 0.5, 0``."""
-    rounded = f"transform({weights}, weight -> {_two_decimals('weight')})"
-    printed = f"transform({rounded}, weight -> if(weight = floor(weight), string(floor(weight)), string(weight)))"
-    return F.expr(f"array_join({printed}, ', ')")
+def weight_text(weight: str) -> Column:
+    """A weight as text, with two decimals and no trailing zeros: ``1``, ``0.5`` or ``0``."""
+    rounded = _two_decimals(weight)
+    return F.expr(f"if({rounded} = floor({rounded}), string(floor({rounded})), string({rounded}))")

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rezone.functions.numeric import estimated_share, percent, snap, weight_list
+from rezone.functions.numeric import estimated_share, percent, snap, weight_text
 from rezone.operators.tallies import TALLY_KEY, filter_observed
 from rezone.operators.weights import join_zone_attributes
 from rezone.rules import TOTALS
@@ -112,15 +112,15 @@ class Contributions:
 
 
 def collect_lineage() -> Column:
-    """An aggregate: the contributing old zones with their weights."""
-    return F.collect_list(F.struct("source_id", "weight"))
+    """An aggregate: the contributing old zones with their printed weights."""
+    return F.collect_list(F.struct("source_id", weight_text("weight").alias("weight")))
 
 
 def print_lineage(zones: DataFrame) -> DataFrame:
     """Replace the ``lineage`` by two aligned lists as text: ascending ``source_ids``, and their ``weights``."""
     lists = {
         "source_ids": F.expr("array_join(CAST(lineage.source_id AS array<string>), ', ')"),
-        "weights": weight_list("lineage.weight"),
+        "weights": F.array_join("lineage.weight", ", "),
     }
     return zones.withColumn("lineage", F.sort_array("lineage")).withColumns(lists).drop("lineage")
 
@@ -143,11 +143,8 @@ def round_estimates(sums: DataFrame) -> DataFrame:
 
 def reallocate(contributions: Contributions, targets: DataFrame) -> DataFrame:
     """The contributions of both ballots restated on today's named zones, in ``ESTIMATE_COLUMNS``."""
-    sums = contributions.weighted_sums(
-        per_zone={"lineage": collect_lineage()},
-        describe_zones=lambda zones: join_zone_attributes(print_lineage(zones), targets, "zone_name"),
-    )
-    return round_estimates(sums).selectExpr(*ESTIMATE_COLUMNS)
+    sums = contributions.weighted_sums(per_zone={"lineage": collect_lineage()}, describe_zones=print_lineage)
+    return join_zone_attributes(round_estimates(sums), targets, "zone_name").selectExpr(*ESTIMATE_COLUMNS)
 
 
 def apportion(contributions: Contributions, keys: Sequence[str]) -> DataFrame:

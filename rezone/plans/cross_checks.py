@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rezone.operators.crosswalk import SOURCE_KEY, overlap_fractions, overlay_pairs
-from rezone.operators.harmonize import zone_lines
-from rezone.operators.tallies import TALLY_KEY, apply_aliases, current_tallies, unpivot_votes
+from rezone.operators.groups import with_group_fractions
+from rezone.operators.harmonize import merge_repeated_lines, zone_lines
+from rezone.operators.restate import Contributions, apportion
+from rezone.operators.tallies import TALLY_KEY, apply_aliases, current_tallies, filter_slice, unpivot_votes
 from rezone.operators.weights import PAIR_KEY, expand_vintage_periods, normalize_weights, sum_pieces
-from rezone.plans.inputs import read_line_tallies, read_usable_points, read_yearly_sheets
-from rezone.runtime import spread
+from rezone.plans.inputs import read_line_tallies, read_official_results, read_usable_points, read_yearly_sheets
+from rezone.rules import OFFICIAL_PERIOD, SECOND_BALLOT
+from rezone.runtime import materialize, spread
 from rezone.sources.tables import read_aliases, read_calendar, read_table
 
 # A number is suggested if the two zones' people are spread alike to at least this degree.
@@ -40,6 +43,43 @@ def compare_crosswalks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _weights_by_method(spark: SparkSession, data_dir: str, vintage: int) -> DataFrame:
+    """The weights of one vintage under each ``method``."""
+    sources = read_table(spark, data_dir, "source_zones").where(F.col("vintage") == vintage)
+    points = read_usable_points(spark, data_dir).withColumn("electorate", F.expr("greatest(adult_citizens, 0)"))
+    pairs = overlay_pairs(points, sources, read_table(spark, data_dir, "target_zones"), ["population", "electorate"])
+    overlaid = overlap_fractions(pairs, of_electorate="electorate").selectExpr(
+        *PAIR_KEY, "stack(2, 'population', fraction, 'electorate', of_electorate) AS (method, fraction)"
+    )
+    given = sum_pieces(read_table(spark, data_dir, "zone_overlaps").where(F.col("vintage") == vintage))
+    fractions = overlaid.unionByName(given.withColumn("method", F.lit("given")))
+    return with_group_fractions(materialize(fractions), ["method", "target_id"], weight="fraction")
+
+
+def compare_weighting_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which weights restate the sheets best, on the one election that was also restated officially.
+
+    The methods are the ``given`` crosswalk and fresh overlays by ``population`` and by ``electorate``.
+    Errors are in points of share, over the ``zones`` in which a party has both figures.
+    """
+    vintage = read_calendar(spark, data_dir).vintages.get(OFFICIAL_PERIOD, OFFICIAL_PERIOD)
+    tallies = merge_repeated_lines(filter_slice(read_line_tallies(spark, data_dir), [OFFICIAL_PERIOD], SECOND_BALLOT))
+    contributions = Contributions.of(tallies, _weights_by_method(spark, data_dir, vintage), per=["method"])
+    return (
+        apportion(contributions, ["method", "target_id"])
+        .join(read_official_results(spark, data_dir), ["target_id", "party"])
+        .selectExpr("method", "party", "share - official_share AS error")
+        .where("error IS NOT NULL")
+        .groupBy("method", "party")
+        .agg(
+            F.count("*").alias("zones"),
+            F.avg("error").alias("mean_error"),
+            F.avg(F.abs("error")).alias("mean_absolute_error"),
+            F.max(F.abs("error")).alias("max_absolute_error"),
+        )
+    )
+
+
 def compare_sheets_with_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the separately keyed report feed strays from the result sheets, per zone and ballot.
 

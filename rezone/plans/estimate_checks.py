@@ -14,7 +14,7 @@ from rezone.operators.groups import with_group_sums
 from rezone.operators.restate import MAX_SHARE_SUM, ZONE_KEY, excessive_share_sums, round_estimates
 from rezone.operators.tallies import sum_repeated_parties, unpivot_votes, votes_sum_sql
 from rezone.operators.weights import expand_vintage_periods, join_zone_attributes, sum_pieces
-from rezone.plans.inputs import Restatement, read_official_facts
+from rezone.plans.inputs import Restatement, read_official_results
 from rezone.rules import OFFICIAL_PERIOD, SECOND_BALLOT
 from rezone.runtime import materialize
 from rezone.sources.tables import read_calendar, read_table
@@ -48,24 +48,18 @@ def compare_estimates_with_official(spark: SparkSession, data_dir: str) -> DataF
         .where(f"period = {OFFICIAL_PERIOD}")
         .selectExpr("target_id", "party", "votes AS estimated_votes", "share AS estimated_share")
     )
-    official = (
-        read_official_facts(spark, data_dir)
-        .where(F.col("ballot") == SECOND_BALLOT)
-        .groupBy("target_id", "party")
-        .agg(F.expr("max((votes, share)) AS official"))
-    )
     return (
-        estimated.join(official, ["target_id", "party"], "full")
+        estimated.join(read_official_results(spark, data_dir), ["target_id", "party"], "full")
         .selectExpr(
             "target_id",
             "party",
-            """CASE WHEN official IS NULL THEN 'estimate_only'
+            """CASE WHEN official_votes IS NULL THEN 'estimate_only'
                     WHEN estimated_votes IS NULL THEN 'official_only'
                     ELSE 'both' END AS presence""",
             "estimated_votes",
-            "official.votes AS official_votes",
+            "official_votes",
             "estimated_share",
-            "official.share AS official_share",
+            "official_share",
         )
         .withColumn("share_error", two_decimals("estimated_share - official_share"))
     )

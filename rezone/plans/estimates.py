@@ -9,8 +9,8 @@ from rezone.functions.numeric import percent
 from rezone.operators.crosswalk import SOURCE_KEY, locate_in_vintages
 from rezone.operators.groups import with_group_fractions, with_group_sums
 from rezone.operators.models.raking import PARTY_KEY, rake
-from rezone.operators.restate import ZONE_KEY, Contributions, apportion, has_crowded_zone
-from rezone.operators.tallies import unpivot_votes
+from rezone.operators.restate import ZONE_KEY, Contributions, apportion, has_crowded_zone, join_crosswalk
+from rezone.operators.tallies import TALLY_KEY, unpivot_votes, votes_sum_sql
 from rezone.operators.weights import expand_vintage_periods, normalize_weights, splitting_weights, sum_pieces
 from rezone.plans.inputs import Restatement, read_tallies, read_usable_points
 from rezone.rules import SECOND_BALLOT
@@ -27,6 +27,19 @@ def reallocate_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return Restatement.load(spark, data_dir).estimates()
 
 
+def zone_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the old zones behind every restated zone, one row each, with their weight and the votes they bring.
+
+    Unlike the lists in ``source_ids`` and ``weights``, these rows are exact, can be joined, and stay
+    small however many old zones a current one has. ``vote_fraction`` sums to 1 per zone and ballot.
+    """
+    inputs = Restatement.load(spark, data_dir)
+    counted = inputs.tallies.selectExpr(*TALLY_KEY, f"{votes_sum_sql()} AS counted")
+    brought = join_crosswalk(counted, inputs.weights)
+    brought = brought.selectExpr(*ZONE_KEY, "source_id", "weight", "weight * counted AS votes")
+    return with_group_fractions(materialize(brought), ZONE_KEY, vote_fraction="votes")
+
+
 def reallocate_conserving_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate every election by splitting each old zone among today's, which conserves overall totals."""
     calendar, overlaps = read_calendar(spark, data_dir), read_table(spark, data_dir, "zone_overlaps")
@@ -55,16 +68,19 @@ def restate_on_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return apportion(contributions, ["period", "municipality_id"])
 
 
-def restate_on_old_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State every election's second ballots on the oldest boundaries, going through today's zones."""
+def restate_on_old_boundaries(spark: SparkSession, data_dir: str, vintage: int | None = None) -> DataFrame:
+    """State every election's second ballots on old boundaries, going through today's zones.
+
+    Without a ``vintage`` these are the oldest in the calendar. Votes from land that they do not cover are lost.
+    """
     calendar = read_calendar(spark, data_dir)
     overlaps = read_table(spark, data_dir, "zone_overlaps")
     tallies = read_tallies(spark, data_dir, calendar, SECOND_BALLOT)
     way_there = splitting_weights(overlaps, calendar)
     contributions = Contributions.of(tallies, way_there, per=["period"], may_be_crowded=has_crowded_zone(overlaps))
 
-    oldest = overlaps.where(F.col("vintage") == min(calendar.vintages.values(), default=None))
-    way_back = normalize_weights(sum_pieces(oldest).where("fraction > 0"), by="target_id")
+    base = overlaps.where(F.col("vintage") == (vintage or min(calendar.vintages.values(), default=None)))
+    way_back = normalize_weights(sum_pieces(base).where("fraction > 0"), by="target_id")
     return (
         contributions.weighted_votes()
         .join(way_back, "target_id")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rezone.functions.calendar import Calendar
 from rezone.operators import restate
@@ -14,6 +15,7 @@ from rezone.operators.spatial import overlay
 from rezone.operators.spatial.points import filter_usable
 from rezone.operators.tallies import current_tallies, filter_observed, filter_slice
 from rezone.operators.weights import averaging_weights
+from rezone.rules import SECOND_BALLOT
 from rezone.sources.sheets import scan_yearly_sheets
 from rezone.sources.tables import read_aliases, read_calendar, read_table
 
@@ -33,6 +35,17 @@ def read_official_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return harmonize_official(read_table(spark, data_dir, "official_sheets"), read_aliases(spark, data_dir))
 
 
+def read_official_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``official_votes`` and ``official_share`` of the second ballot. Of a zone's repeated rows the highest counts."""
+    return (
+        read_official_facts(spark, data_dir)
+        .where(F.col("ballot") == SECOND_BALLOT)
+        .groupBy("target_id", "party")
+        .agg(F.max(F.struct("votes", "share")).alias("highest"))
+        .selectExpr("target_id", "party", "highest.votes AS official_votes", "highest.share AS official_share")
+    )
+
+
 def read_usable_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inhabited census points with a plausible position."""
     return filter_usable(read_table(spark, data_dir, "population_points"))

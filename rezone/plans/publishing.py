@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,15 @@ from rezone.operators.weights import join_zone_attributes
 from rezone.plans.crosswalks import open_crosswalk_files, write_crosswalks
 from rezone.plans.estimate_checks import report_share_sums
 from rezone.plans.inputs import Restatement, read_line_tallies, read_official_facts
+from rezone.presets import GERMAN_COLUMNS
 from rezone.rules import MAIN_PARTIES, OFFICIAL_PERIOD, SECOND_BALLOT
 from rezone.runtime import materialize, output_folder
 from rezone.sources.sinks import replace_period, sink_by_period, sink_csv, sink_json_lines, sink_typed_table
 from rezone.sources.tables import read_table, read_vintages
 
+Language = Literal["english", "german"]
+CSV_HEADERS: dict[Language, dict[str, str]] = {"english": {}, "german": GERMAN_COLUMNS}
+
 
 def sort_results(series: DataFrame) -> DataFrame:
     """Order by period, zone and descending votes. The other columns settle ties, so reruns agree."""
@@ -31,7 +36,8 @@ def _with_official(spark: SparkSession, data_dir: str, second_ballots: DataFrame
     return override_periods(second_ballots, official, [OFFICIAL_PERIOD]).drop("ballot")
 
 
-def _publish(spark: SparkSession, data_dir: str, overlaps: DataFrame, folder: str) -> DataFrame:
+def _publish(spark: SparkSession, data_dir: str, overlaps: DataFrame, folder: str, csv_header: Language) -> DataFrame:
+    column_names = CSV_HEADERS[csv_header]
     inputs = Restatement.load(spark, data_dir, overlaps=overlaps)
     from_sheets = merge_repeated_lines(read_line_tallies(spark, data_dir).where(inputs.calendar.lists()))
     estimates = materialize(replace(inputs, tallies=from_sheets).estimates())
@@ -39,21 +45,28 @@ def _publish(spark: SparkSession, data_dir: str, overlaps: DataFrame, folder: st
 
     second_ballots = estimates.where(F.col("ballot") == SECOND_BALLOT)
     series = sink_typed_table(_with_official(spark, data_dir, second_ballots), folder, "series")
-    sink_csv(sort_results(series), folder, "series_csv")
+    sink_csv(sort_results(series).withColumnsRenamed(column_names), folder, "series_csv")
     return series
 
 
-def publish_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_header: Language = "english"
+) -> DataFrame:
     """Publish all elections on today's zones, from the raw sheets and a given crosswalk.
 
     Official figures replace the estimates of the period they exist for. Only second ballots are
     published, as Parquet in ``series`` and as sorted CSV in ``series_csv``.
     """
-    return _publish(spark, data_dir, read_table(spark, data_dir, "zone_overlaps"), output_folder(spark, output_dir))
+    overlaps = read_table(spark, data_dir, "zone_overlaps")
+    return _publish(spark, data_dir, overlaps, output_folder(spark, output_dir), csv_header)
 
 
 def rebuild_series_from_boundaries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, vintages_per_pass: int = 16
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    vintages_per_pass: int = 16,
+    csv_header: Language = "english",
 ) -> DataFrame:
     """Publish the series from scratch: overlay the boundaries on the census, then restate the sheets.
 
@@ -65,7 +78,7 @@ def rebuild_series_from_boundaries(
     pending = files.unfinished(read_vintages(spark, data_dir))
     for start in range(0, len(pending), vintages_per_pass):
         write_crosswalks(spark, data_dir, files, pending[start : start + vintages_per_pass])
-    return _publish(spark, data_dir, files.scan_crosswalk(), folder)
+    return _publish(spark, data_dir, files.scan_crosswalk(), folder, csv_header)
 
 
 def override_official_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

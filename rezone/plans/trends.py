@@ -29,12 +29,16 @@ QUINTILES = (20, 40, 60, 80)
 QUANTILE_ACCURACY = 1_000
 
 
-def _parties_over_time(results: DataFrame, calendar: Calendar, value: str) -> DataFrame:
-    """Per period and zone, maps from party to ``value``: ``parties`` and ``previous_parties``."""
-    zones = results.groupBy("period", "target_id").agg(
-        F.expr(f"map_from_entries(sort_array(collect_list((party, {value})))) AS parties")
+def _now_and_before(results: DataFrame, calendar: Calendar, value: str) -> DataFrame:
+    """Per zone, period and party, its ``value`` ``now`` and in the election ``before``; null where it had no row."""
+    roles = f"stack(2, period, {value}, NULL, next_period, NULL, {value}) AS (period, now, before)"
+    return (
+        results.withColumn("next_period", calendar.successor())
+        .selectExpr("target_id", "party", roles)
+        .where("period IS NOT NULL")
+        .groupBy("target_id", "period", "party")
+        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
     )
-    return with_previous(zones, calendar, "parties")
 
 
 def zone_winners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +67,14 @@ def zone_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 def party_swing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each party's gain or loss from one election to the next, on constant boundaries."""
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
-    both = "(party, now, before) -> (coalesce(now, 0) AS share, coalesce(before, 0) AS previous_share)"
+    of_zone = "OVER (PARTITION BY target_id, period)"
     return (
-        _parties_over_time(inputs.results().where("share IS NOT NULL"), inputs.calendar, "share")
-        .selectExpr("*", f"explode(map_zip_with(parties, previous_parties, {both})) AS (party, shares)")
-        .selectExpr("period", "target_id", "party", "previous_period", "shares.*")
+        _now_and_before(inputs.results().where("share IS NOT NULL"), inputs.calendar, "share")
+        .selectExpr("*", f"count(now) {of_zone} > 0 AND count(before) {of_zone} > 0 AS voted_in_both")
+        .where("voted_in_both")
+        .withColumn("previous_period", inputs.calendar.predecessor())
+        .selectExpr("period", "target_id", "party", "previous_period", "now AS share", "before AS previous_share")
+        .fillna(0, ["share", "previous_share"])
         .withColumn("swing", two_decimals("share - previous_share"))
     )
 
@@ -75,15 +82,17 @@ def party_swing(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how fragmented (Laakso-Taagepera) and how changeable (Pedersen) each zone's vote is."""
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
-    proportions = inputs.votes().selectExpr("*", "votes / sum(votes) OVER (PARTITION BY period, target_id) AS part")
-    changes = "map_zip_with(parties, previous_parties, (party, now, before) -> nvl(now, 0) - nvl(before, 0))"
-    return _parties_over_time(proportions, inputs.calendar, "part").selectExpr(
-        "period",
-        "target_id",
-        "bigint(size(parties)) AS parties",
-        "1 / aggregate(map_values(parties), 0D, (total, part) -> total + part * part) AS effective_parties",
-        f"aggregate(map_values({changes}), 0D, (total, change) -> total + abs(change), total -> least(50 * total, 100))"
-        " AS volatility",
+    proportions = inputs.votes().selectExpr("*", "votes / sum(votes) OVER (PARTITION BY target_id, period) AS part")
+    change = "abs(coalesce(now, 0) - coalesce(before, 0))"
+    return (
+        _now_and_before(proportions, inputs.calendar, "part")
+        .groupBy("period", "target_id")
+        .agg(
+            F.count("now").alias("parties"),
+            F.expr("1 / sum(now * now) AS effective_parties"),
+            F.expr(f"if(count(before) > 0, least(50 * sum({change}), 100), NULL) AS volatility"),
+        )
+        .where("parties > 0")
     )
 
 

@@ -1,4 +1,4 @@
-"""Calendar and party aliases of the German federal elections, for archives that bring none of their own."""
+"""Calendar, party aliases and column names of the German federal elections."""
 
 # Each edition of the constituency boundaries with the elections that were held on it.
 FEDERAL_ELECTIONS = {
@@ -39,3 +39,19 @@ FEDERAL_ALIASES = (
     ("freie_demokratische_partei", "fdp"),
     ("sozialdemokratische_partei_deutschlands", "spd"),
 )
+
+# The German names of the published columns.
+GERMAN_COLUMNS = {
+    "period": "jahr",
+    "target_id": "wahlkreis_nr",
+    "zone_name": "wahlkreis_name",
+    "party": "partei",
+    "votes": "stimmen",
+    "share": "anteil",
+    "eligible": "wahlberechtigte",
+    "voters": "waehlende",
+    "valid": "gueltige",
+    "invalid": "ungueltige",
+    "source_ids": "keys_hist",
+    "weights": "fractions",
+}

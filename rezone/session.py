@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lists are gathered per zone: there are very many groups, and each is small.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000",
+    # The report stream remembers every report it has seen, which must not have to fit into memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Many jobs start with the same stages, which are then compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -45,9 +45,12 @@ class VersionedTable:
         return dict(self._journal.latest.get("partitions", []))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` fall in. They need only the columns that the table is divided by."""
+        """The stored partitions that ``rows`` fall in. They need only the columns that the table is divided by."""
+        stored = self._locations()
+        if not stored:
+            return []
         values = rows.selectExpr(self._partition_by).distinct()
-        return [value for (value,) in collect_bounded(values, MAX_PARTITIONS, "partitions")]
+        return [value for (value,) in collect_bounded(values, MAX_PARTITIONS, "partitions") if value in stored]
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current version, or some partitions of it. Later commits do not change what is returned."""

@@ -1,12 +1,13 @@
 """One hand-computed example, from plain files through the command line to the published CSV."""
 
 import json
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from rezone.cli import main
+from rezone.cli import build_parser, main
 from rezone.plans.importing import Archive, import_archive
 from rezone.sources.archive import scan_crosswalk
 from tests.support import box, rows
@@ -28,6 +29,11 @@ Wkr-Nr.;Land;Wahlkreisname;Wahlberechtigte (gesamt);Wählende;Wählende per Brie
 901;X;Summe;700;510;90;498;10;500;200;300
 """
 OVERLAPS = [(1, 10, 1949, 0.25), (1, 20, 1949, 0.75), (2, 20, 1949, 0.99), (2, 30, 1949, 0.01), (3, 10, 1949, 1.0)]
+HEADER = "period,target_id,zone_name,party,votes,share,eligible,voters,valid,invalid,source_ids,weights"
+GERMAN_HEADER = (
+    "jahr,wahlkreis_nr,wahlkreis_name,partei,stimmen,anteil,wahlberechtigte,waehlende,gueltige,ungueltige,"
+    "keys_hist,fractions"
+)
 SERIES = [
     '1953,10,Alpha,spd,387,81.13,600,480,478,2,"1, 3","0.2, 0.8"',
     '1953,10,Alpha,union,90,18.83,600,480,478,2,"1, 3","0.2, 0.8"',
@@ -48,9 +54,8 @@ def layer(*strips):
     return json.dumps({"type": "FeatureCollection", "features": features}).encode()
 
 
-def published_lines(folder):
+def published_lines(folder, header=HEADER):
     files = [path.read_text().splitlines() for path in sorted(Path(folder, "series_csv").glob("part-*"))]
-    header = "period,target_id,zone_name,party,votes,share,eligible,voters,valid,invalid,source_ids,weights"
     assert {lines[0] for lines in files} == {header}
     return [line for lines in files for line in lines[1:]]
 
@@ -91,6 +96,25 @@ def test_rebuilding_from_boundaries_gives_the_same_series(spark, data_dir, tmp_p
     assert rows(scan_crosswalk(spark, f"{tmp_path}/crosswalks")) == OVERLAPS
 
 
+def test_the_csv_can_have_a_german_header(spark, data_dir, tmp_path):
+    main(["publish-series", data_dir, str(tmp_path), "--csv-header", "german"])
+    assert published_lines(tmp_path, GERMAN_HEADER) == SERIES
+
+
+@pytest.mark.parametrize(
+    "command, option, text, value",
+    [
+        ("flag-slivers", "min_area", "2.5", 2.5),
+        ("restate-on-old-boundaries", "vintage", "1990", 1990),
+        ("pivot-party-votes", "parties", "union,spd", ("union", "spd")),
+        ("refresh-corrected-estimates", "since", "2025-02-01", datetime(2025, 2, 1, tzinfo=UTC)),
+    ],
+)
+def test_options_are_read_as_their_declared_type(command, option, text, value):
+    parsed = build_parser().parse_args([command, "in", "out", f"--{option.replace('_', '-')}", text])
+    assert getattr(parsed, option) == value
+
+
 def test_a_job_without_files_of_its_own_stores_its_rows(spark, data_dir, tmp_path):
     main(["prepare-crosswalk", data_dir, str(tmp_path)])
     late_state = spark.read.parquet(f"{tmp_path}/prepare_crosswalk").where("target_id = 30")

@@ -67,8 +67,8 @@ def test_noise_does_not_cost_a_vote(evaluate):
 
 
 def test_weights_print_without_trailing_zeros(evaluate):
-    cases = {n / 100: f"{n / 100:g}, 0" for n in range(101)} | {0.125: "0.12, 0", 0.999: "1, 0"}
-    evaluate(numeric.weight_list("array(v, 0.001D)"), cases, "double")
+    cases = {n / 100: f"{n / 100:g}" for n in range(101)} | {0.001: "0", 0.125: "0.12", 0.999: "1"}
+    evaluate(numeric.weight_text("v"), cases, "double")
 
 
 def test_calendar_lookups(evaluate):

@@ -1,6 +1,7 @@
 """Laws of restating, which must hold whether zones are gathered or summed on the map side."""
 
 from collections import Counter
+from datetime import UTC, datetime
 from itertools import product
 from random import Random
 
@@ -9,7 +10,7 @@ import pytest
 from rezone.catalog import JOBS
 from rezone.operators import restate
 from rezone.operators.restate import Contributions, apportion, has_crowded_zone, reallocate
-from tests.support import assert_same_table, defined_result, rows
+from tests.support import assert_same_table, defined_result, rows, write_tables
 
 TALLIES = (
     "period int, source_id bigint, ballot string, eligible bigint, voters bigint, valid bigint, invalid bigint, "
@@ -73,3 +74,16 @@ def test_a_zone_is_crowded_only_above_the_limit(spark):
 def test_treating_every_zone_as_crowded_changes_no_result(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(restate, "MAX_GATHERED_OVERLAPS", 0)
     assert_same_table(JOBS[name](spark, awkward_dir).toArrow(), defined_result(awkward_dir, name))
+
+
+def test_votes_can_be_stated_on_the_boundaries_of_any_vintage(spark, tmp_path):
+    moment = datetime(2025, 2, 1, tzinfo=UTC)
+    report = (1, 1949, 1, None, "zweitstimmen", 9, 9, 9, 0, [{"party": "a", "votes": 8}], moment, moment)
+    data_dir = write_tables(
+        tmp_path,
+        election_calendar=[(1949, 1949), (1990, 1990)],
+        zone_overlaps=[(1, 10, 1949, 1.0), (5, 10, 1990, 0.75), (6, 10, 1990, 0.25)],
+        zone_reports=[report],
+    )
+    restated = JOBS["restate_on_old_boundaries"](spark, data_dir, vintage=1990)
+    assert rows(restated, "base_source_id", "votes") == [(5, 6), (6, 2)]
