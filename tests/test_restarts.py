@@ -126,6 +126,18 @@ def test_a_refresh_stores_the_new_estimates_and_a_second_one_changes_nothing(spa
     assert_same_table(stored.read().toArrow(), defined_result(awkward_dir, "reallocate_results"))
 
 
+def test_a_refresh_lists_a_period_that_was_not_stored_before(spark, tmp_path):
+    late = updates.FIRST_ESTIMATES_AT
+    data_dir = write_tables(
+        tmp_path,
+        election_calendar=[(2021, 2021)],
+        zone_overlaps=[(1, 10, 2021, 1.0)],
+        zone_reports=[(1, 2021, 1, None, "zweitstimmen", 9, 9, 8, 1, [{"party": "a", "votes": 8}], late, late)],
+    )
+    changes = updates.refresh_corrected_estimates(spark, data_dir)
+    assert rows(changes) == [(2021, 10, "zweitstimmen", "a", "insert", None, 8, None, 100.0)]
+
+
 class TestVersionedTable:
     @pytest.fixture
     def open_table(self, spark, tmp_path):
