@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 
 from rezone.catalog import JOBS, Job
 from rezone.plans.importing import Archive, import_archive
-from rezone.session import get_session
+from rezone.session import get_session, size_shuffles
+from rezone.sources.folders import Folder
 from rezone.sources.sinks import sink_typed_table
 
 log = logging.getLogger(__name__)
@@ -83,6 +84,7 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    size_shuffles(spark, Folder(spark, args.data_dir).size())
     options = {option.name: getattr(args, option.name) for option in _options_of(args.job)}
     if _writes_files(args.job):
         options["output_dir"] = args.output_dir

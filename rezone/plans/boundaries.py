@@ -181,7 +181,7 @@ def target_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which of today's zones are neighbours, and how long their common border is."""
     targets = read_table(spark, data_dir, "target_zones")
     return (
-        outlines.shared_borders(targets)
+        outlines.shared_borders(spread(targets))
         .join(targets.selectExpr("target_id", "state_code"), "target_id")
         .join(targets.selectExpr("target_id AS neighbour_id", "state_code AS other_state"), "neighbour_id")
         .selectExpr("target_id", "neighbour_id", "edges", "border_length", "state_code != other_state AS state_border")
@@ -190,5 +190,5 @@ def target_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simplify_target_boundaries(spark: SparkSession, data_dir: str, tolerance: float = WEB_MAP_TOLERANCE) -> DataFrame:
     """Thin today's outlines for web maps to within ``tolerance`` metres, keeping neighbours joined."""
-    kept = simplify_outlines(read_table(spark, data_dir, "target_zones"), tolerance)
+    kept = simplify_outlines(spread(read_table(spark, data_dir, "target_zones")), tolerance)
     return kept.selectExpr(*RING_KEY, "vertex_no", "x AS lon", "y AS lat")

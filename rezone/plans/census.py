@@ -59,7 +59,7 @@ def snap_stray_points(spark: SparkSession, data_dir: str, reach: int = SNAP_REAC
     """Find the nearest of today's zones for the inhabited points that lie in none."""
     assigned = _points_with_target(spark, data_dir, "point_id", "population", "lon", "lat")
     strays = assigned.where("target_id IS NULL").drop("target_id")
-    return nearest_target(strays, read_table(spark, data_dir, "target_zones"), reach)
+    return nearest_target(strays, spread(read_table(spark, data_dir, "target_zones")), reach)
 
 
 def target_zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,10 @@ from rezone.operators.spatial.areas import shared_areas
 from rezone.operators.spatial.points import sample_points
 from rezone.operators.weights import PAIR_KEY, averaging_weights, sum_pieces
 from rezone.plans.inputs import read_usable_points
-from rezone.runtime import materialize, output_folder, spread
+from rezone.runtime import distinct_years, materialize, output_folder, spread
 from rezone.sources.crosswalk_files import CrosswalkFiles
 from rezone.sources.folders import Folder
-from rezone.sources.tables import read_calendar, read_table, read_vintages, table_path
+from rezone.sources.tables import read_calendar, read_table, read_table_at, table_path
 
 # Shares of an area below this are rounding noise from zones that only touch.
 NEGLIGIBLE_FRACTION = 1e-7
@@ -33,24 +33,36 @@ def _overlay(spark: SparkSession, data_dir: str, points: DataFrame, measures: Se
     return overlay_pairs(points, sources, targets, measures)
 
 
-def open_crosswalk_files(spark: SparkSession, data_dir: str, folder: str) -> CrosswalkFiles:
-    """The crosswalks kept in ``folder`` for the points and boundaries of ``data_dir`` as they are now."""
-    tables = (table_path(data_dir, name) for name in ("population_points", "source_zones", "target_zones"))
-    return CrosswalkFiles(spark, folder, inputs=[[path, *Folder(spark, path).stamp()] for path in tables])
+class CrosswalkBuild:
+    """The crosswalks kept in ``folder`` for the points and boundaries of ``data_dir`` as they are now.
 
+    ``boundaries`` names a table that stands in for ``source_zones``, such as revised or repaired layers.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str, boundaries: str | None = None):
+        boundaries = boundaries or table_path(data_dir, "source_zones")
+        self._sources = read_table_at(spark, boundaries, "source_zones")
+        self._points, self._targets = read_usable_points(spark, data_dir), read_table(spark, data_dir, "target_zones")
+        paths = table_path(data_dir, "population_points"), boundaries, table_path(data_dir, "target_zones")
+        self.files = CrosswalkFiles(spark, folder, inputs=[[path, *Folder(spark, path).stamp()] for path in paths])
+        self.vintages = distinct_years(self._sources, "vintage")
 
-def write_crosswalks(spark: SparkSession, data_dir: str, files: CrosswalkFiles, vintages: Sequence[int]) -> None:
-    """Overlay the given vintages in one pass over the census and store their crosswalks."""
-    sources = read_table(spark, data_dir, "source_zones").where(F.col("vintage").isin(list(vintages)))
-    pairs = overlay_pairs(read_usable_points(spark, data_dir), sources, read_table(spark, data_dir, "target_zones"))
-    files.sink_crosswalk(overlap_fractions(pairs), vintages)
+    def write(self, vintages: Sequence[int]) -> None:
+        """Overlay the given vintages in one pass over the census and store their crosswalks."""
+        sources = self._sources.where(F.col("vintage").isin(list(vintages)))
+        self.files.sink_crosswalk(overlap_fractions(overlay_pairs(self._points, sources, self._targets)), vintages)
 
 
-def build_crosswalks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Overlay all old boundaries and today's zones on the census, and write a crosswalk per vintage."""
-    files = open_crosswalk_files(spark, data_dir, output_folder(spark, output_dir))
-    write_crosswalks(spark, data_dir, files, read_vintages(spark, data_dir))
-    return files.scan_crosswalk()
+def build_crosswalks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, boundaries: str | None = None
+) -> DataFrame:
+    """Overlay all old boundaries and today's zones on the census, and write a crosswalk per vintage.
+
+    ``boundaries`` may name revised or repaired layers to use in place of ``source_zones``.
+    """
+    build = CrosswalkBuild(spark, data_dir, output_folder(spark, output_dir), boundaries)
+    build.write(build.vintages)
+    return build.files.scan_crosswalk()
 
 
 def prepare_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:

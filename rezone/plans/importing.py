@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rezone import presets
+from rezone.functions.projection import METRES
 from rezone.functions.text import AliasRules
 from rezone.runtime import materialize
 from rezone.sources import archive
@@ -47,7 +48,7 @@ def _zone_tables(spark: SparkSession, files: Archive) -> dict[str, DataFrame]:
     tables = {}
     for name, path, id_field, status in (
         ("source_zones", files.boundaries, files.source_id_field, "if(vintage IS NULL, 'no_vintage', status)"),
-        ("target_zones", files.targets, files.target_id_field, "status"),
+        ("target_zones", files.targets, files.target_id_field, f"if(srid = {METRES}, 'not_degrees', status)"),
     ):
         if path:
             features = materialize(archive.scan_layer_files(spark, path, id_field).withColumn("status", F.expr(status)))

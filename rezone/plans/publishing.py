@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from rezone.operators.harmonize import merge_repeated_lines
 from rezone.operators.restate import ZONE_KEY, excessive_share_sums, override_periods
 from rezone.operators.weights import join_zone_attributes
-from rezone.plans.crosswalks import open_crosswalk_files, write_crosswalks
+from rezone.plans.crosswalks import CrosswalkBuild
 from rezone.plans.estimate_checks import report_share_sums
 from rezone.plans.inputs import Restatement, read_line_tallies, read_official_facts
 from rezone.presets import GERMAN_COLUMNS
 from rezone.rules import MAIN_PARTIES, OFFICIAL_PERIOD, SECOND_BALLOT
 from rezone.runtime import materialize, output_folder
 from rezone.sources.sinks import replace_period, sink_by_period, sink_csv, sink_json_lines, sink_typed_table
-from rezone.sources.tables import read_table, read_vintages
+from rezone.sources.tables import read_table
 
 Language = Literal["english", "german"]
 CSV_HEADERS: dict[Language, dict[str, str]] = {"english": {}, "german": GERMAN_COLUMNS}
@@ -65,6 +65,7 @@ def rebuild_series_from_boundaries(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    boundaries: str | None = None,
     vintages_per_pass: int = 16,
     csv_header: Language = "english",
 ) -> DataFrame:
@@ -72,13 +73,14 @@ def rebuild_series_from_boundaries(
 
     A run that was stopped reuses the crosswalks it had finished, unless their inputs have changed.
     Each pass reads the census once; fewer ``vintages_per_pass`` lose less work to a stop.
+    ``boundaries`` may name revised or repaired layers to use in place of ``source_zones``.
     """
     folder = output_folder(spark, output_dir)
-    files = open_crosswalk_files(spark, data_dir, folder)
-    pending = files.unfinished(read_vintages(spark, data_dir))
+    build = CrosswalkBuild(spark, data_dir, folder, boundaries)
+    pending = build.files.unfinished(build.vintages)
     for start in range(0, len(pending), vintages_per_pass):
-        write_crosswalks(spark, data_dir, files, pending[start : start + vintages_per_pass])
-    return _publish(spark, data_dir, files.scan_crosswalk(), folder, csv_header)
+        build.write(pending[start : start + vintages_per_pass])
+    return _publish(spark, data_dir, build.files.scan_crosswalk(), folder, csv_header)
 
 
 def override_official_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

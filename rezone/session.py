@@ -34,9 +34,14 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.buffer.pageSize": "2m",
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
 }
 
+# Shuffled rows take several times the space of Parquet, so this makes partitions of 100 to 200 MB.
+INPUT_BYTES_PER_PARTITION = 32 * 2**20
+MAX_SHUFFLE_PARTITIONS = 200_000
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one. Without a ``master``, ``spark-submit`` decides where it runs."""
@@ -46,3 +51,13 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
         if master.partition("[")[0] == "local":
             options |= LOCAL_SETTINGS
     return SparkSession.builder.appName("rezone").config(map={**options, **(settings or {})}).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for the input, unless the session names their number itself.
+
+    Adaptive execution merges partitions that turn out small, but never adds any.
+    """
+    needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    if not spark.conf.get(INITIAL_PARTITIONS, None) and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(INITIAL_PARTITIONS, needed)

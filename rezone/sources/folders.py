@@ -26,6 +26,10 @@ class Folder:
         """Whether a single file stands in the folder's place."""
         return self._files.exists(self._root) and self._files.getFileStatus(self._root).isFile()
 
+    def size(self) -> int:
+        """The bytes in all files below it."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def stamp(self) -> list[int]:
         """Its time of change, number of files and size, which tell when it has been rewritten."""
         summary = self._files.getContentSummary(self._root)

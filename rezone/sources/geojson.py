@@ -46,7 +46,9 @@ def _feature_sql(id_field: str) -> str:
         WHEN 'MultiPolygon' THEN f.geometry.coordinates
     END"""
     number = rf"regexp_substr(get_json_object(f.properties, '$.{id_field}'), r'\A[0-9]{{1,9}}\z')"
-    typed = f"(bigint({number}) AS zone_no, f.properties, from_json({polygons}, '{GEOMETRY}') AS geometry)"
+    without_heights = "rings -> transform(rings, ring -> transform(ring, spot -> slice(spot, 1, 2)))"
+    geometry = f"transform(from_json({polygons}, '{GEOMETRY}'), {without_heights})"
+    typed = f"(bigint({number}) AS zone_no, f.properties, {geometry} AS geometry)"
     return f"transform(transform(features, feature -> {shape}), f -> {typed})"
 
 

@@ -51,9 +51,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files as one of the tables in ``SCHEMAS``. Further columns are ignored."""
+    return spark.read.schema(SCHEMAS[name]).options(**READ_OPTIONS).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).options(**READ_OPTIONS).parquet(table_path(data_dir, name))
+    """Read one of the tables in ``SCHEMAS`` from a data folder."""
+    return read_table_at(spark, table_path(data_dir, name), name)
 
 
 def read_calendar(spark: SparkSession, data_dir: str) -> Calendar:

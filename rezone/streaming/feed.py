@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rezone.runtime import cores_of, parts_of
 from rezone.sources.folders import Folder
-from rezone.sources.tables import READ_OPTIONS, SCHEMAS, read_table, table_path
+from rezone.sources.tables import READ_OPTIONS, SCHEMAS, read_table, read_table_at, table_path
 from rezone.sources.versioned import VersionedTable
 
 DEFAULT_BATCHES = 3
@@ -21,7 +21,7 @@ _REPLAY_RECORD = "replayed.json"
 
 def _watch(spark: SparkSession, path: str, name: str, batches: int) -> DataFrame:
     """The Parquet files of a folder as a stream, in which those present now make at least ``batches`` batches."""
-    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    files = read_table_at(spark, path, name).inputFiles()
     reader = spark.readStream.schema(SCHEMAS[name]).options(**READ_OPTIONS)
     return reader.option("maxFilesPerTrigger", max(len(files) // batches, 1)).parquet(path)
 

@@ -135,3 +135,15 @@ def test_the_import_rejects_repeated_current_zones(spark, tmp_path):
     (tmp_path / "today.geojson").write_bytes(layer((0, 1, {"wkr_id": 1}), (1, 2, {"wkr_id": 1})))
     with pytest.raises(ValueError, match="distinct numbers"):
         import_archive(spark, Archive(targets=f"{tmp_path}/today.geojson"), f"{tmp_path}/tables")
+
+
+def test_the_import_drops_heights_and_sets_current_zones_in_metres_aside(spark, tmp_path):
+    document = json.loads(layer((0, 64, {"id": 1, "wkr_id": 1}))) | {"crs": {"properties": {"name": "EPSG:25832"}}}
+    for spot in document["features"][0]["geometry"]["coordinates"][0]:
+        spot.append(310.0)
+    path = tmp_path / "wkr1965.geojson"
+    path.write_text(json.dumps(document))
+    import_archive(spark, Archive(boundaries=str(path), targets=str(path)), f"{tmp_path}/tables")
+
+    assert spark.read.parquet(f"{tmp_path}/tables/source_zones.parquet").first().geometry == [[box(0, 50, 1, 51)]]
+    assert spark.read.parquet(f"{tmp_path}/tables/rejected_target_zones.parquet").first().status == "not_degrees"

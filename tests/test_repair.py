@@ -8,13 +8,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rezone.operators.crosswalk import locate_in_vintages
 from rezone.operators.spatial.areas import shared_areas
 from rezone.operators.spatial.faces import NOBODY, trace_faces
 from rezone.operators.spatial.outlines import self_crossings
 from rezone.operators.spatial.repair import repair_layers
 from rezone.plans.boundaries import repair_boundary_layers
+from rezone.plans.crosswalks import build_crosswalks
+from rezone.plans.inputs import read_usable_points
 from rezone.sources.tables import SCHEMAS
-from tests.support import area, box, contains, rows, star, write_tables
+from tests.support import area, box, contains, defined_result, rows, star, write_tables
 
 KM = 1_000
 
@@ -105,3 +108,14 @@ def test_faces_fill_their_tile_even_where_everything_snaps_together(triangles):
     assert areas.sum() == 144 and (areas[face] > 0).all()
     assert len(set(zip(face, owner))) == len(set(face))
     assert set(owner) <= {NOBODY, *range(len(triangles))}
+
+
+def test_repaired_layers_cover_nobody_twice_and_bring_more_people_into_the_crosswalks(spark, medium_dir, tmp_path):
+    repaired = repair_boundary_layers(spark, medium_dir, str(tmp_path))
+    points = read_usable_points(spark, medium_dir)
+    assert defined_result(medium_dir, "layer_gaps_and_overlaps").to_pandas().overlap_population.any()
+    assert locate_in_vintages(points, repaired, ["point_id"]).where("candidates > 1").isEmpty()
+
+    crosswalks = build_crosswalks(spark, medium_dir, boundaries=f"{tmp_path}/repaired_zones")
+    before = defined_result(medium_dir, "build_crosswalks").to_pandas().population.sum()
+    assert crosswalks.groupBy().sum("population").first()[0] > before

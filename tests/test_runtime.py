@@ -1,10 +1,11 @@
-"""Shared folders and bounded collects."""
+"""Shared folders, bounded collects and the size of shuffles."""
 
 from unittest.mock import Mock
 
 import pytest
 
 from rezone import runtime
+from rezone.session import INITIAL_PARTITIONS, size_shuffles
 
 
 def session_on(master, setting):
@@ -36,3 +37,14 @@ def test_a_bounded_collect_fails_rather_than_cut_rows_off(spark):
     assert len(runtime.collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="at most 2 rows"):
         runtime.collect_bounded(spark.range(3), 2, "rows")
+
+
+@pytest.mark.parametrize(
+    "chosen, input_bytes, partitions", [(None, 2**20, None), (None, 2**40, "32768"), ("50", 2**40, "50")]
+)
+def test_shuffles_grow_with_the_input_unless_their_size_was_chosen(spark, chosen, input_bytes, partitions):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(INITIAL_PARTITIONS, chosen)
+    size_shuffles(session, input_bytes)
+    assert session.conf.get(INITIAL_PARTITIONS, None) == partitions
