@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from types import NoneType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
@@ -40,7 +41,9 @@ def _parsing_of(annotation: object) -> dict[str, object]:
     """How argparse is to read a value of the annotated type."""
     if get_origin(annotation) is Literal:
         return {"choices": get_args(annotation)}
-    return {"type": {datetime: _instant, Sequence[str]: _names, int | None: int}.get(annotation, annotation)}
+    if NoneType in get_args(annotation):
+        annotation = get_args(annotation)[0]
+    return {"type": {datetime: _instant, Sequence[str]: _names}.get(annotation, annotation)}
 
 
 def _dashed(name: str) -> str:
