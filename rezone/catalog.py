@@ -87,6 +87,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         crosswalks.sampled_crosswalk,
         crosswalks.area_crosswalk,
         crosswalks.successive_vintage_crosswalk,
+        crosswalks.trace_unchanged_zones,
         crosswalks.stable_regions,
     ),
     "Restating": (
@@ -94,12 +95,14 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         estimates.zone_lineage,
         estimates.reallocate_conserving_totals,
         estimates.restate_on_municipalities,
+        estimates.restate_on_grid,
         estimates.restate_on_old_boundaries,
         estimates.rake_estimates,
     ),
     "Checks": (
         estimate_checks.audit_share_totals,
         estimate_checks.compare_estimates_with_official,
+        estimate_checks.round_trip_error,
         estimate_checks.overall_total_drift,
         estimate_checks.crosswalk_coverage_gaps,
         estimate_checks.amplified_sliver_targets,

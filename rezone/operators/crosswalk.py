@@ -79,3 +79,19 @@ def redistricting_moves(points: DataFrame, sources: DataFrame) -> DataFrame:
         .agg(F.sum("population").alias("population"))
     )
     return with_group_sums(materialize(moves), SOURCE_KEY, from_total="population")
+
+
+def follow_to_origin(links: DataFrame, longest_chain: int) -> DataFrame:
+    """Let each zone's link to its forerunner, ``first_vintage`` and ``first_source_id``, point to the earliest one.
+
+    Every pass doubles how far a link reaches, so a chain of n links takes log n joins.
+    """
+    origin, reach = ["first_vintage", "first_source_id"], 1
+    while reach < longest_chain:
+        links = materialize(links)
+        further = links.select(*SOURCE_KEY, F.struct(*origin)).toDF(*origin, "further")
+        links = links.join(further, origin, "left").select(
+            *SOURCE_KEY, *(F.coalesce(f"further.{name}", name).alias(name) for name in origin)
+        )
+        reach *= 2
+    return links

@@ -38,9 +38,9 @@ MAX_SHARE_SUM = 100.1
 MAX_GATHERED_OVERLAPS = 2_000
 
 
-def has_crowded_zone(overlaps: DataFrame, zone_id: str = "target_id") -> bool:
+def has_crowded_zone(overlaps: DataFrame, zone_id: Sequence[str] = ("target_id",)) -> bool:
     """Whether some zone overlaps so many old ones that their tallies should not meet in one task."""
-    return not overlaps.groupBy(zone_id).count().where(F.col("count") > MAX_GATHERED_OVERLAPS).isEmpty()
+    return not overlaps.groupBy(*zone_id).count().where(F.col("count") > MAX_GATHERED_OVERLAPS).isEmpty()
 
 
 def join_crosswalk(counts: DataFrame, weights: DataFrame) -> DataFrame:
@@ -73,14 +73,14 @@ class Contributions:
         cls,
         tallies: DataFrame,
         weights: DataFrame,
-        zone_id: str = "target_id",
+        zone_id: Sequence[str] = ("target_id",),
         per: Sequence[str] = ("period", "ballot"),
         may_be_crowded: bool = True,
     ) -> Contributions:
         """Weigh the tallies that have votes. :func:`has_crowded_zone` tells whether a zone ``may_be_crowded``."""
         rows = join_crosswalk(filter_observed(tallies), weights)
-        rows = rows.select(zone_id, *per, "source_id", "weight", *TOTALS, "party_votes")
-        return cls(rows if may_be_crowded else rows.repartition(zone_id), [zone_id, *per], not may_be_crowded)
+        rows = rows.select(*zone_id, *per, "source_id", "weight", *TOTALS, "party_votes")
+        return cls(rows if may_be_crowded else rows.repartition(*zone_id), [*zone_id, *per], not may_be_crowded)
 
     def weighted_votes(self) -> DataFrame:
         """Unrounded ``votes`` per zone and party."""

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from rezone.functions.geometry import area_sql
 from rezone.functions.projection import reproject
 from rezone.operators.components import connected_components
-from rezone.operators.crosswalk import SOURCE_KEY, overlap_fractions, overlay_pairs, redistricting_moves
+from rezone.operators.crosswalk import (
+    SOURCE_KEY,
+    follow_to_origin,
+    overlap_fractions,
+    overlay_pairs,
+    redistricting_moves,
+)
 from rezone.operators.groups import summarize_for_join, with_group_sums
 from rezone.operators.spatial.areas import shared_areas
 from rezone.operators.spatial.points import sample_points
@@ -19,7 +25,7 @@ from rezone.plans.inputs import read_usable_points
 from rezone.runtime import distinct_years, materialize, output_folder, spread
 from rezone.sources.crosswalk_files import CrosswalkFiles
 from rezone.sources.folders import Folder
-from rezone.sources.tables import read_calendar, read_table, read_table_at, table_path
+from rezone.sources.tables import read_calendar, read_table, read_table_at, read_vintages, table_path
 
 # Shares of an area below this are rounding noise from zones that only touch.
 NEGLIGIBLE_FRACTION = 1e-7
@@ -127,6 +133,21 @@ def successive_vintage_crosswalk(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def trace_unchanged_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each zone that a redistricting left as it was, find since when and under which number it has existed.
+
+    Its counts can be compared back to that ``first_vintage`` without restating, even if it was renumbered.
+    """
+    kept = successive_vintage_crosswalk(spark, data_dir).where("relation = 'same'")
+    steps_back = kept.selectExpr(
+        "next_vintage AS vintage",
+        "next_source_id AS source_id",
+        "vintage AS first_vintage",
+        "source_id AS first_source_id",
+    )
+    return follow_to_origin(steps_back, longest_chain=len(read_vintages(spark, data_dir)) - 1)
+
+
 def stable_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the smallest groups of old and current zones that cover about the same people.
 

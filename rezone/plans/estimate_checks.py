@@ -11,10 +11,23 @@ from pyspark.sql import functions as F
 from rezone.functions.calendar import state_voted
 from rezone.functions.numeric import percent, two_decimals
 from rezone.operators.groups import with_group_sums
-from rezone.operators.restate import MAX_SHARE_SUM, ZONE_KEY, excessive_share_sums, round_estimates
+from rezone.operators.restate import (
+    MAX_SHARE_SUM,
+    ZONE_KEY,
+    Contributions,
+    excessive_share_sums,
+    has_crowded_zone,
+    round_estimates,
+)
 from rezone.operators.tallies import sum_repeated_parties, unpivot_votes, votes_sum_sql
-from rezone.operators.weights import expand_vintage_periods, join_zone_attributes, sum_pieces
-from rezone.plans.inputs import Restatement, read_official_results
+from rezone.operators.weights import (
+    expand_vintage_periods,
+    join_zone_attributes,
+    normalize_weights,
+    splitting_weights,
+    sum_pieces,
+)
+from rezone.plans.inputs import Restatement, read_official_results, read_tallies
 from rezone.rules import OFFICIAL_PERIOD, SECOND_BALLOT
 from rezone.runtime import materialize
 from rezone.sources.tables import read_calendar, read_table
@@ -65,6 +78,38 @@ def compare_estimates_with_official(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def round_trip_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much restating blurs each old zone, also in the elections that have no official figures.
+
+    Second ballots are split among today's zones and then back among the old ones. ``error`` is the
+    percentage of a zone's votes that would have to change party to give its real result again.
+    """
+    calendar, overlaps = read_calendar(spark, data_dir), read_table(spark, data_dir, "zone_overlaps")
+    tallies = read_tallies(spark, data_dir, calendar, SECOND_BALLOT)
+    way_there = splitting_weights(overlaps, calendar)
+    way_back = normalize_weights(sum_pieces(overlaps).where("fraction > 0"), by="target_id")
+    returned = (
+        Contributions.of(tallies, way_there, per=["period"], may_be_crowded=has_crowded_zone(overlaps))
+        .weighted_votes()
+        .join(expand_vintage_periods(way_back, calendar), ["period", "target_id"])
+    )
+
+    def proportion(votes: str) -> str:
+        return f"try_divide({votes}, sum({votes}) OVER (PARTITION BY period, source_id))"
+
+    key = ("period", "source_id", "party")
+    return (
+        returned.selectExpr(*key, "weight * votes AS returned", "0L AS counted")
+        .union(unpivot_votes(tallies).selectExpr(*key, "0D", "votes"))
+        .groupBy(*key)
+        .agg(F.sum("returned").alias("returned"), F.sum("counted").alias("counted"))
+        .selectExpr("*", f"abs({proportion('returned')} - {proportion('counted')}) AS gap")
+        .groupBy("period", "source_id")
+        .agg(F.sum("counted").alias("votes"), F.expr("50 * sum(gap) AS error"))
+        .where("error IS NOT NULL")
+    )
+
+
 def overall_total_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each party's restated votes drift from its real total, as averages don't conserve it."""
     inputs = Restatement.load(spark, data_dir)

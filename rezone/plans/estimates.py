@@ -10,6 +10,7 @@ from rezone.operators.crosswalk import SOURCE_KEY, locate_in_vintages
 from rezone.operators.groups import with_group_fractions, with_group_sums
 from rezone.operators.models.raking import PARTY_KEY, rake
 from rezone.operators.restate import ZONE_KEY, Contributions, apportion, has_crowded_zone, join_crosswalk
+from rezone.operators.spatial.points import with_grid_cell
 from rezone.operators.tallies import TALLY_KEY, unpivot_votes, votes_sum_sql
 from rezone.operators.weights import expand_vintage_periods, normalize_weights, splitting_weights, sum_pieces
 from rezone.plans.inputs import Restatement, read_tallies, read_usable_points
@@ -47,25 +48,37 @@ def reallocate_conserving_totals(spark: SparkSession, data_dir: str) -> DataFram
     return apportion(Contributions.of(tallies, weights, may_be_crowded=has_crowded_zone(overlaps)), ZONE_KEY)
 
 
-def restate_on_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each municipality's second ballots by spreading an old zone's votes over its people."""
-    calendar = read_calendar(spark, data_dir)
-    points, sources = read_usable_points(spark, data_dir), read_table(spark, data_dir, "source_zones")
+def _spread_over_people(spark: SparkSession, data_dir: str, points: DataFrame, area_id: list[str]) -> DataFrame:
+    """Share each old zone's second ballots out among its inhabitants, and add them up per area of ``points``.
+
+    People in no known area take their part of the votes with them.
+    """
+    calendar, sources = read_calendar(spark, data_dir), read_table(spark, data_dir, "source_zones")
     people = materialize(
-        locate_in_vintages(points, sources, ["municipality_id"], sums=["population"])
-        .groupBy("vintage", "source_id", "municipality_id")
+        locate_in_vintages(points, sources, area_id, sums=["population"])
+        .groupBy(*SOURCE_KEY, *area_id)
         .agg(F.sum("population").alias("population"))
     )
-    is_known = F.col("municipality_id").isNotNull()
-    portions = with_group_fractions(people, SOURCE_KEY, weight="population").where(is_known)
+    portions = with_group_fractions(people, SOURCE_KEY, weight="population").dropna(subset=area_id)
     contributions = Contributions.of(
         read_tallies(spark, data_dir, calendar, SECOND_BALLOT),
         expand_vintage_periods(portions, calendar),
-        zone_id="municipality_id",
+        zone_id=area_id,
         per=["period"],
-        may_be_crowded=has_crowded_zone(people.where(is_known), "municipality_id"),
+        may_be_crowded=has_crowded_zone(people.dropna(subset=area_id), area_id),
     )
-    return apportion(contributions, ["period", "municipality_id"])
+    return apportion(contributions, ["period", *area_id])
+
+
+def restate_on_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each municipality's second ballots by spreading an old zone's votes over its people."""
+    return _spread_over_people(spark, data_dir, read_usable_points(spark, data_dir), ["municipality_id"])
+
+
+def restate_on_grid(spark: SparkSession, data_dir: str, cell_size: int = 5_000) -> DataFrame:
+    """Estimate the second ballots in square cells of ``cell_size`` metres, which no redistricting will change."""
+    points = with_grid_cell(read_usable_points(spark, data_dir), cell_size)
+    return _spread_over_people(spark, data_dir, points, ["cell_x", "cell_y"])
 
 
 def restate_on_old_boundaries(spark: SparkSession, data_dir: str, vintage: int | None = None) -> DataFrame:

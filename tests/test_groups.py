@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from rezone.operators.components import connected_components
+from rezone.operators.crosswalk import follow_to_origin
 from rezone.operators.groups import with_rank
 from rezone.operators.models.raking import rake
 from rezone.operators.spatial.settlements import find_settlements
@@ -57,6 +58,13 @@ def test_settlements_do_not_depend_on_where_patches_end(spark, side):
     assert rows(find_settlements(spark.createDataFrame(points, schema), 10, side)) == sorted(expected)
 
 
+def test_a_renumbered_zone_is_followed_back_to_where_its_chain_begins(spark):
+    links = [(vintage, 100 + vintage, vintage - 1, 99 + vintage) for vintage in range(1, 12) if vintage != 2]
+    schema = "vintage int, source_id bigint, first_vintage int, first_source_id bigint"
+    origins = rows(follow_to_origin(spark.createDataFrame(links, schema), longest_chain=9))
+    assert origins == [(1, 101, 0, 100), *((vintage, 100 + vintage, 2, 102) for vintage in range(3, 12))]
+
+
 def test_ranks_across_ranges_equal_those_of_a_window(spark):
     values = spark.range(120_000).selectExpr("id", "id < 90000 AS big", "nullif(hash(id) DIV 20000, 5) AS value")
     expected = "bigint(if(value IS NULL, NULL, rank() OVER (PARTITION BY big ORDER BY value DESC))) AS expected"
