@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rezone.functions.calendar import Calendar, state_voted
@@ -43,14 +43,30 @@ def filter_coverage(df: DataFrame, coverage: Coverage = COVERAGE) -> DataFrame:
     return df.where(state_voted(coverage=coverage))
 
 
+def _normalize_in_one_shuffle(overlaps: DataFrame) -> DataFrame:
+    """Sum the pieces and normalize them by target, with all overlaps of a vintage and target in one task."""
+    zone = ["vintage", "target_id"]
+    total = F.sum("fraction").over(Window.partitionBy(*zone))
+    return sum_pieces(overlaps.repartition(*zone)).withColumn("weight", F.try_divide("fraction", total))
+
+
 def averaging_weights(
-    overlaps: DataFrame, calendar: Calendar, targets: DataFrame, coverage: Coverage = COVERAGE
+    overlaps: DataFrame,
+    calendar: Calendar,
+    targets: DataFrame,
+    coverage: Coverage = COVERAGE,
+    may_be_crowded: bool = True,
 ) -> DataFrame:
-    """Weights per period that sum to 1 for each target that took part."""
+    """Weights per period that sum to 1 for each target that took part.
+
+    It saves several shuffles to know that no target ``may_be_crowded`` with overlaps.
+    """
+    if may_be_crowded:
+        weights = normalize_weights(sum_pieces(overlaps), by="target_id")
+    else:
+        weights = _normalize_in_one_shuffle(overlaps)
     return (
-        sum_pieces(overlaps)
-        .transform(normalize_weights, by="target_id")
-        .transform(join_zone_attributes, targets, "state_code")
+        weights.transform(join_zone_attributes, targets, "state_code")
         .transform(expand_vintage_periods, calendar)
         .transform(filter_coverage, coverage)
         .selectExpr("period", "source_id", "target_id", "weight")

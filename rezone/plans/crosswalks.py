@@ -18,6 +18,7 @@ from rezone.operators.crosswalk import (
     redistricting_moves,
 )
 from rezone.operators.groups import summarize_for_join, with_group_sums
+from rezone.operators.restate import has_crowded_zone
 from rezone.operators.spatial.areas import shared_areas
 from rezone.operators.spatial.points import sample_points
 from rezone.operators.weights import PAIR_KEY, averaging_weights, sum_pieces
@@ -74,7 +75,8 @@ def build_crosswalks(
 def prepare_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw overlaps into weights per period that sum to 1 for each of today's zones."""
     overlaps, targets = (read_table(spark, data_dir, name) for name in ("zone_overlaps", "target_zones"))
-    return averaging_weights(overlaps, read_calendar(spark, data_dir), targets)
+    calendar = read_calendar(spark, data_dir)
+    return averaging_weights(overlaps, calendar, targets, may_be_crowded=has_crowded_zone(overlaps))
 
 
 def electorate_weighted_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:

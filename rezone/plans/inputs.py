@@ -87,13 +87,15 @@ class Restatement:
         calendar, targets = read_calendar(spark, data_dir), read_table(spark, data_dir, "target_zones")
         if overlaps is None:
             overlaps = read_table(spark, data_dir, "zone_overlaps")
+        is_crowded = restate.has_crowded_zone(overlaps)
+        weights = averaging_weights(overlaps, calendar, targets, may_be_crowded=is_crowded)
         return cls(
             calendar=calendar,
             tallies=read_tallies(spark, data_dir, calendar, ballot),
-            weights=filter_slice(averaging_weights(overlaps, calendar, targets), calendar.periods),
+            weights=filter_slice(weights, calendar.periods),
             targets=targets,
             per=("period",) if ballot else ("period", "ballot"),
-            has_crowded_zone=restate.has_crowded_zone(overlaps),
+            has_crowded_zone=is_crowded,
         )
 
     @cached_property
