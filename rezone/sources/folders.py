@@ -13,6 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._glob_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter
         self._root = self._path_of(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -26,6 +27,13 @@ class Folder:
         """Whether a single file stands in the folder's place."""
         return self._files.exists(self._root) and self._files.getFileStatus(self._root).isFile()
 
+    def has_foreign_files(self) -> bool:
+        """Whether it holds anything but the parts, partitions and markers that Spark's writers leave."""
+        if not self._files.exists(self._root):
+            return False
+        written_by_spark = self._glob_filter("{part-*,*=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}")
+        return len(self._files.listStatus(self._root)) > len(self._files.listStatus(self._root, written_by_spark))
+
     def size(self) -> int:
         """The bytes in all files below it."""
         return self._files.getContentSummary(self._root).getLength()

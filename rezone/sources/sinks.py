@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from rezone.sources.folders import Folder
+
 # RFC 4180 quoting, with text written exactly as it is.
 DELIMITED_OPTIONS = {
     "header": True,
@@ -18,34 +20,45 @@ DELIMITED_OPTIONS = {
 }
 
 
+def _replaceable(df: DataFrame, path: str) -> str:
+    """``path``, after making sure that writing ``df`` there would destroy nothing but an earlier result."""
+    if Folder(df.sparkSession, path).has_foreign_files():
+        raise FileExistsError(f"{path} holds files that no job wrote. Move them, or choose another output folder.")
+    return path
+
+
 def sink_typed_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as Parquet and return the stored table."""
-    df.write.mode("overwrite").parquet(f"{folder}/{name}")
-    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+    path = _replaceable(df, f"{folder}/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def sink_by_period(df: DataFrame, folder: str, name: str) -> None:
     """Write ``df`` as Parquet with a folder per ``period``, in files of a sensible size."""
     writer = df.hint("rebalance", "period").write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(f"{folder}/{name}", partitionBy="period")
+    writer.parquet(_replaceable(df, f"{folder}/{name}"), partitionBy="period")
 
 
 def replace_period(df: DataFrame, folder: str, name: str, period: int) -> None:
     """Let the rows of ``df``, even if it has none, replace one period of what :func:`sink_by_period` wrote."""
-    df.where(df["period"] == period).drop("period").write.mode("overwrite").parquet(f"{folder}/{name}/period={period}")
+    writer = df.where(df["period"] == period).drop("period").write.mode("overwrite")
+    writer.parquet(_replaceable(df, f"{folder}/{name}/period={period}"))
 
 
 def sink_csv(df: DataFrame, folder: str, name: str) -> None:
     """Write CSV with a header and ``NA`` for null. Read in name order, the files keep a sort order."""
-    df.write.mode("overwrite").options(**DELIMITED_OPTIONS).csv(f"{folder}/{name}", nullValue="NA")
+    writer = df.write.mode("overwrite").options(**DELIMITED_OPTIONS)
+    writer.csv(_replaceable(df, f"{folder}/{name}"), nullValue="NA")
 
 
 def sink_tsv(df: DataFrame, folder: str, name: str) -> None:
     """Write tab-separated UTF-8 with a header."""
-    df.write.mode("overwrite").options(**DELIMITED_OPTIONS, extension="tsv").csv(f"{folder}/{name}", sep="\t")
+    writer = df.write.mode("overwrite").options(**DELIMITED_OPTIONS, extension="tsv")
+    writer.csv(_replaceable(df, f"{folder}/{name}"), sep="\t")
 
 
 def sink_json_lines(df: DataFrame, folder: str, name: str, partition_by: str | None = None) -> None:
     """Write one UTF-8 JSON object per line, with nulls spelt out."""
     writer = df.write.mode("overwrite").options(partitionOverwriteMode="static", ignoreNullFields=False)
-    writer.save(f"{folder}/{name}", format="json", partitionBy=partition_by)
+    writer.save(_replaceable(df, f"{folder}/{name}"), format="json", partitionBy=partition_by)

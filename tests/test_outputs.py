@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rezone.plans import boundaries, census, crosswalks, estimate_checks, publishing, sheet_checks
-from rezone.sources.sinks import replace_period, sink_by_period
+from rezone.sources.sinks import replace_period, sink_by_period, sink_typed_table
 from rezone.sources.tables import read_table
 from tests.support import defined_result, rows
 
@@ -106,6 +106,15 @@ def test_replacing_a_period_twice_leaves_the_files_of_the_others_alone(spark, tm
     assert list(tmp_path.glob("table/period=2020/*")) == other_files
 
 
+@pytest.mark.parametrize("foreign", ["series", "series/notes.txt", "series/.git/config"])
+def test_a_result_never_replaces_files_that_no_job_wrote(spark, tmp_path, foreign):
+    (tmp_path / foreign).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / foreign).write_text("keep")
+    with pytest.raises(FileExistsError, match="no job wrote"):
+        sink_typed_table(spark.range(1), str(tmp_path), "series")
+    assert (tmp_path / foreign).read_text() == "keep"
+
+
 def test_the_audit_reports_its_count_without_failing(spark, awkward_dir, caplog):
     with caplog.at_level(logging.WARNING, "rezone"):
         flagged = estimate_checks.audit_share_totals(spark, awkward_dir).count()
