@@ -70,6 +70,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         layer_checks.layer_gaps_and_overlaps,
         layer_checks.border_population_at_risk,
         layer_checks.suspect_zone_numbers,
+        layer_checks.suggest_zone_numbers,
     ),
     "Census": (
         census.load_population_points,
@@ -111,7 +112,6 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         cross_checks.compare_weighting_methods,
         cross_checks.compare_sheets_with_reports,
         cross_checks.match_sheets_to_layers,
-        cross_checks.suggest_zone_numbers,
     ),
     "Trends and models": (
         trends.zone_winners,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rezone.operators.crosswalk import SOURCE_KEY, overlap_fractions, overlay_pairs
+from rezone.operators.crosswalk import overlap_fractions, overlay_pairs
 from rezone.operators.groups import with_group_fractions
 from rezone.operators.harmonize import merge_repeated_lines, zone_lines
 from rezone.operators.restate import Contributions, apportion
@@ -16,9 +16,6 @@ from rezone.rules import OFFICIAL_PERIOD, SECOND_BALLOT
 from rezone.runtime import materialize, spread
 from rezone.sources.tables import read_aliases, read_calendar, read_table
 
-# A number is suggested if the two zones' people are spread alike to at least this degree.
-MIN_AGREEMENT = 0.5
-
 
 def compare_crosswalks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the given crosswalk and a fresh overlay would restate a zone differently.
@@ -117,30 +114,3 @@ def match_sheets_to_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("drawn != listed")
         .selectExpr("period", "source_id", "zone_name", "if(drawn, 'not_in_sheets', 'not_drawn') AS problem")
     )
-
-
-def suggest_zone_numbers(spark: SparkSession, data_dir: str, min_agreement: float = MIN_AGREEMENT) -> DataFrame:
-    """Propose a number for each drawn zone that has none.
-
-    Candidates are the zones that the given crosswalk knows but the layer lacks. The best is the one
-    whose people are spread over today's zones most like the feature's; ``agreement`` is 1 if they
-    are spread exactly alike. Both are null where nothing fits, as for a sliver.
-    """
-    sources, targets = (read_table(spark, data_dir, name) for name in ("source_zones", "target_zones"))
-    unnumbered = sources.where("source_id IS NULL").withColumn("source_id", F.col("feature_id"))
-    features = overlap_fractions(overlay_pairs(read_usable_points(spark, data_dir), unnumbered, targets))
-    undrawn = (
-        sum_pieces(read_table(spark, data_dir, "zone_overlaps"))
-        .where("fraction > 0")
-        .join(sources.where("size(geometry) > 0").select(*SOURCE_KEY).distinct(), list(SOURCE_KEY), "left_anti")
-    )
-    best = (
-        features.selectExpr("vintage", "source_id AS feature_id", "target_id", "fraction AS own")
-        .join(normalize_weights(undrawn, by="source_id"), ["vintage", "target_id"])
-        .groupBy("feature_id", *SOURCE_KEY)
-        .agg(F.expr("round(sum(least(own, weight)), 6) AS agreement"))
-        .where(F.col("agreement") >= min_agreement)
-        .groupBy("feature_id", "vintage")
-        .agg(F.expr("min_by(source_id, (-agreement, source_id)) AS source_id"), F.max("agreement").alias("agreement"))
-    )
-    return unnumbered.select("feature_id", "vintage").join(best, ["feature_id", "vintage"], "left")

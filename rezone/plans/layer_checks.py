@@ -1,14 +1,16 @@
-"""Measure, in people, how much the flaws of the old boundary layers matter."""
+"""Measure, in people, how much the flaws of the old boundary layers matter, and find wrong or missing numbers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rezone.operators.crosswalk import redistricting_moves
+from rezone.operators.crosswalk import SOURCE_KEY, locate_in_vintages, redistricting_moves
+from rezone.operators.groups import distinct_keys
 from rezone.operators.spatial import overlay
 from rezone.operators.spatial.border_distance import population_near_borders
 from rezone.plans.inputs import read_usable_points
+from rezone.runtime import materialize
 from rezone.sources.tables import read_table
 
 # Earlier vintages were traced from printed maps.
@@ -63,3 +65,34 @@ def suspect_zone_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("directions = 2")
         .drop("directions")
     )
+
+
+def suggest_zone_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a number for each drawn zone that has none.
+
+    It is the number under which most of the zone's people live in another vintage, provided that no
+    zone of its own vintage has it. The nearest such vintage is ``seen_in``, and ``agreement`` is that
+    part of the people. All three are null where nothing fits, as for a sliver.
+    """
+    sources = read_table(spark, data_dir, "source_zones")
+    unnumbered = sources.where("source_id IS NULL").withColumn("source_id", F.col("feature_id"))
+    point, feature = ["point_id", "lon", "lat", "population"], ["feature_id", "own_vintage"]
+    residents = materialize(
+        locate_in_vintages(read_usable_points(spark, data_dir), unnumbered, point).selectExpr(
+            *point, "source_id AS feature_id", "vintage AS own_vintage"
+        )
+    )
+    totals = residents.groupBy(*feature).agg(F.sum("population").alias("total"))
+    taken = distinct_keys(sources.where("size(geometry) > 0"), SOURCE_KEY).withColumnRenamed("vintage", "own_vintage")
+    suggestion = "(source_id, vintage AS seen_in, population / total AS agreement)"
+    nearest = (
+        locate_in_vintages(residents, sources, feature, sums=["population"])
+        .groupBy(*feature, *SOURCE_KEY)
+        .agg(F.sum("population").alias("population"))
+        .join(totals, feature)
+        .where("2 * population > total")
+        .join(taken, ["own_vintage", "source_id"], "left_anti")
+        .groupBy("feature_id")
+        .agg(F.expr(f"min_by({suggestion}, (abs(vintage - own_vintage), vintage)) AS best"))
+    )
+    return unnumbered.join(nearest, "feature_id", "left").select("feature_id", "vintage", "best.*")

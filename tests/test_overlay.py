@@ -1,5 +1,6 @@
 """The spatial joins against brute force, also when every tile has to be split."""
 
+import shutil
 from collections import Counter
 from dataclasses import replace
 from itertools import pairwise, product
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rezone.functions import edges
 from rezone.functions.geometry import GEOMETRY
@@ -19,6 +21,7 @@ from rezone.operators.spatial import outlines, overlay
 from rezone.operators.spatial.areas import shared_areas
 from rezone.operators.spatial.ray_casting import contained_points
 from rezone.plans.crosswalks import area_crosswalk, sampled_crosswalk
+from rezone.plans.layer_checks import suggest_zone_numbers
 from tests.support import box, contains, defined_result, rows, star
 
 LATTICE = list(product(range(-1, 8), repeat=2))
@@ -169,3 +172,15 @@ def test_the_sampled_crosswalk_is_an_unbiased_fifth(spark, medium_dir):
     assert errors_in_norms("vintage").max() <= 10
     assert (sample.groupby("vintage").sampled_points.sum() / points.groupby("vintage").size()).between(0.15, 0.25).all()
     assert np.allclose(sample.groupby(["vintage", "source_id"]).fraction.sum(), 1)
+
+
+def test_held_out_zone_numbers_are_recovered(spark, medium_dir, tmp_path):
+    sources = spark.read.parquet(f"{medium_dir}/source_zones.parquet")
+    is_held_out = F.expr("source_id IS NOT NULL AND feature_id % 17 = 0")
+    blanked = sources.withColumn("source_id", F.when(~is_held_out, F.col("source_id")))
+    blanked.write.parquet(f"{tmp_path}/source_zones.parquet")
+    shutil.copy(f"{medium_dir}/population_points.parquet", tmp_path)
+
+    truth = dict(rows(sources.where(is_held_out), "feature_id", "source_id"))
+    suggested = dict(rows(suggest_zone_numbers(spark, str(tmp_path)), "feature_id", "source_id"))
+    assert np.mean([suggested[feature] == number for feature, number in truth.items()]) >= 0.85
