@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rezone.functions.edges import Edges, polygon_edges, squared_gaps
 from rezone.functions.projection import METRES, to_metres
+from rezone.operators.spatial.copies import collapse_copies
 from rezone.operators.spatial.overlay import TiledZones
 from rezone.operators.spatial.ray_casting import PointBlock
 
@@ -40,26 +41,44 @@ def _distances(x: np.ndarray, y: np.ndarray, edges: Edges) -> np.ndarray:
     return np.sqrt(best)
 
 
+def _people_within(points: pa.Table, polygons: pa.Table, limits: Sequence[float]) -> np.ndarray:
+    """For each polygon and limit, the population inside it that lives at most so far from its border."""
+    totals = np.zeros((polygons.num_rows, len(limits)), np.int64)
+    if not points.num_rows or not polygons.num_rows:
+        return totals
+
+    block, people = PointBlock(points), points["population"].to_numpy()
+    edges, srids = polygon_edges(polygons["rings"]), polygons["srid"].to_numpy()
+    borders, (x, y) = _in_metres(edges, srids), block.coordinates(METRES)
+    for polygon, point in block.contained(edges, srids):
+        for start, stop in pairwise([*np.flatnonzero(np.diff(polygon, prepend=-1)), len(polygon)]):
+            own, inside = polygon[start], point[start:stop]
+            distance = _distances(x[inside], y[inside], borders.of_polygons(own, own))
+            totals[own] += people[inside] @ (distance[:, None] <= limits)
+    return totals
+
+
 def population_near_borders(points: DataFrame, zones: TiledZones, limits: Sequence[int]) -> DataFrame:
-    """Per ``zone_id`` with a point, its ``population`` and the part ``within_<limit>`` metres of its border.
+    """Per ``zone_id`` with inhabitants, its ``population`` and the part ``within_<limit>`` metres of its border.
 
     Each zone is judged alone, so a point inside several counts for each.
     """
     sums = ["population", *(f"within_{limit}" for limit in limits)]
 
     def measure(points_in_block: pa.Table, polygons: pa.Table) -> pa.Table:
-        rows = []
-        if points_in_block.num_rows and polygons.num_rows:
-            block, people = PointBlock(points_in_block), points_in_block["population"].to_numpy()
-            edges, srids = polygon_edges(polygons["rings"]), polygons["srid"].to_numpy()
-            borders, (x, y), ids = _in_metres(edges, srids), block.coordinates(METRES), polygons["zone_id"].to_numpy()
-            for polygon, point in block.contained(edges, srids):
-                for start, stop in pairwise([*np.flatnonzero(np.diff(polygon, prepend=-1)), len(polygon)]):
-                    own, inside = polygon[start], point[start:stop]
-                    distance = _distances(x[inside], y[inside], borders.of_polygons(own, own))
-                    rows.append([ids[own], *(people[inside] @ (distance[:, None] <= [np.inf, *limits]))])
-        return pa.table(list(np.array(rows, np.int64).reshape(-1, 1 + len(sums)).T), ["zone_id", *sums])
-
-    schema = ", ".join(f"{name} bigint" for name in ("zone_id", *sums))
-    parts = zones.blocks_with(points).apply(measure, schema, ["lon", "lat", "population"], ["zone_id", "srid", "rings"])
-    return parts.groupBy("zone_id").agg(*(F.sum(name).alias(name) for name in sums))
+        polygons = collapse_copies(polygons)
+        totals = _people_within(points_in_block, polygons, [np.inf, *limits])
+        return pa.table([polygons["stands_for"], *totals.T], ["zone_ids", *sums])
+
+    parts = zones.blocks_with(points).apply(
+        measure,
+        f"zone_ids array<bigint>, {', '.join(f'{name} bigint' for name in sums)}",
+        left=["lon", "lat", "population"],
+        right=["layer", "zone_id", "srid", "rings"],
+    )
+    return (
+        parts.where("population > 0")
+        .withColumn("zone_id", F.explode("zone_ids"))
+        .groupBy("zone_id")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+    )

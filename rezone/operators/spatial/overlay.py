@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rezone.functions.edges import polygon_edges
 from rezone.functions.projection import bounds_in_degrees
 from rezone.operators.blocks import Blocks, Side, divide_into_blocks
+from rezone.operators.spatial.copies import collapse_copies
 from rezone.operators.spatial.ray_casting import PointBlock
 from rezone.operators.spatial.tiles import bounded_polygons, spread_over_tiles, tile_sql, typical_extent
 from rezone.runtime import materialize
@@ -102,7 +103,9 @@ def tile_zones(layers: DataFrame) -> TiledZones:
 def _find_zones(points: pa.Table, polygons: pa.Table, layers: list[int]) -> np.ndarray:
     """For each point and layer, the row of the first zone that contains the point, and how many zones do.
 
-    ``polygons`` is sorted by layer and zone id, and a zone is known by the first of its rows.
+    ``polygons`` is sorted by layer and zone id, and a zone is known by the first of its rows. A slot
+    is one point in one layer. Matches arrive in steps and in zone order, so a slot's ``last`` zone
+    tells which have been counted already.
     """
     slots = len(layers) * points.num_rows
     first, last, candidates = np.full(slots, polygons.num_rows), np.full(slots, -1), np.zeros(slots, np.int64)
@@ -111,6 +114,7 @@ def _find_zones(points: pa.Table, polygons: pa.Table, layers: list[int]) -> np.n
         starts_zone = np.r_[True, (np.diff(layer_of) != 0) | (np.diff(polygons["zone_id"].to_numpy()) != 0)]
         zone_of = np.flatnonzero(starts_zone)[np.cumsum(starts_zone) - 1]
         edges, srids = polygon_edges(polygons["rings"]), polygons["srid"].to_numpy()
+        copies = polygons["stands_for"].combine_chunks().value_lengths().to_numpy()
         for polygon, point in PointBlock(points).contained(edges, srids):
             slot, zone = point * len(layers) + layer_of[polygon], zone_of[polygon]
             is_new = zone > last[slot]
@@ -118,9 +122,10 @@ def _find_zones(points: pa.Table, polygons: pa.Table, layers: list[int]) -> np.n
             np.minimum.at(first, slot, zone)
             np.maximum.at(last, slot, zone)
             # This counts each slot's last zone. Only the rare zones before it need a sort to be counted once.
-            candidates[slot] += 1
+            candidates[slot] += copies[last[slot]]
             before = zone < last[slot]
-            np.add.at(candidates, np.unique(zone[before] * slots + slot[before]) % slots, 1)
+            earlier_zone, earlier_slot = np.divmod(np.unique(zone[before] * slots + slot[before]), slots)
+            np.add.at(candidates, earlier_slot, copies[earlier_zone])
     return np.stack([first, candidates], axis=1, dtype=np.int32).reshape(points.num_rows, len(layers), 2)
 
 
@@ -139,7 +144,7 @@ def _add_up_alike(points: pa.Table, found: np.ndarray, by: list[str], sums: list
 
 def _locate(blocks: Blocks, layers: list[int], fields: list[str], keep: list[str], sums: list[str]) -> DataFrame:
     def locate(points: pa.Table, polygons: pa.Table) -> pa.Table:
-        polygons = polygons.sort_by([("layer", "ascending"), ("zone_id", "ascending")])
+        polygons = collapse_copies(polygons.sort_by([("layer", "ascending"), ("zone_id", "ascending")]))
         found = _find_zones(points, polygons, layers)
         if sums and found.size:
             points, found = _add_up_alike(points, found, keep, sums)

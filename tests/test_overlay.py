@@ -19,6 +19,7 @@ from rezone.functions.projection import to_metres
 from rezone.operators import blocks
 from rezone.operators.spatial import outlines, overlay
 from rezone.operators.spatial.areas import shared_areas
+from rezone.operators.spatial.copies import collapse_copies
 from rezone.operators.spatial.ray_casting import contained_points
 from rezone.plans.crosswalks import area_crosswalk, sampled_crosswalk
 from rezone.plans.layer_checks import suggest_zone_numbers
@@ -51,7 +52,7 @@ def test_ray_casting_is_exact_on_any_rings_and_in_steps_of_any_size(rings):
 
 @pytest.fixture(scope="module")
 def scene(spark):
-    """Overlapping zones in both systems, many copies of one of them, and a third of the points on one spot."""
+    """Overlapping zones in both systems, copies under the same and other ids, and a third of the points on one spot."""
     random = Random(5)
     zones = []
     for layer, _ in product((1, 2), range(25)):
@@ -61,6 +62,7 @@ def scene(spark):
         if srid == 25832:
             rings = [np.column_stack(to_metres(*np.array(ring).T)).tolist() for ring in rings]
         zones.append((layer, random.randrange(-3, 8), srid, [rings]))
+    zones += [(layer, zone_id, srid, shape) for layer, _, srid, shape in zones[::6] for zone_id in (-9, 3, 20, 21)]
     spots = [(random.uniform(13.9, 14.6), random.uniform(49.9, 50.6)) for _ in range(400)] + [(14.2, 50.2)] * 200
 
     expected = []
@@ -100,6 +102,17 @@ def test_no_block_gets_the_whole_of_a_crowded_spot(scene):
     assert sizes.selectExpr("sum(size) = 600 AND max(size) <= 40").first()[0]
 
 
+def test_zones_are_collapsed_only_if_all_their_polygons_agree():
+    a, b = [np.ravel(box(0, 0, 1, 1))], [np.ravel(box(0, 0, 5, 5)), np.ravel(box(1, 1, 2, 2))]
+    drawn = [(1, 1, a), (1, 1, b), (1, 1, a), (1, 2, b), (1, 2, a), (1, 3, a), (2, 4, a)]
+    polygons = pa.table(dict(zip(("layer", "zone_id", "rings"), zip(*drawn)), srid=[4326] * len(drawn)))
+    collapsed = collapse_copies(polygons)
+    assert collapsed["zone_id"].to_pylist() == [1, 1, 3, 4]
+    assert collapsed["stands_for"].to_pylist() == [[1, 2], [1, 2], [3], [4]]
+    assert collapse_copies(polygons.slice(3))["stands_for"].to_pylist() == [[2], [2], [3], [4]]
+    assert collapse_copies(polygons.schema.empty_table()).num_rows == 0
+
+
 def test_detailed_outlines_get_smaller_tiles(spark):
     def tile_size(repeats):
         ring = [spot for spot in box(9, 50, 10, 51) for _ in range(repeats)]
