@@ -31,6 +31,14 @@ class VersionedTable:
         self._journal = Journal(spark, f"{path}/_versions")
         self._partition_by = self._journal.latest.get("partition_by", partition_by)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """A table that a job has written."""
+        record = Journal(spark, f"{path}/_versions").latest
+        if not record:
+            raise FileNotFoundError(f"No table has been committed at {path}.")
+        return cls(spark, path, record["schema"], record["partition_by"])
+
     @property
     def exists(self) -> bool:
         """Whether any version has been committed."""
@@ -68,6 +76,5 @@ class VersionedTable:
         replaced = set(replaces)
         locations = {value: place for value, place in self._locations().items() if value not in replaced}
         locations |= {int(name.removeprefix("part=")): f"{folder}/{name}" for name in names}
-        self._journal.append(
-            {"partition_by": self._partition_by, "partitions": sorted(locations.items()), "progress": progress}
-        )
+        layout = {"schema": self._schema.toDDL(), "partition_by": self._partition_by}
+        self._journal.append({**layout, "partitions": sorted(locations.items()), "progress": progress})

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rezone.catalog import JOBS
 from rezone.operators import incremental
-from rezone.operators.restate import ESTIMATE_SCHEMA
 from rezone.plans import publishing, updates
 from rezone.sources.folders import Journal
 from rezone.sources.tables import read_table
@@ -122,7 +121,7 @@ def test_a_stopped_rebuild_redoes_only_the_unfinished_vintages(spark, awkward_di
 def test_a_refresh_stores_the_new_estimates_and_a_second_one_changes_nothing(spark, awkward_dir, tmp_path):
     assert not updates.refresh_corrected_estimates(spark, awkward_dir, str(tmp_path)).isEmpty()
     assert updates.refresh_corrected_estimates(spark, awkward_dir, str(tmp_path)).isEmpty()
-    stored = VersionedTable(spark, f"{tmp_path}/current_estimates", ESTIMATE_SCHEMA, "period")
+    stored = VersionedTable.open(spark, f"{tmp_path}/current_estimates")
     assert_same_table(stored.read().toArrow(), defined_result(awkward_dir, "reallocate_results"))
 
 
