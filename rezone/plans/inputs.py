@@ -77,25 +77,29 @@ class Restatement:
     has_crowded_zone: bool
 
     @classmethod
-    def load(
-        cls, spark: SparkSession, data_dir: str, ballot: str | None = None, overlaps: DataFrame | None = None
+    def of(
+        cls,
+        calendar: Calendar,
+        tallies: DataFrame,
+        overlaps: DataFrame,
+        targets: DataFrame,
+        per: tuple[str, ...] = ("period", "ballot"),
     ) -> Restatement:
-        """Prepare the report feed's calendar periods, for one ballot or for both.
-
-        The weights come from ``overlaps``, or else from the data folder's own crosswalk.
-        """
-        calendar, targets = read_calendar(spark, data_dir), read_table(spark, data_dir, "target_zones")
-        if overlaps is None:
-            overlaps = read_table(spark, data_dir, "zone_overlaps")
+        """Prepare to restate the calendar periods of ``tallies`` through raw ``overlaps``."""
         is_crowded = restate.has_crowded_zone(overlaps)
         weights = averaging_weights(overlaps, calendar, targets, may_be_crowded=is_crowded)
-        return cls(
-            calendar=calendar,
-            tallies=read_tallies(spark, data_dir, calendar, ballot),
-            weights=filter_slice(weights, calendar.periods),
-            targets=targets,
+        return cls(calendar, tallies, filter_slice(weights, calendar.periods), targets, per, is_crowded)
+
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str, ballot: str | None = None) -> Restatement:
+        """Prepare to restate a data folder's report feed through its crosswalk, for one ballot or for both."""
+        calendar = read_calendar(spark, data_dir)
+        return cls.of(
+            calendar,
+            read_tallies(spark, data_dir, calendar, ballot),
+            read_table(spark, data_dir, "zone_overlaps"),
+            read_table(spark, data_dir, "target_zones"),
             per=("period",) if ballot else ("period", "ballot"),
-            has_crowded_zone=is_crowded,
         )
 
     @cached_property

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from rezone.presets import GERMAN_COLUMNS
 from rezone.rules import MAIN_PARTIES, OFFICIAL_PERIOD, SECOND_BALLOT
 from rezone.runtime import materialize, output_folder
 from rezone.sources.sinks import replace_period, sink_by_period, sink_csv, sink_json_lines, sink_typed_table
-from rezone.sources.tables import read_table
+from rezone.sources.tables import read_calendar, read_table
 
 Language = Literal["english", "german"]
 CSV_HEADERS: dict[Language, dict[str, str]] = {"english": {}, "german": GERMAN_COLUMNS}
@@ -38,9 +37,9 @@ def _with_official(spark: SparkSession, data_dir: str, second_ballots: DataFrame
 
 def _publish(spark: SparkSession, data_dir: str, overlaps: DataFrame, folder: str, csv_header: Language) -> DataFrame:
     column_names = CSV_HEADERS[csv_header]
-    inputs = Restatement.load(spark, data_dir, overlaps=overlaps)
-    from_sheets = merge_repeated_lines(read_line_tallies(spark, data_dir).where(inputs.calendar.lists()))
-    estimates = materialize(replace(inputs, tallies=from_sheets).estimates())
+    calendar, targets = read_calendar(spark, data_dir), read_table(spark, data_dir, "target_zones")
+    tallies = merge_repeated_lines(read_line_tallies(spark, data_dir).where(calendar.lists()))
+    estimates = materialize(Restatement.of(calendar, tallies, overlaps, targets).estimates())
     report_share_sums(excessive_share_sums(estimates))
 
     second_ballots = estimates.where(F.col("ballot") == SECOND_BALLOT)

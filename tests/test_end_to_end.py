@@ -1,6 +1,7 @@
 """One hand-computed example, from plain files through the command line to the published CSV."""
 
 import json
+import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -96,8 +97,10 @@ def test_rebuilding_from_boundaries_gives_the_same_series(spark, data_dir, tmp_p
     assert rows(scan_crosswalk(spark, f"{tmp_path}/crosswalks")) == OVERLAPS
 
 
-def test_the_csv_can_have_a_german_header(spark, data_dir, tmp_path):
-    main(["publish-series", data_dir, str(tmp_path), "--csv-header", "german"])
+def test_publishing_needs_neither_reports_nor_census_and_can_write_a_german_header(spark, data_dir, tmp_path):
+    unused = shutil.ignore_patterns("zone_reports.*", "population_points.*", "source_zones.*")
+    shutil.copytree(data_dir, tmp_path / "tables", ignore=unused)
+    main(["publish-series", f"{tmp_path}/tables", str(tmp_path), "--csv-header", "german"])
     assert published_lines(tmp_path, GERMAN_HEADER) == SERIES
 
 
