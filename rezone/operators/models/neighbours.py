@@ -26,6 +26,11 @@ PROFILES_PER_BLOCK = 2_048
 SEARCHERS_PER_TASK = 5_000
 
 _ROWS_PER_PRODUCT = 512
+_SEARCHERS_PER_MEMBER = 8
+_FOUND = pa.schema({"searcher_id": pa.int64(), "neighbour_id": pa.int64(), "distance": pa.float64()})
+
+# Equal profiles are recognized by 128 bits of hash, as Spark sorts and joins arrays slowly.
+_FINGERPRINT = {"forward_hash": "xxhash64(profile)", "backward_hash": "xxhash64(1, reverse(profile))"}
 
 # Squared distances from a matrix product are a little inexact, so candidates this close to a limit are kept.
 _SLACK = 1e-7
@@ -66,18 +71,22 @@ def _search_cells(searchers: DataFrame, members: DataFrame, count: int, block_si
     """For each searcher and block of its cell, the ``count`` nearest members within its ``radius``, with ties."""
 
     def search(seeking: pa.Table, offered: pa.Table) -> pa.Table:
-        row = other = np.empty(0, np.int64)
-        distance = np.empty(0)
-        if seeking.num_rows and offered.num_rows:
-            own, others = as_matrix(seeking["profile"]), as_matrix(offered["profile"])
-            squares, last = squared_distances(own, others), min(count, len(others)) - 1
-            limits = np.minimum(np.partition(squares, last, axis=1)[:, last], seeking["radius"].to_numpy() ** 2)
+        found = [_FOUND.empty_table()]
+        if not seeking.num_rows or not offered.num_rows:
+            return found[0]
+        others, last = as_matrix(offered["profile"]), min(count, offered.num_rows) - 1
+        for batch in seeking.to_batches(_ROWS_PER_PRODUCT):
+            own = as_matrix(batch["profile"])
+            squares = squared_distances(own, others)
+            limits = np.minimum(np.partition(squares, last, axis=1)[:, last], batch["radius"].to_numpy() ** 2)
             row, other = np.nonzero(squares <= limits[:, None] + _SLACK)
             distance = np.linalg.norm(own[row] - others[other], axis=1)
-        ids = {"searcher_id": seeking["searcher_id"].take(row), "neighbour_id": offered["target_id"].take(other)}
-        return pa.table({**ids, "distance": distance})
+            ids = batch["searcher_id"].take(row), offered["target_id"].take(other)
+            found.append(pa.table([*ids, distance], schema=_FOUND))
+        return pa.concat_tables(found).combine_chunks()
 
-    sides = Side(searchers, "searcher_id", block_size), Side(members, "target_id", block_size)
+    # Searchers are taken a few at a time, so a block can hold many more of them than members.
+    sides = Side(searchers, "searcher_id", _SEARCHERS_PER_MEMBER * block_size), Side(members, "target_id", block_size)
     return divide_into_blocks(*sides, "cell").apply(
         search,
         "searcher_id bigint, neighbour_id bigint, distance double",
@@ -100,30 +109,34 @@ def nearest_profiles(
     cells are visited. That loses little in many dimensions, where a neighbour hardly ever lies
     straight across a dividing plane.
     """
-    profiles = materialize(profiles.select("target_id", "profile"))
+    fingerprint = list(_FINGERPRINT)
+    hashes = {name: F.expr(value) for name, value in _FINGERPRINT.items()}
+    profiles = materialize(profiles.select("target_id", "profile").withColumns(hashes))
     count = profiles.count()
     tasks = max(math.ceil(count / SEARCHERS_PER_TASK), 1)
 
     # Equal profiles search once, and no more than k + 1 of them can be anybody's neighbour.
-    copy_no = F.row_number().over(Window.partitionBy("profile").orderBy("target_id"))
+    copy_no = F.row_number().over(Window.partitionBy(*fingerprint).orderBy("target_id"))
     members = profiles.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
     chosen = members.where("copy_no = 1").orderBy(F.xxhash64("target_id")).take(min(math.isqrt(count), MAX_PIVOTS))
     pivots = profiles.sparkSession.sparkContext.broadcast(np.array([row.profile for row in chosen]))
 
     members = materialize(members.repartition(tasks, "target_id").withColumn("cell", _own_cell(pivots)))
-    searchers = members.where("copy_no = 1").drop("copy_no").toDF("searcher_id", "profile", "cell")
+    # Naming all columns afresh lets Spark tell searchers from members when the two are cogrouped.
+    carried = ["profile", "cell", *fingerprint]
+    searchers = members.where("copy_no = 1").select("target_id", *carried).toDF("searcher_id", *carried)
     unbounded = F.lit(1e100)
     at_home = _search_cells(searchers.withColumn("radius", unbounded), members, k + 1, block_size)
     at_home = materialize(_nearest(at_home, "searcher_id", k + 1))
     radii = at_home.where(F.col("place") == k + 1).select("searcher_id", "distance")
     visits = materialize(
         searchers.join(radii, "searcher_id", "left")
-        .repartition(tasks, "profile")
+        .repartition(tasks, *fingerprint)
         .withColumn("radius", F.coalesce("distance", unbounded))
         .withColumn("cell", _other_cells(pivots, thoroughness * F.col("radius")))
     )
     elsewhere = _search_cells(visits.withColumn("cell", F.explode("cell")), members, k + 1, block_size)
     found = _nearest(at_home.drop("place").union(elsewhere), "searcher_id", k + 1)
 
-    per_target = profiles.join(searchers.join(found, "searcher_id"), "profile").where("target_id != neighbour_id")
+    per_target = profiles.join(searchers.join(found, "searcher_id"), fingerprint).where("target_id != neighbour_id")
     return _nearest(per_target, "target_id", k).select("target_id", "place", "neighbour_id", "distance")
