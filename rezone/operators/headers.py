@@ -20,8 +20,8 @@ from rezone.sources.sheets import LAYOUT_COLUMNS, scan_header_block
 
 LEVELS = ("label", "ballot", "stage")
 
-# At a few kilobytes each, this many resolved headers are broadcast. More are joined by a shuffle.
-MAX_BROADCAST_HEADERS = 20_000
+# Resolved headers are broadcast up to this size, and joined by a shuffle beyond it.
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def resolve_headers(sheets: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -36,7 +36,7 @@ def resolve_headers(sheets: DataFrame, resolve: Callable[[DataFrame], DataFrame]
         return resolve(sheets.repartition(cores_of(sheets)))
     key = ["period", "header_bytes"]
     headers = sheets.select(*key, *LAYOUT_COLUMNS).distinct().repartition(cores_of(sheets))
-    return spread(sheets).join(broadcast_if_small(resolve(headers).drop(*LAYOUT_COLUMNS), MAX_BROADCAST_HEADERS), key)
+    return spread(sheets).join(broadcast_if_small(resolve(headers).drop(*LAYOUT_COLUMNS), MAX_BROADCAST_BYTES), key)
 
 
 def _update_header(sheets: DataFrame, expression: str) -> DataFrame:

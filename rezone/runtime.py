@@ -41,10 +41,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Materialize one side of a join, and have it broadcast if it has at most ``max_rows`` rows."""
+def broadcast_if_small(df: DataFrame, max_bytes: int) -> DataFrame:
+    """Materialize one side of a join, and have it broadcast if its rows, measured as JSON, fit into ``max_bytes``."""
     stored = materialize(df)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    (size,) = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return F.broadcast(stored) if size <= max_bytes else stored
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -68,6 +68,12 @@ def test_a_large_archive_of_sheets_is_not_shuffled(large, small_dir, monkeypatch
     assert " Exchange" not in plan and "BroadcastExchange" in plan
 
 
+def test_a_few_wide_rows_are_not_taken_for_a_small_table(large):
+    wide = large.range(3).selectExpr("id", "repeat('x', 1000) AS text")
+    plans = [plan_of(large.range(9).join(runtime.broadcast_if_small(wide, limit), "id")) for limit in (2_000, 4_000)]
+    assert ["Broadcast" in plan for plan in plans] == [False, True]
+
+
 def test_tallies_are_weighed_once_and_never_shuffled_as_one_row_per_party(large, small_dir):
     plan = plan_of(JOBS["zone_winners"](large, small_dir))
     assert plan.count("zone_reports.parquet") == 1

@@ -74,10 +74,10 @@ def test_the_single_ballot_sheet_is_patched_and_empty_columns_shift_nothing(file
     ]
 
 
-@pytest.mark.parametrize("parts, broadcast_headers", [(1, 0), (100, 10), (100, 0)])
-def test_only_final_counts_of_zones_survive_and_repeats_add_up(files, monkeypatch, parts, broadcast_headers):
+@pytest.mark.parametrize("parts, broadcast_bytes", [(1, 0), (100, 2**20), (100, 0)])
+def test_only_final_counts_of_zones_survive_and_repeats_add_up(files, monkeypatch, parts, broadcast_bytes):
     monkeypatch.setattr(headers, "parts_of", lambda _: parts)
-    monkeypatch.setattr(headers, "MAX_BROADCAST_HEADERS", broadcast_headers)
+    monkeypatch.setattr(headers, "MAX_BROADCAST_BYTES", broadcast_bytes)
     sheets = files(btw1949=ONE_BALLOT.encode("cp1252"), btw2017=THREE_LEVELS.encode())
     assert rows(harmonize_results(sheets, FEDERAL_ALIASES)) == [
         (1949, 11, "Nord", "zweitstimmen", "union", 3, 1000, None, 800, None, 0.38),
