@@ -83,13 +83,12 @@ class _Index:
 
 
 def _most_used(table: KeyTable, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``limit`` keys by falling use, with their values. A last entry of zeros stands for all other keys."""
-    grade = F.floor(4 * F.log2("uses"))
-    lowest, taken = 2**31, 0
-    for next_grade, keys in sorted(table.rows.groupBy(grade).count().collect(), reverse=True):
-        if (taken := taken + keys) <= limit:
-            lowest = next_grade
-    head = table.rows.where(grade >= lowest).toArrow().sort_by([("uses", "descending")])
+    """The keys with more than one in ``limit`` of all uses, of which there are fewer than ``limit``, and their values.
+
+    They come by falling use, and a last entry of zeros stands for all other keys.
+    """
+    (total,) = table.rows.selectExpr("coalesce(sum(uses), 0)").first()
+    head = table.rows.where(F.col("uses") > total // max(limit, 1)).toArrow().sort_by([("uses", "descending")])
     values = np.array([np.append(head[name].to_numpy(), 0.0) for name in table.values])
     return np.append(head["key"].to_numpy(), -1).view(np.uint64), values
 

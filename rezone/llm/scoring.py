@@ -36,7 +36,7 @@ def _fit_word_frequencies(docs: DataFrame, scratch: Scratch) -> tuple[KeyTable,
     return KeyTable(_tokens, counts.withColumns(values).drop("trained"), list(values)), total
 
 
-def score_documents(docs: DataFrame, held_out: Column, depth: int = 4, max_broadcast_keys: int = 2**20) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, depth: int = 4, max_broadcast_keys: int = 2**22) -> DataFrame:
     """Learn from the documents that are not ``held_out``, and score all of them, with A-Z in lower case.
 
     Returns, for every input row, ``doc_id``, ``held_out`` and:
