@@ -5,13 +5,14 @@ all contributing zones, also those where it did not stand, without a zero row fo
 
 Usually a zone overlaps a handful of old ones. Its tallies are then shuffled to one place while their
 parties still share a row, and nothing moves again. If any zone is crowded, votes and totals are
-instead summed on the map side and joined, so that no task receives a whole zone.
+instead summed on the map side and joined, so that no task receives a whole zone. Either way, the
+lineage is built once per zone and joined to the finished sums.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from rezone.functions.numeric import estimated_share, percent, snap, weight_text
 from rezone.operators.tallies import TALLY_KEY, filter_observed
 from rezone.operators.weights import join_zone_attributes
 from rezone.rules import TOTALS
+from rezone.runtime import materialize
 
 ZONE_KEY = ("period", "target_id", "ballot")
 ESTIMATE_SCHEMA = (
@@ -61,11 +63,12 @@ def weighted_votes(contributions: DataFrame, keys: Sequence[str], *more: Column)
 class Contributions:
     """What old zones contribute to new ones: each tally with its ``weight`` in each zone.
 
-    Results have a row per ``zone_key`` and party. ``is_gathered`` says that the rows are partitioned by zone.
+    Results have a row per ``zone_id``, ``per`` and party. ``is_gathered`` has each zone summed in one task.
     """
 
-    rows: DataFrame
-    zone_key: list[str]
+    weighed: DataFrame
+    zone_id: Sequence[str]
+    per: Sequence[str]
     is_gathered: bool
 
     @classmethod
@@ -80,49 +83,57 @@ class Contributions:
         """Weigh the tallies that have votes. :func:`has_crowded_zone` tells whether a zone ``may_be_crowded``."""
         rows = join_crosswalk(filter_observed(tallies), weights)
         rows = rows.select(*zone_id, *per, "source_id", "weight", *TOTALS, "party_votes")
-        return cls(rows if may_be_crowded else rows.repartition(*zone_id), [*zone_id, *per], not may_be_crowded)
+        return cls(rows, zone_id, per, not may_be_crowded)
+
+    @property
+    def zone_key(self) -> list[str]:
+        """The columns that a zone's totals and lineage belong to."""
+        return [*self.zone_id, *self.per]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The weighed tallies, partitioned for summing."""
+        return self.weighed.repartition(*self.zone_id) if self.is_gathered else self.weighed
+
+    def materialized(self) -> Contributions:
+        """The same contributions, computed once for several uses."""
+        return replace(self, weighed=materialize(self.weighed))
+
+    def where(self, condition: Column) -> Contributions:
+        """The contributions to the zones, periods and ballots that meet a condition."""
+        return replace(self, weighed=self.weighed.where(condition))
 
     def weighted_votes(self) -> DataFrame:
         """Unrounded ``votes`` per zone and party."""
         return weighted_votes(self.rows, self.zone_key)
 
     def weighted_sums(
-        self,
-        per_party: Sequence[Column] = (),
-        per_zone: Mapping[str, Column] | None = None,
-        describe_zones: Callable[[DataFrame], DataFrame] = lambda zones: zones,
+        self, per_party: Sequence[Column] = (), per_zone: Mapping[str, Column] | None = None
     ) -> DataFrame:
         """Unrounded ``votes`` per zone and party, with the zone's totals. A null total counts as 0.
 
-        ``per_party`` and ``per_zone`` are further aggregates. ``describe_zones`` may derive or join
-        columns that hold for a whole zone, before they are repeated for each of its parties.
+        ``per_party`` and ``per_zone`` are further aggregates, whose values must be of a fixed size.
         """
         totals = {f"zone_{name}": F.expr(f"sum(weight * coalesce({name}, 0))") for name in TOTALS}
         figures = {**totals, **(per_zone or {})}
         if self.is_gathered:
             zone = Window.partitionBy(*self.zone_key)
-            rows = describe_zones(self.rows.withColumns({name: value.over(zone) for name, value in figures.items()}))
-            descriptions = [name for name in rows.columns if name not in (*self.rows.columns, *totals)]
-            same_totals = (F.max(name).alias(name) for name in totals)
-            sums = weighted_votes(rows, [*self.zone_key, *descriptions], *same_totals, *per_party)
+            rows = self.rows.withColumns({name: value.over(zone) for name, value in figures.items()})
+            sums = weighted_votes(rows, self.zone_key, *(F.max(name).alias(name) for name in figures), *per_party)
         else:
             zones = self.rows.groupBy(*self.zone_key).agg(*(value.alias(name) for name, value in figures.items()))
-            sums = weighted_votes(self.rows, self.zone_key, *per_party).join(describe_zones(zones), self.zone_key)
+            sums = weighted_votes(self.rows, self.zone_key, *per_party).join(zones, self.zone_key)
         return sums.withColumnsRenamed(dict(zip(totals, TOTALS)))
 
-
-def collect_lineage() -> Column:
-    """An aggregate: the contributing old zones with their printed weights."""
-    return F.collect_list(F.struct("source_id", weight_text("weight").alias("weight")))
-
-
-def print_lineage(zones: DataFrame) -> DataFrame:
-    """Replace the ``lineage`` by two aligned lists as text: ascending ``source_ids``, and their ``weights``."""
-    lists = {
-        "source_ids": F.expr("array_join(CAST(lineage.source_id AS array<string>), ', ')"),
-        "weights": F.array_join("lineage.weight", ", "),
-    }
-    return zones.withColumn("lineage", F.sort_array("lineage")).withColumns(lists).drop("lineage")
+    def lineage(self) -> DataFrame:
+        """Per zone, two aligned lists as text: the ascending ``source_ids`` that contribute, and their ``weights``."""
+        entries = F.sort_array(F.collect_list(F.struct("source_id", weight_text("weight").alias("weight"))))
+        zones = self.weighed.groupBy(*self.zone_key).agg(entries.alias("entries"))
+        return zones.selectExpr(
+            *self.zone_key,
+            "array_join(CAST(entries.source_id AS array<string>), ', ') AS source_ids",
+            "array_join(entries.weight, ', ') AS weights",
+        )
 
 
 def filter_min_estimate(votes: DataFrame, minimum: float = MIN_VOTES) -> DataFrame:
@@ -143,8 +154,9 @@ def round_estimates(sums: DataFrame) -> DataFrame:
 
 def reallocate(contributions: Contributions, targets: DataFrame) -> DataFrame:
     """The contributions of both ballots restated on today's named zones, in ``ESTIMATE_COLUMNS``."""
-    sums = contributions.weighted_sums(per_zone={"lineage": collect_lineage()}, describe_zones=print_lineage)
-    return join_zone_attributes(round_estimates(sums), targets, "zone_name").selectExpr(*ESTIMATE_COLUMNS)
+    estimates = round_estimates(contributions.weighted_sums())
+    zones = join_zone_attributes(contributions.lineage(), targets, "zone_name")
+    return estimates.join(zones, contributions.zone_key).selectExpr(*ESTIMATE_COLUMNS)
 
 
 def apportion(contributions: Contributions, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rezone.operators.harmonize import merge_repeated_lines
-from rezone.operators.restate import ZONE_KEY, excessive_share_sums, override_periods
+from rezone.operators.restate import ZONE_KEY, excessive_share_sums, override_periods, reallocate, round_estimates
 from rezone.operators.weights import join_zone_attributes
 from rezone.plans.crosswalks import CrosswalkBuild
 from rezone.plans.estimate_checks import report_share_sums
@@ -39,10 +39,11 @@ def _publish(spark: SparkSession, data_dir: str, overlaps: DataFrame, folder: st
     column_names = CSV_HEADERS[csv_header]
     calendar, targets = read_calendar(spark, data_dir), read_table(spark, data_dir, "target_zones")
     tallies = merge_repeated_lines(read_line_tallies(spark, data_dir).where(calendar.lists()))
-    estimates = materialize(Restatement.of(calendar, tallies, overlaps, targets).estimates())
-    report_share_sums(excessive_share_sums(estimates))
+    contributions = Restatement.of(calendar, tallies, overlaps, targets).contributions.materialized()
+    report_share_sums(excessive_share_sums(round_estimates(contributions.weighted_sums())))
 
-    second_ballots = estimates.where(F.col("ballot") == SECOND_BALLOT)
+    is_published = (F.col("ballot") == SECOND_BALLOT) & (F.col("period") != OFFICIAL_PERIOD)
+    second_ballots = reallocate(contributions.where(is_published), targets)
     series = sink_typed_table(_with_official(spark, data_dir, second_ballots), folder, "series")
     sink_csv(sort_results(series).withColumnsRenamed(column_names), folder, "series_csv")
     return series
@@ -65,7 +66,7 @@ def rebuild_series_from_boundaries(
     data_dir: str,
     output_dir: str | None = None,
     boundaries: str | None = None,
-    vintages_per_pass: int = 16,
+    vintages_per_pass: int = 7,
     csv_header: Language = "english",
 ) -> DataFrame:
     """Publish the series from scratch: overlay the boundaries on the census, then restate the sheets.

@@ -80,6 +80,11 @@ def test_tallies_are_weighed_once_and_never_shuffled_as_one_row_per_party(large,
     assert "Exchange" not in plan.partition("Generate inline(party_votes")[0]
 
 
+def test_lineage_is_neither_a_window_value_nor_a_grouping_key(large, small_dir):
+    plan = plan_of(JOBS["reallocate_results"](large, small_dir))
+    assert "collect_list" in plan and not re.search(r"Window .*collect_list|keys=\[[^\]]*source_ids", plan)
+
+
 def test_a_crowded_zone_is_summed_on_the_map_side(large, small_dir, monkeypatch):
     monkeypatch.setattr(restate, "MAX_GATHERED_OVERLAPS", 1)
     plan = plan_of(JOBS["reallocate_results"](large, small_dir))
