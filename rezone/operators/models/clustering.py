@@ -1,98 +1,103 @@
-"""Repeatable k-means.
+"""Repeatable k-means, with all restarts advancing together in one pass over all rows per step.
 
-The starting centres come from several restarts on a small sample that is chosen by hash (Bradley and
-Fayyad, "Refining Initial Points for K-Means Clustering", 1998), and Lloyd's steps then run over all
-rows. Unlike MLlib's seeding, this does not depend on how the rows are partitioned.
+Centres are seeded by k-means++ (Arthur and Vassilvitskii, 2007), with hashes of the vectors in place of
+random draws. Unlike MLlib's seeding, this does not depend on how the rows are partitioned.
 """
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rezone.functions.literals import sql_literal
-from rezone.functions.vectors import squared_distance_sql, squared_distances
-
-SEEDING_SAMPLE = 500
-RESTARTS = 20
-MAX_STEPS = 50
+from rezone.functions.vectors import as_matrix, squared_distance_sql, squared_distances
 
-# Lloyd's steps end once they lower the sum of squared distances by less than this fraction.
-MIN_GAIN = 0.005
+# A run has converged once a step lowers its sum of squared distances by less than this fraction.
+TOLERANCE = 1e-4
 
+# Centres are rounded, so that the order in which rows were added up leaves no trace.
+_DECIMALS = 9
 
-def _seed_once(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One weighted k-means++ run on the sample: its cost and its centres."""
-    centres = sample[random.choice(len(sample), 1, p=weights / weights.sum())]
-    while len(centres) < k:
-        pull = weights * ((sample[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
-        centres = np.vstack([centres, sample[random.choice(len(sample), p=pull / pull.sum())]])
-    for _ in range(MAX_STEPS):
-        nearest, before = squared_distances(sample, centres).argmin(axis=1), centres.copy()
-        for cluster in np.unique(nearest):
-            centres[cluster] = np.average(sample[nearest == cluster], axis=0, weights=weights[nearest == cluster])
-        if np.array_equal(before, centres):
-            break
-    return weights @ squared_distances(sample, centres).min(axis=1), centres
 
+def _seed(rows: DataFrame, vector: str, k: int, restarts: int) -> np.ndarray:
+    """Up to ``k`` distinct centres per restart, each drawn in proportion to its squared distance from the earlier.
 
-def _starting_centres(rows: DataFrame, vector: str, k: int) -> np.ndarray:
-    """Centres from a priority sample of the distinct vectors (Duffield, Lund and Thorup, 2007).
-
-    A vector is the likelier to be drawn the more often it occurs and the farther out it lies, so a
-    small but distant group is not missed.
+    A draw is a race of exponential waiting times, which is won by the minimum of an aggregate.
     """
-    moments = rows.selectExpr(f"posexplode({vector}) AS (axis, value)").groupBy("axis")
-    axes = sorted(moments.agg(F.avg("value").alias("mean"), F.var_pop("value").alias("variance")).collect())
-    if not axes:
-        return np.empty((0, 0))
-    mean, variance = [round(axis.mean, 6) for axis in axes], round(sum(axis.variance for axis in axes), 6) + 1e-6
-    drawn = (
-        rows.groupBy(vector)
-        .agg(F.count("*").alias("copies"))
-        .selectExpr("*", f"copies * ({variance}D + {squared_distance_sql(vector, sql_literal(mean))}) AS importance")
-        .selectExpr("*", f"importance * {2**40} / (pmod(xxhash64({vector}), {2**40}) + 1) AS priority")
-        .orderBy(F.desc("priority"), vector)
-        .take(SEEDING_SAMPLE + 1)
-    )
-    threshold = drawn.pop().priority if len(drawn) > SEEDING_SAMPLE else 0
-    sample = np.array([row[vector] for row in drawn])
-    weights = np.array([row.copies * max(1, threshold / row.importance) for row in drawn])
-    random = np.random.default_rng(0)
-    runs = (_seed_once(sample, weights, min(k, len(sample)), random) for _ in range(RESTARTS))
-    return min(runs, key=lambda run: run[0])[1]
-
-
-def _assign(rows: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
-    cost = squared_distance_sql(vector, "centre")
-    costs = f"transform({sql_literal(centres)}, (centre, i) -> ({cost} AS cost, i AS cluster))"
-    return rows.selectExpr("*", f"inline(array(array_min({costs})))")
+    distinct = rows.groupBy(F.col(vector).alias("spot")).count()
+    entrants = distinct.withColumn("restart", F.expr(f"explode(sequence(0, {restarts - 1}))"))
+    centres = []
+    while len(centres) < k:
+        pull = "1"
+        if centres:
+            chosen = f"{sql_literal(np.stack(centres, axis=1))}[restart]"
+            pull = f"array_min(transform({chosen}, centre -> {squared_distance_sql('spot', 'centre')}))"
+        uniform = f"(pmod(xxhash64(spot, restart, {len(centres)}), {2**40}) + 0.5D) / {2**40}"
+        winner = F.expr(f"min_by(spot, try_divide(-ln({uniform}), count * {pull}))")
+        winners = [spot for _, spot in sorted(entrants.groupBy("restart").agg(winner).collect())]
+        if not winners or None in winners:
+            break
+        centres.append(np.array(winners))
+    return np.stack(centres, axis=1) if centres else np.empty((restarts, 0, 0))
+
+
+def _cluster_sums(rows: DataFrame, vector: str, centres: np.ndarray) -> np.ndarray:
+    """Per run and cluster: the sum of each coordinate, the number of rows, and the sum of squared distances."""
+    shape = (*centres.shape[:2], centres.shape[2] + 2)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for spots in (as_matrix(batch[vector]) for batch in batches):
+            for run, own in enumerate(centres):
+                squares = squared_distances(spots, own)
+                figures = np.column_stack([spots, np.ones(len(spots)), squares.min(axis=1)])
+                sums[run] += np.eye(len(own))[squares.argmin(axis=1)].T @ figures
+        yield pa.record_batch({"place": np.arange(sums.size), "value": sums.ravel()})
+
+    totals = rows.select(vector).mapInArrow(add_up, "place bigint, value double").groupBy("place").sum("value")
+    return np.reshape([value for _, value in sorted(totals.collect())], shape)
+
+
+def _best_centres(rows: DataFrame, vector: str, centres: np.ndarray, max_steps: int) -> np.ndarray:
+    """Take Lloyd's steps until every run has converged, and return the cheapest that uses all its clusters."""
+    costs, unused = np.full(len(centres), np.inf), np.zeros(len(centres))
+    moving = np.arange(len(centres))
+    for _ in range(max_steps):
+        sums = _cluster_sums(rows, vector, centres[moving])
+        sizes, cost = sums[:, :, -2:-1], sums[:, :, -1].sum(axis=1)
+        means = np.where(sizes > 0, sums[:, :, :-2] / np.maximum(sizes, 1), centres[moving])
+        gains = cost < (1 - TOLERANCE) * costs[moving]
+        costs[moving], unused[moving] = cost, (sizes == 0).sum(axis=(1, 2))
+        moving = moving[gains]
+        centres[moving] = means[gains].round(_DECIMALS)
+        if not len(moving):
+            break
+    else:
+        warnings.warn(f"{len(moving)} k-means runs did not converge in {max_steps} steps.", RuntimeWarning, 3)
+    return centres[np.lexsort((costs.astype(np.float32), unused))[0]]
 
 
-def k_means(rows: DataFrame, vector: str, k: int) -> DataFrame:
+def k_means(rows: DataFrame, vector: str, k: int, restarts: int = 10, max_steps: int = 300) -> DataFrame:
     """Add each row's ``cluster``, from 0, and its ``distance`` from the mean of that cluster.
 
-    ``rows`` is read once per step, so it should be materialized.
+    Warns if a run has not converged after ``max_steps``. ``rows`` is read once per step, so it should
+    be materialized.
     """
-    centres = _starting_centres(rows, vector, k)
-    if not centres.size:
+    seeds = _seed(rows, vector, k, restarts)
+    if not seeds.size:
         return rows.selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS distance")
 
-    mean = f"array({', '.join(f'avg({vector}[{axis}])' for axis in range(centres.shape[1]))}) AS mean"
-    assigned, previous_cost = None, np.inf
-    for _ in range(MAX_STEPS):
-        candidate = _assign(rows, vector, centres)
-        clusters = candidate.groupBy("cluster").agg(F.expr(mean), F.sum("cost").alias("cost")).collect()
-        if assigned is not None and len(clusters) < len(centres):
-            break
-        assigned, cost = candidate, sum(cluster.cost for cluster in clusters)
-        for cluster in clusters:
-            centres[cluster.cluster] = cluster.mean
-        if cost >= (1 - MIN_GAIN) * previous_cost:
-            break
-        previous_cost = cost
+    centres = _best_centres(rows, vector, seeds, max_steps)
+    cost = squared_distance_sql(vector, "centre")
+    costs = f"transform({sql_literal(centres)}, (centre, i) -> ({cost} AS cost, i AS cluster))"
+    assigned = rows.selectExpr("*", f"array_min({costs}).cluster AS cluster")
+    mean = f"array({', '.join(f'avg({vector}[{axis}])' for axis in range(centres.shape[1]))})"
+    for cluster, middle in assigned.groupBy("cluster").agg(F.expr(mean)).collect():
+        centres[cluster] = middle
     distance = squared_distance_sql(vector, f"{sql_literal(centres)}[cluster]")
-    return assigned.selectExpr("* EXCEPT (cost)", f"sqrt({distance}) AS distance")
+    return assigned.selectExpr("*", f"sqrt({distance}) AS distance")

@@ -7,6 +7,7 @@ and what is solved afterwards has the size of a profile, whatever the number of
 from __future__ import annotations
 
 import math
+import warnings
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -103,7 +104,8 @@ def fit_transition_rates(products: np.ndarray, inputs: int, max_steps: int = 100
     """Least squares of the last variables on the first ``inputs``, each input's rates being proportions.
 
     ``products`` has no constant term. The method is accelerated projected gradient descent with
-    restarts. It stops when the duality gap proves the error to be within 0.1% of the least possible.
+    restarts. It stops when the duality gap proves the error to be within 0.1% of the least possible,
+    and warns if ``max_steps`` do not get there.
     """
     own, mixed = products[:inputs, :inputs], products[:inputs, inputs:]
     scale = np.sqrt(np.diag(own))
@@ -118,4 +120,6 @@ def fit_transition_rates(products: np.ndarray, inputs: int, max_steps: int = 100
             break
         momentum_steps = 0 if ((ahead - rates) * (rates - previous) / step).sum() > 0 else momentum_steps + 1
         ahead = rates + momentum_steps / (momentum_steps + 3) * (rates - previous)
+    else:
+        warnings.warn(f"The transition rates did not converge in {max_steps} steps.", RuntimeWarning, stacklevel=2)
     return rates

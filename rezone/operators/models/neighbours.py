@@ -101,13 +101,18 @@ def _nearest(found: DataFrame, key: str, count: int) -> DataFrame:
 
 
 def nearest_profiles(
-    profiles: DataFrame, k: int, thoroughness: float = 1.0, block_size: int = PROFILES_PER_BLOCK
+    profiles: DataFrame,
+    k: int,
+    thoroughness: float = 1.0,
+    block_size: int = PROFILES_PER_BLOCK,
+    max_pivots: int = MAX_PIVOTS,
 ) -> DataFrame:
     """For each ``target_id``, the ``k`` others with the nearest ``profile``, by ``place`` and ``distance``.
 
     With a ``thoroughness`` of 1 the search is exact. A lower value shrinks the radius in which other
     cells are visited. That loses little in many dimensions, where a neighbour hardly ever lies
-    straight across a dividing plane.
+    straight across a dividing plane. There are as many pivots as the square root of the number of
+    profiles, up to ``max_pivots``; they affect what is found only below a ``thoroughness`` of 1.
     """
     fingerprint = list(_FINGERPRINT)
     hashes = {name: F.expr(value) for name, value in _FINGERPRINT.items()}
@@ -118,7 +123,7 @@ def nearest_profiles(
     # Equal profiles search once, and no more than k + 1 of them can be anybody's neighbour.
     copy_no = F.row_number().over(Window.partitionBy(*fingerprint).orderBy("target_id"))
     members = profiles.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
-    chosen = members.where("copy_no = 1").orderBy(F.xxhash64("target_id")).take(min(math.isqrt(count), MAX_PIVOTS))
+    chosen = members.where("copy_no = 1").orderBy(F.xxhash64("target_id")).take(min(math.isqrt(count), max_pivots))
     pivots = profiles.sparkSession.sparkContext.broadcast(np.array([row.profile for row in chosen]))
 
     members = materialize(members.repartition(tasks, "target_id").withColumn("cell", _own_cell(pivots)))

@@ -14,7 +14,7 @@ from rezone.functions.literals import sql_literal
 from rezone.functions.vectors import dot_sql
 from rezone.operators.models.clustering import k_means
 from rezone.operators.models.linear_models import cross_products, fit_ridge, fit_transition_rates, principal_axes
-from rezone.operators.models.neighbours import nearest_profiles
+from rezone.operators.models.neighbours import MAX_PIVOTS, nearest_profiles
 from rezone.operators.models.profiles import election_profiles, history_profiles, mean_profiles, with_previous
 from rezone.plans.inputs import Restatement
 from rezone.rules import COVERAGE, MAIN_PARTIES, SECOND_BALLOT
@@ -41,13 +41,15 @@ def similar_zones(
     data_dir: str,
     neighbours: int = 5,
     thoroughness: float = 0.4,
+    max_pivots: int = MAX_PIVOTS,
     parties: Sequence[str] = MAIN_PARTIES,
 ) -> DataFrame:
     """Find for each of today's zones the others that have voted most like it since 1990.
 
     The default ``thoroughness`` misses about one true neighbour in a hundred; 1 makes the search exact.
+    ``max_pivots`` bounds the profiles that are broadcast to divide the others into cells.
     """
-    return nearest_profiles(_histories(spark, data_dir, parties), neighbours, thoroughness)
+    return nearest_profiles(_histories(spark, data_dir, parties), neighbours, thoroughness, max_pivots=max_pivots)
 
 
 def cluster_zone_profiles(

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from rezone.operators.models.clustering import k_means
+from rezone.operators.models.linear_models import fit_transition_rates
 from rezone.operators.models.neighbours import nearest_profiles
 from rezone.plans import models
 from rezone.plans.trends import approx_share_quantiles
@@ -84,6 +85,22 @@ def test_clustering_finds_a_tiny_distant_group_whatever_the_partitioning(spark):
     assert [target for target, cluster in first if cluster == first[3_000][1]] == [3_000, 3_001, 3_002]
 
 
+def test_thousands_of_profiles_are_clustered_as_well_as_by_ten_converged_runs(spark):
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(6_000, 6)) + random.normal(scale=3, size=(9, 6))[random.integers(9, size=6_000)]
+    profiles = spark.createDataFrame(list(enumerate(vectors.tolist())), PROFILES).coalesce(2).checkpoint()
+    (cost,) = k_means(profiles, "profile", 5).selectExpr("sum(distance * distance)").first()
+    assert cost <= 1.02 * best_k_means_cost(vectors, 5)
+
+
+def test_fits_that_are_cut_short_say_so(spark):
+    vectors = np.random.default_rng(4).random((40, 6))
+    with pytest.warns(RuntimeWarning, match="did not converge"):
+        k_means(spark.createDataFrame(list(enumerate(vectors.tolist())), PROFILES), "profile", 2, max_steps=1)
+    with pytest.warns(RuntimeWarning, match="did not converge"):
+        fit_transition_rates(vectors.T @ vectors, 3, max_steps=1)
+
+
 def test_fewer_distinct_profiles_than_clusters(spark):
     profiles = spark.createDataFrame([(1, [1.0]), (2, [1.0]), (3, [4.0])], PROFILES)
     assert rows(k_means(profiles, "profile", 5), "distance") == [(0.0,)] * 3
