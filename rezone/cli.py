@@ -1,4 +1,4 @@
-"""The command line: one command per job, and one that imports an archive of files."""
+"""The command line: one command per job, one that imports an archive of files, and one for housekeeping."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from rezone.plans.importing import Archive, import_archive
 from rezone.session import get_session, size_shuffles
 from rezone.sources.folders import Folder
 from rezone.sources.sinks import sink_typed_table
+from rezone.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +63,10 @@ def build_parser() -> argparse.ArgumentParser:
     for setting in dataclasses.fields(Archive):
         importer.add_argument(f"--{_dashed(setting.name)}", default=setting.default, help=setting.metadata["help"])
 
+    lister = commands.add_parser("list-superseded", help="Print the folders that an updated table no longer needs.")
+    lister.set_defaults(handler=_list_superseded)
+    lister.add_argument("table_dir", help="the folder of the table")
+
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(_dashed(name), help=description.splitlines()[0], description=description)
@@ -86,6 +91,11 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("The input tables are in %s.", args.data_dir)
 
 
+def _list_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in VersionedTable.open(spark, args.table_dir).superseded_folders():
+        print(folder)
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     size_shuffles(spark, Folder(spark, args.data_dir).size())
     options = {option.name: getattr(args, option.name) for option in _options_of(args.job)}

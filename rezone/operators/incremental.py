@@ -1,18 +1,18 @@
 """Keep stored reports and estimates current.
 
-The tables are divided by period and, once they are large, into buckets of zones. An update rewrites
-only the buckets that it touches.
+The tables are divided by period and, once they are large, into buckets of zones. An update writes
+only its own rows, as a new layer of the buckets that it touches.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rezone.operators.groups import distinct_keys
 from rezone.operators.restate import ZONE_KEY
-from rezone.operators.tallies import TALLY_KEY, current_tallies
+from rezone.operators.tallies import REPORT_ORDER, TALLY_KEY, current_tallies
 from rezone.runtime import materialize, parts_of
 from rezone.sources.versioned import VersionedTable
 
@@ -32,10 +32,19 @@ def period_buckets_sql(zone_id: str, reports: DataFrame) -> str:
     return f"period * {buckets}L + pmod(xxhash64({zone_id}), {buckets})"
 
 
+def tally_table(spark: SparkSession, path: str, feed: DataFrame) -> VersionedTable:
+    """The stored current tally of every old zone and ballot, divided to suit the size of the report ``feed``."""
+    return VersionedTable(spark, path, TALLY_SCHEMA, period_buckets_sql("source_id", feed), TALLY_KEY, REPORT_ORDER)
+
+
+def zone_table(spark: SparkSession, path: str, schema: str, feed: DataFrame) -> VersionedTable:
+    """Stored results on today's zones, in which the rows of a zone and ballot are replaced together."""
+    return VersionedTable(spark, path, schema, period_buckets_sql("target_id", feed), ZONE_KEY)
+
+
 def merge_reports(stored: VersionedTable, reports: DataFrame, **progress) -> None:
-    """Merge ``reports`` into stored tallies. Only a newer report replaces one."""
-    known = stored.read(stored.partitions_of(reports))
-    stored.commit(current_tallies(known.unionByName(reports.selectExpr(*known.columns))), **progress)
+    """Merge ``reports`` into a :func:`tally_table`. Only a newer report replaces one."""
+    stored.add_layer(current_tallies(reports), **progress)
 
 
 def weights_of_touched_zones(reports: DataFrame, weights: DataFrame) -> DataFrame:
@@ -47,12 +56,11 @@ def weights_of_touched_zones(reports: DataFrame, weights: DataFrame) -> DataFram
 def replace_zones(
     stored: VersionedTable, fresh: DataFrame, touched: DataFrame, **progress
 ) -> tuple[DataFrame, DataFrame]:
-    """Let ``fresh`` replace all stored rows of the ``touched`` zones, so rows that no longer hold go too.
+    """Let ``fresh`` replace all rows of the ``touched`` zones in a :func:`zone_table`, so outdated rows go too.
 
     Returns the stored rows of these zones before and after.
     """
-    key, partitions = list(ZONE_KEY), stored.partitions_of(touched)
-    zones, known = distinct_keys(touched, key), stored.read(partitions)
-    merged = known.join(zones, key, "left_anti").unionByName(fresh.selectExpr(*known.columns))
-    stored.commit(merged, replaces=partitions, **progress)
-    return known.join(zones, key, "left_semi"), stored.read(partitions).join(zones, key, "left_semi")
+    zones, partitions = distinct_keys(touched, ZONE_KEY), stored.partitions_of(touched)
+    before = stored.read(partitions, zones)
+    stored.add_layer(fresh, zones, **progress)
+    return before, stored.read(partitions, zones)

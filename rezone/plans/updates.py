@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rezone.operators import incremental
@@ -16,40 +16,55 @@ from rezone.plans.inputs import Restatement
 from rezone.rules import TOTALS
 from rezone.runtime import collect_bounded, distinct_years, materialize, output_folder
 from rezone.sources.tables import read_table
-from rezone.sources.versioned import VersionedTable
 
 FIRST_ESTIMATES_AT = datetime(2025, 2, 10, tzinfo=UTC)
 
 _DAY = 86_400
+_DAY_NUMBER = f"floor(unix_seconds(received_at) / {_DAY})"
 
 # The table keeps a count for each day of the feed, for up to a century.
 MAX_DAYS = 36_525
 
 
+def _count_by_day(reports: DataFrame) -> dict[int, int]:
+    """How many reports were received on each UTC day, counted from 1970."""
+    return dict(collect_bounded(reports.groupBy(F.expr(_DAY_NUMBER)).count(), MAX_DAYS, "days"))
+
+
+def _received_on(days: list[int]) -> Column:
+    """Whether a report was received on one of some ascending days. The range of times reaches the scan."""
+    start, end = days[0] * _DAY, (days[-1] + 1) * _DAY
+    in_range = F.expr(f"received_at >= timestamp_seconds({start}) AND received_at < timestamp_seconds({end})")
+    return in_range & F.expr(_DAY_NUMBER).isin(days)
+
+
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    key = [*ZONE_KEY, "party"]
+    change = "CASE WHEN old_votes IS NULL THEN 'insert' WHEN new_votes IS NULL THEN 'delete' ELSE 'update' END"
+    return (
+        before.selectExpr(*key, "votes AS old_votes", "share AS old_share")
+        .join(after.selectExpr(*key, "votes AS new_votes", "share AS new_share"), key, "full")
+        .where("NOT (old_votes <=> new_votes AND old_share <=> new_share)")
+        .selectExpr(*key, f"{change} AS change", "old_votes", "new_votes", "old_share", "new_share")
+    )
+
+
 def upsert_current_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep a table of each zone's current count, merging the feed in batches of whole UTC days.
 
     The table notes how many reports of each day it has merged. A later run takes up only the days
-    that are new or have grown, and a batch rewrites only the partitions it has reports for.
+    that are new or have grown, and a batch writes only its own reports.
     """
     reports = read_table(spark, data_dir, "zone_reports")
-    path = f"{output_folder(spark, output_dir)}/current_reports"
-    stored = VersionedTable(spark, path, incremental.TALLY_SCHEMA, incremental.period_buckets_sql("source_id", reports))
-    merged = dict(stored.progress.get("reports_by_day", []))
-
-    day_number = F.expr(f"floor(unix_seconds(received_at) / {_DAY}) AS number")
-    days = reports.groupBy(day_number).agg(F.count("*").alias("reports"))
-    pending = sorted(day for day in collect_bounded(days, MAX_DAYS, "days") if merged.get(day.number) != day.reports)
+    stored = incremental.tally_table(spark, f"{output_folder(spark, output_dir)}/current_reports", reports)
+    merged, received = dict(stored.progress.get("reports_by_day", [])), _count_by_day(reports)
+    pending = sorted(day for day, _ in received.items() - merged.items())
     for n in range(batches):
-        batch = pending[n * len(pending) // batches : (n + 1) * len(pending) // batches]
-        if not batch:
-            continue
-        start, end = batch[0].number * _DAY, (batch[-1].number + 1) * _DAY
-        arrived = reports.where(f"received_at >= timestamp_seconds({start}) AND received_at < timestamp_seconds({end})")
-        merged |= {day.number: day.reports for day in batch}
-        incremental.merge_reports(stored, arrived, reports_by_day=sorted(merged.items()))
+        if days := pending[n * len(pending) // batches : (n + 1) * len(pending) // batches]:
+            merged |= {day: received[day] for day in days}
+            incremental.merge_reports(stored, reports.where(_received_on(days)), reports_by_day=sorted(merged.items()))
     return stored.read().selectExpr(
         *TALLY_KEY,
         "report_id",
@@ -65,28 +80,25 @@ def refresh_corrected_estimates(
 ) -> DataFrame:
     """Bring stored estimates up to date with the reports received from ``since``, and list what changed.
 
-    If nothing is stored yet, the estimates from the earlier reports are stored first. Only zones to
-    which a later report contributes are computed again.
+    If nothing is stored yet, the estimates from the earlier reports are stored first. The table notes how
+    many reports of each day it reflects. Only the zones to which a new or grown day contributes are
+    computed again, and without such a day nothing is written.
     """
     inputs, reports = Restatement.load(spark, data_dir), read_table(spark, data_dir, "zone_reports")
-    inputs = replace(inputs, weights=materialize(inputs.weights))
     path = f"{output_folder(spark, output_dir)}/current_estimates"
-    stored = VersionedTable(spark, path, ESTIMATE_SCHEMA, incremental.period_buckets_sql("target_id", reports))
-    is_late = F.col("received_at") >= since
+    stored, is_late = incremental.zone_table(spark, path, ESTIMATE_SCHEMA, reports), F.col("received_at") >= since
+    applied, received = dict(stored.progress.get("reports_by_day", [])), _count_by_day(reports.where(is_late))
+    pending = sorted(day for day, _ in received.items() - applied.items())
+    if pending:
+        inputs = replace(inputs, weights=materialize(inputs.weights))
     if not stored.exists:
         stored.commit(replace(inputs, tallies=current_tallies(reports.where(~is_late))).estimates())
+    if not pending:
+        return _changes(stored.read([]), stored.read([]))
 
-    periods = distinct_years(reports.where(is_late), "period")
-    weights = incremental.weights_of_touched_zones(reports.where(is_late), filter_slice(inputs.weights, periods))
+    arrived = reports.where(is_late & _received_on(pending))
+    periods = distinct_years(arrived, "period")
+    weights = incremental.weights_of_touched_zones(arrived, filter_slice(inputs.weights, periods))
     needed = filter_slice(reports, periods).join(distinct_keys(weights, TALLY_KEY), list(TALLY_KEY), "left_semi")
     fresh = replace(inputs, tallies=current_tallies(needed), weights=weights).estimates()
-    before, after = incremental.replace_zones(stored, fresh, weights)
-
-    key = [*ZONE_KEY, "party"]
-    change = "CASE WHEN old_votes IS NULL THEN 'insert' WHEN new_votes IS NULL THEN 'delete' ELSE 'update' END"
-    return (
-        before.selectExpr(*key, "votes AS old_votes", "share AS old_share")
-        .join(after.selectExpr(*key, "votes AS new_votes", "share AS new_share"), key, "full")
-        .where("NOT (old_votes <=> new_votes AND old_share <=> new_share)")
-        .selectExpr(*key, f"{change} AS change", "old_votes", "new_votes", "old_share", "new_share")
-    )
+    return _changes(*incremental.replace_zones(stored, fresh, weights, reports_by_day=sorted(received.items())))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -69,12 +70,19 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        records = [name for name in self._folder.names() if name.endswith(".json")]
-        self._number = int(records[-1].removesuffix(".json")) if records else 0
+        records = self._names()
+        self.number = int(records[-1].removesuffix(".json")) if records else 0
         self.latest: dict = json.loads(self._folder.read(records[-1])) if records else {}
 
+    def _names(self) -> list[str]:
+        return [name for name in self._folder.names() if name.endswith(".json")]
+
+    def history(self) -> Iterator[dict]:
+        """All records up to the one that this journal knows as the latest."""
+        return (json.loads(self._folder.read(name)) for name in self._names() if name <= f"{self.number:010d}.json")
+
     def append(self, record: dict) -> None:
         """Make ``record`` the latest. Fails if another run has appended since this journal was opened."""
-        self._folder.create(f"{self._number + 1:010d}.json", json.dumps(record, sort_keys=True).encode())
-        self._number += 1
+        self._folder.create(f"{self.number + 1:010d}.json", json.dumps(record, sort_keys=True).encode())
+        self.number += 1
         self.latest = record

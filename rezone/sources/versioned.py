@@ -1,35 +1,52 @@
 """A partitioned Parquet table that is updated atomically.
 
-An update writes the partitions it changes to a new folder and then appends a record that says where
-each partition lies. Until then readers see the previous version, and an update that is stopped
-leaves only files that no record names.
+An update writes its rows to a new folder and then appends a record that says which folders make up each
+partition. Until then readers see the previous version, and an update that is stopped leaves only files
+that no record names.
+
+An update need not rewrite a partition. It can add a *layer* with just its own rows, which readers lay over
+the earlier ones. Once a partition has many layers, they are merged into one.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rezone.operators.groups import latest_per_key, summarize_for_join
 from rezone.runtime import collect_bounded
 from rezone.sources.folders import Folder, Journal
 
 MAX_PARTITIONS = 1_000_000
+MAX_LAYERS = 16
 
 
 class VersionedTable:
     """A table with a fixed ``schema``, divided by the integer column or SQL expression ``partition_by``.
 
-    A table that exists already keeps the division it was created with.
+    To take layers it needs a ``key`` that decides the partition. With an ``order``, each key has one row: the
+    last by those columns, in whichever layer. Without one, a key has the rows of the last layer that names it.
+    A table that exists already keeps what it was created with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str,
+        key: Sequence[str] = (),
+        order: Sequence[str] = (),
+    ):
         self._spark, self._path = spark, path
         self._schema = StructType.fromDDL(schema)
         self._journal = Journal(spark, f"{path}/_versions")
-        self._partition_by = self._journal.latest.get("partition_by", partition_by)
+        layout = {"partition_by": partition_by, "key": list(key), "order": list(order)} | self._journal.latest
+        self._partition_by, self._key, self._order = layout["partition_by"], layout["key"], layout["order"]
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
@@ -49,32 +66,80 @@ class VersionedTable:
         """What the last commit noted about the input that the table reflects."""
         return self._journal.latest.get("progress", {})
 
-    def _locations(self) -> dict[int, str]:
-        return dict(self._journal.latest.get("partitions", []))
+    def _layers(self) -> dict[int, list[str]]:
+        """The folders of each partition, oldest first."""
+        layers = {}
+        for partition, folder in self._journal.latest.get("partitions", []):
+            layers.setdefault(partition, []).append(folder)
+        return layers
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` fall in. They need only the columns that the table is divided by."""
         values = rows.selectExpr(self._partition_by).distinct()
         return [value for (value,) in collect_bounded(values, MAX_PARTITIONS, "partitions")]
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The current version, or some partitions of it. Later commits do not change what is returned."""
-        locations = self._locations()
-        wanted = locations if partitions is None else set(partitions) & set(locations)
+    def read(self, partitions: Iterable[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current version, or some ``partitions`` and distinct ``keys`` of it.
+
+        Later commits do not change what is returned.
+        """
+        layers = self._layers()
+        wanted = sorted(layers if partitions is None else set(partitions) & set(layers))
         if not wanted:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self._path}/{locations[value]}" for value in sorted(wanted)))
+        folders = [f"{self._path}/{folder}" for partition in wanted for folder in layers[partition]]
+        reader = self._spark.read.schema(f"{self._schema.toDDL()}, _layer bigint, _is_mark boolean")
+        rows = reader.option("recursiveFileLookup", True).parquet(*folders)
+        if keys is not None:
+            rows = rows.join(keys, self._key, "left_semi")
+        current = self._topmost(rows) if len(folders) > len(wanted) else rows.where("_is_mark IS NULL")
+        return current.select(self._schema.names)
+
+    def _topmost(self, rows: DataFrame) -> DataFrame:
+        if self._order:
+            return latest_per_key(rows.select(self._schema.names), self._key, self._order)
+        marks = summarize_for_join(rows.where("_is_mark"), self._key, F.max("_layer").alias("_top"))
+        return rows.where("_is_mark IS NULL").join(marks, self._key, "left").where("_layer <=> _top")
 
     def commit(self, rows: DataFrame, replaces: Iterable[int] = (), **progress) -> None:
         """Let ``rows`` replace the partitions they fall in, and also those listed in ``replaces``."""
+        replaced = set(replaces)
+        kept = {partition: folders for partition, folders in self._layers().items() if partition not in replaced}
+        written = self._write(rows.select(self._schema.names))
+        self._record(kept | {partition: [folder] for partition, folder in written.items()}, progress)
+
+    def add_layer(self, rows: DataFrame, keys: DataFrame | None = None, **progress) -> None:
+        """Lay ``rows`` over the table, which is neither read nor rewritten unless layers are due to be merged.
+
+        A table without an ``order`` needs the distinct ``keys`` that are replaced, even if by no row.
+        """
+        layer = rows.select(self._schema.names)
+        if not self._order:
+            layer = layer.unionByName(keys.withColumn("_is_mark", F.lit(True)), allowMissingColumns=True)
+            layer = layer.withColumn("_layer", F.lit(self._journal.number + 1).cast("bigint"))
+        layers = self._layers()
+        for partition, folder in self._write(layer).items():
+            layers.setdefault(partition, []).append(folder)
+        self._record(layers, progress)
+        if crowded := [partition for partition, folders in layers.items() if len(folders) > MAX_LAYERS]:
+            self.commit(self.read(crowded), replaces=crowded, **progress)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions consist of. They may be removed once nobody reads those."""
+        named = {folder for record in self._journal.history() for _, folder in record["partitions"]}
+        current = {folder for folders in self._layers().values() for folder in folders}
+        return [f"{self._path}/{folder}" for folder in sorted(named - current)]
+
+    def _write(self, rows: DataFrame) -> dict[int, str]:
+        """Store rows that no record names yet, and return the folder of each of their partitions."""
         folder = f"data-{uuid.uuid4().hex}"
-        divided = rows.selectExpr(*self._schema.names, f"{self._partition_by} AS part")
+        divided = rows.selectExpr("*", f"{self._partition_by} AS part")
         divided.hint("rebalance", "part").write.parquet(f"{self._path}/{folder}", partitionBy="part")
-
         names = [name for name in Folder(self._spark, f"{self._path}/{folder}").names() if name.startswith("part=")]
-        replaced = set(replaces)
-        locations = {value: place for value, place in self._locations().items() if value not in replaced}
-        locations |= {int(name.removeprefix("part=")): f"{folder}/{name}" for name in names}
+        return {int(name.removeprefix("part=")): f"{folder}/{name}" for name in names}
+
+    def _record(self, layers: dict[int, list[str]], progress: dict) -> None:
         layout = {"schema": self._schema.toDDL(), "partition_by": self._partition_by}
-        self._journal.append({**layout, "partitions": sorted(locations.items()), "progress": progress})
+        layout |= {"key": self._key, "order": self._order}
+        partitions = [(partition, folder) for partition in sorted(layers) for folder in layers[partition]]
+        self._journal.append({**layout, "partitions": partitions, "progress": progress})

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rezone.operators import incremental
-from rezone.operators.restate import round_estimates
-from rezone.operators.tallies import filter_slice
+from rezone.operators.groups import distinct_keys
+from rezone.operators.restate import ZONE_KEY, round_estimates
+from rezone.operators.tallies import TALLY_KEY, filter_slice
 from rezone.plans.inputs import Restatement
 from rezone.rules import SECOND_BALLOT
 from rezone.runtime import distinct_years, materialize, output_folder
@@ -47,9 +48,10 @@ def keep_results_current(
     def update(batch: DataFrame, batch_no: int) -> None:
         incremental.merge_reports(tallies, batch, batch_no=batch_no)
         touched = incremental.weights_of_touched_zones(batch, filter_slice(weights, distinct_years(batch, "period")))
-        needed = replace(inputs, tallies=tallies.read(tallies.partitions_of(touched)), weights=touched)
+        counted = tallies.read(tallies.partitions_of(touched), distinct_keys(touched, TALLY_KEY))
+        needed = replace(inputs, tallies=counted, weights=touched)
         sums = needed.contributions.weighted_sums(per_zone={"reported_weight": F.sum("weight")})
-        incremental.replace_zones(results, round_estimates(sums), touched, batch_no=batch_no)
+        results.add_layer(round_estimates(sums), distinct_keys(touched, ZONE_KEY), batch_no=batch_no)
 
     run_to_end(reports, folder, update)
 
@@ -60,9 +62,8 @@ def stream_restated_results(
     """Keep the second-ballot results on today's zones current while reports and corrections stream in."""
     folder = f"{output_folder(spark, output_dir)}/restated_results"
     inputs, feed = Restatement.load(spark, data_dir), read_table(spark, data_dir, "zone_reports")
-    by_source, by_target = (incremental.period_buckets_sql(zone_id, feed) for zone_id in ("source_id", "target_id"))
-    tallies = VersionedTable(spark, f"{folder}/current_reports", incremental.TALLY_SCHEMA, by_source)
-    results = VersionedTable(spark, f"{folder}/table", LIVE_RESULT_SCHEMA, by_target)
+    tallies = incremental.tally_table(spark, f"{folder}/current_reports", feed)
+    results = incremental.zone_table(spark, f"{folder}/table", LIVE_RESULT_SCHEMA, feed)
 
     reports = filter_slice(_report_stream(spark, data_dir, folder, batches), inputs.calendar.periods, SECOND_BALLOT)
     keep_results_current(reports, inputs, tallies, results, folder)

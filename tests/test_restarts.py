@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rezone.catalog import JOBS
+from rezone.cli import main
 from rezone.operators import incremental
 from rezone.plans import publishing, updates
+from rezone.sources import versioned
 from rezone.sources.folders import Journal
 from rezone.sources.tables import read_table
 from rezone.sources.versioned import VersionedTable
@@ -88,20 +90,28 @@ def test_buckets_of_zones_change_no_result(spark, awkward_dir, monkeypatch, name
     assert_same_table(JOBS[name](spark, awkward_dir).toArrow(), defined_result(awkward_dir, name))
 
 
-def test_one_report_rewrites_one_bucket_however_the_feed_has_grown(spark, small_dir, tmp_path, monkeypatch):
+def stored_rows(folder):
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def test_a_merge_writes_only_its_own_reports_however_the_feed_has_grown(spark, small_dir, tmp_path, monkeypatch):
     reports = read_table(spark, small_dir, "zone_reports").where("period = 2021")
 
     def open_table(buckets):
         monkeypatch.setattr(incremental, "parts_of", lambda _: buckets * incremental.PARTS_PER_BUCKET)
-        division = incremental.period_buckets_sql("source_id", reports)
-        return VersionedTable(spark, str(tmp_path), incremental.TALLY_SCHEMA, division)
+        return incremental.tally_table(spark, str(tmp_path), reports)
 
     incremental.merge_reports(open_table(4), reports)
-    before = open_table(4).read()
+    before, written = open_table(4).read(), stored_rows(tmp_path)
     incremental.merge_reports(open_table(9), reports.orderBy("report_id").limit(1))
-    after = open_table(9).read()
-    assert rows(after) == rows(before)
-    assert len(before.inputFiles()) > 1 and len(set(before.inputFiles()) - set(after.inputFiles())) == 1
+    assert rows(open_table(9).read()) == rows(before)
+    assert len(before.inputFiles()) > 1 and stored_rows(tmp_path) == written + 1
+
+
+@pytest.mark.parametrize("name", ["upsert_current_reports", "stream_restated_results"])
+def test_merging_layers_changes_no_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(versioned, "MAX_LAYERS", 1)
+    assert_same_table(JOBS[name](spark, awkward_dir).toArrow(), defined_result(awkward_dir, name))
 
 
 def test_a_stopped_rebuild_redoes_only_the_unfinished_vintages(spark, awkward_dir, tmp_path):
@@ -120,7 +130,9 @@ def test_a_stopped_rebuild_redoes_only_the_unfinished_vintages(spark, awkward_di
 
 def test_a_refresh_stores_the_new_estimates_and_a_second_one_changes_nothing(spark, awkward_dir, tmp_path):
     assert not updates.refresh_corrected_estimates(spark, awkward_dir, str(tmp_path)).isEmpty()
+    files = set(tmp_path.rglob("*"))
     assert updates.refresh_corrected_estimates(spark, awkward_dir, str(tmp_path)).isEmpty()
+    assert set(tmp_path.rglob("*")) == files
     stored = VersionedTable.open(spark, f"{tmp_path}/current_estimates")
     assert_same_table(stored.read().toArrow(), defined_result(awkward_dir, "reallocate_results"))
 
@@ -150,6 +162,20 @@ class TestVersionedTable:
         assert rows(before) == [(0, "old"), (1, "old"), (2, "old")]
         assert open_table().read([0]).inputFiles() == untouched
 
+    def test_a_layer_replaces_whole_keys_and_merged_layers_are_listed(self, spark, tmp_path, monkeypatch, capsys):
+        monkeypatch.setattr(versioned, "MAX_LAYERS", 2)
+        table = VersionedTable(spark, str(tmp_path), "id bigint, value bigint", "id DIV 100", key=["id"])
+        table.commit(spark.range(6).selectExpr("id DIV 2 AS id", "id AS value"))
+        table.add_layer(spark.sql("SELECT 1L AS id, 9L AS value"), keys=spark.range(1, 3))
+        assert rows(table.read()) == [(0, 0), (0, 1), (1, 9)] and not table.superseded_folders()
+
+        table.add_layer(spark.sql("SELECT 2L AS id, 8L AS value"), keys=spark.range(2, 3))
+        main(["list-superseded", str(tmp_path)])
+        listed = capsys.readouterr().out.split()
+        current = VersionedTable.open(spark, str(tmp_path)).read()
+        assert rows(current) == [(0, 0), (0, 1), (1, 9), (2, 8)]
+        assert len(listed) == 3 and not any(folder in file for folder in listed for file in current.inputFiles())
+
     def test_a_failed_commit_leaves_the_last_version_readable(self, spark, open_table):
         open_table().commit(spark.range(1).withColumn("value", F.lit("old")), batch_no=1)
         with pytest.raises(Exception, match="broken"):
