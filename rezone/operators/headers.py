@@ -1,8 +1,8 @@
 """Derive one canonical name per column from a sheet's stacked header rows.
 
-The header of a sheet is held as an array with one element per column, so naming needs no shuffle
-and also works on a stream. The levels of a header are the ``label`` (a total or a party), the
-``ballot`` and the ``stage`` (final or previous-period figures).
+The header of a sheet is held as an array with one element per column, so naming needs no shuffle.
+The levels of a header are the ``label`` (a total or a party), the ``ballot`` and the ``stage`` (final
+or previous-period figures).
 """
 
 from __future__ import annotations
@@ -15,28 +15,31 @@ from pyspark.sql import functions as F
 from rezone import rules
 from rezone.functions.literals import sql_literal
 from rezone.functions.text import rewrite_first_matches, slugify
-from rezone.runtime import broadcast_if_small, cores_of, parts_of, spread
+from rezone.runtime import fits_into, materialize, parts_of, spread, tasks_for
 from rezone.sources.sheets import LAYOUT_COLUMNS, scan_header_block
 
 LEVELS = ("label", "ballot", "stage")
 
-# Resolved headers are broadcast up to this size, and joined by a shuffle beyond it.
+# Distinct headers are resolved once and broadcast up to this number and size.
+MAX_BROADCAST_HEADERS = 20_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def resolve_headers(sheets: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add to every sheet the columns that ``resolve`` derives from its header.
 
-    Naming costs more than reading a short body, and districts mostly print the same header. Unless
-    the archive is tiny, each distinct header is therefore resolved once and joined back.
+    Naming costs more than reading a short body, and districts often print the same header. If a large
+    archive has few distinct headers, each is resolved once and broadcast. Otherwise every sheet is resolved
+    in its own row. Sheets are never shuffled on their header.
     """
-    if sheets.isStreaming:
-        return resolve(sheets)
-    if parts_of(sheets) <= 1:
-        return resolve(sheets.repartition(cores_of(sheets)))
-    key = ["period", "header_bytes"]
-    headers = sheets.select(*key, *LAYOUT_COLUMNS).distinct().repartition(cores_of(sheets))
-    return spread(sheets).join(broadcast_if_small(resolve(headers).drop(*LAYOUT_COLUMNS), MAX_BROADCAST_BYTES), key)
+    if parts_of(sheets) > 1:
+        key = ["period", "header_bytes"]
+        headers = materialize(sheets.select(*key, *LAYOUT_COLUMNS).distinct())
+        if (count := headers.count()) <= MAX_BROADCAST_HEADERS:
+            resolved = resolve(headers.repartition(min(tasks_for(sheets), count + 1))).drop(*LAYOUT_COLUMNS)
+            if fits_into(resolved := materialize(resolved), MAX_BROADCAST_BYTES):
+                return spread(sheets).join(F.broadcast(resolved), key)
+    return resolve(spread(sheets))
 
 
 def _update_header(sheets: DataFrame, expression: str) -> DataFrame:

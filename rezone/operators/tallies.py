@@ -15,7 +15,6 @@ from rezone.functions.literals import sql_literal
 from rezone.functions.text import AliasRules, canonical_party_sql
 from rezone.operators.groups import latest_per_key
 from rezone.rules import TOTALS
-from rezone.runtime import cores_of
 
 TALLY_KEY = ("period", "source_id", "ballot")
 REPORT_ORDER = ("reported_at", "report_id")
@@ -90,12 +89,11 @@ def pivot_zero_fill(tallies: DataFrame, parties: Sequence[str], rest: str) -> Da
     return tallies.withColumns(columns).drop("party_votes")
 
 
-def densify_parties(tallies: DataFrame) -> DataFrame:
+def densify_parties(tallies: DataFrame, buckets: int) -> DataFrame:
     """Give every tally a row for each party of its period; ``filled`` marks the added zeros.
 
-    There are only a few periods, so the join is salted: each period is spread over a key per core.
+    There are only a few periods, so the join is salted: each period is spread over ``buckets`` keys.
     """
-    buckets = cores_of(tallies)
     parties = (
         tallies.selectExpr("period", "explode(party_votes.party) AS party")
         .distinct()

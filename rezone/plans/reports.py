@@ -13,7 +13,7 @@ from rezone.functions.text import canonical_party, clean_zone_name, rules_fired,
 from rezone.operators import tallies
 from rezone.operators.tallies import TALLY_KEY, votes_sum_sql
 from rezone.rules import FIRST_BALLOT, MAIN_PARTIES, SECOND_BALLOT, TOTALS
-from rezone.runtime import output_folder
+from rezone.runtime import output_folder, tasks_for
 from rezone.sources.sinks import sink_typed_table
 from rezone.sources.tables import read_aliases, read_calendar, read_table, read_vintages
 
@@ -97,7 +97,8 @@ def pivot_party_votes(spark: SparkSession, data_dir: str, parties: Sequence[str]
 
 def densify_party_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every zone and ballot a row for each party of its period, with 0 where it did not stand."""
-    dense = tallies.densify_parties(tallies.filter_observed(_current_tallies(spark, data_dir)))
+    buckets = tasks_for(read_table(spark, data_dir, "zone_reports"))
+    dense = tallies.densify_parties(tallies.filter_observed(_current_tallies(spark, data_dir)), buckets)
     return dense.selectExpr(*TALLY_KEY, "party", "votes", "filled", *TOTALS)
 
 

@@ -41,11 +41,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def fits_into(df: DataFrame, max_bytes: int) -> bool:
+    """Whether all rows, measured as JSON, take no more than ``max_bytes``."""
+    return df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= max_bytes
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int) -> DataFrame:
-    """Materialize one side of a join, and have it broadcast if its rows, measured as JSON, fit into ``max_bytes``."""
+    """Materialize one side of a join, and have it broadcast if it fits into ``max_bytes``."""
     stored = materialize(df)
-    (size,) = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return F.broadcast(stored) if fits_into(stored, max_bytes) else stored
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
@@ -79,6 +83,11 @@ def parts_of(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
 
 
+def tasks_for(scan: DataFrame) -> int:
+    """A number of tasks that suits a scan's size, even while few executors have started, and uses every core."""
+    return max(parts_of(scan), cores_of(scan))
+
+
 def is_small(scan: DataFrame) -> bool:
     """Whether a scan has too few parts to keep every core busy."""
     return parts_of(scan) < cores_of(scan)

@@ -68,6 +68,14 @@ def test_a_large_archive_of_sheets_is_not_shuffled(large, small_dir, monkeypatch
     assert " Exchange" not in plan and "BroadcastExchange" in plan
 
 
+@pytest.mark.parametrize("limit", ["MAX_BROADCAST_HEADERS", "MAX_BROADCAST_BYTES"])
+def test_sheets_with_too_many_headers_are_resolved_in_their_rows(large, small_dir, monkeypatch, limit):
+    monkeypatch.setattr(headers, limit, 1)
+    for module in (headers, runtime):
+        monkeypatch.setattr(module, "parts_of", lambda _: 1_000)
+    assert "Exchange" not in plan_of(yearly_line_tallies(read_table(large, small_dir, "result_sheets"), []))
+
+
 def test_a_few_wide_rows_are_not_taken_for_a_small_table(large):
     wide = large.range(3).selectExpr("id", "repeat('x', 1000) AS text")
     plans = [plan_of(large.range(9).join(runtime.broadcast_if_small(wide, limit), "id")) for limit in (2_000, 4_000)]
