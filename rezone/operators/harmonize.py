@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from rezone.functions.text import AliasRules, canonical_party_sql, clean_zone_na
 from rezone.operators.groups import summarize_for_join
 from rezone.operators.headers import keep_count_columns, name_official_columns, name_yearly_columns, resolve_headers
 from rezone.operators.tallies import TALLY_KEY, filter_observed, sum_repeated_parties, unpivot_votes
-from rezone.rules import BALLOTS, NUMBERING, OFFICIAL_ROLES, TOTALS, YEARLY_ROLES, ColumnRoles, Numbering
+from rezone.rules import BALLOTS, NUMBERING, OFFICIAL_ROLES, TOTALS, YEARLY_ROLES, ColumnRoles, ElectionRules, Numbering
 from rezone.runtime import materialize, with_costly_column
 from rezone.sources.sheets import scan_official_sheets, scan_typed_body, scan_yearly_sheets
 
@@ -105,14 +106,14 @@ def unpivot_ballots(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("* EXCEPT (ballots)", "inline_outer(ballots)").withColumns(values).drop("cells")
 
 
-def yearly_line_tallies(files: DataFrame, aliases: AliasRules) -> DataFrame:
+def yearly_line_tallies(files: DataFrame, aliases: AliasRules, rules: ElectionRules = ElectionRules()) -> DataFrame:
     """One tally per zone line and ballot of the yearly sheets among ``files``."""
 
     def locate_columns(sheets: DataFrame) -> DataFrame:
         return with_ballot_columns(name_yearly_columns(sheets), YEARLY_ROLES, aliases)
 
     return (
-        resolve_headers(scan_yearly_sheets(files), locate_columns)
+        resolve_headers(scan_yearly_sheets(files, rules.yearly_layouts), locate_columns)
         .transform(zone_lines)
         .transform(unpivot_ballots)
         .selectExpr("file_id", "line_no", *TALLY_KEY, "zone_name", *TOTALS, "party_votes")
@@ -150,10 +151,10 @@ def as_facts(rows: DataFrame, *zone_key: str) -> DataFrame:
     return with_share.selectExpr(*zone_key, "zone_name", "ballot", "party", "votes", *TOTALS, "share")
 
 
-def harmonize_results(files: DataFrame, aliases: AliasRules) -> DataFrame:
+def harmonize_results(files: DataFrame, aliases: AliasRules, rules: ElectionRules = ElectionRules()) -> DataFrame:
     """Yearly sheets as one row per period, source zone, ballot and party."""
     return (
-        yearly_line_tallies(files, aliases)
+        yearly_line_tallies(files, aliases, rules)
         .transform(merge_repeated_lines)
         .transform(sum_repeated_parties)
         .transform(unpivot_votes)
@@ -161,14 +162,14 @@ def harmonize_results(files: DataFrame, aliases: AliasRules) -> DataFrame:
     )
 
 
-def harmonize_official(files: DataFrame, aliases: AliasRules) -> DataFrame:
+def harmonize_official(files: DataFrame, aliases: AliasRules, rules: ElectionRules = ElectionRules()) -> DataFrame:
     """Official sheets as one row per party cell with votes. Nothing is merged or renamed."""
 
     def locate_columns(sheets: DataFrame) -> DataFrame:
         return with_ballot_columns(name_official_columns(sheets), OFFICIAL_ROLES, aliases)
 
     return (
-        resolve_headers(scan_official_sheets(files), locate_columns)
+        resolve_headers(scan_official_sheets(files, rules.official_layout, rules.official_period), locate_columns)
         .transform(scan_typed_body)
         .selectExpr("*", "number AS zone_no", "first_target_id + number - 1 AS target_id")
         .transform(filter_leaf_zones)

@@ -12,12 +12,11 @@ from rezone.operators.spatial import outlines
 from rezone.operators.spatial.repair import repair_layers
 from rezone.operators.spatial.simplify import RING_KEY, simplify_outlines
 from rezone.operators.spatial.tiles import with_bounds
-from rezone.rules import COVERAGE, TARGET_VINTAGE
 from rezone.runtime import materialize, output_folder, spread
 from rezone.sources.archive import vintage_in
 from rezone.sources.geojson import scan_boundaries, scan_boundary_layers, sink_boundaries
 from rezone.sources.sinks import sink_typed_table
-from rezone.sources.tables import read_table
+from rezone.sources.tables import read_rules, read_table
 
 # A polygon below the area of one census cell, in square metres, is a sliver.
 SLIVER_AREA = 10_000
@@ -101,10 +100,12 @@ def export_boundary_layers(spark: SparkSession, data_dir: str, output_dir: str |
     sources = read_table(spark, data_dir, "source_zones").selectExpr(
         "concat('wkr', vintage) AS layer", "feature_id", "source_id AS zone_id", "srid", "geometry"
     )
+    rules = read_rules(spark, data_dir)
     targets = read_table(spark, data_dir, "target_zones").selectExpr(
-        f"'wkr{TARGET_VINTAGE}' AS layer", "target_id AS feature_id", "target_id AS zone_id", "* EXCEPT (target_id)"
+        f"'wkr{rules.target_vintage}' AS layer",
+        *("target_id AS feature_id", "target_id AS zone_id", "* EXCEPT (target_id)"),
     )
-    western = targets.where(F.col("state_code").isin(*COVERAGE.western_states))
+    western = targets.where(F.col("state_code").isin(*rules.coverage.western_states))
     targets = targets.union(western.withColumn("layer", F.expr("concat(layer, '_west')")))
 
     folder = output_folder(spark, output_dir)

@@ -12,9 +12,9 @@ from rezone.operators.restate import Contributions, apportion
 from rezone.operators.tallies import TALLY_KEY, apply_aliases, current_tallies, filter_slice, unpivot_votes
 from rezone.operators.weights import PAIR_KEY, expand_vintage_periods, normalize_weights, sum_pieces
 from rezone.plans.inputs import read_line_tallies, read_official_results, read_usable_points, read_yearly_sheets
-from rezone.rules import OFFICIAL_PERIOD, SECOND_BALLOT
+from rezone.rules import SECOND_BALLOT
 from rezone.runtime import materialize, spread
-from rezone.sources.tables import read_aliases, read_calendar, read_table
+from rezone.sources.tables import read_aliases, read_calendar, read_rules, read_table
 
 
 def compare_crosswalks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,8 @@ def compare_crosswalks(spark: SparkSession, data_dir: str) -> DataFrame:
     null where only one of the two crosswalks knows the zone.
     """
     sources, targets = (read_table(spark, data_dir, name) for name in ("source_zones", "target_zones"))
-    overlaid = overlap_fractions(overlay_pairs(read_usable_points(spark, data_dir), sources, targets))
+    points, coverage = read_usable_points(spark, data_dir), read_rules(spark, data_dir).coverage
+    overlaid = overlap_fractions(overlay_pairs(points, sources, targets, coverage=coverage))
     given = sum_pieces(read_table(spark, data_dir, "zone_overlaps")).where("fraction > 0")
     return (
         normalize_weights(given, by="target_id")
@@ -44,7 +45,8 @@ def _weights_by_method(spark: SparkSession, data_dir: str, vintage: int) -> Data
     """The weights of one vintage under each ``method``."""
     sources = read_table(spark, data_dir, "source_zones").where(F.col("vintage") == vintage)
     points = read_usable_points(spark, data_dir).withColumn("electorate", F.expr("greatest(adult_citizens, 0)"))
-    pairs = overlay_pairs(points, sources, read_table(spark, data_dir, "target_zones"), ["population", "electorate"])
+    targets, coverage = read_table(spark, data_dir, "target_zones"), read_rules(spark, data_dir).coverage
+    pairs = overlay_pairs(points, sources, targets, ["population", "electorate"], coverage)
     overlaid = overlap_fractions(pairs, of_electorate="electorate").selectExpr(
         *PAIR_KEY, "stack(2, 'population', fraction, 'electorate', of_electorate) AS (method, fraction)"
     )
@@ -59,8 +61,9 @@ def compare_weighting_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     The methods are the ``given`` crosswalk and fresh overlays by ``population`` and by ``electorate``.
     Errors are in points of share, over the ``zones`` in which a party has both figures.
     """
-    vintage = read_calendar(spark, data_dir).vintages.get(OFFICIAL_PERIOD, OFFICIAL_PERIOD)
-    tallies = merge_repeated_lines(filter_slice(read_line_tallies(spark, data_dir), [OFFICIAL_PERIOD], SECOND_BALLOT))
+    period = read_rules(spark, data_dir).official_period
+    vintage = read_calendar(spark, data_dir).vintages.get(period, period)
+    tallies = merge_repeated_lines(filter_slice(read_line_tallies(spark, data_dir), [period], SECOND_BALLOT))
     contributions = Contributions.of(tallies, _weights_by_method(spark, data_dir, vintage), per=["method"])
     return (
         apportion(contributions, ["method", "target_id"])

@@ -26,7 +26,7 @@ from rezone.plans.inputs import read_usable_points
 from rezone.runtime import distinct_years, materialize, output_folder, spread
 from rezone.sources.crosswalk_files import CrosswalkFiles
 from rezone.sources.folders import Folder
-from rezone.sources.tables import read_calendar, read_table, read_table_at, read_vintages, table_path
+from rezone.sources.tables import read_calendar, read_rules, read_table, read_table_at, read_vintages, table_path
 
 # Shares of an area below this are rounding noise from zones that only touch.
 NEGLIGIBLE_FRACTION = 1e-7
@@ -37,7 +37,7 @@ LINK_FRACTION = 0.1
 
 def _overlay(spark: SparkSession, data_dir: str, points: DataFrame, measures: Sequence[str]) -> DataFrame:
     sources, targets = (read_table(spark, data_dir, name) for name in ("source_zones", "target_zones"))
-    return overlay_pairs(points, sources, targets, measures)
+    return overlay_pairs(points, sources, targets, measures, read_rules(spark, data_dir).coverage)
 
 
 class CrosswalkBuild:
@@ -51,13 +51,16 @@ class CrosswalkBuild:
         self._sources = read_table_at(spark, boundaries, "source_zones")
         self._points, self._targets = read_usable_points(spark, data_dir), read_table(spark, data_dir, "target_zones")
         paths = table_path(data_dir, "population_points"), boundaries, table_path(data_dir, "target_zones")
-        self.files = CrosswalkFiles(spark, folder, inputs=[[path, *Folder(spark, path).stamp()] for path in paths])
+        stamps = [[path, *Folder(spark, path).stamp()] for path in paths]
+        self._coverage = coverage = read_rules(spark, data_dir).coverage
+        self.files = CrosswalkFiles(spark, folder, inputs=[*stamps, [coverage.everyone_from, *coverage.western_states]])
         self.vintages = distinct_years(self._sources, "vintage")
 
     def write(self, vintages: Sequence[int]) -> None:
         """Overlay the given vintages in one pass over the census and store their crosswalks."""
         sources = self._sources.where(F.col("vintage").isin(list(vintages)))
-        self.files.sink_crosswalk(overlap_fractions(overlay_pairs(self._points, sources, self._targets)), vintages)
+        pairs = overlay_pairs(self._points, sources, self._targets, coverage=self._coverage)
+        self.files.sink_crosswalk(overlap_fractions(pairs), vintages)
 
 
 def build_crosswalks(
@@ -75,8 +78,8 @@ def build_crosswalks(
 def prepare_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw overlaps into weights per period that sum to 1 for each of today's zones."""
     overlaps, targets = (read_table(spark, data_dir, name) for name in ("zone_overlaps", "target_zones"))
-    calendar = read_calendar(spark, data_dir)
-    return averaging_weights(overlaps, calendar, targets, may_be_crowded=has_crowded_zone(overlaps))
+    calendar, coverage = read_calendar(spark, data_dir), read_rules(spark, data_dir).coverage
+    return averaging_weights(overlaps, calendar, targets, coverage, may_be_crowded=has_crowded_zone(overlaps))
 
 
 def electorate_weighted_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:

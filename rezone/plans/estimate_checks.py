@@ -28,9 +28,9 @@ from rezone.operators.weights import (
     sum_pieces,
 )
 from rezone.plans.inputs import Restatement, read_official_results, read_tallies
-from rezone.rules import OFFICIAL_PERIOD, SECOND_BALLOT
+from rezone.rules import SECOND_BALLOT
 from rezone.runtime import materialize
-from rezone.sources.tables import read_calendar, read_table
+from rezone.sources.tables import read_calendar, read_rules, read_table
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ def compare_estimates_with_official(spark: SparkSession, data_dir: str) -> DataF
     estimated = (
         Restatement.load(spark, data_dir, SECOND_BALLOT)
         .results()
-        .where(f"period = {OFFICIAL_PERIOD}")
+        .where(f"period = {read_rules(spark, data_dir).official_period}")
         .selectExpr("target_id", "party", "votes AS estimated_votes", "share AS estimated_share")
     )
     return (
@@ -148,11 +148,12 @@ def crosswalk_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sources = weights.groupBy(*source).agg(F.sum("weight").alias("weight")).join(counted, source, "full")
     known = inputs.targets.select("target_id", "state_code", inputs.calendar.each_period())
+    known = known.withColumn("covered", state_voted(coverage=inputs.rules.coverage))
     targets = (
         weights.join(counted, source, "left")
         .groupBy("period", "target_id")
         .agg(F.count("*").alias("weights"), F.expr("sum(weight) FILTER (WHERE votes IS NULL) AS uncounted"))
-        .join(known.withColumn("covered", state_voted()), ["period", "target_id"], "full")
+        .join(known, ["period", "target_id"], "full")
     )
     return _problems(
         sources,
@@ -183,7 +184,7 @@ def amplified_sliver_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         join_zone_attributes(per_period, read_table(spark, data_dir, "target_zones"), "state_code")
         .selectExpr("period", "target_id", "state_code", "sources", "raw_total", "1 / raw_total AS amplification")
-        .withColumn("covered", state_voted())
+        .withColumn("covered", state_voted(coverage=read_rules(spark, data_dir).coverage))
     )
 
 

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rezone import presets
 from rezone.functions.projection import METRES
-from rezone.functions.text import AliasRules
+from rezone.rules import ElectionRules
 from rezone.runtime import materialize
 from rezone.sources import archive
-from rezone.sources.tables import SCHEMAS, table_path
+from rezone.sources.folders import Folder
+from rezone.sources.tables import RULES_FILE, SCHEMAS, table_path
 
 
 def _setting(meaning: str, default: str | None = None):
@@ -31,6 +33,7 @@ class Archive:
     crosswalks: str | None = _setting("tab-separated crosswalks, one per vintage")
     points: str | None = _setting("census points as CSV with lon, lat and population")
     glossary: str | None = _setting("tab-separated party codes and labels")
+    rules: str | None = _setting("a local JSON file with further elections and aliases, and other election rules")
     source_id_field: str = _setting("the property with an old zone's number", "id")
     target_id_field: str = _setting("the property with a current zone's number", "wkr_id")
     name_field: str = _setting("the property with a current zone's name", "name")
@@ -59,17 +62,18 @@ def _zone_tables(spark: SparkSession, files: Archive) -> dict[str, DataFrame]:
     return tables
 
 
-def import_archive(
-    spark: SparkSession,
-    files: Archive,
-    data_dir: str,
-    elections: Mapping[int, tuple[int, ...]] = presets.FEDERAL_ELECTIONS,
-    aliases: AliasRules = presets.FEDERAL_ALIASES,
-) -> None:
-    """Write all input tables into ``data_dir``, with the rejected features beside them.
+def import_archive(spark: SparkSession, files: Archive, data_dir: str) -> None:
+    """Write all input tables and the election rules into ``data_dir``, with the rejected features beside them.
+
+    The rules are those of the German federal elections. The file ``files.rules`` may state any field of
+    ``ElectionRules``, add or replace vintages in ``elections``, and append ``aliases``.
 
     Tables that exist there already are never replaced; the import fails instead.
     """
+    stated = json.loads(Path(files.rules).read_bytes()) if files.rules else {}
+    elections = presets.FEDERAL_ELECTIONS | {int(year): held for year, held in stated.pop("elections", {}).items()}
+    aliases = [*presets.FEDERAL_ALIASES, *stated.pop("aliases", [])]
+    rules = ElectionRules.from_json({"main_parties": presets.FEDERAL_MAIN_PARTIES} | stated)
     readers = {
         "result_sheets": (archive.scan_period_files, files.sheets),
         "official_sheets": (archive.scan_official_files, files.official),
@@ -77,13 +81,14 @@ def import_archive(
         "population_points": (archive.scan_weighted_points, files.points),
         "party_glossary": (archive.scan_glossary, files.glossary),
     }
-    rules = {
+    listed = {
         "election_calendar": [(vintage, period) for vintage, periods in elections.items() for period in periods],
         "party_aliases": [(number, *rule) for number, rule in enumerate(aliases, 1)],
     }
     tables = {name: read(spark, path) for name, (read, path) in readers.items() if path} | _zone_tables(spark, files)
     for name, schema in SCHEMAS.items():
-        declared = spark.createDataFrame(rules.get(name, []), schema).coalesce(1)
+        declared = spark.createDataFrame(listed.get(name, []), schema).coalesce(1)
         tables[name] = tables[name].to(declared.schema) if name in tables else declared
     for name, table in tables.items():
         table.write.parquet(table_path(data_dir, name))
+    Folder(spark, data_dir).create(RULES_FILE, json.dumps(asdict(rules), indent=2).encode())

@@ -15,24 +15,26 @@ from rezone.operators.spatial import overlay
 from rezone.operators.spatial.points import filter_usable
 from rezone.operators.tallies import current_tallies, filter_observed, filter_slice
 from rezone.operators.weights import averaging_weights
-from rezone.rules import SECOND_BALLOT
+from rezone.rules import SECOND_BALLOT, ElectionRules
 from rezone.sources.sheets import scan_yearly_sheets
-from rezone.sources.tables import read_aliases, read_calendar, read_table
+from rezone.sources.tables import read_aliases, read_calendar, read_rules, read_table
 
 
 def read_yearly_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly result sheets, without stray files."""
-    return scan_yearly_sheets(read_table(spark, data_dir, "result_sheets"))
+    return scan_yearly_sheets(read_table(spark, data_dir, "result_sheets"), read_rules(spark, data_dir).yearly_layouts)
 
 
 def read_line_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tally per zone line and ballot of the yearly sheets."""
-    return yearly_line_tallies(read_table(spark, data_dir, "result_sheets"), read_aliases(spark, data_dir))
+    files = read_table(spark, data_dir, "result_sheets")
+    return yearly_line_tallies(files, read_aliases(spark, data_dir), read_rules(spark, data_dir))
 
 
 def read_official_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The official figures on today's zones, as long rows."""
-    return harmonize_official(read_table(spark, data_dir, "official_sheets"), read_aliases(spark, data_dir))
+    files = read_table(spark, data_dir, "official_sheets")
+    return harmonize_official(files, read_aliases(spark, data_dir), read_rules(spark, data_dir))
 
 
 def read_official_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +71,7 @@ class Restatement:
     Results have a row per zone and ``per``, which includes the ballot only if both were loaded.
     """
 
+    rules: ElectionRules
     calendar: Calendar
     tallies: DataFrame
     weights: DataFrame
@@ -79,6 +82,7 @@ class Restatement:
     @classmethod
     def of(
         cls,
+        rules: ElectionRules,
         calendar: Calendar,
         tallies: DataFrame,
         overlaps: DataFrame,
@@ -87,14 +91,15 @@ class Restatement:
     ) -> Restatement:
         """Prepare to restate the calendar periods of ``tallies`` through raw ``overlaps``."""
         is_crowded = restate.has_crowded_zone(overlaps)
-        weights = averaging_weights(overlaps, calendar, targets, may_be_crowded=is_crowded)
-        return cls(calendar, tallies, filter_slice(weights, calendar.periods), targets, per, is_crowded)
+        weights = averaging_weights(overlaps, calendar, targets, rules.coverage, is_crowded)
+        return cls(rules, calendar, tallies, filter_slice(weights, calendar.periods), targets, per, is_crowded)
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, ballot: str | None = None) -> Restatement:
         """Prepare to restate a data folder's report feed through its crosswalk, for one ballot or for both."""
         calendar = read_calendar(spark, data_dir)
         return cls.of(
+            read_rules(spark, data_dir),
             calendar,
             read_tallies(spark, data_dir, calendar, ballot),
             read_table(spark, data_dir, "zone_overlaps"),

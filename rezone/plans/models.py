@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rezone.functions.calendar import Calendar
 from rezone.functions.literals import sql_literal
 from rezone.functions.vectors import dot_sql
 from rezone.operators.models.clustering import k_means
@@ -17,23 +16,25 @@ from rezone.operators.models.linear_models import cross_products, fit_ridge, fit
 from rezone.operators.models.neighbours import MAX_PIVOTS, nearest_profiles
 from rezone.operators.models.profiles import election_profiles, history_profiles, mean_profiles, with_previous
 from rezone.plans.inputs import Restatement
-from rezone.rules import COVERAGE, MAIN_PARTIES, SECOND_BALLOT
+from rezone.rules import SECOND_BALLOT
 from rezone.runtime import materialize
+from rezone.sources.tables import main_parties
 
 # Elections that a prediction starts from, and last the one it predicts.
 PREDICTION_PERIODS = (2013, 2017, 2021)
 FOLDS = 5
 
 
-def _elections(spark: SparkSession, data_dir: str, parties: Sequence[str]) -> tuple[Calendar, DataFrame]:
+def _elections(spark: SparkSession, data_dir: str, parties: Sequence[str] | None) -> tuple[Restatement, DataFrame]:
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
-    return inputs.calendar, election_profiles(inputs.votes(), parties)
+    return inputs, election_profiles(inputs.votes(), parties or inputs.rules.main_parties)
 
 
-def _histories(spark: SparkSession, data_dir: str, parties: Sequence[str]) -> DataFrame:
+def _histories(spark: SparkSession, data_dir: str, parties: Sequence[str] | None) -> DataFrame:
     """The profiles over all elections in which every state voted."""
-    calendar, elections = _elections(spark, data_dir, parties)
-    return history_profiles(elections, [period for period in calendar.periods if period >= COVERAGE.everyone_from])
+    inputs, elections = _elections(spark, data_dir, parties)
+    first = inputs.rules.coverage.everyone_from
+    return history_profiles(elections, [period for period in inputs.calendar.periods if period >= first])
 
 
 def similar_zones(
@@ -42,7 +43,7 @@ def similar_zones(
     neighbours: int = 5,
     thoroughness: float = 0.4,
     max_pivots: int = MAX_PIVOTS,
-    parties: Sequence[str] = MAIN_PARTIES,
+    parties: Sequence[str] | None = None,
 ) -> DataFrame:
     """Find for each of today's zones the others that have voted most like it since 1990.
 
@@ -53,15 +54,15 @@ def similar_zones(
 
 
 def cluster_zone_profiles(
-    spark: SparkSession, data_dir: str, clusters: int = 5, parties: Sequence[str] = MAIN_PARTIES
+    spark: SparkSession, data_dir: str, clusters: int = 5, parties: Sequence[str] | None = None
 ) -> DataFrame:
     """Group today's zones into types by the main parties' mean results since 1990."""
-    _, elections = _elections(spark, data_dir, parties)
-    means = mean_profiles(elections.where(f"period >= {COVERAGE.everyone_from}"))
+    inputs, elections = _elections(spark, data_dir, parties)
+    means = mean_profiles(elections.where(f"period >= {inputs.rules.coverage.everyone_from}"))
     return k_means(materialize(means), "profile", clusters).drop("profile")
 
 
-def political_axes(spark: SparkSession, data_dir: str, parties: Sequence[str] = MAIN_PARTIES) -> DataFrame:
+def political_axes(spark: SparkSession, data_dir: str, parties: Sequence[str] | None = None) -> DataFrame:
     """Place today's zones on the two principal axes along which their voting has differed since 1990."""
     histories = materialize(_histories(spark, data_dir, parties))
     scores = ["0D", "0D"]
@@ -71,16 +72,16 @@ def political_axes(spark: SparkSession, data_dir: str, parties: Sequence[str] =
     return histories.selectExpr("target_id", *(f"{score} AS axis_{n}" for n, score in enumerate(scores, 1)))
 
 
-def voter_transitions(spark: SparkSession, data_dir: str, parties: Sequence[str] = MAIN_PARTIES) -> DataFrame:
+def voter_transitions(spark: SparkSession, data_dir: str, parties: Sequence[str] | None = None) -> DataFrame:
     """Estimate how votes moved between parties from one election to the next.
 
     This is an ecological regression over the zones, with rates held between 0 and 1. It describes
     areas, not persons.
     """
-    calendar, elections = _elections(spark, data_dir, parties)
-    groups = (*parties, "other")
+    inputs, elections = _elections(spark, data_dir, parties)
+    groups = (*main_parties(spark, data_dir, parties), "other")
     proportions = elections.selectExpr("*", "transform(array_append(profile, rest), p -> p / 100) AS parts")
-    pairs = with_previous(proportions, calendar, "parts").where("previous_parts IS NOT NULL")
+    pairs = with_previous(proportions, inputs.calendar, "parts").where("previous_parts IS NOT NULL")
 
     rows = []
     for period, products in cross_products(pairs, "concat(previous_parts, parts)", group="period").items():
@@ -96,11 +97,12 @@ def voter_transitions(spark: SparkSession, data_dir: str, parties: Sequence[str]
     return spark.createDataFrame(pa.table(columns), schema)
 
 
-def predict_party_shares(spark: SparkSession, data_dir: str, parties: Sequence[str] = MAIN_PARTIES) -> DataFrame:
+def predict_party_shares(spark: SparkSession, data_dir: str, parties: Sequence[str] | None = None) -> DataFrame:
     """Predict each zone's latest result from its earlier ones, by a model that has not seen the zone.
 
     Zones are divided into folds by id. Each fold is predicted by a ridge regression on the others.
     """
+    parties = main_parties(spark, data_dir, parties)
     _, elections = _elections(spark, data_dir, parties)
     zones = history_profiles(elections, PREDICTION_PERIODS)
     zones = materialize(zones.selectExpr("*", f"int(pmod(target_id, {FOLDS})) AS fold"))

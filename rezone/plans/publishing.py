@@ -15,10 +15,10 @@ from rezone.plans.crosswalks import CrosswalkBuild
 from rezone.plans.estimate_checks import report_share_sums
 from rezone.plans.inputs import Restatement, read_line_tallies, read_official_facts
 from rezone.presets import GERMAN_COLUMNS
-from rezone.rules import MAIN_PARTIES, OFFICIAL_PERIOD, SECOND_BALLOT
+from rezone.rules import SECOND_BALLOT
 from rezone.runtime import materialize, output_folder
 from rezone.sources.sinks import replace_period, sink_by_period, sink_csv, sink_json_lines, sink_typed_table
-from rezone.sources.tables import read_calendar, read_table
+from rezone.sources.tables import read_calendar, read_rules, read_table
 
 Language = Literal["english", "german"]
 CSV_HEADERS: dict[Language, dict[str, str]] = {"english": {}, "german": GERMAN_COLUMNS}
@@ -32,17 +32,17 @@ def sort_results(series: DataFrame) -> DataFrame:
 
 def _with_official(spark: SparkSession, data_dir: str, second_ballots: DataFrame) -> DataFrame:
     official = read_official_facts(spark, data_dir).where(F.col("ballot") == SECOND_BALLOT)
-    return override_periods(second_ballots, official, [OFFICIAL_PERIOD]).drop("ballot")
+    return override_periods(second_ballots, official, [read_rules(spark, data_dir).official_period]).drop("ballot")
 
 
 def _publish(spark: SparkSession, data_dir: str, overlaps: DataFrame, folder: str, csv_header: Language) -> DataFrame:
-    column_names = CSV_HEADERS[csv_header]
+    column_names, rules = CSV_HEADERS[csv_header], read_rules(spark, data_dir)
     calendar, targets = read_calendar(spark, data_dir), read_table(spark, data_dir, "target_zones")
     tallies = merge_repeated_lines(read_line_tallies(spark, data_dir).where(calendar.lists()))
-    contributions = Restatement.of(calendar, tallies, overlaps, targets).contributions.materialized()
+    contributions = Restatement.of(rules, calendar, tallies, overlaps, targets).contributions.materialized()
     report_share_sums(excessive_share_sums(round_estimates(contributions.weighted_sums())))
 
-    is_published = (F.col("ballot") == SECOND_BALLOT) & (F.col("period") != OFFICIAL_PERIOD)
+    is_published = (F.col("ballot") == SECOND_BALLOT) & (F.col("period") != rules.official_period)
     second_ballots = reallocate(contributions.where(is_published), targets)
     series = sink_typed_table(_with_official(spark, data_dir, second_ballots), folder, "series")
     sink_csv(sort_results(series).withColumnsRenamed(column_names), folder, "series_csv")
@@ -85,30 +85,30 @@ def rebuild_series_from_boundaries(
 
 def override_official_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the estimates by period, swap the official period in whole, and sum up what is stored."""
-    folder = output_folder(spark, output_dir)
+    folder, official_period = output_folder(spark, output_dir), read_rules(spark, data_dir).official_period
     estimates = Restatement.load(spark, data_dir).estimates()
     sink_by_period(estimates, folder, "results_by_period")
     no_lineage = dict.fromkeys(("source_ids", "weights"), F.lit(None).cast("string"))
     official = read_official_facts(spark, data_dir).withColumns(no_lineage).select(estimates.columns)
-    replace_period(official, folder, "results_by_period", OFFICIAL_PERIOD)
+    replace_period(official, folder, "results_by_period", official_period)
     return (
         spark.read.schema(estimates.schema)
         .parquet(f"{folder}/results_by_period")
         .groupBy(*ZONE_KEY, "source_ids")
         .agg(F.count("*").alias("party_rows"), F.sum("votes").alias("votes"))
-        .withColumn("origin", F.when(F.col("period") == OFFICIAL_PERIOD, "official").otherwise("estimate"))
+        .withColumn("origin", F.when(F.col("period") == official_period, "official").otherwise("estimate"))
         .select(*ZONE_KEY, "origin", "party_rows", "votes", "source_ids")
     )
 
 
 def export_zone_chart_series(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, parties: Sequence[str] = MAIN_PARTIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, parties: Sequence[str] | None = None
 ) -> DataFrame:
     """Write the data behind each zone's line chart, every main party's share over time, as JSON."""
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
     lines = (
         _with_official(spark, data_dir, inputs.results())
-        .where(F.col("party").isin(*parties) & F.col("share").isNotNull())
+        .where(F.col("party").isin(*(parties or inputs.rules.main_parties)) & F.col("share").isNotNull())
         .groupBy("target_id", "party", "period")
         .agg(F.max("share").alias("share"))
         .groupBy("target_id", "party")

@@ -12,10 +12,10 @@ from rezone.functions.numeric import percent, share_percent
 from rezone.functions.text import canonical_party, clean_zone_name, rules_fired, slugify
 from rezone.operators import tallies
 from rezone.operators.tallies import TALLY_KEY, votes_sum_sql
-from rezone.rules import FIRST_BALLOT, MAIN_PARTIES, SECOND_BALLOT, TOTALS
+from rezone.rules import FIRST_BALLOT, SECOND_BALLOT, TOTALS
 from rezone.runtime import output_folder, tasks_for
 from rezone.sources.sinks import sink_typed_table
-from rezone.sources.tables import read_aliases, read_calendar, read_table, read_vintages
+from rezone.sources.tables import main_parties, read_aliases, read_calendar, read_table, read_vintages
 
 # Each rule with its amount. A report breaks a rule when the amount is neither null nor 0.
 REPORT_RULES = {
@@ -89,10 +89,10 @@ def validate_zone_reports(spark: SparkSession, data_dir: str, output_dir: str |
     return sink_typed_table(findings, output_folder(spark, output_dir), "report_findings")
 
 
-def pivot_party_votes(spark: SparkSession, data_dir: str, parties: Sequence[str] = MAIN_PARTIES) -> DataFrame:
+def pivot_party_votes(spark: SparkSession, data_dir: str, parties: Sequence[str] | None = None) -> DataFrame:
     """Make a wide table with one line per zone and ballot and one column per main party."""
     current = _current_tallies(spark, data_dir).selectExpr(*TALLY_KEY, "valid", "party_votes")
-    return tallies.pivot_zero_fill(current, parties, rest="other_parties")
+    return tallies.pivot_zero_fill(current, main_parties(spark, data_dir, parties), rest="other_parties")
 
 
 def densify_party_votes(spark: SparkSession, data_dir: str) -> DataFrame:

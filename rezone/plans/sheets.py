@@ -10,7 +10,7 @@ from rezone.plans.inputs import read_official_facts, read_yearly_sheets
 from rezone.runtime import output_folder, spread
 from rezone.sources.sheets import scan_lines, scan_typed_body
 from rezone.sources.sinks import sink_json_lines, sink_typed_table
-from rezone.sources.tables import read_aliases, read_table
+from rezone.sources.tables import read_aliases, read_rules, read_table
 
 
 def transcode_result_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,7 +37,8 @@ def sheet_zone_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonize_result_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the wide yearly sheets into one long table of votes per old zone, ballot and party."""
-    facts = harmonize_results(read_table(spark, data_dir, "result_sheets"), read_aliases(spark, data_dir))
+    files = read_table(spark, data_dir, "result_sheets")
+    facts = harmonize_results(files, read_aliases(spark, data_dir), read_rules(spark, data_dir))
     return sink_typed_table(facts, output_folder(spark, output_dir), "sheet_votes")
 
 

@@ -20,7 +20,7 @@ from rezone.operators.restate import round_estimates
 from rezone.operators.spatial.outlines import shared_borders
 from rezone.operators.weights import join_zone_attributes
 from rezone.plans.inputs import Restatement
-from rezone.rules import MAIN_PARTIES, SECOND_BALLOT
+from rezone.rules import SECOND_BALLOT
 from rezone.runtime import materialize
 
 QUINTILES = (20, 40, 60, 80)
@@ -161,9 +161,10 @@ def approx_share_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def spatial_autocorrelation(spark: SparkSession, data_dir: str, parties: Sequence[str] = MAIN_PARTIES) -> DataFrame:
+def spatial_autocorrelation(spark: SparkSession, data_dir: str, parties: Sequence[str] | None = None) -> DataFrame:
     """Measure by Moran's I how strongly each main party's support clusters among neighbouring zones."""
     inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
+    parties = parties or inputs.rules.main_parties
     shares = ", ".join(f"max(share) FILTER (WHERE party = {sql_literal(party)})" for party in parties)
     with_shares = inputs.results().where("share IS NOT NULL")
     zones = materialize(

@@ -17,6 +17,8 @@ FEDERAL_ELECTIONS = {
     2021: (2021,),
 }
 
+FEDERAL_MAIN_PARTIES = ("afd", "fdp", "gruene", "linke", "spd", "union")
+
 # Spellings and forerunners of the six large parties, in the order in which they are replaced.
 FEDERAL_ALIASES = (
     ("alternative_fuer_deutschland", "afd"),

@@ -1,13 +1,13 @@
 """The election rules that the jobs apply by default: ballots, state coverage and file layouts.
 
-Operators take these values as parameters, so another series of counts needs other values here
-and no other code.
+Operators take these values as parameters. A data folder can replace those that change with a new election;
+see ``ElectionRules``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 FIRST_BALLOT = "erststimmen"
 SECOND_BALLOT = "zweitstimmen"
@@ -65,6 +65,34 @@ YEARLY_LAYOUTS = {
 }
 OFFICIAL_LAYOUT = SheetLayout("utf-8", preamble_lines=4, header_rows=2)
 
+
+@dataclass(frozen=True)
+class ElectionRules:
+    """The rules that a data folder may state for itself."""
+
+    main_parties: tuple[str, ...] = MAIN_PARTIES
+    target_vintage: int = TARGET_VINTAGE
+    official_period: int = OFFICIAL_PERIOD
+    official_layout: SheetLayout = OFFICIAL_LAYOUT
+    yearly_layouts: Mapping[int, SheetLayout] = field(default_factory=YEARLY_LAYOUTS.copy)
+    coverage: Coverage = COVERAGE
+
+    @classmethod
+    def from_json(cls, stated: Mapping) -> ElectionRules:
+        """The defaults, with the ``stated`` fields in their place. Yearly layouts are added to the known ones."""
+        readers = {
+            "main_parties": tuple,
+            "target_vintage": int,
+            "official_period": int,
+            "official_layout": lambda layout: SheetLayout(**layout),
+            "yearly_layouts": lambda more: YEARLY_LAYOUTS | {int(year): SheetLayout(**more[year]) for year in more},
+            "coverage": lambda coverage: Coverage(**coverage),
+        }
+        if unknown := sorted(set(stated) - set(readers)):
+            raise ValueError(f"Unknown election rules {unknown}; choose from {list(readers)}.")
+        return cls(**{name: readers[name](value) for name, value in stated.items()})
+
+
 # The name of a yearly sheet; the digits are its period.
 YEARLY_SHEET_NAME = r"\Abtw([0-9]{4})_kerg\.csv\z"
 

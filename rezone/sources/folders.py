@@ -24,6 +24,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def has(self, name: str) -> bool:
+        """Whether it has an entry of this name."""
+        return self._files.exists(self._path_of(self._root, name))
+
     def is_file(self) -> bool:
         """Whether a single file stands in the folder's place."""
         return self._files.exists(self._root) and self._files.getFileStatus(self._root).isFile()

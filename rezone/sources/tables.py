@@ -1,16 +1,23 @@
 """The input tables and their declared schemas.
 
-A data folder holds one Parquet file or folder per table, named ``<table>.parquet``.
+A data folder holds one Parquet file or folder per table, named ``<table>.parquet``, and perhaps a ``RULES_FILE``.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rezone.functions.calendar import Calendar
 from rezone.functions.geometry import GEOMETRY
 from rezone.functions.text import AliasRules
+from rezone.rules import ElectionRules
 from rezone.runtime import MAX_YEARS, collect_bounded, distinct_years
+from rezone.sources.folders import Folder
+
+RULES_FILE = "election_rules.json"
 
 SCHEMAS = {
     "population_points": (
@@ -61,6 +68,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table_at(spark, table_path(data_dir, name), name)
 
 
+def read_rules(spark: SparkSession, data_dir: str) -> ElectionRules:
+    """The election rules of a data folder; the defaults if it states none."""
+    folder = Folder(spark, data_dir)
+    return ElectionRules.from_json(json.loads(folder.read(RULES_FILE)) if folder.has(RULES_FILE) else {})
+
+
+def main_parties(spark: SparkSession, data_dir: str, chosen: Sequence[str] | None) -> Sequence[str]:
+    """The ``chosen`` parties, or else the main parties of a data folder."""
+    return chosen or read_rules(spark, data_dir).main_parties
+
+
 def read_calendar(spark: SparkSession, data_dir: str) -> Calendar:
     """The election years and the boundaries in force in each."""
     rows = collect_bounded(read_table(spark, data_dir, "election_calendar"), MAX_YEARS, "elections")

@@ -150,3 +150,33 @@ def test_the_import_drops_heights_and_sets_current_zones_in_metres_aside(spark,
 
     assert spark.read.parquet(f"{tmp_path}/tables/source_zones.parquet").first().geometry == [[box(0, 50, 1, 51)]]
     assert spark.read.parquet(f"{tmp_path}/tables/rejected_target_zones.parquet").first().status == "not_degrees"
+
+
+def test_after_an_import_the_charts_are_about_the_federal_parties(spark, data_dir, tmp_path):
+    main(["export-zone-chart-series", data_dir, str(tmp_path)])
+    charts = spark.read.json(f"{tmp_path}/zone_charts").where("target_id = 10")
+    assert rows(charts.selectExpr("series.party")) == [(["spd", "union"],)]
+
+
+def test_an_election_is_added_by_a_rules_file(spark, tmp_path):
+    rules = {
+        "elections": {"2029": [2029]},
+        "aliases": [["zentrum", "bp"]],
+        "yearly_layouts": {"2029": {"encoding": "utf-8", "preamble_lines": 1, "header_rows": 2}},
+        "official_period": 2033,
+    }
+    sheet = SHEET[4:].replace("Nr;Name;;", "Nr;Name;;Zweitstimmen")
+    (tmp_path / "rules.json").write_text(json.dumps(rules))
+    (tmp_path / "btw2029_kerg.csv").write_bytes(sheet.encode())
+    (tmp_path / "official.csv").write_bytes(OFFICIAL.encode())
+    (tmp_path / "2029.tsv").write_text("old\tnew\tfraction\n1\t10\t1\n")
+    names = {"rules": "rules.json", "sheets": "btw2029_kerg.csv", "official": "official.csv", "crosswalks": "2029.tsv"}
+    main(["import", f"{tmp_path}/tables", *(f"--{option}={tmp_path / name}" for option, name in names.items())])
+    main(["publish-series", f"{tmp_path}/tables", f"{tmp_path}/out"])
+    assert rows(spark.read.parquet(f"{tmp_path}/out/series"), "period", "party", "votes") == [
+        (2029, "bp", 1),
+        (2029, "spd", 339),
+        (2029, "union", 450),
+        (2033, "spd", 300),
+        (2033, "union", 200),
+    ]
