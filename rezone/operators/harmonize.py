@@ -120,28 +120,29 @@ def yearly_line_tallies(files: DataFrame, aliases: AliasRules, rules: ElectionRu
     )
 
 
-def first_line_totals(lines: DataFrame) -> DataFrame:
+def first_line_totals(lines: DataFrame, key: Sequence[str]) -> DataFrame:
     """Name and totals of every zone and ballot. Of repeated lines the first one counts."""
     first = f"min_by(struct(zone_name, {', '.join(TOTALS)}), (file_id, line_no)) AS first_line"
-    return lines.groupBy(*TALLY_KEY).agg(F.expr(first)).selectExpr(*TALLY_KEY, "first_line.*")
+    return lines.groupBy(*key).agg(F.expr(first)).selectExpr(*key, "first_line.*")
 
 
-def merge_parties(votes: DataFrame) -> DataFrame:
+def merge_parties(votes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add up the long rows that agree in zone, ballot and party, such as those of parties that share an alias."""
-    return votes.groupBy(*TALLY_KEY, "party").agg(F.sum("votes").alias("votes"))
+    return votes.groupBy(*key, "party").agg(F.sum("votes").alias("votes"))
 
 
-def merge_repeated_lines(lines: DataFrame) -> DataFrame:
-    """One tally per zone and ballot with votes. Repeated lines add their votes to the first one's.
+def merge_repeated_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One tally per zone and ballot with votes, and per ``within``. Repeated lines add their votes to the first one's.
 
     Few zones are listed twice, so only their lines are taken apart. However often one is repeated,
     its votes are summed on the map side and it goes on as a single row.
     """
-    lines, key = materialize(lines), list(TALLY_KEY)
+    lines, key = materialize(lines), [*within, *TALLY_KEY]
     repeated = summarize_for_join(lines, key, F.count("*").alias("lines")).where("lines > 1")
     repeats = lines.join(repeated, key, "left_semi")
     party_votes = F.collect_list(F.struct("party", "votes")).alias("party_votes")
-    merged = first_line_totals(repeats).join(merge_parties(unpivot_votes(repeats)).groupBy(*key).agg(party_votes), key)
+    votes = merge_parties(unpivot_votes(repeats), key).groupBy(*key).agg(party_votes)
+    merged = first_line_totals(repeats, key).join(votes, key)
     return filter_observed(lines).join(repeated, key, "left_anti").select(merged.columns).union(merged)
 
 
@@ -151,14 +152,16 @@ def as_facts(rows: DataFrame, *zone_key: str) -> DataFrame:
     return with_share.selectExpr(*zone_key, "zone_name", "ballot", "party", "votes", *TOTALS, "share")
 
 
-def harmonize_results(files: DataFrame, aliases: AliasRules, rules: ElectionRules = ElectionRules()) -> DataFrame:
-    """Yearly sheets as one row per period, source zone, ballot and party."""
+def harmonize_results(
+    files: DataFrame, aliases: AliasRules, rules: ElectionRules = ElectionRules(), within: Sequence[str] = ()
+) -> DataFrame:
+    """Yearly sheets as one row per period, source zone, ballot and party, and per ``within``, such as ``file_id``."""
     return (
         yearly_line_tallies(files, aliases, rules)
-        .transform(merge_repeated_lines)
+        .transform(merge_repeated_lines, within)
         .transform(sum_repeated_parties)
         .transform(unpivot_votes)
-        .transform(as_facts, "period", "source_id")
+        .transform(as_facts, *within, "period", "source_id")
     )
 
 

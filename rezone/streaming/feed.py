@@ -70,13 +70,6 @@ def run_to_end(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int]
     writer.outputMode("update").trigger(availableNow=True).start().awaitTermination()
 
 
-def append_rows(stream: DataFrame, folder: str) -> DataFrame:
-    """Store the new rows of a stream as Parquet, exactly once, and return all that is stored."""
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{folder}/progress")
-    writer.trigger(availableNow=True).start(f"{folder}/table").awaitTermination()
-    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/table")
-
-
 def append_batches(
     stream: DataFrame, folder: str, summarize: Callable[[DataFrame], DataFrame], schema: str
 ) -> DataFrame:

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rezone.functions.text import AliasRules
-from rezone.operators.harmonize import as_facts, yearly_line_tallies
-from rezone.operators.tallies import sum_repeated_parties, unpivot_votes
+from rezone.operators.harmonize import harmonize_results
+from rezone.rules import ElectionRules
 from rezone.runtime import output_folder
-from rezone.sources.tables import read_aliases
-from rezone.streaming.feed import DEFAULT_BATCHES, append_rows, read_table_stream
+from rezone.sources.tables import read_aliases, read_rules
+from rezone.streaming.feed import DEFAULT_BATCHES, append_batches, read_table_stream
+
+SHEET_VOTES_SCHEMA = (
+    "file_id bigint, period int, source_id bigint, zone_name string, ballot string, party string, votes bigint, "
+    "eligible bigint, voters bigint, valid bigint, invalid bigint, share double"
+)
 
 
-def ingest_sheets(files: DataFrame, aliases: AliasRules, folder: str) -> DataFrame:
+def ingest_sheets(files: DataFrame, aliases: AliasRules, rules: ElectionRules, folder: str) -> DataFrame:
     """Add the votes of a stream of result files to the long table in ``folder``, and return that table.
 
-    It has one row per zone line, ballot and party. Each row thus follows from one file alone, and
-    the stream needs neither a shuffle nor state.
+    It has one row per file, zone, ballot and party, with the file's repeated lines merged. Each row thus
+    follows from one file alone, so the stream needs no state and the order of arrival does not matter.
     """
-    votes = unpivot_votes(sum_repeated_parties(yearly_line_tallies(files, aliases)))
-    return append_rows(as_facts(votes, "file_id", "line_no", "period", "source_id"), folder)
+    harmonize = partial(harmonize_results, aliases=aliases, rules=rules, within=["file_id"])
+    return append_batches(files, folder, harmonize, SHEET_VOTES_SCHEMA)
 
 
 def stream_sheet_ingest(
@@ -30,7 +37,7 @@ def stream_sheet_ingest(
     folder = f"{output_folder(spark, output_dir)}/sheet_ingest"
     files = read_table_stream(spark, data_dir, "result_sheets", folder, ["received_at", "file_id"], batches)
     return (
-        ingest_sheets(files, read_aliases(spark, data_dir), folder)
+        ingest_sheets(files, read_aliases(spark, data_dir), read_rules(spark, data_dir), folder)
         .groupBy("period", "ballot", "party")
         .agg(F.sum("votes").alias("votes"), F.count_distinct("source_id").alias("zones"))
     )

@@ -75,6 +75,15 @@ def test_a_later_run_takes_up_only_the_files_that_have_arrived_since(spark, tmp_
         assert_same_table(result.toArrow(), defined_result(data_dir, name))
 
 
+def test_a_stopped_sheet_stream_ends_up_storing_the_harmonized_sheets(spark, medium_dir, tmp_path):
+    assert defined_result(medium_dir, "sheet_zone_lines").to_pandas().dropna().duplicated(["period", "source_id"]).any()
+    with stopped_at_record(2):
+        JOBS["stream_sheet_ingest"](spark, medium_dir, str(tmp_path))
+    JOBS["stream_sheet_ingest"](spark, medium_dir, str(tmp_path))
+    stored = VersionedTable.open(spark, f"{tmp_path}/sheet_ingest/table").read().drop("file_id", "batch_no")
+    assert_same_table(stored.toArrow(), defined_result(medium_dir, "harmonize_result_sheets"))
+
+
 def test_a_stream_refuses_a_single_file_that_was_rewritten(spark, tmp_path):
     sheets = awkward_tables()["result_sheets"]
     data_dir = write_tables(tmp_path / "tables", result_sheets=sheets[:1])
