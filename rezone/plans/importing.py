@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rezone import presets
 from rezone.functions.projection import METRES
-from rezone.rules import ElectionRules
+from rezone.rules import YEARLY_SHEET_NAME, ElectionRules
 from rezone.runtime import materialize
 from rezone.sources import archive
 from rezone.sources.folders import Folder
@@ -40,7 +40,16 @@ class Archive:
     state_field: str = _setting("the property with a current zone's state", "bl")
 
 
-def _zone_tables(spark: SparkSession, files: Archive) -> dict[str, DataFrame]:
+def _require_matches(spark: SparkSession, files: Archive) -> None:
+    """Fail if a given path would be skipped as a whole because of its file names."""
+    layers = f"{archive.COLLECTION_NAME}|{archive.FEATURE_LINES_NAME}"
+    patterns = (YEARLY_SHEET_NAME, archive.OFFICIAL_NAME, layers, layers)
+    for path, pattern in zip((files.sheets, files.official, files.boundaries, files.targets), patterns):
+        if path and not archive.has_files(spark, path, pattern):
+            raise FileNotFoundError(f"No file in {path} has a name that matches {pattern}.")
+
+
+def _zone_tables(spark: SparkSession, files: Archive, target_vintage: int) -> dict[str, DataFrame]:
     state = F.get_json_object("properties", f"$.{files.state_field}")
     attributes = {
         "source_id": F.col("zone_id"),
@@ -48,10 +57,15 @@ def _zone_tables(spark: SparkSession, files: Archive) -> dict[str, DataFrame]:
         "zone_name": F.get_json_object("properties", f"$.{files.name_field}"),
         "state_code": F.when(F.length(state) == 1, F.lpad(state, 2, "0")).otherwise(state),
     }
+    # An export holds the old layers, today's layer and its western part side by side.
+    old_status = f"""CASE WHEN vintage IS NULL THEN 'no_vintage'
+        WHEN layer IS NOT NULL AND vintage = {target_vintage} THEN 'other_layer' ELSE status END"""
+    current_status = f"""CASE WHEN layer != 'wkr{target_vintage}' THEN 'other_layer'
+        WHEN srid = {METRES} THEN 'not_degrees' ELSE status END"""
     tables = {}
     for name, path, id_field, status in (
-        ("source_zones", files.boundaries, files.source_id_field, "if(vintage IS NULL, 'no_vintage', status)"),
-        ("target_zones", files.targets, files.target_id_field, f"if(srid = {METRES}, 'not_degrees', status)"),
+        ("source_zones", files.boundaries, files.source_id_field, old_status),
+        ("target_zones", files.targets, files.target_id_field, current_status),
     ):
         if path:
             features = materialize(archive.scan_layer_files(spark, path, id_field).withColumn("status", F.expr(status)))
@@ -74,6 +88,7 @@ def import_archive(spark: SparkSession, files: Archive, data_dir: str) -> None:
     elections = presets.FEDERAL_ELECTIONS | {int(year): held for year, held in stated.pop("elections", {}).items()}
     aliases = [*presets.FEDERAL_ALIASES, *stated.pop("aliases", [])]
     rules = ElectionRules.from_json({"main_parties": presets.FEDERAL_MAIN_PARTIES} | stated)
+    _require_matches(spark, files)
     readers = {
         "result_sheets": (archive.scan_period_files, files.sheets),
         "official_sheets": (archive.scan_official_files, files.official),
@@ -85,7 +100,8 @@ def import_archive(spark: SparkSession, files: Archive, data_dir: str) -> None:
         "election_calendar": [(vintage, period) for vintage, periods in elections.items() for period in periods],
         "party_aliases": [(number, *rule) for number, rule in enumerate(aliases, 1)],
     }
-    tables = {name: read(spark, path) for name, (read, path) in readers.items() if path} | _zone_tables(spark, files)
+    tables = {name: read(spark, path) for name, (read, path) in readers.items() if path}
+    tables |= _zone_tables(spark, files, rules.target_vintage)
     for name, schema in SCHEMAS.items():
         declared = spark.createDataFrame(listed.get(name, []), schema).coalesce(1)
         tables[name] = tables[name].to(declared.schema) if name in tables else declared

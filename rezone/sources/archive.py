@@ -10,22 +10,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rezone.rules import YEARLY_SHEET_NAME
-from rezone.sources.geojson import scan_boundaries
+from rezone.sources.geojson import scan_boundaries, scan_feature_lines
 from rezone.sources.sheets import with_period
 
+OFFICIAL_NAME = r"\.csv\z"
+COLLECTION_NAME = r"\.geojson\z"
+FEATURE_LINES_NAME = r"\.(json|ndjson|geojsonl)\z"
+
 
 def vintage_in(name: Column | str) -> Column:
     """The first run of four digits in a file name; null if there is none."""
     return F.regexp_substr(name, F.lit("[0-9]{4}")).cast("int")
 
 
+def _first_id(path: str) -> str:
+    return f"coalesce(try_cast(regexp_extract({path}, '/first_id=([0-9]+)/') AS bigint), 1) AS first_id"
+
+
+def has_files(spark: SparkSession, path: str, name_pattern: str) -> bool:
+    """Whether any file that is not empty has a matching name."""
+    return not scan_files(spark, path, name_pattern).select("file_name").isEmpty()
+
+
 def scan_files(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
     """One row with the ``content`` of each file whose name matches. Other files are not opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.where(F.col("_metadata.file_name").rlike(name_pattern)).selectExpr(
         "shiftrightunsigned(xxhash64(path), 1) AS file_id",
         "_metadata.file_name",
-        "coalesce(try_cast(regexp_extract(path, '/first_id=([0-9]+)/') AS bigint), 1) AS first_id",
+        _first_id("path"),
         "modificationTime AS received_at",
         "content",
     )
@@ -39,21 +52,50 @@ def scan_period_files(spark: SparkSession, path: str, name_pattern: str = YEARLY
 
 def scan_official_files(spark: SparkSession, path: str) -> DataFrame:
     """The sheets with official figures on today's zones."""
-    return scan_files(spark, path, r"\.csv\z").withColumnRenamed("first_id", "first_target_id")
+    return scan_files(spark, path, OFFICIAL_NAME).withColumnRenamed("first_id", "first_target_id")
 
 
-def scan_layer_files(spark: SparkSession, path: str, id_field: str) -> DataFrame:
-    """The features of GeoJSON layers, with ``feature_id``, ``vintage``, ``zone_id`` and ``status``."""
-    files = scan_files(spark, path, r"\.geojson\z").withColumn("content", F.expr("make_valid_utf8(string(content))"))
+def _collection_features(spark: SparkSession, path: str, id_field: str) -> DataFrame:
+    files = scan_files(spark, path, COLLECTION_NAME).withColumn("content", F.expr("make_valid_utf8(string(content))"))
     return scan_boundaries(files, id_field).withColumns(
         {
             "feature_id": F.expr("shiftrightunsigned(xxhash64(file_id, feature_no), 1)"),
-            "vintage": vintage_in("file_name"),
             "zone_id": F.expr("first_id + zone_no - 1"),
         }
     )
 
 
+def _line_features(spark: SparkSession, path: str, id_field: str) -> DataFrame:
+    def stated(name: str) -> Column:
+        return F.get_json_object("properties", f"$.{name}").try_cast("bigint")
+
+    text = spark.read.text(path, recursiveFileLookup=True)
+    lines = text.where(F.col("_metadata.file_name").rlike(FEATURE_LINES_NAME)).selectExpr(
+        "_metadata.file_name",
+        "nullif(regexp_extract(_metadata.file_path, '/layer=([^/]+)/'), '') AS layer",
+        _first_id("_metadata.file_path"),
+        "value AS line",
+    )
+    return scan_feature_lines(lines, id_field).withColumns(
+        {
+            "feature_id": F.coalesce(stated("feature_id"), F.monotonically_increasing_id() + 2**62),
+            "zone_id": F.coalesce(stated("zone_id"), F.expr("first_id + zone_no - 1")),
+        }
+    )
+
+
+def scan_layer_files(spark: SparkSession, path: str, id_field: str) -> DataFrame:
+    """The features of GeoJSON layers, with ``feature_id``, ``vintage``, ``zone_id`` and ``status``.
+
+    A ``.geojson`` file is a FeatureCollection, which one task reads whole. A ``.json``, ``.ndjson`` or
+    ``.geojsonl`` file has a feature per line, and any number of tasks share it. Features that this library
+    exported keep their ids, and take their vintage from their ``layer``, a folder like ``layer=wkr1949``.
+    """
+    collections, lines = _collection_features(spark, path, id_field), _line_features(spark, path, id_field)
+    features = collections.unionByName(lines, allowMissingColumns=True)
+    return features.withColumn("vintage", vintage_in(F.coalesce("layer", "file_name")))
+
+
 def scan_crosswalk(spark: SparkSession, path: str) -> DataFrame:
     """Raw overlaps from tab-separated files that all have the same header.
 

@@ -84,6 +84,26 @@ def scan_boundaries(files: DataFrame, id_field: str = "id") -> DataFrame:
     )
 
 
+def scan_feature_lines(lines: DataFrame, id_field: str = "id") -> DataFrame:
+    """Like :func:`scan_boundaries`, for one feature per ``line`` and without a ``feature_no``.
+
+    A feature's system is its property ``srid``, or else degrees. Its property ``zone_id`` stands in for
+    ``id_field``. Blank lines are skipped.
+    """
+    features = lines.where("trim(line) != ''").selectExpr("*", "array(trim(LEADING '\\ufeff' FROM line)) AS features")
+    stated = {
+        "zone_no": F.expr("coalesce(try_cast(get_json_object(properties, '$.zone_id') AS bigint), zone_no)"),
+        "srid": F.expr(f"try_cast(coalesce(get_json_object(properties, '$.srid'), '{DEGREES}') AS int)"),
+    }
+    status = f"""CASE
+        WHEN properties IS NULL AND geometry IS NULL THEN 'unreadable'
+        WHEN srid IN ({DEGREES}, {METRES}) THEN {_FEATURE_STATUS}
+        ELSE 'unknown_srid'
+    END AS status"""
+    parsed = features.selectExpr("* EXCEPT (line, features)", f"inline_outer({_feature_sql(id_field)})")
+    return parsed.withColumns(stated).selectExpr("*", status)
+
+
 def sink_boundaries(zones: DataFrame, folder: str, name: str) -> None:
     """Write a folder of newline-delimited GeoJSON features for each ``layer``.
 

@@ -11,7 +11,8 @@ from pyspark.errors import AnalysisException
 from rezone.cli import build_parser, main
 from rezone.plans.importing import Archive, import_archive
 from rezone.sources.archive import scan_crosswalk
-from tests.support import box, rows
+from rezone.sources.tables import read_table
+from tests.support import assert_same_table, box, rows
 
 # All figures are made up.
 SHEET = """\n\n\n\n
@@ -180,3 +181,30 @@ def test_an_election_is_added_by_a_rules_file(spark, tmp_path):
         (2033, "spd", 300),
         (2033, "union", 200),
     ]
+
+
+def test_exported_layers_are_imported_as_the_same_zones(spark, medium_dir, tmp_path):
+    main(["export-boundary-layers", medium_dir, str(tmp_path)])
+    layers = f"{tmp_path}/boundary_layers"
+    import_archive(spark, Archive(boundaries=layers, targets=layers), f"{tmp_path}/tables")
+
+    drawn = read_table(spark, medium_dir, "source_zones").where("source_id IS NOT NULL AND size(geometry) > 0")
+    assert rows(drawn.select("srid").distinct()) == [(4326,), (25832,)]
+    for name, original in (("source_zones", drawn), ("target_zones", read_table(spark, medium_dir, "target_zones"))):
+        assert_same_table(read_table(spark, f"{tmp_path}/tables", name).toArrow(), original.toArrow())
+
+
+def test_a_broken_line_of_a_layer_is_set_aside(spark, tmp_path):
+    sound, foreign = map(json.dumps, json.loads(layer((0, 64, {"id": 4}), (0, 1, {"id": 5, "srid": 3857})))["features"])
+    (tmp_path / "wkr1990.geojsonl").write_text(f"{sound}\n\n{foreign}\nnot json\n")
+    import_archive(spark, Archive(boundaries=f"{tmp_path}/wkr1990.geojsonl"), f"{tmp_path}/tables")
+    assert rows(read_table(spark, f"{tmp_path}/tables", "source_zones"), "vintage", "source_id") == [(1990, 4)]
+    rejected = spark.read.parquet(f"{tmp_path}/tables/rejected_source_zones.parquet")
+    assert rows(rejected, "status") == [("unknown_srid",), ("unreadable",)]
+
+
+@pytest.mark.parametrize("option", ["sheets", "official", "boundaries", "targets"])
+def test_the_import_refuses_a_path_without_matching_files(spark, tmp_path, option):
+    (tmp_path / "notes.txt").write_text("nothing to import")
+    with pytest.raises(FileNotFoundError, match="No file in"):
+        import_archive(spark, Archive(**{option: str(tmp_path)}), f"{tmp_path}/tables")
