@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rezone.functions.edges import Edges, expand_ranges, polygon_edges
-from rezone.operators.blocks import Side, divide_into_blocks
-from rezone.operators.spatial.tiles import bounded_polygons, spread_over_tiles, tile_position, typical_extent
+from rezone.operators.blocks import Blocks, Side, divide_into_blocks
+from rezone.operators.spatial.tiles import bounded_polygons, split_dense_tiles, spread_over_tiles, typical_extent
 
 ZONES_PER_TILE_SIDE = 5
 VERTICES_PER_BLOCK = 30_000
 
+_TILE_PLACE = ("tile_column", "tile_row", "tile_size")
+
 
 def _steps(edges: Edges) -> tuple[Edges, np.ndarray]:
     """The edges running eastwards, sorted by polygon and western end, with 1 for a lower and -1 for an upper one."""
@@ -62,14 +64,39 @@ def _pair_areas(edges: Edges, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return areas
 
 
+def _overlapping_bounds(own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of boxes that overlap, by a sweep: of any two, one begins within the other's span of x."""
+    pairs = []
+    for first, second, tie, step in ((own, others, "left", 1), (others, own, "right", -1)):
+        order = np.argsort(second[:, 0])
+        wests = second[order, 0]
+        starts, stops = np.searchsorted(wests, first[:, 0], tie), np.searchsorted(wests, first[:, 2])
+        for a, place in expand_ranges(starts, np.maximum(starts, stops)):
+            b = order[place]
+            level = (first[a, 1] < second[b, 3]) & (second[b, 1] < first[a, 3])
+            pairs.append(np.stack([a[level], b[level]])[::step])
+    return tuple(np.concatenate(pairs, axis=1))
+
+
+def nearby_blocks(left: DataFrame, right: DataFrame, vertices_per_block: int) -> Blocks:
+    """The polygons of two layers in bounded blocks, such that those whose bounds overlap meet."""
+    layers = bounded_polygons(left), bounded_polygons(right)
+    size = ZONES_PER_TILE_SIDE * layers[0].unionByName(layers[1]).agg(typical_extent()).first()[0] or 1.0
+    lefts, rights = (spread_over_tiles(layer, size) for layer in layers)
+
+    def divide(*tiled: DataFrame) -> Blocks:
+        return divide_into_blocks(*(Side(side, "zone_id", vertices_per_block, "vertices") for side in tiled), "tile")
+
+    blocks = divide(lefts, rights)
+    return divide(*reversed(split_dense_tiles(rights, lefts, vertices_per_block))) if blocks.right_is_split else blocks
+
+
 def shared_areas(left: DataFrame, right: DataFrame, vertices_per_block: int = VERTICES_PER_BLOCK) -> DataFrame:
     """The ``shared_area`` of each ``left_id`` and nearby ``right_id``; 0 up to rounding if they are apart.
 
     Both tables hold a ``zone_id`` and a ``geometry`` in the same planar system. They are read
     several times, so they should be materialized.
     """
-    layers = bounded_polygons(left), bounded_polygons(right)
-    size = ZONES_PER_TILE_SIDE * layers[0].unionByName(layers[1]).agg(typical_extent()).first()[0] or 1.0
 
     def measure(lefts: pa.Table, rights: pa.Table) -> pa.Table:
         a = b = np.empty(0, np.int64)
@@ -77,18 +104,14 @@ def shared_areas(left: DataFrame, right: DataFrame, vertices_per_block: int = VE
         if lefts.num_rows and rights.num_rows:
             edges = polygon_edges(pa.chunked_array(lefts["rings"].chunks + rights["rings"].chunks))
             own, others = np.split(np.column_stack(edges.bounds()), [lefts.num_rows])
-            low, high = np.maximum(own[:, None, :2], others[:, :2]), np.minimum(own[:, None, 2:], others[:, 2:])
+            a, b = _overlapping_bounds(own, others)
             # Two polygons may share several tiles. They count in the one where their bounds begin to overlap.
-            begins_here = np.floor(low / size) == tile_position(lefts["tile"][0].as_py())
-            a, b = np.nonzero(((low < high) & begins_here).all(axis=2))
+            *tile, width = (lefts[name][0].as_py() for name in _TILE_PLACE)
+            begins_here = (np.floor(np.maximum(own[a, :2], others[b, :2]) / width) == tile).all(axis=1)
+            a, b = a[begins_here], b[begins_here]
             areas = _pair_areas(edges, a, lefts.num_rows + b)
         return pa.table({"left_id": lefts["zone_id"].take(a), "right_id": rights["zone_id"].take(b), "area": areas})
 
-    sides = (Side(spread_over_tiles(layer, size), "zone_id", vertices_per_block, "vertices") for layer in layers)
-    columns = ["zone_id", "rings"]
-    return (
-        divide_into_blocks(*sides, "tile")
-        .apply(measure, "left_id bigint, right_id bigint, area double", columns, columns)
-        .groupBy("left_id", "right_id")
-        .agg(F.sum("area").alias("shared_area"))
-    )
+    schema, columns = "left_id bigint, right_id bigint, area double", ["zone_id", "rings"]
+    parts = nearby_blocks(left, right, vertices_per_block).apply(measure, schema, [*columns, *_TILE_PLACE], columns)
+    return parts.groupBy("left_id", "right_id").agg(F.sum("area").alias("shared_area"))

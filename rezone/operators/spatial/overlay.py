@@ -2,8 +2,9 @@
 
 Boundaries grow with the data just as the points do, so neither side is broadcast. The land is cut
 into square tiles a few zones wide. A point goes to its tile and a polygon to every tile that its
-bounds touch, and crowded tiles are split into blocks. All layers meet a point in the same block, so
-the points are shuffled once however many vintages there are.
+bounds touch. A tile with too many polygons is cut into smaller ones, and what space cannot separate is
+dealt into blocks. All layers meet a point in the same block, so the points are shuffled once however
+many vintages there are.
 """
 
 from __future__ import annotations
@@ -22,7 +23,13 @@ from rezone.functions.projection import bounds_in_degrees
 from rezone.operators.blocks import Blocks, Side, divide_into_blocks
 from rezone.operators.spatial.copies import collapse_copies
 from rezone.operators.spatial.ray_casting import PointBlock
-from rezone.operators.spatial.tiles import bounded_polygons, spread_over_tiles, tile_sql, typical_extent
+from rezone.operators.spatial.tiles import (
+    bounded_polygons,
+    on_tile,
+    split_dense_tiles,
+    spread_over_tiles,
+    typical_extent,
+)
 from rezone.runtime import materialize
 
 # Old layers are numbered by their vintage; today's boundaries take numbers that no year has.
@@ -54,15 +61,19 @@ class TiledZones:
 
     def blocks_with(self, points: DataFrame) -> Blocks:
         """Bring together points, which need a ``point_id``, ``lon`` and ``lat``, and nearby polygons."""
-        tile = tile_sql(f"floor(lon / {self.tile_size}D)", f"floor(lat / {self.tile_size}D)")
-        tiled = Side(points.selectExpr("*", f"{tile} AS tile"), "point_id", self.points_per_block)
+        size = self.tile_size
+        points = on_tile(points, f"floor(lon / {size}D)", f"floor(lat / {size}D)", size)
 
-        def divide(polygons: DataFrame) -> Blocks:
-            return divide_into_blocks(tiled, Side(polygons, "zone_id", self.vertices_per_block, "vertices"), "tile")
+        def divide(polygons: DataFrame, spots: DataFrame) -> Blocks:
+            left = Side(spots, "point_id", self.points_per_block)
+            return divide_into_blocks(left, Side(polygons, "zone_id", self.vertices_per_block, "vertices"), "tile")
 
+        blocks = divide(self.polygons, points)
+        if not blocks.right_is_split:
+            return blocks
         # Copies of a polygon change no answer, but removing them is only worth a shuffle if they crowd a tile.
-        blocks = divide(self.polygons)
-        return divide(self.polygons.distinct()) if blocks.right_is_split else blocks
+        spots = points.selectExpr("*", "lon AS min_x", "lon AS max_x", "lat AS min_y", "lat AS max_y")
+        return divide(*split_dense_tiles(materialize(self.polygons.distinct()), spots, self.vertices_per_block))
 
     def zone_in(self, layer: int) -> Column:
         """The zone that holds a located point in one layer; null if none does."""

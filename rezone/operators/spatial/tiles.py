@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rezone.functions.geometry import cell_range_sql
+from rezone.runtime import broadcast_if_small, materialize
 
 # Whether a polygon's packed outer ring has more than one position.
 HAS_EDGES = "size(get(rings, 0)) > 2"
 
+# A dense tile is cut into this many parts along each side. A power of two keeps all borders exact.
+PARTS_PER_SIDE = 4
+MAX_SPLITS = 8
+
+MAX_BROADCAST_BYTES = 8 * 2**20
+
 
 def tile_sql(column: str, row: str) -> str:
     """SQL for the single key of the tile in a column and row."""
     return f"shiftleft({column}, 32) + {row}"
 
 
-def tile_position(tile: int) -> tuple[int, int]:
-    """The column and row of a tile."""
-    column = (tile + 2**31) >> 32
-    return column, tile - (column << 32)
-
-
 def with_bounds(df: DataFrame, positions: str) -> DataFrame:
     """Add ``min_x``, ``min_y``, ``max_x`` and ``max_y`` of an array of positions; null if it is empty."""
     axes = df.selectExpr(
@@ -59,8 +62,43 @@ def typical_extent() -> Column:
     return F.expr("coalesce(sqrt(avg(pow(greatest(max_x - min_x, max_y - min_y), 2))), 0)")
 
 
-def spread_over_tiles(polygons: DataFrame, size: float, margin: float = 0) -> DataFrame:
-    """Repeat each polygon for every ``tile`` within ``margin`` of its bounds."""
-    columns, rows = (cell_range_sql(f"min_{axis} - {margin}", f"max_{axis} + {margin}", size) for axis in "xy")
-    tiles = f"flatten(transform({columns}, x -> transform({rows}, y -> {tile_sql('x', 'y')})))"
-    return polygons.where(HAS_EDGES).selectExpr("*", f"explode({tiles}) AS tile")
+def on_tile(rows: DataFrame, column: str, row: str, size: float) -> DataFrame:
+    """Add the key of a ``tile``, and its ``tile_column``, ``tile_row`` and ``tile_size``."""
+    placed = rows.selectExpr("*", f"{column} AS tile_column").selectExpr("*", f"{row} AS tile_row")
+    return placed.selectExpr("*", f"double({size}) AS tile_size", f"{tile_sql('tile_column', 'tile_row')} AS tile")
+
+
+def spread_over_tiles(polygons: DataFrame, size: float) -> DataFrame:
+    """Repeat each polygon for every tile that its bounds touch."""
+    columns, rows = (f"explode({cell_range_sql(f'min_{axis}', f'max_{axis}', size)})" for axis in "xy")
+    return on_tile(polygons.where(HAS_EDGES), columns, rows, size)
+
+
+def _on_parts(rows: DataFrame) -> DataFrame:
+    """Move rows from their tile to the parts of it that their bounds touch."""
+    parts = rows.withColumn("tile_size", F.col("tile_size") / PARTS_PER_SIDE)
+    for axis, number in (("x", "tile_column"), ("y", "tile_row")):
+        first = f"greatest(floor(min_{axis} / tile_size), {number} * {PARTS_PER_SIDE})"
+        last = f"least(floor(max_{axis} / tile_size), ({number} + 1) * {PARTS_PER_SIDE} - 1)"
+        parts = parts.withColumn(number, F.expr(f"explode(sequence({first}, {last}))"))
+    return parts.withColumn("tile", F.xxhash64("tile_size", "tile_column", "tile_row"))
+
+
+def split_dense_tiles(polygons: DataFrame, partners: DataFrame, max_vertices: int) -> list[DataFrame]:
+    """Cut tiles into smaller ones, in both tables alike, while their small polygons have over ``max_vertices``.
+
+    Rows then meet only those near them, however crowded a city is. Polygons that are larger than a part
+    cannot be told apart in space, and do not count. Each pass reads only the tiles that the last one cut.
+    """
+    tables = [polygons, partners]
+    finished: list[list[DataFrame]] = [[] for _ in tables]
+    for _ in range(MAX_SPLITS):
+        small = tables[0].where(f"greatest(max_x - min_x, max_y - min_y) < tile_size / {PARTS_PER_SIDE}")
+        loads = small.groupBy("tile").agg(F.sum("vertices").alias("load"))
+        dense = broadcast_if_small(loads.where(F.col("load") > max_vertices).select("tile"), MAX_BROADCAST_BYTES)
+        if dense.isEmpty():
+            break
+        for done, table in zip(finished, tables):
+            done.append(table.join(dense, "tile", "left_anti"))
+        tables = [materialize(_on_parts(table.join(dense, "tile", "left_semi"))) for table in tables]
+    return [reduce(DataFrame.unionByName, done, table) for done, table in zip(finished, tables)]

@@ -18,7 +18,7 @@ from rezone.functions.geometry import GEOMETRY
 from rezone.functions.projection import to_metres
 from rezone.operators import blocks
 from rezone.operators.spatial import outlines, overlay
-from rezone.operators.spatial.areas import shared_areas
+from rezone.operators.spatial.areas import nearby_blocks, shared_areas
 from rezone.operators.spatial.copies import collapse_copies
 from rezone.operators.spatial.ray_casting import contained_points
 from rezone.plans.crosswalks import area_crosswalk, sampled_crosswalk
@@ -197,3 +197,25 @@ def test_held_out_zone_numbers_are_recovered(spark, medium_dir, tmp_path):
     truth = dict(rows(sources.where(is_held_out), "feature_id", "source_id"))
     suggested = dict(rows(suggest_zone_numbers(spark, str(tmp_path)), "feature_id", "source_id"))
     assert np.mean([suggested[feature] == number for feature, number in truth.items()]) >= 0.85
+
+
+def city_and_country(spark, side):
+    """Square zones: ``side`` by ``side`` tiny ones in a city, and twice as many large ones beside it."""
+    city = [box(x / 2**14, y / 2**14, (x + 1) / 2**14, (y + 1) / 2**14) for x, y in product(range(side), repeat=2)]
+    country = [box(1 + x / 8, y / 8, 1 + (x + 1) / 8, (y + 1) / 8) for x, y in product(range(2 * side), range(side))]
+    zones = [(0, number, 4326, [[ring]]) for number, ring in enumerate(city + country)]
+    return spark.createDataFrame(zones, f"layer int, zone_id bigint, srid int, geometry {GEOMETRY}").checkpoint()
+
+
+def test_the_zones_of_a_dense_city_are_parted_in_space(spark):
+    zones = city_and_country(spark, 64)
+    assert not nearby_blocks(zones, zones, 600).right_is_split
+    found = shared_areas(zones, zones, 600).where("shared_area > 1e-12")
+    assert rows(found) == [(n, n, 2.0**-28 if n < 64**2 else 2.0**-6) for n in range(3 * 64**2)]
+
+    centre = "(id DIV 64 + 0.5D) / 16384 AS lon", "(id % 64 + 0.5D) / 16384 AS lat"
+    points = spark.range(64**2).selectExpr("id AS point_id", *centre)
+    tiled = replace(overlay.tile_zones(zones), vertices_per_block=600)
+    assert not tiled.blocks_with(points).right_is_split
+    located = overlay.join_points_in_zones(points, tiled, ["point_id"]).select("point_id", tiled.zone_in(0))
+    assert rows(located) == [(n, n) for n in range(64**2)]
