@@ -4,13 +4,16 @@ Coordinates are whole centimetres from the tile's corner. The outlines and the t
 wherever they meet by snap rounding (Hobby, "Practical segment intersection with finite precision
 output", 1999), which is exact and leaves no crossing behind. The faces therefore always tile the
 square, and neighbouring tiles cut their common side at the same nodes.
+
+An edge that lies well inside a polygon of higher precedence parts nothing, and is not cut at all. Of many
+near copies of one outline, only a few edges thus remain to cross each other.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from rezone.functions.edges import Edges, expand_ranges
+from rezone.functions.edges import Edges, expand_ranges, squared_gaps
 from rezone.operators.components import lowest_linked
 from rezone.operators.spatial.ray_casting import contained_points
 
@@ -20,6 +23,9 @@ OUTSIDE = -1
 # How far beside an edge a face is probed for what covers it.
 _PROBE_DISTANCE = 1e-4
 
+# Snapping moves an outline by less than one unit, so it never reaches an edge that lies this far inside.
+_HIDING_MARGIN = 2
+
 
 def _cross(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     return u[:, 0] * v[:, 1] - u[:, 1] * v[:, 0]
@@ -80,6 +86,40 @@ def _first_containing(polygon: np.ndarray, ends: np.ndarray, probes: np.ndarray)
     return lowest
 
 
+def _come_close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether edges, rows of x1, y1, x2, y2, cross or pass within the hiding margin of each other."""
+    close, crossing = np.zeros(len(a), bool), np.ones(len(a), bool)
+    for own, other in ((a, b), (b, a)):
+        step, to_start, to_end = (spots - own[:, :2] for spots in (own[:, 2:], other[:, :2], other[:, 2:]))
+        crossing &= np.sign(_cross(step, to_start)) * np.sign(_cross(step, to_end)) < 0
+        for offset in (to_start, to_end):
+            close |= squared_gaps(*offset.T.astype(float), *step.T.astype(float)) <= _HIDING_MARGIN**2
+    return close | crossing
+
+
+def _hidden(polygon: np.ndarray, ends: np.ndarray, is_near: np.ndarray) -> np.ndarray:
+    """Which near edges lie well inside one earlier polygon. Every tile that an edge touches decides this alike.
+
+    Polygons are tried in order and twice as many at a time, each only on the edges that are still visible.
+    """
+    edges, hidden = Edges(polygon, polygon, *ends.T.astype(float)), np.zeros(len(ends), bool)
+    low, high = np.minimum(ends[:, :2], ends[:, 2:]) - _HIDING_MARGIN, np.maximum(ends[:, :2], ends[:, 2:])
+    first = 0
+    while len(visible := np.flatnonzero(is_near & ~hidden & (polygon > first))):
+        last = 2 * first + 7
+        for cover, place in contained_points(edges.of_polygons(first, last), edges.x1[visible], edges.y1[visible]):
+            is_earlier = cover < polygon[visible[place]]
+            cover, edge = cover[is_earlier], visible[place[is_earlier]]
+            stays_inside = np.ones(len(edge), bool)
+            for pair, border in expand_ranges(np.searchsorted(polygon, cover), np.searchsorted(polygon, cover + 1)):
+                nearby = ((low[edge[pair]] <= high[border]) & (low[border] <= high[edge[pair]])).all(axis=1)
+                pair, border = pair[nearby], border[nearby]
+                stays_inside[pair[_come_close(ends[edge[pair]], ends[border])]] = False
+            hidden[edge[stays_inside]] = True
+        first = last + 1
+    return hidden
+
+
 def _cycles(origin: np.ndarray, step: np.ndarray, twin: np.ndarray) -> np.ndarray:
     """Number the closed walks that always take the sharpest left turn. Each runs around one face."""
     around = np.lexsort((np.arctan2(step[:, 1], step[:, 0]), origin))
@@ -97,6 +137,7 @@ def trace_faces(polygon: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.nd
     """
     low, high = np.minimum(ends[:, :2], ends[:, 2:]), np.maximum(ends[:, :2], ends[:, 2:])
     is_near = ((low <= size + 1) & (high >= -1)).all(axis=1)
+    is_near &= ~_hidden(polygon, ends, is_near)
     frame = size * np.array([[0, 0, 1, 0], [1, 0, 1, 1], [0, 1, 1, 1], [0, 0, 0, 1]])
     near = np.concatenate([ends[is_near], frame])
     westwards = np.where(near[:, 0] == near[:, 2], near[:, 1] > near[:, 3], near[:, 0] > near[:, 2])

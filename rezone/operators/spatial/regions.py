@@ -22,7 +22,7 @@ from rezone.operators.spatial.tiles import HAS_EDGES, bounded_polygons, typical_
 from rezone.runtime import materialize
 
 ZONES_PER_TILE_SIDE = 6
-POLYGONS_PER_TILE = 2_000
+VERTICES_PER_TILE = 50_000
 
 # Repaired outlines lie on a grid of centimetres, and tile sides are powers of two of them.
 UNITS_PER_METRE = 100
@@ -58,11 +58,12 @@ def _quarter(tiled: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _on_bounded_tiles(polygons: DataFrame, size: int, limit: int) -> DataFrame:
-    """Spread polygons over tiles, and quarter the tiles that hold more than ``limit`` small ones."""
+    """Spread polygons over tiles, and quarter the tiles whose small ones have more than ``limit`` vertices."""
     tiled, quartered = _on_tiles(polygons, size), []
     separable = f"size > {MIN_TILE_SIZE} AND {UNITS_PER_METRE} * greatest(max_x - min_x, max_y - min_y) < size / 2"
     while True:
-        crowded = tiled.where(separable).groupBy(*_TILE).count().where(F.col("count") > limit)
+        loads = tiled.where(separable).groupBy(*_TILE).agg(F.sum("vertices").alias("load"))
+        crowded = loads.where(F.col("load") > limit)
         if crowded.isEmpty():
             break
         quartered.append(materialize(crowded))
@@ -132,7 +133,7 @@ def _join_tiles(contacts: DataFrame) -> DataFrame:
     return relabel(contacts.where("across IS NOT NULL").unionByName(seams.drop("other_id")), materialize(regions))
 
 
-def region_borders(features: DataFrame, polygons_per_tile: int = POLYGONS_PER_TILE) -> DataFrame:
+def region_borders(features: DataFrame, vertices_per_tile: int = VERTICES_PER_TILE) -> DataFrame:
     """The stretches of border of each region, from materialized features in metres.
 
     A row names the region as ``face``, the ``feature_id`` that owns it and the region ``across``. It
@@ -146,6 +147,6 @@ def region_borders(features: DataFrame, polygons_per_tile: int = POLYGONS_PER_TI
         .agg(F.expr("min((source_id IS NULL, source_id, feature_id)) AS first"))
         .selectExpr("* EXCEPT (first)", "first.source_id", "first.feature_id")
     )
-    tiled = _on_bounded_tiles(distinct, 2 ** round(math.log2(max(extent, MIN_TILE_SIZE))), polygons_per_tile)
+    tiled = _on_bounded_tiles(distinct, 2 ** round(math.log2(max(extent, MIN_TILE_SIZE))), vertices_per_tile)
     contacts = materialize(tiled.groupBy(*_TILE).applyInArrow(_contacts_in_tile, _CONTACTS))
     return _join_tiles(contacts)

@@ -6,19 +6,14 @@ join the neighbour with the longest common border, and the borders that remain a
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rezone.operators.groups import summarize_for_join
-from rezone.operators.spatial.regions import MIN_TILE_SIZE, POLYGONS_PER_TILE, UNITS_PER_METRE, region_borders, relabel
+from rezone.operators.spatial.regions import VERTICES_PER_TILE, region_borders, relabel
+from rezone.operators.spatial.rings import string_rings
 from rezone.runtime import materialize
 
-Spot = tuple[int, int]
-
 
 def _judge_regions(borders: DataFrame, min_area: float, max_gap_width: float) -> DataFrame:
     """Per region its ``feature_id``, the ``heir`` that absorbs it, if any, and whether it ``is_land``."""
@@ -48,39 +43,8 @@ def _judge_regions(borders: DataFrame, min_area: float, max_gap_width: float) ->
     )
 
 
-def _without_tile_cuts(ring: list[Spot]) -> list[Spot]:
-    """Drop the vertices that were only added where a straight edge left a tile."""
-
-    def is_cut(before: Spot, spot: Spot, after: Spot) -> bool:
-        if spot[0] % MIN_TILE_SIZE and spot[1] % MIN_TILE_SIZE:
-            return False
-        dx, dy = after[0] - before[0], after[1] - before[1]
-        return abs(dx * (spot[1] - before[1]) - dy * (spot[0] - before[0])) <= math.hypot(dx, dy)
-
-    kept = [spot for i, spot in enumerate(ring) if not is_cut(ring[i - 1], spot, ring[i + 1 - len(ring)])]
-    return kept if len(kept) >= 3 else ring
-
-
-def _string_rings(sides: list[list[int]]) -> list[list[list[float]]]:
-    """The rings of one region. Its westernmost vertex lies on the outer ring, so sorting puts that first."""
-    onward, rings = defaultdict(list), []
-    for x1, y1, x2, y2 in sides:
-        onward[x1, y1].append((x2, y2))
-    for spot in onward:
-        path = {}
-        while onward[spot]:
-            path[spot] = len(path)
-            spot = onward[spot].pop()
-            if spot in path:
-                ring = _without_tile_cuts([path.popitem()[0] for _ in range(len(path) - path[spot])][::-1])
-                first = ring.index(min(ring))
-                rings.append(ring[first:] + ring[: first + 1])
-    rings.sort(key=lambda ring: (ring[0], math.atan2(ring[1][1] - ring[0][1], ring[1][0] - ring[0][0])))
-    return [[[x / UNITS_PER_METRE, y / UNITS_PER_METRE] for x, y in ring] for ring in rings]
-
-
 def repair_layers(
-    features: DataFrame, min_area: float, max_gap_width: float, polygons_per_tile: int = POLYGONS_PER_TILE
+    features: DataFrame, min_area: float, max_gap_width: float, vertices_per_tile: int = VERTICES_PER_TILE
 ) -> DataFrame:
     """The repaired ``geometry`` per ``vintage`` and ``feature_id``, from materialized features in metres.
 
@@ -88,13 +52,7 @@ def repair_layers(
     A wider gap between zones, as a lost zone leaves it, becomes a row without a ``feature_id``.
     Lakes, islands and inlets of the sea stay. A feature of which nothing is left has no row.
     """
-
-    @F.arrow_udf("array<array<array<double>>>")
-    def string_rings(regions: pa.Array) -> pa.Array:
-        rings = [_string_rings(sides.values.to_numpy().reshape(-1, 4).tolist()) for sides in regions]
-        return pa.array(rings, pa.list_(pa.list_(pa.list_(pa.float64()))))
-
-    borders = materialize(region_borders(features, polygons_per_tile))
+    borders = materialize(region_borders(features, vertices_per_tile))
     regions = materialize(_judge_regions(borders, min_area, max_gap_width))
     absorbed = regions.where("heir IS NOT NULL").selectExpr("vintage", "face AS old", "heir AS new")
     return (
@@ -102,7 +60,7 @@ def repair_layers(
         .join(regions.where("is_land"), ["vintage", "face"])
         .groupBy("vintage", "face", "feature_id")
         .agg(F.flatten(F.collect_list("sides")).alias("sides"))
-        .withColumn("rings", string_rings("sides"))
+        .withColumn("rings", F.arrow_udf(string_rings, "array<array<array<double>>>")("sides"))
         .groupBy("vintage", "feature_id", F.expr("if(feature_id IS NULL, face, NULL) AS gap"))
         .agg(F.sort_array(F.collect_list("rings")).alias("geometry"))
         .drop("gap")

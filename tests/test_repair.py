@@ -1,6 +1,6 @@
 """Repairing layers: known cases, and random ones probed point by point."""
 
-from itertools import product
+from itertools import islice, product
 from random import Random
 
 import numpy as np
@@ -77,19 +77,30 @@ def test_the_land_of_a_lost_zone_is_added_without_a_number(repaired):
     assert added.feature_id < 0 and repaired[504].action == "empty"
 
 
-@pytest.mark.parametrize("polygons_per_tile", [1_000, 4])
-def test_random_overlapping_zones_end_up_apart_and_cover_the_same_land(spark, polygons_per_tile):
-    random = Random(polygons_per_tile)
+def scattered_zones(random):
     centres = [(random.uniform(-4_000, 4_000), random.uniform(-4_000, 4_000)) for _ in range(50)]
-    shapes = [[[star(random, *centre, random.choice((200, 900, 1_500)), 8)]] for centre in centres]
+    return [[[star(random, *centre, random.choice((200, 900, 1_500)), 8)]] for centre in centres]
+
+
+def near_copies(random):
+    model = star(random, 0, 0, 4_000, 24)[:-1]
+    copies = [[[x + random.uniform(-40, 40), y + random.uniform(-40, 40)] for x, y in model] for _ in range(1_000)]
+    return [[[[*ring, ring[0]]]] for ring in copies]
+
+
+@pytest.mark.parametrize(
+    "draw, polygons_per_tile", [(scattered_zones, 1_000), (scattered_zones, 4), (near_copies, 500)]
+)
+def test_random_overlapping_zones_end_up_apart_and_cover_the_same_land(spark, draw, polygons_per_tile):
+    shapes = draw(Random(polygons_per_tile))
     features = spark.createDataFrame([(n, 1, n, 25832, s) for n, s in enumerate(shapes)], SCHEMAS["source_zones"])
 
-    result = repair_layers(features, 0, 0, polygons_per_tile).checkpoint()
+    result = repair_layers(features, 0, 0, vertices_per_tile=9 * polygons_per_tile).checkpoint()
     zones = rows(result, "feature_id", "geometry")
     for spot in np.random.default_rng(0).uniform(-5_000, 5_000, (400, 2)).tolist():
-        before = [n for n, shape in enumerate(shapes) if contains(shape, *spot)]
+        before = list(islice((n for n, shape in enumerate(shapes) if contains(shape, *spot)), 1))
         after = [feature_id for feature_id, shape in zones if contains(shape, *spot)]
-        assert after == before[:1] or (after == [None] and not before)
+        assert after == before or (after == [None] and not before)
 
     numbered = result.selectExpr("xxhash64(geometry) AS zone_id", "geometry")
     assert shared_areas(numbered, numbered).where("left_id != right_id AND shared_area > 0.01").isEmpty()
