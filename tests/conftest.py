@@ -8,6 +8,12 @@ from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
 
+def generated_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = get_session("local[*]", {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
@@ -18,13 +24,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_dir():
     """The generated tables with 8 current zones."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """The generated tables with 80 current zones."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
