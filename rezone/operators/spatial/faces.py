@@ -11,6 +11,8 @@ near copies of one outline, only a few edges thus remain to cross each other.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from rezone.functions.edges import Edges, expand_ranges, squared_gaps
@@ -76,13 +78,23 @@ def _snap_round(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndar
     return nodes, np.column_stack([node[goes_on], node[goes_on + 1]]), line[goes_on]
 
 
+def _doubling_ranges(count: int) -> Iterator[tuple[int, int]]:
+    """The first and last of ever more polygons, so that what the early ones settle is not tried on the rest."""
+    first = 0
+    while first < count:
+        yield first, 2 * first + 31
+        first = 2 * first + 32
+
+
 def _first_containing(polygon: np.ndarray, ends: np.ndarray, probes: np.ndarray) -> np.ndarray:
     """For each probe the lowest ``polygon`` whose edges, rows of x1, y1, x2, y2, enclose it; else ``NOBODY``."""
     order = np.argsort(polygon, kind="stable")
     names, numbers = np.unique(polygon[order], return_inverse=True)
-    lowest = np.full(len(probes), NOBODY)
-    for number, probe in contained_points(Edges(numbers, numbers, *ends[order].T.astype(float)), *probes.T):
-        np.minimum.at(lowest, probe, names[number])
+    edges, lowest = Edges(numbers, numbers, *ends[order].T.astype(float)), np.full(len(probes), NOBODY)
+    for first, last in _doubling_ranges(len(names)):
+        unplaced = np.flatnonzero(lowest == NOBODY)
+        for number, probe in contained_points(edges.of_polygons(first, last), *probes[unplaced].T):
+            np.minimum.at(lowest, unplaced[probe], names[number])
     return lowest
 
 
@@ -98,15 +110,11 @@ def _come_close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _hidden(polygon: np.ndarray, ends: np.ndarray, is_near: np.ndarray) -> np.ndarray:
-    """Which near edges lie well inside one earlier polygon. Every tile that an edge touches decides this alike.
-
-    Polygons are tried in order and twice as many at a time, each only on the edges that are still visible.
-    """
+    """Which near edges lie well inside one earlier polygon. Every tile that an edge touches decides this alike."""
     edges, hidden = Edges(polygon, polygon, *ends.T.astype(float)), np.zeros(len(ends), bool)
     low, high = np.minimum(ends[:, :2], ends[:, 2:]) - _HIDING_MARGIN, np.maximum(ends[:, :2], ends[:, 2:])
-    first = 0
-    while len(visible := np.flatnonzero(is_near & ~hidden & (polygon > first))):
-        last = 2 * first + 7
+    for first, last in _doubling_ranges(polygon[-1]):
+        visible = np.flatnonzero(is_near & ~hidden & (polygon > first))
         for cover, place in contained_points(edges.of_polygons(first, last), edges.x1[visible], edges.y1[visible]):
             is_earlier = cover < polygon[visible[place]]
             cover, edge = cover[is_earlier], visible[place[is_earlier]]

@@ -143,7 +143,7 @@ def region_borders(features: DataFrame, vertices_per_tile: int = VERTICES_PER_TI
     extent = ZONES_PER_TILE_SIDE * UNITS_PER_METRE * drawn.agg(typical_extent()).first()[0]
     distinct = materialize(
         drawn.where(HAS_EDGES)
-        .groupBy("vintage", "min_x", "min_y", "max_x", "max_y", "rings")
+        .groupBy("vintage", "min_x", "min_y", "max_x", "max_y", "vertices", "rings")
         .agg(F.expr("min((source_id IS NULL, source_id, feature_id)) AS first"))
         .selectExpr("* EXCEPT (first)", "first.source_id", "first.feature_id")
     )

@@ -1,6 +1,6 @@
 """Repairing layers: known cases, and random ones probed point by point."""
 
-from itertools import islice, product
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rezone.operators.crosswalk import locate_in_vintages
+from rezone.operators.spatial import faces
 from rezone.operators.spatial.areas import shared_areas
 from rezone.operators.spatial.faces import NOBODY, trace_faces
 from rezone.operators.spatial.outlines import self_crossings
@@ -77,30 +78,19 @@ def test_the_land_of_a_lost_zone_is_added_without_a_number(repaired):
     assert added.feature_id < 0 and repaired[504].action == "empty"
 
 
-def scattered_zones(random):
+@pytest.mark.parametrize("polygons_per_tile", [1_000, 4])
+def test_random_overlapping_zones_end_up_apart_and_cover_the_same_land(spark, polygons_per_tile):
+    random = Random(polygons_per_tile)
     centres = [(random.uniform(-4_000, 4_000), random.uniform(-4_000, 4_000)) for _ in range(50)]
-    return [[[star(random, *centre, random.choice((200, 900, 1_500)), 8)]] for centre in centres]
-
-
-def near_copies(random):
-    model = star(random, 0, 0, 4_000, 24)[:-1]
-    copies = [[[x + random.uniform(-40, 40), y + random.uniform(-40, 40)] for x, y in model] for _ in range(1_000)]
-    return [[[[*ring, ring[0]]]] for ring in copies]
-
-
-@pytest.mark.parametrize(
-    "draw, polygons_per_tile", [(scattered_zones, 1_000), (scattered_zones, 4), (near_copies, 500)]
-)
-def test_random_overlapping_zones_end_up_apart_and_cover_the_same_land(spark, draw, polygons_per_tile):
-    shapes = draw(Random(polygons_per_tile))
+    shapes = [[[star(random, *centre, random.choice((200, 900, 1_500)), 8)]] for centre in centres]
     features = spark.createDataFrame([(n, 1, n, 25832, s) for n, s in enumerate(shapes)], SCHEMAS["source_zones"])
 
     result = repair_layers(features, 0, 0, vertices_per_tile=9 * polygons_per_tile).checkpoint()
     zones = rows(result, "feature_id", "geometry")
     for spot in np.random.default_rng(0).uniform(-5_000, 5_000, (400, 2)).tolist():
-        before = list(islice((n for n, shape in enumerate(shapes) if contains(shape, *spot)), 1))
+        before = [n for n, shape in enumerate(shapes) if contains(shape, *spot)]
         after = [feature_id for feature_id, shape in zones if contains(shape, *spot)]
-        assert after == before or (after == [None] and not before)
+        assert after == before[:1] or (after == [None] and not before)
 
     numbered = result.selectExpr("xxhash64(geometry) AS zone_id", "geometry")
     assert shared_areas(numbered, numbered).where("left_id != right_id AND shared_area > 0.01").isEmpty()
@@ -121,6 +111,24 @@ def test_faces_fill_their_tile_even_where_everything_snaps_together(triangles):
     assert set(owner) <= {NOBODY, *range(len(triangles))}
 
 
+def trace_near_copies(count):
+    """The number of sides, and the area that each of many jittered copies of one outline keeps."""
+    model = np.array(star(Random(0), 500_000, 500_000, 400_000, 24)[:-1])
+    rings = np.rint(model + np.random.default_rng(0).uniform(-4_000, 4_000, (count, 24, 2))).astype(np.int64)
+    ends = np.concatenate([rings, np.roll(rings, -1, axis=1)], axis=2).reshape(-1, 4)
+    sides, _, _, owner = trace_faces(np.arange(len(ends)) // 24, ends, 2**20)
+    x1, y1, x2, y2 = sides[owner != NOBODY].T
+    return len(sides), np.bincount(owner[owner != NOBODY], (x1 - x2) * (y1 + y2) / 2, count)
+
+
+def test_skipping_covered_edges_changes_no_owner_and_keeps_near_copies_cheap(monkeypatch):
+    (few_sides, areas), (sides_of_tenfold, _) = trace_near_copies(30), trace_near_copies(300)
+    monkeypatch.setattr(faces, "_hidden", lambda polygon, *_: np.zeros(len(polygon), bool))
+    all_sides, exact_areas = trace_near_copies(30)
+    assert areas == pytest.approx(exact_areas, abs=1e-5 * exact_areas.sum())
+    assert few_sides < all_sides and sides_of_tenfold < 20 * few_sides
+
+
 def test_repaired_layers_cover_nobody_twice_and_bring_more_people_into_the_crosswalks(spark, medium_dir, tmp_path):
     repaired = repair_boundary_layers(spark, medium_dir, str(tmp_path))
     points = read_usable_points(spark, medium_dir)
