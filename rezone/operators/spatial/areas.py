@@ -80,7 +80,8 @@ def _overlapping_bounds(own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray
 
 def nearby_blocks(left: DataFrame, right: DataFrame, vertices_per_block: int) -> Blocks:
     """The polygons of two layers in bounded blocks, such that those whose bounds overlap meet."""
-    layers = bounded_polygons(left), bounded_polygons(right)
+    # Naming the columns afresh lets Spark tell the sides apart if both are the same table.
+    layers = bounded_polygons(left), bounded_polygons(right.toDF(*right.columns))
     size = ZONES_PER_TILE_SIDE * layers[0].unionByName(layers[1]).agg(typical_extent()).first()[0] or 1.0
     lefts, rights = (spread_over_tiles(layer, size) for layer in layers)
 

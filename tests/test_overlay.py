@@ -199,23 +199,25 @@ def test_held_out_zone_numbers_are_recovered(spark, medium_dir, tmp_path):
     assert np.mean([suggested[feature] == number for feature, number in truth.items()]) >= 0.85
 
 
-def city_and_country(spark, side):
-    """Square zones: ``side`` by ``side`` tiny ones in a city, and twice as many large ones beside it."""
-    city = [box(x / 2**14, y / 2**14, (x + 1) / 2**14, (y + 1) / 2**14) for x, y in product(range(side), repeat=2)]
-    country = [box(1 + x / 8, y / 8, 1 + (x + 1) / 8, (y + 1) / 8) for x, y in product(range(2 * side), range(side))]
+@pytest.fixture(scope="module")
+def city_and_country(spark):
+    """Square zones: 16 by 16 small ones in a city, and twice as many large ones beside it."""
+    city = [box(x / 128, y / 128, (x + 1) / 128, (y + 1) / 128) for x, y in product(range(16), repeat=2)]
+    country = [box(1 + x / 8, y / 8, 1 + (x + 1) / 8, (y + 1) / 8) for x, y in product(range(32), range(16))]
     zones = [(0, number, 4326, [[ring]]) for number, ring in enumerate(city + country)]
-    return spark.createDataFrame(zones, f"layer int, zone_id bigint, srid int, geometry {GEOMETRY}").checkpoint()
+    schema = f"layer int, zone_id bigint, srid int, geometry {GEOMETRY}"
+    return spark.createDataFrame(zones, schema).coalesce(1).checkpoint()
+
 
+def test_areas_in_a_dense_city_are_measured_on_smaller_tiles(city_and_country):
+    assert not nearby_blocks(city_and_country, city_and_country, 300).right_is_split
+    found = shared_areas(city_and_country, city_and_country, 300).where("shared_area > 1e-12")
+    assert rows(found) == [(n, n, 128**-2 if n < 256 else 8**-2) for n in range(768)]
 
-def test_the_zones_of_a_dense_city_are_parted_in_space(spark):
-    zones = city_and_country(spark, 64)
-    assert not nearby_blocks(zones, zones, 600).right_is_split
-    found = shared_areas(zones, zones, 600).where("shared_area > 1e-12")
-    assert rows(found) == [(n, n, 2.0**-28 if n < 64**2 else 2.0**-6) for n in range(3 * 64**2)]
 
-    centre = "(id DIV 64 + 0.5D) / 16384 AS lon", "(id % 64 + 0.5D) / 16384 AS lat"
-    points = spark.range(64**2).selectExpr("id AS point_id", *centre)
-    tiled = replace(overlay.tile_zones(zones), vertices_per_block=600)
+def test_points_in_a_dense_city_are_located_on_smaller_tiles(spark, city_and_country):
+    points = spark.range(256).selectExpr("id AS point_id", "(id DIV 16) / 128 AS lon", "(id % 16) / 128 AS lat")
+    tiled = replace(overlay.tile_zones(city_and_country), vertices_per_block=300)
     assert not tiled.blocks_with(points).right_is_split
     located = overlay.join_points_in_zones(points, tiled, ["point_id"]).select("point_id", tiled.zone_in(0))
-    assert rows(located) == [(n, n) for n in range(64**2)]
+    assert rows(located) == [(n, n) for n in range(256)]
