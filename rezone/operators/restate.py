@@ -11,7 +11,7 @@ lineage is built once per zone and joined to the finished sums.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -108,21 +108,27 @@ class Contributions:
         return weighted_votes(self.rows, self.zone_key)
 
     def weighted_sums(
-        self, per_party: Sequence[Column] = (), per_zone: Mapping[str, Column] | None = None
+        self,
+        per_party: Sequence[Column] = (),
+        per_zone: Mapping[str, Column] | None = None,
+        describe_zones: Callable[[DataFrame], DataFrame] = lambda zones: zones,
     ) -> DataFrame:
         """Unrounded ``votes`` per zone and party, with the zone's totals. A null total counts as 0.
 
-        ``per_party`` and ``per_zone`` are further aggregates, whose values must be of a fixed size.
+        ``per_party`` and ``per_zone`` are further aggregates, and ``describe_zones`` may join columns that hold
+        for a whole zone. These values are repeated for every contribution, so none may grow with the zone.
         """
         totals = {f"zone_{name}": F.expr(f"sum(weight * coalesce({name}, 0))") for name in TOTALS}
         figures = {**totals, **(per_zone or {})}
         if self.is_gathered:
             zone = Window.partitionBy(*self.zone_key)
-            rows = self.rows.withColumns({name: value.over(zone) for name, value in figures.items()})
-            sums = weighted_votes(rows, self.zone_key, *(F.max(name).alias(name) for name in figures), *per_party)
+            rows = describe_zones(self.rows.withColumns({name: value.over(zone) for name, value in figures.items()}))
+            descriptions = [name for name in rows.columns if name not in (*self.weighed.columns, *figures)]
+            same_figures = (F.max(name).alias(name) for name in figures)
+            sums = weighted_votes(rows, [*self.zone_key, *descriptions], *same_figures, *per_party)
         else:
             zones = self.rows.groupBy(*self.zone_key).agg(*(value.alias(name) for name, value in figures.items()))
-            sums = weighted_votes(self.rows, self.zone_key, *per_party).join(zones, self.zone_key)
+            sums = weighted_votes(self.rows, self.zone_key, *per_party).join(describe_zones(zones), self.zone_key)
         return sums.withColumnsRenamed(dict(zip(totals, TOTALS)))
 
     def lineage(self) -> DataFrame:
