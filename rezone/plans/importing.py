@@ -6,7 +6,7 @@ import json
 from dataclasses import asdict, dataclass, field
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rezone import presets
@@ -50,11 +50,14 @@ def _require_matches(spark: SparkSession, files: Archive) -> None:
 
 
 def _zone_tables(spark: SparkSession, files: Archive, target_vintage: int) -> dict[str, DataFrame]:
-    state = F.get_json_object("properties", f"$.{files.state_field}")
+    def first_property(*names: str) -> Column:
+        return F.coalesce(*(F.get_json_object("properties", f"$.{name}") for name in names))
+
+    state = first_property(files.state_field, "state_code")
     attributes = {
         "source_id": F.col("zone_id"),
         "target_id": F.col("zone_id"),
-        "zone_name": F.get_json_object("properties", f"$.{files.name_field}"),
+        "zone_name": first_property(files.name_field, "zone_name"),
         "state_code": F.when(F.length(state) == 1, F.lpad(state, 2, "0")).otherwise(state),
     }
     # An export holds the old layers, today's layer and its western part side by side.
