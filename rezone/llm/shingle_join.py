@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from rezone.llm.arrays import fingerprints, mix, offsets_of, ranges, sorted_sets
-from rezone.llm.documents import DOCUMENT_KEY, document_key, join_findings
+from rezone.llm.documents import DOCUMENT_KEY, MAX_BROADCAST_BYTES, document_key, join_findings
 from rezone.llm.jaccard import Jaccard
 from rezone.llm.linking import summarise_links
 from rezone.llm.scratch import Scratch
 from rezone.llm.signature_trees import link_sets
 from rezone.llm.words import Words, text_spans
 from rezone.operators.groups import summarize_for_join
-from rezone.runtime import materialize
+from rezone.runtime import broadcast_if_small, materialize
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +75,9 @@ def _holders(postings: DataFrame) -> DataFrame:
 
 def _not_proven_alone(rows: DataFrame, distinct: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The ``distinct`` sets that may match another, judging by the ``tokens`` of their first rows."""
-    firsts = rows.withColumnRenamed("row_no", "set_no").join(distinct, "set_no", "left_semi")
+    copies = rows.join(distinct.where("copies > 1"), "fingerprint").where("row_no != set_no").select("row_no")
+    firsts = rows.join(broadcast_if_small(copies, MAX_BROADCAST_BYTES), "row_no", "left_anti")
+    firsts = firsts.withColumnRenamed("row_no", "set_no")
     sole = F.when(F.count("*") == 1, F.min("set_no")).alias("set_no")
     private = _postings(firsts).groupBy("token").agg(sole).dropna().groupBy("set_no").count()
     shareable = F.col("size") - F.zeroifnull("count")
