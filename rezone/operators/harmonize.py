@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rezone.functions.delimited import cell_sql, count_sql
@@ -120,10 +120,10 @@ def yearly_line_tallies(files: DataFrame, aliases: AliasRules, rules: ElectionRu
     )
 
 
-def first_line_totals(lines: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Name and totals of every zone and ballot. Of repeated lines the first one counts."""
+def first_line_totals(lines: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:
+    """Name and totals per ``key``, and any ``more`` aggregates. Of repeated lines the first one counts."""
     first = f"min_by(struct(zone_name, {', '.join(TOTALS)}), (file_id, line_no)) AS first_line"
-    return lines.groupBy(*key).agg(F.expr(first)).selectExpr(*key, "first_line.*")
+    return lines.groupBy(*key).agg(F.expr(first), *more).selectExpr("* EXCEPT (first_line)", "first_line.*")
 
 
 def merge_parties(votes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -131,13 +131,13 @@ def merge_parties(votes: DataFrame, key: Sequence[str]) -> DataFrame:
     return votes.groupBy(*key, "party").agg(F.sum("votes").alias("votes"))
 
 
-def merge_repeated_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One tally per zone and ballot with votes, and per ``within``. Repeated lines add their votes to the first one's.
+def merge_repeated_lines(lines: DataFrame) -> DataFrame:
+    """One tally per zone and ballot with votes. Repeated lines add their votes to the first one's.
 
     Few zones are listed twice, so only their lines are taken apart. However often one is repeated,
     its votes are summed on the map side and it goes on as a single row.
     """
-    lines, key = materialize(lines), [*within, *TALLY_KEY]
+    lines, key = materialize(lines), list(TALLY_KEY)
     repeated = summarize_for_join(lines, key, F.count("*").alias("lines")).where("lines > 1")
     repeats = lines.join(repeated, key, "left_semi")
     party_votes = F.collect_list(F.struct("party", "votes")).alias("party_votes")
@@ -146,23 +146,26 @@ def merge_repeated_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFr
     return filter_observed(lines).join(repeated, key, "left_anti").select(merged.columns).union(merged)
 
 
+def merge_lines_of_each_file(lines: DataFrame) -> DataFrame:
+    """One tally per file, zone and ballot, in a single pass. No group is larger than the one sheet it comes from."""
+    party_votes = F.flatten(F.collect_list("party_votes")).alias("party_votes")
+    return first_line_totals(lines, ["file_id", *TALLY_KEY], party_votes)
+
+
 def as_facts(rows: DataFrame, *zone_key: str) -> DataFrame:
     """Long rows of votes and totals in their fixed order of columns, with each party's share."""
     with_share = rows.withColumn("share", share_percent("votes", "valid"))
     return with_share.selectExpr(*zone_key, "zone_name", "ballot", "party", "votes", *TOTALS, "share")
 
 
-def harmonize_results(
-    files: DataFrame, aliases: AliasRules, rules: ElectionRules = ElectionRules(), within: Sequence[str] = ()
-) -> DataFrame:
-    """Yearly sheets as one row per period, source zone, ballot and party, and per ``within``, such as ``file_id``."""
-    return (
-        yearly_line_tallies(files, aliases, rules)
-        .transform(merge_repeated_lines, within)
-        .transform(sum_repeated_parties)
-        .transform(unpivot_votes)
-        .transform(as_facts, *within, "period", "source_id")
-    )
+def party_facts(tallies: DataFrame, *zone_key: str) -> DataFrame:
+    """One long row per tally and party, however many of the tally's entries name that party."""
+    return as_facts(unpivot_votes(sum_repeated_parties(tallies)), *zone_key)
+
+
+def harmonize_results(files: DataFrame, aliases: AliasRules, rules: ElectionRules = ElectionRules()) -> DataFrame:
+    """Yearly sheets as one row per period, source zone, ballot and party."""
+    return party_facts(merge_repeated_lines(yearly_line_tallies(files, aliases, rules)), "period", "source_id")
 
 
 def harmonize_official(files: DataFrame, aliases: AliasRules, rules: ElectionRules = ElectionRules()) -> DataFrame:

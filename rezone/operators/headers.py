@@ -29,9 +29,11 @@ def resolve_headers(sheets: DataFrame, resolve: Callable[[DataFrame], DataFrame]
     """Add to every sheet the columns that ``resolve`` derives from its header.
 
     Naming costs more than reading a short body, and districts often print the same header. If a large
-    archive has few distinct headers, each is resolved once and broadcast. Otherwise every sheet is resolved
-    in its own row. Sheets are never shuffled on their header.
+    archive has few distinct headers, each is resolved once and broadcast. Otherwise, and in a stream, every
+    sheet is resolved in its own row. Sheets are never shuffled on their header.
     """
+    if sheets.isStreaming:
+        return resolve(sheets)
     if parts_of(sheets) > 1:
         key = ["period", "header_bytes"]
         headers = materialize(sheets.select(*key, *LAYOUT_COLUMNS).distinct())

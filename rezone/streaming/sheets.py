@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rezone.functions.text import AliasRules
-from rezone.operators.harmonize import harmonize_results
+from rezone.operators.harmonize import merge_lines_of_each_file, party_facts, yearly_line_tallies
 from rezone.rules import ElectionRules
 from rezone.runtime import output_folder
 from rezone.sources.tables import read_aliases, read_rules
@@ -20,14 +18,17 @@ SHEET_VOTES_SCHEMA = (
 )
 
 
+def _votes_of_each_file(lines: DataFrame) -> DataFrame:
+    return party_facts(merge_lines_of_each_file(lines), "file_id", "period", "source_id")
+
+
 def ingest_sheets(files: DataFrame, aliases: AliasRules, rules: ElectionRules, folder: str) -> DataFrame:
     """Add the votes of a stream of result files to the long table in ``folder``, and return that table.
 
     It has one row per file, zone, ballot and party, with the file's repeated lines merged. Each row thus
     follows from one file alone, so the stream needs no state and the order of arrival does not matter.
     """
-    harmonize = partial(harmonize_results, aliases=aliases, rules=rules, within=["file_id"])
-    return append_batches(files, folder, harmonize, SHEET_VOTES_SCHEMA)
+    return append_batches(yearly_line_tallies(files, aliases, rules), folder, _votes_of_each_file, SHEET_VOTES_SCHEMA)
 
 
 def stream_sheet_ingest(
