@@ -35,13 +35,12 @@ def hyperplane_codes(embeddings: pa.ListArray, tables: int, seed: list[int]) ->
     return pa.ListArray.from_arrays(np.arange(len(codes) + 1, dtype=np.int32) * tables, codes.ravel())
 
 
-def local_join(batch: pa.RecordBatch, tile_keys: list[str], best: int | None) -> Iterator[pa.RecordBatch]:
-    """Compare the members of each tile, and offer every ``node`` the ``other`` ones that reach its ``floor``.
+def _tile_cosines(batch: pa.RecordBatch, tile_keys: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of some tiles of one shape, and the cosines among each tile's members.
 
-    Members whose ``side`` is the same and not 0 are not compared. With ``best``, a node gets only so many offers.
-    Tiles of one shape are multiplied together.
+    A member is not compared with itself, nor with those whose ``side`` is the same and not 0.
     """
-    nodes, floors, sides, *keys = columns_of(batch, "node", "floor", "side", *tile_keys)
+    nodes, sides, *keys = columns_of(batch, "node", "side", *tile_keys)
     bounds = run_offsets(*keys)
     shapes = np.diff(bounds) << 32 | batch["embedding"].value_lengths().to_numpy()[bounds[:-1]]
     for shape, tiles in _places_by_value(shapes).items():
@@ -53,13 +52,35 @@ def local_join(batch: pa.RecordBatch, tile_keys: list[str], best: int | None) ->
             cosines = vectors @ vectors.swapaxes(1, 2)
             ours, theirs = rows[:, :, None], rows[:, None, :]
             cosines[(nodes[ours] == nodes[theirs]) | ((sides[ours] == sides[theirs]) & (sides[ours] != 0))] = -np.inf
-            others = np.broadcast_to(np.arange(size), cosines.shape)
-            if best and best < size:
-                others = np.argpartition(cosines, -best, axis=2)[:, :, -best:]
-                cosines = np.take_along_axis(cosines, others, axis=2)
-            tile, member, _ = offered = np.nonzero(cosines >= floors[ours])
-            pairs = {"node": nodes[rows[tile, member]], "other": nodes[rows[tile, others[offered]]]}
-            yield pa.record_batch({**pairs, "cosine": cosines[offered]})
+            yield rows, cosines
+
+
+def local_join(batch: pa.RecordBatch, tile_keys: list[str], best: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    """Offer every ``node`` the ``best`` of the ``other`` members of its tile, if they reach its ``floor``.
+
+    It is also offered the lowest member that reaches ``threshold``, so that a cluster gathers around few nodes.
+    """
+    nodes, floors = columns_of(batch, "node", "floor")
+    for rows, cosines in _tile_cosines(batch, tile_keys):
+        offered, close = cosines >= floors[rows][:, :, None], cosines >= threshold
+        if best < rows.shape[1]:
+            np.put_along_axis(offered, np.argpartition(cosines, -best, axis=2)[:, :, :-best], False, axis=2)
+        lowest = np.where(close, nodes[rows][:, None, :], np.iinfo(np.int64).max).argmin(axis=2, keepdims=True)
+        tile, member, other = places = np.nonzero(offered | (close & (np.arange(rows.shape[1]) == lowest)))
+        pairs = {"node": nodes[rows[tile, member]], "other": nodes[rows[tile, other]]}
+        yield pa.record_batch({**pairs, "cosine": cosines[places]})
+
+
+def count_tile_links(
+    batch: pa.RecordBatch, tile_keys: list[str], threshold: float, keep: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """For each member with links in its tile: the ``keep`` columns, how many ``nodes``, and their summed copies."""
+    (copies,) = columns_of(batch, "copies")
+    for rows, cosines in _tile_cosines(batch, tile_keys):
+        close = cosines >= threshold
+        nodes, links = close.sum(axis=2), np.einsum("tmo,to->tm", close, copies[rows])
+        linked = batch.select(keep).take(rows[nodes > 0])
+        yield linked.append_column("nodes", nodes[nodes > 0]).append_column("links", links[nodes > 0])
 
 
 def count_links(queries: pa.RecordBatch, block: pa.RecordBatch, threshold: float) -> np.ndarray:

@@ -5,9 +5,8 @@ cells. In each step, the neighbours of a node, and those that list it, are compa
 better neighbours replace worse ones. Pairs that reach the threshold are *links*, and are never forgotten.
 
 A list that holds nothing but links is saturated: more may lie beyond its end. It is then enlarged to all
-the node's links. The enlarged lists of a cluster are nearly the same, so they are pooled at its lowest
-node and compared once, in tiles. When no new link appears, a brute-force audit of some nodes measures the
-recall; if that is too low, fresh cells are added and the descent goes on.
+the node's links, which a cluster of near copies shares and only counts. A brute-force audit of some nodes
+then measures the recall; if that is too low, fresh cells are added and the descent goes on.
 """
 
 from __future__ import annotations
@@ -23,9 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rezone.llm.cosine_blocks import count_links, hyperplane_codes, local_join
+from rezone.llm.enlarged_lists import enlarge_lists
 from rezone.llm.linking import summarise_links
 from rezone.llm.splitting import map_groups, with_stripes
-from rezone.operators.groups import distinct_keys, summarize_for_join
+from rezone.operators.groups import summarize_for_join
 from rezone.runtime import materialize
 
 _NO_FLOOR = -2.0
@@ -70,18 +70,14 @@ class _Graph:
         self.links = self.lists.select("node", "other", "step")
         self._step = 0
 
-    def _compare(self, members: DataFrame, best: int | None) -> DataFrame:
-        """Offers among the ``members`` of each ``tile``."""
-        keys = ["tile", "scope"]
-        filled = members.join(self._vectors, "node").select(*keys, "node", "side", "floor", "embedding")
-        join = partial(local_join, tile_keys=keys, best=best)
-        return map_groups(filled, keys, join, "node bigint, other bigint, cosine double")
-
     def _offer_best(self, members: DataFrame) -> DataFrame:
-        """The offers that are good enough to enter a list."""
-        lasts = self.lists.where(F.col("rank") == self._settings.neighbours)
-        floors = lasts.select("node", F.least("cosine", F.lit(self._threshold)).alias("floor"))
-        return self._compare(members.join(floors, "node", "left").fillna(_NO_FLOOR, "floor"), self._settings.neighbours)
+        """The offers among the ``members`` of each ``tile`` that are good enough to enter a list."""
+        keys, best = ["tile", "scope"], self._settings.neighbours
+        floors = self.lists.where(F.col("rank") == best).selectExpr("node", "cosine AS floor")
+        filled = members.join(floors, "node", "left").fillna(_NO_FLOOR, "floor").join(self._vectors, "node")
+        join = partial(local_join, tile_keys=keys, best=best, threshold=self._threshold)
+        tiles = filled.select(*keys, "node", "side", "floor", "embedding")
+        return map_groups(tiles, keys, join, "node bigint, other bigint, cosine double")
 
     def _accept(self, offers: DataFrame) -> int:
         """Update lists and links, and tell how many links are new."""
@@ -120,28 +116,17 @@ class _Graph:
         members = gathered.where("size(new) > 0").withColumn("node", F.explode("nodes"))
         return members.selectExpr("tile", "node", "int(NOT array_contains(new, node)) AS side")
 
-    def _enlarged_lists(self) -> DataFrame:
-        """Tiles that compare all links of the saturated nodes with each other, wherever one of them is new."""
-        linked = self.links.union(_reversed(self.links))
-        pool = F.least(F.min("other"), "node").alias("pool")
-        pools = summarize_for_join(linked, ["node"], pool, F.count("*").alias("links"))
-        saturated = linked.join(pools.where(F.col("links") >= self._settings.neighbours), "node")
-        pooled = saturated.select("pool", "step", F.explode(F.array("node", "other")).alias("node"))
-        pooled = materialize(pooled.groupBy("pool", "node").agg(F.max("step").alias("step")))
-        changed = pooled.join(distinct_keys(pooled.where(F.col("step") == self._step), ["pool"]), "pool", "left_semi")
-        striped = with_stripes(changed, "pool", "node", F.lit(1), self._settings.tile_size)
-        return striped.withColumn("partner", F.expr("explode(sequence(0, stripes - 1))")).select(
-            F.xxhash64("pool", F.least("stripe", "partner"), F.greatest("stripe", "partner")).alias("tile"),
-            "node",
-            F.expr("int(sign(stripe - partner)) AS side"),
-            F.lit(float(self._threshold)).alias("floor"),
-        )
-
     def refine(self) -> int:
         """Join neighbours of neighbours once, and tell how many links that adds."""
-        return self._accept(self._offer_best(self._neighbourhoods()).union(self._compare(self._enlarged_lists(), None)))
+        return self._accept(self._offer_best(self._neighbourhoods()))
+
+    def enlarged(self) -> DataFrame:
+        """All links that are known once the saturated lists are enlarged, as ``enlarge_lists`` counts them."""
+        links, settings = self.links.union(_reversed(self.links)).drop("step"), self._settings
+        counted = enlarge_lists(self._vectors, links, self._threshold, settings.neighbours, settings.tile_size)
+        return materialize(counted)
 
-    def audit(self) -> float:
+    def audit(self, known: DataFrame) -> float:
         """Compare a fresh, bounded sample of nodes with all vectors, and tell what share of their links is known."""
         draw, threshold = F.xxhash64("embedding", F.lit(self._settings.seed), F.lit(self._step)), self._threshold
         vectors = self._vectors.select("node", "scope", "embedding")
@@ -157,8 +142,8 @@ class _Graph:
             yield pa.record_batch({"node": queries.value["node"].take(linked), "links": counts[linked]})
 
         true = vectors.mapInArrow(count, "node bigint, links bigint").groupBy("node").agg(F.sum("links").alias("links"))
-        found = self.links.select(F.explode(F.array("node", "other")).alias("node")).groupBy("node").count()
-        recall = "coalesce(avg(least(zeroifnull(count) / links, 1D)), 1D)"
+        found = known.groupBy("node").agg(F.sum("nodes").alias("found"))
+        recall = "coalesce(avg(least(zeroifnull(found) / links, 1D)), 1D)"
         return true.join(found, "node", "left").selectExpr(recall).first()[0]
 
 
@@ -178,7 +163,7 @@ def embedding_components(embeddings: DataFrame, threshold: float = 0.93, setting
 
     Returns for every row ``vec_id``, ``n_links``, the other rows linked directly, ``component_id``, the smallest
     id that links lead to, ``kept``, whether that is its own, and the ``audited_recall`` of the whole search.
-    Warns if that stays below ``min_recall``. Work and storage grow with the links between distinct vectors.
+    Warns if that stays below ``min_recall``. Every link between distinct vectors is computed, but few are stored.
 
     Vectors that are null, empty or zero, hold null or non-finite values, or lack a label link with nothing, and
     neither do vectors of different lengths. Repeated rows link with each other. A row without an id links like
@@ -186,20 +171,19 @@ def embedding_components(embeddings: DataFrame, threshold: float = 0.93, setting
     """
     rows = embeddings.select("vec_id", "label", "embedding")
     vectors = _distinct_vectors(rows)
-    graph, recall = _Graph(vectors, threshold, settings), 0.0
-    for attempt in range(settings.max_attempts):
+    graph = _Graph(vectors, threshold, settings)
+    for attempt in range(max(settings.max_attempts, 1)):
         graph.seed(settings.tables * (attempt + 1))
         for _ in range(settings.max_steps):
             if not graph.refine():
                 break
-        if (recall := graph.audit()) >= settings.min_recall:
+        links = graph.enlarged()
+        if (recall := graph.audit(links)) >= settings.min_recall:
             break
     else:
         warnings.warn(f"The neighbour search reached a recall of only {recall:.3f}.", RuntimeWarning, stacklevel=2)
 
-    partners = vectors.selectExpr("node AS other", "copies AS links")
-    links = graph.links.union(_reversed(graph.links)).join(partners, "other")
-    classes = summarise_links(vectors, links.withColumn("other", F.least("node", "other")))
+    classes = summarise_links(vectors, links)
     component = F.coalesce("first", "vec_id")
     return rows.join(classes, ["label", "embedding"], "left").select(
         "vec_id",

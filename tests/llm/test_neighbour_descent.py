@@ -4,7 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rezone.llm import enlarged_lists, neighbour_descent
 from rezone.llm.neighbour_descent import Descent, embedding_components
+from rezone.runtime import materialize
 from tests.llm.support import bag, classes, frame
 
 
@@ -37,6 +39,22 @@ def test_links_and_components_equal_brute_force(spark):
     assert found.first().audited_recall == 1
 
 
+def test_a_cluster_of_near_copies_is_counted_without_storing_its_pairs(spark, monkeypatch):
+    size, stored_rows = 2_000, []
+
+    def counting(df):
+        stored_rows.append((stored := materialize(df)).count())
+        return stored
+
+    for module in (enlarged_lists, neighbour_descent):
+        monkeypatch.setattr(module, "materialize", counting)
+    vectors = 1 + 0.05 * np.random.default_rng(2).standard_normal((size, 24))
+    table = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    found = embedding_components(table, settings=Descent(tables=4, max_steps=1))
+    assert bag(found, "component_id", "n_links") == {(0, size - 1): size}
+    assert max(stored_rows) < 100 * size
+
+
 def test_audit_reports_a_search_that_was_cut_short(spark):
     table = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(planted(np.random.default_rng(1)).tolist())])
     with pytest.warns(RuntimeWarning, match="recall"):
