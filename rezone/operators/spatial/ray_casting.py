@@ -50,12 +50,14 @@ def contained_points(
         in_box = np.flatnonzero((in_band >= west[box]) & (in_band < east[box]))
         if len(in_box):
             polygon, point = edges.polygon[0] + box[in_box], point[in_box]
-            inside = _crosses_oddly(edges.of_polygons(polygon[0], polygon[-1]), polygon, point, x, y)
+            inside = _lies_inside(edges.of_polygons(polygon[0], polygon[-1]), polygon, point, x, y)
             yield polygon[inside], order[point[inside]]
 
 
-def _crosses_oddly(edges: Edges, polygon: np.ndarray, point: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """For sorted pairs of polygon and point, whether a ray to the east crosses an odd number of edges.
+def _ray_crossings(
+    edges: Edges, polygon: np.ndarray, point: np.ndarray, x: np.ndarray, y: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each edge with those of the sorted pairs of polygon and point whose ray to the east crosses it.
 
     ``y`` ascends, so each edge meets only the run of pairs that lie at its own latitudes. An edge
     includes its lower end but not its upper one, and a point on it does not cross it. A point on a
@@ -65,9 +67,23 @@ def _crosses_oddly(edges: Edges, polygon: np.ndarray, point: np.ndarray, x: np.n
     pair_keys = polygon * len(y) + point
     first, stop = (np.searchsorted(pair_keys, own * len(y) + np.searchsorted(y, end)) for end in (y1, y2))
     x, y, dx, dy = x[point], y[point], x2 - x1, y2 - y1
+    for edge, pair in expand_ranges(first, stop):
+        crosses = np.flatnonzero(dx[edge] * (y[pair] - y1[edge]) > dy[edge] * (x[pair] - x1[edge]))
+        yield edge[crosses], pair[crosses]
+
 
+def _lies_inside(edges: Edges, polygon: np.ndarray, point: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For sorted pairs of polygon and point, whether the point is in the outer ring and in none of the holes.
+
+    Each ring is judged on its own by the even-odd rule, since a redrawn one may cross itself or another.
+    """
+    of_hole = edges.ring != edges.ring[np.searchsorted(edges.polygon, edges.polygon)]
     crossings = np.zeros(len(point), np.int64)
-    for edge, pair in expand_ranges(first, stop):
-        crosses = dx[edge] * (y[pair] - y1[edge]) > dy[edge] * (x[pair] - x1[edge])
-        crossings += np.bincount(pair.compress(crosses), minlength=len(point))
+    for _, pair in _ray_crossings(edges.take(~of_hole), polygon, point, x, y):
+        crossings += np.bincount(pair, minlength=len(point))
+    if of_hole.any():
+        holes = edges.take(of_hole)
+        met = [holes.ring[edge] * len(point) + pair for edge, pair in _ray_crossings(holes, polygon, point, x, y)]
+        hole_and_pair, counts = np.unique(np.concatenate(met), return_counts=True)
+        crossings[hole_and_pair[counts & 1 == 1] % len(point)] = 0
     return crossings & 1 == 1

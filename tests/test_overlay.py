@@ -50,6 +50,15 @@ def test_ray_casting_is_exact_on_any_rings_and_in_steps_of_any_size(rings):
         assert points_inside(polygons, LATTICE) == expected
 
 
+@settings(deadline=None, database=None, max_examples=100)
+@given(st.lists(st.lists(st.sampled_from(LATTICE), min_size=3, max_size=6), min_size=2, max_size=4))
+def test_holes_may_cross_each_other_and_their_outer_ring(rings):
+    polygon = [[list(map(float, spot)) for spot in (*ring, ring[0])] for ring in rings]
+    polygons = [polygon, polygon[::-1]]
+    expected = {(n, spot) for n, rings in enumerate(polygons) for spot in LATTICE if contains([rings], *spot)}
+    assert points_inside(polygons, LATTICE) == expected
+
+
 @pytest.fixture(scope="module")
 def scene(spark):
     """Overlapping zones in both systems, copies under the same and other ids, and a third of the points on one spot."""
