@@ -1,6 +1,6 @@
 """Divide one square tile into faces, each covered by a single feature or by none.
 
-Coordinates are whole centimetres from the tile's corner. The outlines and the tile's frame are cut
+Coordinates are whole numbers from the tile's corner. The outlines and the tile's frame are cut
 wherever they meet by snap rounding (Hobby, "Practical segment intersection with finite precision
 output", 1999), which is exact and leaves no crossing behind. The faces therefore always tile the
 square, and neighbouring tiles cut their common side at the same nodes.
@@ -12,6 +12,7 @@ near copies of one outline, only a few edges thus remain to cross each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -33,7 +34,7 @@ def _cross(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     return u[:, 0] * v[:, 1] - u[:, 1] * v[:, 0]
 
 
-def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct rows, and the place of each given row among them."""
     order = np.lexsort(rows.T[::-1])
     is_new = np.r_[True, np.diff(rows[order], axis=0).any(axis=1)]
@@ -60,7 +61,7 @@ def _crossings(start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
 
 def _snap_round(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Route every line through the nodes whose unit square it passes: the nodes, the pieces, and their lines."""
-    nodes, _ = _distinct_rows(np.concatenate([start, end, *_crossings(start, end)]))
+    nodes, _ = distinct_rows(np.concatenate([start, end, *_crossings(start, end)]))
     south, north = np.minimum(start, end)[:, 1], np.maximum(start, end)[:, 1]
     first, stop = np.searchsorted(nodes[:, 0], start[:, 0]), np.searchsorted(nodes[:, 0], end[:, 0], "right")
     visits = []
@@ -137,22 +138,51 @@ def _cycles(origin: np.ndarray, step: np.ndarray, twin: np.ndarray) -> np.ndarra
     return np.unique(lowest_linked(len(around), twin[around], around[clockwise]), return_inverse=True)[1]
 
 
-def trace_faces(polygon: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """The sides of all faces within a tile, given the edges of the polygons in order of precedence.
+def near_tile(ends: np.ndarray, size: int) -> np.ndarray:
+    """Which edges, rows of x1, y1, x2, y2, may touch the tile once they are snapped."""
+    low, high = np.minimum(ends[:, :2], ends[:, 2:]), np.maximum(ends[:, :2], ends[:, 2:])
+    return ((low <= size + 1) & (high >= -1)).all(axis=1)
 
-    Returns each side's ends, running with its face on the left, that face, the face across it or
-    ``OUTSIDE``, and the first polygon that covers the face or ``NOBODY``.
+
+def eastwards(ends: np.ndarray) -> np.ndarray:
+    """The same edges, each running east or else north."""
+    westwards = np.where(ends[:, 0] == ends[:, 2], ends[:, 1] > ends[:, 3], ends[:, 0] > ends[:, 2])
+    return np.where(westwards[:, None], ends[:, [2, 3, 0, 1]], ends)
+
+
+@dataclass(frozen=True)
+class Subdivision:
+    """The ``sides`` of all faces of a tile, each with its ``face`` on the left and one ``across``, or ``OUTSIDE``.
+
+    A side ``is_drawn`` unless it is only the tile's frame. Its ``probe`` is the one of the ``probes`` that lies in
+    its face. ``outlines`` are the edges of each ``polygon`` after snapping.
     """
-    low, high = np.minimum(ends[:, :2], ends[:, 2:]), np.maximum(ends[:, :2], ends[:, 2:])
-    is_near = ((low <= size + 1) & (high >= -1)).all(axis=1)
-    is_near &= ~_hidden(polygon, ends, is_near)
+
+    sides: np.ndarray
+    face: np.ndarray
+    across: np.ndarray
+    is_drawn: np.ndarray
+    probe: np.ndarray
+    probes: np.ndarray
+    polygon: np.ndarray
+    outlines: np.ndarray
+
+    def first_covering(self, counts: np.ndarray | None = None) -> np.ndarray:
+        """For each side the first polygon that covers its face and ``counts``, or ``NOBODY``."""
+        edges = np.arange(len(self.polygon)) if counts is None else np.flatnonzero(counts[self.polygon])
+        return _first_containing(self.polygon[edges], self.outlines[edges], self.probes)[self.probe]
+
+
+def subdivide(polygon: np.ndarray, ends: np.ndarray, is_cut: np.ndarray, size: int) -> Subdivision:
+    """Divide a tile along the edges that are marked ``is_cut``. The others only close their polygons."""
     frame = size * np.array([[0, 0, 1, 0], [1, 0, 1, 1], [0, 1, 1, 1], [0, 0, 0, 1]])
-    near = np.concatenate([ends[is_near], frame])
-    westwards = np.where(near[:, 0] == near[:, 2], near[:, 1] > near[:, 3], near[:, 0] > near[:, 2])
-    lines, line_of = _distinct_rows(np.where(westwards[:, None], near[:, [2, 3, 0, 1]], near))
+    lines, line_of = distinct_rows(eastwards(np.concatenate([ends[is_cut], frame])))
+    own_lines = line_of[: -len(frame)]
     nodes, pieces, piece_line = _snap_round(lines[:, :2], lines[:, 2:])
 
-    inner, _ = _distinct_rows(np.sort(pieces[((nodes[pieces] >= 0) & (nodes[pieces] <= size)).all(axis=(1, 2))]))
+    is_inner = ((nodes[pieces] >= 0) & (nodes[pieces] <= size)).all(axis=(1, 2))
+    inner, inner_of = distinct_rows(np.sort(pieces[is_inner]))
+    is_drawn = np.tile(np.bincount(inner_of, np.isin(piece_line[is_inner], own_lines)) > 0, 2)
     sides = np.concatenate([inner, inner[:, ::-1]])
     twin = np.roll(np.arange(len(sides)), len(inner))
     start, step = nodes[sides[:, 0]], nodes[sides[:, 1]] - nodes[sides[:, 0]]
@@ -167,11 +197,21 @@ def trace_faces(polygon: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.nd
     face = _first_containing(by_area[cycle[encloses]], side_ends[encloses], probes)
     face[face == NOBODY] = OUTSIDE
 
-    outlines = [(polygon[~is_near], ends[~is_near])]
-    own_lines = line_of[: -len(frame)]
+    outlines = [(polygon[~is_cut], ends[~is_cut])]
     for edge, piece in expand_ranges(*(np.searchsorted(piece_line, own_lines, side) for side in ("left", "right"))):
-        outlines.append((polygon[is_near][edge], nodes[pieces[piece]].reshape(-1, 4)))
-    owner = _first_containing(*map(np.concatenate, zip(*outlines)), probes)
+        outlines.append((polygon[is_cut][edge], nodes[pieces[piece]].reshape(-1, 4)))
 
     kept = np.flatnonzero((face[cycle] != OUTSIDE) & (face[cycle] != face[cycle[twin]]))
-    return side_ends[kept], face[cycle[kept]], face[cycle[twin[kept]]], owner[cycle[kept]]
+    per_side = side_ends, face[cycle], face[cycle[twin]], is_drawn, cycle
+    return Subdivision(*(values[kept] for values in per_side), probes, *map(np.concatenate, zip(*outlines)))
+
+
+def trace_faces(polygon: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The sides of all faces within a tile, given the edges of the polygons in order of precedence.
+
+    Returns each side's ends, running with its face on the left, that face, the face across it or
+    ``OUTSIDE``, and the first polygon that covers the face or ``NOBODY``.
+    """
+    is_near = near_tile(ends, size)
+    faces = subdivide(polygon, ends, is_near & ~_hidden(polygon, ends, is_near), size)
+    return faces.sides, faces.face, faces.across, faces.first_covering()

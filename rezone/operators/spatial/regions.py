@@ -7,9 +7,6 @@ lie in. Regions are held as their borders, so none has to fit into a task.
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,99 +15,24 @@ from pyspark.sql import functions as F
 from rezone.functions.edges import polygon_edges
 from rezone.operators.components import connected_components, lowest_linked
 from rezone.operators.spatial.faces import NOBODY, OUTSIDE, trace_faces
-from rezone.operators.spatial.tiles import HAS_EDGES, bounded_polygons, typical_extent
+from rezone.operators.spatial.lattice import CENTIMETRES, CONTACTS, TILE, VERTICES_PER_TILE, match_seams
+from rezone.operators.spatial.tiles import HAS_EDGES, bounded_polygons
 from rezone.runtime import materialize
 
-ZONES_PER_TILE_SIDE = 6
-VERTICES_PER_TILE = 50_000
-
-# Repaired outlines lie on a grid of centimetres, and tile sides are powers of two of them.
-UNITS_PER_METRE = 100
-MIN_TILE_SIZE = 1_024
-
-_TILE = ["vintage", "west", "south", "size"]
-_CONTACTS = (
-    "vintage int, face bigint, across bigint, feature_id bigint, length double, area double, sides array<bigint>"
-)
-_TOUCHES_TILE = f"""
-    {UNITS_PER_METRE} * min_x <= west + size + 2 AND {UNITS_PER_METRE} * max_x >= west - 2
-    AND {UNITS_PER_METRE} * min_y <= south + size + 2 AND {UNITS_PER_METRE} * max_y >= south - 2"""
-
-
-def _on_tiles(polygons: DataFrame, size: int) -> DataFrame:
-    def corners(axis: str) -> str:
-        low, high = f"{UNITS_PER_METRE} * min_{axis} - 2", f"{UNITS_PER_METRE} * max_{axis} + 2"
-        return f"explode(sequence(floor(({low}) / {size}) * {size}, floor(({high}) / {size}) * {size}, {size}))"
-
-    columns = polygons.selectExpr("*", f"{size}L AS size", f"{corners('x')} AS west")
-    return columns.selectExpr("*", f"{corners('y')} AS south")
-
-
-def _quarter(tiled: DataFrame, crowded: DataFrame) -> DataFrame:
-    quarters = (
-        tiled.join(crowded, _TILE, "left_semi")
-        .selectExpr("*", "size DIV 2 AS half", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (east, north)")
-        .selectExpr("* EXCEPT (west, south, size)", "west + east * half AS west", "south + north * half AS south")
-        .withColumnRenamed("half", "size")
-        .where(_TOUCHES_TILE)
-    )
-    return tiled.join(crowded, _TILE, "left_anti").unionByName(quarters.drop("east", "north"))
-
-
-def _on_bounded_tiles(polygons: DataFrame, size: int, limit: int) -> DataFrame:
-    """Spread polygons over tiles, and quarter the tiles whose small ones have more than ``limit`` vertices."""
-    tiled, quartered = _on_tiles(polygons, size), []
-    separable = f"size > {MIN_TILE_SIZE} AND {UNITS_PER_METRE} * greatest(max_x - min_x, max_y - min_y) < size / 2"
-    while True:
-        loads = tiled.where(separable).groupBy(*_TILE).agg(F.sum("vertices").alias("load"))
-        crowded = loads.where(F.col("load") > limit)
-        if crowded.isEmpty():
-            break
-        quartered.append(materialize(crowded))
-        tiled = materialize(_quarter(tiled, quartered[-1]))
-    if not quartered:
-        return tiled
-
-    # A larger tile must cut its side where two quarters meet. A polygon of no extent marks the spot.
-    pins = reduce(DataFrame.union, quartered).selectExpr("*", "stack(4, 1, 0, 0, 1, 2, 1, 1, 2) AS (east, north)")
-    spot = f"array((west + east * size / 2) / {UNITS_PER_METRE}, (south + north * size / 2) / {UNITS_PER_METRE})"
-    pins = bounded_polygons(pins.selectExpr("vintage", f"array(array(array_repeat({spot}, 2))) AS geometry"))
-    pins = reduce(lambda rows, crowded: materialize(_quarter(rows, crowded)), quartered, _on_tiles(pins, size))
-    return tiled.unionByName(pins, allowMissingColumns=True)
-
 
 def _contacts_in_tile(key: tuple, polygons: pa.Table) -> pa.Table:
-    """One row per face and face ``across`` from it. Each side on the tile's frame has a row of its own."""
-    vintage, west, south, size = (part.as_py() for part in key)
-    polygons = polygons.sort_by([("source_id", "ascending"), ("feature_id", "ascending")])
-    edges, corner = polygon_edges(polygons["rings"]), np.array([west, south, west, south])
-    ends = np.rint(UNITS_PER_METRE * np.column_stack(edges[2:])).astype(np.int64) - corner
-    sides, face, across, owner = trace_faces(edges.polygon, ends, size)
+    tile, polygons = CENTIMETRES.tile(key), polygons.sort_by([("source_id", "ascending"), ("feature_id", "ascending")])
+    edges = polygon_edges(polygons["rings"])
+    sides, face, across, owner = trace_faces(edges.polygon, tile.ends_of(edges), tile.size)
 
     # Faces of one polygon that only a covered outline separates are one face.
     owner_of = np.full(face.max() + 2, OUTSIDE)
     owner_of[face] = owner
     within = owner == owner_of[across]
     merged = np.append(lowest_linked(face.max() + 1, face[within], across[within]), OUTSIDE)
-    order = np.lexsort((merged[across], merged[face]))
-    order = order[~within[order]]
-    sides, face, across, owner = sides[order] + corner, merged[face[order]], merged[across[order]], owner[order]
-
-    firsts = np.flatnonzero((np.diff(face, prepend=-1) != 0) | (np.diff(across, prepend=-1) != 0) | (across == OUTSIDE))
-    x1, y1, x2, y2 = sides.T / UNITS_PER_METRE
-    # A face's id packs its tile's corner and its number in that tile, with 21 bits for each.
-    first_id = ((west // MIN_TILE_SIZE << 21) + south // MIN_TILE_SIZE) << 21
-    return pa.table(
-        {
-            "vintage": np.full(len(firsts), vintage, np.int32),
-            "face": first_id + face[firsts],
-            "across": pa.array(first_id + across[firsts], mask=across[firsts] == OUTSIDE),
-            "feature_id": polygons["feature_id"].take(pa.array(owner[firsts], mask=owner[firsts] == NOBODY)),
-            "length": np.add.reduceat(np.hypot(x2 - x1, y2 - y1), firsts),
-            "area": np.add.reduceat((x1 - x2) * (y1 + y2) / 2, firsts),
-            "sides": pa.ListArray.from_arrays(4 * np.append(firsts, len(sides)).astype(np.int32), sides.ravel()),
-        }
-    )
+    sides, face, across, owner = (values[~within] for values in (sides, face, across, owner))
+    feature_id = polygons["feature_id"].take(pa.array(owner, mask=owner == NOBODY))
+    return tile.contacts(sides, merged[face], merged[across], feature_id=feature_id)
 
 
 def relabel(borders: DataFrame, labels: DataFrame) -> DataFrame:
@@ -121,16 +43,17 @@ def relabel(borders: DataFrame, labels: DataFrame) -> DataFrame:
     return borders.where("NOT face <=> across")
 
 
+def merge_faces(borders: DataFrame, links: DataFrame) -> DataFrame:
+    """Give one name to all faces that chains of ``links`` from ``node`` to ``other`` connect."""
+    labels = connected_components(links, ["vintage"]).selectExpr("vintage", "node AS old", "component AS new")
+    return relabel(borders, materialize(labels))
+
+
 def _join_tiles(contacts: DataFrame) -> DataFrame:
     """Join the tiles up, so that ``face`` and ``across`` name whole regions. The open sea has a null ``across``."""
-    on_frame = contacts.where("across IS NULL").drop("across")
-    opposite = on_frame.selectExpr(
-        "vintage", "array(sides[2], sides[3], sides[0], sides[1]) AS sides", "face AS across", "feature_id AS other_id"
-    )
-    seams = materialize(on_frame.join(opposite, ["vintage", "sides"], "left"))
-    links = seams.where("face < across AND feature_id <=> other_id").selectExpr("*", "face AS node", "across AS other")
-    regions = connected_components(links, ["vintage"]).selectExpr("vintage", "node AS old", "component AS new")
-    return relabel(contacts.where("across IS NOT NULL").unionByName(seams.drop("other_id")), materialize(regions))
+    seams = match_seams(contacts, "feature_id")
+    links = seams.where("face < across AND feature_id <=> opposite").selectExpr("*", "face AS node", "across AS other")
+    return merge_faces(contacts.where("across IS NOT NULL").unionByName(seams.drop("opposite")), links)
 
 
 def region_borders(features: DataFrame, vertices_per_tile: int = VERTICES_PER_TILE) -> DataFrame:
@@ -140,13 +63,11 @@ def region_borders(features: DataFrame, vertices_per_tile: int = VERTICES_PER_TI
     has the ``sides`` in centimetres, their ``length``, and their part of the region's ``area``.
     """
     drawn = bounded_polygons(features.select("vintage", "feature_id", "source_id", "geometry"))
-    extent = ZONES_PER_TILE_SIDE * UNITS_PER_METRE * drawn.agg(typical_extent()).first()[0]
     distinct = materialize(
         drawn.where(HAS_EDGES)
         .groupBy("vintage", "min_x", "min_y", "max_x", "max_y", "vertices", "rings")
         .agg(F.expr("min((source_id IS NULL, source_id, feature_id)) AS first"))
         .selectExpr("* EXCEPT (first)", "first.source_id", "first.feature_id")
     )
-    tiled = _on_bounded_tiles(distinct, 2 ** round(math.log2(max(extent, MIN_TILE_SIZE))), vertices_per_tile)
-    contacts = materialize(tiled.groupBy(*_TILE).applyInArrow(_contacts_in_tile, _CONTACTS))
-    return _join_tiles(contacts)
+    tiles = CENTIMETRES.on_bounded_tiles(distinct, CENTIMETRES.tile_size(drawn), vertices_per_tile).groupBy(*TILE)
+    return _join_tiles(materialize(tiles.applyInArrow(_contacts_in_tile, f"{CONTACTS}, feature_id bigint")))

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rezone.operators.groups import summarize_for_join
-from rezone.operators.spatial.regions import VERTICES_PER_TILE, region_borders, relabel
-from rezone.operators.spatial.rings import string_rings
+from rezone.operators.spatial.lattice import VERTICES_PER_TILE
+from rezone.operators.spatial.regions import region_borders, relabel
+from rezone.operators.spatial.rings import RINGS, string_seamless_rings
 from rezone.runtime import materialize
 
 
@@ -60,7 +61,7 @@ def repair_layers(
         .join(regions.where("is_land"), ["vintage", "face"])
         .groupBy("vintage", "face", "feature_id")
         .agg(F.flatten(F.collect_list("sides")).alias("sides"))
-        .withColumn("rings", F.arrow_udf(string_rings, "array<array<array<double>>>")("sides"))
+        .withColumn("rings", F.arrow_udf(string_seamless_rings, RINGS)("sides"))
         .groupBy("vintage", "feature_id", F.expr("if(feature_id IS NULL, face, NULL) AS gap"))
         .agg(F.sort_array(F.collect_list("rings")).alias("geometry"))
         .drop("gap")

@@ -1,6 +1,6 @@
 """String the sides of many regions into closed rings at once, within a task.
 
-A side is a row of x1, y1, x2, y2 in whole centimetres, and runs with its region on the left.
+A side is a row of x1, y1, x2, y2, and runs with its region on the left.
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ import numpy as np
 import pyarrow as pa
 
 from rezone.operators.components import lowest_linked
-from rezone.operators.spatial.regions import MIN_TILE_SIZE, UNITS_PER_METRE
+from rezone.operators.spatial.lattice import CENTIMETRES
+
+RINGS = "array<array<array<double>>>"
 
 
 def _next_in_run(firsts: np.ndarray, count: int) -> np.ndarray:
@@ -49,27 +51,41 @@ def _is_corner(spots: np.ndarray, ring: np.ndarray) -> np.ndarray:
     before = np.empty_like(spots)
     before[following] = spots
     (dx, dy), (to_x, to_y) = (spots[following] - before).T, (spots - before).T
-    is_corner = (spots % MIN_TILE_SIZE).all(axis=1) | (np.abs(dx * to_y - dy * to_x) > np.hypot(dx, dy))
+    is_corner = (spots % CENTIMETRES.min_tile_size).all(axis=1) | (np.abs(dx * to_y - dy * to_x) > np.hypot(dx, dy))
     return is_corner | (np.bincount(ring, is_corner)[ring] < 3)
 
 
-def string_rings(regions: pa.Array) -> pa.Array:
-    """The rings of each region in metres, from a flat list of its sides.
-
-    Rings are ordered by their westernmost vertex, which puts the outer one first.
-    """
+def _ring_vertices(regions: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start of every side in walking order, with its ring and its region."""
     sides, region = regions.flatten().to_numpy().reshape(-1, 4), regions.value_parent_indices().to_numpy()[::4]
     x1, y1, x2, y2 = sides.T
     eastwards = np.lexsort((np.arctan2(y2 - y1, x2 - x1), y1, x1, region))
     sides, region = sides[eastwards], region[eastwards]
     order, ring = _walk(_successors(region, sides))
-    kept = _is_corner(sides[order, :2], ring)
-    spots, (names, firsts) = sides[order[kept], :2], np.unique(ring[kept], return_index=True)
+    return sides[order, :2], ring, region[order]
+
 
+def _closed_rings(spots: np.ndarray, ring: np.ndarray, region: np.ndarray, regions: int) -> pa.Array:
+    firsts = np.flatnonzero(np.diff(ring, prepend=-1))
     bounds = np.append(firsts, len(spots))
-    closed = np.insert(spots, bounds[1:], spots[firsts], axis=0) / UNITS_PER_METRE
+    closed = np.insert(spots, bounds[1:], spots[firsts], axis=0)
     nested = pa.array(closed.ravel())
-    by_region = np.searchsorted(region[names], np.arange(len(regions) + 1))
+    by_region = np.searchsorted(region[firsts], np.arange(regions + 1))
     for offsets in (2 * np.arange(len(closed) + 1), bounds + np.arange(len(bounds)), by_region):
         nested = pa.ListArray.from_arrays(offsets.astype(np.int32), nested)
     return nested
+
+
+def string_rings(regions: pa.Array) -> pa.Array:
+    """The rings of each region, from a flat list of its sides, with every vertex as it is.
+
+    Rings are ordered by their westernmost vertex, which puts the outer one first.
+    """
+    return _closed_rings(*_ring_vertices(regions), len(regions))
+
+
+def string_seamless_rings(regions: pa.Array) -> pa.Array:
+    """Like :func:`string_rings`, from centimetres to metres and without the vertices that tiling added."""
+    spots, ring, region = _ring_vertices(regions)
+    kept = _is_corner(spots, ring)
+    return _closed_rings(spots[kept] / CENTIMETRES.units_per_metre, ring[kept], region[kept], len(regions))
