@@ -17,6 +17,7 @@ from rezone.plans import (
     models,
     publishing,
     reports,
+    revisions,
     sheet_checks,
     sheets,
     trends,
@@ -32,6 +33,8 @@ GROUPS: dict[str, tuple[Job, ...]] = {
     "Publishing": (
         publishing.publish_series,
         publishing.rebuild_series_from_boundaries,
+        revisions.republish_revised_boundaries,
+        revisions.add_election,
         publishing.override_official_periods,
         publishing.export_zone_chart_series,
     ),
@@ -65,10 +68,13 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         boundaries.reproject_boundaries,
         boundaries.flag_slivers,
         boundaries.repair_boundary_layers,
+        boundaries.polygonize_traced_borders,
+        boundaries.dissolve_state_boundaries,
         boundaries.target_adjacency,
         boundaries.simplify_target_boundaries,
         layer_checks.layer_gaps_and_overlaps,
         layer_checks.border_population_at_risk,
+        layer_checks.border_shift_sensitivity,
         layer_checks.suspect_zone_numbers,
         layer_checks.suggest_zone_numbers,
     ),

@@ -76,4 +76,8 @@ def state_voted(period: str = "period", state: str = "state_code", coverage: Cov
     """Whether a state took part in an election. An unknown state counts only once all states vote."""
     since = {**dict.fromkeys(coverage.founding_states, 0), **coverage.joined_in}
     first_year = f"try_element_at(CAST({sql_literal(since)} AS map<string, int>), {state})"
-    return F.expr(f"{period} >= coalesce({first_year}, {coverage.everyone_from})")
+    voted = f"{period} >= coalesce({first_year}, {coverage.everyone_from})"
+    if not coverage.states_in:
+        return F.expr(voted)
+    listed = _lookup(coverage.states_in, period, "array<string>")
+    return F.expr(f"if({listed} IS NULL, {voted}, coalesce(array_contains({listed}, {state}), false))")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from rezone.functions.literals import sql_literal
 
+ENCODINGS = ("utf-8", "iso-8859-1", "windows-1252")
+
 # Spark has no windows-1252 decoder. It differs from iso-8859-1 only in these bytes.
 _WINDOWS_BYTES = bytes(range(0x80, 0xA0))
 

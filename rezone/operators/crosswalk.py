@@ -11,7 +11,7 @@ from rezone.operators.groups import with_group_fractions, with_group_sums
 from rezone.operators.spatial import overlay
 from rezone.operators.spatial.overlay import TARGET_LAYER, WEST_LAYER
 from rezone.rules import COVERAGE, Coverage
-from rezone.runtime import materialize
+from rezone.runtime import MAX_YEARS, materialize
 
 SOURCE_KEY = ("vintage", "source_id")
 
@@ -22,19 +22,23 @@ def overlay_pairs(
     targets: DataFrame,
     measures: Sequence[str] = ("population",),
     coverage: Coverage = COVERAGE,
+    western: DataFrame | None = None,
 ) -> DataFrame:
     """Sum the points' ``measures`` per vintage, old zone and current zone.
 
-    Vintages from before all states voted are matched with the western zones only, so that their
-    imprecise borders hand nobody to the east. Points that lack either zone are left out.
+    Vintages from before all states voted are matched with the ``western`` zones only, so that their
+    imprecise borders hand nobody to the east; unless given, these are picked from the targets by state.
+    Points that lack either zone are left out. Variants of one vintage can share the pass over the points
+    if their numbers differ by multiples of ``MAX_YEARS``.
     """
-    western = targets.where(F.col("state_code").isin(*coverage.western_states))
+    if western is None:
+        western = targets.where(F.col("state_code").isin(*coverage.western_states))
     zones = overlay.tile_zones(
         overlay.source_layers(sources)
         .union(overlay.target_layer(targets))
         .union(overlay.target_layer(western, layer=WEST_LAYER))
     )
-    is_western = F.col("vintage") < coverage.everyone_from
+    is_western = F.col("vintage") % MAX_YEARS < coverage.everyone_from
     return (
         overlay.join_points_in_zones(points, zones, sums=measures)
         .withColumns({"any_target": zones.zone_in(TARGET_LAYER), "western_target": zones.zone_in(WEST_LAYER)})

@@ -9,14 +9,17 @@ from rezone.functions.geometry import area_sql, perimeter_sql, vertex_count_sql,
 from rezone.functions.projection import METRES, reproject
 from rezone.operators.groups import distinct_keys, latest_per_key
 from rezone.operators.spatial import outlines
+from rezone.operators.spatial.dissolve import dissolve
+from rezone.operators.spatial.polygonize import polygonize
 from rezone.operators.spatial.repair import repair_layers
 from rezone.operators.spatial.simplify import RING_KEY, simplify_outlines
 from rezone.operators.spatial.tiles import with_bounds
+from rezone.rules import ElectionRules
 from rezone.runtime import materialize, output_folder, spread
 from rezone.sources.archive import vintage_in
 from rezone.sources.geojson import scan_boundaries, scan_boundary_layers, sink_boundaries
 from rezone.sources.sinks import sink_typed_table
-from rezone.sources.tables import read_rules, read_table
+from rezone.sources.tables import read_rules, read_table, read_vintages
 
 # A polygon below the area of one census cell, in square metres, is a sliver.
 SLIVER_AREA = 10_000
@@ -25,6 +28,9 @@ SLIVER_AREA = 10_000
 TRACING_GAP = 500
 WEB_MAP_TOLERANCE = 50
 
+LAYERS_FOLDER = "boundary_layers"
+WEST_SUFFIX = "_west"
+
 
 def _redrawn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_boundaries(spread(read_table(spark, data_dir, "boundary_files"))).select(
@@ -63,9 +69,8 @@ def import_boundary_files(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def apply_boundary_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge redrawn zones into the old layers, the latest sound drawing winning, and list each zone."""
-    folder = output_folder(spark, output_dir)
+def merge_revisions(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Store the old layers with each zone's latest sound drawing in its place, and the ``action`` behind each row."""
     features = materialize(_redrawn_features(spark, data_dir))
     _quarantine(features, folder)
 
@@ -81,10 +86,15 @@ def apply_boundary_revisions(spark: SparkSession, data_dir: str, output_dir: str
     )
     redrawn = distinct_keys(revisions, zone)
     kept = sources.join(redrawn, zone, "left_anti").select(*sources.columns, F.lit("kept").alias("action"))
-    merged = sink_typed_table(kept.unionByName(winners, allowMissingColumns=True), folder, "revised_zones")
+    return sink_typed_table(kept.unionByName(winners, allowMissingColumns=True), folder, "revised_zones")
+
+
+def apply_boundary_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge redrawn zones into the old layers, the latest sound drawing winning, and list each zone."""
     return (
-        merged.where("source_id IS NOT NULL")
-        .groupBy(*zone, "action", "file_id")
+        merge_revisions(spark, data_dir, output_folder(spark, output_dir))
+        .where("source_id IS NOT NULL")
+        .groupBy("vintage", "source_id", "action", "file_id")
         .agg(F.count("*").alias("features"), F.expr(f"sum({vertex_count_sql('geometry')}) AS vertices"))
     )
 
@@ -95,22 +105,25 @@ def find_self_crossing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlines.self_crossings(sound, ["file_id", "feature_no"])
 
 
-def export_boundary_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish every old layer, today's layer and its western part as GeoJSON, and describe what was written."""
-    sources = read_table(spark, data_dir, "source_zones").selectExpr(
-        "concat('wkr', vintage) AS layer", "feature_id", "source_id AS zone_id", "srid", "geometry"
-    )
-    rules = read_rules(spark, data_dir)
-    targets = read_table(spark, data_dir, "target_zones").selectExpr(
+def export_layers(sources: DataFrame, targets: DataFrame, rules: ElectionRules, folder: str) -> str:
+    """Write each old layer, today's layer and its western part as GeoJSON, and return the folder of the layers."""
+    old = sources.selectExpr("'wkr' || vintage AS layer", "feature_id", "source_id AS zone_id", "srid", "geometry")
+    current = targets.selectExpr(
         f"'wkr{rules.target_vintage}' AS layer",
         *("target_id AS feature_id", "target_id AS zone_id", "* EXCEPT (target_id)"),
     )
-    western = targets.where(F.col("state_code").isin(*rules.coverage.western_states))
-    targets = targets.union(western.withColumn("layer", F.expr("concat(layer, '_west')")))
+    western = current.where(F.col("state_code").isin(*rules.coverage.western_states))
+    current = current.union(western.withColumn("layer", F.concat("layer", F.lit(WEST_SUFFIX))))
+    sink_boundaries(current.unionByName(old, allowMissingColumns=True), folder, LAYERS_FOLDER)
+    return f"{folder}/{LAYERS_FOLDER}"
 
+
+def export_boundary_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish every old layer, today's layer and its western part as GeoJSON, and describe what was written."""
+    sources, targets = (read_table(spark, data_dir, name) for name in ("source_zones", "target_zones"))
     folder = output_folder(spark, output_dir)
-    sink_boundaries(targets.unionByName(sources, allowMissingColumns=True), folder, "boundary_layers")
-    written = scan_boundary_layers(spark, folder, "boundary_layers").selectExpr(
+    export_layers(sources, targets, read_rules(spark, data_dir), folder)
+    written = scan_boundary_layers(spark, folder, LAYERS_FOLDER).selectExpr(
         "*", "coalesce(array_size(geometry), 0) AS polygons", f"{vertex_count_sql('geometry')} AS vertices"
     )
     return with_bounds(written, vertices_sql("geometry")).drop("geometry")
@@ -178,6 +191,38 @@ def repair_boundary_layers(
     return sink_typed_table(repaired, output_folder(spark, output_dir), "repaired_zones")
 
 
+def polygonize_traced_borders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_area: float = SLIVER_AREA
+) -> DataFrame:
+    """Cut each traced layer along the western state borders into closed areas, and mark the tiny ones.
+
+    Tracing never meets a state border exactly. The strips in between are the faces to correct by hand, and
+    those below ``min_area`` square metres are marked as ``sliver``. All faces are stored in ``traced_faces``.
+    """
+    coverage = read_rules(spark, data_dir).coverage
+    vintages = [vintage for vintage in read_vintages(spark, data_dir) if vintage < coverage.everyone_from]
+    features = spread(read_table(spark, data_dir, "source_zones"))
+    western = read_table(spark, data_dir, "target_zones").where(F.col("state_code").isin(*coverage.western_states))
+    faces = (
+        polygonize(reproject(features), reproject(western), vintages)
+        .withColumn("area", F.expr(area_sql("geometry")))
+        .select("vintage", "source_id", "state_code", "area", (F.col("area") < min_area).alias("sliver"), "geometry")
+    )
+    return sink_typed_table(faces, output_folder(spark, output_dir), "traced_faces")
+
+
+def dissolve_state_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge today's zones into the outlines of their states, with one row for each connected part."""
+    parts = dissolve(spread(read_table(spark, data_dir, "target_zones")), by="state_code")
+    return reproject(parts.withColumn("outline", F.col("geometry"))).selectExpr(
+        *("target_id", "polygon_no", "state_code", "targets"),
+        "size(outline[0]) - 1 AS holes",
+        f"{area_sql('geometry')} / 1e6 AS area_km2",
+        f"{perimeter_sql('geometry')} / 1e3 AS perimeter_km",
+        "outline AS geometry",
+    )
+
+
 def target_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which of today's zones are neighbours, and how long their common border is."""
     targets = read_table(spark, data_dir, "target_zones")

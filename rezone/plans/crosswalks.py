@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +36,20 @@ NEGLIGIBLE_FRACTION = 1e-7
 # The share of an old zone's people that ties it to a current zone in a stable region.
 LINK_FRACTION = 0.1
 
+# Each pass of a resumable overlay reads the census once, and a stop loses one pass at most.
+VINTAGES_PER_PASS = 7
+
 
 def _overlay(spark: SparkSession, data_dir: str, points: DataFrame, measures: Sequence[str]) -> DataFrame:
     sources, targets = (read_table(spark, data_dir, name) for name in ("source_zones", "target_zones"))
     return overlay_pairs(points, sources, targets, measures, read_rules(spark, data_dir).coverage)
 
 
+def input_stamp(spark: SparkSession, path: str) -> list:
+    """What a journal records of an input table, to tell later whether it has changed."""
+    return [path, *Folder(spark, path).stamp()]
+
+
 class CrosswalkBuild:
     """The crosswalks kept in ``folder`` for the points and boundaries of ``data_dir`` as they are now.
 
@@ -51,10 +61,15 @@ class CrosswalkBuild:
         self._sources = read_table_at(spark, boundaries, "source_zones")
         self._points, self._targets = read_usable_points(spark, data_dir), read_table(spark, data_dir, "target_zones")
         paths = table_path(data_dir, "population_points"), boundaries, table_path(data_dir, "target_zones")
-        stamps = [[path, *Folder(spark, path).stamp()] for path in paths]
+        stamps = [input_stamp(spark, path) for path in paths]
         self._coverage = coverage = read_rules(spark, data_dir).coverage
-        self.files = CrosswalkFiles(spark, folder, inputs=[*stamps, [coverage.everyone_from, *coverage.western_states]])
-        self.vintages = distinct_years(self._sources, "vintage")
+        self.inputs = [*stamps, [coverage.everyone_from, *coverage.western_states]]
+        self.files = CrosswalkFiles(spark, folder, self.inputs)
+
+    @cached_property
+    def vintages(self) -> list[int]:
+        """The years of the boundaries, in ascending order."""
+        return distinct_years(self._sources, "vintage")
 
     def write(self, vintages: Sequence[int]) -> None:
         """Overlay the given vintages in one pass over the census and store their crosswalks."""
@@ -62,6 +77,12 @@ class CrosswalkBuild:
         pairs = overlay_pairs(self._points, sources, self._targets, coverage=self._coverage)
         self.files.sink_crosswalk(overlap_fractions(pairs), vintages)
 
+    def completed(self, vintages: Sequence[int], vintages_per_pass: int = VINTAGES_PER_PASS) -> DataFrame:
+        """The stored crosswalks of ``vintages``, after building those that are not finished yet."""
+        for batch in batched(self.files.unfinished(vintages), vintages_per_pass):
+            self.write(list(batch))
+        return self.files.scan_crosswalk(vintages)
+
 
 def build_crosswalks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, boundaries: str | None = None

@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rezone import presets
+from rezone.functions.calendar import Calendar
 from rezone.functions.projection import METRES
 from rezone.rules import YEARLY_SHEET_NAME, ElectionRules
 from rezone.runtime import materialize
+from rezone.settings import Settings
 from rezone.sources import archive
 from rezone.sources.folders import Folder
 from rezone.sources.tables import RULES_FILE, SCHEMAS, table_path
 
+FEDERAL_SETTINGS = Settings(
+    ElectionRules(main_parties=presets.FEDERAL_MAIN_PARTIES),
+    Calendar({period: vintage for vintage, periods in presets.FEDERAL_ELECTIONS.items() for period in periods}),
+    presets.FEDERAL_ALIASES,
+)
+
 
 def _setting(meaning: str, default: str | None = None):
     return field(default=default, metadata={"help": meaning})
@@ -40,58 +50,73 @@ class Archive:
     state_field: str = _setting("the property with a current zone's state", "bl")
 
 
-def _require_matches(spark: SparkSession, files: Archive) -> None:
-    """Fail if a given path would be skipped as a whole because of its file names."""
-    layers = f"{archive.COLLECTION_NAME}|{archive.FEATURE_LINES_NAME}"
-    patterns = (YEARLY_SHEET_NAME, archive.OFFICIAL_NAME, layers, layers)
-    for path, pattern in zip((files.sheets, files.official, files.boundaries, files.targets), patterns):
-        if path and not archive.has_files(spark, path, pattern):
-            raise FileNotFoundError(f"No file in {path} has a name that matches {pattern}.")
+class ImportedLayers(NamedTuple):
+    """The sound ``zones`` of GeoJSON files, and the ``rejected`` features with the reason for each."""
 
+    zones: DataFrame
+    rejected: DataFrame
+
+
+def _import_layers(spark: SparkSession, paths: Sequence[str], id_field: str, status: str) -> ImportedLayers:
+    for path in paths:
+        archive.require_files(spark, path, f"{archive.COLLECTION_NAME}|{archive.FEATURE_LINES_NAME}")
+    features = materialize(archive.scan_layer_files(spark, list(paths), id_field).withColumn("status", F.expr(status)))
+    rejected = features.where("status != 'ok'").select("file_name", "feature_no", "status")
+    return ImportedLayers(features.where("status = 'ok'"), rejected)
+
+
+def import_old_layers(
+    spark: SparkSession, paths: Sequence[str], target_vintage: int, fields: Archive = Archive()
+) -> ImportedLayers:
+    """Old zones from GeoJSON files. Today's layers, which an export holds beside the old ones, are set aside."""
+    status = f"""CASE WHEN vintage IS NULL THEN 'no_vintage'
+        WHEN layer IS NOT NULL AND vintage = {target_vintage} THEN 'other_layer' ELSE status END"""
+    zones, rejected = _import_layers(spark, paths, fields.source_id_field, status)
+    return ImportedLayers(zones.withColumnRenamed("zone_id", "source_id"), rejected)
+
+
+def import_current_layer(spark: SparkSession, path: str, layer: str, fields: Archive = Archive()) -> ImportedLayers:
+    """Today's zones from GeoJSON files, and of an export only those of one ``layer``. No number may repeat."""
 
-def _zone_tables(spark: SparkSession, files: Archive, target_vintage: int) -> dict[str, DataFrame]:
     def first_property(*names: str) -> Column:
         return F.coalesce(*(F.get_json_object("properties", f"$.{name}") for name in names))
 
-    state = first_property(files.state_field, "state_code")
+    status = f"CASE WHEN layer != '{layer}' THEN 'other_layer' WHEN srid = {METRES} THEN 'not_degrees' ELSE status END"
+    zones, rejected = _import_layers(spark, [path], fields.target_id_field, status)
+    if not zones.groupBy("zone_id").count().where("count > 1").isEmpty():
+        raise ValueError(f"Today's zones must have distinct numbers, but {path} repeats some.")
+    state = first_property(fields.state_field, "state_code")
     attributes = {
-        "source_id": F.col("zone_id"),
         "target_id": F.col("zone_id"),
-        "zone_name": first_property(files.name_field, "zone_name"),
+        "zone_name": first_property(fields.name_field, "zone_name"),
         "state_code": F.when(F.length(state) == 1, F.lpad(state, 2, "0")).otherwise(state),
     }
-    # An export holds the old layers, today's layer and its western part side by side.
-    old_status = f"""CASE WHEN vintage IS NULL THEN 'no_vintage'
-        WHEN layer IS NOT NULL AND vintage = {target_vintage} THEN 'other_layer' ELSE status END"""
-    current_status = f"""CASE WHEN layer != 'wkr{target_vintage}' THEN 'other_layer'
-        WHEN srid = {METRES} THEN 'not_degrees' ELSE status END"""
+    return ImportedLayers(zones.withColumns(attributes), rejected)
+
+
+def _zone_tables(spark: SparkSession, files: Archive, target_vintage: int) -> dict[str, DataFrame]:
     tables = {}
-    for name, path, id_field, status in (
-        ("source_zones", files.boundaries, files.source_id_field, old_status),
-        ("target_zones", files.targets, files.target_id_field, current_status),
-    ):
-        if path:
-            features = materialize(archive.scan_layer_files(spark, path, id_field).withColumn("status", F.expr(status)))
-            tables[name] = features.where("status = 'ok'").withColumns(attributes)
-            tables[f"rejected_{name}"] = features.where("status != 'ok'").select("file_name", "feature_no", "status")
-    if files.targets and not tables["target_zones"].groupBy("target_id").count().where("count > 1").isEmpty():
-        raise ValueError(f"Today's zones must have distinct numbers, but {files.targets} repeats some.")
+    if files.boundaries:
+        old = import_old_layers(spark, [files.boundaries], target_vintage, files)
+        tables |= {"source_zones": old.zones, "rejected_source_zones": old.rejected}
+    if files.targets:
+        current = import_current_layer(spark, files.targets, f"wkr{target_vintage}", files)
+        tables |= {"target_zones": current.zones, "rejected_target_zones": current.rejected}
     return tables
 
 
 def import_archive(spark: SparkSession, files: Archive, data_dir: str) -> None:
     """Write all input tables and the election rules into ``data_dir``, with the rejected features beside them.
 
-    The rules are those of the German federal elections. The file ``files.rules`` may state any field of
-    ``ElectionRules``, add or replace vintages in ``elections``, and append ``aliases``.
+    The rules are those of the German federal elections. The file ``files.rules`` may extend them as
+    :meth:`Settings.extended` describes.
 
     Tables that exist there already are never replaced; the import fails instead.
     """
-    stated = json.loads(Path(files.rules).read_bytes()) if files.rules else {}
-    elections = presets.FEDERAL_ELECTIONS | {int(year): held for year, held in stated.pop("elections", {}).items()}
-    aliases = [*presets.FEDERAL_ALIASES, *stated.pop("aliases", [])]
-    rules = ElectionRules.from_json({"main_parties": presets.FEDERAL_MAIN_PARTIES} | stated)
-    _require_matches(spark, files)
+    settings = FEDERAL_SETTINGS.extended(Path(files.rules).read_bytes()) if files.rules else FEDERAL_SETTINGS
+    for path, pattern in ((files.sheets, YEARLY_SHEET_NAME), (files.official, archive.OFFICIAL_NAME)):
+        if path:
+            archive.require_files(spark, path, pattern)
     readers = {
         "result_sheets": (archive.scan_period_files, files.sheets),
         "official_sheets": (archive.scan_official_files, files.official),
@@ -100,14 +125,14 @@ def import_archive(spark: SparkSession, files: Archive, data_dir: str) -> None:
         "party_glossary": (archive.scan_glossary, files.glossary),
     }
     listed = {
-        "election_calendar": [(vintage, period) for vintage, periods in elections.items() for period in periods],
-        "party_aliases": [(number, *rule) for number, rule in enumerate(aliases, 1)],
+        "election_calendar": [(vintage, period) for period, vintage in settings.calendar.vintages.items()],
+        "party_aliases": [(number, *rule) for number, rule in enumerate(settings.aliases, 1)],
     }
     tables = {name: read(spark, path) for name, (read, path) in readers.items() if path}
-    tables |= _zone_tables(spark, files, rules.target_vintage)
+    tables |= _zone_tables(spark, files, settings.rules.target_vintage)
     for name, schema in SCHEMAS.items():
         declared = spark.createDataFrame(listed.get(name, []), schema).coalesce(1)
         tables[name] = tables[name].to(declared.schema) if name in tables else declared
     for name, table in tables.items():
         table.write.parquet(table_path(data_dir, name))
-    Folder(spark, data_dir).create(RULES_FILE, json.dumps(asdict(rules), indent=2).encode())
+    Folder(spark, data_dir).create(RULES_FILE, json.dumps(asdict(settings.rules), indent=2).encode())

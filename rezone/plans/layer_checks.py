@@ -1,17 +1,21 @@
-"""Measure, in people, how much the flaws of the old boundary layers matter, and find wrong or missing numbers."""
+"""Measure how much the flaws of the old boundary layers matter, and find wrong or missing numbers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rezone.functions.calendar import Calendar
 from rezone.operators.crosswalk import SOURCE_KEY, locate_in_vintages, redistricting_moves
 from rezone.operators.groups import distinct_keys
+from rezone.operators.restate import Contributions, round_estimates
+from rezone.operators.sensitivity import share_ranges, shifted_variants, variant_weights
 from rezone.operators.spatial import overlay
 from rezone.operators.spatial.border_distance import population_near_borders
-from rezone.plans.inputs import read_usable_points
-from rezone.runtime import materialize
-from rezone.sources.tables import read_table
+from rezone.plans.inputs import read_tallies, read_usable_points
+from rezone.rules import SECOND_BALLOT
+from rezone.runtime import materialize, spread
+from rezone.sources.tables import read_calendar, read_rules, read_table
 
 # Earlier vintages were traced from printed maps.
 FIRST_DIGITAL_VINTAGE = 1990
@@ -45,6 +49,23 @@ def border_population_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return traced.drop("srid", "geometry").join(people.withColumnRenamed("zone_id", "feature_id"), "feature_id")
 
 
+def border_shift_sensitivity(spark: SparkSession, data_dir: str, distance: float = TRACING_ERRORS[0]) -> DataFrame:
+    """Show how far each early share could be wrong because the traced maps lie some hundred metres off.
+
+    The second ballots before the digital maps are restated five times: on the old zones as drawn, and on those
+    zones moved ``distance`` metres east, west, north and south. A row has the ``share`` as drawn, the number of
+    ``cases`` in which its zone has any share, and the party's ``min_share`` and ``max_share`` over these.
+    """
+    elections = read_calendar(spark, data_dir).vintages
+    early = Calendar({period: vintage for period, vintage in elections.items() if period < FIRST_DIGITAL_VINTAGE})
+    traced = read_table(spark, data_dir, "source_zones").where(F.col("vintage").isin(list(early.vintages.values())))
+    variants = shifted_variants(spread(traced), [(distance, 0), (-distance, 0), (0, distance), (0, -distance)])
+    points, targets = read_usable_points(spark, data_dir), read_table(spark, data_dir, "target_zones")
+    weights = variant_weights(points, variants, targets, early, read_rules(spark, data_dir).coverage)
+    tallies = read_tallies(spark, data_dir, early, SECOND_BALLOT)
+    return share_ranges(round_estimates(Contributions.of(tallies, weights, per=("period", "variant")).weighted_sums()))
+
+
 def suspect_zone_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of hand-entered zone numbers that look swapped between one vintage and the next.
 

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rezone.operators.harmonize import merge_repeated_lines
+from rezone.operators.harmonize import harmonize_official, merge_repeated_lines, yearly_line_tallies
 from rezone.operators.restate import ZONE_KEY, excessive_share_sums, override_periods, reallocate, round_estimates
 from rezone.operators.weights import join_zone_attributes
-from rezone.plans.crosswalks import CrosswalkBuild
+from rezone.plans.crosswalks import VINTAGES_PER_PASS, CrosswalkBuild
 from rezone.plans.estimate_checks import report_share_sums
-from rezone.plans.inputs import Restatement, read_line_tallies, read_official_facts
+from rezone.plans.inputs import Restatement, read_official_facts
 from rezone.presets import GERMAN_COLUMNS
 from rezone.rules import SECOND_BALLOT
 from rezone.runtime import materialize, output_folder
+from rezone.settings import Settings
 from rezone.sources.sinks import replace_period, sink_by_period, sink_csv, sink_json_lines, sink_typed_table
-from rezone.sources.tables import read_calendar, read_rules, read_table
+from rezone.sources.tables import read_rules, read_settings, read_table
 
 Language = Literal["english", "german"]
 CSV_HEADERS: dict[Language, dict[str, str]] = {"english": {}, "german": GERMAN_COLUMNS}
@@ -30,23 +32,49 @@ def sort_results(series: DataFrame) -> DataFrame:
     return series.orderBy("period", "target_id", F.desc("votes"), *(c for c in series.columns if c not in leading))
 
 
-def _with_official(spark: SparkSession, data_dir: str, second_ballots: DataFrame) -> DataFrame:
-    official = read_official_facts(spark, data_dir).where(F.col("ballot") == SECOND_BALLOT)
-    return override_periods(second_ballots, official, [read_rules(spark, data_dir).official_period]).drop("ballot")
+def _with_official(second_ballots: DataFrame, official: DataFrame, official_period: int) -> DataFrame:
+    published = official.where(F.col("ballot") == SECOND_BALLOT).drop("ballot")
+    return override_periods(second_ballots, published, [official_period])
 
 
-def _publish(spark: SparkSession, data_dir: str, overlaps: DataFrame, folder: str, csv_header: Language) -> DataFrame:
-    column_names, rules = CSV_HEADERS[csv_header], read_rules(spark, data_dir)
-    calendar, targets = read_calendar(spark, data_dir), read_table(spark, data_dir, "target_zones")
-    tallies = merge_repeated_lines(read_line_tallies(spark, data_dir).where(calendar.lists()))
-    contributions = Restatement.of(rules, calendar, tallies, overlaps, targets).contributions.materialized()
-    report_share_sums(excessive_share_sums(round_estimates(contributions.weighted_sums())))
+@dataclass(frozen=True)
+class HarmonizedSheets:
+    """The yearly and official sheets of a data folder, read once and ready to be restated through any crosswalk."""
 
-    is_published = (F.col("ballot") == SECOND_BALLOT) & (F.col("period") != rules.official_period)
-    second_ballots = reallocate(contributions.where(is_published), targets)
-    series = sink_typed_table(_with_official(spark, data_dir, second_ballots), folder, "series")
-    sink_csv(sort_results(series).withColumnsRenamed(column_names), folder, "series_csv")
-    return series
+    settings: Settings
+    tallies: DataFrame
+    official: DataFrame
+    targets: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str, settings: Settings | None = None) -> HarmonizedSheets:
+        """Read the sheets under the given ``settings``, or else under those of the data folder."""
+        settings = settings or read_settings(spark, data_dir)
+        lines = yearly_line_tallies(read_table(spark, data_dir, "result_sheets"), settings.aliases, settings.rules)
+        official = harmonize_official(read_table(spark, data_dir, "official_sheets"), settings.aliases, settings.rules)
+        tallies = merge_repeated_lines(lines.where(settings.calendar.lists()))
+        return cls(settings, tallies, official, read_table(spark, data_dir, "target_zones"))
+
+    def estimates(self, overlaps: DataFrame) -> DataFrame:
+        """The estimates to publish, after logging how many of all the share sums are too high."""
+        rules, calendar = self.settings.rules, self.settings.calendar
+        restatement = Restatement.of(rules, calendar, self.tallies, overlaps, self.targets)
+        contributions = restatement.contributions.materialized()
+        report_share_sums(excessive_share_sums(round_estimates(contributions.weighted_sums())))
+        is_published = (F.col("ballot") == SECOND_BALLOT) & (F.col("period") != rules.official_period)
+        return reallocate(contributions.where(is_published), self.targets).drop("ballot")
+
+    def series(self, overlaps: DataFrame) -> DataFrame:
+        """The second ballots of all elections: official figures where they exist, and estimates elsewhere."""
+        return _with_official(self.estimates(overlaps), self.official, self.settings.rules.official_period)
+
+
+def sink_series(series: DataFrame, folder: str, csv_header: Language) -> DataFrame:
+    """Write the same rows as Parquet in ``series`` and as sorted CSV in ``series_csv``, and return the stored ones."""
+    column_names = CSV_HEADERS[csv_header]
+    stored = sink_typed_table(series, folder, "series")
+    sink_csv(sort_results(stored).withColumnsRenamed(column_names), folder, "series_csv")
+    return stored
 
 
 def publish_series(
@@ -57,8 +85,8 @@ def publish_series(
     Official figures replace the estimates of the period they exist for. Only second ballots are
     published, as Parquet in ``series`` and as sorted CSV in ``series_csv``.
     """
-    overlaps = read_table(spark, data_dir, "zone_overlaps")
-    return _publish(spark, data_dir, overlaps, output_folder(spark, output_dir), csv_header)
+    series = HarmonizedSheets.load(spark, data_dir).series(read_table(spark, data_dir, "zone_overlaps"))
+    return sink_series(series, output_folder(spark, output_dir), csv_header)
 
 
 def rebuild_series_from_boundaries(
@@ -66,7 +94,7 @@ def rebuild_series_from_boundaries(
     data_dir: str,
     output_dir: str | None = None,
     boundaries: str | None = None,
-    vintages_per_pass: int = 7,
+    vintages_per_pass: int = VINTAGES_PER_PASS,
     csv_header: Language = "english",
 ) -> DataFrame:
     """Publish the series from scratch: overlay the boundaries on the census, then restate the sheets.
@@ -77,10 +105,8 @@ def rebuild_series_from_boundaries(
     """
     folder = output_folder(spark, output_dir)
     build = CrosswalkBuild(spark, data_dir, folder, boundaries)
-    pending = build.files.unfinished(build.vintages)
-    for start in range(0, len(pending), vintages_per_pass):
-        build.write(pending[start : start + vintages_per_pass])
-    return _publish(spark, data_dir, build.files.scan_crosswalk(), folder, csv_header)
+    overlaps = build.completed(build.vintages, vintages_per_pass)
+    return sink_series(HarmonizedSheets.load(spark, data_dir).series(overlaps), folder, csv_header)
 
 
 def override_official_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,21 +127,17 @@ def override_official_periods(spark: SparkSession, data_dir: str, output_dir: st
     )
 
 
-def export_zone_chart_series(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, parties: Sequence[str] | None = None
-) -> DataFrame:
-    """Write the data behind each zone's line chart, every main party's share over time, as JSON."""
-    inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
+def sink_charts(series: DataFrame, targets: DataFrame, parties: Sequence[str], folder: str) -> DataFrame:
+    """Write a JSON record per zone with the shares of ``parties`` over time, and return a row per zone and party."""
     lines = (
-        _with_official(spark, data_dir, inputs.results())
-        .where(F.col("party").isin(*(parties or inputs.rules.main_parties)) & F.col("share").isNotNull())
+        series.where(F.col("party").isin(list(parties)) & F.col("share").isNotNull())
         .groupBy("target_id", "party", "period")
         .agg(F.max("share").alias("share"))
         .groupBy("target_id", "party")
         .agg(F.expr("sort_array(collect_list((period, share))) AS points"))
     )
     lines = materialize(
-        join_zone_attributes(lines, inputs.targets, "zone_name").selectExpr(
+        join_zone_attributes(lines, targets, "zone_name").selectExpr(
             *("target_id", "party", "zone_name", "points.period AS periods", "points.share AS shares"),
             "element_at(points.period, int(array_position(points.share, array_max(points.share)))) AS peak_period",
         )
@@ -123,5 +145,14 @@ def export_zone_chart_series(
     records = lines.groupBy("target_id", "zone_name").agg(
         F.expr("sort_array(collect_list((party, periods, shares, peak_period))) AS series")
     )
-    sink_json_lines(records, output_folder(spark, output_dir), "zone_charts")
+    sink_json_lines(records, folder, "zone_charts")
     return lines
+
+
+def export_zone_chart_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, parties: Sequence[str] | None = None
+) -> DataFrame:
+    """Write the data behind each zone's line chart, every main party's share over time, as JSON."""
+    inputs = Restatement.load(spark, data_dir, SECOND_BALLOT)
+    series = _with_official(inputs.results(), read_official_facts(spark, data_dir), inputs.rules.official_period)
+    return sink_charts(series, inputs.targets, parties or inputs.rules.main_parties, output_folder(spark, output_dir))

@@ -1,7 +1,7 @@
 """The election rules that the jobs apply by default: ballots, state coverage and file layouts.
 
 Operators take these values as parameters. A data folder can replace those that change with a new election;
-see ``ElectionRules``.
+see ``rezone.settings``.
 """
 
 from __future__ import annotations
@@ -26,11 +26,15 @@ OFFICIAL_PERIOD = 2021
 
 @dataclass(frozen=True)
 class Coverage:
-    """Which of today's states took part in which elections."""
+    """Which of today's states took part in which elections.
+
+    ``states_in`` lists the states of the periods that the general rule does not fit, such as a by-election.
+    """
 
     founding_states: tuple[str, ...]
     joined_in: Mapping[str, int]
     everyone_from: int
+    states_in: Mapping[int, tuple[str, ...]] = field(default_factory=dict)
 
     @property
     def western_states(self) -> tuple[str, ...]:
@@ -77,21 +81,6 @@ class ElectionRules:
     yearly_layouts: Mapping[int, SheetLayout] = field(default_factory=YEARLY_LAYOUTS.copy)
     coverage: Coverage = COVERAGE
 
-    @classmethod
-    def from_json(cls, stated: Mapping) -> ElectionRules:
-        """The defaults, with the ``stated`` fields in their place. Yearly layouts are added to the known ones."""
-        readers = {
-            "main_parties": tuple,
-            "target_vintage": int,
-            "official_period": int,
-            "official_layout": lambda layout: SheetLayout(**layout),
-            "yearly_layouts": lambda more: YEARLY_LAYOUTS | {int(year): SheetLayout(**more[year]) for year in more},
-            "coverage": lambda coverage: Coverage(**coverage),
-        }
-        if unknown := sorted(set(stated) - set(readers)):
-            raise ValueError(f"Unknown election rules {unknown}; choose from {list(readers)}.")
-        return cls(**{name: readers[name](value) for name, value in stated.items()})
-
 
 # The name of a yearly sheet; the digits are its period.
 YEARLY_SHEET_NAME = r"\Abtw([0-9]{4})_kerg\.csv\z"

@@ -27,12 +27,13 @@ def _first_id(path: str) -> str:
     return f"coalesce(try_cast(regexp_extract({path}, '/first_id=([0-9]+)/') AS bigint), 1) AS first_id"
 
 
-def has_files(spark: SparkSession, path: str, name_pattern: str) -> bool:
-    """Whether any file that is not empty has a matching name."""
-    return not scan_files(spark, path, name_pattern).select("file_name").isEmpty()
+def require_files(spark: SparkSession, path: str, name_pattern: str) -> None:
+    """Fail unless some file that is not empty has a matching name, so that no path is skipped as a whole."""
+    if scan_files(spark, path, name_pattern).select("file_name").isEmpty():
+        raise FileNotFoundError(f"No file in {path} has a name that matches {name_pattern}.")
 
 
-def scan_files(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
+def scan_files(spark: SparkSession, path: str | list[str], name_pattern: str) -> DataFrame:
     """One row with the ``content`` of each file whose name matches. Other files are not opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.where(F.col("_metadata.file_name").rlike(name_pattern)).selectExpr(
@@ -55,7 +56,7 @@ def scan_official_files(spark: SparkSession, path: str) -> DataFrame:
     return scan_files(spark, path, OFFICIAL_NAME).withColumnRenamed("first_id", "first_target_id")
 
 
-def _collection_features(spark: SparkSession, path: str, id_field: str) -> DataFrame:
+def _collection_features(spark: SparkSession, path: str | list[str], id_field: str) -> DataFrame:
     files = scan_files(spark, path, COLLECTION_NAME).withColumn("content", F.expr("make_valid_utf8(string(content))"))
     return scan_boundaries(files, id_field).withColumns(
         {
@@ -65,7 +66,7 @@ def _collection_features(spark: SparkSession, path: str, id_field: str) -> DataF
     )
 
 
-def _line_features(spark: SparkSession, path: str, id_field: str) -> DataFrame:
+def _line_features(spark: SparkSession, path: str | list[str], id_field: str) -> DataFrame:
     def stated(name: str) -> Column:
         return F.get_json_object("properties", f"$.{name}").try_cast("bigint")
 
@@ -84,7 +85,7 @@ def _line_features(spark: SparkSession, path: str, id_field: str) -> DataFrame:
     )
 
 
-def scan_layer_files(spark: SparkSession, path: str, id_field: str) -> DataFrame:
+def scan_layer_files(spark: SparkSession, path: str | list[str], id_field: str) -> DataFrame:
     """The features of GeoJSON layers, with ``feature_id``, ``vintage``, ``zone_id`` and ``status``.
 
     A ``.geojson`` file is a FeatureCollection, which one task reads whole. A ``.json``, ``.ndjson`` or

@@ -18,12 +18,13 @@ class CrosswalkFiles:
     """The crosswalks in an output folder, with a record of which vintages are finished.
 
     ``inputs`` describes the data they are built from. Vintages that were built from other data, or
-    whose files are no longer the recorded ones, do not count as finished.
+    whose files are no longer the recorded ones, do not count as finished. Jobs that fill one folder
+    from different inputs each name a ``journal`` of their own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, inputs: list):
+    def __init__(self, spark: SparkSession, folder: str, inputs: list, journal: str = "_progress"):
         self._spark, self._path, self._inputs = spark, f"{folder}/crosswalks", inputs
-        self._journal = Journal(spark, f"{self._path}/_progress")
+        self._journal = Journal(spark, f"{self._path}/{journal}")
         record = self._journal.latest
         recorded = record["finished"] if record.get("inputs") == inputs else []
         self._finished = {vintage: files for vintage, files in recorded if files == self._files_of(vintage)}
@@ -61,10 +62,11 @@ class CrosswalkFiles:
                 files[vintage] = self._files_of(vintage)
         self._record((self._finished | files).items())
 
-    def scan_crosswalk(self) -> DataFrame:
-        """The rows of all finished vintages."""
+    def scan_crosswalk(self, vintages: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the finished vintages: all of them, or those among ``vintages``."""
         schema = f"{_FILE_SCHEMA}, vintage int"
-        if not self._finished:
+        wanted = [vintage for vintage in self._finished if vintages is None or vintage in vintages]
+        if not wanted:
             return self._spark.createDataFrame([], schema).selectExpr(*CROSSWALK_COLUMNS)
         rows = self._spark.read.csv(self._path, schema, sep="\t", header=True, mode="FAILFAST")
-        return rows.where(F.col("vintage").isin(*self._finished)).selectExpr(*CROSSWALK_COLUMNS)
+        return rows.where(F.col("vintage").isin(wanted)).selectExpr(*CROSSWALK_COLUMNS)

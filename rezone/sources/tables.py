@@ -5,7 +5,6 @@ A data folder holds one Parquet file or folder per table, named ``<table>.parque
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,7 @@ from rezone.functions.geometry import GEOMETRY
 from rezone.functions.text import AliasRules
 from rezone.rules import ElectionRules
 from rezone.runtime import MAX_YEARS, collect_bounded, distinct_years
+from rezone.settings import Settings
 from rezone.sources.folders import Folder
 
 RULES_FILE = "election_rules.json"
@@ -71,7 +71,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_rules(spark: SparkSession, data_dir: str) -> ElectionRules:
     """The election rules of a data folder; the defaults if it states none."""
     folder = Folder(spark, data_dir)
-    return ElectionRules.from_json(json.loads(folder.read(RULES_FILE)) if folder.has(RULES_FILE) else {})
+    return Settings().extended(folder.read(RULES_FILE)).rules if folder.has(RULES_FILE) else ElectionRules()
 
 
 def main_parties(spark: SparkSession, data_dir: str, chosen: Sequence[str] | None) -> Sequence[str]:
@@ -91,6 +91,11 @@ def read_aliases(spark: SparkSession, data_dir: str) -> AliasRules:
     return [(row.pattern, row.replacement) for row in sorted(rows, key=lambda row: row.rule_no)]
 
 
+def read_settings(spark: SparkSession, data_dir: str) -> Settings:
+    """The rules, the calendar and the aliases of a data folder."""
+    return Settings(read_rules(spark, data_dir), read_calendar(spark, data_dir), read_aliases(spark, data_dir))
+
+
 def read_vintages(spark: SparkSession, data_dir: str) -> list[int]:
     """The years for which old boundaries exist, in ascending order."""
     return distinct_years(read_table(spark, data_dir, "source_zones"), "vintage")

@@ -6,11 +6,13 @@ from itertools import pairwise
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from rezone.definitions import definition
+from rezone.functions.projection import METRES, to_metres
 
 _INT, _LONG, _DOUBLE, _TEXT, _TIME = pa.int32(), pa.int64(), pa.float64(), pa.string(), pa.timestamp("us", "UTC")
 _SHAPE = {"srid": _INT, "geometry": pa.list_(pa.list_(pa.list_(pa.list_(_DOUBLE))))}
@@ -120,3 +122,27 @@ def contains(geometry, x, y):
         _ring_contains(outer, x, y) and not any(_ring_contains(hole, x, y) for hole in holes)
         for outer, *holes in geometry or []
     )
+
+
+def records(data_dir, name):
+    """The rows of an input table as dictionaries."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def with_tables(data_dir, folder, **tables):
+    """A copy of a data folder in which some tables are replaced by lists of dictionaries."""
+    Path(folder).mkdir()
+    for name, columns in COLUMNS.items():
+        rows_of_table = tables[name] if name in tables else records(data_dir, name)
+        pq.write_table(pa.Table.from_pylist(rows_of_table, pa.schema(columns)), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def in_metres(zone, shift=(0, 0)):
+    """A zone's record with its geometry in metres, moved by ``shift``."""
+
+    def converted(ring):
+        spots = np.array(ring) if zone["srid"] == METRES else np.column_stack(to_metres(*np.array(ring).T))
+        return (spots + shift).tolist()
+
+    return zone | {"srid": METRES, "geometry": [list(map(converted, rings)) for rings in zone["geometry"] or []]}
