@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rezone.functions.edges import Edges
+from rezone.functions.edges import Edges, polygon_edges
 from rezone.operators.spatial.faces import OUTSIDE
 from rezone.operators.spatial.tiles import bounded_polygons, typical_extent
-from rezone.runtime import materialize
+from rezone.runtime import materialize, tasks_for
 
 ZONES_PER_TILE_SIDE = 6
 VERTICES_PER_TILE = 50_000
@@ -22,6 +22,31 @@ VERTICES_PER_TILE = 50_000
 TILE = ["vintage", "west", "south", "size"]
 CONTACTS = "vintage int, face bigint, across bigint, length double, area double, sides array<bigint>"
 
+# A face's id packs its tile's column and row and its number in that tile, with this many bits for each.
+_ID_BITS = 21
+
+
+def _edges_in_squares(rings: pa.Array, west: pa.Array, south: pa.Array, size: pa.Array) -> pa.Array:
+    """How many edges of each polygon pass through its square. An edge longer than the square counts in part."""
+    edges = polygon_edges(pa.chunked_array([rings]))
+    left, bottom, side = (column.to_numpy()[edges.polygon] for column in (west, south, size))
+    dx, dy = edges.x2 - edges.x1, edges.y2 - edges.y1
+    to_x, to_y = 2 * left + side - edges.x1 - edges.x2, 2 * bottom + side - edges.y1 - edges.y2
+    passes = (abs(to_x) <= abs(dx) + side) & (abs(to_y) <= abs(dy) + side)
+    passes &= abs(dx * to_y - dy * to_x) <= side * (abs(dx) + abs(dy))
+    parts = passes * side / np.maximum(np.hypot(dx, dy), side)
+    return pa.array(np.bincount(edges.polygon, parts, len(rings)), pa.float64())
+
+
+def _quarters(tiled: DataFrame) -> DataFrame:
+    """Repeat each row for the four quarters of its tile."""
+    return tiled.selectExpr("*", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (east, north)").selectExpr(
+        "* EXCEPT (west, south, size, east, north)",
+        "west + east * size DIV 2 AS west",
+        "south + north * size DIV 2 AS south",
+        "size DIV 2 AS size",
+    )
+
 
 @dataclass(frozen=True)
 class Tile:
@@ -51,9 +76,10 @@ class Tile:
         is_new = (np.diff(face, prepend=-1) != 0) | (np.diff(across, prepend=-1) != 0)
         firsts = np.flatnonzero(is_new | (across == OUTSIDE))
         x1, y1, x2, y2 = sides.T / self.lattice.units_per_metre
-        # A face's id packs its tile's corner and its number in that tile, with 21 bits for each.
+        if face.max() >> _ID_BITS:
+            raise ValueError(f"Too many outlines of {self.vintage} cross near {x1[0]:.0f}, {y1[0]:.0f}.")
         step = self.lattice.min_tile_size
-        first_id = ((self.west // step << 21) + self.south // step) << 21
+        first_id = ((self.west // step << _ID_BITS) + self.south // step) << _ID_BITS
         columns = {
             "vintage": np.full(len(firsts), self.vintage, np.int32),
             "face": first_id + face[firsts],
@@ -85,47 +111,63 @@ class Lattice:
         """SQL for how far a polygon may reach along an axis once it is rounded."""
         return f"({self.units_per_metre} * min_{axis} - 2)", f"({self.units_per_metre} * max_{axis} + 2)"
 
-    def _on_tiles(self, polygons: DataFrame, size: int) -> DataFrame:
+    def _on_tiles(self, polygons: DataFrame, sizes: list[int]) -> DataFrame:
         def corners(axis: str) -> str:
             low, high = self._reach(axis)
-            return f"explode(sequence(floor({low} / {size}) * {size}, floor({high} / {size}) * {size}, {size}))"
+            return f"explode(sequence(floor({low} / size) * size, floor({high} / size) * size, size))"
 
-        columns = polygons.selectExpr("*", f"{size}L AS size", f"{corners('x')} AS west")
-        return columns.selectExpr("*", f"{corners('y')} AS south")
+        sized = polygons.withColumn("size", F.explode(F.lit(sizes).cast("array<bigint>")))
+        return sized.selectExpr("*", f"{corners('x')} AS west").selectExpr("*", f"{corners('y')} AS south")
 
-    def _quarter(self, tiled: DataFrame, crowded: DataFrame) -> DataFrame:
-        (left, right), (bottom, top) = self._reach("x"), self._reach("y")
-        quarters = (
-            tiled.join(crowded, TILE, "left_semi")
-            .selectExpr("*", "size DIV 2 AS half", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (east, north)")
-            .selectExpr("* EXCEPT (west, south, size)", "west + east * half AS west", "south + north * half AS south")
-            .withColumnRenamed("half", "size")
-            .where(f"{left} <= west + size AND {right} >= west AND {bottom} <= south + size AND {top} >= south")
+    def _crowded(self, tiled: DataFrame, max_vertices: int, max_crossings: int) -> DataFrame:
+        """The tiles whose small polygons have too many vertices, or whose outlines may cross too often.
+
+        Polygons of about one size and place form a stack, in which an edge crosses every other outline about once.
+        """
+        units, extent = self.units_per_metre, F.expr("greatest(max_x - min_x, max_y - min_y, 1)")
+        scale = F.pow(2, F.floor(F.log2(extent)))
+        stack = [scale, *(F.floor(F.expr(f"min_{axis} + max_{axis}") / scale) for axis in "xy")]
+        square = (F.col(name) / units for name in ("west", "south", "size"))
+        return (
+            tiled.where(F.col("size") > self.min_tile_size)
+            .withColumn("edges", F.arrow_udf(_edges_in_squares, "double")("rings", *square))
+            .groupBy(*TILE, *stack)
+            .agg(
+                F.sum(F.when(units * extent < F.col("size") / 2, F.col("vertices"))).alias("vertices"),
+                F.expr("(count_if(edges > 0) - 1) * sum(edges) / 2 AS crossings"),
+            )
+            .groupBy(*TILE)
+            .agg(F.expr(f"sum(vertices) > {max_vertices} OR sum(crossings) > {max_crossings} AS is_crowded"))
+            .where("is_crowded")
+            .select(*TILE)
         )
-        return tiled.join(crowded, TILE, "left_anti").unionByName(quarters.drop("east", "north"))
-
-    def on_bounded_tiles(self, polygons: DataFrame, size: int, limit: int) -> DataFrame:
-        """Spread polygons over tiles, and quarter the tiles whose small ones have more than ``limit`` vertices."""
-        tiled, quartered, units = self._on_tiles(polygons, size), [], self.units_per_metre
-        separable = f"size > {self.min_tile_size} AND {units} * greatest(max_x - min_x, max_y - min_y) < size / 2"
-        while True:
-            loads = tiled.where(separable).groupBy(*TILE).agg(F.sum("vertices").alias("load"))
-            crowded = loads.where(F.col("load") > limit)
-            if crowded.isEmpty():
-                break
-            quartered.append(materialize(crowded))
-            tiled = materialize(self._quarter(tiled, quartered[-1]))
-        if not quartered:
-            return tiled
 
-        # A larger tile must cut its side where two quarters meet. A polygon of no extent marks the spot.
-        pins = reduce(DataFrame.union, quartered).selectExpr("*", "stack(4, 1, 0, 0, 1, 2, 1, 1, 2) AS (east, north)")
+    def _pins(self, quartered: DataFrame, sizes: list[int]) -> DataFrame:
+        """A larger tile must cut its side where two quarters meet. A polygon of no extent marks each such spot."""
+        units = self.units_per_metre
+        spots = quartered.selectExpr("*", "stack(4, 1, 0, 0, 1, 2, 1, 1, 2) AS (east, north)")
         spot = f"array((west + east * size / 2) / {units}, (south + north * size / 2) / {units})"
-        pins = bounded_polygons(pins.selectExpr("vintage", f"array(array(array_repeat({spot}, 2))) AS geometry"))
-        pins = self._on_tiles(pins, size)
-        for crowded in quartered:
-            pins = materialize(self._quarter(pins, crowded))
-        return tiled.unionByName(pins, allowMissingColumns=True)
+        pins = bounded_polygons(spots.selectExpr("vintage", f"array(array(array_repeat({spot}, 2))) AS geometry"))
+        on_quarters = self._on_tiles(pins, sizes[1:]).join(_quarters(quartered), TILE, "left_semi")
+        return self._on_tiles(pins, sizes[:1]).unionByName(on_quarters).join(quartered, TILE, "left_anti")
+
+    def on_bounded_tiles(self, polygons: DataFrame, size: int, max_vertices: int, max_crossings: int) -> DataFrame:
+        """Spread polygons over tiles, and quarter the crowded ones. Each pass reads only what the last one cut."""
+        (left, right), (bottom, top) = self._reach("x"), self._reach("y")
+        touches_tile = f"{left} <= west + size AND {right} >= west AND {bottom} <= south + size AND {top} >= south"
+        tiled, settled, quartered = self._on_tiles(polygons, [size]), [], []
+        while not (crowded := materialize(self._crowded(tiled, max_vertices, max_crossings))).isEmpty():
+            quartered.append(crowded)
+            settled.append(tiled.join(crowded, TILE, "left_anti"))
+            tiled = materialize(_quarters(tiled.join(crowded, TILE, "left_semi")).where(touches_tile))
+        if not quartered:
+            return tiled
+        sizes = [size >> level for level in range(len(quartered) + 1)]
+        all_quartered = materialize(reduce(DataFrame.union, quartered).hint("rebalance"))
+        pins = self._pins(all_quartered, sizes)
+        everything = reduce(DataFrame.unionByName, settled, tiled).unionByName(pins, allowMissingColumns=True)
+        # A few bytes of outlines can make much work here, so their size alone must not decide the number of tasks.
+        return everything.repartition(max(tasks_for(polygons), all_quartered.count()), *TILE)
 
 
 CENTIMETRES = Lattice(units_per_metre=100, min_tile_size=1_024)

@@ -26,6 +26,8 @@ from rezone.runtime import materialize
 # Smaller faces, in square metres, cannot be told from the effects of rounding.
 MIN_FACE_AREA = 0.01
 
+CROSSINGS_PER_TILE = 25_000
+
 _LABELLED_CONTACTS = f"{CONTACTS}, source_id bigint, state_code string, is_drawn boolean"
 
 
@@ -85,7 +87,7 @@ def polygonize(
     polygons = materialize(distinct.unionByName(state_parts, allowMissingColumns=True)).where(HAS_EDGES)
 
     size = MILLIMETRES.tile_size(polygons)
-    tiles = MILLIMETRES.on_bounded_tiles(polygons, size, vertices_per_tile).groupBy(*TILE)
+    tiles = MILLIMETRES.on_bounded_tiles(polygons, size, vertices_per_tile, CROSSINGS_PER_TILE).groupBy(*TILE)
     borders = materialize(_face_borders(materialize(tiles.applyInArrow(_contacts_in_tile, _LABELLED_CONTACTS)), size))
     face = ["vintage", "face"]
     bounded = summarize_for_join(borders, face, F.sum("area").alias("area")).where(F.col("area") >= MIN_FACE_AREA)

@@ -19,6 +19,9 @@ from rezone.operators.spatial.lattice import CENTIMETRES, CONTACTS, TILE, VERTIC
 from rezone.operators.spatial.tiles import HAS_EDGES, bounded_polygons
 from rezone.runtime import materialize
 
+# Most of these crossings lie under an earlier polygon and are never cut.
+CROSSINGS_PER_TILE = 500_000
+
 
 def _contacts_in_tile(key: tuple, polygons: pa.Table) -> pa.Table:
     tile, polygons = CENTIMETRES.tile(key), polygons.sort_by([("source_id", "ascending"), ("feature_id", "ascending")])
@@ -69,5 +72,6 @@ def region_borders(features: DataFrame, vertices_per_tile: int = VERTICES_PER_TI
         .agg(F.expr("min((source_id IS NULL, source_id, feature_id)) AS first"))
         .selectExpr("* EXCEPT (first)", "first.source_id", "first.feature_id")
     )
-    tiles = CENTIMETRES.on_bounded_tiles(distinct, CENTIMETRES.tile_size(drawn), vertices_per_tile).groupBy(*TILE)
+    size = CENTIMETRES.tile_size(drawn)
+    tiles = CENTIMETRES.on_bounded_tiles(distinct, size, vertices_per_tile, CROSSINGS_PER_TILE).groupBy(*TILE)
     return _join_tiles(materialize(tiles.applyInArrow(_contacts_in_tile, f"{CONTACTS}, feature_id bigint")))

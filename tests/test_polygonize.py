@@ -9,7 +9,9 @@ from random import Random
 import numpy as np
 import pytest
 
+from rezone.operators.spatial.lattice import MILLIMETRES, TILE
 from rezone.operators.spatial.polygonize import polygonize
+from rezone.operators.spatial.tiles import bounded_polygons
 from rezone.plans.boundaries import polygonize_traced_borders
 from rezone.rules import COVERAGE
 from rezone.sources.tables import SCHEMAS
@@ -123,6 +125,17 @@ def test_overlapping_outlines_give_the_exact_faces_however_they_are_tiled(spark,
     assert_exact_faces(faces_of(spark, features, zones, vertices_per_tile=vertices_per_tile), features, zones)
 
 
+def test_near_copies_are_spread_over_many_tiles_and_keep_every_face(spark, monkeypatch):
+    model = np.array(star(Random(0), 5_000, 5_000, 4_000, 12)[:-1])
+    rings = (model + np.random.default_rng(0).uniform(-40, 40, (10, 12, 2))).tolist()
+    features = [{"vintage": 1, "source_id": n, "geometry": [[[*ring, ring[0]]]]} for n, ring in enumerate(rings)]
+    polygons = bounded_polygons(spark.createDataFrame(features, SCHEMAS["source_zones"]))
+    assert MILLIMETRES.on_bounded_tiles(polygons, 2**23, 10**6, 100).select(*TILE).distinct().count() > 20
+
+    monkeypatch.setattr("rezone.operators.spatial.polygonize.CROSSINGS_PER_TILE", 100)
+    assert_exact_faces(faces_of(spark, features, []), features, [])
+
+
 def test_a_lake_that_is_many_tiles_wide_is_one_face_with_its_island_as_a_hole(spark):
     shore = {spot for n in range(60) for spot in ((n, 0), (n, 59), (0, n), (59, n))}
     zones = [{"state_code": "01", "geometry": [[box(10 * x, 10 * y, 10 * x + 10, 10 * y + 10)]]} for x, y in shore]
