@@ -71,11 +71,14 @@ class CrosswalkBuild:
         """The years of the boundaries, in ascending order."""
         return distinct_years(self._sources, "vintage")
 
-    def write(self, vintages: Sequence[int]) -> None:
-        """Overlay the given vintages in one pass over the census and store their crosswalks."""
+    def overlay(self, vintages: Sequence[int]) -> DataFrame:
+        """The crosswalks of the given vintages, from one pass over the census."""
         sources = self._sources.where(F.col("vintage").isin(list(vintages)))
-        pairs = overlay_pairs(self._points, sources, self._targets, coverage=self._coverage)
-        self.files.sink_crosswalk(overlap_fractions(pairs), vintages)
+        return overlap_fractions(overlay_pairs(self._points, sources, self._targets, coverage=self._coverage))
+
+    def write(self, vintages: Sequence[int]) -> None:
+        """Overlay the given vintages and store their crosswalks."""
+        self.files.sink_crosswalk(self.overlay(vintages), vintages)
 
     def completed(self, vintages: Sequence[int], vintages_per_pass: int = VINTAGES_PER_PASS) -> DataFrame:
         """The stored crosswalks of ``vintages``, after building those that are not finished yet."""

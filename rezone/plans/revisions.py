@@ -87,6 +87,20 @@ def overlay_exported_layers(points: DataFrame, layers: str, vintages: Sequence[i
     return overlap_fractions(overlay_pairs(points, sources, targets, coverage=rules.coverage, western=western))
 
 
+def _crosswalks_as_drawn(build: CrosswalkBuild, replaced: CrosswalkFiles, revised: Sequence[int]) -> DataFrame:
+    """All crosswalks before any revision. Missing ones are built in one pass, and ``revised`` ones stored apart."""
+    stores = {
+        build.files: [vintage for vintage in build.vintages if vintage not in revised],
+        replaced: [vintage for vintage in build.vintages if vintage in revised],
+    }
+    pending = {files: missing for files, vintages in stores.items() if (missing := files.unfinished(vintages))}
+    if pending:
+        overlaps = build.overlay([vintage for vintages in pending.values() for vintage in vintages])
+        for files, vintages in pending.items():
+            files.sink_crosswalk(overlaps.where(F.col("vintage").isin(vintages)), vintages)
+    return DataFrame.union(*(files.scan_crosswalk(vintages) for files, vintages in stores.items()))
+
+
 def republish_revised_boundaries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_header: Language = "english"
 ) -> DataFrame:
@@ -103,17 +117,17 @@ def republish_revised_boundaries(
     layers = export_layers(merged, sheets.targets, rules, folder)
     revised = distinct_years(merged.where("action != 'kept' AND vintage IS NOT NULL"), "vintage")
 
-    current, replaced = CrosswalkBuild(spark, data_dir, folder), CrosswalkBuild(spark, data_dir, archive)
-    kept_overlaps = current.completed([vintage for vintage in current.vintages if vintage not in revised])
-    replaced_overlaps = replaced.completed([vintage for vintage in current.vintages if vintage in revised])
-    old = sink_typed_table(sheets.series(kept_overlaps.union(replaced_overlaps)), archive, "series")
+    build = CrosswalkBuild(spark, data_dir, folder)
+    as_drawn = _crosswalks_as_drawn(build, CrosswalkFiles(spark, archive, build.inputs), revised)
+    old = sink_typed_table(sheets.series(as_drawn), archive, "series")
 
-    inputs = [*current.inputs, input_stamp(spark, table_path(data_dir, "boundary_files"))]
+    inputs = [*build.inputs, input_stamp(spark, table_path(data_dir, "boundary_files"))]
     redrawn = CrosswalkFiles(spark, folder, inputs, journal="_revisions")
     if pending := redrawn.unfinished(revised):
         overlaps = overlay_exported_layers(read_usable_points(spark, data_dir), layers, pending, rules)
         redrawn.sink_crosswalk(overlaps, pending)
 
+    log.info("Restating the elections of the revised vintages %s.", revised)
     is_affected = calendar.vintage_of().isin(revised) & (F.col("period") != rules.official_period)
     restated = sheets.estimates(redrawn.scan_crosswalk(revised))
     new = sink_series(old.where(~is_affected).unionByName(restated), folder, csv_header)
