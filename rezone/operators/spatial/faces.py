@@ -213,5 +213,7 @@ def trace_faces(polygon: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.nd
     ``OUTSIDE``, and the first polygon that covers the face or ``NOBODY``.
     """
     is_near = near_tile(ends, size)
-    faces = subdivide(polygon, ends, is_near & ~_hidden(polygon, ends, is_near), size)
+    # An edge without length marks where the frame must be cut, which holds even under another polygon.
+    has_length = (ends[:, :2] != ends[:, 2:]).any(axis=1)
+    faces = subdivide(polygon, ends, is_near & ~_hidden(polygon, ends, is_near & has_length), size)
     return faces.sides, faces.face, faces.across, faces.first_covering()

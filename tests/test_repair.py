@@ -111,6 +111,13 @@ def test_faces_fill_their_tile_even_where_everything_snaps_together(triangles):
     assert set(owner) <= {NOBODY, *range(len(triangles))}
 
 
+def test_a_pin_cuts_the_frame_even_where_a_polygon_covers_it():
+    cover = np.array(box(-50, -50, 50, 50), np.int64)
+    ends = np.vstack([np.hstack([cover[:-1], cover[1:]]), [6, 0, 6, 0]])
+    sides, *_ = trace_faces(np.array([0, 0, 0, 0, 1]), ends, 12)
+    assert [0, 0, 6, 0] in sides.tolist()
+
+
 def trace_near_copies(count):
     """The number of sides, and the area that each of many jittered copies of one outline keeps."""
     model = np.array(star(Random(0), 500_000, 500_000, 400_000, 24)[:-1])
