@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rezone.operators.groups import with_group_fractions, with_group_sums
 from rezone.operators.spatial import overlay
-from rezone.operators.spatial.overlay import TARGET_LAYER, WEST_LAYER
+from rezone.operators.spatial.overlay import TARGET_LAYER, VARIANT_TARGET_LAYER, VARIANT_WEST_LAYER, WEST_LAYER
 from rezone.rules import COVERAGE, Coverage
 from rezone.runtime import MAX_YEARS, materialize
 
@@ -23,27 +24,33 @@ def overlay_pairs(
     measures: Sequence[str] = ("population",),
     coverage: Coverage = COVERAGE,
     western: DataFrame | None = None,
+    variant_targets: DataFrame | None = None,
 ) -> DataFrame:
     """Sum the points' ``measures`` per vintage, old zone and current zone.
 
     Vintages from before all states voted are matched with the ``western`` zones only, so that their
     imprecise borders hand nobody to the east; unless given, these are picked from the targets by state.
     Points that lack either zone are left out. Variants of one vintage can share the pass over the points
-    if their numbers differ by multiples of ``MAX_YEARS``.
+    if their numbers differ by multiples of ``MAX_YEARS``. Those from ``MAX_YEARS`` on are matched with
+    ``variant_targets``, if given.
     """
-    if western is None:
-        western = targets.where(F.col("state_code").isin(*coverage.western_states))
-    zones = overlay.tile_zones(
-        overlay.source_layers(sources)
-        .union(overlay.target_layer(targets))
-        .union(overlay.target_layer(western, layer=WEST_LAYER))
-    )
+    in_west = F.col("state_code").isin(*coverage.western_states)
     is_western = F.col("vintage") % MAX_YEARS < coverage.everyone_from
+    current = {TARGET_LAYER: targets, WEST_LAYER: targets.where(in_west) if western is None else western}
+    matched_layer = F.when(is_western, WEST_LAYER).otherwise(TARGET_LAYER)
+    if variant_targets is not None:
+        current |= {VARIANT_TARGET_LAYER: variant_targets, VARIANT_WEST_LAYER: variant_targets.where(in_west)}
+        variant_layer = F.when(is_western, VARIANT_WEST_LAYER).otherwise(VARIANT_TARGET_LAYER)
+        matched_layer = F.when(F.col("vintage") < MAX_YEARS, matched_layer).otherwise(variant_layer)
+
+    layers = (overlay.target_layer(drawn, layer=layer) for layer, drawn in current.items())
+    zones = overlay.tile_zones(reduce(DataFrame.union, layers, overlay.source_layers(sources)))
+    target_by_layer = F.map_from_arrays(F.lit(list(current)), F.array(*map(zones.zone_in, current)))
     return (
         overlay.join_points_in_zones(points, zones, sums=measures)
-        .withColumns({"any_target": zones.zone_in(TARGET_LAYER), "western_target": zones.zone_in(WEST_LAYER)})
+        .withColumn("target_by_layer", target_by_layer)
         .transform(overlay.explode_vintages)
-        .withColumn("target_id", F.when(is_western, F.col("western_target")).otherwise(F.col("any_target")))
+        .withColumn("target_id", F.col("target_by_layer")[matched_layer])
         .where("source_id IS NOT NULL AND target_id IS NOT NULL")
         .groupBy(*SOURCE_KEY, "target_id")
         .agg(*(F.sum(name).alias(name) for name in measures))

@@ -16,7 +16,7 @@ from rezone.operators.groups import summarize_for_join
 from rezone.operators.headers import keep_count_columns, name_official_columns, name_yearly_columns, resolve_headers
 from rezone.operators.tallies import TALLY_KEY, filter_observed, sum_repeated_parties, unpivot_votes
 from rezone.rules import BALLOTS, NUMBERING, OFFICIAL_ROLES, TOTALS, YEARLY_ROLES, ColumnRoles, ElectionRules, Numbering
-from rezone.runtime import materialize, with_costly_column
+from rezone.runtime import MAX_KEY_LIST_BYTES, broadcast_if_small, materialize, with_costly_column
 from rezone.sources.sheets import scan_official_sheets, scan_typed_body, scan_yearly_sheets
 
 
@@ -134,12 +134,13 @@ def merge_parties(votes: DataFrame, key: Sequence[str]) -> DataFrame:
 def merge_repeated_lines(lines: DataFrame) -> DataFrame:
     """One tally per zone and ballot with votes. Repeated lines add their votes to the first one's.
 
-    Few zones are listed twice, so only their lines are taken apart. However often one is repeated,
+    Few zones are listed twice, so only their lines are taken apart and shuffled. However often one is repeated,
     its votes are summed on the map side and it goes on as a single row.
     """
     lines, key = materialize(lines), list(TALLY_KEY)
-    repeated = summarize_for_join(lines, key, F.count("*").alias("lines")).where("lines > 1")
-    repeats = lines.join(repeated, key, "left_semi")
+    listings = summarize_for_join(lines, key, F.count("*").alias("lines"))
+    repeated = broadcast_if_small(listings.where("lines > 1").select(key), MAX_KEY_LIST_BYTES)
+    repeats = materialize(lines.join(repeated, key, "left_semi"))
     party_votes = F.collect_list(F.struct("party", "votes")).alias("party_votes")
     votes = merge_parties(unpivot_votes(repeats), key).groupBy(*key).agg(party_votes)
     merged = first_line_totals(repeats, key).join(votes, key)

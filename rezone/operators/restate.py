@@ -134,7 +134,7 @@ class Contributions:
     def lineage(self) -> DataFrame:
         """Per zone, two aligned lists as text: the ascending ``source_ids`` that contribute, and their ``weights``."""
         entries = F.sort_array(F.collect_list(F.struct("source_id", weight_text("weight").alias("weight"))))
-        zones = self.weighed.groupBy(*self.zone_key).agg(entries.alias("entries"))
+        zones = self.rows.groupBy(*self.zone_key).agg(entries.alias("entries"))
         return zones.selectExpr(
             *self.zone_key,
             "array_join(CAST(entries.source_id AS array<string>), ', ') AS source_ids",
@@ -161,8 +161,21 @@ def round_estimates(sums: DataFrame) -> DataFrame:
 def reallocate(contributions: Contributions, targets: DataFrame) -> DataFrame:
     """The contributions of both ballots restated on today's named zones, in ``ESTIMATE_COLUMNS``."""
     estimates = round_estimates(contributions.weighted_sums())
-    zones = join_zone_attributes(contributions.lineage(), targets, "zone_name")
-    return estimates.join(zones, contributions.zone_key).selectExpr(*ESTIMATE_COLUMNS)
+    if not contributions.is_gathered:
+        zones = join_zone_attributes(contributions.lineage(), targets, "zone_name")
+        return estimates.join(zones, contributions.zone_key).selectExpr(*ESTIMATE_COLUMNS)
+
+    # Both sides lie partitioned by zone, and a join on any further column would shuffle them again.
+    zone_id, per = list(contributions.zone_id), F.struct(*contributions.per)
+    lineages = F.map_from_entries(F.collect_list(F.struct(per, F.struct("source_ids", "weights"))))
+    zones = contributions.lineage().groupBy(zone_id).agg(lineages.alias("lineages"))
+    return (
+        estimates.dropna(subset=list(contributions.per))
+        .join(join_zone_attributes(zones, targets, "zone_name"), zone_id)
+        .withColumn("lineage", F.col("lineages")[per])
+        .select("*", "lineage.*")
+        .selectExpr(*ESTIMATE_COLUMNS)
+    )
 
 
 def apportion(contributions: Contributions, keys: Sequence[str]) -> DataFrame:

@@ -35,6 +35,8 @@ from rezone.runtime import materialize
 # Old layers are numbered by their vintage; today's boundaries take numbers that no year has.
 TARGET_LAYER = -1
 WEST_LAYER = -2
+VARIANT_TARGET_LAYER = -3
+VARIANT_WEST_LAYER = -4
 
 POINTS_PER_BLOCK = 50_000
 VERTICES_PER_BLOCK = 1_000_000

@@ -15,7 +15,7 @@ from rezone.operators.spatial.repair import repair_layers
 from rezone.operators.spatial.simplify import RING_KEY, simplify_outlines
 from rezone.operators.spatial.tiles import with_bounds
 from rezone.rules import ElectionRules
-from rezone.runtime import materialize, output_folder, spread
+from rezone.runtime import MAX_KEY_LIST_BYTES, broadcast_if_small, materialize, output_folder, spread
 from rezone.sources.archive import vintage_in
 from rezone.sources.geojson import scan_boundaries, scan_boundary_layers, sink_boundaries
 from rezone.sources.sinks import sink_typed_table
@@ -84,7 +84,7 @@ def merge_revisions(spark: SparkSession, data_dir: str, folder: str) -> DataFram
         .fillna("inserted", "action")
         .select("feature_id", *zone, "srid", "geometry", "action", "file_id")
     )
-    redrawn = distinct_keys(revisions, zone)
+    redrawn = broadcast_if_small(distinct_keys(revisions, zone), MAX_KEY_LIST_BYTES)
     kept = sources.join(redrawn, zone, "left_anti").select(*sources.columns, F.lit("kept").alias("action"))
     return sink_typed_table(kept.unionByName(winners, allowMissingColumns=True), folder, "revised_zones")
 

@@ -71,10 +71,13 @@ class CrosswalkBuild:
         """The years of the boundaries, in ascending order."""
         return distinct_years(self._sources, "vintage")
 
+    def zones(self, vintages: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+        """The old zones of the given vintages, and today's zones."""
+        return self._sources.where(F.col("vintage").isin(list(vintages))), self._targets
+
     def overlay(self, vintages: Sequence[int]) -> DataFrame:
         """The crosswalks of the given vintages, from one pass over the census."""
-        sources = self._sources.where(F.col("vintage").isin(list(vintages)))
-        return overlap_fractions(overlay_pairs(self._points, sources, self._targets, coverage=self._coverage))
+        return overlap_fractions(overlay_pairs(self._points, *self.zones(vintages), coverage=self._coverage))
 
     def write(self, vintages: Sequence[int]) -> None:
         """Overlay the given vintages and store their crosswalks."""

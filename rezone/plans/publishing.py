@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rezone.functions.calendar import Calendar
 from rezone.operators.harmonize import harmonize_official, merge_repeated_lines, yearly_line_tallies
 from rezone.operators.restate import ZONE_KEY, excessive_share_sums, override_periods, reallocate, round_estimates
 from rezone.operators.weights import join_zone_attributes
@@ -25,6 +26,9 @@ from rezone.sources.tables import read_rules, read_settings, read_table
 Language = Literal["english", "german"]
 CSV_HEADERS: dict[Language, dict[str, str]] = {"english": {}, "german": GERMAN_COLUMNS}
 
+# Writes rows, and returns the table as it was stored.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def sort_results(series: DataFrame) -> DataFrame:
     """Order by period, zone and descending votes. The other columns settle ties, so reruns agree."""
@@ -55,18 +59,33 @@ class HarmonizedSheets:
         tallies = merge_repeated_lines(lines.where(settings.calendar.lists()))
         return cls(settings, tallies, official, read_table(spark, data_dir, "target_zones"))
 
-    def estimates(self, overlaps: DataFrame) -> DataFrame:
-        """The estimates to publish, after logging how many of all the share sums are too high."""
+    def held_on(self, vintages: Sequence[int]) -> HarmonizedSheets:
+        """The same sheets, ready to restate only the elections that were held on the given boundaries."""
+        elections = self.settings.calendar.vintages.items()
+        calendar = Calendar({period: vintage for period, vintage in elections if vintage in vintages})
+        settings = replace(self.settings, calendar=calendar)
+        return replace(self, settings=settings, tallies=self.tallies.where(calendar.lists()))
+
+    def estimates(self, overlaps: DataFrame, store: Store = materialize) -> DataFrame:
+        """Store the estimates to publish, log how many of all the share sums are too high, and return the table.
+
+        Published estimates are audited as stored, so no tally is shuffled and summed for the audit a second time.
+        ``store`` may add rows of the official period and of periods outside the calendar.
+        """
         rules, calendar = self.settings.rules, self.settings.calendar
         restatement = Restatement.of(rules, calendar, self.tallies, overlaps, self.targets)
         contributions = restatement.contributions.materialized()
-        report_share_sums(excessive_share_sums(round_estimates(contributions.weighted_sums())))
         is_published = (F.col("ballot") == SECOND_BALLOT) & (F.col("period") != rules.official_period)
-        return reallocate(contributions.where(is_published), self.targets).drop("ballot")
+        stored = store(reallocate(contributions.where(is_published), self.targets).drop("ballot"))
+        published = stored.withColumn("ballot", F.lit(SECOND_BALLOT)).where(is_published & calendar.lists())
+        unpublished = round_estimates(contributions.where(~is_published).weighted_sums())
+        report_share_sums(excessive_share_sums(published).union(excessive_share_sums(unpublished)))
+        return stored
 
-    def series(self, overlaps: DataFrame) -> DataFrame:
-        """The second ballots of all elections: official figures where they exist, and estimates elsewhere."""
-        return _with_official(self.estimates(overlaps), self.official, self.settings.rules.official_period)
+    def series(self, overlaps: DataFrame, store: Store = materialize) -> DataFrame:
+        """The stored second ballots of all elections: official figures where they exist, and estimates elsewhere."""
+        period = self.settings.rules.official_period
+        return self.estimates(overlaps, lambda estimates: store(_with_official(estimates, self.official, period)))
 
 
 def sink_series(series: DataFrame, folder: str, csv_header: Language) -> DataFrame:
@@ -85,8 +104,9 @@ def publish_series(
     Official figures replace the estimates of the period they exist for. Only second ballots are
     published, as Parquet in ``series`` and as sorted CSV in ``series_csv``.
     """
-    series = HarmonizedSheets.load(spark, data_dir).series(read_table(spark, data_dir, "zone_overlaps"))
-    return sink_series(series, output_folder(spark, output_dir), csv_header)
+    folder, sheets = output_folder(spark, output_dir), HarmonizedSheets.load(spark, data_dir)
+    overlaps = read_table(spark, data_dir, "zone_overlaps")
+    return sheets.series(overlaps, lambda series: sink_series(series, folder, csv_header))
 
 
 def rebuild_series_from_boundaries(
@@ -106,7 +126,8 @@ def rebuild_series_from_boundaries(
     folder = output_folder(spark, output_dir)
     build = CrosswalkBuild(spark, data_dir, folder, boundaries)
     overlaps = build.completed(build.vintages, vintages_per_pass)
-    return sink_series(HarmonizedSheets.load(spark, data_dir).series(overlaps), folder, csv_header)
+    sheets = HarmonizedSheets.load(spark, data_dir)
+    return sheets.series(overlaps, lambda series: sink_series(series, folder, csv_header))
 
 
 def override_official_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

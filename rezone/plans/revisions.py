@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from rezone.plans.importing import import_current_layer, import_old_layers
 from rezone.plans.inputs import read_usable_points
 from rezone.plans.publishing import HarmonizedSheets, Language, sink_charts, sink_series
 from rezone.rules import ElectionRules
-from rezone.runtime import distinct_years, output_folder
+from rezone.runtime import MAX_YEARS, distinct_years, output_folder
 from rezone.sources.crosswalk_files import CrosswalkFiles
 from rezone.sources.sinks import sink_typed_table
 from rezone.sources.tables import read_settings, read_table, table_path
@@ -54,51 +54,73 @@ def add_election(
     extended = known.extended(Path(settings).read_bytes())
     folder, parties = output_folder(spark, output_dir), extended.aliased_parties
     sheets = HarmonizedSheets.load(spark, data_dir, extended)
-    series = sheets.series(read_table(spark, data_dir, "zone_overlaps"))
-    series = sink_series(series.withColumn("main_party", F.col("party").isin(parties)), folder, csv_header)
+    series = sheets.series(
+        read_table(spark, data_dir, "zone_overlaps"),
+        lambda rows: sink_series(rows.withColumn("main_party", F.col("party").isin(parties)), folder, csv_header),
+    )
     sink_charts(series, sheets.targets, parties, folder)
     _warn_of_missing_rows(series, {*extended.calendar.periods} - {*known.calendar.periods}, {*parties})
     return series
 
 
 def series_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that were inserted, deleted or updated from one series to the next, with both sides' figures."""
-    figures = F.struct(*COMPARED_FIGURES)
+    """The rows that were inserted, deleted or updated from one series to the next, with both sides' figures.
+
+    A zone's parties are shuffled side by side, so that the ``source_ids`` they all repeat compress away.
+    """
+    figures, sides = F.struct(*COMPARED_FIGURES), ("old", "new")
     return (
         old.select(*SERIES_KEY, figures.alias("old"))
-        .join(new.select(*SERIES_KEY, figures.alias("new")), list(SERIES_KEY), "full")
+        .unionByName(new.select(*SERIES_KEY, figures.alias("new")), allowMissingColumns=True)
+        .repartition("period", "target_id")
+        .groupBy(*SERIES_KEY)
+        .agg(*(F.collect_list(side).alias(side) for side in sides))
+        .withColumn("old", F.explode_outer("old"))
+        .withColumn("new", F.explode_outer("new"))
         .where("NOT old <=> new")
         .selectExpr(
             *SERIES_KEY,
             "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change",
-            *(f"{side}.{name} AS {side}_{name}" for name in COMPARED_FIGURES for side in ("old", "new")),
+            *(f"{side}.{name} AS {side}_{name}" for name in COMPARED_FIGURES for side in sides),
         )
     )
 
 
-def overlay_exported_layers(points: DataFrame, layers: str, vintages: Sequence[int], rules: ElectionRules) -> DataFrame:
-    """The crosswalks of some vintages, from a folder of exported GeoJSON layers. A missing layer is an error."""
+def overlay_exported_layers(
+    points: DataFrame,
+    layers: str,
+    vintages: Sequence[int],
+    rules: ElectionRules,
+    earlier: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """The crosswalks of some vintages, from a folder of exported GeoJSON layers. A missing layer is an error.
+
+    The old and current zones of an ``earlier`` drawing can share the pass over the points. Their crosswalks come
+    back too, with ``MAX_YEARS`` added to the vintage.
+    """
     spark, today = points.sparkSession, f"wkr{rules.target_vintage}"
     paths = [f"{layers}/layer=wkr{vintage}" for vintage in vintages]
     sources = import_old_layers(spark, paths, rules.target_vintage).zones
     targets, western = (
         import_current_layer(spark, f"{layers}/layer={name}", name).zones for name in (today, today + WEST_SUFFIX)
     )
-    return overlap_fractions(overlay_pairs(points, sources, targets, coverage=rules.coverage, western=western))
+    earlier_sources, earlier_targets = earlier or (None, None)
+    if earlier:
+        sources = sources.unionByName(_shift_vintages(earlier_sources, MAX_YEARS), allowMissingColumns=True)
+    pairs = overlay_pairs(
+        points, sources, targets, coverage=rules.coverage, western=western, variant_targets=earlier_targets
+    )
+    return overlap_fractions(pairs)
 
 
-def _crosswalks_as_drawn(build: CrosswalkBuild, replaced: CrosswalkFiles, revised: Sequence[int]) -> DataFrame:
-    """All crosswalks before any revision. Missing ones are built in one pass, and ``revised`` ones stored apart."""
-    stores = {
-        build.files: [vintage for vintage in build.vintages if vintage not in revised],
-        replaced: [vintage for vintage in build.vintages if vintage in revised],
-    }
-    pending = {files: missing for files, vintages in stores.items() if (missing := files.unfinished(vintages))}
-    if pending:
-        overlaps = build.overlay([vintage for vintages in pending.values() for vintage in vintages])
-        for files, vintages in pending.items():
+def _shift_vintages(df: DataFrame, years: int) -> DataFrame:
+    return df.withColumn("vintage", F.col("vintage") + years)
+
+
+def _sink_crosswalks(overlaps: DataFrame, pending: Mapping[CrosswalkFiles, Sequence[int]]) -> None:
+    for files, vintages in pending.items():
+        if vintages:
             files.sink_crosswalk(overlaps.where(F.col("vintage").isin(vintages)), vintages)
-    return DataFrame.union(*(files.scan_crosswalk(vintages) for files, vintages in stores.items()))
 
 
 def republish_revised_boundaries(
@@ -109,7 +131,8 @@ def republish_revised_boundaries(
     The merged layers are exported as GeoJSON and overlaid from those files, so the published maps are the ones
     behind the figures. Only the vintages with a redrawn zone are overlaid and restated again; the others keep
     their files in ``crosswalks``. ``before_revisions`` holds the replaced crosswalks and the old series.
-    A repeated run reuses all crosswalks, leaves the same series and lists the same changes.
+    All missing crosswalks, old and new, come from one pass over the census. A repeated run reuses them, leaves
+    the same series and lists the same changes.
     """
     folder, sheets = output_folder(spark, output_dir), HarmonizedSheets.load(spark, data_dir)
     rules, calendar, archive = sheets.settings.rules, sheets.settings.calendar, f"{folder}/before_revisions"
@@ -118,17 +141,29 @@ def republish_revised_boundaries(
     revised = distinct_years(merged.where("action != 'kept' AND vintage IS NOT NULL"), "vintage")
 
     build = CrosswalkBuild(spark, data_dir, folder)
-    as_drawn = _crosswalks_as_drawn(build, CrosswalkFiles(spark, archive, build.inputs), revised)
-    old = sink_typed_table(sheets.series(as_drawn), archive, "series")
-
     inputs = [*build.inputs, input_stamp(spark, table_path(data_dir, "boundary_files"))]
     redrawn = CrosswalkFiles(spark, folder, inputs, journal="_revisions")
-    if pending := redrawn.unfinished(revised):
-        overlaps = overlay_exported_layers(read_usable_points(spark, data_dir), layers, pending, rules)
-        redrawn.sink_crosswalk(overlaps, pending)
+    old_files = {
+        build.files: [vintage for vintage in build.vintages if vintage not in revised],
+        CrosswalkFiles(spark, archive, build.inputs): [vintage for vintage in build.vintages if vintage in revised],
+    }
+    pending = {files: files.unfinished(vintages) for files, vintages in old_files.items()}
+    missing_old = [vintage for vintages in pending.values() for vintage in vintages]
+    if missing_new := redrawn.unfinished(revised):
+        earlier = build.zones(missing_old) if missing_old else None
+        overlaps = overlay_exported_layers(read_usable_points(spark, data_dir), layers, missing_new, rules, earlier)
+        _sink_crosswalks(_shift_vintages(overlaps, -MAX_YEARS), pending)
+        _sink_crosswalks(overlaps, {redrawn: missing_new})
+    elif missing_old:
+        _sink_crosswalks(build.overlay(missing_old), pending)
+
+    as_drawn = DataFrame.union(*(files.scan_crosswalk(vintages) for files, vintages in old_files.items()))
+    old = sheets.series(as_drawn, lambda series: sink_typed_table(series, archive, "series"))
 
     log.info("Restating the elections of the revised vintages %s.", revised)
     is_affected = calendar.vintage_of().isin(revised) & (F.col("period") != rules.official_period)
-    restated = sheets.estimates(redrawn.scan_crosswalk(revised))
-    new = sink_series(old.where(~is_affected).unionByName(restated), folder, csv_header)
+    new = sheets.held_on(revised).estimates(
+        redrawn.scan_crosswalk(revised),
+        lambda restated: sink_series(old.where(~is_affected).unionByName(restated), folder, csv_header),
+    )
     return series_changes(old.where(is_affected), new.where(is_affected))

@@ -13,6 +13,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Years have four digits, which bounds every list of periods or vintages.
 MAX_YEARS = 10_000
 
+# The keys of a table's exceptional rows are broadcast up to this size, which spares the table a shuffle.
+MAX_KEY_LIST_BYTES = 32 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's own folder on storage that every executor can reach.

@@ -8,7 +8,7 @@ from rezone import runtime
 from rezone.catalog import JOBS
 from rezone.operators import headers, restate
 from rezone.operators.groups import with_group_sums
-from rezone.operators.harmonize import yearly_line_tallies
+from rezone.operators.harmonize import merge_repeated_lines, yearly_line_tallies
 from rezone.operators.restate import join_crosswalk, weighted_votes
 from rezone.sources.tables import read_table
 
@@ -88,6 +88,16 @@ def test_tallies_are_weighed_once_and_never_shuffled_as_one_row_per_party(large,
     assert "Exchange" not in plan.partition("Generate inline(party_votes")[0]
 
 
+def test_estimates_are_not_shuffled_again_to_meet_their_lineage(large, small_dir):
+    plan = plan_of(JOBS["reallocate_results"](large, small_dir))
+    assert "Exchange" not in plan.partition("Generate inline(party_votes")[0]
+
+
+def test_lines_that_are_not_repeated_are_not_shuffled(large, small_dir):
+    lines = yearly_line_tallies(read_table(large, small_dir, "result_sheets"), [])
+    assert re.search("BroadcastHashJoin .*LeftAnti", plan_of(merge_repeated_lines(lines)))
+
+
 def test_lineage_is_neither_a_window_value_nor_a_grouping_key(large, small_dir):
     plan = plan_of(JOBS["reallocate_results"](large, small_dir))
     assert "collect_list" in plan and not re.search(r"Window .*collect_list|keys=\[[^\]]*source_ids", plan)

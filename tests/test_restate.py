@@ -44,6 +44,14 @@ def test_a_share_is_measured_against_zones_where_the_party_did_not_stand(spark,
     ]
 
 
+def test_each_election_and_ballot_of_a_zone_has_its_own_lineage(spark, contribute):
+    keys = [(1990, 1, "a"), (1990, 2, "b"), (1994, 3, "a"), (1994, 4, None)]
+    tallies = [(*key, 9, 9, 9, 0, [("x", 9)]) for key in keys]
+    weights = [(period, source, 7, 1.0) for period, source, _ in keys]
+    estimates = reallocate(contribute(tallies, weights), spark.createDataFrame([], "target_id long, zone_name string"))
+    assert rows(estimates, "period", "ballot", "source_ids") == [(1990, "a", "1"), (1990, "b", "2"), (1994, "a", "3")]
+
+
 def test_splitting_old_zones_conserves_every_party_even_if_one_zone_takes_a_third(contribute):
     random = Random(8)
     votes = [[(party, random.randrange(1, 900)) for party in random.choices("abcdef", k=4)] for _ in range(300)]

@@ -1,6 +1,8 @@
 """Publishing again after a change, against the plain definitions on tables that already hold the change."""
 
 import json
+import logging
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,14 +10,18 @@ from pyspark.errors import AnalysisException
 
 from rezone.cli import main
 from rezone.definitions import definition
+from rezone.operators.crosswalk import overlay_pairs
+from rezone.operators.restate import excessive_share_sums
+from rezone.operators.spatial import overlay
 from rezone.plans.importing import import_current_layer, import_old_layers
-from rezone.plans.inputs import read_usable_points
-from rezone.plans.publishing import rebuild_series_from_boundaries
-from rezone.plans.revisions import add_election, overlay_exported_layers, republish_revised_boundaries
+from rezone.plans.inputs import Restatement, read_usable_points
+from rezone.plans.publishing import HarmonizedSheets, rebuild_series_from_boundaries
+from rezone.plans.revisions import add_election, overlay_exported_layers, republish_revised_boundaries, series_changes
 from rezone.rules import ElectionRules
+from rezone.runtime import MAX_YEARS
 from rezone.settings import SettingsError
-from rezone.sources.tables import read_table, read_table_at
-from tests.support import ask_duckdb, assert_same_table, defined_result, records, rows, with_tables
+from rezone.sources.tables import SCHEMAS, read_table, read_table_at
+from tests.support import ask_duckdb, assert_same_table, box, defined_result, records, rows, with_tables
 
 WINNING_DRAWINGS = f"""
 SELECT -row_number() OVER () AS feature_id, vintage, source_id, srid, geometry
@@ -119,6 +125,61 @@ def test_redrawn_zones_replace_only_their_crosswalks_and_a_rerun_changes_nothing
         overlay_exported_layers(read_usable_points(spark, medium_dir), layers, [1949, 1950], ElectionRules())
 
 
+def test_old_and_redrawn_layers_share_one_pass_over_the_census(spark, small_dir, tmp_path, monkeypatch):
+    passes = Mock(wraps=overlay.join_points_in_zones)
+    monkeypatch.setattr(overlay, "join_points_in_zones", passes)
+    old = defined_result(small_dir, "rebuild_series_from_boundaries")
+    new = defined_result(with_revisions_merged(small_dir, tmp_path / "merged"), "rebuild_series_from_boundaries")
+    assert rows(republish_revised_boundaries(spark, small_dir, str(tmp_path))) == list(changes_between(old, new)) != []
+    assert_same_table(pq.read_table(tmp_path / "series"), new)
+    assert_same_table(pq.read_table(tmp_path / "before_revisions/series"), old)
+    assert passes.call_count == 1
+
+
+def test_a_variant_of_a_vintage_is_matched_with_its_own_targets(spark):
+    def zone(*labels, west=8, east=10):
+        return *labels, 4326, [[[[float(x), float(y)] for x, y in box(west, 50, east, 51)]]]
+
+    def targets(first):
+        halves = [zone(first, "West", "01", east=9), zone(first + 1, "Ost", "14", west=9)]
+        return spark.createDataFrame(halves, SCHEMAS["target_zones"])
+
+    vintages = [1949, 1990, 1949 + MAX_YEARS, 1990 + MAX_YEARS]
+    sources = spark.createDataFrame([zone(vintage, vintage, 1) for vintage in vintages], SCHEMAS["source_zones"])
+    points = spark.createDataFrame([(1, 8.5, 50.5, 3, 0, 0), (2, 9.5, 50.5, 4, 0, 0)], SCHEMAS["population_points"])
+    pairs = overlay_pairs(points, sources, targets(10), variant_targets=targets(20))
+    assert rows(pairs, "vintage", "target_id", "population") == [
+        (1949, 10, 3),
+        (1990, 10, 3),
+        (1990, 11, 4),
+        (1949 + MAX_YEARS, 20, 3),
+        (1990 + MAX_YEARS, 20, 3),
+        (1990 + MAX_YEARS, 21, 4),
+    ]
+
+
+def test_the_audit_counts_published_and_unpublished_estimates_once(spark, medium_dir, caplog):
+    sheets, overlaps = HarmonizedSheets.load(spark, medium_dir), read_table(spark, medium_dir, "zone_overlaps")
+    whole = Restatement.of(sheets.settings.rules, sheets.settings.calendar, sheets.tallies, overlaps, sheets.targets)
+    flagged = excessive_share_sums(whole.results()).count()
+    with caplog.at_level(logging.WARNING, "rezone"):
+        sheets.series(overlaps)
+    assert flagged and f"In {flagged} zone ballots" in caplog.text
+
+
+def test_changes_tell_inserts_deletes_and_updates_apart_and_null_shares_are_equal(spark):
+    def series(**figures):
+        schema = "period int, target_id bigint, party string, votes bigint, share double, source_ids string"
+        return spark.createDataFrame([(1990, 1, party, votes, None, "7") for party, votes in figures.items()], schema)
+
+    changes = series_changes(series(a=1, b=2, c=3), series(b=2, c=4, d=5))
+    assert rows(changes, "party", "change", "old_votes", "new_votes") == [
+        ("a", "delete", 1, None),
+        ("c", "update", 3, 4),
+        ("d", "insert", None, 5),
+    ]
+
+
 def test_without_revisions_no_figure_changes(spark, awkward_dir, tmp_path):
     data_dir = with_tables(awkward_dir, tmp_path / "tables", boundary_files=[])
     assert republish_revised_boundaries(spark, data_dir, str(tmp_path)).isEmpty()
