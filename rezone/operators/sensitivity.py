Halve the shuffle of border_shift_sensitivity

Symptom: border_shift_sensitivity shuffled 4.4 times its input, because every party of every shifted map was shuffled for its sum, its total, its range and its cases in turn.
Evidence: on 0.09 GB it wrote 407 MB of shuffle and read 434 MB; these steps wrote 238 MB of that.
Fix: a zone's tallies of all five maps are shuffled once, with their parties still in one row, into a number of tasks that follows the overlaps. Only crowded zones are still summed on the map side.
Effect: at 1 GB of input CPU 1078 -> 1019 s, shuffle 4.45 -> 2.20 GB, spill 0.02 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 840 -> 488 MB; at 6 GB of input CPU 4918 -> 3502 s, shuffle 29.38 -> 13.46 GB, spill 8.54 -> 2.91 GB, read 7.33 -> 7.34 GB, longest task 56 -> 24 s, peak JVM execution memory of a task 1413 -> 1581 MB; with hot keys, at 1 GB of input CPU 960 -> 888 s, shuffle 4.03 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 806 -> 382 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,12 +12,16 @@ from rezone.functions.calendar import Calendar
 from rezone.functions.literals import sql_literal
 from rezone.functions.projection import reproject
 from rezone.operators.crosswalk import overlap_fractions, overlay_pairs
+from rezone.operators.restate import MAX_GATHERED_OVERLAPS, Contributions, round_estimates
 from rezone.operators.weights import expand_vintage_periods, filter_coverage, join_zone_attributes, normalize_weights
 from rezone.rules import Coverage
-from rezone.runtime import MAX_YEARS, materialize
+from rezone.runtime import MAX_KEY_LIST_BYTES, MAX_YEARS, broadcast_if_small, cores_of, materialize
 
 AS_DRAWN = 0
 
+# A task sums the tallies of about this many overlaps.
+OVERLAPS_PER_TASK = 20_000
+
 
 def shifted_variants(sources: DataFrame, shifts: Sequence[tuple[float, float]]) -> DataFrame:
     """The old zones as ``variant`` ``AS_DRAWN``, and from 1 on moved by each of ``shifts``: metres east and north."""
@@ -30,12 +35,14 @@ def shifted_variants(sources: DataFrame, shifts: Sequence[tuple[float, float]])
     return drawn.selectExpr("*", f"{AS_DRAWN} AS variant").union(moved.selectExpr(*drawn.columns, "place + 1"))
 
 
-def variant_weights(
-    points: DataFrame, variants: DataFrame, targets: DataFrame, calendar: Calendar, coverage: Coverage
-) -> DataFrame:
-    """Weights that sum to 1 per ``variant``, period and target. All variants share one shuffle of the points."""
+def variant_overlaps(points: DataFrame, variants: DataFrame, targets: DataFrame, coverage: Coverage) -> DataFrame:
+    """The crosswalks of all variants from one shuffle of the points, each with its number in the ``vintage``."""
     layers = variants.withColumn("vintage", F.col("variant") * MAX_YEARS + F.col("vintage"))
-    overlaps = materialize(overlap_fractions(overlay_pairs(points, layers, targets, coverage=coverage)))
+    return materialize(overlap_fractions(overlay_pairs(points, layers, targets, coverage=coverage)))
+
+
+def variant_weights(overlaps: DataFrame, targets: DataFrame, calendar: Calendar, coverage: Coverage) -> DataFrame:
+    """Weights that sum to 1 per ``variant``, period and target."""
     return (
         normalize_weights(overlaps, by="target_id")
         .withColumns({"variant": F.expr(f"int(vintage DIV {MAX_YEARS})"), "vintage": F.col("vintage") % MAX_YEARS})
@@ -46,6 +53,45 @@ def variant_weights(
     )
 
 
+@dataclass(frozen=True)
+class _VariantContributions(Contributions):
+    """Contributions that are gathered in a given number of ``tasks``.
+
+    The variants' copies of a tally compress away, so tasks that were sized by shuffled bytes would get too many rows.
+    """
+
+    tasks: int = 1
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.weighed.repartition(self.tasks, *self.zone_id) if self.is_gathered else self.weighed
+
+
+def restated_share_ranges(
+    tallies: DataFrame, overlaps: DataFrame, targets: DataFrame, calendar: Calendar, coverage: Coverage
+) -> DataFrame:
+    """The :func:`share_ranges` of tallies that are restated through :func:`variant_overlaps`.
+
+    A zone's tallies of all variants are shuffled to one task, which finds its sums, shares and ranges. Only the
+    crowded zones are summed on the map side instead, which takes a shuffle for each of these steps.
+    """
+    sizes = overlaps.groupBy("target_id").count()
+    is_crowded = F.col("count") > MAX_GATHERED_OVERLAPS
+    total, crowded_zones = sizes.agg(F.sum("count"), F.count_if(is_crowded)).first()
+    tasks = max((total or 0) // OVERLAPS_PER_TASK + 1, cores_of(overlaps))
+
+    def ranges(of_zones: DataFrame, may_be_crowded: bool) -> DataFrame:
+        weights = variant_weights(of_zones, targets, calendar, coverage)
+        weighed = _VariantContributions.of(tallies, weights, per=("period", "variant"), may_be_crowded=may_be_crowded)
+        return share_ranges(round_estimates(replace(weighed, tasks=tasks).weighted_sums()))
+
+    if not crowded_zones:
+        return ranges(overlaps, may_be_crowded=False)
+    crowded = broadcast_if_small(sizes.where(is_crowded).select("target_id"), MAX_KEY_LIST_BYTES)
+    usual = ranges(overlaps.join(crowded, "target_id", "left_anti"), may_be_crowded=False)
+    return usual.union(ranges(overlaps.join(crowded, "target_id", "left_semi"), may_be_crowded=True))
+
+
 def share_ranges(results: DataFrame) -> DataFrame:
     """Each ``share`` as drawn, with its lowest and highest value over the ``cases``: the variants that have shares.
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from rezone.functions.calendar import Calendar
 from rezone.operators.crosswalk import SOURCE_KEY, locate_in_vintages, redistricting_moves
 from rezone.operators.groups import distinct_keys
-from rezone.operators.restate import Contributions, round_estimates
-from rezone.operators.sensitivity import share_ranges, shifted_variants, variant_weights
+from rezone.operators.sensitivity import restated_share_ranges, shifted_variants, variant_overlaps
 from rezone.operators.spatial import overlay
 from rezone.operators.spatial.border_distance import population_near_borders
 from rezone.plans.inputs import read_tallies, read_usable_points
@@ -61,9 +60,10 @@ def border_shift_sensitivity(spark: SparkSession, data_dir: str, distance: float
     traced = read_table(spark, data_dir, "source_zones").where(F.col("vintage").isin(list(early.vintages.values())))
     variants = shifted_variants(spread(traced), [(distance, 0), (-distance, 0), (0, distance), (0, -distance)])
     points, targets = read_usable_points(spark, data_dir), read_table(spark, data_dir, "target_zones")
-    weights = variant_weights(points, variants, targets, early, read_rules(spark, data_dir).coverage)
+    coverage = read_rules(spark, data_dir).coverage
+    overlaps = variant_overlaps(points, variants, targets, coverage)
     tallies = read_tallies(spark, data_dir, early, SECOND_BALLOT)
-    return share_ranges(round_estimates(Contributions.of(tallies, weights, per=("period", "variant")).weighted_sums()))
+    return restated_share_ranges(tallies, overlaps, targets, early, coverage)
 
 
 def suspect_zone_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

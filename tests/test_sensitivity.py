@@ -1,10 +1,15 @@
 """Shares on displaced boundaries, against five separate runs of the plain definition."""
 
+import re
 from collections import defaultdict
 
 import pytest
 
+from rezone.functions.calendar import Calendar
+from rezone.operators import sensitivity
 from rezone.plans.layer_checks import border_shift_sensitivity
+from rezone.rules import COVERAGE
+from rezone.runtime import MAX_YEARS
 from tests.support import defined_result, in_metres, records, rows, with_tables
 
 
@@ -28,3 +33,31 @@ def test_share_ranges_span_the_five_cases(request, spark, tmp_path, tables):
             expected.append((*zone, party, share, len(cases), min(shares), max(shares)))
     assert rows(border_shift_sensitivity(spark, data_dir)) == sorted(expected)
     assert any(lowest < highest for *_, lowest, highest in expected)
+
+
+def test_no_row_is_shuffled_per_party(spark, awkward_dir):
+    plan = border_shift_sensitivity(spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Exchange hashpartitioning\((.*)\)", plan)
+    assert keys and not any("party" in key for key in keys)
+
+
+@pytest.mark.parametrize("most_overlaps", [1_000, 2])
+def test_usual_and_crowded_zones_get_the_same_ranges_from_odd_tallies(spark, monkeypatch, most_overlaps):
+    monkeypatch.setattr(sensitivity, "MAX_GATHERED_OVERLAPS", most_overlaps)
+    moved = 1949 + MAX_YEARS
+    overlaps = spark.createDataFrame(
+        [(1949, 1, 10, 1.0), (1949, 2, 10, 1.0), (moved, 2, 10, 1.0), (1949, 1, 20, 0.5), (moved, 3, 20, 0.5)],
+        "vintage int, source_id bigint, target_id bigint, fraction double",
+    )
+    counts = [(1, 100, [("a", 30), ("a", 10), ("b", 60)]), (2, 100, [("a", 100)]), (3, None, [("a", 5)]), (4, 9, [])]
+    tallies = spark.createDataFrame(
+        [*counts, (None, 7, [("c", 7)])],
+        "source_id bigint, valid bigint, party_votes array<struct<party: string, votes: bigint>>",
+    ).selectExpr("*", "1949 AS period", "valid AS eligible", "valid AS voters", "0L AS invalid")
+    targets = spark.createDataFrame([(10, "01"), (20, "01")], "target_id bigint, state_code string")
+    assert rows(sensitivity.restated_share_ranges(tallies, overlaps, targets, Calendar({1949: 1949}), COVERAGE)) == [
+        (1949, 10, "a", 70.0, 2, 70.0, 100.0),
+        (1949, 10, "b", 30.0, 2, 0.0, 30.0),
+        (1949, 20, "a", 40.0, 1, 40.0, 40.0),
+        (1949, 20, "b", 60.0, 1, 60.0, 60.0),
+    ]
